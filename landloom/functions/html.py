@@ -1,8 +1,8 @@
 """Links and tables of HTML pages.
 
 The patterns consume a page token by token (text, comment, script, style, tag), so markup inside
-comments, scripts and attribute values is never mistaken for the real thing. Every repetition is
-possessive and every token may end with the page: matching is linear, also on cut-off pages.
+comments, scripts and attribute values is never mistaken for the real thing. A token is never
+given back and may end with the page, so matching is linear, also on cut-off pages.
 """
 
 from __future__ import annotations
@@ -14,9 +14,9 @@ _NAME_ENDS = r"(?=[\s/>])"
 _VALUE = r"""(?:\s*+=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))?+"""
 _ATTRIBUTE = rf"[^\s/>][^\s/>=]*+{_VALUE}"
 _TAG_ENDS = rf"(?:[\s/]++|{_ATTRIBUTE})*+>?+"
-_COMMENT = r"!--(?:-?>|(?:[^-]++|-(?!->))*+(?:-->)?+)"
+_COMMENT = r"!--(?:-?>|(?:[^-]+|-(?!->))*+(?:-->)?+)"
 _RAW_TEXT = "|".join(
-    rf"{name}{_NAME_ENDS}{_TAG_ENDS}(?:[^<]++|<(?!/{name}[\s/>]))*+" for name in ("script", "style")
+    rf"{name}{_NAME_ENDS}{_TAG_ENDS}(?:[^<]+|<(?!/{name}[\s/>]))*+" for name in ("script", "style")
 )
 _MARKUP = rf"<(?:{_COMMENT}|[/!?][^>]*+>?+|{_RAW_TEXT}|[a-z][^\s/>]*+{_TAG_ENDS})"
 
@@ -30,7 +30,7 @@ _WINDOWS_CHARACTERS = "".join(
 
 def _up_to(tag: str) -> str:
     """Matches all tokens before the next tag whose name matches ``tag``."""
-    return rf"(?:[^<]++|(?!<(?:{tag}){_NAME_ENDS})(?:{_MARKUP}|<))*+"
+    return rf"(?:[^<]+|(?!<(?:{tag}){_NAME_ENDS})(?:{_MARKUP}|<))*+"
 
 
 def _contents(html: Column | str, name: str, anchor: str = r"\G") -> Column:

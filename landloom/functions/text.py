@@ -28,16 +28,9 @@ def to_number(text: Column | str, notation: str = ANY_NUMBER) -> Column:
     return F.regexp_substr(text, F.lit(rf"\A{notation}\z")).try_cast("double")
 
 
-def json_escaped_length(text: Column | str) -> Column:
-    """The bytes that the text takes between the quotes of an ASCII-only JSON string.
-
-    Only the first step reads the whole text; the others see just the characters to escape.
-    """
-
-    def escapes_add(escaped: Column) -> Column:
-        by_code = F.regexp_replace(escaped, r'["\\\x08\f\t\r\n]++', "")
-        surrogate_pairs = F.regexp_count(escaped, F.lit(r"[\x{10000}-\x{10FFFF}]"))
-        return F.length(by_code).cast("long") * 4 + surrogate_pairs * 6 + F.length(escaped)
-
-    to_escape = F.array(F.regexp_replace(text, r"[ !#-\[\]-~]++", ""))
-    return F.get(F.transform(to_escape, escapes_add), 0) + F.length(text)
+def json_escaped_length(text: Column) -> Column:
+    """The bytes that non-null text takes between the quotes of an ASCII-only JSON string."""
+    # Spark's writer leaves the DEL character as it is, so a control character stands in for it.
+    escapable = F.replace(text, F.lit("\x7f"), F.lit("\x01"))
+    written = F.to_json(F.array(escapable), {"writeNonAsciiCharacterAsCodePoint": "true"})
+    return F.octet_length(written).cast("long") - len('[""]')

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landloom.functions import html, urls
-from landloom.runtime import materialize_and_measure, prefilter
+from landloom.runtime import materialize_and_measure, prefilter, spread
 
 # With this flag, a dot in a pattern stops at line feeds only, as in most other regex dialects.
 _PATTERN = "'(?d)' || link_pattern"
@@ -22,7 +22,7 @@ def visit_seeds(seeds: DataFrame, rules: DataFrame, fetches: DataFrame) -> DataF
     seeds, n_seeds = materialize_and_measure(seeds, "seeds", "count(*)")
     listing_links = F.expr(f"filter(array_distinct(hrefs), href -> regexp_like(href, {_PATTERN}))")
     tries = (
-        prefilter(fetches.withColumnRenamed("url", "seed_url"), seeds, n_seeds, "seed_url")
+        prefilter(spread(fetches).withColumnRenamed("url", "seed_url"), seeds, n_seeds, "seed_url")
         .withColumns(
             {
                 "host": urls.url_host("seed_url"),

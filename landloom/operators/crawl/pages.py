@@ -17,7 +17,8 @@ from landloom.runtime import computed_once, join_lookup, spread
 PAGE = ["url", "load_via"]
 
 # What a browser shows when nothing has loaded.
-_EMPTY_SKELETON = '<html xmlns="[^"]*+"><head></head><body></body></html>'
+_EMPTY_PAGE = "<head></head><body></body></html>"
+_SKELETON = f'<html xmlns="[^"]*+">{_EMPTY_PAGE}'
 
 
 def framed_fetches(fetches: DataFrame, rules: DataFrame) -> DataFrame:
@@ -27,16 +28,18 @@ def framed_fetches(fetches: DataFrame, rules: DataFrame) -> DataFrame:
     return rendered.join(hosts, url_host("url") == F.col("host"), "left_semi")
 
 
-def _last_tries(fetches: DataFrame, rules: DataFrame, wanted: Column) -> DataFrame:
-    """Per page, its last main fetch with ``wanted`` of the ``main`` document and of its ``frame``."""
-    mains = fetches.where("frame_no = 0")
-    last_attempts = mains.groupBy(PAGE).agg(F.max("attempt").alias("attempt"))
-    frames = framed_fetches(fetches, rules).where("frame_no = 1")
-    columns = [*PAGE, "fetch_id", "attempt", "frame_no", "fetched_at", "elapsed_s", wanted.alias("main")]
-    last_frames = join_lookup(frames.select(columns), last_attempts, [*PAGE, "attempt"], "left_semi")
+def _mains(fetches: DataFrame) -> DataFrame:
+    return fetches.where("frame_no = 0")
+
+
+def _last_tries(fetches: DataFrame, mains: DataFrame, rules: DataFrame, kept: Column) -> DataFrame:
+    """Per page, the last of its ``mains``, with ``kept`` of that document and of its frame."""
+    columns = [*PAGE, "fetch_id", "attempt", "frame_no", "fetched_at", "elapsed_s"]
+    frames = framed_fetches(fetches, rules).where("frame_no = 1").select(*columns, kept.alias("main"))
+    last_attempts = _mains(fetches).groupBy(PAGE).agg(F.max("attempt").alias("attempt"))
     return (
-        mains.select(columns)
-        .unionByName(last_frames)
+        mains.select(*columns, kept.alias("main"))
+        .unionByName(join_lookup(frames, last_attempts, [*PAGE, "attempt"], "left_semi"))
         .groupBy(PAGE)
         .agg(
             F.expr(
@@ -51,31 +54,35 @@ def _last_tries(fetches: DataFrame, rules: DataFrame, wanted: Column) -> DataFra
 
 def assemble_pages(fetches: DataFrame, rules: DataFrame) -> DataFrame:
     """Per URL and load method, the trimmed ``html`` of its last try: main document, then frame."""
-    return _last_tries(fetches, rules, trim_white_space("html")).selectExpr(
-        *PAGE, "fetch_id", "attempt", "fetched_at", "array_compact(array(nvl(main, ''), frame)) html"
-    )
+    pages = _last_tries(fetches, _mains(fetches), rules, trim_white_space("html"))
+    documents = "array_compact(array(coalesce(main, ''), frame)) AS html"
+    return pages.selectExpr(*PAGE, "fetch_id", "attempt", "fetched_at", documents)
 
 
 def document_size(document: Column) -> Column:
     """``struct<is_blank, n_bytes>`` of a trimmed document as the archive would hold it."""
 
     def measure(text: Column) -> Column:
-        is_blank = text.rlike(rf"\A(?:{_EMPTY_SKELETON})*+\z").alias("is_blank")
-        return F.when(text.isNotNull(), F.struct(is_blank, json_escaped_length(text).alias("n_bytes")))
+        is_skeleton = text.endswith(_EMPTY_PAGE) & text.rlike(rf"\A(?:{_SKELETON})++\z")
+        size = F.struct(
+            ((text == "") | is_skeleton).alias("is_blank"),
+            json_escaped_length(text).alias("n_bytes"),
+        )
+        return F.when(text.isNotNull(), size)
 
     return F.get(F.transform(F.array(document), measure), 0)
 
 
 def page_sizes(fetches: DataFrame, rules: DataFrame) -> DataFrame:
     """Like :func:`assemble_pages`, but with the :func:`document_size` of ``main`` and ``frame``."""
-    return _last_tries(fetches, rules, document_size(trim_white_space("html")))
+    size = document_size(trim_white_space("html"))
+    return _last_tries(fetches, spread(_mains(fetches)), rules, size)
 
 
 def page_links(fetches: DataFrame) -> DataFrame:
     """Every hyperlink of every main document, numbered in document order."""
-    mains = fetches.where("frame_no = 0 AND html IS NOT NULL").select("fetch_id", "url", "html")
     return (
-        spread(mains)
+        spread(_mains(fetches).where("html IS NOT NULL"))
         .select("fetch_id", "url", html.hyperlinks("html").alias("hrefs"))
         .distinct()
         .selectExpr("fetch_id", "url", "posexplode_outer(hrefs) AS (place, href)")

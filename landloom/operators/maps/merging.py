@@ -20,8 +20,9 @@ def merge_elements(stored: MapTables, incoming: DataFrame, zone: int) -> MapTabl
 
 
 def without_repeats(tables: MapTables) -> MapTables:
-    """Drop the member and tag rows that earlier loads stored more than once."""
-    return tables._replace(members=distinct_members(tables.members), tags=tables.tags.distinct())
+    """Drop the rows that earlier loads stored more than once."""
+    nodes, way_nodes, members, tags = tables
+    return MapTables(nodes, way_nodes.distinct(), distinct_members(members), tags.distinct())
 
 
 def stack_tables(tables: MapTables) -> DataFrame:
@@ -76,5 +77,5 @@ def upsert_nodes(stored: DataFrame, incoming: DataFrame, zone: int) -> DataFrame
 
 def upsert_way_nodes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """The way nodes with each incoming way's whole list replaced, and the file it came from."""
-    kept = stored.join(ids_of(incoming, "way", "way_id"), "way_id", "left_anti")
+    kept = stored.join(ids_of(incoming, "way", "way_id"), "way_id", "left_anti").distinct()
     return kept.unionByName(way_node_rows(incoming, "file_id"), allowMissingColumns=True)

@@ -61,13 +61,13 @@ def refresh_layers(
     return write_layers(output, refresh.patch(before, rebuilt, affected), zone, {"changes": changes})
 
 
-def export_layers(built: Layers, output: str, zone: int = DEFAULT_ZONE) -> Release:
+def export_layers(stored_layers: Layers, output: str, zone: int = DEFAULT_ZONE) -> Release:
     """Write one table per layer for GIS tools, with serial ids and WKB geometry."""
     exports = concurrently(
-        built.points.sparkSession,
+        stored_layers.points.sparkSession,
         *(
             functools.partial(layer_reports.export_layer, name, rows, zone)
-            for name, rows in built._asdict().items()
+            for name, rows in stored_layers._asdict().items()
         ),
     )
     return publish(output, dict(zip(Layers._fields, exports)))

@@ -6,18 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from landloom.operators.crawl import links, outcomes, pages, reports, seeds
 from landloom.plans import crawl as jobs
-from landloom.queries.listings import listing_files
+from landloom.queries.inputs import crawl_tables, listing_files
 from landloom.runtime import scratch_folder
 from landloom.sources.archive import read_archive
 from landloom.sources.tables import read_table
 
 
-def crawl_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    """The search templates, the site rules and the fetch log."""
-    names = ["search_templates", "site_rules", "page_fetches"]
-    return [read_table(spark, data_dir, name) for name in names]
-
-
 def _archived(spark: SparkSession, data_dir: str) -> DataFrame:
     return listing_files(spark, data_dir).select("file_name")
 

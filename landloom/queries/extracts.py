@@ -62,10 +62,12 @@ def backfill_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the stored map's gaps once, and list each gap and each child that came along."""
     status = """IF(is_gap, IF(in_source, 'filled', 'not_in_source'),
                            IF(was_loaded, 'child_replaced', 'child_added')) AS status"""
-    return _backfill(spark, data_dir, False).selectExpr(*ELEMENT, status, "x", "y", "n_tags")
+    n_tags = "IF(in_source, n_tags, NULL) AS n_tags"
+    elements = _backfill(spark, data_dir, until_complete=False)
+    return elements.selectExpr(*ELEMENT, status, "x", "y", n_tags)
 
 
 def backfill_until_complete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill gaps until the map lacks only what the source lacks, and list all that was asked for."""
-    elements = _backfill(spark, data_dir, True).where("NOT was_loaded")
+    elements = _backfill(spark, data_dir, until_complete=True).where("NOT was_loaded")
     return elements.select(*ELEMENT, "round_no", "in_source")

@@ -5,17 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landloom.model import ELEMENT, FEATURE, Box, Layers, MapTables, ids_of, union_all
+from landloom.model import ELEMENT, FEATURE, Box, Layers, ids_of, union_all
 from landloom.operators.maps import layer_reports, layers
 from landloom.operators.maps.features import match_features
 from landloom.operators.spatial import containment
 from landloom.plans import layers as jobs
-from landloom.queries.loading import map_documents
-from landloom.queries.shapes import featured_map
+from landloom.queries.inputs import featured_map, map_and_catalog, map_documents
 from landloom.queries.tags import FEATURES_SQL
 from landloom.runtime import scratch_folder
 from landloom.sources.layers import read_layers
-from landloom.sources.tables import read_map, read_table
+from landloom.sources.tables import read_table
 
 # The study region in metres of the map's zone.
 WINDOW = Box(left=280_000, bottom=5_200_000, right=425_000, top=5_325_000)
@@ -23,11 +22,6 @@ WINDOW = Box(left=280_000, bottom=5_200_000, right=425_000, top=5_325_000)
 _MEASURED_ROW = [*layers.LAYER_ROW, "point_x", "point_y", "geo_len", "geo_area", "geom_issue"]
 
 
-def map_and_catalog(spark: SparkSession, data_dir: str) -> tuple[MapTables, DataFrame]:
-    """The stored base tables and the feature catalogue."""
-    return read_map(spark, data_dir), read_table(spark, data_dir, "map_catalog")
-
-
 def _built(spark: SparkSession, data_dir: str) -> Layers:
     return layers.build_layers(*map_and_catalog(spark, data_dir))
 
@@ -61,6 +55,12 @@ def build_map_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     return layers.stack_layers(read_layers(spark, output)).select(_MEASURED_ROW)
 
 
+def legacy_map_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The layer rows as assembly per relation gives them, to compare with layers built that way."""
+    built = layers.build_layers(*map_and_catalog(spark, data_dir), legacy=True)
+    return layers.stack_layers(built).select(_MEASURED_ROW)
+
+
 def map_files_to_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole map job on the downloads alone, and list the rows of its layers."""
     output = scratch_folder(spark, "map-job")

@@ -9,15 +9,9 @@ from landloom.operators import listings
 from landloom.operators.maps.transport import stops
 from landloom.plans.crawl import convert_listing_files
 from landloom.plans.prices import train_price_model
-from landloom.queries.layers import map_and_catalog
+from landloom.queries.inputs import listing_files, map_and_catalog
 from landloom.runtime import scratch_folder
-from landloom.sources.archive import listing_records, read_listing_files
-from landloom.sources.tables import raw_or_table_path
-
-
-def listing_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The JSON files in the folder ``listing_files`` if there is one, else that table."""
-    return read_listing_files(spark, raw_or_table_path(spark, data_dir, "listing_files"))
+from landloom.sources.archive import listing_records
 
 
 def read_listing_archive(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,18 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landloom.model import ELEMENT, of_kind
+from landloom.model import of_kind
 from landloom.operators.maps.elements import way_kind
 from landloom.operators.maps.merging import stack_tables, summarize_elements
 from landloom.plans import loading
+from landloom.queries.inputs import map_documents
 from landloom.runtime import scratch_folder
-from landloom.sources.map_xml import parse_documents, read_documents
-from landloom.sources.tables import raw_or_table_path, read_map
-
-
-def map_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The downloads: the XML files in the folder ``map_files`` if there is one, else that table."""
-    return read_documents(spark, raw_or_table_path(spark, data_dir, "map_files"))
+from landloom.sources.map_xml import parse_documents
+from landloom.sources.tables import read_map
 
 
 def _scan(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:

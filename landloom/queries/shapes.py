@@ -7,19 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from landloom.functions.geometry import length
 from landloom.model import MapTables, ids_of
 from landloom.operators.maps import layers, shapes
-from landloom.operators.maps.features import featured_elements
+from landloom.queries.inputs import featured_map
 from landloom.queries.tags import FEATURES_SQL
-from landloom.sources.tables import read_map, read_table
+from landloom.sources.tables import read_map
 
 _POLYGONS_PER_ROLE = ["rel_id", "osm_role", "n_parts", "geo_len", "geo_area", "geometry"]
 
 
-def featured_map(spark: SparkSession, data_dir: str) -> tuple[MapTables, DataFrame]:
-    """The stored base tables, and their elements that have features."""
-    tables = read_map(spark, data_dir)
-    return tables, featured_elements(tables.tags, read_table(spark, data_dir, "map_catalog"))
-
-
 def _routed(tables: MapTables, featured: DataFrame) -> DataFrame:
     return layers.routed_members(tables, ids_of(featured, "relation", "rel_id"))
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from landloom.model import ELEMENT
 from landloom.operators.maps.merging import summarize_elements
-from landloom.queries.crawl import TRIMMED_FETCHES_SQL, crawl_tables
-from landloom.queries.listings import listing_files
+from landloom.queries.crawl import TRIMMED_FETCHES_SQL
+from landloom.queries.inputs import crawl_tables, listing_files
 from landloom.runtime import scratch_folder
 from landloom.sources.archive import read_index
 from landloom.sources.map_xml import stream_documents

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from landloom.operators.maps import transport
-from landloom.queries.layers import map_and_catalog
+from landloom.queries.inputs import map_and_catalog
 
 
 def street_network_components(spark: SparkSession, data_dir: str) -> DataFrame:

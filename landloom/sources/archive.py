@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from landloom.functions.times import format_day_first, parse_day_first
 from landloom.functions.urls import archive_file_name
 from landloom.runtime import computed_once, spread
-from landloom.sources.releases import Layout, Release, publish, read_appended
+from landloom.sources.releases import Layout, Release, list_releases, publish, read_appended
 from landloom.sources.schemas import LISTING_RECORD
 from landloom.sources.tables import is_table, read_parquet
 
@@ -114,3 +114,10 @@ def archived_names(
     if listing_files is not None:
         names = names.union(listing_files.select("file_name"))
     return names.distinct()
+
+
+def read_archived_names(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_name`` of each listing at ``path``, whichever form of archive that is."""
+    if list_releases(spark, path):
+        return archived_names(spark, path)
+    return read_listing_files(spark, path).select("file_name").distinct()

@@ -77,7 +77,7 @@ def _taking_in(documents: DataFrame, output: str, zone: int) -> Iterator[_Batch]
 
 
 def ingest_map(
-    documents: DataFrame,
+    document_stream: DataFrame,
     output: str,
     zone: int = DEFAULT_ZONE,
     compact_after: int = COMPACT_AFTER,
@@ -89,11 +89,11 @@ def ingest_map(
         with _taking_in(arrived, output, zone) as batch:
             batch.publish(output, label, compact_after)
 
-    return start(release_per_batch(documents, output, ingest), output, interval)
+    return start(release_per_batch(document_stream, output, ingest), output, interval)
 
 
 def track_gaps(
-    documents: DataFrame,
+    document_stream: DataFrame,
     tables: MapTables,
     output: str,
     zone: int = DEFAULT_ZONE,
@@ -104,7 +104,7 @@ def track_gaps(
 
     The stored tables are only read, and must stay as they are for the life of the output folder.
     """
-    spark, initial = documents.sparkSession, f"{output}/initial"
+    spark, initial = document_stream.sparkSession, f"{output}/initial"
     if not list_releases(spark, initial):
         publish(initial, {"gaps": gaps.missing_elements(tables).selectExpr("*", "false AS is_new")})
     old_gaps = latest_release(spark, initial).read("gaps").select(*ELEMENT, "is_new")
@@ -118,7 +118,7 @@ def track_gaps(
                 untouched = read_gaps(spark, output).join(touched, ELEMENT, "left_anti")
                 batch.publish(output, label, compact_after, gaps=marked.unionByName(untouched))
 
-    return start(release_per_batch(documents, output, update), output, interval)
+    return start(release_per_batch(document_stream, output, update), output, interval)
 
 
 def read_gaps(spark: SparkSession, output: str) -> DataFrame:

@@ -94,11 +94,27 @@ def _chains(lines: _Lines) -> Iterator[list[int]]:
             yield walk
 
 
+def _anticlockwise(lines: _Lines, junction: np.ndarray) -> np.ndarray:
+    """The steps in order around each junction; those that leave together, by where they part."""
+    starts, stride = lines.step_starts(), np.resize([1, -1], len(junction))
+    angle = np.angle(lines.points[starts + stride] - lines.points[starts])
+    _, heading, counts = np.unique(junction + 1j * angle, return_inverse=True, return_counts=True)
+
+    def bends(step: int) -> list[tuple[float, float]]:
+        legs = np.diff(lines.points[starts[step] + stride[step] * np.arange(lines.sizes[step // 2])])
+        turns = zip(np.angle(legs[1:] / legs[:-1]).round(12), np.cumsum(abs(legs)))
+        return [(np.sign(turn) / distance, turn) for turn, distance in turns if turn] + [(0, 0)]
+
+    tied = sorted(np.flatnonzero(counts[heading] > 1), key=bends)
+    parting = np.zeros(len(junction))
+    parting[tied] = np.arange(len(tied))
+    return np.lexsort((parting, heading))
+
+
 def _loops(lines: _Lines, first_steps: range) -> Iterator[list[int]]:
     """Walks around the face to the left of each first step, cut into loops where they touch."""
-    junction, starts = lines.junctions(), lines.step_starts()
-    leaving = lines.points[starts + np.resize([1, -1], len(starts))] - lines.points[starts]
-    fan = np.lexsort((np.angle(leaving), junction))
+    junction = lines.junctions()
+    fan = _anticlockwise(lines, junction)
     opens_fan = np.diff(junction[fan], prepend=-1) != 0
     clockwise = np.empty_like(fan)
     clockwise[fan] = fan[np.arange(len(fan)) - 1 + opens_fan * np.bincount(junction)[junction[fan]]]

@@ -17,6 +17,9 @@ from landloom.sources.paths import SharedPath
 # The most rows of a narrow, counted table that a job broadcasts on its own authority.
 MAX_BROADCAST_ROWS = 2_000_000
 
+# Spark's default for spark.sql.files.openCostInBytes, under which it splits no file.
+_SMALLEST_SPLIT_BYTES = 4 << 20
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -78,11 +81,14 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal a scan out to all cores ahead of heavy parsing, unless its own splits keep them busy."""
-    if scan.isStreaming:
-        return scan
+    """Deal a scan out to all cores ahead of heavy parsing, if it is too small to occupy them.
+
+    Markup compresses so well that a few megabytes, which Spark reads in one task, take seconds to
+    parse. A larger scan has splits enough and is not shuffled.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    n_bytes = scan._jdf.queryExecution().analyzed().stats().sizeInBytes()
+    return scan.repartition(cores) if 2 * n_bytes < cores * _SMALLEST_SPLIT_BYTES else scan
 
 
 def computed_once(rows: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from landloom.functions.times import format_day_first, parse_day_first
 from landloom.functions.urls import archive_file_name
 from landloom.runtime import computed_once, spread
+from landloom.sources.files import read_files
 from landloom.sources.releases import Layout, Release, list_releases, publish, read_appended
 from landloom.sources.schemas import LISTING_RECORD
 from landloom.sources.tables import is_table, read_parquet
@@ -35,9 +36,8 @@ def read_listing_files(spark: SparkSession, path: str) -> DataFrame:
     """Read ``file_name, body`` from a folder of listing files, or from a Parquet table of them."""
     if is_table(path):
         return read_parquet(spark, path, "listing_files")
-    files = spark.read.text(path, wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True)
-    return files.selectExpr(
-        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name", "value AS body"
+    return read_files(spark, path, "*.json").selectExpr(
+        "substring_index(path, '/', -1) AS file_name", "CAST(content AS string) AS body"
     )
 
 

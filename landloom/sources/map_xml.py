@@ -17,11 +17,11 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from landloom.functions.text import to_number
 from landloom.model import KINDS
 from landloom.runtime import spread
+from landloom.sources.files import read_files, stream_files
 from landloom.sources.schemas import MEMBERS
 from landloom.sources.tables import is_table, read_parquet, stream_parquet
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-_XML_FILES = {"pathGlobFilter": "*.{xml,osm}", "recursiveFileLookup": "true"}
+_XML_FILES = "*.{xml,osm}"
 _ROWS_PER_BATCH = 20_000
 
 
@@ -55,7 +55,7 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """
     if is_table(path):
         return read_parquet(spark, path, "map_files")
-    return _as_documents(spark.read.load(path, "binaryFile", _BINARY_FILE, **_XML_FILES))
+    return _as_documents(read_files(spark, path, _XML_FILES))
 
 
 def stream_documents(
@@ -64,9 +64,7 @@ def stream_documents(
     """Like :func:`read_documents`, as a stream of the files that arrive."""
     if is_table(path):
         return stream_parquet(spark, path, "map_files", files_per_batch)
-    pace = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    files = spark.readStream.load(path, "binaryFile", _BINARY_FILE, **_XML_FILES, **pace)
-    return _as_documents(files)
+    return _as_documents(stream_files(spark, path, _XML_FILES, files_per_batch))
 
 
 def _as_documents(files: DataFrame) -> DataFrame:

@@ -68,3 +68,10 @@ def assert_same_rows(actual, expected):
     different = [(got, wanted) for got, wanted in pairs if not _close(got, wanted)]
     assert not different, f"{len(different)} rows differ; first got, wanted: {different[0]}"
     assert len(actual) == len(expected)
+
+
+def assert_same_map(tables, expected):
+    """Base tables against their brute-force version."""
+    assert_same_rows(tables.nodes, [(node, *spot) for node, spot in expected.nodes.items()])
+    for table, rows in zip(tables[1:], expected[1:]):
+        assert_same_rows(table, rows)

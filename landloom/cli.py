@@ -73,17 +73,18 @@ class Option(NamedTuple):
 
 
 def _table(name: str, reader: Callable[..., Any] = read_parquet) -> Option:
-    return Option(f"Parquet table with the columns of {name}", read=functools.partial(reader, name=name))
+    read = functools.partial(reader, name=name)
+    return Option(f"Parquet table with the columns of {name}", read=read)
 
 
 OPTIONS = {
-    "documents": Option("folder of map XML files, or a *.parquet table of them", read=read_documents),
+    "documents": Option("folder of map XML files, or a *.parquet table", read=read_documents),
     "document_stream": Option("folder where map XML files arrive", read=stream_documents),
     "tables": Option("folder with the four base tables", read=read_map),
     "stored_layers": Option("output folder of a layer build", read=read_layers),
     "catalog": Option("feature catalogue, as CSV or as a *.parquet table", read=read_catalog),
-    "listing_files": Option("folder of listing JSON files, or a *.parquet table", read=read_listing_files),
-    "archived": Option("archive folder or listing files from before the crawl", read=read_archived_names),
+    "listing_files": Option("folder of JSON files, or a *.parquet table", read=read_listing_files),
+    "archived": Option("the archive as it was before the crawl", read=read_archived_names),
     "source": _table("source_elements"),
     "grid_points": _table("grid_points"),
     "templates": _table("search_templates"),
@@ -95,7 +96,7 @@ OPTIONS = {
     "data_dir": Option("folder with the input tables"),
     "name": Option("a function of landloom.queries"),
     "zone": Option("UTM zone of the map", lambda text: checked_zone(int(text))),
-    "box": Option("left,bottom,right,top in degrees", lambda text: Box(*map(float, text.split(",")))),
+    "box": Option("left,bottom,right,top in degrees", Box.parse),
     "filters": Option("tag filters, each key or key=value", TagFilter.parse, nargs="+"),
     "min_bytes": Option("size under which a listing record is rejected", int),
     "max_attempts": Option("tries after which a page is given up", int),
@@ -118,7 +119,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for job in JOBS:
         about = inspect.getdoc(job)
-        command = commands.add_parser(_dashed(job.__name__), help=about.splitlines()[0], description=about)
+        summary = about.splitlines()[0]
+        command = commands.add_parser(_dashed(job.__name__), help=summary, description=about)
         command.set_defaults(job=job)
         for name, parameter in inspect.signature(job).parameters.items():
             option, flag = OPTIONS[name], f"--{_dashed(name)}"

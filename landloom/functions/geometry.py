@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 from landloom.functions.arrays import bound
 from landloom.model import Box
 
-MEASURE_DECIMALS = 6
+
+def rounded(measure: Column) -> Column:
+    """A length or an area to the six decimals that layers keep."""
+    return F.round(measure, 6)
 
 
 def turn_sql(a: str, b: str, c: str) -> str:
@@ -44,7 +47,7 @@ def line_length(line: str) -> Column:
 
 def length(lines: str) -> Column:
     """The length of a list of lines."""
-    return F.round(F.expr(_total(lines, "part", _length("part"))), MEASURE_DECIMALS)
+    return rounded(F.expr(_total(lines, "part", _length("part"))))
 
 
 def perimeter(polygons: str) -> Column:
@@ -56,7 +59,7 @@ def area(polygons: str) -> Column:
     """The area of a list of polygons, holes subtracted, whichever way the rings run."""
     ring_areas = f"transform(rings, (ring, n) -> IF(n = 0, 1, -1) * abs({_signed_area('ring')}))"
     total = _total(polygons, "rings", _total(ring_areas, "part", "part"))
-    return F.round(F.expr(total), MEASURE_DECIMALS)
+    return rounded(F.expr(total))
 
 
 def bounding_box(points: str) -> dict[str, Column]:

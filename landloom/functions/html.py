@@ -79,23 +79,33 @@ def _cell_texts(html: Column, name: str) -> Column:
     )
 
 
-def table_header(html: Column | str) -> Column:
-    """The texts of the ``th`` cells in the page's first ``thead``; null if it has none."""
-    return _cell_texts(F.get(_contents(html, "thead", r"\A"), 0), "th")
+def first_table(html: Column | str) -> Column:
+    """The stretch of a page that holds its first ``thead`` and ``tbody``; empty without both."""
+    either_order = "|".join(
+        f"(?=<{one}){_MARKUP}{_up_to(other)}<{other}{_TAG_ENDS}{_up_to('/?' + other)}"
+        for one, other in (("thead", "tbody"), ("tbody", "thead"))
+    )
+    return F.regexp_extract(html, rf"(?i)\A{_up_to('thead|tbody')}({either_order})", 1)
+
+
+def table_header(table: Column | str) -> Column:
+    """The texts of the ``th`` cells in the first ``thead``; null if there is none."""
+    return _cell_texts(F.get(_contents(table, "thead", r"\A"), 0), "th")
 
 
-def table_body(html: Column | str) -> Column:
-    """The cell texts of each row in the page's first ``tbody``; null if it has none."""
-    rows = _contents(F.get(_contents(html, "tbody", r"\A"), 0), "tr")
+def table_body(table: Column | str) -> Column:
+    """The cell texts of each row in the first ``tbody``; null if there is none."""
+    rows = _contents(F.get(_contents(table, "tbody", r"\A"), 0), "tr")
     return F.transform(rows, lambda row: _cell_texts(row, "t[dh]"))
 
 
 def table_record(header: str, cells: str) -> Column:
     """A map from name to cell, as far as the shorter side goes; a repeated name keeps its last."""
-    paired = f"slice({header}, 1, size({cells}))"
+    paired = f"slice({header}, 1, array_size({cells}))"
+    last_cells = f"""transform(array_distinct({paired}), name ->
+        {cells}[int(size({paired}) - array_position(reverse({paired}), name))])"""
     return F.expr(
-        f"""map_from_arrays(
-            array_distinct({paired}),
-            transform(array_distinct({paired}), name ->
-                {cells}[int(size({paired}) - array_position(reverse({paired}), name))]))"""
+        f"""IF(array_distinct({header}) = {header},
+               map_from_arrays({paired}, slice({cells}, 1, size({header}))),
+               map_from_arrays(array_distinct({paired}), {last_cells}))"""
     )

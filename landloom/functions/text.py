@@ -20,6 +20,15 @@ def trim_white_space(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def trim_document(html: str) -> Column:
+    """Like :func:`trim_white_space`, but quick on the many documents that end with a tag.
+
+    To trim on the right, Spark walks through the whole text.
+    """
+    on_the_left = F.ltrim(html, F.lit(WHITE_SPACE))
+    return F.when(F.expr(f"endswith({html}, '>')"), on_the_left).otherwise(trim_white_space(html))
+
+
 def to_number(text: Column | str, notation: str = ANY_NUMBER) -> Column:
     """The text as a double if all of it matches ``notation``, else null.
 

@@ -28,6 +28,12 @@ def hour_start(moment: str) -> Column:
     return F.expr(f"CAST(to_date({moment}) AS timestamp_ntz) + make_dt_interval(0, hour({moment}))")
 
 
+def as_instant(moment: str) -> Column:
+    """The instant that a wall-clock time would be in UTC; watermarks accept only instants."""
+    seconds = f"CAST({moment} - timestamp_ntz'1970-01-01' AS decimal(19, 6))"
+    return F.expr(f"timestamp_seconds({seconds})")
+
+
 def format_duration(seconds: str) -> Column:
     """Write seconds like ``01:01:01.5000``.
 

@@ -1,20 +1,16 @@
-"""Two-dimensional, big-endian well-known binary (WKB), as spatial databases import it."""
+"""Points as two-dimensional, big-endian well-known binary (WKB)."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The byte-order mark and type code that open each geometry, in hexadecimal.
-_POINT = "'0000000001'"
-_LINE_STRING = "'0000000002'"
-_POLYGON = "'0000000003'"
-_MULTI_LINE_STRING = "'0000000005'"
-_MULTI_POLYGON = "'0000000006'"
+# The byte-order mark and the type code of a point.
+_POINT_HEADER = "X'0000000001'"
 
 
-def _double(value: str) -> str:
-    """SQL for the 16 hexadecimal digits of a finite IEEE 754 double.
+def _double_bytes(value: str) -> str:
+    """SQL for the eight bytes of a finite IEEE 754 double.
 
     Scaling by powers of two is exact, so the significand comes out bit for bit. Its leading one
     carries into the exponent field, which is why the bias is one short.
@@ -22,37 +18,11 @@ def _double(value: str) -> str:
     nearest = f"rint(log2(abs({value})))"
     exponent = f"greatest({nearest} - int(abs({value}) < pow(2, {nearest})), -1022)"
     significand = f"bigint(abs({value}) / pow(2, {exponent}) * {2**52})"
-    negative = f"{value} < 0 OR ({value} = 0 AND pow({value}, -1) < 0)"
-    head = f"bigint({exponent}) + IF({negative}, 3070, 1022)"
-    return f"lpad(hex(shiftleft({head}, 52) + {significand}), 16, '0')"
-
-
-def _coordinates(point: str) -> str:
-    return f"{_double(f'{point}.x')} || {_double(f'{point}.y')}"
-
-
-def _counted(items: str, name: str, item: str) -> str:
-    encoded = f"array_join(transform({items}, {name} -> {item}), '')"
-    return f"lpad(hex(size({items})), 8, '0') || {encoded}"
-
-
-def _vertices(line: str) -> str:
-    return _counted(line, "vertex", _coordinates("vertex"))
+    sign = f"int({value} < 0 OR ({value} = 0 AND pow({value}, -1) < 0))"
+    bits = f"shiftleft(2048 * {sign} + bigint({exponent}) + 1022, 52) + {significand}"
+    return f"unhex(lpad(hex({bits}), 16, '0'))"
 
 
 def point_wkb(point: str) -> Column:
-    """A Point; null for a point without position."""
-    return F.expr(f"unhex({_POINT} || {_coordinates(point)})")
-
-
-def multi_line_wkb(lines: str) -> Column:
-    """A MultiLineString."""
-    parts = _counted(lines, "part", f"{_LINE_STRING} || {_vertices('part')}")
-    return F.expr(f"unhex({_MULTI_LINE_STRING} || {parts})")
-
-
-def multi_polygon_wkb(polygons: str) -> Column:
-    """A MultiPolygon."""
-    rings = _counted("part", "ring", _vertices("ring"))
-    parts = _counted(polygons, "part", f"{_POLYGON} || {rings}")
-    return F.expr(f"unhex({_MULTI_POLYGON} || {parts})")
+    """The 21 bytes of a ``struct<x, y>``; null for a point without position."""
+    return F.expr(" || ".join([_POINT_HEADER, *(_double_bytes(f"{point}.{a}") for a in "xy")]))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -35,6 +35,11 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
 
 
+def union_named(tables: Mapping[str, DataFrame], column: str) -> DataFrame:
+    """Like :func:`union_all`, with the name of each row's table in a first ``column``."""
+    return union_all(rows.selectExpr(f"'{name}' AS {column}", "*") for name, rows in tables.items())
+
+
 class MapTables(NamedTuple):
     """The four base tables of a loaded map; ``sources.schemas`` lists their columns."""
 
@@ -82,6 +87,11 @@ class Box:
     right: float
     top: float
 
+    @classmethod
+    def parse(cls, text: str) -> Box:
+        """Read ``left,bottom,right,top``."""
+        return cls(*map(float, text.split(",")))
+
     def __post_init__(self) -> None:
         if not (self.left <= self.right and self.bottom <= self.top):
             raise ValueError(f"{self} is inside out")

@@ -69,7 +69,7 @@ def visit_seeds(seeds: DataFrame, rules: DataFrame, fetches: DataFrame) -> DataF
 def frontier(visits: DataFrame) -> DataFrame:
     """Each seed's state, and ``next_load_via`` for those that still need a fetch."""
     return visits.selectExpr(
-        *("seed_url", "host", "site", "n_tries", "state"),
+        "seed_url", "host", "site", "n_tries", "state",
         """CASE WHEN state IN ('pending', 'failed') THEN 'plain'
                 WHEN state = 'needs_render' THEN 'rendered' END AS next_load_via""",
     )
@@ -89,7 +89,8 @@ def listing_links(visits: DataFrame) -> DataFrame:
 
 def id_collisions(links: DataFrame) -> DataFrame:
     """The listings that several URLs lead to, of which the archive keeps only one page."""
-    mention = "array(struct(url AS link, string(NULL) AS seed), struct(NULL AS link, seed_url AS seed))"
+    # URLs and seeds go into rows of their own, so that a listing's seeds are counted, not gathered.
+    mention = "array(struct(url AS link, NULL AS seed), struct(NULL AS link, seed_url AS seed))"
     return (
         links.where("page_id IS NOT NULL")
         .selectExpr("site", "page_id", f"inline({mention})")

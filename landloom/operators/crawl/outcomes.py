@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landloom.functions.text import json_escaped_length, trim_white_space
+from landloom.functions.text import json_escaped_length, trim_document
 from landloom.operators.crawl.links import listing_links, visit_seeds
 from landloom.operators.crawl.pages import PAGE, assemble_pages, document_size, page_sizes
 from landloom.operators.crawl.seeds import expand_templates
@@ -70,16 +70,24 @@ def decide_outcomes(gated: DataFrame, archived: DataFrame) -> DataFrame:
     )
 
 
-def visit_and_gate(
-    templates: DataFrame, rules: DataFrame, fetches: DataFrame, min_bytes: int = MIN_RECORD_BYTES
-) -> tuple[DataFrame, DataFrame]:
-    """The seeds' visits and their gated links. All later steps work without the documents."""
-    visits, sizes = concurrently(
+def _visit_and_measure(
+    templates: DataFrame, rules: DataFrame, fetches: DataFrame, enough: int | None = None
+) -> list[DataFrame]:
+    """The seeds' visits and the pages' sizes. All later steps work without the documents."""
+    return concurrently(
         fetches.sparkSession,
         lambda: materialize(visit_seeds(expand_templates(templates), rules, fetches), "visits"),
-        lambda: materialize(page_sizes(fetches, rules), "page-sizes"),
+        lambda: materialize(page_sizes(fetches, rules, enough), "page-sizes"),
     )
-    return visits, gate_links(listing_links(visits), sizes, min_bytes)
+
+
+def gate_pages(
+    templates: DataFrame, rules: DataFrame, fetches: DataFrame, min_bytes: int = MIN_RECORD_BYTES
+) -> DataFrame:
+    """Per seed and listing URL: the page's fetch, its exact ``record_bytes`` and the verdict."""
+    visits, sizes = _visit_and_measure(templates, rules, fetches)
+    gated = gate_links(listing_links(visits).where("page_id IS NOT NULL"), sizes, min_bytes)
+    return gated.select("seed_url", "url", "fetch_id", "record_bytes", "verdict").distinct()
 
 
 def judge_crawl(
@@ -90,7 +98,8 @@ def judge_crawl(
     min_bytes: int = MIN_RECORD_BYTES,
 ) -> Crawl:
     """Judge a fetch log against ``archived``, the distinct file names of earlier listings."""
-    visits, gated = visit_and_gate(templates, rules, fetches, min_bytes)
+    visits, sizes = _visit_and_measure(templates, rules, fetches, enough=min_bytes)
+    gated = gate_links(listing_links(visits), sizes, min_bytes).drop("record_bytes")
     return Crawl(visits, decide_outcomes(gated, archived))
 
 
@@ -116,8 +125,9 @@ def awaited_links(links: DataFrame) -> DataFrame:
 def passing_tries(fetches: DataFrame, awaited: DataFrame, min_bytes: int) -> DataFrame:
     """The main fetches that pass the page checks on their own, each with its link and ``html``."""
     tries = fetches.where("frame_no = 0 AND html IS NOT NULL").join(awaited, PAGE)
-    sized = tries.withColumn("html", trim_white_space("html")).withColumn(
-        "main", document_size(F.col("html"))
+    sized = tries.withColumn("html", trim_document("html")).withColumn(
+        "main", document_size(F.col("html"), enough=min_bytes)
     )
-    alone = computed_once(sized).withColumn("frame", F.lit(None).cast(sized.schema["main"].dataType))
-    return _with_verdict(alone, min_bytes).where("verdict = 'ok'").withColumn("html", F.array("html"))
+    no_frame = F.lit(None).cast(sized.schema["main"].dataType)
+    judged = _with_verdict(computed_once(sized).withColumn("frame", no_frame), min_bytes)
+    return judged.where("verdict = 'ok'").withColumn("html", F.array("html"))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landloom.functions import html
-from landloom.functions.text import json_escaped_length, trim_white_space
+from landloom.functions.text import json_escaped_length, trim_document
 from landloom.functions.urls import url_host
 from landloom.runtime import computed_once, join_lookup, spread
 
@@ -35,7 +35,8 @@ def _mains(fetches: DataFrame) -> DataFrame:
 def _last_tries(fetches: DataFrame, mains: DataFrame, rules: DataFrame, kept: Column) -> DataFrame:
     """Per page, the last of its ``mains``, with ``kept`` of that document and of its frame."""
     columns = [*PAGE, "fetch_id", "attempt", "frame_no", "fetched_at", "elapsed_s"]
-    frames = framed_fetches(fetches, rules).where("frame_no = 1").select(*columns, kept.alias("main"))
+    frames = framed_fetches(fetches, rules).where("frame_no = 1")
+    frames = frames.select(*columns, kept.alias("main"))
     last_attempts = _mains(fetches).groupBy(PAGE).agg(F.max("attempt").alias("attempt"))
     return (
         mains.select(*columns, kept.alias("main"))
@@ -54,29 +55,33 @@ def _last_tries(fetches: DataFrame, mains: DataFrame, rules: DataFrame, kept: Co
 
 def assemble_pages(fetches: DataFrame, rules: DataFrame) -> DataFrame:
     """Per URL and load method, the trimmed ``html`` of its last try: main document, then frame."""
-    pages = _last_tries(fetches, _mains(fetches), rules, trim_white_space("html"))
+    pages = _last_tries(fetches, _mains(fetches), rules, trim_document("html"))
     documents = "array_compact(array(coalesce(main, ''), frame)) AS html"
     return pages.selectExpr(*PAGE, "fetch_id", "attempt", "fetched_at", documents)
 
 
-def document_size(document: Column) -> Column:
-    """``struct<is_blank, n_bytes>`` of a trimmed document as the archive would hold it."""
+def document_size(document: Column, enough: int | None = None) -> Column:
+    """``struct<is_blank, n_bytes>`` of a trimmed document as the archive would hold it.
+
+    Escapes only add to a size. Where it is ``enough`` without them, they are not counted.
+    """
 
     def measure(text: Column) -> Column:
         is_skeleton = text.endswith(_EMPTY_PAGE) & text.rlike(rf"\A(?:{_SKELETON})++\z")
-        size = F.struct(
-            ((text == "") | is_skeleton).alias("is_blank"),
-            json_escaped_length(text).alias("n_bytes"),
-        )
+        n_bytes = json_escaped_length(text)
+        if enough is not None:
+            unescaped = F.octet_length(text)
+            n_bytes = F.when(unescaped >= enough, unescaped).otherwise(n_bytes)
+        size = F.struct(((text == "") | is_skeleton).alias("is_blank"), n_bytes.alias("n_bytes"))
         return F.when(text.isNotNull(), size)
 
     return F.get(F.transform(F.array(document), measure), 0)
 
 
-def page_sizes(fetches: DataFrame, rules: DataFrame) -> DataFrame:
+def page_sizes(fetches: DataFrame, rules: DataFrame, enough: int | None = None) -> DataFrame:
     """Like :func:`assemble_pages`, but with the :func:`document_size` of ``main`` and ``frame``."""
-    size = document_size(trim_white_space("html"))
-    return _last_tries(fetches, spread(_mains(fetches)), rules, size)
+    mains = spread(_mains(fetches)) if enough is None else _mains(fetches)
+    return _last_tries(fetches, mains, rules, document_size(trim_document("html"), enough))
 
 
 def page_links(fetches: DataFrame) -> DataFrame:
@@ -93,17 +98,17 @@ def page_links(fetches: DataFrame) -> DataFrame:
 
 def page_tables(fetches: DataFrame) -> DataFrame:
     """The ``header`` and the ``body`` rows of the first table, for each fetch that has both."""
-    tables = spread(fetches.where("html IS NOT NULL").select("fetch_id", "url", "html")).select(
-        "fetch_id",
-        "url",
-        html.table_header("html").alias("header"),
-        html.table_body("html").alias("body"),
+    tables = (
+        spread(fetches.where("html IS NOT NULL"))
+        .select("fetch_id", "url", html.first_table("html").alias("markup"))
+        .withColumns({"header": html.table_header("markup"), "body": html.table_body("markup")})
+        .drop("markup")
     )
     return computed_once(tables).where("header IS NOT NULL AND body IS NOT NULL").distinct()
 
 
 def table_records(tables: DataFrame) -> DataFrame:
     """Each body row of :func:`page_tables` with its ``row_no`` and its ``cells`` by name."""
-    return tables.selectExpr("fetch_id", "header", "posexplode(body) AS (place, texts)").select(
-        "fetch_id", F.expr("place + 1 AS row_no"), html.table_record("header", "texts").alias("cells")
-    )
+    rows = tables.selectExpr("fetch_id", "header", "posexplode(body) AS (place, texts)")
+    cells = html.table_record("header", "texts").alias("cells")
+    return rows.select("fetch_id", F.expr("place + 1 AS row_no"), cells)

@@ -47,19 +47,20 @@ def expand_templates(templates: DataFrame) -> DataFrame:
             "template_id",
             "slots",
             f"split(url_template, {_PLACEHOLDER}) AS texts",
-            """transform(filter(params, param -> array_contains(slots, param.name)),
-                   param -> struct(param.name, array_distinct(param.choices) AS choices)) AS axes""",
+            """transform(filter(params, param -> array_contains(slots, param.name)), param ->
+                   struct(param.name, array_distinct(param.choices) AS choices)) AS axes""",
         )
         .selectExpr(
             "* EXCEPT (slots)",
             "transform(slots, name -> int(array_position(axes.name, name)) - 1) AS slot_axes",
-            """aggregate(axes, array(1L), (strides, axis) ->
-                   concat(strides, array(element_at(strides, -1) * size(axis.choices)))) AS strides""",
+            """aggregate(axes, array(1L), (steps, axis) ->
+                   steps || array(element_at(steps, -1) * size(axis.choices))) AS strides""",
         )
         .selectExpr("*", "element_at(strides, -1) AS total")
         .selectExpr("*", f"explode(sequence(0L, total - 1, {_URLS_PER_SLICE})) AS start")
         .repartition(templates.sparkSession.sparkContext.defaultParallelism, "template_id", "start")
-        .selectExpr("*", f"explode(sequence(start, least(start + {_URLS_PER_SLICE}, total) - 1)) number")
+        .selectExpr("*", f"least(start + {_URLS_PER_SLICE}, total) AS stop")
+        .selectExpr("*", "explode(sequence(start, stop - 1)) AS number")
         .groupBy(F.expr(rf"regexp_replace(array_join({filled}, ''), r'\s+', '') AS seed_url"))
         .agg(F.min("template_id").alias("template_id"))
         .withColumns({"host": url_host("seed_url"), "page_no": page_number("seed_url")})

@@ -10,16 +10,16 @@ from __future__ import annotations
 import functools
 import heapq
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landloom.operators.ranking import number_rows
 from landloom.runtime import join_lookup, materialize, materialize_and_measure
 
-BLOCK_EDGES = 250_000
+BLOCK_EDGES = 1_000_000
 _MAX_UNION_PARTS = 16
 
 
@@ -29,10 +29,12 @@ def both_directions(edges: DataFrame) -> DataFrame:
     return edges.select(*edges.drop("src", "dst").columns, F.expr(f"inline({pair})"))
 
 
-def _in_blocks(edges: DataFrame, near: str, block_edges: int) -> DataFrame:
+def _in_blocks(edges: DataFrame, n_edges: int, near: str, block_edges: int) -> DataFrame:
     """Sort the edges by ``near`` and cut them into blocks; a hub's edges may fill several."""
-    ordered = edges.repartitionByRange(near, "src", "dst").sortWithinPartitions(near, "src", "dst")
-    return ordered.selectExpr("*", f"monotonically_increasing_id() DIV {block_edges} AS block")
+    if n_edges <= block_edges:
+        return edges.selectExpr("*", "0L AS block")
+    numbered, _ = number_rows(edges, [near, "src", "dst"], "block")
+    return numbered.withColumn("block", F.expr(f"(block - 1) DIV {block_edges}"))
 
 
 def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
@@ -48,9 +50,12 @@ def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> Da
         )
         if not n_edges:
             break
-        blocks = materialize(_in_blocks(both_directions(edges), "src", block_edges), "blocks")
+        blocks = _in_blocks(both_directions(edges), 2 * n_edges, "src", block_edges)
         labelled = blocks.groupBy("block").applyInArrow(_label_block, "vertex long, label long")
         labels = materialize(labelled, "labels")
+        if 2 * n_edges <= block_edges:
+            passes.append(labels.toDF("vertex", "component"))
+            break
         smallest = labels.groupBy("vertex").agg(F.min("label").alias("component"))
         passes.append(smallest)
         edges = join_lookup(labels, smallest, "vertex").selectExpr("label src", "component dst")
@@ -88,68 +93,66 @@ def shortest_distances(
     with close values in the column ``near`` share a block. Blocks exchange distances at their
     *gates*, the vertices they share, and only blocks with an improved gate run again.
     """
-    blocks, unsettled = materialize_and_measure(
-        _in_blocks(edges, near, block_edges).select("block", "src", "dst", "length"),
-        "blocks",
-        "min(block) < max(block)",
-    )
-    members = blocks.selectExpr("block", "explode(array(src, dst)) AS vertex")
-    shared = members.groupBy("vertex").agg(F.expr("min(block) < max(block) AS is_shared"))
+    edges, n_edges = materialize_and_measure(edges, "edges", "count(*)")
+    blocks = _in_blocks(edges, n_edges, near, block_edges).select("block", "src", "dst", "length")
+    members = blocks.selectExpr("block AS owner", "explode(array(src, dst)) AS vertex")
     starts = origins.selectExpr("vertex", "0d AS distance")
+    unsettled = n_edges > block_edges
     if unsettled:
+        shared = members.groupBy("vertex").agg(F.expr("min(owner) < max(owner) AS is_shared"))
         starts = starts.union(shared.where("is_shared").selectExpr("vertex", "NULL"))
     gates = (
         join_lookup(members, starts.distinct(), "vertex")
-        .groupBy("block", "vertex")
+        .groupBy("owner", "vertex")
         .agg(F.min("distance").alias("distance"), F.expr("count(distance) > 0 AS improved"))
     )
     if unsettled:
         gates = materialize(gates, "gates")
 
-    def search(some_blocks: DataFrame, their_gates: DataFrame, gates_only: bool) -> DataFrame:
-        gates_per_block = their_gates.withColumnRenamed("block", "owner").groupBy("owner")
-        together = some_blocks.groupBy("block").cogroup(gates_per_block)
+    def search(some_blocks: DataFrame, their_gates: DataFrame, last_pass: bool) -> DataFrame:
+        together = some_blocks.groupBy("block").cogroup(their_gates.groupBy("owner"))
         found = together.applyInArrow(
-            lambda block, known: _search_block(block, known, gates_only),
+            lambda block, known: _search_block(block, known, last_pass),
             "vertex long, distance double",
         )
         return found.groupBy("vertex").agg(F.min("distance").alias("distance"))
 
     while unsettled:
-        active = gates.where("improved").select("block").distinct()
+        active = gates.where("improved").select("owner").distinct()
         offers = search(
-            blocks.join(active, "block", "left_semi"),
-            gates.join(active, "block", "left_semi"),
-            gates_only=True,
+            blocks.join(active.toDF("block"), "block", "left_semi"),
+            gates.join(active, "owner", "left_semi"),
+            last_pass=False,
         )
         updated = gates.join(offers.toDF("vertex", "offer"), "vertex", "left").selectExpr(
-            "block",
-            "vertex",
-            "least(distance, offer) AS distance",
-            "coalesce(offer < distance, offer IS NOT NULL) AS improved",
+            "owner", "vertex", "coalesce(offer, distance) AS distance", "offer IS NOT NULL improved"
         )
         gates, unsettled = materialize_and_measure(updated, "gates", "bool_or(improved)")
-    return search(blocks, gates, gates_only=False)
+    return search(blocks, gates, last_pass=True)
 
 
-def _search_block(block: pa.Table, gates: pa.Table, gates_only: bool) -> pa.Table:
-    """Dijkstra's search within one block, from the distances known at its gates."""
+def _search_block(block: pa.Table, gates: pa.Table, last_pass: bool) -> pa.Table:
+    """Dijkstra's search in one block: from improved gates to gates, and at last from all to all."""
     block = block.sort_by("src")
     vertices, (src, dst, gate) = _renumber(block["src"], block["dst"], gates["vertex"])
     first_edge = np.searchsorted(src, np.arange(len(vertices) + 1)).tolist()
     targets, lengths = dst.tolist(), block["length"].to_numpy().tolist()
-    known = zip(gates["distance"].to_pylist(), gate.tolist())
-    queue = sorted((distance, vertex) for distance, vertex in known if distance is not None)
-    best = [math.inf] * len(vertices)
+    known = np.full(len(vertices), math.inf)
+    known[gate] = gates["distance"].fill_null(math.inf)
+    best = known.tolist()
+    starts = gate[np.isfinite(known[gate]) & (last_pass | gates["improved"].to_numpy())]
+    queue = sorted((best[vertex], vertex) for vertex in starts.tolist())
     while queue:
         distance, vertex = heapq.heappop(queue)
-        if distance < best[vertex]:
-            best[vertex] = distance
+        if distance == best[vertex]:
             for edge in range(first_edge[vertex], first_edge[vertex + 1]):
-                if best[targets[edge]] == math.inf:
-                    heapq.heappush(queue, (distance + lengths[edge], targets[edge]))
+                target, through = targets[edge], distance + lengths[edge]
+                if through < best[target]:
+                    best[target] = through
+                    heapq.heappush(queue, (through, target))
+    best = np.array(best)
     found = pa.table({"vertex": vertices, "distance": pa.array(best, mask=np.isinf(best))})
-    return found.take(gate) if gates_only else found
+    return found if last_pass else found.take(gate[best[gate] < known[gate]])
 
 
 def reachable_pairs(edges: DataFrame) -> DataFrame:

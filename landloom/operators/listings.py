@@ -17,7 +17,13 @@ from landloom.runtime import computed_once
 WALKING_RADIUS_M = 500.0
 
 # The cells of a listing's facts table, and the columns they become.
-FACT_CELLS = {"Price": "price", "Area": "area", "Rooms": "rooms", "Latitude": "lat", "Longitude": "lon"}
+FACT_CELLS = {
+    "Price": "price",
+    "Area": "area",
+    "Rooms": "rooms",
+    "Latitude": "lat",
+    "Longitude": "lon",
+}
 
 
 def listing_facts(records: DataFrame) -> DataFrame:
@@ -25,18 +31,16 @@ def listing_facts(records: DataFrame) -> DataFrame:
 
     A cell that is missing or not a plain decimal number gives null.
     """
-    kept = ["file_name", "site", "page_id", "saved_at"]
-    document = F.get("html", 0)
-    header = html.table_header(document).alias("header")
-    first_row = F.get(html.table_body(document), 0).alias("texts")
     facts = (
         to_number(trim_white_space(F.col("cells")[cell]), PLAIN_DECIMAL).alias(name)
         for cell, name in FACT_CELLS.items()
     )
+    first_row = F.get(html.table_body("markup"), 0)
     return (
-        records.select(*kept, header, first_row)
-        .select(*kept, html.table_record("header", "texts").alias("cells"))
-        .select(*kept, *facts)
+        records.withColumn("markup", html.first_table(F.get("html", 0)))
+        .withColumns({"header": html.table_header("markup"), "texts": first_row})
+        .withColumn("cells", html.table_record("header", "texts"))
+        .select("file_name", "site", "page_id", "saved_at", *facts)
     )
 
 
@@ -56,7 +60,8 @@ def nearest_stops(facts: DataFrame, stops: DataFrame, zone: int) -> DataFrame:
 def mapped_places(tables: MapTables, catalog: DataFrame) -> DataFrame:
     """``node_id, tag_key, x, y`` for each loaded node and each key under which it is a feature."""
     features = of_kind(match_features(tables.tags, catalog), "node")
-    return features.selectExpr("osm_id AS node_id", "tag_key").distinct().join(tables.nodes, "node_id")
+    keyed = features.selectExpr("osm_id AS node_id", "tag_key").distinct()
+    return keyed.join(tables.nodes, "node_id")
 
 
 def surroundings(

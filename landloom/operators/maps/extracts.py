@@ -16,7 +16,7 @@ from landloom.model import ELEMENT, Box, MapTables, TagFilter, of_kind
 from landloom.operators.graphs import shortest_distances
 from landloom.operators.maps.elements import way_node_rows
 from landloom.operators.maps.gaps import missing_elements
-from landloom.runtime import join_lookup, materialize, materialize_and_measure, prefilter
+from landloom.runtime import materialize, materialize_and_measure, prefilter
 
 # How an element got into an extract. Of several ways, the first counts.
 STAGES = ("selected", "parent", "child", "backfilled")
@@ -76,7 +76,8 @@ def select_in_box(source: DataFrame, filters: Sequence[TagFilter], box: Box) ->
     nodes = of_kind(source, "node").selectExpr(*ELEMENT, "struct(lon AS x, lat AS y) AS position")
     ways = of_kind(source, "way").join(parts, ELEMENT, "left_semi").dropDuplicates(ELEMENT)
     way_nodes, n_way_nodes = materialize_and_measure(way_node_rows(ways), "vertices", "count(*)")
-    positions = nodes.where("position.x * position.y * 0 = 0").selectExpr("osm_id node_id", "position")
+    placed = nodes.where("abs(position.x) + abs(position.y) < double('inf')")
+    positions = placed.selectExpr("osm_id AS node_id", "position")
     positions = prefilter(positions, way_nodes, n_way_nodes, "node_id").distinct()
     ways_inside = (
         way_nodes.join(positions, "node_id")
@@ -98,9 +99,8 @@ def _parents_of(source: DataFrame, selected: DataFrame) -> DataFrame:
 
     def users(kind: str, used: DataFrame) -> DataFrame:
         mentions = _listed(source, kind, "osm_id AS user_id").where("osm_element != 'relation'")
-        return join_lookup(mentions, used, ELEMENT).selectExpr(
-            "tag_filter", f"'{kind}' AS osm_element", "user_id AS osm_id"
-        ).distinct()
+        user = [f"'{kind}' AS osm_element", "user_id AS osm_id"]
+        return mentions.join(used, ELEMENT).selectExpr("tag_filter", *user).distinct()
 
     ways = materialize(users("way", selected), "parent-ways")
     return ways.union(materialize(users("relation", selected.union(ways)), "parent-relations"))
@@ -124,8 +124,8 @@ def widen_selection(source: DataFrame, selected: DataFrame, backfill: bool = Fal
         # Parents bring their nodes and ways anyway. What is left to fill is the contents of
         # selected elements, and the child relations of both with their contents.
         listed = _listed(source.join(selected.union(parents), ELEMENT, "left_semi"), "relation")
-        owners = owners.union(at(_BACKFILLED, selected))
-        owners = materialize(owners.union(at(_BACKFILLED, of_kind(listed, "relation").distinct())), "owners")
+        unfilled = selected.select(ELEMENT).union(of_kind(listed, "relation")).distinct()
+        owners = owners.union(materialize(at(_BACKFILLED, unfilled), "unfilled"))
     reached = at(_SELECTED, selected).union(at(_PARENT, parents)).union(owners)
     return (
         reached.union(children_of(source, owners))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from landloom.model import ELEMENT, FEATURE, of_kind
 from landloom.runtime import join_lookup
+from landloom.sources.schemas import TAGS
 
 _TAG = ["tag_key", "tag_value"]
 
@@ -18,7 +19,8 @@ _SKETCH_BITS = 14
 
 
 def _listed_tags(catalog: DataFrame) -> DataFrame:
-    return catalog.where("feature IS NOT NULL").selectExpr("featureclass tag_key", "feature tag_value")
+    listed = catalog.where("feature IS NOT NULL")
+    return listed.selectExpr("featureclass AS tag_key", "feature AS tag_value")
 
 
 def _matching_tags(tags: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -61,17 +63,13 @@ def ids_with_feature(
 
 def feature_attributes(tags: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each feature with its element's ``name`` and, sorted, its ``other_tags``."""
-    listed = _listed_tags(catalog).distinct().selectExpr("*", "true AS is_feature")
-    pair = "struct(tag_key AS k, tag_value AS v)"
+    featured = featured_elements(tags, catalog)
     return (
-        tags.dropna(subset=_TAG)
-        .join(listed, _TAG, "left")
+        join_lookup(tags.dropna(subset=_TAG), featured.select(ELEMENT), ELEMENT, "left_semi")
         .groupBy(ELEMENT)
-        .agg(
-            F.expr(f"sort_array(collect_set({pair})) AS tags"),
-            F.expr(f"collect_set({pair}) FILTER (WHERE is_feature) AS features"),
-        )
-        .selectExpr(*ELEMENT, "tags", "explode(features) AS own")
+        .agg(F.expr("sort_array(collect_set(struct(tag_key AS k, tag_value AS v))) AS tags"))
+        .join(featured, ELEMENT)
+        .selectExpr(*ELEMENT, "tags", f"explode(CAST(features AS {TAGS})) AS own")
         .selectExpr(
             *ELEMENT,
             "own.k AS tag_key",
@@ -94,7 +92,7 @@ def catalog_coverage(tags: DataFrame, catalog: DataFrame) -> DataFrame:
     pairs = (
         carried.union(listed.selectExpr("*", "true"))
         .groupBy(_TAG)
-        .agg(F.expr("count_if(NOT is_listed) AS n_elements"), F.bool_or("is_listed").alias("listed"))
+        .agg(F.expr("count_if(NOT is_listed) AS n_elements"), F.expr("any(is_listed) AS listed"))
     )
     totals = pairs.groupBy("tag_key").agg(F.sum("n_elements").alias("key_total"))
     return join_lookup(pairs, totals, "tag_key").selectExpr(

@@ -5,18 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landloom.functions import wkb
 from landloom.functions.utm import zone_srid
+from landloom.functions.wkb import point_wkb
 from landloom.model import ELEMENT, FEATURE, Box, Layers, MapTables
 from landloom.operators.maps.gaps import loaded_elements
 from landloom.operators.maps.layers import LAYER_ROW, stack_layers
 from landloom.operators.quantiles import approximate_quantiles
 from landloom.operators.ranking import number_rows
+from landloom.operators.spatial.wkb import multi_line_wkb, multi_polygon_wkb
 
 _EXPORT_TYPES = {
-    "points": ("Point", wkb.point_wkb),
-    "lines": ("MultiLineString", wkb.multi_line_wkb),
-    "polygons": ("MultiPolygon", wkb.multi_polygon_wkb),
+    "points": ("Point", point_wkb),
+    "lines": ("MultiLineString", multi_line_wkb),
+    "polygons": ("MultiPolygon", multi_polygon_wkb),
 }
 
 
@@ -94,5 +95,5 @@ def export_layer(name: str, rows: DataFrame, zone: int) -> DataFrame:
 def export_nodes(nodes: DataFrame, zone: int) -> DataFrame:
     """Each node as a WKB point with the code of its reference system."""
     return nodes.selectExpr("node_id", "struct(x, y) AS point").select(
-        "node_id", wkb.point_wkb("point").alias("wkb"), F.lit(zone_srid(zone)).alias("srid")
+        "node_id", point_wkb("point").alias("wkb"), F.lit(zone_srid(zone)).alias("srid")
     )

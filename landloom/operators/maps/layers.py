@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landloom.functions.geometry import bounding_box
-from landloom.model import ELEMENT, FEATURE, Layers, MapTables, ids_of, of_kind, union_all
+from landloom.model import ELEMENT, FEATURE, Layers, MapTables, ids_of, of_kind, union_named
 from landloom.operators.maps import shapes
 from landloom.operators.maps.features import featured_elements
 from landloom.operators.maps.merging import distinct_members
-from landloom.runtime import materialize
+from landloom.runtime import join_lookup, materialize
 from landloom.sources.schemas import COORDINATE
 
 LAYER_ROW = ["layer", *FEATURE, "osm_role", "pos", "node_id"]
@@ -32,13 +32,17 @@ class TracedWays(NamedTuple):
 
 def _ways_among(tables: MapTables, way_ids: DataFrame) -> DataFrame:
     ways = shapes.build_ways(tables.way_nodes.join(way_ids, "way_id", "left_semi"), tables.nodes)
-    return shapes.with_ring_check(ways).select("way_id", "line", "is_closed", "is_ring")
+    return shapes.with_ring_check(ways).drop("n_missing", "closed_by_id")
 
 
 def _keyed(featured: DataFrame, kind: str, name: str) -> DataFrame:
     return of_kind(featured, kind).selectExpr(f"osm_id AS {name}", "features")
 
 
+def _with_relation_features(rows: DataFrame, featured: DataFrame) -> DataFrame:
+    return join_lookup(rows, _keyed(featured, "relation", "rel_id"), "rel_id")
+
+
 def _as_elements(rows: DataFrame, kind: str, id_column: str, *kept: str) -> DataFrame:
     return rows.selectExpr(f"'{kind}' AS osm_element", f"{id_column} AS osm_id", "features", *kept)
 
@@ -50,7 +54,7 @@ def _per_feature(rows: DataFrame) -> DataFrame:
 def routed_members(tables: MapTables, relations: DataFrame) -> DataFrame:
     """The way members of ``relations`` with their lines, building no other ways."""
     members = shapes.way_members(tables.members, relations)
-    return shapes.route_members(members, _ways_among(tables, members).hint("rebalance"))
+    return shapes.route_members(members, _ways_among(tables, members))
 
 
 def featured_ways(tables: MapTables, featured: DataFrame) -> DataFrame:
@@ -82,7 +86,7 @@ def relation_points(featured: DataFrame, members: DataFrame, nodes: DataFrame) -
     placed = (
         distinct_members(of_kind(members, "node"))
         .selectExpr("rel_id", "osm_role", "pos", "osm_id AS node_id")
-        .join(_keyed(featured, "relation", "rel_id"), "rel_id")
+        .transform(_with_relation_features, featured)
         .join(nodes, "node_id")
     )
     return _as_elements(placed, "relation", "rel_id", "osm_role", "pos", "node_id", "x", "y")
@@ -104,7 +108,7 @@ def point_layer(tables: MapTables, featured: DataFrame) -> DataFrame:
 def line_layer(ways: TracedWays, featured: DataFrame, legacy: bool = False) -> DataFrame:
     """Open way features, and the merged open members of relation features per role."""
     kept = ["n_parts", "geo_len", "geometry"]
-    merged = shapes.relation_lines(ways.routed).join(_keyed(featured, "relation", "rel_id"), "rel_id")
+    merged = _with_relation_features(shapes.relation_lines(ways.routed), featured)
     lines = _as_elements(shapes.way_lines(ways.featured), "way", "way_id", _NO_ROLE, *kept).union(
         _as_elements(merged, "relation", "rel_id", _NO_ROLE if legacy else "osm_role", *kept)
     )
@@ -120,7 +124,7 @@ def element_polygons(ways: TracedWays, featured: DataFrame, legacy: bool = False
     from_rings = shapes.subtract_inner(shapes.role_polygons(ways.routed)).selectExpr(
         "rel_id", "IF(n_roles = 2, 'difference', 'single_role')", "osm_role", "n_roles", *kept
     )
-    relations = from_members.union(from_rings).join(_keyed(featured, "relation", "rel_id"), "rel_id")
+    relations = _with_relation_features(from_members.union(from_rings), featured)
     if legacy:
         copies = f"int(IF(n_roles = 0, 1, {_LEGACY_ROWS} / n_features))"
         relations = relations.withColumn("n_features", F.size("features")).withColumn(
@@ -157,19 +161,17 @@ def build_layers(tables: MapTables, catalog: DataFrame, legacy: bool = False) ->
 
 def stack_layers(layers: Layers) -> DataFrame:
     """The rows of all layers without their geometry, named by ``layer``."""
-    return union_all(
-        rows.selectExpr(f"'{name}' AS layer", "* EXCEPT (geometry)")
-        for name, rows in layers._asdict().items()
-    )
+    named = {name: rows.drop("geometry") for name, rows in layers._asdict().items()}
+    return union_named(named, "layer")
 
 
 def role_counts(routed: DataFrame, featured: DataFrame) -> DataFrame:
-    """Per relation with rings: its roles and features, and what legacy assembly does to its rows."""
+    """Per relation with rings: its roles and features, and what legacy assembly makes of them."""
     return (
-        routed.where("target = 'ring'")
+        routed.where(shapes.IS_RING_ROLE)
         .groupBy("rel_id")
         .agg(F.count_distinct("osm_role").alias("n_roles"))
-        .join(_keyed(featured, "relation", "rel_id"), "rel_id")
+        .transform(_with_relation_features, featured)
         .selectExpr("rel_id", "n_roles", "bigint(size(features)) AS n_features")
         .selectExpr("*", "n_roles * n_features AS staged_rows", f"{_LEGACY_ROWS} AS legacy_rows")
         .selectExpr(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landloom.model import ELEMENT, MapTables, ids_of, union_all
+from landloom.model import ELEMENT, MapTables, ids_of, union_named
 from landloom.operators.maps.elements import node_rows, to_base_tables, way_node_rows
 
 
@@ -27,19 +27,26 @@ def without_repeats(tables: MapTables) -> MapTables:
 
 def stack_tables(tables: MapTables) -> DataFrame:
     """All rows of the four tables in one, named by ``base_table`` and the owning element."""
-    parts = [
-        tables.nodes.selectExpr("'nodes' base_table", "'node' osm_element", "node_id osm_id", "x", "y"),
-        tables.way_nodes.selectExpr(
-            "'way_nodes' base_table", "'way' osm_element", "way_id osm_id",
-            "pos", "'node' ref_element", "node_id ref_id",
+    named = {
+        "nodes": tables.nodes.selectExpr("'node' AS osm_element", "node_id AS osm_id", "x", "y"),
+        "way_nodes": tables.way_nodes.selectExpr(
+            "'way' AS osm_element",
+            "way_id AS osm_id",
+            "pos",
+            "'node' AS ref_element",
+            "node_id AS ref_id",
         ),
-        tables.members.selectExpr(
-            "'members' base_table", "'relation' osm_element", "rel_id osm_id",
-            "pos", "osm_element ref_element", "osm_id ref_id", "osm_role",
+        "members": tables.members.selectExpr(
+            "'relation' AS osm_element",
+            "rel_id AS osm_id",
+            "pos",
+            "osm_element AS ref_element",
+            "osm_id AS ref_id",
+            "osm_role",
         ),
-        tables.tags.selectExpr("'tags' base_table", *ELEMENT, "tag_key", "tag_value"),
-    ]
-    return union_all(parts)
+        "tags": tables.tags,
+    }
+    return union_named(named, "base_table")
 
 
 def merge_actions(stored: MapTables, incoming: DataFrame) -> DataFrame:

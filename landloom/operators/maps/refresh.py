@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landloom.model import ELEMENT, FEATURE, Layers, MapTables, ids_of
 from landloom.operators.maps.layers import build_layers, stack_layers
-from landloom.runtime import materialize
+from landloom.runtime import concurrently, materialize
 
 
 def affected_elements(merged: MapTables, changed: DataFrame) -> DataFrame:
@@ -23,7 +25,9 @@ def affected_elements(merged: MapTables, changed: DataFrame) -> DataFrame:
 def rebuild(merged: MapTables, catalog: DataFrame, affected: DataFrame) -> Layers:
     """The layer rows of the ``affected`` elements only; no other geometry is built."""
     their_tags = merged.tags.join(affected, ELEMENT, "left_semi")
-    return build_layers(merged._replace(tags=their_tags), catalog)
+    layers = build_layers(merged._replace(tags=their_tags), catalog)
+    writes = (functools.partial(materialize, rows, "rebuilt") for rows in layers)
+    return Layers(*concurrently(catalog.sparkSession, *writes))
 
 
 def patch(before: Layers, rebuilt: Layers, affected: DataFrame) -> Layers:

@@ -14,6 +14,9 @@ from landloom.functions.arrays import without_repeats
 from landloom.model import of_kind
 from landloom.operators.maps.merging import distinct_members
 from landloom.operators.spatial import assembly
+from landloom.runtime import join_lookup
+
+IS_RING_ROLE = "osm_role IN ('outer', 'inner')"
 
 # Rings up to this many vertices, which is nearly all, are checked without leaving the JVM.
 SHORT_RING = 24
@@ -28,21 +31,24 @@ def build_ways(way_nodes: DataFrame, nodes: DataFrame) -> DataFrame:
     return (
         way_nodes.join(nodes, "node_id", "left")
         .groupBy("way_id")
-        .agg(F.expr("sort_array(collect_list(struct(pos, node_id, x, y))) AS refs"))
+        .agg(
+            F.expr("sort_array(collect_list(struct(pos, node_id, x, y))) AS refs"),
+            F.expr("int(count(x)) AS n_vertices"),
+        )
         .selectExpr("*", "arrays_zip(array_compact(refs.x), array_compact(refs.y)) AS line")
         .selectExpr(
             "way_id",
             "CAST(line AS array<struct<x:double,y:double>>) AS line",
-            "size(line) AS n_vertices",
-            "size(refs) - size(line) AS n_missing",
-            "IF(size(line) < 2, NULL, line[0] = element_at(line, -1)) AS is_closed",
+            "n_vertices",
+            "size(refs) - n_vertices AS n_missing",
+            "IF(n_vertices < 2, NULL, line[0] = element_at(line, -1)) AS is_closed",
             "refs[0].node_id = element_at(refs, -1).node_id AS closed_by_id",
         )
     )
 
 
 def with_ring_check(ways: DataFrame) -> DataFrame:
-    """Add ``is_ring``: the line is closed, has an inside, and neither crosses nor touches itself."""
+    """Add ``is_ring``: the line closes around an area, and neither crosses nor touches itself."""
     is_long = F.expr(f"size(ring) > {SHORT_RING}")
     is_ring = (
         F.when(is_long, assembly.is_valid_ring(F.when(is_long, F.col("ring"))))
@@ -61,9 +67,8 @@ def way_members(members: DataFrame, relations: DataFrame) -> DataFrame:
 
 def route_members(members: DataFrame, ways: DataFrame) -> DataFrame:
     """Give way members their way, and the ``target`` it goes to: ring, polygon or line."""
-    return members.join(ways.where("is_closed IS NOT NULL"), "way_id").selectExpr(
-        "*", "IF(osm_role IN ('outer', 'inner'), 'ring', IF(is_closed, 'polygon', 'line')) AS target"
-    )
+    target = f"IF({IS_RING_ROLE}, 'ring', IF(is_closed, 'polygon', 'line')) AS target"
+    return join_lookup(members, ways.where("n_vertices > 1"), "way_id").selectExpr("*", target)
 
 
 def measure_polygons(shapes: DataFrame) -> DataFrame:
@@ -108,7 +113,7 @@ def relation_lines(routed: DataFrame) -> DataFrame:
             routed.where("target = 'line'"),
             F.expr("count(*) AS n_ways"),
             F.expr("sort_array(collect_list(line)) AS lines"),
-            F.round(F.sum(geometry.line_length("line")), geometry.MEASURE_DECIMALS).alias("geo_len"),
+            geometry.rounded(F.sum(geometry.line_length("line"))).alias("geo_len"),
         )
         .withColumn("geometry", assembly.merge_lines("lines"))
         .selectExpr("rel_id", "osm_role", "n_ways", "size(geometry) n_parts", "geo_len", "geometry")
@@ -157,6 +162,6 @@ def subtract_inner(by_role: DataFrame) -> DataFrame:
             "rel_id",
             "n_roles",
             F.expr("IF(n_roles = 2, 'outer-inner', nvl2(outer, 'outer', 'inner')) AS osm_role"),
-            F.when(F.expr(both), difference).otherwise(F.coalesce("outer", "inner")).alias("geometry"),
+            F.coalesce(F.when(F.expr(both), difference), "outer", "inner").alias("geometry"),
         )
     )

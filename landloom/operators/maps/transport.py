@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landloom.functions.geometry import z_order
+from landloom.functions.geometry import line_length, rounded, z_order
 from landloom.model import MapTables, of_kind, union_all
 from landloom.operators import graphs
-from landloom.operators.maps import shapes
 from landloom.operators.maps.features import ids_with_feature
 from landloom.operators.maps.layers import routed_members
 from landloom.operators.overlaps import count_overlaps
+from landloom.operators.ranking import number_rows
 from landloom.runtime import concurrently, join_lookup, materialize
 
 STREET_KEY = "highway"
@@ -31,7 +31,7 @@ def stops(tables: MapTables, catalog: DataFrame) -> DataFrame:
     return tables.nodes.join(stop_ids, "node_id", "left_semi")
 
 
-def street_components(way_nodes: DataFrame, block_edges: int = graphs.BLOCK_EDGES) -> DataFrame:
+def street_components(way_nodes: DataFrame) -> DataFrame:
     """Each street with the smallest way id and the size of the network that shared nodes make."""
     way_nodes = materialize(way_nodes.select("way_id", "node_id"), "streets")
     # Linking each street at a junction to just one of them connects as much as all pairs would.
@@ -41,7 +41,7 @@ def street_components(way_nodes: DataFrame, block_edges: int = graphs.BLOCK_EDGE
         .where("dst < last")
     )
     links = join_lookup(way_nodes, junctions, "node_id").selectExpr("way_id AS src", "dst")
-    networks = graphs.connected_components(links, block_edges).toDF("way_id", "component_id")
+    networks = graphs.connected_components(links).toDF("way_id", "component_id")
     sizes = networks.groupBy("component_id").count()
     return (
         way_nodes.select("way_id")
@@ -55,53 +55,72 @@ def street_components(way_nodes: DataFrame, block_edges: int = graphs.BLOCK_EDGE
     )
 
 
-def distance_to_stop(
-    way_nodes: DataFrame, nodes: DataFrame, targets: DataFrame, block_edges: int = graphs.BLOCK_EDGES
-) -> DataFrame:
+def distance_to_stop(way_nodes: DataFrame, nodes: DataFrame, targets: DataFrame) -> DataFrame:
     """The metres along streets from each loaded street node to the nearest of ``targets``."""
-    # A street's last node is paired with itself, so that a street of one node is not lost.
-    following = "concat(slice(path, 2, size(path)), slice(path, -1, 1))"
-    segments = (
-        way_nodes.join(nodes, "node_id")
-        .groupBy("way_id")
-        .agg(F.expr("sort_array(collect_list(struct(pos, node_id, x, y))) AS path"))
-        .selectExpr(f"inline(arrays_zip(path, {following})) AS (a, b)")
-        .select(
-            F.expr("a.node_id AS src"),
-            F.expr("b.node_id AS dst"),
-            F.expr("hypot(a.x - b.x, a.y - b.y) AS length"),
-            z_order("a.x", "a.y").alias("z"),
-        )
+    # Numbering all rows finds each node's successor without bringing a street into one task.
+    path, _ = number_rows(way_nodes.join(nodes, "node_id"), ["way_id", "pos", "node_id"], "step")
+    successors = path.selectExpr("way_id", "step - 1 AS step", "struct(node_id, x, y) AS next")
+    # A street's last node leads to itself, so that a street of one node is not lost.
+    segments = path.join(successors, ["way_id", "step"], "left").select(
+        F.expr("node_id AS src"),
+        F.expr("coalesce(next.node_id, node_id) AS dst"),
+        F.expr("coalesce(hypot(next.x - x, next.y - y), 0) AS length"),
+        z_order("x", "y").alias("z"),
     )
     origins = targets.selectExpr("node_id AS vertex")
-    distances = graphs.shortest_distances(graphs.both_directions(segments), origins, "z", block_edges)
+    distances = graphs.shortest_distances(graphs.both_directions(segments), origins, near="z")
     return distances.toDF("node_id", "distance_m")
 
 
 def route_summary(tables: MapTables, catalog: DataFrame) -> DataFrame:
     """Per route: its stops, platforms, length and pieces, and the routes it shares a stop with."""
     routes = ids_with_feature(tables.tags, catalog, "relation", "rel_id", ROUTE_KEY)
+    tallies = concurrently(
+        catalog.sparkSession,
+        lambda: _stop_tallies(tables, routes),
+        lambda: _way_tallies(tables, routes),
+    )
+    names = ["n_stops", "n_platforms", "geo_len", "n_parts", "n_connections"]
+    totals = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in names)
+    return union_all([routes, *tallies]).groupBy("rel_id").agg(*totals)
+
+
+def _stop_tallies(tables: MapTables, routes: DataFrame) -> DataFrame:
     served = (
         of_kind(tables.members, "node")
         .where("osm_role = 'stop'")
-        .join(routes, "rel_id", "left_semi")
-        .selectExpr("rel_id AS set_id", "osm_id AS item")
-        .distinct()
-        .join(tables.nodes.selectExpr("node_id AS item"), "item", "left_semi")
+        .selectExpr("rel_id", "osm_id AS node_id")
+        .join(tables.nodes, "node_id", "left_semi")
     )
-    served, routed = concurrently(
-        catalog.sparkSession,
-        lambda: materialize(served, "route-stops"),
-        lambda: materialize(routed_members(tables, routes).drop("is_ring"), "route-ways"),
+    served = join_lookup(served, routes, "rel_id", "left_semi").distinct()
+    served = materialize(served.selectExpr("rel_id AS set_id", "node_id AS item"), "route-stops")
+    connections = count_overlaps(served).toDF("rel_id", "n_connections")
+    return union_all([served.selectExpr("set_id AS rel_id", "1 AS n_stops"), connections])
+
+
+def _way_tallies(tables: MapTables, routes: DataFrame) -> DataFrame:
+    """A route's pieces are counted as components of its ways, without assembling its lines."""
+    members = routed_members(tables, routes).select(
+        "rel_id", "osm_role", "way_id", "target",
+        F.monotonically_increasing_id().alias("vertex"),
+        F.expr("array(line[0], element_at(line, -1)) AS ends"),
+        line_length("line").alias("length"),
+    )
+    members = materialize(members, "route-ways")
+    platforms = members.where("osm_role = 'platform'").select("rel_id", "way_id").distinct()
+    tracks = members.where("target = 'line' AND osm_role != 'platform'")
+    joints = (
+        tracks.selectExpr("rel_id", "osm_role", "vertex", "inline(ends)")
+        .groupBy("rel_id", "osm_role", "x", "y")
+        .agg(F.expr("min(vertex) AS src"), F.expr("max(vertex) AS dst"), F.expr("count(*) AS n"))
+        .where("n = 2")
+    )
+    attached = graphs.connected_components(joints).where("vertex != component")
+    lengths = tracks.groupBy("rel_id", "osm_role")
+    return union_all(
+        [
+            platforms.selectExpr("rel_id", "1 AS n_platforms"),
+            lengths.agg(rounded(F.sum("length")).alias("geo_len")),
+            tracks.join(attached, "vertex", "left_anti").selectExpr("rel_id", "1 AS n_parts"),
+        ]
     )
-    platforms = routed.where("osm_role = 'platform'").select("rel_id", "way_id").distinct()
-    tallies = [
-        routes,
-        served.selectExpr("set_id AS rel_id", "1 AS n_stops"),
-        platforms.selectExpr("rel_id", "1 AS n_platforms"),
-        shapes.relation_lines(routed.where("osm_role != 'platform'")).select("rel_id", "geo_len", "n_parts"),
-        count_overlaps(served).toDF("rel_id", "n_connections"),
-    ]
-    stacked = union_all(tallies)
-    totals = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in stacked.columns[1:])
-    return stacked.groupBy("rel_id").agg(*totals)

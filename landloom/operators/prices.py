@@ -24,7 +24,8 @@ def with_split(listings: DataFrame, test_from: datetime.date = TEST_FROM) -> Dat
     return listings.where("area > 0 AND rooms IS NOT NULL AND distance_m IS NOT NULL").selectExpr(
         "*",
         f"""CASE WHEN (price > 0) IS NOT TRUE THEN 'unpriced'
-                 WHEN saved_at < timestamp_ntz'{test_from}' THEN 'train' ELSE 'test' END AS split""",
+                 WHEN saved_at < timestamp_ntz'{test_from}' THEN 'train'
+                 ELSE 'test' END AS split""",
     )
 
 
@@ -33,25 +34,27 @@ def fit(training: DataFrame) -> dict[str, float | None]:
 
     One aggregation yields the means and covariances, however many listings there are.
     """
-    values = [*TERMS.values(), "ln(price)"]
-    means, covariances = training.selectExpr(
-        f"array({', '.join(f'avg({value})' for value in values)})",
-        f"array({', '.join(f'covar_pop({term}, {value})' for term in values[:-1] for value in values)})",
+    values = [F.expr(value) for value in (*TERMS.values(), "ln(price)")]
+    means, covariances = training.select(
+        F.array([F.avg(value) for value in values]),
+        F.array([F.covar_pop(term, value) for term in values[:-1] for value in values]),
     ).first()
     system = np.array(covariances, float).reshape(len(TERMS), -1)
     among_terms, with_price = system[:, :-1], system[:, -1]
-    spread = np.sqrt(among_terms.diagonal())
-    determined = (
-        np.isfinite(system).all()
-        and spread.all()
-        and np.linalg.matrix_rank(among_terms / np.outer(spread, spread), _RANK_TOLERANCE) == len(TERMS)
-    )
-    if not determined:
+    if not (np.isfinite(system).all() and _are_independent(among_terms)):
         return dict.fromkeys([INTERCEPT, *TERMS])
     slopes = np.linalg.solve(among_terms, with_price)
     return {INTERCEPT: float(means[-1] - slopes @ means[:-1]), **dict(zip(TERMS, slopes.tolist()))}
 
 
+def _are_independent(covariances: np.ndarray) -> bool:
+    deviations = np.sqrt(covariances.diagonal())
+    if not deviations.all():
+        return False
+    correlations = covariances / np.outer(deviations, deviations)
+    return np.linalg.matrix_rank(correlations, _RANK_TOLERANCE) == len(deviations)
+
+
 def predict(listings: DataFrame, coefficients: Mapping[str, float | None]) -> DataFrame:
     """Add the ``predicted_price`` of listings with ``area``, ``rooms`` and ``distance_m``."""
     terms = {INTERCEPT: "1d", **TERMS}

@@ -19,6 +19,9 @@ from landloom.operators.spatial.segments import Segments, places_within, rank_po
 
 _LINES = ArrayType(ArrayType(StructType().add("x", DoubleType()).add("y", DoubleType())))
 
+# Areas closer than this share are those of one ring, summed in its two directions.
+_SAME_AREA = 1e-9
+
 
 class _Lines(NamedTuple):
     """The lines of a batch, end to end. Step ``2 i`` runs along line i, step ``2 i + 1`` back."""
@@ -101,7 +104,8 @@ def _anticlockwise(lines: _Lines, junction: np.ndarray) -> np.ndarray:
     _, heading, counts = np.unique(junction + 1j * angle, return_inverse=True, return_counts=True)
 
     def bends(step: int) -> list[tuple[float, float]]:
-        legs = np.diff(lines.points[starts[step] + stride[step] * np.arange(lines.sizes[step // 2])])
+        along = starts[step] + stride[step] * np.arange(lines.sizes[step // 2])
+        legs = np.diff(lines.points[along])
         turns = zip(np.angle(legs[1:] / legs[:-1]).round(12), np.cumsum(abs(legs)))
         return [(np.sign(turn) / distance, turn) for turn, distance in turns if turn] + [(0, 0)]
 
@@ -202,7 +206,8 @@ def nest_rings(rows: pa.Array) -> pa.Array:
     pairs, turns = [np.empty(0, np.int64)], [np.empty(0)]
     for piece, other, on_it in pieces.beneath():
         hole, shell = pieces.line[piece], pieces.line[other]
-        fits = (area[hole] < 0) & (area[shell] > area[hole] * -(1 + 1e-9)) & (top[shell] >= top[hole])
+        is_larger = area[shell] > -area[hole] * (1 + _SAME_AREA)
+        fits = (area[hole] < 0) & is_larger & (top[shell] >= top[hole])
         fits &= ~on_it | (pieces.heading[piece] < 0)
         pairs.append(hole[fits] * count + shell[fits])
         turns.append(pieces.heading[other[fits]])

@@ -54,11 +54,12 @@ def points_in_polygons(points: DataFrame, shapes: DataFrame, key: Sequence[str])
     )
     edges = (
         polygons.selectExpr("polygon_id", "band_height", "explode(rings) AS ring")
-        .selectExpr("polygon_id", "band_height", "inline(arrays_zip(ring, slice(ring, 2, size(ring)))) AS (a, b)")
+        .selectExpr("*", "inline(arrays_zip(ring, slice(ring, 2, size(ring)))) AS (a, b)")
         .selectExpr("polygon_id", "a", "b", f"{spanned('a.y', 'b.y', 'band_height')} AS band")
     )
     turn = turn_sql("a", "b", "p")
-    winding = f"int(a.y <= p.y AND p.y < b.y AND {turn} > 0) - int(b.y <= p.y AND p.y < a.y AND {turn} < 0)"
+    winding = f"""int(a.y <= p.y AND p.y < b.y AND {turn} > 0)
+                - int(b.y <= p.y AND p.y < a.y AND {turn} < 0)"""
     on_edge = f"{turn} = 0 AND p BETWEEN least(a, b) AND greatest(a, b)"
     return (
         candidates.join(edges, ["polygon_id", "band"])

@@ -128,7 +128,8 @@ def unproject(grid_points: DataFrame) -> DataFrame:
         {"_D": F.expr(f"(easting - {FALSE_EASTING}) / (_N * {SCALE}d)")},
         {
             "lat": F.expr(f"degrees(_phi - tan(_phi) * {radius_ratio} * {north})"),
-            "lon": utm.central_longitude("zone_number") + F.expr(f"degrees(_D * {east} / cos(_phi))"),
+            "lon": F.expr(f"degrees(_D * {east} / cos(_phi))")
+            + utm.central_longitude("zone_number"),
         },
     )
 
@@ -154,7 +155,8 @@ def _shape_at(latitude: str) -> dict[str, Column]:
 
 
 def _sine_series(angle: str, factors: tuple[float, ...]) -> str:
-    return " + ".join(f"{factor!r}d * sin({2 * n} * {angle})" for n, factor in enumerate(factors, 1))
+    terms = (f"{factor!r}d * sin({2 * n} * {angle})" for n, factor in enumerate(factors, 1))
+    return " + ".join(terms)
 
 
 def _even_series(value: str, first: str, *rest: str) -> str:

@@ -16,9 +16,17 @@ from pyspark.sql import functions as F
 from landloom.functions.geometry import z_order
 from landloom.operators.ranking import Numbered, number_rows
 
-FANOUT = 32
+FANOUT = 16
 
-_BOX_FIELDS = ("box_no", "min_x", "min_y", "max_x", "max_y", "n_places", "place_id")
+# The columns of a box, and how each follows from the boxes inside it.
+_BOX = {
+    "min_x": "min",
+    "min_y": "min",
+    "max_x": "max",
+    "max_y": "max",
+    "n_places": "sum",
+    "place_id": "min",
+}
 
 
 def _norm(dx: str, dy: str) -> str:
@@ -46,13 +54,13 @@ def nearest_place(probes: DataFrame, places: DataFrame, fanout: int = FANOUT) ->
     spots, n_spots = _number_spots(places, [])
     levels = _levels(spots, [], n_spots, fanout)
     last_top_box = max(n_spots - 1, 0) // fanout ** (len(levels) - 1)
-    boxes = probes.selectExpr(
-        "probe_id", "x", "y", f"explode(sequence(0L, {last_top_box})) AS box_no"
-    ).join(levels[0], "box_no", "left")
+    top_boxes = f"explode(sequence(0L, {last_top_box})) AS box_no"
+    boxes = _searches(probes, "double('inf')", top_boxes).join(levels[0], "box_no", "left")
     for level in levels[1:]:
-        promising = _mark_promising(boxes, "probe_id").where("promising")
-        boxes = promising.selectExpr("probe_id", "x", "y", "box_no AS parent").join(level, "parent")
-    nearest = F.expr(f"min(struct(IF(place_id IS NULL, NULL, {_GAP}) AS distance, place_id)) AS hit")
+        promising = _tighten_bound(boxes, "probe_id").where(f"{_GAP} <= bound")
+        opened = promising.selectExpr("probe_id", "x", "y", "bound", "box_no AS parent")
+        boxes = opened.join(level, "parent").where(f"{_GAP} <= bound")
+    nearest = F.expr(f"min(struct(nvl2(place_id, {_GAP}, NULL) AS distance, place_id)) AS hit")
     return boxes.groupBy("probe_id").agg(nearest).select("probe_id", "hit.place_id", "hit.distance")
 
 
@@ -66,6 +74,7 @@ def places_within(
     """
     if not radius > 0:
         raise ValueError("the radius must be positive")
+    # Tiles are just over a diameter wide, so the four nearest to a probe cover its circle.
     limit, tile = f"{float(radius)!r}d", f"{radius * 2.000001!r}d"
     tree = ["tile_x", "tile_y", "kind"]
     tiled = places.selectExpr("*", *(f"floor({axis} / {tile}) AS tile_{axis}" for axis in "xy"))
@@ -73,22 +82,18 @@ def places_within(
     largest_tree = spots.groupBy(tree).count().agg(F.max("count")).first()[0] or 0
     levels = _levels(spots, tree, largest_tree, fanout)
 
-    around = [
-        f"explode(array(floor({axis} / {tile} - 0.5), floor({axis} / {tile} - 0.5) + 1)) tile_{axis}"
-        for axis in "xy"
-    ]
-    boxes = probes.selectExpr("probe_id", "x", "y", *around).join(levels[0], tree[:2])
+    firsts = {axis: f"floor({axis} / {tile} - 0.5)" for axis in "xy"}
+    tiles = (f"explode(array({n}, {n} + 1)) AS tile_{axis}" for axis, n in firsts.items())
+    boxes = _searches(probes, limit, *tiles).join(levels[0], ["tile_x", "tile_y"])
+    is_child = " AND ".join(["child.parent = box_no", *(f"child.{key} = {key}" for key in tree)])
+    opens = F.expr(f"{is_child} AND ({_GAP} <= bound OR {_SPAN} > {limit})")
+    child_or_self = {name: F.coalesce(f"child.{name}", name) for name in ("box_no", *_BOX)}
     for level in levels[1:]:
-        children = level.selectExpr("struct(*) AS child")
-        opens = F.expr(
-            f"""child.parent = box_no AND {" AND ".join(f"child.{key} = {key}" for key in tree)}
-                AND (promising OR {_SPAN} > {limit})"""
-        )
         boxes = (
-            _mark_promising(boxes.where(f"{_GAP} <= {limit}"), "probe_id, kind")
-            .join(children, opens, "left")
-            .withColumns({name: F.expr(f"coalesce(child.{name}, {name})") for name in _BOX_FIELDS})
-            .drop("child", "promising")
+            _tighten_bound(boxes.where(f"{_GAP} <= {limit}"), "probe_id, kind")
+            .join(level.selectExpr("struct(*) AS child"), opens, "left")
+            .withColumns(child_or_self)
+            .drop("child")
         )
     return (
         boxes.where(f"{_GAP} <= {limit}")
@@ -109,15 +114,18 @@ def _levels(spots: DataFrame, tree: Sequence[str], largest: int, fanout: int) ->
     """The boxes of each level, from the top down to single spots, for trees up to ``largest``."""
     corners = [f"{axis} AS {end}_{axis}" for end in ("min", "max") for axis in "xy"]
     levels = [spots.selectExpr(*tree, "spot_no - 1 AS box_no", *corners, "n_places", "place_id")]
-    merged = [
-        F.expr(f"{how}({name}) AS {name}")
-        for name, how in zip(_BOX_FIELDS[1:], ("min", "min", "max", "max", "sum", "min"))
-    ]
-    while fanout ** len(levels) < largest:
-        levels.append(levels[-1].groupBy(*tree, F.expr(f"box_no DIV {fanout} box_no")).agg(*merged))
+    merged = [F.expr(f"{how}({name}) AS {name}") for name, how in _BOX.items()]
+    while (per_box := fanout ** len(levels)) < largest:
+        boxes = levels[0].groupBy(*tree, F.expr(f"box_no DIV {per_box} AS box_no"))
+        levels.append(boxes.agg(*merged))
     return [level.selectExpr("*", f"box_no DIV {fanout} AS parent") for level in reversed(levels)]
 
 
-def _mark_promising(boxes: DataFrame, per: str) -> DataFrame:
-    """Mark the boxes that may hold the nearest place."""
-    return boxes.selectExpr("*", f"{_GAP} <= min({_REACH}) OVER (PARTITION BY {per}) AS promising")
+def _searches(probes: DataFrame, bound: str, *starts: str) -> DataFrame:
+    return probes.selectExpr("probe_id", "x", "y", f"{bound} AS bound", *starts)
+
+
+def _tighten_bound(boxes: DataFrame, per: str) -> DataFrame:
+    """Lower ``bound``, the distance beyond which the nearest place cannot be."""
+    within_reach = f"min({_REACH}) OVER (PARTITION BY {per})"
+    return boxes.withColumn("bound", F.expr(f"least(bound, {within_reach})"))

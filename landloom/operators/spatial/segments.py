@@ -89,10 +89,11 @@ class Segments:
         owner, cut = np.concatenate(owners), np.concatenate(cuts)
         if len(owner) == 2 * len(whole):
             return self
-        order = np.lexsort((np.where(cut == self.b[owner], np.inf, abs(cut - self.a[owner])), owner))
+        along = np.where(cut == self.b[owner], np.inf, abs(cut - self.a[owner]))
+        order = np.lexsort((along, owner))
         owner, cut = owner[order], cut[order]
-        piece = np.flatnonzero((np.diff(owner) == 0) & (np.diff(cut) != 0))
-        pieces = Segments(cut[piece], cut[piece + 1], self.line[owner[piece]], self.row[owner[piece]])
+        at = np.flatnonzero((np.diff(owner) == 0) & (np.diff(cut) != 0))
+        pieces = Segments(cut[at], cut[at + 1], self.line[owner[at]], self.row[owner[at]])
         return pieces.split(passes - 1) if passes > 1 else pieces
 
     def _crossing(self, first: int, second: int) -> complex:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landloom.functions import utm
-from landloom.model import of_kind
+from landloom.model import of_kind, union_named
 from landloom.operators.spatial import projection
 from landloom.sources.releases import Release, publish
 
@@ -22,11 +22,15 @@ def validate_coordinates(
     """Write nodes and grid points as ``valid`` or ``rejected``; on request, stop at a bad one."""
     nodes = node_positions(source).withColumn("reason", utm.degrees_problem())
     points = grid_points.distinct().withColumn("reason", utm.grid_problem())
-    judged = nodes.selectExpr("'node' AS origin", "node_id AS id", "* EXCEPT (node_id)").unionByName(
-        points.selectExpr("'grid' AS origin", "point_id AS id", "* EXCEPT (point_id)"),
-        allowMissingColumns=True,
+    judged = union_named(
+        {
+            "node": nodes.withColumnRenamed("node_id", "id"),
+            "grid": points.withColumnRenamed("point_id", "id"),
+        },
+        "origin",
     )
-    return publish(output, projection.split_valid(judged, F.col("reason"), fail_on_invalid)._asdict())
+    valid, rejected = projection.split_valid(judged, F.col("reason"), fail_on_invalid)
+    return publish(output, {"valid": valid, "rejected": rejected})
 
 
 def project_nodes(source: DataFrame, output: str, zone: int | None = None) -> Release:
@@ -34,7 +38,7 @@ def project_nodes(source: DataFrame, output: str, zone: int | None = None) -> Re
     valid, rejected = projection.split_valid(node_positions(source), utm.degrees_problem())
     zone_number = "zone_number" if zone is None else utm.checked_zone(zone)
     projected = projection.with_zones(projection.project(valid, zone)).selectExpr(
-        *("node_id", "x", "y", f"{zone_number} AS zone_number", "zone_letter"),
+        "node_id", "x", "y", f"{zone_number} AS zone_number", "zone_letter",
         f"concat({zone_number}, zone_letter) AS zone_label",
     )
     return publish(output, {"projected": projected, "quarantine": rejected})

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from landloom.operators.crawl import links, outcomes, proxies, reports, seeds
 from landloom.operators.crawl.outcomes import MIN_RECORD_BYTES
-from landloom.runtime import materialize
+from landloom.runtime import materialize, tidying_up
 from landloom.sources import archive
 from landloom.sources.releases import Layout, Release, publish
 
 
+@tidying_up()
 def expand_seeds(templates: DataFrame, output: str, salt: str | None = None) -> Release:
     """Write the seed URLs, shuffled if there is a salt, and the templates that yield none."""
     expanded = seeds.expand_templates(templates)
@@ -22,6 +23,7 @@ def expand_seeds(templates: DataFrame, output: str, salt: str | None = None) ->
     return publish(output, {"seeds": expanded, "unusable": seeds.unusable_templates(templates)})
 
 
+@tidying_up()
 def resume_frontier(
     templates: DataFrame, rules: DataFrame, fetches: DataFrame, output: str
 ) -> Release:
@@ -37,6 +39,7 @@ def resume_frontier(
     return publish(output, tables)
 
 
+@tidying_up()
 def archive_listings(
     templates: DataFrame,
     rules: DataFrame,
@@ -57,9 +60,11 @@ def archive_listings(
         "rejected_links": reports.rejected_links(crawl.outcomes),
         "seed_statistics": reports.seed_statistics(crawl),
     }
-    return archive.append_listings(output, saved, outcomes.with_pages(saved, rules, fetches), tables)
+    with_html = outcomes.with_pages(saved, rules, fetches)
+    return archive.append_listings(output, saved, with_html, tables)
 
 
+@tidying_up()
 def queue_retries(
     templates: DataFrame,
     rules: DataFrame,
@@ -69,13 +74,14 @@ def queue_retries(
     min_bytes: int = MIN_RECORD_BYTES,
     max_attempts: int = reports.MAX_ATTEMPTS,
 ) -> Release:
-    """Write the rejected pages that have tries left as ``queue``, and the others as ``given_up``."""
+    """Write the rejected pages with tries left as ``queue``, and the others as ``given_up``."""
     crawl = outcomes.judge_crawl(templates, rules, fetches, archived, min_bytes)
     failed = materialize(reports.retry_queue(crawl.outcomes, max_attempts), "retries")
-    tables = {"queue": failed.where("attempts_left > 0"), "given_up": failed.where("attempts_left = 0")}
-    return publish(output, tables)
+    queue, given_up = failed.where("attempts_left > 0"), failed.where("attempts_left = 0")
+    return publish(output, {"queue": queue, "given_up": given_up})
 
 
+@tidying_up()
 def report_progress(
     templates: DataFrame,
     rules: DataFrame,
@@ -87,10 +93,11 @@ def report_progress(
     """Write how the crawl advanced, as a table and as one line of text per finished seed."""
     crawl = outcomes.judge_crawl(templates, rules, fetches, archived, min_bytes)
     progress = reports.progress(crawl, fetches)
-    tables = {"progress": progress.drop("line"), "log": progress.orderBy("done_before").select("line")}
-    return publish(output, tables, {"log": Layout("text")})
+    log = progress.orderBy("done_before").select("line")
+    return publish(output, {"progress": progress.drop("line"), "log": log}, {"log": Layout("text")})
 
 
+@tidying_up()
 def refresh_proxies(
     fetches: DataFrame,
     output: str,
@@ -106,6 +113,7 @@ def refresh_proxies(
     return publish(output, {"proxies": usable, "errors": errors})
 
 
+@tidying_up()
 def convert_listing_files(listing_files: DataFrame, output: str) -> Release:
     """Gather many small listing files into one table by site, setting corrupt ones aside."""
     parsed = materialize(archive.parse_listing_files(listing_files), "listing-files")

@@ -11,12 +11,13 @@ from landloom.operators.maps import extracts, merging
 from landloom.operators.maps.elements import describe, split_placeable, to_base_tables
 from landloom.operators.maps.gaps import mark_loaded, missing_elements
 from landloom.operators.maps.versions import CONTENT
-from landloom.runtime import materialize
+from landloom.runtime import materialize, tidying_up
 from landloom.sources.releases import Release, publish
 
 _QUARANTINED = [*ELEMENT, "lat", "lon", "reason"]
 
 
+@tidying_up()
 def extract_region(
     source: DataFrame, box: Box, filters: Sequence[TagFilter], output: str, zone: int = DEFAULT_ZONE
 ) -> Release:
@@ -38,6 +39,7 @@ def extract_region(
     return publish(output, {**tables.by_name(), **reports})
 
 
+@tidying_up()
 def backfill_map(
     source: DataFrame,
     tables: MapTables,

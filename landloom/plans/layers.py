@@ -11,19 +11,25 @@ from landloom.operators.maps import layer_reports, layers, refresh
 from landloom.operators.maps.gaps import missing_elements
 from landloom.operators.maps.merging import merge_elements
 from landloom.plans import loading
-from landloom.runtime import concurrently, materialize
+from landloom.runtime import concurrently, materialize, tidying_up
 from landloom.sources.layers import read_layers, write_layers
 from landloom.sources.releases import Release, publish
 from landloom.sources.tables import read_map
 
 
+@tidying_up()
 def build_layers(
-    tables: MapTables, catalog: DataFrame, output: str, zone: int = DEFAULT_ZONE, legacy: bool = False
+    tables: MapTables,
+    catalog: DataFrame,
+    output: str,
+    zone: int = DEFAULT_ZONE,
+    legacy: bool = False,
 ) -> Release:
     """Build the three layers from base tables whose coordinates are in ``zone``."""
     return write_layers(output, layers.build_layers(tables, catalog, legacy), zone)
 
 
+@tidying_up()
 def files_to_layers(
     documents: DataFrame, catalog: DataFrame, output: str, zone: int = DEFAULT_ZONE
 ) -> Release:
@@ -42,8 +48,13 @@ def files_to_layers(
     return write_layers(f"{output}/layers", built, zone, {"gaps": missing_elements(tables)})
 
 
+@tidying_up()
 def refresh_layers(
-    documents: DataFrame, tables: MapTables, catalog: DataFrame, output: str, zone: int = DEFAULT_ZONE
+    documents: DataFrame,
+    tables: MapTables,
+    catalog: DataFrame,
+    output: str,
+    zone: int = DEFAULT_ZONE,
 ) -> Release:
     """Bring the layers in the output folder up to date with new downloads.
 
@@ -55,12 +66,12 @@ def refresh_layers(
     merged = merge_elements(tables, current, zone)
     affected = refresh.affected_elements(merged, current)
     rebuilt = refresh.rebuild(merged, catalog, affected)
-    rebuilt = Layers(*concurrently(spark, *(functools.partial(materialize, rows, "rebuilt") for rows in rebuilt)))
     before = read_layers(spark, output)
-    changes = refresh.layer_changes(before, rebuilt, affected)
-    return write_layers(output, refresh.patch(before, rebuilt, affected), zone, {"changes": changes})
+    reports = {"changes": refresh.layer_changes(before, rebuilt, affected)}
+    return write_layers(output, refresh.patch(before, rebuilt, affected), zone, reports)
 
 
+@tidying_up()
 def export_layers(stored_layers: Layers, output: str, zone: int = DEFAULT_ZONE) -> Release:
     """Write one table per layer for GIS tools, with serial ids and WKB geometry."""
     exports = concurrently(

@@ -10,7 +10,7 @@ from landloom.model import DEFAULT_ZONE, KINDS, MapTables
 from landloom.operators.maps import merging, versions
 from landloom.operators.maps.elements import to_base_tables
 from landloom.operators.maps.features import distinct_catalog
-from landloom.runtime import materialize
+from landloom.runtime import materialize, tidying_up
 from landloom.sources.map_xml import parse_documents
 from landloom.sources.releases import Release, publish
 
@@ -25,6 +25,7 @@ def take_in(documents: DataFrame, kinds: Sequence[str] = KINDS) -> tuple[DataFra
     return versions.latest_versions(versions.usable(judged)), versions.quarantined(judged)
 
 
+@tidying_up()
 def audit_files(documents: DataFrame, output: str) -> Release:
     """Check each download for well-formed XML and count its elements; quarantine broken ones."""
     audit = materialize(versions.audit_documents(parse_documents(documents)), "audit")
@@ -32,6 +33,7 @@ def audit_files(documents: DataFrame, output: str) -> Release:
     return publish(output, {"audit": audit, "quarantine": malformed})
 
 
+@tidying_up()
 def resolve_versions(documents: DataFrame, output: str) -> Release:
     """Tell for every element in the downloads whether it is current, superseded or unusable."""
     judged = _judge(documents)
@@ -39,12 +41,14 @@ def resolve_versions(documents: DataFrame, output: str) -> Release:
     return publish(output, tables)
 
 
+@tidying_up()
 def load_map(documents: DataFrame, output: str, zone: int = DEFAULT_ZONE) -> Release:
     """Load downloads into the four base tables; quarantine what cannot be loaded."""
     current, quarantine = take_in(documents)
     return publish(output, {**to_base_tables(current, zone).by_name(), "quarantine": quarantine})
 
 
+@tidying_up()
 def merge_map(
     documents: DataFrame, tables: MapTables, output: str, zone: int = DEFAULT_ZONE
 ) -> Release:
@@ -56,6 +60,7 @@ def merge_map(
     return publish(output, {**merged.by_name(), "actions": actions, "quarantine": quarantine})
 
 
+@tidying_up()
 def upsert_nodes(
     documents: DataFrame, tables: MapTables, output: str, zone: int = DEFAULT_ZONE
 ) -> Release:
@@ -65,6 +70,7 @@ def upsert_nodes(
     return publish(output, {"map_nodes": nodes, "quarantine": quarantine})
 
 
+@tidying_up()
 def upsert_way_nodes(documents: DataFrame, tables: MapTables, output: str) -> Release:
     """Update only the way-node table from new downloads, leaving no stale node in an edited way."""
     current, quarantine = take_in(documents, ["way"])
@@ -75,4 +81,5 @@ def upsert_way_nodes(documents: DataFrame, tables: MapTables, output: str) -> Re
 def load_catalog(catalog: DataFrame, output: str) -> Release:
     """Store each catalogue pair once, and report the entries that have no value."""
     without_value = catalog.where("feature IS NULL").groupBy("featureclass").count()
-    return publish(output, {"map_catalog": distinct_catalog(catalog), "without_value": without_value})
+    tables = {"map_catalog": distinct_catalog(catalog), "without_value": without_value}
+    return publish(output, tables)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from landloom.model import DEFAULT_ZONE, MapTables
 from landloom.operators import listings, prices
 from landloom.operators.maps.transport import stops
-from landloom.runtime import materialize
+from landloom.runtime import materialize, tidying_up
 from landloom.sources.archive import listing_records
 from landloom.sources.releases import Release, latest_release, publish
 
@@ -22,6 +22,7 @@ def _with_distance(
     return facts.join(listings.nearest_stops(facts, stops(tables, catalog), zone), "file_name")
 
 
+@tidying_up()
 def train_price_model(
     listing_files: DataFrame,
     tables: MapTables,
@@ -43,6 +44,7 @@ def train_price_model(
     return publish(output, {"model": model, "estimates": estimates, "errors": errors})
 
 
+@tidying_up()
 def estimate_prices(
     listing_files: DataFrame,
     tables: MapTables,

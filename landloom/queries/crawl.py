@@ -85,9 +85,7 @@ def gate_listing_pages(
     spark: SparkSession, data_dir: str, min_bytes: int = outcomes.MIN_RECORD_BYTES
 ) -> DataFrame:
     """Each seed's listing pages with the size of their record: blank, too small or good."""
-    _, gated = outcomes.visit_and_gate(*crawl_tables(spark, data_dir), min_bytes)
-    with_id = gated.where("page_id IS NOT NULL")
-    return with_id.select("seed_url", "url", "fetch_id", "record_bytes", "verdict").distinct()
+    return outcomes.gate_pages(*crawl_tables(spark, data_dir), min_bytes)
 
 
 def link_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,7 +136,8 @@ def approx_fetch_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 TRIMMED_FETCHES_SQL = r"""
-SELECT DISTINCT * REPLACE (regexp_replace(html, '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g') AS html),
+SELECT DISTINCT * EXCLUDE (html),
+    regexp_replace(html, '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g') AS html,
     load_via = 'rendered' AND html IS NOT NULL AND split_part(url, '/', 3) IN (
         SELECT host FROM site_rules WHERE iframe_selector IS NOT NULL) AS is_framed
 FROM page_fetches

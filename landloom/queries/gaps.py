@@ -9,7 +9,7 @@ from landloom.sources.tables import read_map, read_table
 
 
 def missing_elements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The elements that are referred to but not loaded, and how many ways and relations miss each."""
+    """What is referred to but not loaded, and how many ways and relations miss each element."""
     return gaps.missing_elements(read_map(spark, data_dir))
 
 

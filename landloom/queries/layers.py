@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landloom.model import ELEMENT, FEATURE, Box, Layers, ids_of, union_all
+from landloom.model import ELEMENT, FEATURE, Box, Layers, ids_of, union_named
 from landloom.operators.maps import layer_reports, layers
 from landloom.operators.maps.features import match_features
 from landloom.operators.spatial import containment
@@ -84,7 +84,7 @@ def refresh_changed_layers(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every layer row with a serial id and its geometry as well-known binary."""
     release = jobs.export_layers(_built(spark, data_dir), scratch_folder(spark, "export"))
-    return union_all(release.read(name).selectExpr(f"'{name}' layer", "*") for name in Layers._fields)
+    return union_named({name: release.read(name) for name in Layers._fields}, "layer")
 
 
 def feature_class_summary(spark: SparkSession, data_dir: str) -> DataFrame:

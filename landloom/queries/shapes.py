@@ -69,7 +69,8 @@ def role_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 WAY_LINES_SQL = """
 SELECT way_id, line, len(line)::INTEGER AS n_vertices, (len(ids) - len(line))::INTEGER AS n_missing,
-    CASE WHEN len(line) > 1 THEN line[1] = line[-1] END AS is_closed, ids[1] = ids[-1] AS closed_by_id
+    CASE WHEN len(line) > 1 THEN line[1] = line[-1] END AS is_closed,
+    ids[1] = ids[-1] AS closed_by_id
 FROM (
     SELECT way_id, list(node_id ORDER BY pos, node_id) AS ids,
         coalesce(list({x: x, y: y} ORDER BY pos, node_id) FILTER (x IS NOT NULL), []) AS line
@@ -95,6 +96,7 @@ SELECT *, n_roles * n_features AS staged_rows,
 FROM (
     SELECT rel_id, count(DISTINCT osm_role) AS n_roles,
         count(DISTINCT (tag_key, tag_value)) AS n_features
-    FROM ({ROUTED_MEMBERS_SQL}) JOIN ({FEATURES_SQL}) ON osm_element = 'relation' AND osm_id = rel_id
+    FROM ({ROUTED_MEMBERS_SQL})
+    JOIN ({FEATURES_SQL}) ON osm_element = 'relation' AND osm_id = rel_id
     WHERE target = 'ring' GROUP BY rel_id)
 """

@@ -11,7 +11,13 @@ from landloom.queries.inputs import crawl_tables, listing_files
 from landloom.runtime import scratch_folder
 from landloom.sources.archive import read_index
 from landloom.sources.map_xml import stream_documents
-from landloom.sources.tables import raw_or_table_path, read_map, read_table, stream_parquet, table_path
+from landloom.sources.tables import (
+    raw_or_table_path,
+    read_map,
+    read_table,
+    stream_parquet,
+    table_path,
+)
 from landloom.streaming import crawl, maps
 from landloom.streaming.running import state_partitions
 
@@ -34,8 +40,8 @@ def stream_map_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_missing_elements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the downloads over the stored map, and list the gaps that are open afterwards."""
-    output = scratch_folder(spark, "gap-stream")
-    maps.track_gaps(_documents(spark, data_dir), read_map(spark, data_dir), output).awaitTermination()
+    output, stored = scratch_folder(spark, "gap-stream"), read_map(spark, data_dir)
+    maps.track_gaps(_documents(spark, data_dir), stored, output).awaitTermination()
     return maps.read_gaps(spark, output)
 
 

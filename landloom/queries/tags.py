@@ -82,7 +82,7 @@ FROM source_elements
 SOURCE_MEMBERS_SQL = """
 SELECT rel_id, member_no, member.kind AS osm_element, member.ref AS osm_id,
     coalesce(member.role, '') AS osm_role,
-    row_number() OVER (PARTITION BY rel_id, osm_element, osm_role ORDER BY member_no)::INTEGER AS pos
+    (row_number() OVER (PARTITION BY rel_id, osm_element, osm_role ORDER BY member_no))::INT AS pos
 FROM (
     SELECT DISTINCT osm_id AS rel_id, generate_subscripts(members, 1)::INTEGER AS member_no,
         unnest(members) AS member

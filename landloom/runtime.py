@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import contextlib
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -24,10 +26,15 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 _scratch_roots: dict[str | None, str] = {}
+_job_tables: ContextVar[list[SharedPath] | None] = ContextVar("job_tables", default=None)
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -54,6 +61,19 @@ def _create_scratch_root(spark: SparkSession, shared: str | None) -> str:
     return root
 
 
+@contextlib.contextmanager
+def tidying_up() -> Iterator[None]:
+    """Drop the tables that a job materializes as soon as it ends; also serves as a decorator."""
+    tables: list[SharedPath] = []
+    token = _job_tables.set(tables)
+    try:
+        yield
+    finally:
+        _job_tables.reset(token)
+        for table in tables:
+            table.remove()
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once, as a Parquet table in the shared scratch folder.
 
@@ -62,6 +82,8 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """
     path = scratch_folder(rows.sparkSession, purpose)
     rows.write.parquet(path)
+    if (tables := _job_tables.get()) is not None:
+        tables.append(SharedPath(rows.sparkSession, path))
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -76,7 +98,7 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inherit(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inherit(action)) for action in actions]
     return [future.result() for future in futures]
 
 
@@ -106,9 +128,12 @@ def join_lookup(
     """Join rows that may pile up on one key to an aggregate that has one row per key.
 
     Adaptive execution splits a hot join partition only when both sides come straight from a
-    shuffle. Rebalancing keeps the aggregate from lending its own partitioning to the join.
+    shuffle. The extra join key keeps the aggregate from lending its own partitioning to the join.
     """
-    return rows.join(per_key.hint("rebalance"), on if isinstance(on, str) else list(on), how)
+    keys = [on] if isinstance(on, str) else list(on)
+    key_hash = f"hash({', '.join(keys)}) AS key_hash"
+    left, right = rows.selectExpr("*", key_hash), per_key.selectExpr("*", key_hash)
+    return left.join(right, [*keys, "key_hash"], how).drop("key_hash")
 
 
 def prefilter(wide: DataFrame, wanted: DataFrame, n_wanted: int, on: str) -> DataFrame:

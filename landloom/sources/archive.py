@@ -42,7 +42,7 @@ def read_listing_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def parse_listing_files(files: DataFrame) -> DataFrame:
-    """One typed row per file. ``status`` is ``corrupt`` unless the body is one whole JSON object."""
+    """One typed row per file; ``status`` is ``corrupt`` unless it holds one whole JSON object."""
     # Spark stops reading at the end of the first value. Inside a wrapper, anything that follows
     # the record has to be read too, and shows.
     wrapped = F.from_json(
@@ -61,7 +61,7 @@ def parse_listing_files(files: DataFrame) -> DataFrame:
             f"regexp_extract(file_name, {name}, 1) AS site",
             f"regexp_extract(file_name, {name}, 2) AS page_id",
             "nvl2(record, 'ok', 'corrupt') AS status",
-            *("record.url", "record.base_url", "record.seed_url", "record.timestamp AS saved_at"),
+            "record.url", "record.base_url", "record.seed_url", "record.timestamp AS saved_at",
             "array_size(record.html) AS n_documents",
             "aggregate(record.html, 0L, (n, text) -> n + nvl(octet_length(text), 0)) AS html_bytes",
             "record.html",
@@ -110,7 +110,8 @@ def archived_names(
     spark: SparkSession, archive: str, listing_files: DataFrame | None = None
 ) -> DataFrame:
     """The distinct ``file_name`` of each listing in an archive folder or among listing files."""
-    names = read_index(spark, archive).select(archive_file_name("site", "page_id").alias("file_name"))
+    file_name = archive_file_name("site", "page_id").alias("file_name")
+    names = read_index(spark, archive).select(file_name)
     if listing_files is not None:
         names = names.union(listing_files.select("file_name"))
     return names.distinct()

@@ -31,9 +31,10 @@ def write_layers(
     """
     stored = {
         name: _with_measures_as(rows, MEASURE)
-        .withColumn("srid", F.lit(zone_srid(zone)))
+        .withColumns({"srid": F.lit(zone_srid(zone)), "z": z_order("min_x", "min_y")})
         .hint("rebalance", "tag_key")
-        .sortWithinPartitions("tag_key", z_order("min_x", "min_y"))
+        .sortWithinPartitions("tag_key", "z")
+        .drop("z")
         for name, rows in layers._asdict().items()
     }
     return publish(folder, {**stored, **(reports or {})}, dict.fromkeys(stored, _BY_KEY))

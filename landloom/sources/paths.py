@@ -34,3 +34,7 @@ class SharedPath:
             raise FileExistsError(self._path.toString())
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove a scratch table that this process wrote. Outputs are never removed."""
+        self._files.delete(self._path, True)

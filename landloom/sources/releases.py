@@ -27,6 +27,9 @@ _DIGITS = 8
 _ANY_RELEASE = "[0-9]" * _DIGITS + "*"
 _MARKER = "_COMPLETE"
 
+# One scan may span the folders of several releases, and JSON strings may be of any length.
+_READ_OPTIONS = {"ignoreInvalidPartitionPaths": True, "maxStringLen": 2**31 - 1}
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -104,11 +107,8 @@ def read_appended(
 
 
 def _read(spark: SparkSession, paths: list[str], schema: str | None, layout: Layout) -> DataFrame:
-    reader = spark.read.format(layout.file_format).option("maxStringLen", 2**31 - 1)
-    if schema:
-        reader = reader.schema(schema)
-    if not (layout.folders_by and paths):
-        return reader.load(paths)
-    rows = functools.reduce(DataFrame.unionByName, map(reader.load, paths))
+    rows = spark.read.load(paths, layout.file_format, schema, **_READ_OPTIONS)
+    if not layout.folders_by:
+        return rows
     # Spark stores an empty folder value under the name that stands for null.
     return rows.withColumn(layout.folders_by, F.coalesce(layout.folders_by, F.lit("")))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from landloom.functions.text import trim_white_space
+from landloom.functions.text import trim_document
+from landloom.functions.times import as_instant
 from landloom.functions.urls import archive_file_name
 from landloom.operators.crawl import outcomes, reports
 from landloom.operators.crawl.links import listing_links, visit_seeds
@@ -73,9 +74,7 @@ def pair_frames(
     instead, at the price of ignoring rows that come later than that.
     """
     wait = f"INTERVAL {FRAME_WAIT_MINUTES} MINUTES"
-    # Watermarks need an instant. Measuring from the epoch gives one without a time zone's jumps.
-    instant = F.expr("timestamp_micros(bigint(CAST(fetched_at - timestamp_ntz'1970-01-01' AS decimal(19, 6)) * 1000000))")
-    documents = framed_fetches(fetch_stream, rules).withColumn("at", instant)
+    documents = framed_fetches(fetch_stream, rules).withColumn("at", as_instant("fetched_at"))
     if lateness:
         documents = documents.withWatermark("at", lateness)
 
@@ -86,10 +85,10 @@ def pair_frames(
             .dropDuplicates(["fetch_id", "at"])
             .withColumn("slot", F.expr(f"unix_seconds(at) DIV {FRAME_WAIT_MINUTES * 60}"))
             .select(
-                *("url", "attempt", F.expr(f"explode(array({slots})) AS slot")),
+                "url", "attempt", F.expr(f"explode(array({slots})) AS slot"),
                 F.col("fetch_id").alias(f"{name}_fetch_id"),
                 F.col("at").alias(f"{name}_at"),
-                trim_white_space("html").alias(f"{name}_html"),
+                trim_document("html").alias(f"{name}_html"),
             )
         )
 
@@ -97,9 +96,11 @@ def pair_frames(
         side(0, "main", "slot")
         .join(side(1, "frame", "slot, slot - 1"), ["url", "attempt", "slot"])
         .where(f"frame_at >= main_at AND frame_at <= main_at + {wait}")
-        .selectExpr("main_fetch_id", "frame_fetch_id", "url", "attempt", "array(main_html, frame_html) html")
+        .withColumn("html", F.array("main_html", "frame_html"))
+        .select("main_fetch_id", "frame_fetch_id", "url", "attempt", "html")
     )
-    return start(pairs.writeStream.format("parquet").option("path", f"{output}/pairs"), output, interval)
+    writer = pairs.writeStream.format("parquet").option("path", f"{output}/pairs")
+    return start(writer, output, interval)
 
 
 def read_frame_pairs(spark: SparkSession, output: str) -> DataFrame:

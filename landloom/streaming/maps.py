@@ -59,7 +59,8 @@ class _Batch(NamedTuple):
     def publish(self, output: str, label: str, compact_after: int, **reports: DataFrame) -> None:
         tables, seen = self.patch
         if len(map_releases(seen.sparkSession, output)) > compact_after:
-            tables, seen = self.patch.over(self.before.tables), _superseding(self.before.versions, seen)
+            tables = self.patch.over(self.before.tables)
+            seen = _superseding(self.before.versions, seen)
         elif self.before:
             label += PATCH
         rest = {"versions": seen, "quarantine": self.quarantine, **reports}
@@ -112,7 +113,8 @@ def track_gaps(
     def update(arrived: DataFrame, label: str) -> None:
         with _taking_in(arrived, output, zone) as batch:
             before = batch.before.over(tables) if batch.before else tables
-            with cached(gaps.touched_by(before, batch.patch.versions, batch.patch.tables)) as touched:
+            new_rows, replaced = batch.patch
+            with cached(gaps.touched_by(before, replaced, new_rows)) as touched:
                 rechecked = gaps.missing_elements(batch.patch.over(before), among=touched)
                 marked = rechecked.join(old_gaps, ELEMENT, "left").fillna(True, ["is_new"])
                 untouched = read_gaps(spark, output).join(touched, ELEMENT, "left_anti")

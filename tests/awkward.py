@@ -15,9 +15,9 @@ CATALOG = [
     *(("highway", value) for value in ("bus_stop", "residential", "path")),
     *(("natural", value) for value in ("grassland", "water", "wood")),
     *(("landuse", value) for value in ("forest", "meadow")),
-    *[("public_transport", "platform"), ("building", "house"), ("barrier", "fence")],
-    *[("route", "bus"), ("leisure", "park"), ("tourism", "zoo"), ("bare", None)],
-    *[("", "keyless"), ("007", "digits"), ("größe:a/b", "odd folder")],
+    ("public_transport", "platform"), ("building", "house"), ("barrier", "fence"),
+    ("route", "bus"), ("leisure", "park"), ("tourism", "zoo"), ("bare", None),
+    ("", "keyless"), ("007", "digits"), ("größe:a/b", "odd folder"),
 ]
 
 NODES = {
@@ -105,7 +105,7 @@ MAP_FILES = [
     (3, at(20), FIRST_DOWNLOAD[:400]),
     (4, at(20), FIRST_DOWNLOAD + "<osm/>"),
     (5, at(20), "<osm><note>A & B</note><node id='8' lat='1' lon='1'/></osm>"),
-    *[(6, at(20), None), (7, at(20), ""), (8, at(20), "Busy."), (9, at(20), "<html>Busy.</html>")],
+    (6, at(20), None), (7, at(20), ""), (8, at(20), "Busy."), (9, at(20), "<html>Busy.</html>"),
     (10, at(0), "<osm><node id='1' lat='40' lon='13'/><node id='99' lat='-3' lon='12'/></osm>"),
     (11, at(30), "<osm><node id='2' lat='99' lon='13'/><way id='110'><nd ref='95'/></way></osm>"),
     (12, at(40), "<osm><relation id='200'/><node id='14' lat='47.4' lon='12.3'/></osm>"),
@@ -118,7 +118,11 @@ RULES = [
     ("e.example", "007", r"expose/[0-9a-f]{4}", "rendered", None),
 ]
 TEMPLATES = [
-    (1, "\n https://c.example/s?\n\tpage={page}", [("page", ["7", "8", "7", "1 00"]), ("x", ["1"])]),
+    (
+        1,
+        "\n https://c.example/s?\n\tpage={page}",
+        [("page", ["7", "8", "7", "1 00"]), ("x", ["1"])],
+    ),
     (2, "https://c.example/s?page=7", None),
     (3, "https://www.d.example:8443/{a}/{a}?seite={n}", [("a", ["{n}", "$1"]), ("n", ["1", "2"])]),
     (4, "https://e.example/?page=&seite=12345678901", []),
@@ -155,11 +159,24 @@ def _stored_tags():
 def _source():
     transit, building = [("public_transport", None)] * 2, [("building", "yes"), ("shop", "")]
     nodes = {
-        **{1: (47.5, 13.0, transit), 2: (47.6, 13.0, []), 3: (46.9442948152, 13.993706353, building)},
+        **{
+            1: (47.5, 13.0, transit),
+            2: (47.6, 13.0, []),
+            3: (46.9442948152, 13.993706353, building),
+        },
         **{4: (47.5, 11.0, transit), 5: (47.5, 15.0, None), 6: (None, 13.0, transit)},
-        **{7: (49.9, 12.2, None), 8: (89.0, 13.0, None), 98: (95.0, 0.0, None), 99: (-1.0, 9.0, None)},
-        **{20 + i: (*spot, None) for i, spot in enumerate([(78, 9), (78, 9.1), (78, 42), (0, 180)])},
-        **{30 + i: (*spot, None) for i, spot in enumerate([(84, -180), (-80, 3), (56, 3), (64, 3)])},
+        **{
+            7: (49.9, 12.2, None),
+            8: (89.0, 13.0, None),
+            98: (95.0, 0.0, None),
+            99: (-1.0, 9.0, None),
+        },
+        **{
+            20 + i: (*spot, None) for i, spot in enumerate([(78, 9), (78, 9.1), (78, 42), (0, 180)])
+        },
+        **{
+            30 + i: (*spot, None) for i, spot in enumerate([(84, -180), (-80, 3), (56, 3), (64, 3)])
+        },
     }
     ways = {
         **{1: ([1, 2, 8, 70], None), 2: ([4, 6, 71, 5], transit), 3: ([4, 7], transit)},
@@ -175,7 +192,9 @@ def _source():
     for way, (refs, tags) in ways.items():
         yield way, "way", None, None, tags, refs, None
     for rel, (listed, tags) in relations.items():
-        yield rel, "relation", None, None, tags, None, [(k, r, o or None) for k, r, o in members(listed)]
+        yield rel, "relation", None, None, tags, None, [
+            (k, r, o or None) for k, r, o in members(listed)
+        ]
 
 
 def _grid_points():
@@ -219,7 +238,13 @@ def fetch_log():
         ("https://c.example/c-10000003", "plain", 4, 0, "<p>short</p>"),
         ("https://c.example/d-10000004", "plain", 1, 0, f" {SKELETON}{SKELETON}\n"),
         (f"{d_site}/$1/$1?seite=1", "plain", 1, 0, anchors("/business/y-22222222")),
-        (f"{d_site}/$1/$1?seite=1", "rendered", 1, 0, anchors("x-11111111//y-22222222", "/z-10000001")),
+        (
+            f"{d_site}/$1/$1?seite=1",
+            "rendered",
+            1,
+            0,
+            anchors("x-11111111//y-22222222", "/z-10000001"),
+        ),
         (f"{d_site}/$1/$1?seite=2", "rendered", 1, 0, anchors("//o.example/n-123456789012#top")),
         (f"{d_site}/{{n}}/{{n}}?seite=1", "rendered", 1, 0, None),
         (f"{d_site}/{{n}}/{{n}}?seite=2", "rendered", 1, 0, ""),
@@ -245,16 +270,22 @@ def fetch_log():
 
 def listing_files():
     def record(html, timestamp="31.03.2024 02:30:00"):
-        return json.dumps({"url": "https://c.example/ö", "html": html, "timestamp": timestamp}, indent=4)
+        return json.dumps(
+            {"url": "https://c.example/ö", "html": html, "timestamp": timestamp}, indent=4
+        )
 
     header = "Rooms|Price|Area|Latitude|Longitude"
     bodies = [None, "", "  ", "[]", "[{}]", "null", "{} {}", "{},{}", "{}]}", "{'url': 'x'}", "{}"]
-    bodies += [record(["<p>"])[:-9], record([]), record(["<p>🏡</p>", "frame"], "2024-03-01T10:00:00")]
+    bodies += [
+        record(["<p>"])[:-9], record([]), record(["<p>🏡</p>", "frame"], "2024-03-01T10:00:00")
+    ]
     bodies += [record([table(header, "2,5|on request| 80\xa0|95|1e1")], "30.02.2024 10:00:00")]
     for n in range(12):
         lat, lon = to_degrees(EAST + 70 * n, NORTH + 9 * n**3, 33, True)
         cells = f"{1 + n % 3}|{n * 900 + n % 4 * 77}|{40 + n * n}|{lat:.7f}|{lon:.7f}"
-        bodies.append(record([table(header, cells, "1|2|3|4|5")], f"01.0{1 + n // 9}.2024 00:00:00"))
+        bodies.append(
+            record([table(header, cells, "1|2|3|4|5")], f"01.0{1 + n // 9}.2024 00:00:00")
+        )
     return [(f"c_site_{10000002 + 100 * n}.json", body) for n, body in enumerate(bodies)]
 
 

@@ -77,7 +77,11 @@ def links(folder):
         rule = _rule(folder, seed)
         for via in ("plain", "rendered") if rule else ():
             fetch = _last_try(folder, seed, via)
-            hrefs = {h for h in pages.parsed(fetch and fetch.html).links if re.search(rule.link_pattern, h)}
+            hrefs = {
+                h
+                for h in pages.parsed(fetch and fetch.html).links
+                if re.search(rule.link_pattern, h)
+            }
             for href in hrefs:
                 url = _canonical(href, rule.host)
                 match = re.search(rule.link_pattern, url)
@@ -116,7 +120,9 @@ def judge(link, fetch, documents):
 
 def _gate(folder, link):
     page = _page(folder, link)
-    return (page.fetch_id, *judge(link, page, _documents(folder, page))) if page else (None, None, "blank")
+    return (
+        page.fetch_id, *judge(link, page, _documents(folder, page))
+    ) if page else (None, None, "blank")
 
 
 @functools.cache
@@ -125,7 +131,9 @@ def _outcomes(folder):
     outcomes, savers = {}, {}
     for link in links(folder):
         is_archived = file_name(link) in archived
-        outcomes[link] = "no_id" if link.page_id is None else "archived" if is_archived else _gate(folder, link)[2]
+        outcomes[link] = "no_id" if link.page_id is None else "archived" if is_archived else _gate(
+            folder, link
+        )[2]
     good = [link for link, outcome in outcomes.items() if outcome == "ok"]
     for link in sorted(good, key=lambda k: (_page(folder, k).fetched_at, k.url, k.seed, k.href)):
         savers.setdefault((link.rule.site, link.page_id), link)
@@ -179,7 +187,9 @@ def gate_listing_pages(folder):
 
 
 def link_outcomes(folder):
-    return [(k.seed, k.href, k.url, k.rule.site, k.page_id, o) for k, o in _outcomes(folder).items()]
+    return [
+        (k.seed, k.href, k.url, k.rule.site, k.page_id, o) for k, o in _outcomes(folder).items()
+    ]
 
 
 def crawl_listing_archive(folder):
@@ -212,8 +222,8 @@ def crawl_stats(folder):
         counts = Counter(outcome for _, outcome in own)
         loaded = [_page(folder, link) for link, o in own if o in ("saved", "blank", "small")]
         yield Stats(
-            *(seed, host, page_no, int(states[seed] in ("no_rule", "failed"))),
-            *(sum(counts[error] for error in ERRORS), len(own), counts["saved"]),
+            seed, host, page_no, int(states[seed] in ("no_rule", "failed")),
+            sum(counts[error] for error in ERRORS), len(own), counts["saved"],
             sorted({link.url for link, outcome in own if outcome in ("blank", "small")}),
             math.fsum(f.elapsed_s or 0 for f in _log(folder).get(seed, []) + loaded if f),
         )
@@ -224,9 +234,9 @@ def site_crawl_summary(folder):
         counts = Counter(o for link, o in _outcomes(folder).items() if link.rule.host == host)
         found, errors = counts.total(), sum(counts[error] for error in ERRORS)
         yield (
-            *(host, site, len(states), states.count("pending")),
+            host, site, len(states), states.count("pending"),
             states.count("no_rule") + states.count("failed"),
-            *(found, counts["saved"], counts["archived"], counts["duplicate"], errors),
+            found, counts["saved"], counts["archived"], counts["duplicate"], errors,
             errors / found if found else None,
         )
 
@@ -237,8 +247,8 @@ def paging_yield(folder):
         total = sum(s.saved for s in numbered if s.host == host)
         so_far = sum(s.saved for s in numbered if s.host == host and s.page_no <= page_no)
         yield (
-            *(host, page_no, len(seeds), sum(s.found == 0 for s in seeds)),
-            *(sum(s.found for s in seeds), sum(s.saved for s in seeds), so_far),
+            host, page_no, len(seeds), sum(s.found == 0 for s in seeds),
+            sum(s.found for s in seeds), sum(s.saved for s in seeds), so_far,
             so_far / total if total else None,
         )
 
@@ -249,8 +259,8 @@ def retry_queue(folder):
     for (rule, url, page_id, reason), seeds in queue.items():
         attempts = max((f.attempt for f in tries(folder, url, rule.load_via)), default=0)
         yield (
-            *(rule.host, url, rule.site, page_id, rule.load_via, min(seeds), len(set(seeds))),
-            *(reason, attempts, max(3 - attempts, 0)),
+            rule.host, url, rule.site, page_id, rule.load_via, min(seeds), len(set(seeds)),
+            reason, attempts, max(3 - attempts, 0),
         )
 
 
@@ -263,7 +273,9 @@ def _clock(duration):
 def crawl_progress(folder):
     stats = list(crawl_stats(folder))
     start = min((f.fetched_at for f in rows(folder, "page_fetches")), default=None)
-    saved = grouped((k.seed, _page(folder, k)) for k, o in _outcomes(folder).items() if o == "saved")
+    saved = grouped(
+        (k.seed, _page(folder, k)) for k, o in _outcomes(folder).items() if o == "saved"
+    )
     finished = sorted(
         (max(f.fetched_at for f in _log(folder)[s.seed] + saved.get(s.seed, [])), s)
         for s in stats
@@ -271,8 +283,8 @@ def crawl_progress(folder):
     )
     for place, (end, s) in enumerate(finished):
         yield (
-            *(s.seed, end, place, len(stats), 100 * place / len(stats), s.host.replace("www.", "")),
-            *(s.page_no, _clock(end - start), _clock(timedelta(seconds=s.seconds)), s.found, s.saved),
+            s.seed, end, place, len(stats), 100 * place / len(stats), s.host.replace("www.", ""),
+            s.page_no, _clock(end - start), _clock(timedelta(seconds=s.seconds)), s.found, s.saved,
         )
 
 
@@ -302,7 +314,9 @@ def read_listing_archive(folder):
         status, record = ("corrupt", {}) if record is None else ("ok", record)
         html = record.get("html")
         sizes = (None, None) if html is None else (len(html), len("".join(html).encode()))
-        yield *names, status, *map(record.get, ["url", "base_url", "seed_url"]), _saved_at(record), *sizes
+        yield *names, status, *map(
+            record.get, ["url", "base_url", "seed_url"]
+        ), _saved_at(record), *sizes
 
 
 @functools.cache
@@ -311,7 +325,9 @@ def listing_facts(folder):
     for names, record in _files(folder):
         if record is not None:
             cells, *_ = pages.parsed((record.get("html") or [""])[0]).records + [{}]
-            texts = (cells.get(n, "").strip() for n in "Price Area Rooms Latitude Longitude".split())
+            texts = (
+                cells.get(n, "").strip() for n in "Price Area Rooms Latitude Longitude".split()
+            )
             numbers = (float(t) if re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", t) else None for t in texts)
             facts.append((*names, _saved_at(record), *numbers))
     return facts
@@ -346,7 +362,9 @@ def listing_price_model(folder):
         if (area or 0) > 0 and None not in (rooms, metres.get(name)):
             is_old = saved_at and saved_at < datetime(2024, 2, 1)
             split = "unpriced" if (price or 0) <= 0 else "train" if is_old else "test"
-            usable.append((name, split, price, [1, math.log(area), rooms, math.log1p(metres[name])]))
+            usable.append(
+                (name, split, price, [1, math.log(area), rooms, math.log1p(metres[name])])
+            )
     train = [(terms, math.log(price)) for _, split, price, terms in usable if split == "train"]
     weights, _, rank, _ = np.linalg.lstsq(*zip(*train)) if train else (None, None, 0, None)
     return [(*row[:3], math.exp(weights @ row[3]) if rank == 4 else None) for row in usable]

@@ -18,7 +18,9 @@ Shape = namedtuple(
 def _polygon_shape(built_from, role, polygons):
     vertices = [point for rings in polygons for point in rings[0]]
     holds = functools.partial(plane.covers, polygons)
-    return Shape("polygons", role, vertices, len(polygons), *plane.measures(polygons), built_from, holds)
+    return Shape(
+        "polygons", role, vertices, len(polygons), *plane.measures(polygons), built_from, holds
+    )
 
 
 def _difference_shape(outer, inner):
@@ -53,7 +55,9 @@ class Map:
         self.features = grouped(((t[1], t[0]), t[2:]) for t in tables.tags if t[2:] in listed)
         self.way_nodes = grouped((way, node) for way, _, node in sorted(tables.way_nodes))
         self.members = grouped((member[0], member[1:]) for member in tables.members)
-        self.shapes = {name: list(getattr(self, f"_{name[0]}_shapes")(name[1])) for name in self.features}
+        self.shapes = {
+            name: list(getattr(self, f"_{name[0]}_shapes")(name[1])) for name in self.features
+        }
 
     def ids(self, kind, key=None):
         for (own_kind, element), tags in self.features.items():
@@ -66,9 +70,15 @@ class Map:
 
     def member_lines(self, rel, target):
         def target_of(role, line):
-            return "ring" if role in ("outer", "inner") else "polygon" if line[0] == line[-1] else "line"
-
-        ways = [(role, self.line(ref)) for ref, kind, _, role in self.members.get(rel, []) if kind == "way"]
+            return "ring" if role in (
+                "outer", "inner"
+            ) else "polygon" if line[0] == line[-1] else "line"
+
+        ways = [
+            (role, self.line(ref))
+            for ref, kind, _, role in self.members.get(rel, [])
+            if kind == "way"
+        ]
         return grouped(way for way in ways if len(way[1]) > 1 and target_of(*way) == target)
 
     def _node_shapes(self, node):
@@ -103,7 +113,9 @@ class Map:
 
     def relation_shapes(self, built_from):
         for rel in self.ids("relation"):
-            yield from ((rel, s) for s in self.shapes["relation", rel] if s.built_from == built_from)
+            yield from (
+                (rel, s) for s in self.shapes["relation", rel] if s.built_from == built_from
+            )
 
 
 @functools.cache
@@ -220,7 +232,11 @@ def features_without_geometry(folder):
 
 def points_in_polygons(folder):
     world = built(folder)
-    places = [(node, *world.tables.nodes[node]) for node in world.ids("node") if node in world.tables.nodes]
+    places = [
+        (node, *world.tables.nodes[node])
+        for node in world.ids("node")
+        if node in world.tables.nodes
+    ]
     pairs = set()
     for name, shapes in world.shapes.items():
         for s in (s for s in shapes if s.holds and s.vertices):
@@ -231,7 +247,9 @@ def points_in_polygons(folder):
 
 
 def _streets(world):
-    return {way: world.way_nodes[way] for way in world.ids("way", "highway") if way in world.way_nodes}
+    return {
+        way: world.way_nodes[way] for way in world.ids("way", "highway") if way in world.way_nodes
+    }
 
 
 def street_network_components(folder):
@@ -266,7 +284,9 @@ def transit_route_summary(folder):
     stops = {rel: members(rel, "node", "stop") & world.tables.nodes.keys() for rel in routes}
     for rel in routes:
         platforms = Counter(len(world.line(way)) > 1 for way in members(rel, "way", "platform"))
-        lines = [s for s in world.shapes["relation", rel] if s.layer == "lines" and s.role != "platform"]
+        lines = [
+            s for s in world.shapes["relation", rel] if s.layer == "lines" and s.role != "platform"
+        ]
         met = sum(other != rel and bool(stops[rel] & stops[other]) for other in routes)
         geo_len = _total(s.geo_len for s in lines) or 0.0
         yield rel, len(stops[rel]), platforms[True], geo_len, sum(s.n_parts for s in lines), met

@@ -45,7 +45,7 @@ def _documents(folder):
             continue
         documents[file.file_id] = [
             Element(
-                *(kind, _integer(e, "id"), _number(e, "lat"), _number(e, "lon")),
+                kind, _integer(e, "id"), _number(e, "lat"), _number(e, "lon"),
                 [(_text(tag, "k"), _text(tag, "v")) for tag in _children(e, "tag")],
                 [_integer(nd, "ref") for nd in _children(e, "nd") if kind == "way"],
                 [
@@ -160,7 +160,9 @@ def audit_map_files(folder):
     for file_id, _, xml in rows(folder, "map_files"):
         counts = Counter(e.kind for e in _documents(folder).get(file_id, []))
         status = "ok" if file_id in _documents(folder) else "malformed"
-        yield file_id, status, None if xml is None else len(xml.encode()), *(counts[k] for k in KINDS)
+        yield file_id, status, None if xml is None else len(xml.encode()), *(
+            counts[k] for k in KINDS
+        )
 
 
 def resolve_element_versions(folder):
@@ -222,7 +224,7 @@ def stream_missing_elements(folder):
 def _source(folder):
     return {
         (e.osm_element, e.osm_id): Element(
-            *(e.osm_element, e.osm_id, e.lat, e.lon),
+            e.osm_element, e.osm_id, e.lat, e.lon,
             [tuple(tag.values()) for tag in e.tags or []],
             e.refs or [],
             [tuple(member.values()) for member in e.members or []],
@@ -237,7 +239,9 @@ def _in_box(source, e):
         return any(_in_box(source, part) for part in parts)
     nodes = parts if e.kind == "way" else [e]
     line = plane.exact(tuple((n.lon, n.lat) for n in nodes if None not in (n.lat, n.lon)))
-    frame = plane.exact(((LEFT, BOTTOM), (RIGHT, BOTTOM), (RIGHT, TOP), (LEFT, TOP), (LEFT, BOTTOM)))
+    frame = plane.exact(
+        ((LEFT, BOTTOM), (RIGHT, BOTTOM), (RIGHT, TOP), (LEFT, TOP), (LEFT, BOTTOM))
+    )
     sides = itertools.product(itertools.pairwise(line), itertools.pairwise(frame))
     has_node = any(LEFT <= x <= RIGHT and BOTTOM <= y <= TOP for x, y in line)
     return has_node or any(plane.meeting_points(*a, *b) for a, b in sides)
@@ -260,7 +264,9 @@ def _widened(source, key):
     selected = _selected(source, key)
     used, parents = {name for name in selected if name[0] != "relation"}, set()
     for kind in ("way", "relation"):
-        parents |= {n for n, e in source.items() if e.kind == kind and used.intersection(_listed(e))}
+        parents |= {
+            n for n, e in source.items() if e.kind == kind and used.intersection(_listed(e))
+        }
         used |= parents
     stages = dict.fromkeys(_with_children(source, parents), "child")
     return stages | dict.fromkeys(parents, "parent") | dict.fromkeys(selected, "selected")
@@ -285,11 +291,14 @@ def extract_region(folder):
     stages = _widened(source, "public_transport")
     for name in _backfilled(source, stages):
         e = source[name]
-        yield *name, stages.get(name, "backfilled"), *_position(e), len(_listed(e)), len(set(e.tags))
+        yield *name, stages.get(
+            name, "backfilled"
+        ), *_position(e), len(_listed(e)), len(set(e.tags))
 
 
 def multi_filter_extract(folder):
-    keys = "aerialway amenity busway highway leisure office public_transport railway shop sport tourism"
+    keys = """aerialway amenity busway highway leisure office public_transport railway shop sport
+              tourism"""
     reach = {key: _widened(_source(folder), key) for key in keys.split()}
     for name in _backfilled(_source(folder), set().union(*reach.values())):
         stages = {key: found[name] for key, found in reach.items() if name in found}
@@ -301,7 +310,8 @@ def backfill_missing(folder):
     for name in gaps - set(source):
         yield *name, "not_in_source", None, None, None
     for name in _with_children(source, gaps):
-        status = "filled" if name in gaps else "child_replaced" if name in present else "child_added"
+        as_child = "child_replaced" if name in present else "child_added"
+        status = "filled" if name in gaps else as_child
         yield *name, status, *_position(source[name]), len(set(source[name].tags))
 
 
@@ -348,4 +358,6 @@ def reproject_grid_points(folder):
         if zone == 33:
             yield point_id, zone, x, y
         elif zone in (32, 34):
-            yield point_id, zone, *(mercator.to_metres(lat, lon) if -80 <= lat <= 84 else (None, None))
+            yield point_id, zone, *(
+                mercator.to_metres(lat, lon) if -80 <= lat <= 84 else (None, None)
+            )

@@ -20,7 +20,9 @@ class Page(HTMLParser):
             self._rows = self.sections[tag] = []
         elif self._rows is not None and tag == "tr":
             self._rows.append([])
-        elif self._rows and (tag == "th" or tag == "td" and self._rows is self.sections.get("tbody")):
+        elif self._rows and (
+            tag == "th" or tag == "td" and self._rows is self.sections.get("tbody")
+        ):
             self._rows[-1].append("")
             self._in_cell = True
 

@@ -46,7 +46,10 @@ def awkward_dir(spark, tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def folder_of(awkward_dir):
-    return lambda name: awkward_dir if name == "awkward" else f"{os.environ['TEST_DATA_DIR']}/{name}"
+    def folder(sample):
+        return awkward_dir if sample == "awkward" else f"{os.environ['TEST_DATA_DIR']}/{sample}"
+
+    return folder
 
 
 @pytest.fixture(scope="session")

@@ -61,9 +61,19 @@ def test_merging_keeps_every_segment_and_joins_only_pairs_of_ends(rows):
 
 def test_faces_of_a_street_grid():
     rng = random.Random(0)
-    steps = [((x, y), (x + dx, y + dy)) for x in range(3) for y in range(3) for dx, dy in [(0, 1), (1, 0), (1, 1)]]
-    rows = [[box(-1, -1, 9, 9), *(s[:: rng.choice([1, -1])] for s in rng.sample(steps, 16))] for _ in range(40)]
-    for lines, polygons in zip(rows, call(assembly.nest_rings, call(assembly.enclosed_rings, rows))):
+    steps = [
+        ((x, y), (x + dx, y + dy))
+        for x in range(3)
+        for y in range(3)
+        for dx, dy in [(0, 1), (1, 0), (1, 1)]
+    ]
+    rows = [
+        [box(-1, -1, 9, 9), *(s[:: rng.choice([1, -1])] for s in rng.sample(steps, 16))]
+        for _ in range(40)
+    ]
+    for lines, polygons in zip(
+        rows, call(assembly.nest_rings, call(assembly.enclosed_rings, rows))
+    ):
         expected = plane.polygons_of_lines(lines)
         assert len(polygons) == len(expected)
         assert plane.measures(polygons) == pytest.approx(plane.measures(expected))
@@ -86,7 +96,9 @@ def test_difference(rows):
     found = call(assembly.nest_rings, call(assembly.difference_rings, kept, removed))
     for polygons, row in zip(found, rows, strict=True):
         boundary = plane.difference_boundary(*([[ring] for ring in rings] for rings in row))
-        assert plane.measures(polygons) == pytest.approx(plane.boundary_measures(boundary), abs=1e-6)
+        assert plane.measures(polygons) == pytest.approx(
+            plane.boundary_measures(boundary), abs=1e-6
+        )
 
 
 def test_small_blocks_give_the_same_difference(monkeypatch):
@@ -99,20 +111,34 @@ def test_small_blocks_give_the_same_difference(monkeypatch):
 
 def test_short_and_long_rings_are_judged_alike(spark):
     rng = random.Random(1)
-    rings = [[(rng.randrange(4) * 8, rng.randrange(4) * 8) for _ in range(rng.randint(1, 7))] for _ in range(400)]
+    rings = [
+        [(rng.randrange(4) * 8, rng.randrange(4) * 8) for _ in range(rng.randint(1, 7))]
+        for _ in range(400)
+    ]
     rings = [(*ring, ring[0]) for ring in rings]
     finer = [
-        (*((a[0] + (b[0] - a[0]) * i / 8, a[1] + (b[1] - a[1]) * i / 8) for a, b in pairwise(r) for i in range(8)), r[0])
+        (
+            *(
+                (a[0] + (b[0] - a[0]) * i / 8, a[1] + (b[1] - a[1]) * i / 8)
+                for a, b in pairwise(r)
+                for i in range(8)
+            ),
+            r[0],
+        )
         for r in rings
     ]
-    ways = frame(spark, f"way_id bigint, line {LINE}", enumerate(rings + finer)).selectExpr("*", "true is_closed")
+    ways = frame(
+        spark, f"way_id bigint, line {LINE}", enumerate(rings + finer)
+    ).selectExpr("*", "true is_closed")
     checked = shapes.with_ring_check(ways).select("way_id", "is_ring")
     assert_same_rows(checked, enumerate(map(plane.is_valid, rings * 2)))
 
 
 SQUARE = box(0, 0, 10, 10)
 RELATIONS = {
-    "two shells, a hole each": ([SQUARE, box(20, 0, 30, 10)], [box(2, 2, 4, 4), box(22, 2, 24, 4)], 96, 192),
+    "two shells, a hole each": (
+        [SQUARE, box(20, 0, 30, 10)], [box(2, 2, 4, 4), box(22, 2, 24, 4)], 96, 192
+    ),
     "island in a hole": ([SQUARE, box(4, 4, 6, 6)], [box(2, 2, 8, 8)], 64, 64),
     "inner across the shell": ([SQUARE], [box(8, 4, 12, 6)], 44, 96),
     "inner outside": ([SQUARE], [box(20, 0, 22, 2)], 40, 100),
@@ -122,7 +148,11 @@ RELATIONS = {
     "shells touch at a corner": ([SQUARE, box(0, 0, -2, -2)], [box(2, 2, 4, 4)], 56, 100),
     "outer never closes": ([SQUARE[:-1]], [box(2, 2, 4, 4)], 0, 0),
     "ways start along each other": (
-        [((0, 0), (5, 0), (5, -4), (9, -4), (9, 4)), ((0, 0), (5, 0), (5, 4), (9, 4)), ((0, 0), (0, 8), (9, 8), (9, 4))],
+        [
+            ((0, 0), (5, 0), (5, -4), (9, -4), (9, 4)),
+            ((0, 0), (5, 0), (5, 4), (9, 4)),
+            ((0, 0), (0, 8), (9, 8), (9, 4)),
+        ],
         [box(1, 1, 2, 2)],
         38,
         55,

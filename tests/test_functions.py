@@ -52,13 +52,13 @@ def test_listing_id(spark):
 
 # Made-up scraps of markup, to be glued together at random.
 SCRAPS = [
-    *("<a href='/1'>", '<A\nHREF = "/2?a&amp;b">', "<a href=/3/ rel=x>", "<a href=/4/>", "</a>"),
-    *('<a title="a > b" href="5">', "<a href='6' HREF=\"7\">", "<a href>", '<a href="">', "<a>"),
-    *('<a data-href="8">', '<area href="9">', '<abbr href="9">', '<a hreflang="x" href=" 10 ">'),
-    *("<!-- <a href='11'> -->", "<script>'<a href=12>'</script>", "<STYLE><a href=13></Style>"),
-    *("<img alt='<a href=14>'>", "<img alt='<!--'>", '<a title=" href=15">', "<a x='1'href='16'/>"),
-    *('<a href="&#47;&#x2F;&#X1F3E1;&#0047">', '<a href="&amp;lt;&lt;&quot;&apos;&">', "1 < 2 "),
-    *('<a href="&#0;&#xD800;&#99999999999;&#128;">', '<a href="it\'s">', "<!DOCTYPE html>", "ö\n"),
+    "<a href='/1'>", '<A\nHREF = "/2?a&amp;b">', "<a href=/3/ rel=x>", "<a href=/4/>", "</a>",
+    '<a title="a > b" href="5">', "<a href='6' HREF=\"7\">", "<a href>", '<a href="">', "<a>",
+    '<a data-href="8">', '<area href="9">', '<abbr href="9">', '<a hreflang="x" href=" 10 ">',
+    "<!-- <a href='11'> -->", "<script>'<a href=12>'</script>", "<STYLE><a href=13></Style>",
+    "<img alt='<a href=14>'>", "<img alt='<!--'>", '<a title=" href=15">', "<a x='1'href='16'/>",
+    '<a href="&#47;&#x2F;&#X1F3E1;&#0047">', '<a href="&amp;lt;&lt;&quot;&apos;&">', "1 < 2 ",
+    '<a href="&#0;&#xD800;&#99999999999;&#128;">', '<a href="it\'s">', "<!DOCTYPE html>", "ö\n",
 ]
 CUT_OFF_ENDS = ["", "<a href='open", "<a href=open", "<!-- <a href=17>", "<script><a href=18>", "<"]
 
@@ -70,7 +70,9 @@ def test_hyperlinks_agree_with_a_real_parser(spark):
 
 
 def test_hyperlinks_of_huge_and_hostile_pages(spark):
-    documents = [unit * 100_000 for unit in ("<a href=x>", "<a ", "<!--", "<script>", "<b x='", "<")]
+    documents = [
+        unit * 100_000 for unit in ("<a href=x>", "<a ", "<!--", "<script>", "<b x='", "<")
+    ]
     counts = evaluate(spark, "v string", zip(documents), F.size(html.hyperlinks("v")))
     assert counts == [100_000, 0, 0, 0, 0, 0]
 
@@ -81,7 +83,8 @@ def test_first_table(spark):
         <tbody><tr><th>1</th><td>&lt;b&gt;<!-- </td> --></td><td></td><td>4</td></tr>
         <tr><td>5 < 6</td></tr><tr></tr></tbody></table>
         <table><thead><tr><th>C</th></tr></thead><tbody><tr><td>7</td></tr></tbody></table>"""
-    rows = frame(spark, "v string", [(page,)]).select(
+    tables = frame(spark, "v string", [(page,)]).select(html.first_table("v").alias("v"))
+    rows = tables.select(
         html.table_header("v").alias("header"), F.explode(html.table_body("v")).alias("cells")
     )
     records = [record for (record,) in rows.select(html.table_record("header", "cells")).collect()]

@@ -18,7 +18,7 @@ from landloom.sources.releases import latest_release, list_releases, publish
 from landloom.sources.tables import read_map
 from tests import awkward
 from tests.brute_force import loading as slow
-from tests.support import assert_same_rows, assert_same_map, plain
+from tests.support import assert_same_map, assert_same_rows, plain
 
 
 @pytest.fixture
@@ -36,6 +36,8 @@ def run(spark, awkward_dir, tmp_path):
 CRAWL = """--templates $D/search_templates.parquet --rules $D/site_rules.parquet
            --fetches $D/page_fetches.parquet"""
 CATALOG = "--catalog $D/map_catalog.parquet"
+SOURCE = "--source $D/source_elements.parquet"
+ARCHIVED = "--archived $D/listing_files.parquet"
 
 
 def local(release):
@@ -46,7 +48,9 @@ def test_a_failed_run_leaves_the_previous_release_in_force(spark, tmp_path):
     folder = str(tmp_path)
     publish(folder, {"a": spark.range(1), "b": spark.range(1)})
     with pytest.raises(Exception, match="disk full"):
-        publish(folder, {"a": spark.range(2), "b": spark.sql("SELECT int(raise_error('disk full')) id")})
+        publish(
+            folder, {"a": spark.range(2), "b": spark.sql("SELECT int(raise_error('disk full')) id")}
+        )
     assert latest_release(spark, folder).read("a").count() == 1
     publish(folder, {"a": latest_release(spark, folder).read("a").union(spark.range(2))})
     assert latest_release(spark, folder).read("a").count() == 3
@@ -69,7 +73,8 @@ def test_load_map_from_a_folder_of_xml_files(spark, run, awkward_dir, tmp_path):
 
 
 def test_files_are_read_in_their_declared_encoding_and_any_zone(run, tmp_path):
-    xml = "<?xml version='1.0' encoding='ISO-8859-1'?><osm><node id='1' lat='0' lon='9'><tag k='ö'/></node></osm>"
+    xml = """<?xml version='1.0' encoding='ISO-8859-1'?>
+             <osm><node id='1' lat='0' lon='9'><tag k='ö'/></node></osm>"""
     (tmp_path / "town.osm").write_bytes(xml.encode("latin-1"))
     release = run("load-map --documents $T/town.osm --zone 32")
     assert plain(release.read("map_nodes")) == ((1, 500_000, 0),)
@@ -92,15 +97,17 @@ def test_catalog_from_csv(run, tmp_path):
 
 
 def test_extract_reports_gaps_and_bad_nodes(run):
-    release = run("extract-region --source $D/source_elements.parquet --box 12,47,14,48 --filters public_transport")
-    assert_same_rows(release.read("quarantine").select("osm_id", "reason"), [(6, "lat"), (8, "lat")])
+    release = run(f"extract-region {SOURCE} --box 12,47,14,48 --filters public_transport")
+    assert_same_rows(
+        release.read("quarantine").select("osm_id", "reason"), [(6, "lat"), (8, "lat")]
+    )
     gaps = [("node", 6), ("node", 8), ("node", 70), ("node", 71), ("node", 72), ("relation", 3)]
     assert_same_rows(release.read("gaps").select("osm_element", "osm_id"), gaps)
     assert_same_rows(release.read("map_nodes").select("node_id"), zip([1, 2, 4, 5, 7, 20, 21, 23]))
 
 
 def test_a_complete_backfill_leaves_only_what_the_source_cannot_give(spark, run, tmp_path):
-    release = run("backfill-map --source $D/source_elements.parquet --tables $D --until-complete")
+    release = run(f"backfill-map {SOURCE} --tables $D --until-complete")
     left = missing_elements(read_map(spark, f"{tmp_path}/out")).select("osm_element", "osm_id")
     # Neither of these nodes can be projected, but node 8 keeps its stored position.
     assert_same_rows(release.read("quarantine").select("osm_id"), zip([8, 98]))
@@ -120,11 +127,13 @@ def test_refreshed_layers_equal_a_full_rebuild(spark, run, tmp_path):
         assert_same_rows(got, wanted)
 
     export = run("export-layers --stored-layers $T/out", "export")
-    assert sum(export.read(name).count() for name in rebuilt._fields) == stack_layers(rebuilt).count()
+    assert sum(
+        export.read(name).count() for name in rebuilt._fields
+    ) == stack_layers(rebuilt).count()
 
 
 def test_a_bad_coordinate_stops_the_job_only_on_request(run):
-    command = "validate-coordinates --source $D/source_elements.parquet --grid-points $D/grid_points.parquet"
+    command = f"validate-coordinates {SOURCE} --grid-points $D/grid_points.parquet"
     release = run(command)
     assert release.read("valid").count() > 0 and release.read("rejected").count() > 0
     with pytest.raises(ValueError, match="invalid coordinates"):
@@ -142,10 +151,14 @@ def test_archiving_survives_a_stop_and_saves_nothing_twice(spark, run, tmp_path,
     assert_same_rows(read_archive(spark, f"{tmp_path}/out").select("site", "page_id"), saved)
     assert second.read("index").isEmpty()
     [file] = (local(first) / "listings.json" / "site=007").glob("*.json")
-    assert list(json.loads(file.read_text())) == "base_url html page_id seed_url timestamp url".split()
+    assert list(
+        json.loads(file.read_text())
+    ) == "base_url html page_id seed_url timestamp url".split()
 
     stats = first.read("seed_statistics").where(f"seed_url = '{awkward.SEED}'").first()
-    assert (stats.page_no, stats.found, stats.saved, stats.link_errors, len(stats.reload)) == (7, 6, 1, 3, 2)
+    assert (
+        stats.page_no, stats.found, stats.saved, stats.link_errors, len(stats.reload)
+    ) == (7, 6, 1, 3, 2)
     rejected = first.read("rejected_links").where(f"seed_url = '{awkward.SEED}'")
     assert_same_rows(rejected.select("reason"), zip(["blank", "no_id", "small"]))
 
@@ -163,18 +176,20 @@ def test_next_frontier_and_unknown_hosts(run):
     release = run(f"resume-frontier {CRAWL}")
     expected = [("pending", "plain"), ("failed", "plain"), ("needs_render", "rendered")]
     assert_same_rows(release.read("next_frontier").select("state", "next_load_via"), expected)
-    assert_same_rows(release.read("errors"), [("", "no_rule", 1), ("unknown.example", "no_rule", 1)])
+    assert_same_rows(
+        release.read("errors"), [("", "no_rule", 1), ("unknown.example", "no_rule", 1)]
+    )
 
 
 def test_retries_follow_the_size_limit_and_the_tries_allowed(run):
-    release = run(f"queue-retries {CRAWL} --archived $D/listing_files.parquet --min-bytes 99999 --max-attempts 2")
+    release = run(f"queue-retries {CRAWL} {ARCHIVED} --min-bytes 99999 --max-attempts 2")
     given_up = release.read("given_up").select("page_id", "reason", "attempts")
     assert_same_rows(given_up, [("10000003", "small", 4), ("22222222", "small", 2)])
     assert release.read("queue").where("page_id = '00ab'").first().attempts_left == 1
 
 
 def test_progress_log_has_a_padded_line_per_finished_seed(run):
-    release = run(f"report-progress {CRAWL} --archived $D/listing_files.parquet")
+    release = run(f"report-progress {CRAWL} {ARCHIVED}")
     parts = sorted((local(release) / "log.text").glob("*.txt"))
     lines = [line for part in parts for line in part.read_text().splitlines()]
     assert len(lines) == release.read("progress").count()
@@ -197,13 +212,17 @@ def test_listing_files_are_gathered_from_a_folder(run, tmp_path):
     for name, body in bodies.items():
         (tmp_path / "files" / name).write_text(body)
     release = run("convert-listing-files --listing-files $T/files")
-    assert plain(release.read("listings").select("site", "page_id", "html")) == (("a b+ö", "1", ("x",)),)
+    assert plain(
+        release.read("listings").select("site", "page_id", "html")
+    ) == (("a b+ö", "1", ("x",)),)
     assert_same_rows(release.read("quarantine"), [("a_2.json", "corrupt"), ("a_3.json", "corrupt")])
 
 
 def test_a_saved_price_model_scores_like_the_fresh_one(run):
     inputs = f"--listing-files $D/listing_files.parquet --tables $D {CATALOG}"
     trained = run(f"train-price-model {inputs}", "model")
-    assert_same_rows(trained.read("errors").select("split", "n_listings"), [("train", 8), ("test", 3)])
+    assert_same_rows(
+        trained.read("errors").select("split", "n_listings"), [("train", 8), ("test", 3)]
+    )
     estimates = run(f"estimate-prices {inputs} --model $T/model").read("estimates")
     assert_same_rows(estimates, trained.read("estimates").drop("split"))

@@ -26,7 +26,9 @@ def many_partitions(configure):
 
 def relax(edges, best):
     """Shortest distances along weighted edges, from the distances in ``best``."""
-    while better := {b: best[a] + w for a, b, w in edges if a in best and best[a] + w < best.get(b, math.inf)}:
+    while better := {
+        b: best[a] + w for a, b, w in edges if a in best and best[a] + w < best.get(b, math.inf)
+    }:
         best = best | better
     return best
 
@@ -50,7 +52,9 @@ def test_request_batches_restart_with_each_kind(spark, many_partitions):
 def test_components_of_a_long_chain_a_hub_and_pairs(spark):
     ids = random.Random(7).sample(range(-1000, 1000), 700)
     groups = [ids[:400], ids[400:680], *zip(ids[680::2], ids[681::2])]
-    edges = [*pairwise(groups[0]), *((groups[1][0], v) for v in groups[1]), *groups[2:], (5000, 5000)]
+    edges = [
+        *pairwise(groups[0]), *((groups[1][0], v) for v in groups[1]), *groups[2:], (5000, 5000)
+    ]
     found = graphs.connected_components(frame(spark, EDGES, edges * 2), block_edges=90)
     assert_same_rows(found, [(vertex, min(group)) for group in groups for vertex in group])
 
@@ -60,7 +64,9 @@ def test_shortest_distances_across_blocks(spark):
     edges = [(a, a + step, rng.choice([0.0, 1.5, 7.0])) for a in range(150) for step in (1, 4, -3)]
     edges += [(140, v, 0.25) for v in range(200, 330)] + [(210, 20, 0.0), (900, 901, 1.0)]
     origins = frame(spark, "vertex bigint", [(100,), (100,), (901,), (7777,)])
-    found = graphs.shortest_distances(frame(spark, f"{EDGES}, length double", edges), origins, block_edges=120)
+    found = graphs.shortest_distances(
+        frame(spark, f"{EDGES}, length double", edges), origins, block_edges=120
+    )
     best = relax(edges, {100: 0.0, 901: 0.0})
     assert_same_rows(found, {(v, best.get(v)) for edge in edges for v in edge[:2]})
 
@@ -81,30 +87,42 @@ def test_reachable_pairs_through_chains_cycles_and_a_hub(spark):
 def test_count_overlaps(spark, hub_words):
     rng = random.Random(9)
     sets = {
-        set_id: {rng.randrange(300) for _ in range(3)} | {hub for hub in (-1, -2) if rng.random() < 0.4}
+        set_id: {rng.randrange(300) for _ in range(3)} | {
+            hub for hub in (-1, -2) if rng.random() < 0.4
+        }
         for set_id in rng.sample(range(-4000, 4000), 400)
     }
-    memberships = frame(spark, "set_id bigint, item bigint", [(s, i) for s in sets for i in sets[s]])
-    expected = [(s, sum(bool(items & other) for other in sets.values()) - 1) for s, items in sets.items()]
+    memberships = frame(
+        spark, "set_id bigint, item bigint", [(s, i) for s in sets for i in sets[s]]
+    )
+    expected = [
+        (s, sum(bool(items & other) for other in sets.values()) - 1) for s, items in sets.items()
+    ]
     assert_same_rows(count_overlaps(memberships, hub_words), expected)
 
 
 @pytest.fixture
 def town(spark):
-    """Probes and places on whole metres: a third on one spot, a third crowded, a third far apart."""
+    """Probes and places on whole metres: a third on one spot, a third crowded, the rest apart."""
     rng = random.Random(10)
 
     def spot(n):
         return tuple(float(rng.randint(-reach, reach)) for reach in [(0, 12, 9000)[n % 3]] * 2)
 
-    probes, places = [(n, *spot(n)) for n in range(150)], [(n, "ab"[n % 2], *spot(n)) for n in range(600)]
+    probes, places = [(n, *spot(n)) for n in range(150)], [
+        (n, "ab"[n % 2], *spot(n)) for n in range(600)
+    ]
     probe_table = frame(spark, "probe_id bigint, x double, y double", probes)
-    return probes, places, probe_table, frame(spark, "place_id bigint, kind string, x double, y double", places)
+    return probes, places, probe_table, frame(
+        spark, "place_id bigint, kind string, x double, y double", places
+    )
 
 
 def test_nearest_place(town):
     probes, places, probe_table, place_table = town
-    expected = [(n, *min((math.dist(p, q), place) for place, _, *q in places)[::-1]) for n, *p in probes]
+    expected = [
+        (n, *min((math.dist(p, q), place) for place, _, *q in places)[::-1]) for n, *p in probes
+    ]
     assert_same_rows(proximity.nearest_place(probe_table, place_table, fanout=4), expected)
     nowhere = proximity.nearest_place(probe_table, place_table.limit(0))
     assert_same_rows(nowhere, [(n, None, None) for n, *_ in probes])
@@ -126,7 +144,12 @@ def test_points_in_polygons_of_very_different_sizes(spark):
         for scale in (1, 10, 5000)
     }
     shapes |= {0: [], 2: [[shell, hole], [hole[::-1]]]}
-    grid = [(x * scale, y * scale) for scale in (1, 10, 5000) for x in range(-9, 10) for y in range(-9, 10)]
+    grid = [
+        (x * scale, y * scale)
+        for scale in (1, 10, 5000)
+        for x in range(-9, 10)
+        for y in range(-9, 10)
+    ]
     found = containment.points_in_polygons(
         frame(spark, "point_id bigint, x double, y double", [(n, *p) for n, p in enumerate(grid)]),
         frame(spark, f"shape bigint, geometry {MULTI_POLYGON}", shapes.items()),
@@ -143,10 +166,15 @@ def listings(spark, rows):
 def test_price_model_recovers_known_effects_on_held_out_listings(spark):
     rng = random.Random(11)
     homes = [(rng.uniform(20, 200), rng.randint(1, 6), rng.uniform(0, 3000)) for _ in range(600)]
-    priced = [(a, r, d, 4000 * a**0.9 * 1.05**r * (1 + d) ** -0.1 * rng.lognormvariate(0, 0.05)) for a, r, d in homes]
+    priced = [
+        (a, r, d, 4000 * a**0.9 * 1.05**r * (1 + d) ** -0.1 * rng.lognormvariate(0, 0.05))
+        for a, r, d in homes
+    ]
     coefficients = prices.fit(listings(spark, priced[:400]))
     assert list(coefficients.values())[1:] == pytest.approx([0.9, math.log(1.05), -0.1], abs=0.01)
-    scored = prices.predict(listings(spark, priced[400:]).selectExpr("*", "'test' split"), coefficients)
+    scored = prices.predict(
+        listings(spark, priced[400:]).selectExpr("*", "'test' split"), coefficients
+    )
     assert prices.prediction_errors(scored).first().rmse_ln_price < 0.06
 
 

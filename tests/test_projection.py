@@ -35,7 +35,9 @@ def test_known_places_to_metres(spark):
 @pytest.mark.parametrize("hemisphere", ["letter", "lower-case letter", "flag"])
 def test_known_places_to_degrees(spark, hemisphere):
     def named(lat, letter):
-        return {"letter": (letter, None), "flag": ("", lat >= 0)}.get(hemisphere, (letter.lower(), None))
+        return {
+            "letter": (letter, None), "flag": ("", lat >= 0)
+        }.get(hemisphere, (letter.lower(), None))
 
     points = frame(spark, "grid_points", [(0, *p[2:5], *named(p[0], p[5])) for p in PLACES])
     for found, place in zip(plain(projection.unproject(points).select("lat", "lon")), PLACES):
@@ -49,7 +51,9 @@ def test_zones_around_their_exceptions(spark):
         **dict.fromkeys([56, 60, 63.999999], "31V 32V 32V 32V 32V 33V"),
         55.999999: "31U 31U 32U 32U 32U 33U",
     }
-    expected = {(lat, lon): z for lat, row in bands.items() for lon, z in zip(longitudes, row.split())}
+    expected = {
+        (lat, lon): z for lat, row in bands.items() for lon, z in zip(longitudes, row.split())
+    }
     expected |= {(78, 9): "31X", (78, 9.1): "33X", (78, 42): "37X", (78, 42.1): "38X"}
     expected |= {(0, 180): "60N", (-80, -180): "1C", (84.1, 0): None, (0, None): None}
     zoned = projection.with_zones(positions(spark, expected))

@@ -74,8 +74,12 @@ def _check_geometry(row):
     geometry = plain(row["geometry"])
     assert len(geometry) == row.get("n_parts", len(geometry))
     if "geo_area" in row:
-        assert all(ring[0] == ring[-1] and plane.is_valid(ring) for part in geometry for ring in part)
-        assert plane.measures(geometry) == pytest.approx((row["geo_len"], row["geo_area"]), abs=2e-6)
+        assert all(
+            ring[0] == ring[-1] and plane.is_valid(ring) for part in geometry for ring in part
+        )
+        assert plane.measures(geometry) == pytest.approx(
+            (row["geo_len"], row["geo_area"]), abs=2e-6
+        )
     else:
         assert sum(map(plane.length, geometry)) == pytest.approx(row["geo_len"], abs=2e-6)
 
@@ -109,20 +113,28 @@ def decode_wkb(data):
 
 def check_export_points_wkb(result, folder):
     nodes = rows(folder, "map_nodes")
-    assert_same_rows(result, [(node, struct.pack(">BIdd", 0, 1, x, y), 32633) for node, x, y in nodes])
+    assert_same_rows(
+        result, [(node, struct.pack(">BIdd", 0, 1, x, y), 32633) for node, x, y in nodes]
+    )
 
 
 def check_export_layers(result, folder):
     def order(row):
         feature, s = row
-        return [(value is not None, value) for value in (s.layer, *feature, s.role, s.pos, s.node_id)]
+        return [
+            (value is not None, value) for value in (s.layer, *feature, s.role, s.pos, s.node_id)
+        ]
 
-    types = {"points": (1, "Point"), "lines": (5, "MultiLineString"), "polygons": (6, "MultiPolygon")}
+    types = {
+        "points": (1, "Point"), "lines": (5, "MultiLineString"), "polygons": (6, "MultiPolygon")
+    }
     serials, expected = Counter(), sorted(slow_layers.built(folder).layer_rows(), key=order)
     exported = sorted(plain(result), key=lambda row: row[:2])
     for (*row, wkb, srid), (feature, s) in zip(exported, expected, strict=True):
         serials[s.layer] += 1
-        assert row == [s.layer, serials[s.layer], *feature, s.role, types[s.layer][1], not s.vertices]
+        assert row == [
+            s.layer, serials[s.layer], *feature, s.role, types[s.layer][1], not s.vertices
+        ]
         code, geometry = decode_wkb(wkb) if wkb else (1, None)
         assert (code, srid) == (types[s.layer][0], 32633)
         if s.layer == "points":
@@ -134,7 +146,9 @@ def check_export_layers(result, folder):
 
 
 def _check_quantiles(result, groups):
-    assert sorted(row[:3] for row in plain(result)) == sorted((*k, len(v)) for k, v in groups.items())
+    assert sorted(row[:3] for row in plain(result)) == sorted(
+        (*k, len(v)) for k, v in groups.items()
+    )
     for first, second, n, *estimates in plain(result):
         values = sorted(groups[first, second])
         assert all(low <= high for low, high in pairwise(estimates))
@@ -158,16 +172,22 @@ def check_approx_fetch_time_quantiles(result, folder):
 
 
 def check_approx_tag_statistics(result, folder):
-    keys = grouped((tag.tag_key, tag) for tag in rows(folder, "map_tags") if tag.tag_key is not None)
+    keys = grouped(
+        (tag.tag_key, tag) for tag in rows(folder, "map_tags") if tag.tag_key is not None
+    )
     assert sorted(row[:2] for row in plain(result)) == sorted((k, len(v)) for k, v in keys.items())
     for key, _, *estimates in plain(result):
-        exact = [len({tag[:2] for tag in keys[key]}), len({t.tag_value for t in keys[key]} - {None})]
+        exact = [
+            len({tag[:2] for tag in keys[key]}), len({t.tag_value for t in keys[key]} - {None})
+        ]
         assert estimates == pytest.approx(exact, rel=0.05, abs=2)
 
 
 def check_shuffle_frontier(result, folder):
     seeds, hosts, ranks = zip(*sorted(plain(result)))
-    assert list(zip(seeds, hosts)) == sorted(row[::2] for row in slow_crawl.expand_seed_urls(folder))
+    assert list(zip(seeds, hosts)) == sorted(
+        row[::2] for row in slow_crawl.expand_seed_urls(folder)
+    )
     assert sorted(ranks) == list(range(1, len(ranks) + 1))
     assert abs(np.corrcoef(ranks, sorted(ranks))[0, 1]) <= 4 / len(ranks) ** 0.5
 

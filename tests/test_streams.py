@@ -46,7 +46,9 @@ def test_ingest_ends_in_the_tables_of_a_batch_load(spark, feed, awkward_dir):
 
 def test_gaps_follow_the_downloads_also_through_compaction(spark, feed, awkward_dir):
     stored = read_map(spark, awkward_dir)
-    output = feed("map_files", DOWNLOADS, lambda s, out: maps.track_gaps(s, stored, out, compact_after=1))
+    output = feed(
+        "map_files", DOWNLOADS, lambda s, out: maps.track_gaps(s, stored, out, compact_after=1)
+    )
     assert list_releases(spark, output)[-1].label == "batch2"
     assert_same_rows(maps.read_gaps(spark, output), slow.stream_missing_elements(awkward_dir))
     assert_same_map(read_map(spark, output), slow.downloaded(awkward_dir))
@@ -66,7 +68,11 @@ def log_in_batches():
 
 def test_each_listing_is_archived_once(spark, feed, awkward_dir, result_of):
     inputs, earlier = crawl_tables(spark, awkward_dir), listing_files(spark, awkward_dir)
-    output = feed("page_fetches", log_in_batches(), lambda s, out: crawl.archive_new_listings(s, *inputs, out, earlier))
+    output = feed(
+        "page_fetches",
+        log_in_batches(),
+        lambda s, out: crawl.archive_new_listings(s, *inputs, out, earlier),
+    )
     assert_same_rows(read_index(spark, output), result_of("stream_new_listings"))
     records = read_archive(spark, output).select("site", "page_id", "url", "seed_url")
     assert_same_rows(records, read_index(spark, output).drop("fetch_id"))
@@ -80,11 +86,15 @@ def test_each_fetch_is_counted_once(spark, feed, result_of):
 @pytest.mark.parametrize("lateness", [None, "2 days"])
 def test_documents_wait_for_their_partners_across_restarts(spark, feed, lateness):
     def fetch(fetch_id, frame_no, minutes):
-        return fetch_id, "https://www.d.example:8443/x", "rendered", 1, frame_no, "x", None, at(minutes), 1
+        return fetch_id, "https://www.d.example:8443/x", "rendered", 1, frame_no, "x", None, at(
+            minutes
+        ), 1
 
     first = [fetch(1, 0, 7), fetch(2, 1, 7), fetch(3, 1, 1000), fetch(4, 1, 6.99)]
     second = [*first, fetch(5, 1, 17), fetch(6, 1, 17.01), fetch(7, 0, 995), fetch(8, 0, 17)]
     rules = frame(spark, "site_rules", awkward.RULES)
-    output = feed("page_fetches", [first, second], lambda s, out: crawl.pair_frames(s, rules, out, lateness))
+    output = feed(
+        "page_fetches", [first, second], lambda s, out: crawl.pair_frames(s, rules, out, lateness)
+    )
     pairs = crawl.read_frame_pairs(spark, output).select("main_fetch_id", "frame_fetch_id")
     assert_same_rows(pairs, [(1, 2), (1, 5), (7, 3), (8, 5), (8, 6)])

@@ -50,7 +50,7 @@ def decode_references(texts: Column) -> Column:
                 transform(regexp_extract_all(text, r'{reference}', 0), found -> CASE found {named}
                     ELSE try_cast(conv(
                         regexp_extract(found, r'^&#[xX]?0*(\p{{XDigit}}{{1,7}});?$'),
-                        IF(found ILIKE '&#x%', 16, 10), 10) AS int) END),
+                        IF(found RLIKE '[xX]', 16, 10), 10) AS int) END),
                 code -> CASE
                     WHEN code BETWEEN 128 AND 159
                         THEN substr('{_WINDOWS_CHARACTERS}', code - 127, 1)

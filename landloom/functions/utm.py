@@ -54,11 +54,13 @@ def grid_problem(strict: bool = True) -> Column:
     Without ``strict``, easting and northing may lie outside their zone.
     """
     lettered = "coalesce(zone_letter, '') != ''"
+    easting = "easting >= 1e5 AND easting < 1e6" if strict else "abs(easting) < double('inf')"
+    northing = "northing BETWEEN 0 AND 1e7" if strict else "abs(northing) < double('inf')"
     return _first_failure(
         {
             "hemisphere": f"({lettered}) = (northern IS NULL)",
-            "easting": "easting >= 1e5 AND easting < 1e6" if strict else "easting * 0 = 0",
-            "northing": "northing BETWEEN 0 AND 1e7" if strict else "northing * 0 = 0",
+            "easting": easting,
+            "northing": northing,
             "zone_number": "zone_number BETWEEN 1 AND 60",
             "zone_letter": rf"NOT {lettered} OR zone_letter RLIKE r'(?i)\A[{BAND_LETTERS}]\z'",
         }

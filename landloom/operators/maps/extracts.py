@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landloom.functions.geometry import touches_box
@@ -55,43 +55,50 @@ def children_of(source: DataFrame, owners: DataFrame) -> DataFrame:
     return members.where("osm_element != 'relation'").unionByName(nodes)
 
 
-def select_in_box(source: DataFrame, filters: Sequence[TagFilter], box: Box) -> DataFrame:
-    """``tag_filter`` and element, for each element that matches a filter and reaches into ``box``.
-
-    A way does so with a node or a segment, and a relation with a direct node or way member.
-    """
-
-    def label(wanted: TagFilter):
-        if wanted.value is None:
-            return F.when(F.array_contains("tags.k", wanted.key), str(wanted))
-        tag = F.struct(F.lit(wanted.key).alias("k"), F.lit(wanted.value).alias("v"))
-        return F.when(F.array_contains("tags", tag), str(wanted))
+def _matches(wanted: TagFilter) -> Column:
+    if wanted.value is None:
+        return F.array_contains("tags.k", wanted.key)
+    tag = F.struct(F.lit(wanted.key).alias("k"), F.lit(wanted.value).alias("v"))
+    return F.array_contains("tags", tag)
 
-    labels = F.array_compact(F.array(*map(label, filters)).cast("array<string>"))
-    tagged = source.withColumn("tag_filter", F.explode(labels))
-    whole = "struct(tag_filter, osm_element, osm_id) AS whole"
-    parts = tagged.selectExpr(*ELEMENT, whole).union(_listed(tagged, "relation", whole))
-    parts = materialize(parts.where("osm_element != 'relation'").distinct(), "parts")
 
-    nodes = of_kind(source, "node").selectExpr(*ELEMENT, "struct(lon AS x, lat AS y) AS position")
-    ways = of_kind(source, "way").join(parts, ELEMENT, "left_semi").dropDuplicates(ELEMENT)
-    way_nodes, n_way_nodes = materialize_and_measure(way_node_rows(ways), "vertices", "count(*)")
-    placed = nodes.where("abs(position.x) + abs(position.y) < double('inf')")
-    positions = placed.selectExpr("osm_id AS node_id", "position")
+def _ways_touching(source: DataFrame, candidates: DataFrame, box: Box) -> DataFrame:
+    """The ways among ``candidates`` that touch the box, leaving out nodes without a position."""
+    ways = of_kind(source, "way").join(candidates, ELEMENT, "left_semi")
+    way_nodes = way_node_rows(ways.select(*ELEMENT, "refs").distinct())
+    way_nodes, n_way_nodes = materialize_and_measure(way_nodes, "vertices", "count(*)")
+    positions = (
+        of_kind(source, "node")
+        .where("abs(lat) + abs(lon) < double('inf')")
+        .selectExpr("osm_id AS node_id", "struct(lon AS x, lat AS y) AS position")
+    )
     positions = prefilter(positions, way_nodes, n_way_nodes, "node_id").distinct()
-    ways_inside = (
+    return (
         way_nodes.join(positions, "node_id")
         .groupBy("way_id")
         .agg(F.expr("sort_array(collect_list(struct(pos, position))).position AS line"))
         .where(touches_box("line", box))
         .selectExpr("'way' AS osm_element", "way_id AS osm_id")
     )
-    nodes_inside = nodes.where(
-        F.col("position.x").between(box.left, box.right)
-        & F.col("position.y").between(box.bottom, box.top)
-    )
-    inside = nodes_inside.select(ELEMENT).join(parts, ELEMENT, "left_semi").distinct()
-    return parts.join(inside.union(ways_inside), ELEMENT, "left_semi").select("whole.*").distinct()
+
+
+def select_in_box(source: DataFrame, filters: Sequence[TagFilter], box: Box) -> DataFrame:
+    """``tag_filter`` and element, for each element that matches a filter and reaches into ``box``.
+
+    A way does so with a node or a segment, and a relation with a direct node or way member.
+    """
+    labels = F.array([F.when(_matches(wanted), str(wanted)) for wanted in filters])
+    matching = F.array_compact(labels.cast("array<string>"))
+    tagged = source.withColumn("tag_filter", F.explode(matching))
+    # A node or a way is its own only part; a relation's parts are its members.
+    whole = "struct(tag_filter, osm_element, osm_id) AS whole"
+    parts = tagged.selectExpr(*ELEMENT, whole).union(_listed(tagged, "relation", whole))
+    parts = materialize(parts.where("osm_element != 'relation'").distinct(), "parts")
+
+    in_box = F.col("lon").between(box.left, box.right) & F.col("lat").between(box.bottom, box.top)
+    nodes = of_kind(source, "node").where(in_box).join(parts, ELEMENT, "left_semi")
+    inside = nodes.select(ELEMENT).distinct().union(_ways_touching(source, parts, box))
+    return parts.join(inside, ELEMENT, "left_semi").select("whole.*").distinct()
 
 
 def _parents_of(source: DataFrame, selected: DataFrame) -> DataFrame:

@@ -60,6 +60,7 @@ def touched_by(before: MapTables, replaced: DataFrame, new_rows: MapTables) -> D
 def request_batches(gaps: DataFrame, size: int = IDS_PER_REQUEST) -> DataFrame:
     """Cut each kind's ids, ascending, into batches; ``done`` counts them up to ``total``."""
     numbered, _ = number_rows(gaps.select(ELEMENT), ELEMENT, "serial")
+    # At most three rows, one per kind.
     per_kind = numbered.groupBy("osm_element").agg(
         F.min("serial").alias("first"), F.expr("count(*) AS total")
     )

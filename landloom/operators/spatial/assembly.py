@@ -24,7 +24,11 @@ _SAME_AREA = 1e-9
 
 
 class _Lines(NamedTuple):
-    """The lines of a batch, end to end. Step ``2 i`` runs along line i, step ``2 i + 1`` back."""
+    """The lines of a batch, end to end.
+
+    Step ``2 * i`` runs along line i and step ``2 * i + 1`` back, so ``step ^ 1`` is the reverse
+    of a step. A walk is a list of steps.
+    """
 
     points: np.ndarray
     sizes: np.ndarray
@@ -68,6 +72,12 @@ class _Lines(NamedTuple):
         sizes = np.add.reduceat(taken, np.flatnonzero(is_first))
         return _Lines(points, sizes, self.row[steps[is_first] // 2])
 
+    def signed_areas(self) -> np.ndarray:
+        """The area of each closed line, positive if it runs anticlockwise."""
+        firsts = self.step_starts()[::2]
+        local = self.points - np.repeat(self.points[firsts], self.sizes)
+        return np.add.reduceat((local.conj() * np.roll(local, -1)).imag, firsts) / 2
+
     def only(self, keep: np.ndarray) -> _Lines:
         return _Lines(self.points[np.repeat(keep, self.sizes)], self.sizes[keep], self.row[keep])
 
@@ -119,6 +129,7 @@ def _loops(lines: _Lines, first_steps: range) -> Iterator[list[int]]:
     """Walks around the face to the left of each first step, cut into loops where they touch."""
     junction = lines.junctions()
     fan = _anticlockwise(lines, junction)
+    # To keep a face on the left, leave each junction by the next step clockwise of the way back.
     opens_fan = np.diff(junction[fan], prepend=-1) != 0
     clockwise = np.empty_like(fan)
     clockwise[fan] = fan[np.arange(len(fan)) - 1 + opens_fan * np.bincount(junction)[junction[fan]]]
@@ -144,6 +155,25 @@ def _are_valid(rings: _Lines) -> np.ndarray:
     return ~invalid
 
 
+def _holes_within_shells(rings: _Lines, area: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs in which a larger shell winds around the inner side of each piece of a hole."""
+    count = len(area)
+    top = np.maximum.reduceat(rings.points.imag, rings.step_starts()[::2])
+    pieces = rings.segments().split()
+    pairs, windings = [np.empty(0, np.int64)], [np.empty(0)]
+    for piece, other, on_it in pieces.beneath():
+        hole, shell = pieces.line[piece], pieces.line[other]
+        is_larger = area[shell] > -area[hole] * (1 + _SAME_AREA)
+        # A clockwise ring has its inside above the pieces that head west.
+        is_below_inside = ~on_it | (pieces.heading[piece] < 0)
+        counts = (area[hole] < 0) & is_larger & (top[shell] >= top[hole]) & is_below_inside
+        pairs.append(hole[counts] * count + shell[counts])
+        windings.append(pieces.heading[other[counts]])
+    pair, which = np.unique(np.concatenate(pairs), return_inverse=True)
+    pieces_inside = np.bincount(which, np.concatenate(windings))
+    return np.divmod(pair[pieces_inside == np.bincount(pieces.line)[pair // count]], count)
+
+
 @F.arrow_udf(BooleanType())
 def is_valid_ring(rings: pa.Array) -> pa.Array:
     """Whether a closed line without repeated neighbours neither crosses nor touches itself."""
@@ -177,6 +207,7 @@ def difference_rings(kept_rings: pa.Array, removed_rings: pa.Array) -> pa.Array:
     kept, removed = _Lines.read_rows(kept_rings), _Lines.read_rows(removed_rings)
     pieces = _Lines(*map(np.concatenate, zip(kept, removed))).segments().split()
     origin = (pieces.line >= len(kept.sizes)).astype(int)
+    # How often the kept (0) and the removed (1) rings wind around either side of each piece.
     below, above = np.zeros((2, 2, len(origin)), np.int64)
     for piece, other, on_it in pieces.beneath():
         np.add.at(above, (origin[other], piece), pieces.heading[other])
@@ -196,29 +227,13 @@ def nest_rings(rows: pa.Array) -> pa.Array:
     A clockwise ring is a hole of the smallest larger shell that holds all of it, if there is one.
     """
     rings = _Lines.read_rows(rows)
-    count, firsts = len(rings.sizes), rings.step_starts()[::2]
-    local = rings.points - np.repeat(rings.points[firsts], rings.sizes)
-    area = np.add.reduceat((local.conj() * np.roll(local, -1)).imag, firsts)
-    top = np.maximum.reduceat(rings.points.imag, firsts)
-
-    # A hole lies within a shell if the shell winds around the inner side of all its pieces.
-    pieces = rings.segments().split()
-    pairs, turns = [np.empty(0, np.int64)], [np.empty(0)]
-    for piece, other, on_it in pieces.beneath():
-        hole, shell = pieces.line[piece], pieces.line[other]
-        is_larger = area[shell] > -area[hole] * (1 + _SAME_AREA)
-        fits = (area[hole] < 0) & is_larger & (top[shell] >= top[hole])
-        fits &= ~on_it | (pieces.heading[piece] < 0)
-        pairs.append(hole[fits] * count + shell[fits])
-        turns.append(pieces.heading[other[fits]])
-    pair, which = np.unique(np.concatenate(pairs), return_inverse=True)
-    inside = np.bincount(which, np.concatenate(turns)) == np.bincount(pieces.line)[pair // count]
-    hole, shell = np.divmod(pair[inside], count)
+    area = rings.signed_areas()
+    hole, shell = _holes_within_shells(rings, area)
     smallest_first = np.argsort(area[shell], kind="stable")
-    hole, best = np.unique(hole[smallest_first], return_index=True)
+    holes, smallest = np.unique(hole[smallest_first], return_index=True)
 
     shells = np.flatnonzero(area > 0)
-    owner = np.r_[shells, shell[smallest_first][best]]
-    members = rows.flatten().take(np.r_[shells, hole][np.argsort(owner, kind="stable")])
-    polygons = _lists(members, np.bincount(owner, minlength=count)[shells])
+    owner = np.r_[shells, shell[smallest_first][smallest]]
+    by_polygon = rows.flatten().take(np.r_[shells, holes][np.argsort(owner, kind="stable")])
+    polygons = _lists(by_polygon, np.bincount(owner, minlength=len(area))[shells])
     return _lists(polygons, np.bincount(rings.row[shells], minlength=len(rows)))

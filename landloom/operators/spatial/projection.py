@@ -119,7 +119,7 @@ def unproject(grid_points: DataFrame) -> DataFrame:
     )
     from_equator = f"northing - IF(is_northern, 0, {FALSE_NORTHING_SOUTH})"
     radius_ratio = f"(1 - {E2}d * sin(_phi) * sin(_phi)) / {1 - E2!r}d"
-    hemisphere = F.expr("coalesce(upper(nullif(zone_letter, '')) >= 'N', northern)")
+    hemisphere = F.expr("coalesce(nullif(zone_letter, '') RLIKE '[N-Xn-x]', northern)")
     return _derive(
         grid_points.withColumn("is_northern", hemisphere),
         {"_mu": F.expr(f"({from_equator}) / {SCALE * RADIUS * _ARC_PER_RADIAN!r}d")},

@@ -56,7 +56,7 @@ def backfill_map(
     if not until_complete:
         found = found.where("is_gap OR in_source")
     placeable, rejected = split_placeable(found.where("in_source"))
-    merged = merging.merge_elements(merging.without_repeats(tables), placeable, zone)
+    merged = merging.merge_elements(tables, placeable, zone)
     elements = mark_loaded(describe(found, zone).drop(*CONTENT), tables, "was_loaded")
     reports = {
         "elements": elements,

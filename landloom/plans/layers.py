@@ -12,7 +12,7 @@ from landloom.operators.maps.gaps import missing_elements
 from landloom.operators.maps.merging import merge_elements
 from landloom.plans import loading
 from landloom.runtime import concurrently, materialize, tidying_up
-from landloom.sources.layers import read_layers, write_layers
+from landloom.sources.layers import arranged, read_layers, write_layers
 from landloom.sources.releases import Release, publish
 from landloom.sources.tables import read_map
 
@@ -26,7 +26,7 @@ def build_layers(
     legacy: bool = False,
 ) -> Release:
     """Build the three layers from base tables whose coordinates are in ``zone``."""
-    return write_layers(output, layers.build_layers(tables, catalog, legacy), zone)
+    return write_layers(output, arranged(layers.build_layers(tables, catalog, legacy)), zone)
 
 
 @tidying_up()
@@ -44,7 +44,7 @@ def files_to_layers(
         lambda: loading.load_map(documents, f"{output}/map", zone),
     )
     tables = read_map(spark, f"{output}/map")
-    built = layers.build_layers(tables, stored_catalog.read("map_catalog"))
+    built = arranged(layers.build_layers(tables, stored_catalog.read("map_catalog")))
     return write_layers(f"{output}/layers", built, zone, {"gaps": missing_elements(tables)})
 
 
@@ -58,8 +58,8 @@ def refresh_layers(
 ) -> Release:
     """Bring the layers in the output folder up to date with new downloads.
 
-    Only affected features are built anew; ``changes`` lists them. The base tables may be those
-    from before or after the same downloads were merged.
+    Only affected features are built anew; ``changes`` lists them. The other rows are copied without
+    a shuffle. The base tables may be those from before or after the same downloads were merged.
     """
     spark = documents.sparkSession
     current = materialize(loading.take_in(documents)[0], "current")

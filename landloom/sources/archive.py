@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landloom.functions.times import format_day_first, parse_day_first
@@ -41,21 +41,25 @@ def read_listing_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _parse_wrapped(text: Column, fields: str) -> Column:
+    schema = f"records array<struct<{fields}>>, complete boolean, unreadable string"
+    return F.from_json(text, schema, _STRICT_JSON)
+
+
 def parse_listing_files(files: DataFrame) -> DataFrame:
     """One typed row per file; ``status`` is ``corrupt`` unless it holds one whole JSON object."""
     # Spark stops reading at the end of the first value. Inside a wrapper, anything that follows
     # the record has to be read too, and shows.
-    wrapped = F.from_json(
-        F.concat(F.lit('{"records": ['), "body", F.lit('], "complete": true}')),
-        f"records array<struct<{_RECORD_SCHEMA}>>, complete boolean, unreadable string",
-        _STRICT_JSON,
-    )
-    is_whole = "complete AND unreadable IS NULL AND size(records) = 1"
+    wrapped = F.concat(F.lit('{"records": ['), "body", F.lit('], "complete": true}'))
+    typed = _parse_wrapped(wrapped, _RECORD_SCHEMA)
+    # Spark reports a mistyped field like broken JSON. Reading those few again tells them apart.
+    untyped = _parse_wrapped(F.col("typed.unreadable"), "html string")
+    parsed = spread(files).select("file_name", typed.alias("typed")).withColumn("untyped", untyped)
+    is_whole = "typed.complete AND size(typed.records) = 1 AND untyped.unreadable IS NULL"
     name = r"r'(?s)(.*)_(.*)\.json'"
     return (
-        computed_once(spread(files).select("file_name", wrapped.alias("wrapper")))
-        .select("file_name", "wrapper.*")
-        .selectExpr("file_name", f"IF({is_whole}, records[0], NULL) AS record")
+        computed_once(parsed)
+        .selectExpr("file_name", f"IF({is_whole}, typed.records[0], NULL) AS record")
         .selectExpr(
             "file_name",
             f"regexp_extract(file_name, {name}, 1) AS site",

@@ -21,20 +21,27 @@ def _with_measures_as(rows: DataFrame, data_type: str) -> DataFrame:
     return rows.withColumns({name: F.expr(f"try_cast({name} AS {data_type})") for name in measures})
 
 
-def write_layers(
-    folder: str, layers: Layers, zone: int, reports: Mapping[str, DataFrame] | None = None
-) -> Release:
-    """Publish the three layers, replacing those in ``folder``.
+def arranged(layers: Layers) -> Layers:
+    """Bring the rows into the order in which they are best stored.
 
     Common keys are split over many files and rare ones gathered into few. Within a file, rows
     follow a Z-order curve, so that the statistics of their boxes serve as a spatial index.
     """
-    stored = {
-        name: _with_measures_as(rows, MEASURE)
-        .withColumns({"srid": F.lit(zone_srid(zone)), "z": z_order("min_x", "min_y")})
+    return Layers._make(
+        rows.withColumn("z", z_order("min_x", "min_y"))
         .hint("rebalance", "tag_key")
         .sortWithinPartitions("tag_key", "z")
         .drop("z")
+        for rows in layers
+    )
+
+
+def write_layers(
+    folder: str, layers: Layers, zone: int, reports: Mapping[str, DataFrame] | None = None
+) -> Release:
+    """Publish the three layers, replacing those in ``folder``."""
+    stored = {
+        name: _with_measures_as(rows, MEASURE).withColumn("srid", F.lit(zone_srid(zone)))
         for name, rows in layers._asdict().items()
     }
     return publish(folder, {**stored, **(reports or {})}, dict.fromkeys(stored, _BY_KEY))

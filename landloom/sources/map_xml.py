@@ -51,7 +51,7 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """Read ``file_id, fetched_at, xml`` from a folder of XML files or from a Parquet table.
 
     A file named like ``17.xml`` has that number as its id; any other gets a hash of its path.
-    Its modification time is the time of the download.
+    Its modification time, in UTC, is the time of the download.
     """
     if is_table(path):
         return read_parquet(spark, path, "map_files")
@@ -71,7 +71,8 @@ def _as_documents(files: DataFrame) -> DataFrame:
     return files.selectExpr(
         r"""coalesce(try_cast(regexp_extract(path, r'/(\d+)\.\w+$') AS bigint), xxhash64(path))
             AS file_id""",
-        "CAST(modificationTime AS timestamp_ntz) AS fetched_at",
+        """timestamp_ntz'1970-01-01' + unix_millis(modificationTime) * INTERVAL '0.001' SECOND
+            AS fetched_at""",
         "content AS xml",
     )
 

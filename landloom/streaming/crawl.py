@@ -16,7 +16,7 @@ from landloom.operators.crawl.seeds import expand_templates
 from landloom.runtime import materialize
 from landloom.sources.archive import append_listings, archived_names
 from landloom.sources.releases import latest_release, publish
-from landloom.streaming.running import cached, release_per_batch, start
+from landloom.streaming.running import release_per_batch, start
 
 FRAME_WAIT_MINUTES = 10
 
@@ -55,8 +55,8 @@ def archive_new_listings(
             .join(archived_names(spark, output), "file_name", "left_anti")
             .select("site", "page_id", "first.*")
         )
-        with cached(first_copies) as new:
-            append_listings(output, new, new, label=label)
+        new = materialize(first_copies, "new-listings")
+        append_listings(output, new, new, label=label)
 
     return start(release_per_batch(passing, output, archive), output, interval)
 

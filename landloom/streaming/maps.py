@@ -7,24 +7,28 @@ version. After ``compact_after`` patches they are folded into a whole map again,
 
 from __future__ import annotations
 
-import contextlib
-from collections.abc import Iterator
+import functools
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from landloom.model import DEFAULT_ZONE, ELEMENT, MapTables
-from landloom.operators.maps import gaps, versions
+from landloom.operators.maps import gaps
 from landloom.operators.maps.elements import to_base_tables
-from landloom.sources.map_xml import parse_documents
+from landloom.operators.maps.versions import VERSION, newer_than
+from landloom.plans.loading import take_in
+from landloom.runtime import materialize
 from landloom.sources.releases import latest_release, list_releases, publish
 from landloom.sources.schemas import VERSIONS
 from landloom.sources.tables import PATCH, map_releases, read_map
-from landloom.streaming.running import cached, release_per_batch, start
+from landloom.streaming.running import release_per_batch, start
 
 COMPACT_AFTER = 8
 
+_GAPS = "osm_element string, osm_id bigint, n_ways bigint, n_relations bigint, is_new boolean"
+
 
 class Ingested(NamedTuple):
     """Base-table rows, and for each of their elements the occurrence they come from."""
@@ -33,6 +37,7 @@ class Ingested(NamedTuple):
     versions: DataFrame
 
     def over(self, older: MapTables) -> MapTables:
+        """The ``older`` tables with these elements in place of their own."""
         return older.replacing(self.versions, self.tables)
 
 
@@ -41,40 +46,34 @@ def read_ingested(spark: SparkSession, output: str) -> Ingested | None:
     parts = [release.read("versions", VERSIONS) for release in map_releases(spark, output)]
     if not parts:
         return None
-    current = parts[0]
-    for newer in parts[1:]:
-        current = _superseding(current, newer)
-    return Ingested(read_map(spark, output), current)
+    return Ingested(read_map(spark, output), functools.reduce(_superseding, parts))
 
 
 def _superseding(older: DataFrame, newer: DataFrame) -> DataFrame:
     return older.join(newer, ELEMENT, "left_anti").unionByName(newer)
 
 
-class _Batch(NamedTuple):
-    before: Ingested | None
-    patch: Ingested
-    quarantine: DataFrame
+class _Batch:
+    """The ``patch`` that some arrived downloads make to what was ingested ``before``."""
+
+    def __init__(self, documents: DataFrame, output: str, zone: int) -> None:
+        self.spark, self.output = documents.sparkSession, output
+        self.before = read_ingested(self.spark, output)
+        latest, self.quarantine = take_in(documents)
+        if self.before:
+            latest = newer_than(latest, self.before.versions)
+        new = materialize(latest, "arrived")
+        self.patch = Ingested(to_base_tables(new, zone), new.select(*ELEMENT, *VERSION))
 
-    def publish(self, output: str, label: str, compact_after: int, **reports: DataFrame) -> None:
-        tables, seen = self.patch
-        if len(map_releases(seen.sparkSession, output)) > compact_after:
+    def publish(self, label: str, compact_after: int, reports: Mapping[str, DataFrame]) -> None:
+        tables, versions = self.patch
+        if len(map_releases(self.spark, self.output)) > compact_after:
             tables = self.patch.over(self.before.tables)
-            seen = _superseding(self.before.versions, seen)
+            versions = _superseding(self.before.versions, versions)
         elif self.before:
             label += PATCH
-        rest = {"versions": seen, "quarantine": self.quarantine, **reports}
-        publish(output, {**tables.by_name(), **rest}, label=label)
-
-
-@contextlib.contextmanager
-def _taking_in(documents: DataFrame, output: str, zone: int) -> Iterator[_Batch]:
-    before = read_ingested(documents.sparkSession, output)
-    with cached(versions.with_reason(parse_documents(documents))) as judged:
-        latest = versions.latest_versions(versions.usable(judged))
-        with cached(versions.newer_than(latest, before.versions) if before else latest) as new:
-            patch = Ingested(to_base_tables(new, zone), new.select(*ELEMENT, *versions.VERSION))
-            yield _Batch(before, patch, versions.quarantined(judged))
+        others = {"versions": versions, "quarantine": self.quarantine, **reports}
+        publish(self.output, {**tables.by_name(), **others}, label=label)
 
 
 def ingest_map(
@@ -87,8 +86,7 @@ def ingest_map(
     """Fold arriving downloads into base tables; a late file never overwrites a newer version."""
 
     def ingest(arrived: DataFrame, label: str) -> None:
-        with _taking_in(arrived, output, zone) as batch:
-            batch.publish(output, label, compact_after)
+        _Batch(arrived, output, zone).publish(label, compact_after, {})
 
     return start(release_per_batch(document_stream, output, ingest), output, interval)
 
@@ -101,29 +99,30 @@ def track_gaps(
     compact_after: int = COMPACT_AFTER,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Keep the gaps of a stored map up to date while downloads arrive; see :func:`read_gaps`.
+    """Keep the gaps of a stored map up to date while downloads arrive.
 
-    The stored tables are only read, and must stay as they are for the life of the output folder.
+    A batch rechecks only the elements that it touches. The stored tables are just read, and must
+    stay as they are for the life of the output folder.
     """
     spark, initial = document_stream.sparkSession, f"{output}/initial"
     if not list_releases(spark, initial):
         publish(initial, {"gaps": gaps.missing_elements(tables).selectExpr("*", "false AS is_new")})
-    old_gaps = latest_release(spark, initial).read("gaps").select(*ELEMENT, "is_new")
+    old_gaps = read_gaps(spark, initial).select(*ELEMENT, "is_new")
 
     def update(arrived: DataFrame, label: str) -> None:
-        with _taking_in(arrived, output, zone) as batch:
-            before = batch.before.over(tables) if batch.before else tables
-            new_rows, replaced = batch.patch
-            with cached(gaps.touched_by(before, replaced, new_rows)) as touched:
-                rechecked = gaps.missing_elements(batch.patch.over(before), among=touched)
-                marked = rechecked.join(old_gaps, ELEMENT, "left").fillna(True, ["is_new"])
-                untouched = read_gaps(spark, output).join(touched, ELEMENT, "left_anti")
-                batch.publish(output, label, compact_after, gaps=marked.unionByName(untouched))
+        batch = _Batch(arrived, output, zone)
+        before = batch.before.over(tables) if batch.before else tables
+        new_rows, replaced = batch.patch
+        touched = materialize(gaps.touched_by(before, replaced, new_rows), "touched")
+        rechecked = gaps.missing_elements(batch.patch.over(before), among=touched)
+        marked = rechecked.join(old_gaps, ELEMENT, "left").fillna(True, ["is_new"])
+        untouched = read_gaps(spark, output).join(touched, ELEMENT, "left_anti")
+        batch.publish(label, compact_after, {"gaps": marked.unionByName(untouched)})
 
     return start(release_per_batch(document_stream, output, update), output, interval)
 
 
 def read_gaps(spark: SparkSession, output: str) -> DataFrame:
-    """The open gaps; ``is_new`` marks those that the stored tables did not have."""
+    """The open gaps of :func:`track_gaps`; ``is_new`` marks those the stored map did not have."""
     releases = list_releases(spark, output) or [latest_release(spark, f"{output}/initial")]
-    return releases[-1].read("gaps")
+    return releases[-1].read("gaps", _GAPS)

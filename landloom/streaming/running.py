@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from landloom.runtime import tidying_up
 from landloom.sources.releases import list_releases
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
@@ -27,6 +28,7 @@ def release_per_batch(
     Spark repeats the last batch after a stop. If its release is complete already, it is skipped.
     """
 
+    @tidying_up()
     def handle(batch: DataFrame, batch_id: int) -> None:
         label = f"batch{batch_id}"
         done = list_releases(batch.sparkSession, output)
@@ -39,16 +41,6 @@ def release_per_batch(
     return rows.writeStream.foreachBatch(handle)
 
 
-@contextlib.contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute ``rows`` once for the length of a batch; scratch tables would pile up in a stream."""
-    rows.persist().count()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 @contextlib.contextmanager
 def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
     """Give streams first started in this block ``count`` state stores, which they keep for life."""

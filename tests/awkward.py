@@ -97,7 +97,7 @@ FIRST_DOWNLOAD = """<?xml version='1.0' encoding='UTF-8'?><osm version="0.6">
     <member type="node" ref="2" role="stop"/><member type="way" ref="4"/><tag k="route" v="bus"/>
   </relation>
   <relation id="2"><member type="area" ref="1"/></relation>
-  <relation id="3"><member ref="1"/></relation>
+  <relation id="3"><member ref="1"/><member type="way" ref="1.0" role="a"/><member/></relation>
 </osm>"""
 MAP_FILES = [
     (1, at(10), FIRST_DOWNLOAD),
@@ -280,6 +280,7 @@ def listing_files():
         record(["<p>"])[:-9], record([]), record(["<p>🏡</p>", "frame"], "2024-03-01T10:00:00")
     ]
     bodies += [record([table(header, "2,5|on request| 80\xa0|95|1e1")], "30.02.2024 10:00:00")]
+    bodies += [record("no list"), record({"a": [1]}), r'{"html": ["\u00"]}', '{"url": "\n"}']
     for n in range(12):
         lat, lon = to_degrees(EAST + 70 * n, NORTH + 9 * n**3, 33, True)
         cells = f"{1 + n % 3}|{n * 900 + n % 4 * 77}|{40 + n * n}|{lat:.7f}|{lon:.7f}"

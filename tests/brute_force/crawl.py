@@ -293,7 +293,9 @@ def _json_object(body):
         record = json.loads(body or "")
     except ValueError:
         return None
-    return record if isinstance(record, dict) else None
+    if not isinstance(record, dict):
+        return None
+    return record if isinstance(record.get("html"), list) else record | {"html": None}
 
 
 def _saved_at(record):

@@ -8,6 +8,7 @@ from landloom.functions import utm
 from landloom.operators.spatial import projection
 from tests.support import frame, plain
 
+# Latitude, longitude, easting, northing, zone and band of well-known places.
 PLACES = [
     (50.77535, 6.08389, 294409, 5628898, 32, "U"),
     (40.71435, -74.00597, 583960, 4507523, 18, "T"),

@@ -32,7 +32,7 @@ def _over_segments(line: str, term: str) -> str:
 
 
 def _length(line: str) -> str:
-    return _over_segments(line, "hypot(v[i].x - v[i - 1].x, v[i].y - v[i - 1].y)")
+    return _over_segments(line, "sqrt(pow(v[i].x - v[i - 1].x, 2) + pow(v[i].y - v[i - 1].y, 2))")
 
 
 def _signed_area(ring: str) -> str:
@@ -45,6 +45,11 @@ def line_length(line: str) -> Column:
     return F.expr(_length(line))
 
 
+def signed_area(ring: str) -> Column:
+    """The unrounded area of one ring, positive if it runs anticlockwise."""
+    return F.expr(_signed_area(ring))
+
+
 def length(lines: str) -> Column:
     """The length of a list of lines."""
     return rounded(F.expr(_total(lines, "part", _length("part"))))

@@ -2,39 +2,63 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landloom.functions import html, urls
-from landloom.runtime import materialize_and_measure, prefilter, spread
+from landloom.functions.text import trim_document
+from landloom.operators.crawl.pages import document_size
+from landloom.operators.crawl.seeds import expand_templates
+from landloom.runtime import mark_wanted, materialize_and_measure, spread
 
 # With this flag, a dot in a pattern stops at line feeds only, as in most other regex dialects.
 _PATTERN = "'(?d)' || link_pattern"
 
 
-def visit_seeds(seeds: DataFrame, rules: DataFrame, fetches: DataFrame) -> DataFrame:
+class Digest(NamedTuple):
+    """The ``seeds`` of a crawl, and its fetch ``log`` with the documents reduced to facts."""
+
+    seeds: DataFrame
+    log: DataFrame
+
+
+def digest_crawl(
+    templates: DataFrame, rules: DataFrame, fetches: DataFrame, enough: int | None = None
+) -> Digest:
+    """Read each document once, where it lies, for all that is needed to judge the crawl.
+
+    ``document`` is its ``pages.document_size``, and a seed's ``hrefs`` are its listing links.
+    """
+    seeds, n_seeds = materialize_and_measure(expand_templates(templates), "seeds", "count(*)")
+    marked = mark_wanted(fetches, seeds.selectExpr("seed_url AS url"), n_seeds, "url")
+    facts = {
+        "host": urls.url_host("url"),
+        "failed": F.expr("html IS NULL"),
+        "document": document_size(trim_document("html"), enough),
+        "hrefs": html.hyperlinks(F.expr("IF(may_be_wanted AND frame_no = 0, html, NULL)")),
+    }
+    matching = F.expr(f"filter(array_distinct(hrefs), href -> regexp_like(href, {_PATTERN}))")
+    log = (
+        spread(marked, fetches)
+        .withColumns(facts)
+        .join(rules.select("host", "link_pattern"), "host", "left")
+        .withColumn("hrefs", matching)
+        .drop("html", "error", "host", "link_pattern")
+    )
+    return Digest(seeds, log)
+
+
+def visit_seeds(digest: Digest, rules: DataFrame) -> DataFrame:
     """One row per seed, with its host's rule and what its fetches came to.
 
     ``hrefs`` are the distinct listing links of the last plain try or, only if that shows none, of
     the last rendered one; ``found_via`` says which. ``state`` is ``no_rule``, ``pending``,
     ``done``, ``needs_render``, ``failed`` or ``no_links``.
     """
-    seeds, n_seeds = materialize_and_measure(seeds, "seeds", "count(*)")
-    listing_links = F.expr(f"filter(array_distinct(hrefs), href -> regexp_like(href, {_PATTERN}))")
-    tries = (
-        prefilter(spread(fetches).withColumnRenamed("url", "seed_url"), seeds, n_seeds, "seed_url")
-        .withColumns(
-            {
-                "host": urls.url_host("seed_url"),
-                "failed": F.expr("html IS NULL"),
-                "hrefs": html.hyperlinks(F.expr("IF(frame_no = 0, html, NULL)")),
-            }
-        )
-        .join(rules.select("host", "link_pattern"), "host", "left")
-        .withColumn("hrefs", listing_links)
-        .drop("html", "error", "host", "link_pattern")
-        .distinct()
-    )
+    seeds, log = digest
+    tries = log.where("may_be_wanted").drop("document").distinct()
     last_tries = (
         F.expr(
             f"""max_by(struct(failed, hrefs), struct(attempt, fetch_id))
@@ -42,7 +66,7 @@ def visit_seeds(seeds: DataFrame, rules: DataFrame, fetches: DataFrame) -> DataF
         )
         for method in ("plain", "rendered")
     )
-    per_seed = tries.groupBy("seed_url").agg(
+    per_seed = tries.groupBy(F.expr("url AS seed_url")).agg(
         *last_tries,
         F.expr("count_if(frame_no = 0) AS tries"),
         F.sum("elapsed_s").alias("seed_elapsed_s"),
@@ -87,6 +111,11 @@ def listing_links(visits: DataFrame) -> DataFrame:
     )
 
 
+def find_links(templates: DataFrame, rules: DataFrame, fetches: DataFrame) -> DataFrame:
+    """The :func:`listing_links` of a crawl, looking at its result pages only."""
+    return listing_links(visit_seeds(digest_crawl(templates, rules, fetches), rules))
+
+
 def id_collisions(links: DataFrame) -> DataFrame:
     """The listings that several URLs lead to, of which the archive keeps only one page."""
     # URLs and seeds go into rows of their own, so that a listing's seeds are counted, not gathered.

@@ -8,9 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landloom.functions.text import json_escaped_length, trim_document
-from landloom.operators.crawl.links import listing_links, visit_seeds
-from landloom.operators.crawl.pages import PAGE, assemble_pages, document_size, page_sizes
-from landloom.operators.crawl.seeds import expand_templates
+from landloom.operators.crawl.links import Digest, digest_crawl, listing_links, visit_seeds
+from landloom.operators.crawl.pages import PAGE, assemble_pages, document_size, last_tries
 from landloom.runtime import computed_once, concurrently, join_lookup, materialize, prefilter
 
 # A smaller record is taken to be an error or consent page, not a listing.
@@ -73,11 +72,13 @@ def decide_outcomes(gated: DataFrame, archived: DataFrame) -> DataFrame:
 def _visit_and_measure(
     templates: DataFrame, rules: DataFrame, fetches: DataFrame, enough: int | None = None
 ) -> list[DataFrame]:
-    """The seeds' visits and the pages' sizes. All later steps work without the documents."""
+    """The seeds' visits and the sizes of all pages' last tries, from one pass over the log."""
+    seeds, log = digest_crawl(templates, rules, fetches, enough)
+    log = materialize(log, "digest")
     return concurrently(
         fetches.sparkSession,
-        lambda: materialize(visit_seeds(expand_templates(templates), rules, fetches), "visits"),
-        lambda: materialize(page_sizes(fetches, rules, enough), "page-sizes"),
+        lambda: materialize(visit_seeds(Digest(seeds, log), rules), "visits"),
+        lambda: materialize(last_tries(log, rules), "page-sizes"),
     )
 
 

@@ -22,40 +22,34 @@ _SKELETON = f'<html xmlns="[^"]*+">{_EMPTY_PAGE}'
 
 
 def framed_fetches(fetches: DataFrame, rules: DataFrame) -> DataFrame:
-    """The successful rendered fetches from hosts whose pages embed a frame worth keeping."""
+    """The rendered fetches from hosts whose pages embed a frame worth keeping."""
     hosts = rules.where("iframe_selector IS NOT NULL").select("host")
-    rendered = fetches.where("load_via = 'rendered' AND html IS NOT NULL")
+    rendered = fetches.where("load_via = 'rendered'")
     return rendered.join(hosts, url_host("url") == F.col("host"), "left_semi")
 
 
-def _mains(fetches: DataFrame) -> DataFrame:
-    return fetches.where("frame_no = 0")
+def last_tries(log: DataFrame, rules: DataFrame) -> DataFrame:
+    """Per URL and load method, the last main fetch with its ``main`` and its ``frame`` document.
 
-
-def _last_tries(fetches: DataFrame, mains: DataFrame, rules: DataFrame, kept: Column) -> DataFrame:
-    """Per page, the last of its ``mains``, with ``kept`` of that document and of its frame."""
-    columns = [*PAGE, "fetch_id", "attempt", "frame_no", "fetched_at", "elapsed_s"]
-    frames = framed_fetches(fetches, rules).where("frame_no = 1")
-    frames = frames.select(*columns, kept.alias("main"))
-    last_attempts = _mains(fetches).groupBy(PAGE).agg(F.max("attempt").alias("attempt"))
+    The log's ``document`` column may hold the text or any digest of it; null means a failure.
+    """
+    mains = log.where("frame_no = 0")
+    frames = framed_fetches(log, rules).where("frame_no = 1")
+    last_attempts = mains.groupBy(PAGE).agg(F.max("attempt").alias("attempt"))
+    last_main = """max_by(struct(fetch_id, attempt, fetched_at, elapsed_s, document AS main),
+        struct(attempt, fetch_id)) FILTER (WHERE frame_no = 0)"""
+    last_frame = "max_by(document, fetch_id) FILTER (WHERE frame_no = 1 AND document IS NOT NULL)"
     return (
-        mains.select(*columns, kept.alias("main"))
-        .unionByName(join_lookup(frames, last_attempts, [*PAGE, "attempt"], "left_semi"))
+        mains.unionByName(join_lookup(frames, last_attempts, [*PAGE, "attempt"], "left_semi"))
         .groupBy(PAGE)
-        .agg(
-            F.expr(
-                """max_by(struct(fetch_id, attempt, fetched_at, elapsed_s, main),
-                          struct(attempt, fetch_id)) FILTER (WHERE frame_no = 0) AS last"""
-            ),
-            F.expr("max_by(main, fetch_id) FILTER (WHERE frame_no = 1) AS frame"),
-        )
+        .agg(F.expr(last_main).alias("last"), F.expr(last_frame).alias("frame"))
         .select(*PAGE, "last.*", "frame")
     )
 
 
 def assemble_pages(fetches: DataFrame, rules: DataFrame) -> DataFrame:
     """Per URL and load method, the trimmed ``html`` of its last try: main document, then frame."""
-    pages = _last_tries(fetches, _mains(fetches), rules, trim_document("html"))
+    pages = last_tries(fetches.withColumn("document", trim_document("html")), rules)
     documents = "array_compact(array(coalesce(main, ''), frame)) AS html"
     return pages.selectExpr(*PAGE, "fetch_id", "attempt", "fetched_at", documents)
 
@@ -78,16 +72,10 @@ def document_size(document: Column, enough: int | None = None) -> Column:
     return F.get(F.transform(F.array(document), measure), 0)
 
 
-def page_sizes(fetches: DataFrame, rules: DataFrame, enough: int | None = None) -> DataFrame:
-    """Like :func:`assemble_pages`, but with the :func:`document_size` of ``main`` and ``frame``."""
-    mains = spread(_mains(fetches)) if enough is None else _mains(fetches)
-    return _last_tries(fetches, mains, rules, document_size(trim_document("html"), enough))
-
-
 def page_links(fetches: DataFrame) -> DataFrame:
     """Every hyperlink of every main document, numbered in document order."""
     return (
-        spread(_mains(fetches).where("html IS NOT NULL"))
+        spread(fetches.where("frame_no = 0 AND html IS NOT NULL"))
         .select("fetch_id", "url", html.hyperlinks("html").alias("hrefs"))
         .distinct()
         .selectExpr("fetch_id", "url", "posexplode_outer(hrefs) AS (place, href)")
@@ -111,4 +99,4 @@ def table_records(tables: DataFrame) -> DataFrame:
     """Each body row of :func:`page_tables` with its ``row_no`` and its ``cells`` by name."""
     rows = tables.selectExpr("fetch_id", "header", "posexplode(body) AS (place, texts)")
     cells = html.table_record("header", "texts").alias("cells")
-    return rows.select("fetch_id", F.expr("place + 1 AS row_no"), cells)
+    return computed_once(rows.select("fetch_id", F.expr("place + 1 AS row_no"), cells))

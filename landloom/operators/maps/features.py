@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landloom.model import ELEMENT, FEATURE, of_kind
-from landloom.runtime import join_lookup
+from landloom.runtime import join_lookup, materialize
 from landloom.sources.schemas import TAGS
 
 _TAG = ["tag_key", "tag_value"]
@@ -63,7 +63,7 @@ def ids_with_feature(
 
 def feature_attributes(tags: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each feature with its element's ``name`` and, sorted, its ``other_tags``."""
-    featured = featured_elements(tags, catalog)
+    featured = materialize(featured_elements(tags, catalog), "features")
     return (
         join_lookup(tags.dropna(subset=_TAG), featured.select(ELEMENT), ELEMENT, "left_semi")
         .groupBy(ELEMENT)

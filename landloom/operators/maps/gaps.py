@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landloom.model import ELEMENT, KINDS, MapTables, ids_of, of_kind
+from landloom.model import ELEMENT, KINDS, MapTables, ids_of, of_kind, union_all, union_named
 from landloom.operators.graphs import reachable_pairs
 from landloom.operators.ranking import number_rows
 from landloom.runtime import join_lookup
@@ -13,13 +13,17 @@ from landloom.runtime import join_lookup
 IDS_PER_REQUEST = 1000
 
 
+def _loaded_ids(tables: MapTables) -> dict[str, DataFrame]:
+    return {
+        "node": tables.nodes.selectExpr("node_id AS osm_id"),
+        "way": tables.way_nodes.selectExpr("way_id AS osm_id").distinct(),
+        "relation": tables.members.selectExpr("rel_id AS osm_id").distinct(),
+    }
+
+
 def loaded_elements(tables: MapTables) -> DataFrame:
     """Each element that has a position, a node or a member, once. Tags alone do not count."""
-    return (
-        tables.nodes.selectExpr("'node' AS osm_element", "node_id AS osm_id")
-        .union(tables.way_nodes.selectExpr("'way'", "way_id").distinct())
-        .union(tables.members.selectExpr("'relation'", "rel_id").distinct())
-    )
+    return union_named(_loaded_ids(tables), "osm_element")
 
 
 def mark_loaded(elements: DataFrame, tables: MapTables, name: str) -> DataFrame:
@@ -39,12 +43,15 @@ def missing_elements(tables: MapTables, among: DataFrame | None = None) -> DataF
 
     ``among`` limits the check to some elements.
     """
-    references, loaded = stored_references(tables), loaded_elements(tables)
+    references = stored_references(tables)
     if among is not None:
-        references = references.join(among, ELEMENT, "left_semi")
-        loaded = loaded.join(among, ELEMENT, "left_semi")
+        references, tables = references.join(among, ELEMENT, "left_semi"), tables.only(among)
+    unmet = (
+        join_lookup(of_kind(references, kind), ids, "osm_id", "left_anti")
+        for kind, ids in _loaded_ids(tables).items()
+    )
     return (
-        references.join(loaded, ELEMENT, "left_anti")
+        union_all(unmet)
         .distinct()
         .groupBy(ELEMENT)
         .agg(F.count("way_id").alias("n_ways"), F.count("rel_id").alias("n_relations"))

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from landloom.functions.utm import zone_srid
 from landloom.functions.wkb import point_wkb
 from landloom.model import ELEMENT, FEATURE, Box, Layers, MapTables
-from landloom.operators.maps.gaps import loaded_elements
+from landloom.operators.maps.gaps import mark_loaded
 from landloom.operators.maps.layers import LAYER_ROW, stack_layers
 from landloom.operators.quantiles import approximate_quantiles
 from landloom.operators.ranking import number_rows
 from landloom.operators.spatial.wkb import multi_line_wkb, multi_polygon_wkb
+from landloom.runtime import materialize
 
 _EXPORT_TYPES = {
     "points": ("Point", point_wkb),
@@ -44,35 +45,36 @@ def size_quantiles(layers: Layers) -> DataFrame:
     return approximate_quantiles(lengths.union(areas), ["layer", "tag_key"], "size", "n_shapes")
 
 
-def rows_in_window(layers: Layers, window: Box) -> DataFrame:
-    """The layer rows whose bounding box meets ``window``.
+def layer_boxes(layers: Layers) -> DataFrame:
+    """Each layer row with its bounding box, which is null if it has no position or polygon."""
+    return stack_layers(layers).select(*LAYER_ROW, "min_x", "min_y", "max_x", "max_y")
+
+
+def in_window(rows: DataFrame, window: Box) -> DataFrame:
+    """The rows whose bounding box meets ``window``.
 
     On stored layers the comparisons reach the Parquet scan, which skips row groups by them.
     """
-    return (
-        stack_layers(layers)
-        .where(f"min_x <= {window.right!r}d AND max_x >= {window.left!r}d")
-        .where(f"min_y <= {window.top!r}d AND max_y >= {window.bottom!r}d")
-        .select(*LAYER_ROW, "min_x", "min_y", "max_x", "max_y")
-    )
+    across = (F.col("min_x") <= window.right) & (F.col("max_x") >= window.left)
+    upright = (F.col("min_y") <= window.top) & (F.col("max_y") >= window.bottom)
+    return rows.where(across & upright)
 
 
 def features_without_geometry(features: DataFrame, layers: Layers, tables: MapTables) -> DataFrame:
     """The features with no usable row in any layer, and the ``reason``."""
     rows = stack_layers(layers).selectExpr(*FEATURE, "min_x IS NOT NULL AS is_usable")
-    return (
+    unusable = (
         rows.unionByName(features, allowMissingColumns=True)
         .groupBy(FEATURE)
         .agg(F.bool_or("is_usable").alias("is_usable"))
         .where("is_usable IS NOT TRUE")
-        .join(loaded_elements(tables).selectExpr("*", "true AS is_loaded"), ELEMENT, "left")
-        .selectExpr(
-            *FEATURE,
-            """CASE WHEN is_loaded IS NULL THEN 'not_loaded'
-                    WHEN NOT is_usable THEN 'empty_polygon'
-                    WHEN osm_element = 'way' THEN 'too_few_vertices'
-                    ELSE 'no_usable_members' END AS reason""",
-        )
+    )
+    return mark_loaded(materialize(unusable, "unusable"), tables, "is_loaded").selectExpr(
+        *FEATURE,
+        """CASE WHEN NOT is_loaded THEN 'not_loaded'
+                WHEN NOT is_usable THEN 'empty_polygon'
+                WHEN osm_element = 'way' THEN 'too_few_vertices'
+                ELSE 'no_usable_members' END AS reason""",
     )
 
 

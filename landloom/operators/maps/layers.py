@@ -23,10 +23,11 @@ _NO_ROLE = "string(NULL) AS osm_role"
 _LEGACY_ROWS = "IF(n_roles = 2, n_features * n_features, IF(n_features = 1, 1, 0))"
 
 
-class TracedWays(NamedTuple):
-    """The ways that layers need: those with ``features``, and those ``routed`` for relations."""
+class Traced(NamedTuple):
+    """The ``featured`` elements, their ``ways`` with lines, and their members' ``routed`` ways."""
 
     featured: DataFrame
+    ways: DataFrame
     routed: DataFrame
 
 
@@ -63,15 +64,15 @@ def featured_ways(tables: MapTables, featured: DataFrame) -> DataFrame:
     return _ways_among(tables, features).join(features, "way_id")
 
 
-def trace_ways(tables: MapTables, featured: DataFrame) -> TracedWays:
-    """Build the ways of features and of their members together, and only once."""
+def trace_features(tables: MapTables, catalog: DataFrame) -> Traced:
+    """Match the tags, and build the ways of features and of their members, each only once."""
+    featured = materialize(featured_elements(tables.tags, catalog), "features")
     features = _keyed(featured, "way", "way_id")
     members = shapes.way_members(tables.members, ids_of(featured, "relation", "rel_id"))
-    needed = features.select("way_id").union(members.select("way_id"))
+    needed = features.select("way_id").union(members.select("way_id").distinct())
     ways = materialize(_ways_among(tables, needed).join(features, "way_id", "left"), "ways")
-    return TracedWays(
-        ways.where("features IS NOT NULL"), shapes.route_members(members, ways.drop("features"))
-    )
+    routed = shapes.route_members(members, ways.drop("features"))
+    return Traced(featured, ways.where("features IS NOT NULL"), routed)
 
 
 def node_points(featured: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -105,26 +106,26 @@ def point_layer(tables: MapTables, featured: DataFrame) -> DataFrame:
     )
 
 
-def line_layer(ways: TracedWays, featured: DataFrame, legacy: bool = False) -> DataFrame:
+def line_layer(traced: Traced, legacy: bool = False) -> DataFrame:
     """Open way features, and the merged open members of relation features per role."""
     kept = ["n_parts", "geo_len", "geometry"]
-    merged = _with_relation_features(shapes.relation_lines(ways.routed), featured)
-    lines = _as_elements(shapes.way_lines(ways.featured), "way", "way_id", _NO_ROLE, *kept).union(
+    merged = _with_relation_features(shapes.relation_lines(traced.routed), traced.featured)
+    lines = _as_elements(shapes.way_lines(traced.ways), "way", "way_id", _NO_ROLE, *kept).union(
         _as_elements(merged, "relation", "rel_id", _NO_ROLE if legacy else "osm_role", *kept)
     )
     return _per_feature(lines.withColumns(bounding_box("flatten(geometry)")))
 
 
-def element_polygons(ways: TracedWays, featured: DataFrame, legacy: bool = False) -> DataFrame:
+def element_polygons(traced: Traced, legacy: bool = False) -> DataFrame:
     """The rows of the polygon layer, each once with all ``features`` of its element."""
     kept = ["geo_len", "geo_area", "geom_issue", "geometry"]
-    from_members = shapes.relation_closed_polygons(ways.routed).selectExpr(
+    from_members = shapes.relation_closed_polygons(traced.routed).selectExpr(
         "rel_id", "'members' AS built_from", "osm_role", "0L AS n_roles", *kept
     )
-    from_rings = shapes.subtract_inner(shapes.role_polygons(ways.routed)).selectExpr(
+    from_rings = shapes.subtract_inner(shapes.role_polygons(traced.routed)).selectExpr(
         "rel_id", "IF(n_roles = 2, 'difference', 'single_role')", "osm_role", "n_roles", *kept
     )
-    relations = _with_relation_features(from_members.union(from_rings), featured)
+    relations = _with_relation_features(from_members.union(from_rings), traced.featured)
     if legacy:
         copies = f"int(IF(n_roles = 0, 1, {_LEGACY_ROWS} / n_features))"
         relations = relations.withColumn("n_features", F.size("features")).withColumn(
@@ -133,15 +134,15 @@ def element_polygons(ways: TracedWays, featured: DataFrame, legacy: bool = False
     from_way = ["'way' AS built_from", _NO_ROLE]
     issue = F.expr("coalesce(geom_issue, IF(osm_role = 'inner', 'inner_only', NULL))")
     return (
-        _as_elements(shapes.way_polygons(ways.featured), "way", "way_id", *from_way, *kept)
+        _as_elements(shapes.way_polygons(traced.ways), "way", "way_id", *from_way, *kept)
         .union(_as_elements(relations, "relation", "rel_id", "built_from", "osm_role", *kept))
         .withColumns({"geom_issue": issue, **bounding_box("flatten(flatten(geometry))")})
     )
 
 
-def polygon_layer(ways: TracedWays, featured: DataFrame, legacy: bool = False) -> DataFrame:
+def polygon_layer(traced: Traced, legacy: bool = False) -> DataFrame:
     """Closed way features, and the closed members and stitched rings of relation features."""
-    return _per_feature(element_polygons(ways, featured, legacy))
+    return _per_feature(element_polygons(traced, legacy))
 
 
 def build_layers(tables: MapTables, catalog: DataFrame, legacy: bool = False) -> Layers:
@@ -150,13 +151,9 @@ def build_layers(tables: MapTables, catalog: DataFrame, legacy: bool = False) ->
     ``legacy`` reproduces layers that were assembled per relation instead of per feature: relation
     lines lose their role, and ring rows are lost or multiplied as :func:`role_counts` shows.
     """
-    featured = materialize(featured_elements(tables.tags, catalog), "features")
-    ways = trace_ways(tables, featured)
-    return Layers(
-        point_layer(tables, featured),
-        line_layer(ways, featured, legacy),
-        polygon_layer(ways, featured, legacy),
-    )
+    traced = trace_features(tables, catalog)
+    points = point_layer(tables, traced.featured)
+    return Layers(points, line_layer(traced, legacy), polygon_layer(traced, legacy))
 
 
 def stack_layers(layers: Layers) -> DataFrame:

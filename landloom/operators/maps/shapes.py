@@ -28,21 +28,23 @@ def build_ways(way_nodes: DataFrame, nodes: DataFrame) -> DataFrame:
     ``is_closed`` compares the end coordinates and is null under two vertices, where a way has no
     geometry. ``closed_by_id`` compares the end ids, loaded or not.
     """
+    place = "struct(pos, node_id)"
+    vertices = "collect_list(IF(x IS NULL, NULL, struct(pos, node_id, struct(x, y) AS point)))"
     return (
         way_nodes.join(nodes, "node_id", "left")
+        # The join scatters each way, so partial lists would hold one node each and save nothing.
+        .repartition("way_id")
         .groupBy("way_id")
         .agg(
-            F.expr("sort_array(collect_list(struct(pos, node_id, x, y))) AS refs"),
+            F.expr(f"sort_array({vertices}).point AS line"),
             F.expr("int(count(x)) AS n_vertices"),
+            F.expr("int(count(*) - count(x)) AS n_missing"),
+            F.expr(f"min({place}).node_id = max({place}).node_id AS closed_by_id"),
         )
-        .selectExpr("*", "arrays_zip(array_compact(refs.x), array_compact(refs.y)) AS line")
         .selectExpr(
-            "way_id",
-            "CAST(line AS array<struct<x:double,y:double>>) AS line",
-            "n_vertices",
-            "size(refs) - n_vertices AS n_missing",
+            "* EXCEPT (closed_by_id)",
             "IF(n_vertices < 2, NULL, line[0] = element_at(line, -1)) AS is_closed",
-            "refs[0].node_id = element_at(refs, -1).node_id AS closed_by_id",
+            "closed_by_id",
         )
     )
 
@@ -94,11 +96,19 @@ def way_lines(ways: DataFrame) -> DataFrame:
 
 def way_polygons(ways: DataFrame) -> DataFrame:
     """The closed ways, each as a measured geometry of one polygon, or of none if it is invalid."""
-    polygon = F.array(F.array(geometry.canonical_ring("ring")))
-    return measure_polygons(
+    polygon = "array(IF(signed_area > 0, ring, reverse(ring)))"
+    return (
         ways.where("is_closed")
-        .withColumn("ring", without_repeats("line"))
-        .withColumn("geometry", F.when(F.col("is_ring"), polygon).otherwise(F.array()))
+        .withColumn("ring", without_repeats("IF(is_ring, line, array())"))
+        .withColumn("signed_area", geometry.signed_area("ring"))
+        .withColumns(
+            {
+                "geometry": F.expr(f"IF(is_ring, array({polygon}), array())"),
+                "geo_len": geometry.rounded(geometry.line_length("ring")),
+                "geo_area": geometry.rounded(F.abs("signed_area")),
+                "geom_issue": F.expr("IF(is_ring, NULL, 'empty')"),
+            }
+        )
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landloom.functions.geometry import bounding_box, length, turn_sql
-from landloom.runtime import materialize_and_measure
+from landloom.runtime import computed_once, materialize_and_measure
 
 _SMALLEST_CELL = 16
 _GRID_RATIO = 4
@@ -24,7 +24,8 @@ def points_in_polygons(points: DataFrame, shapes: DataFrame, key: Sequence[str])
     and provinces both meet only the points near them. Its edges are filed in horizontal bands,
     and a point counts the windings of just the edges in its band.
     """
-    polygons = shapes.select(*key, F.explode("geometry").alias("rings"))
+    polygons = computed_once(shapes.select(*key, "geometry"))
+    polygons = polygons.select(*key, F.explode("geometry").alias("rings"))
     extent = "greatest(max_x - min_x, max_y - min_y)"
     polygons, cell_sizes = materialize_and_measure(
         polygons.withColumns({**bounding_box("rings[0]"), "outline": length("rings")}).selectExpr(

@@ -28,7 +28,7 @@ def resume_frontier(
     templates: DataFrame, rules: DataFrame, fetches: DataFrame, output: str
 ) -> Release:
     """After a stopped crawl, write each seed's state, the next frontier and the unknown hosts."""
-    visits = links.visit_seeds(seeds.expand_templates(templates), rules, fetches)
+    visits = links.visit_seeds(links.digest_crawl(templates, rules, fetches), rules)
     states = materialize(links.frontier(visits), "frontier")
     unknown = states.where("state = 'no_rule'").groupBy("host", F.col("state").alias("error"))
     tables = {

@@ -58,6 +58,7 @@ def backfill_map(
     placeable, rejected = split_placeable(found.where("in_source"))
     merged = merging.merge_elements(tables, placeable, zone)
     elements = mark_loaded(describe(found, zone).drop(*CONTENT), tables, "was_loaded")
+    elements = materialize(elements, "backfilled")
     reports = {
         "elements": elements,
         "not_in_source": elements.where("NOT in_source AND NOT was_loaded").select(ELEMENT),

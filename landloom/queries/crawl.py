@@ -17,8 +17,7 @@ def _archived(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _links(spark: SparkSession, data_dir: str) -> DataFrame:
-    templates, rules, fetches = crawl_tables(spark, data_dir)
-    return links.listing_links(links.visit_seeds(seeds.expand_templates(templates), rules, fetches))
+    return links.find_links(*crawl_tables(spark, data_dir))
 
 
 def _judged(spark: SparkSession, data_dir: str) -> outcomes.Crawl:

@@ -12,7 +12,7 @@ from landloom.operators.spatial import containment
 from landloom.plans import layers as jobs
 from landloom.queries.inputs import featured_map, map_and_catalog, map_documents
 from landloom.queries.tags import FEATURES_SQL
-from landloom.runtime import scratch_folder
+from landloom.runtime import computed_once, scratch_folder
 from landloom.sources.layers import read_layers
 from landloom.sources.tables import read_table
 
@@ -34,15 +34,13 @@ def points_layer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lines_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open way features and the merged lines of relation features, with their lengths."""
-    tables, featured = featured_map(spark, data_dir)
-    lines = layers.line_layer(layers.trace_ways(tables, featured), featured)
+    lines = layers.line_layer(layers.trace_features(*map_and_catalog(spark, data_dir)))
     return lines.select(*FEATURE, "osm_role", "n_parts", "geo_len", "geometry")
 
 
 def polygons_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The polygons of way and relation features, with their perimeters and areas."""
-    tables, featured = featured_map(spark, data_dir)
-    polygons = layers.polygon_layer(layers.trace_ways(tables, featured), featured)
+    polygons = layers.polygon_layer(layers.trace_features(*map_and_catalog(spark, data_dir)))
     return polygons.select(
         *FEATURE, "built_from", "osm_role", "geo_len", "geo_area", "geom_issue", "geometry"
     )
@@ -99,7 +97,8 @@ def approx_feature_size_quantiles(spark: SparkSession, data_dir: str) -> DataFra
 
 def layer_window_query(spark: SparkSession, data_dir: str, window: Box = WINDOW) -> DataFrame:
     """The layer rows whose bounding box meets a map window."""
-    return layer_reports.rows_in_window(_built(spark, data_dir), window)
+    boxes = computed_once(layer_reports.layer_boxes(_built(spark, data_dir)))
+    return layer_reports.in_window(boxes, window)
 
 
 def features_without_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,9 +110,10 @@ def features_without_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def points_in_polygons(spark: SparkSession, data_dir: str) -> DataFrame:
     """The buildings, areas and boundaries that each node with a feature lies in or on."""
-    tables, featured = featured_map(spark, data_dir)
-    polygons = layers.element_polygons(layers.trace_ways(tables, featured), featured)
-    places = tables.nodes.join(ids_of(featured, "node", "node_id"), "node_id", "left_semi")
+    tables, catalog = map_and_catalog(spark, data_dir)
+    traced = layers.trace_features(tables, catalog)
+    polygons = layers.element_polygons(traced)
+    places = tables.nodes.join(ids_of(traced.featured, "node", "node_id"), "node_id", "left_semi")
     pairs = containment.points_in_polygons(places.toDF("point_id", "x", "y"), polygons, ELEMENT)
     return pairs.withColumnRenamed("point_id", "node_id")
 

@@ -96,21 +96,22 @@ def materialize_and_measure(rows: DataFrame, purpose: str, metric: str) -> tuple
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
-    inherit = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(copy_context().run, inherit(action)) for action in actions]
+    # Each thread needs its own copy of the caller's job group and other local properties.
+    targets = [inheritable_thread_target(spark)(action) for action in actions]
+    with ThreadPoolExecutor(len(targets)) as pool:
+        futures = [pool.submit(copy_context().run, target) for target in targets]
     return [future.result() for future in futures]
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a scan out to all cores ahead of heavy parsing, if it is too small to occupy them.
+def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+    """Deal rows out to all cores ahead of heavy parsing, if their ``scan`` is too small to do so.
 
     Markup compresses so well that a few megabytes, which Spark reads in one task, take seconds to
-    parse. A larger scan has splits enough and is not shuffled.
+    parse. A larger scan has splits enough, and its rows are not shuffled.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    n_bytes = scan._jdf.queryExecution().analyzed().stats().sizeInBytes()
-    return scan.repartition(cores) if 2 * n_bytes < cores * _SMALLEST_SPLIT_BYTES else scan
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_bytes = (scan or rows)._jdf.queryExecution().analyzed().stats().sizeInBytes()
+    return rows.repartition(cores) if 2 * n_bytes < cores * _SMALLEST_SPLIT_BYTES else rows
 
 
 def computed_once(rows: DataFrame) -> DataFrame:
@@ -136,11 +137,22 @@ def join_lookup(
     return left.join(right, [*keys, "key_hash"], how).drop("key_hash")
 
 
-def prefilter(wide: DataFrame, wanted: DataFrame, n_wanted: int, on: str) -> DataFrame:
-    """Drop unwanted wide rows at their scan, if the ``n_wanted`` keys are few enough to broadcast.
+def mark_wanted(wide: DataFrame, wanted: DataFrame, n_wanted: int, on: str) -> DataFrame:
+    """Add ``may_be_wanted`` without shuffling the wide rows.
 
-    This only saves work: unwanted rows may remain, so an exact join has to follow.
+    If the ``n_wanted`` keys are too many to broadcast, all rows are marked. The mark only saves
+    work, so an exact join has to follow.
     """
+    if n_wanted > MAX_BROADCAST_ROWS:
+        return wide.selectExpr("*", "true AS may_be_wanted")
+    hashes = F.broadcast(wanted.selectExpr(f"xxhash64({on}) AS wanted_hash"))
+    matches = hashes.where(F.col("wanted_hash") == F.col("own_hash").outer())
+    hashed = wide.selectExpr("*", f"xxhash64({on}) AS own_hash")
+    return hashed.withColumn("may_be_wanted", matches.exists()).drop("own_hash")
+
+
+def prefilter(wide: DataFrame, wanted: DataFrame, n_wanted: int, on: str) -> DataFrame:
+    """Drop, at their scan, the wide rows that :func:`mark_wanted` would not mark."""
     if n_wanted > MAX_BROADCAST_ROWS:
         return wide
     hashes = F.broadcast(wanted.selectExpr(f"xxhash64({on}) AS wanted_hash"))

@@ -10,9 +10,8 @@ from landloom.functions.text import trim_document
 from landloom.functions.times import as_instant
 from landloom.functions.urls import archive_file_name
 from landloom.operators.crawl import outcomes, reports
-from landloom.operators.crawl.links import listing_links, visit_seeds
+from landloom.operators.crawl.links import find_links
 from landloom.operators.crawl.pages import framed_fetches
-from landloom.operators.crawl.seeds import expand_templates
 from landloom.runtime import materialize
 from landloom.sources.archive import append_listings, archived_names
 from landloom.sources.releases import latest_release, publish
@@ -39,9 +38,8 @@ def archive_new_listings(
     outgrow, nothing is ever forgotten, and the batch job can take turns on the same folder.
     """
     spark = fetch_stream.sparkSession
-    links = listing_links(visit_seeds(expand_templates(templates), rules, fetches))
     awaited = (
-        outcomes.awaited_links(links)
+        outcomes.awaited_links(find_links(templates, rules, fetches))
         .withColumn("file_name", archive_file_name("site", "page_id"))
         .join(archived_names(spark, output, listing_files), "file_name", "left_anti")
     )
@@ -74,7 +72,8 @@ def pair_frames(
     instead, at the price of ignoring rows that come later than that.
     """
     wait = f"INTERVAL {FRAME_WAIT_MINUTES} MINUTES"
-    documents = framed_fetches(fetch_stream, rules).withColumn("at", as_instant("fetched_at"))
+    loaded = fetch_stream.where("html IS NOT NULL")
+    documents = framed_fetches(loaded, rules).withColumn("at", as_instant("fetched_at"))
     if lateness:
         documents = documents.withWatermark("at", lateness)
 

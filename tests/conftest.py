@@ -1,3 +1,4 @@
+import functools
 import os
 from concurrent.futures import ThreadPoolExecutor
 
@@ -5,14 +6,14 @@ import pytest
 
 from landloom.queries.by_name import all_queries
 from landloom.runtime import build_session
-from tests import awkward
+from tests import awkward, scrambled
 
 
 def pytest_addoption(parser):
     parser.addoption(
         "--samples",
         default="awkward,sf0.001",
-        help="data to run the queries on: 'awkward', or folders in $TEST_DATA_DIR",
+        help="data to run the queries on: awkward, scrambled<seed>, or folders in $TEST_DATA_DIR",
     )
 
 
@@ -45,8 +46,11 @@ def awkward_dir(spark, tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def folder_of(awkward_dir):
+def folder_of(awkward_dir, tmp_path_factory):
+    @functools.cache
     def folder(sample):
+        if sample.startswith("scrambled"):
+            return scrambled.write_tables(tmp_path_factory.mktemp(sample), seed=sample)
         return awkward_dir if sample == "awkward" else f"{os.environ['TEST_DATA_DIR']}/{sample}"
 
     return folder
@@ -61,7 +65,8 @@ def result_of(request, spark, folder_of):
 
         def submit(query, sample):
             if (query, sample) not in futures:
-                run = pool.submit(lambda: queries[query](spark, folder_of(sample)).toArrow())
+                folder = folder_of(sample)
+                run = pool.submit(lambda: queries[query](spark, folder).toArrow())
                 futures[query, sample] = run
             return futures[query, sample]
 

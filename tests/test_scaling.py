@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from landloom import runtime
 from landloom.model import Box
+from landloom.operators.crawl.links import digest_crawl
 from landloom.operators.crawl.seeds import expand_templates
-from landloom.operators.maps.layer_reports import rows_in_window
+from landloom.operators.maps.layer_reports import in_window, layer_boxes
 from landloom.plans.layers import build_layers
 from landloom.queries.by_name import all_queries
-from landloom.queries.inputs import map_and_catalog
+from landloom.queries.inputs import crawl_tables, map_and_catalog
 from landloom.sources.layers import read_layers
 from tests.support import assert_same_rows, frame
 
@@ -56,9 +57,21 @@ def test_unneeded_work_is_pruned(query, plan_of):
     assert "EqualTo(osm_element,node)" in plan_of(query("points_layer"))
 
 
+@pytest.mark.parametrize("max_rows, n_broadcasts", [(100, 1), (0, 0)])
+def test_documents_are_read_once_and_never_shuffled(
+    spark, awkward_dir, plan_of, monkeypatch, max_rows, n_broadcasts
+):
+    monkeypatch.setattr(runtime, "_SMALLEST_SPLIT_BYTES", 0)
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_ROWS", max_rows)
+    plan = plan_of(digest_crawl(*crawl_tables(spark, awkward_dir)).log)
+    assert plan.count("page_fetches.parquet") == 1
+    assert plan.count("BroadcastHashJoin ExistenceJoin") == n_broadcasts
+    assert " Exchange" not in plan
+
+
 def test_a_map_window_reaches_the_scan_of_stored_layers(spark, awkward_dir, tmp_path, plan_of):
     build_layers(*map_and_catalog(spark, awkward_dir), str(tmp_path))
-    plan = plan_of(rows_in_window(read_layers(spark, str(tmp_path)), Box(1, 2, 3, 4)))
+    plan = plan_of(in_window(layer_boxes(read_layers(spark, str(tmp_path))), Box(1, 2, 3, 4)))
     assert plan.count("LessThanOrEqual(min_x,3.0)") == 3
     assert "geometry" not in plan
 

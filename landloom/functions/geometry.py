@@ -76,18 +76,21 @@ def bounding_box(points: str) -> dict[str, Column]:
     }
 
 
-def touches_box(line: str, box: Box) -> Column:
-    """Whether a vertex or a segment of the line lies in or on the box."""
-    left, bottom, right, top = (f"{float(edge)!r}d" for edge in astuple(box))
+def segment_touches_sql(left: str, bottom: str, right: str, top: str) -> str:
+    """SQL for whether the segment from ``a`` to ``b`` has a point in or on a box."""
     sides = ", ".join(
         turn_sql("a", "b", f"named_struct('x', {x}, 'y', {y})")
         for x in (left, right)
         for y in (bottom, top)
     )
-    segment_touches = f"""
-        least(a.x, b.x) <= {right} AND greatest(a.x, b.x) >= {left}
+    return f"""least(a.x, b.x) <= {right} AND greatest(a.x, b.x) >= {left}
         AND least(a.y, b.y) <= {top} AND greatest(a.y, b.y) >= {bottom}
         AND least({sides}) <= 0 AND greatest({sides}) >= 0"""
+
+
+def touches_box(line: str, box: Box) -> Column:
+    """Whether a vertex or a segment of the line lies in or on the box."""
+    segment_touches = segment_touches_sql(*(f"{float(edge)!r}d" for edge in astuple(box)))
     # The last vertex is paired with itself, which also covers a line of one vertex.
     following = "concat(slice(v, 2, size(v)), slice(v, -1, 1))"
     touching = f"array_contains(zip_with(v, {following}, (a, b) -> {segment_touches}), true)"

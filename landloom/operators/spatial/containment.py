@@ -1,4 +1,4 @@
-"""Point-in-polygon as two equi-joins and a sum."""
+"""Point-in-polygon as equi-joins and a sum of windings over each polygon's edges."""
 
 from __future__ import annotations
 
@@ -7,66 +7,118 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landloom.functions.geometry import bounding_box, length, turn_sql
+from landloom.functions.geometry import area, bounding_box, length, segment_touches_sql, turn_sql
+from landloom.operators.spatial import point_tree
 from landloom.runtime import computed_once, materialize_and_measure
 
+# Grids have cells of 16 metres, 64 metres, and so on.
 _SMALLEST_CELL = 16
 _GRID_RATIO = 4
 
+# A polygon sprawls if it is this many metres across and fills less than this share of its box.
+_SPRAWL_METRES = 2000
+_SPRAWL_SHARE = 0.05
 
-def points_in_polygons(points: DataFrame, shapes: DataFrame, key: Sequence[str]) -> DataFrame:
+_EDGE = ["polygon_id", "a", "b", "west"]
+
+
+def _winding(x: str, y: str) -> str:
+    """SQL for how the edge from ``a`` to ``b`` crosses a ray eastwards: 1 up, -1 down, or 0."""
+    turn = turn_sql("a", "b", f"named_struct('x', {x}, 'y', {y})")
+    return f"""int(a.y <= {y} AND {y} < b.y AND {turn} > 0)
+             - int(b.y <= {y} AND {y} < a.y AND {turn} < 0)"""
+
+
+def _meets(left: str, bottom: str, right: str, top: str, over: str = "") -> str:
+    """SQL over a polygon's edges: it meets a box if one touches it or they surround a corner."""
+    touches = segment_touches_sql(left, bottom, right, top)
+    return f"bool_or({touches}) {over} OR sum({_winding(left, bottom)}) {over} > 0 AS meets"
+
+
+def points_in_polygons(
+    points: DataFrame, shapes: DataFrame, key: Sequence[str], fanout: int = point_tree.FANOUT
+) -> DataFrame:
     """The distinct pairs of ``point_id`` and shape ``key`` where the point is in or on a polygon.
 
     ``points`` has a unique ``point_id`` and ``x, y``. ``shapes`` has the ``key`` columns and a
     ``geometry`` of polygons with anticlockwise shells and clockwise holes.
-
-    A polygon is filed in the one of several grids where it covers at most nine cells, so houses
-    and provinces both meet only the points near them. Its edges are filed in horizontal bands,
-    and a point counts the windings of just the edges in its band.
     """
-    polygons = computed_once(shapes.select(*key, "geometry"))
-    polygons = polygons.select(*key, F.explode("geometry").alias("rings"))
     extent = "greatest(max_x - min_x, max_y - min_y)"
+    sprawls = F.expr(f"{extent} > {_SPRAWL_METRES}") & (
+        area("array(rings)") < F.expr(f"{_SPRAWL_SHARE} * (max_x - min_x) * (max_y - min_y)")
+    )
+    fitting = f"pow({_GRID_RATIO}, ceil(log({_GRID_RATIO}, {extent} / 2)))"
+    cell_size = F.when(sprawls, 0).otherwise(F.expr(f"greatest({fitting}, {_SMALLEST_CELL})"))
+    mean_edge = F.greatest(length("rings") / F.size(F.flatten("rings")), F.lit(1e-6))
     polygons, cell_sizes = materialize_and_measure(
-        polygons.withColumns({**bounding_box("rings[0]"), "outline": length("rings")}).selectExpr(
-            "* EXCEPT (outline)",
-            "monotonically_increasing_id() AS polygon_id",
-            f"""greatest(pow({_GRID_RATIO}, ceil(log({_GRID_RATIO}, {extent} / 2))),
-                         {_SMALLEST_CELL}) AS cell_size""",
-            "greatest(outline / size(flatten(rings)), 1e-6) AS band_height",
-        ),
+        computed_once(shapes.select(*key, "geometry"))
+        .select(*key, F.explode("geometry").alias("rings"))
+        .withColumns({**bounding_box("rings[0]"), "polygon_id": F.monotonically_increasing_id()})
+        .withColumns({"cell_size": cell_size, "band_height": mean_edge}),
         "polygons",
         "collect_set(cell_size)",
     )
+    pairs = _by_grid(points, polygons.where("cell_size > 0"), sorted(set(cell_sizes) - {0}))
+    if 0 in cell_sizes:
+        pairs = pairs.union(_by_tree(points, polygons.where("cell_size = 0"), fanout))
+    return pairs.join(polygons, "polygon_id").select("point_id", *key).distinct()
+
+
+def _edges(polygons: DataFrame) -> DataFrame:
+    return (
+        polygons.selectExpr("polygon_id", "band_height", "min_x AS west", "explode(rings) AS ring")
+        .selectExpr("*", "inline(arrays_zip(ring, slice(ring, 2, size(ring)))) AS (a, b)")
+        .where("b IS NOT NULL")
+    )
+
+
+def _by_grid(points: DataFrame, polygons: DataFrame, cell_sizes: list[float]) -> DataFrame:
+    """For compact polygons, which hold a fair share of the points in their box.
+
+    A polygon is filed in the grid where it covers at most nine cells, so houses and provinces
+    both meet only the points near them. Its edges are filed in horizontal bands about one edge
+    high, and a point meets just the edges in its band.
+    """
 
     def spanned(low: str, high: str, step: str) -> str:
         return f"explode(sequence(floor({low} / {step}), floor({high} / {step})))"
 
-    boxes = polygons.selectExpr(
-        "* EXCEPT (rings)",
-        *(f"{spanned(f'min_{axis}', f'max_{axis}', 'cell_size')} AS cell_{axis}" for axis in "xy"),
-    )
+    cells = (f"{spanned(f'min_{axis}', f'max_{axis}', 'cell_size')} cell_{axis}" for axis in "xy")
     candidates = (
-        points.withColumn("cell_size", F.explode(F.lit(sorted(cell_sizes)).cast("array<double>")))
+        points.withColumn("cell_size", F.explode(F.lit(cell_sizes).cast("array<double>")))
         .selectExpr("*", *(f"floor({axis} / cell_size) AS cell_{axis}" for axis in "xy"))
-        .join(boxes, ["cell_size", "cell_x", "cell_y"])
+        .join(polygons.selectExpr("*", *cells), ["cell_size", "cell_x", "cell_y"])
         .where("x BETWEEN min_x AND max_x AND y BETWEEN min_y AND max_y")
-        .selectExpr("point_id", *key, "polygon_id", "struct(x, y) p", "floor(y / band_height) band")
+        .selectExpr("point_id", "polygon_id", "x", "y", "floor(y / band_height) AS band")
     )
-    edges = (
-        polygons.selectExpr("polygon_id", "band_height", "explode(rings) AS ring")
-        .selectExpr("*", "inline(arrays_zip(ring, slice(ring, 2, size(ring)))) AS (a, b)")
-        .selectExpr("polygon_id", "a", "b", f"{spanned('a.y', 'b.y', 'band_height')} AS band")
+    banded = _edges(polygons).selectExpr(*_EDGE, f"{spanned('a.y', 'b.y', 'band_height')} AS band")
+    return (
+        candidates.join(banded, ["polygon_id", "band"])
+        .groupBy("point_id", "polygon_id")
+        .agg(F.expr(_meets("x", "y", "x", "y")))
+        .where("meets")
+        .select("point_id", "polygon_id")
     )
-    turn = turn_sql("a", "b", "p")
-    winding = f"""int(a.y <= p.y AND p.y < b.y AND {turn} > 0)
-                - int(b.y <= p.y AND p.y < a.y AND {turn} < 0)"""
-    on_edge = f"{turn} = 0 AND p BETWEEN least(a, b) AND greatest(a, b)"
+
+
+def _by_tree(points: DataFrame, polygons: DataFrame, fanout: int) -> DataFrame:
+    """For rivers and other sprawling polygons, whose box would take in far too many points.
+
+    Their edges descend a tree of the points, into only those boxes that the polygon meets.
+    """
+    tree = point_tree.pack(points.withColumnRenamed("point_id", "place_id"), fanout)
+    matters = """max_x >= west AND min_x <= greatest(a.x, b.x)
+        AND max_y >= least(a.y, b.y) AND min_y <= greatest(a.y, b.y)"""
+    meets_box = _meets("min_x", "min_y", "max_x", "max_y", "OVER (PARTITION BY polygon_id, box_no)")
+    boxes = tree.enter(_edges(polygons).select(_EDGE)).where(matters)
+    for level in tree.below:
+        met = boxes.selectExpr(*_EDGE, "box_no AS parent", meets_box).where("meets")
+        boxes = met.join(level, "parent").where(matters)
     return (
-        candidates.join(edges, ["polygon_id", "band"])
-        .groupBy("point_id", *key, "polygon_id")
-        .agg(F.expr(f"sum({winding}) > 0 OR bool_or({on_edge}) AS holds"))
-        .where("holds")
-        .select("point_id", *key)
-        .distinct()
+        boxes.selectExpr(*_EDGE, "min_x AS x", "min_y AS y")
+        .groupBy("polygon_id", "x", "y")
+        .agg(F.expr(_meets("x", "y", "x", "y")))
+        .where("meets")
+        .join(points, ["x", "y"])
+        .select("point_id", "polygon_id")
     )

@@ -1,32 +1,11 @@
-"""Exact nearest-place and within-radius searches that do not pair every probe with every place.
-
-Places are sorted along a Z-order curve and packed, ``FANOUT`` at a time, into boxes, and those
-into larger boxes: an R-tree held as one table per level. Probes descend it with one equi-join per
-level and open only the boxes that can change their answer. Boxes hold equally many places
-however dense the area is, so a crowded town costs a probe little more than open country.
-"""
+"""Exact nearest-place and within-radius searches, as descents of a ``point_tree``."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landloom.functions.geometry import z_order
-from landloom.operators.ranking import Numbered, number_rows
-
-FANOUT = 16
-
-# The columns of a box, and how each follows from the boxes inside it.
-_BOX = {
-    "min_x": "min",
-    "min_y": "min",
-    "max_x": "max",
-    "max_y": "max",
-    "n_places": "sum",
-    "place_id": "min",
-}
+from landloom.operators.spatial.point_tree import BOX, FANOUT, pack
 
 
 def _norm(dx: str, dy: str) -> str:
@@ -51,12 +30,9 @@ def nearest_place(probes: DataFrame, places: DataFrame, fanout: int = FANOUT) ->
     ``probes`` has a unique ``probe_id`` and ``x, y``; ``places`` has ``place_id, x, y``. The
     smallest id wins a tie. Place and distance are null if there are no places at all.
     """
-    spots, n_spots = _number_spots(places, [])
-    levels = _levels(spots, [], n_spots, fanout)
-    last_top_box = max(n_spots - 1, 0) // fanout ** (len(levels) - 1)
-    top_boxes = f"explode(sequence(0L, {last_top_box})) AS box_no"
-    boxes = _searches(probes, "double('inf')", top_boxes).join(levels[0], "box_no", "left")
-    for level in levels[1:]:
+    tree = pack(places, fanout)
+    boxes = tree.enter(probes.selectExpr("probe_id", "x", "y", "double('inf') AS bound"), "left")
+    for level in tree.below:
         promising = _tighten_bound(boxes, "probe_id").where(f"{_GAP} <= bound")
         opened = promising.selectExpr("probe_id", "x", "y", "bound", "box_no AS parent")
         boxes = opened.join(level, "parent").where(f"{_GAP} <= bound")
@@ -76,19 +52,18 @@ def places_within(
         raise ValueError("the radius must be positive")
     # Tiles are just over a diameter wide, so the four nearest to a probe cover its circle.
     limit, tile = f"{float(radius)!r}d", f"{radius * 2.000001!r}d"
-    tree = ["tile_x", "tile_y", "kind"]
+    per = ["tile_x", "tile_y", "kind"]
     tiled = places.selectExpr("*", *(f"floor({axis} / {tile}) AS tile_{axis}" for axis in "xy"))
-    spots, _ = _number_spots(tiled, tree)
-    largest_tree = spots.groupBy(tree).count().agg(F.max("count")).first()[0] or 0
-    levels = _levels(spots, tree, largest_tree, fanout)
+    trees = pack(tiled, fanout, per)
 
     firsts = {axis: f"floor({axis} / {tile} - 0.5)" for axis in "xy"}
     tiles = (f"explode(array({n}, {n} + 1)) AS tile_{axis}" for axis, n in firsts.items())
-    boxes = _searches(probes, limit, *tiles).join(levels[0], ["tile_x", "tile_y"])
-    is_child = " AND ".join(["child.parent = box_no", *(f"child.{key} = {key}" for key in tree)])
+    searches = probes.selectExpr("probe_id", "x", "y", f"{limit} AS bound", *tiles)
+    boxes = searches.join(trees.top, ["tile_x", "tile_y"])
+    is_child = " AND ".join(["child.parent = box_no", *(f"child.{key} = {key}" for key in per)])
     opens = F.expr(f"{is_child} AND ({_GAP} <= bound OR {_SPAN} > {limit})")
-    child_or_self = {name: F.coalesce(f"child.{name}", name) for name in ("box_no", *_BOX)}
-    for level in levels[1:]:
+    child_or_self = {name: F.coalesce(f"child.{name}", name) for name in ("box_no", *BOX)}
+    for level in trees.below:
         boxes = (
             _tighten_bound(boxes.where(f"{_GAP} <= {limit}"), "probe_id, kind")
             .join(level.selectExpr("struct(*) AS child"), opens, "left")
@@ -102,29 +77,6 @@ def places_within(
     )
 
 
-def _number_spots(places: DataFrame, tree: Sequence[str]) -> Numbered:
-    """Fold places on exactly the same spot into one, and number the spots along the curve."""
-    spots = places.groupBy(*tree, "x", "y").agg(
-        F.expr("count(*) AS n_places"), F.min("place_id").alias("place_id")
-    )
-    return number_rows(spots.withColumn("z", z_order("x", "y")), [*tree, "z", "x", "y"], "spot_no")
-
-
-def _levels(spots: DataFrame, tree: Sequence[str], largest: int, fanout: int) -> list[DataFrame]:
-    """The boxes of each level, from the top down to single spots, for trees up to ``largest``."""
-    corners = [f"{axis} AS {end}_{axis}" for end in ("min", "max") for axis in "xy"]
-    levels = [spots.selectExpr(*tree, "spot_no - 1 AS box_no", *corners, "n_places", "place_id")]
-    merged = [F.expr(f"{how}({name}) AS {name}") for name, how in _BOX.items()]
-    while (per_box := fanout ** len(levels)) < largest:
-        boxes = levels[0].groupBy(*tree, F.expr(f"box_no DIV {per_box} AS box_no"))
-        levels.append(boxes.agg(*merged))
-    return [level.selectExpr("*", f"box_no DIV {fanout} AS parent") for level in reversed(levels)]
-
-
-def _searches(probes: DataFrame, bound: str, *starts: str) -> DataFrame:
-    return probes.selectExpr("probe_id", "x", "y", f"{bound} AS bound", *starts)
-
-
 def _tighten_bound(boxes: DataFrame, per: str) -> DataFrame:
     """Lower ``bound``, the distance beyond which the nearest place cannot be."""
     within_reach = f"min({_REACH}) OVER (PARTITION BY {per})"

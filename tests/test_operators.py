@@ -136,7 +136,7 @@ def test_places_within_a_radius_that_some_lie_on(town):
     assert_same_rows(proximity.places_within(probe_table, place_table, 10, fanout=3), expected)
 
 
-def test_points_in_polygons_of_very_different_sizes(spark):
+def test_points_in_polygons_of_all_sizes_and_sprawling_ones(spark):
     shell = ((-8, -8), (8, -8), (2, 0), (8, 8), (0, 4), (-8, 8), (-8, -8))
     hole = ((-6, -2), (-4, 2), (-2, -2), (-6, -2))
     shapes = {
@@ -144,6 +144,10 @@ def test_points_in_polygons_of_very_different_sizes(spark):
         for scale in (1, 10, 5000)
     }
     shapes |= {0: [], 2: [[shell, hole], [hole[::-1]]]}
+    river = ((-45000, -45000), (45000, 45000), (-45000, 40000), (44990, 44995), (-45000, -44960))
+    [[outline, _]] = shapes[5000]
+    rim = [outline, tuple((x * 4999, y * 4999) for x, y in shell[::-1])]
+    shapes |= {3: [[(*river, river[0])]], 4: [rim]}
     grid = [
         (x * scale, y * scale)
         for scale in (1, 10, 5000)
@@ -154,6 +158,7 @@ def test_points_in_polygons_of_very_different_sizes(spark):
         frame(spark, "point_id bigint, x double, y double", [(n, *p) for n, p in enumerate(grid)]),
         frame(spark, f"shape bigint, geometry {MULTI_POLYGON}", shapes.items()),
         ["shape"],
+        fanout=5,
     )
     expected = [(n, s) for n, p in enumerate(grid) for s in shapes if plane.covers(shapes[s], p)]
     assert_same_rows(found, expected)

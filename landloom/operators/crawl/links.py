@@ -27,7 +27,7 @@ class Digest(NamedTuple):
 def digest_crawl(
     templates: DataFrame, rules: DataFrame, fetches: DataFrame, enough: int | None = None
 ) -> Digest:
-    """Read each document once, where it lies, for all that is needed to judge the crawl.
+    """Read each document once, where it lies, for all that is needed to assess the crawl.
 
     ``document`` is its ``pages.document_size``, and a seed's ``hrefs`` are its listing links.
     """
@@ -93,7 +93,11 @@ def visit_seeds(digest: Digest, rules: DataFrame) -> DataFrame:
 def frontier(visits: DataFrame) -> DataFrame:
     """Each seed's state, and ``next_load_via`` for those that still need a fetch."""
     return visits.selectExpr(
-        "seed_url", "host", "site", "n_tries", "state",
+        "seed_url",
+        "host",
+        "site",
+        "n_tries",
+        "state",
         """CASE WHEN state IN ('pending', 'failed') THEN 'plain'
                 WHEN state = 'needs_render' THEN 'rendered' END AS next_load_via""",
     )

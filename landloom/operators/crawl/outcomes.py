@@ -21,7 +21,7 @@ _FRAME_BYTES = 12
 
 
 class Crawl(NamedTuple):
-    """A judged crawl: one row per seed in ``visits``, one per listing link in ``outcomes``."""
+    """A finished crawl: one row per seed in ``visits``, one per listing link in ``outcomes``."""
 
     visits: DataFrame
     outcomes: DataFrame
@@ -91,14 +91,14 @@ def gate_pages(
     return gated.select("seed_url", "url", "fetch_id", "record_bytes", "verdict").distinct()
 
 
-def judge_crawl(
+def assess_crawl(
     templates: DataFrame,
     rules: DataFrame,
     fetches: DataFrame,
     archived: DataFrame,
     min_bytes: int = MIN_RECORD_BYTES,
 ) -> Crawl:
-    """Judge a fetch log against ``archived``, the distinct file names of earlier listings."""
+    """Assess a fetch log against ``archived``, the distinct file names of earlier listings."""
     visits, sizes = _visit_and_measure(templates, rules, fetches, enough=min_bytes)
     gated = gate_links(listing_links(visits), sizes, min_bytes).drop("record_bytes")
     return Crawl(visits, decide_outcomes(gated, archived))
@@ -130,5 +130,5 @@ def passing_tries(fetches: DataFrame, awaited: DataFrame, min_bytes: int) -> Dat
         "main", document_size(F.col("html"), enough=min_bytes)
     )
     no_frame = F.lit(None).cast(sized.schema["main"].dataType)
-    judged = _with_verdict(computed_once(sized).withColumn("frame", no_frame), min_bytes)
-    return judged.where("verdict = 'ok'").withColumn("html", F.array("html"))
+    checked = _with_verdict(computed_once(sized).withColumn("frame", no_frame), min_bytes)
+    return checked.where("verdict = 'ok'").withColumn("html", F.array("html"))

@@ -1,4 +1,4 @@
-"""Reports on a judged crawl and on the fetch log."""
+"""Reports on a finished crawl and on the fetch log."""
 
 from __future__ import annotations
 
@@ -32,7 +32,11 @@ def _per_seed(crawl: Crawl) -> DataFrame:
         F.expr("max(fetched_at) FILTER (WHERE outcome = 'saved') AS last_saved_at"),
     )
     return crawl.visits.join(links, "seed_url", "left").selectExpr(
-        "seed_url", "host", "site", "page_no", "state",
+        "seed_url",
+        "host",
+        "site",
+        "page_no",
+        "state",
         "bigint(state IN ('no_rule', 'failed')) AS page_errors",
         *(f"coalesce({name}, 0) AS {name}" for name in _LINK_COUNTS),
         "coalesce(rejected_urls, array()) AS reload",
@@ -44,8 +48,15 @@ def _per_seed(crawl: Crawl) -> DataFrame:
 def seed_statistics(crawl: Crawl) -> DataFrame:
     """Per seed, fetched or not: errors, links found and saved, URLs to reload, seconds spent."""
     return _per_seed(crawl).select(
-        "seed_url", "host", "page_no",
-        "page_errors", "link_errors", "found", "saved", "reload", "elapsed_s",
+        "seed_url",
+        "host",
+        "page_no",
+        "page_errors",
+        "link_errors",
+        "found",
+        "saved",
+        "reload",
+        "elapsed_s",
     )
 
 
@@ -109,8 +120,18 @@ def progress(crawl: Crawl, fetches: DataFrame) -> DataFrame:
             }
         )
         .selectExpr(
-            "seed_url", "finished_at", "done_before", "total_seeds", "percent", "host_label",
-            "page_no", "total_time", "process_time", "found", "saved", f"{line} AS line",
+            "seed_url",
+            "finished_at",
+            "done_before",
+            "total_seeds",
+            "percent",
+            "host_label",
+            "page_no",
+            "total_time",
+            "process_time",
+            "found",
+            "saved",
+            f"{line} AS line",
         )
     )
 
@@ -131,7 +152,13 @@ def retry_queue(outcomes: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFr
         .groupBy("host", "url", "site", "page_id", "load_via", "outcome", "attempt")
         .agg(F.min("seed_url").alias("seed_url"), F.expr("count(*) AS n_seeds"))
         .selectExpr(
-            "host AS base_url", "url", "site", "page_id", "load_via", "seed_url", "n_seeds",
+            "host AS base_url",
+            "url",
+            "site",
+            "page_id",
+            "load_via",
+            "seed_url",
+            "n_seeds",
             "outcome AS reason",
             "coalesce(attempt, 0) AS attempts",
             f"greatest({int(max_attempts)} - coalesce(attempt, 0), 0) AS attempts_left",

@@ -101,7 +101,10 @@ def _stop_tallies(tables: MapTables, routes: DataFrame) -> DataFrame:
 def _way_tallies(tables: MapTables, routes: DataFrame) -> DataFrame:
     """A route's pieces are counted as components of its ways, without assembling its lines."""
     members = routed_members(tables, routes).select(
-        "rel_id", "osm_role", "way_id", "target",
+        "rel_id",
+        "osm_role",
+        "way_id",
+        "target",
         F.monotonically_increasing_id().alias("vertex"),
         F.expr("array(line[0], element_at(line, -1)) AS ends"),
         line_length("line").alias("length"),

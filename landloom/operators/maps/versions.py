@@ -36,15 +36,15 @@ def with_reason(parsed: DataFrame) -> DataFrame:
     return parsed.withColumn("reason", reason)
 
 
-def usable(judged: DataFrame) -> DataFrame:
+def usable(checked: DataFrame) -> DataFrame:
     """The occurrences of elements that can be loaded."""
-    elements = judged.where("osm_element IS NOT NULL AND reason IS NULL")
+    elements = checked.where("osm_element IS NOT NULL AND reason IS NULL")
     return elements.select(*ELEMENT, *VERSION, *CONTENT)
 
 
-def quarantined(judged: DataFrame) -> DataFrame:
+def quarantined(checked: DataFrame) -> DataFrame:
     """Malformed files and unusable elements, each with its file and the reason."""
-    return judged.where("reason IS NOT NULL").select("file_id", "seq", *ELEMENT, "reason")
+    return checked.where("reason IS NOT NULL").select("file_id", "seq", *ELEMENT, "reason")
 
 
 def latest_versions(occurrences: DataFrame) -> DataFrame:
@@ -64,12 +64,12 @@ def newer_than(elements: DataFrame, known: DataFrame) -> DataFrame:
     return contested.where(f"rival IS NULL OR {version} > rival").drop("rival")
 
 
-def version_status(judged: DataFrame) -> DataFrame:
+def version_status(checked: DataFrame) -> DataFrame:
     """Every occurrence with its ``status``: its reason, else ``current`` or ``superseded``."""
     occurrence = ["file_id", "osm_element", "seq"]
-    current = latest_versions(usable(judged)).selectExpr(*occurrence, "'current' AS status")
+    current = latest_versions(usable(checked)).selectExpr(*occurrence, "'current' AS status")
     return (
-        judged.where("osm_element IS NOT NULL")
+        checked.where("osm_element IS NOT NULL")
         .join(current, occurrence, "left")
         .selectExpr(*occurrence, "osm_id", "coalesce(reason, status, 'superseded') AS status")
     )

@@ -49,11 +49,11 @@ class Checked(NamedTuple):
 
 def split_valid(rows: DataFrame, problem: Column, fail_on_invalid: bool = False) -> Checked:
     """Split rows by a problem column such as ``utm.degrees_problem`` or ``utm.grid_problem``."""
-    judged = rows.withColumn("reason", problem)
-    rejected = judged.where("reason IS NOT NULL")
+    checked = rows.withColumn("reason", problem)
+    rejected = checked.where("reason IS NOT NULL")
     if fail_on_invalid and (example := rejected.first()):
         raise ValueError(f"invalid coordinates: {example.asDict()}")
-    return Checked(judged.where("reason IS NULL").drop("reason"), rejected)
+    return Checked(checked.where("reason IS NULL").drop("reason"), rejected)
 
 
 def with_zones(points: DataFrame) -> DataFrame:

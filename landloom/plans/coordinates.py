@@ -22,14 +22,14 @@ def validate_coordinates(
     """Write nodes and grid points as ``valid`` or ``rejected``; on request, stop at a bad one."""
     nodes = node_positions(source).withColumn("reason", utm.degrees_problem())
     points = grid_points.distinct().withColumn("reason", utm.grid_problem())
-    judged = union_named(
+    checked = union_named(
         {
             "node": nodes.withColumnRenamed("node_id", "id"),
             "grid": points.withColumnRenamed("point_id", "id"),
         },
         "origin",
     )
-    valid, rejected = projection.split_valid(judged, F.col("reason"), fail_on_invalid)
+    valid, rejected = projection.split_valid(checked, F.col("reason"), fail_on_invalid)
     return publish(output, {"valid": valid, "rejected": rejected})
 
 
@@ -38,7 +38,11 @@ def project_nodes(source: DataFrame, output: str, zone: int | None = None) -> Re
     valid, rejected = projection.split_valid(node_positions(source), utm.degrees_problem())
     zone_number = "zone_number" if zone is None else utm.checked_zone(zone)
     projected = projection.with_zones(projection.project(valid, zone)).selectExpr(
-        "node_id", "x", "y", f"{zone_number} AS zone_number", "zone_letter",
+        "node_id",
+        "x",
+        "y",
+        f"{zone_number} AS zone_number",
+        "zone_letter",
         f"concat({zone_number}, zone_letter) AS zone_label",
     )
     return publish(output, {"projected": projected, "quarantine": rejected})

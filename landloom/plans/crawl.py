@@ -53,7 +53,7 @@ def archive_listings(
     A listing that the folder or the earlier listing files hold is neither saved nor refreshed.
     """
     known = archive.archived_names(fetches.sparkSession, output, listing_files)
-    crawl = outcomes.judge_crawl(templates, rules, fetches, known, min_bytes)
+    crawl = outcomes.assess_crawl(templates, rules, fetches, known, min_bytes)
     crawl = crawl._replace(outcomes=materialize(crawl.outcomes, "outcomes"))
     saved = crawl.outcomes.where("outcome = 'saved'")
     tables = {
@@ -75,7 +75,7 @@ def queue_retries(
     max_attempts: int = reports.MAX_ATTEMPTS,
 ) -> Release:
     """Write the rejected pages with tries left as ``queue``, and the others as ``given_up``."""
-    crawl = outcomes.judge_crawl(templates, rules, fetches, archived, min_bytes)
+    crawl = outcomes.assess_crawl(templates, rules, fetches, archived, min_bytes)
     failed = materialize(reports.retry_queue(crawl.outcomes, max_attempts), "retries")
     queue, given_up = failed.where("attempts_left > 0"), failed.where("attempts_left = 0")
     return publish(output, {"queue": queue, "given_up": given_up})
@@ -91,7 +91,7 @@ def report_progress(
     min_bytes: int = MIN_RECORD_BYTES,
 ) -> Release:
     """Write how the crawl advanced, as a table and as one line of text per finished seed."""
-    crawl = outcomes.judge_crawl(templates, rules, fetches, archived, min_bytes)
+    crawl = outcomes.assess_crawl(templates, rules, fetches, archived, min_bytes)
     progress = reports.progress(crawl, fetches)
     log = progress.orderBy("done_before").select("line")
     return publish(output, {"progress": progress.drop("line"), "log": log}, {"log": Layout("text")})

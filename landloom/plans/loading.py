@@ -15,14 +15,14 @@ from landloom.sources.map_xml import parse_documents
 from landloom.sources.releases import Release, publish
 
 
-def _judge(documents: DataFrame, kinds: Sequence[str] = KINDS) -> DataFrame:
+def _parse_and_check(documents: DataFrame, kinds: Sequence[str] = KINDS) -> DataFrame:
     return materialize(versions.with_reason(parse_documents(documents, kinds)), "parsed")
 
 
 def take_in(documents: DataFrame, kinds: Sequence[str] = KINDS) -> tuple[DataFrame, DataFrame]:
     """Parse the documents once: the current version of each usable element, and the quarantine."""
-    judged = _judge(documents, kinds)
-    return versions.latest_versions(versions.usable(judged)), versions.quarantined(judged)
+    checked = _parse_and_check(documents, kinds)
+    return versions.latest_versions(versions.usable(checked)), versions.quarantined(checked)
 
 
 @tidying_up()
@@ -36,8 +36,10 @@ def audit_files(documents: DataFrame, output: str) -> Release:
 @tidying_up()
 def resolve_versions(documents: DataFrame, output: str) -> Release:
     """Tell for every element in the downloads whether it is current, superseded or unusable."""
-    judged = _judge(documents)
-    tables = {"status": versions.version_status(judged), "quarantine": versions.quarantined(judged)}
+    checked = _parse_and_check(documents)
+    tables = {
+        "status": versions.version_status(checked), "quarantine": versions.quarantined(checked)
+    }
     return publish(output, tables)
 
 

@@ -20,8 +20,8 @@ def _links(spark: SparkSession, data_dir: str) -> DataFrame:
     return links.find_links(*crawl_tables(spark, data_dir))
 
 
-def _judged(spark: SparkSession, data_dir: str) -> outcomes.Crawl:
-    return outcomes.judge_crawl(*crawl_tables(spark, data_dir), _archived(spark, data_dir))
+def _assessed(spark: SparkSession, data_dir: str) -> outcomes.Crawl:
+    return outcomes.assess_crawl(*crawl_tables(spark, data_dir), _archived(spark, data_dir))
 
 
 def expand_seed_urls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,8 +89,8 @@ def gate_listing_pages(
 
 def link_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each listing link is archived already, saved, a duplicate or an error."""
-    judged = _judged(spark, data_dir).outcomes
-    return judged.select("seed_url", "href", "url", "site", "page_id", "outcome")
+    checked = _assessed(spark, data_dir).outcomes
+    return checked.select("seed_url", "href", "url", "site", "page_id", "outcome")
 
 
 def crawl_listing_archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,17 +103,17 @@ def crawl_listing_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crawl_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per seed: links found, saved and failed, which to reload, and the time spent."""
-    return reports.seed_statistics(_judged(spark, data_dir))
+    return reports.seed_statistics(_assessed(spark, data_dir))
 
 
 def site_crawl_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per host: coverage of the frontier, link outcomes and the share of errors."""
-    return reports.site_summary(_judged(spark, data_dir))
+    return reports.site_summary(_assessed(spark, data_dir))
 
 
 def paging_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """The new listings that each result-page number brings per host, to choose the page limit."""
-    return reports.paging_yield(_judged(spark, data_dir))
+    return reports.paging_yield(_assessed(spark, data_dir))
 
 
 def retry_queue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,8 +15,17 @@ from landloom.sources.tables import read_map, read_table
 # The study region in degrees, and the tag keys that describe its transport and amenities.
 REGION = Box(left=12.0791287135, bottom=46.9442948152, right=13.993706353, top=48.0379534738)
 AMENITY_KEYS = (
-    "highway", "busway", "aerialway", "railway", "public_transport",
-    "sport", "leisure", "tourism", "shop", "amenity", "office",
+    "highway",
+    "busway",
+    "aerialway",
+    "railway",
+    "public_transport",
+    "sport",
+    "leisure",
+    "tourism",
+    "shop",
+    "amenity",
+    "office",
 )
 TRANSIT = TagFilter("public_transport")
 

@@ -65,7 +65,10 @@ def parse_listing_files(files: DataFrame) -> DataFrame:
             f"regexp_extract(file_name, {name}, 1) AS site",
             f"regexp_extract(file_name, {name}, 2) AS page_id",
             "nvl2(record, 'ok', 'corrupt') AS status",
-            "record.url", "record.base_url", "record.seed_url", "record.timestamp AS saved_at",
+            "record.url",
+            "record.base_url",
+            "record.seed_url",
+            "record.timestamp AS saved_at",
             "array_size(record.html) AS n_documents",
             "aggregate(record.html, 0L, (n, text) -> n + nvl(octet_length(text), 0)) AS html_bytes",
             "record.html",

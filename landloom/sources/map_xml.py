@@ -120,8 +120,15 @@ def _document_rows(kinds, file_id, fetched_at, xml, n_bytes) -> Iterator[tuple]:
     for kind in kinds:
         for seq, element in enumerate(root.findall(kind), start=1):
             yield (
-                file_id, fetched_at, True, None, kind, seq,
-                element.get("id"), element.get("lat"), element.get("lon"),
+                file_id,
+                fetched_at,
+                True,
+                None,
+                kind,
+                seq,
+                element.get("id"),
+                element.get("lat"),
+                element.get("lon"),
                 [child.attrib for child in element.findall("tag")],
                 [child.attrib for child in element.findall("nd")] if kind == "way" else [],
                 [child.attrib for child in element.findall("member")] if kind == "relation" else [],

@@ -84,7 +84,9 @@ def pair_frames(
             .dropDuplicates(["fetch_id", "at"])
             .withColumn("slot", F.expr(f"unix_seconds(at) DIV {FRAME_WAIT_MINUTES * 60}"))
             .select(
-                "url", "attempt", F.expr(f"explode(array({slots})) AS slot"),
+                "url",
+                "attempt",
+                F.expr(f"explode(array({slots})) AS slot"),
                 F.col("fetch_id").alias(f"{name}_fetch_id"),
                 F.col("at").alias(f"{name}_at"),
                 trim_document("html").alias(f"{name}_html"),

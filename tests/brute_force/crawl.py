@@ -111,7 +111,7 @@ def _record(link, fetch, documents):
     }
 
 
-def judge(link, fetch, documents):
+def verdict(link, fetch, documents):
     if not re.sub('<html xmlns="[^"]*"><head></head><body></body></html>', "", documents[0]):
         return None, "blank"
     size = len(json.dumps(_record(link, fetch, documents), indent=4))
@@ -121,7 +121,7 @@ def judge(link, fetch, documents):
 def _gate(folder, link):
     page = _page(folder, link)
     return (
-        page.fetch_id, *judge(link, page, _documents(folder, page))
+        page.fetch_id, *verdict(link, page, _documents(folder, page))
     ) if page else (None, None, "blank")
 
 

@@ -109,7 +109,7 @@ def test_small_blocks_give_the_same_difference(monkeypatch):
     assert call(assembly.nest_rings, call(assembly.difference_rings, kept, removed)) == at_once
 
 
-def test_short_and_long_rings_are_judged_alike(spark):
+def test_short_and_long_rings_are_checked_alike(spark):
     rng = random.Random(1)
     rings = [
         [(rng.randrange(4) * 8, rng.randrange(4) * 8) for _ in range(rng.randint(1, 7))]

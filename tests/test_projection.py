@@ -76,8 +76,8 @@ def test_range_checks(spark):
     expected = {(lat, 0): "lat" for lat in (-100, -80.1, 84.1, None, float("inf"))}
     expected |= {(0, lon): "lon" for lon in (-300, -180.1, 180.1, None)} | {(100, 300): "lat"}
     expected |= {(lat / 10, lon): None for lat in range(-800, 841) for lon in (-180, 180)}
-    judged = positions(spark, expected).withColumn("reason", utm.degrees_problem())
-    assert {(lat, lon): reason for lat, lon, reason in plain(judged)} == expected
+    checked = positions(spark, expected).withColumn("reason", utm.degrees_problem())
+    assert {(lat, lon): reason for lat, lon, reason in plain(checked)} == expected
 
 
 def test_lenient_checks_accept_metres_outside_the_zone(spark):

@@ -199,7 +199,7 @@ def check_stream_new_listings(result, folder):
         for link in slow_crawl.links(folder)
         if slow_crawl.file_name(link) not in archived
         for fetch in slow_crawl.tries(folder, link.url, link.rule.load_via)
-        if slow_crawl.judge(link, fetch, [(fetch.html or "").strip()])[1] == "ok"
+        if slow_crawl.verdict(link, fetch, [(fetch.html or "").strip()])[1] == "ok"
     }
     assert set(plain(result)) <= passing
     assert sorted(row[:2] for row in plain(result)) == sorted({row[:2] for row in passing})

@@ -106,6 +106,7 @@ OPTIONS = {
     "salt": Option("text that decides the order of the seeds"),
     "test_from": Option("first day of the held-out listings", datetime.date.fromisoformat),
     "interval": Option("keep running, with a batch this often, such as '5 minutes'"),
+    "state_partitions": Option("state stores of a new stream; by default one per core", int),
     "lateness": Option("ignore rows later than this, such as '7 days'"),
     "until_complete": Option("repeat until no more gaps can be filled"),
     "legacy": Option("assemble relations per relation instead of per feature"),

@@ -33,7 +33,7 @@ class Traced(NamedTuple):
 
 def _ways_among(tables: MapTables, way_ids: DataFrame) -> DataFrame:
     ways = shapes.build_ways(tables.way_nodes.join(way_ids, "way_id", "left_semi"), tables.nodes)
-    return shapes.with_ring_check(ways).drop("n_missing", "closed_by_id")
+    return ways.drop("n_missing", "closed_by_id")
 
 
 def _keyed(featured: DataFrame, kind: str, name: str) -> DataFrame:
@@ -55,23 +55,28 @@ def _per_feature(rows: DataFrame) -> DataFrame:
 def routed_members(tables: MapTables, relations: DataFrame) -> DataFrame:
     """The way members of ``relations`` with their lines, building no other ways."""
     members = shapes.way_members(tables.members, relations)
-    return shapes.route_members(members, _ways_among(tables, members))
+    return shapes.route_members(members, shapes.with_ring_check(_ways_among(tables, members)))
 
 
 def featured_ways(tables: MapTables, featured: DataFrame) -> DataFrame:
     """The ways that have features, with their lines, building no other ways."""
     features = _keyed(featured, "way", "way_id")
-    return _ways_among(tables, features).join(features, "way_id")
+    return shapes.with_ring_check(_ways_among(tables, features).join(features, "way_id"))
 
 
 def trace_features(tables: MapTables, catalog: DataFrame) -> Traced:
     """Match the tags, and build the ways of features and of their members, each only once."""
     featured = materialize(featured_elements(tables.tags, catalog), "features")
-    features = _keyed(featured, "way", "way_id")
     members = shapes.way_members(tables.members, ids_of(featured, "relation", "rel_id"))
-    needed = features.select("way_id").union(members.select("way_id").distinct())
-    ways = materialize(_ways_among(tables, needed).join(features, "way_id", "left"), "ways")
-    routed = shapes.route_members(members, ways.drop("features"))
+    features = _keyed(featured, "way", "way_id")
+    listed = members.selectExpr("way_id", "true AS is_member").distinct()
+    ways = (
+        _ways_among(tables, features.select("way_id").union(listed.select("way_id")))
+        .join(features, "way_id", "left")
+        .join(listed, "way_id", "left")
+    )
+    ways = materialize(shapes.with_ring_check(ways), "ways")
+    routed = shapes.route_members(members, ways.where("is_member").drop("features"))
     return Traced(featured, ways.where("features IS NOT NULL"), routed)
 
 

@@ -19,7 +19,6 @@ from landloom.sources.tables import (
     table_path,
 )
 from landloom.streaming import crawl, maps
-from landloom.streaming.running import state_partitions
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,18 +55,14 @@ def stream_new_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_page_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the fetch log, and list the main documents with the frames that followed them."""
     output, rules = scratch_folder(spark, "frames"), read_table(spark, data_dir, "site_rules")
-    with state_partitions(spark, spark.sparkContext.defaultParallelism):
-        stream = crawl.pair_frames(_fetches(spark, data_dir), rules, output)
-    stream.awaitTermination()
+    crawl.pair_frames(_fetches(spark, data_dir), rules, output).awaitTermination()
     return crawl.read_frame_pairs(spark, output)
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the fetch log, and list fetches, errors and time per host, load method and hour."""
     output = scratch_folder(spark, "health")
-    with state_partitions(spark, spark.sparkContext.defaultParallelism):
-        stream = crawl.watch_fetch_health(_fetches(spark, data_dir), output)
-    stream.awaitTermination()
+    crawl.watch_fetch_health(_fetches(spark, data_dir), output).awaitTermination()
     return crawl.read_fetch_health(spark, output)
 
 

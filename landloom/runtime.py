@@ -26,10 +26,6 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -81,7 +77,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     read column by column, and it shows the optimizer its true size when joins are chosen.
     """
     path = scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     if (tables := _job_tables.get()) is not None:
         tables.append(SharedPath(rows.sparkSession, path))
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

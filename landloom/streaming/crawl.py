@@ -15,7 +15,7 @@ from landloom.operators.crawl.pages import framed_fetches
 from landloom.runtime import materialize
 from landloom.sources.archive import append_listings, archived_names
 from landloom.sources.releases import latest_release, publish
-from landloom.streaming.running import release_per_batch, start
+from landloom.streaming.running import release_per_batch, start, state_on_disk
 
 FRAME_WAIT_MINUTES = 10
 
@@ -64,6 +64,7 @@ def pair_frames(
     rules: DataFrame,
     output: str,
     lateness: str | None = None,
+    state_partitions: int | None = None,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Pair main documents with the frames fetched up to ten minutes later in the same try.
@@ -101,7 +102,8 @@ def pair_frames(
         .select("main_fetch_id", "frame_fetch_id", "url", "attempt", "html")
     )
     writer = pairs.writeStream.format("parquet").option("path", f"{output}/pairs")
-    return start(writer, output, interval)
+    with state_on_disk(fetch_stream.sparkSession, state_partitions):
+        return start(writer, output, interval)
 
 
 def read_frame_pairs(spark: SparkSession, output: str) -> DataFrame:
@@ -110,7 +112,10 @@ def read_frame_pairs(spark: SparkSession, output: str) -> DataFrame:
 
 
 def watch_fetch_health(
-    fetch_stream: DataFrame, output: str, interval: str | None = None
+    fetch_stream: DataFrame,
+    output: str,
+    state_partitions: int | None = None,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Keep a table of fetches, errors and time spent per host, load method and hour."""
     writer = release_per_batch(
@@ -118,7 +123,8 @@ def watch_fetch_health(
         output,
         lambda counts, label: publish(output, {"health": counts}, label=label),
     )
-    return start(writer.outputMode("complete"), output, interval)
+    with state_on_disk(fetch_stream.sparkSession, state_partitions):
+        return start(writer.outputMode("complete"), output, interval)
 
 
 def read_fetch_health(spark: SparkSession, output: str) -> DataFrame:

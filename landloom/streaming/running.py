@@ -11,7 +11,12 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from landloom.runtime import tidying_up
 from landloom.sources.releases import list_releases
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
+_ROCKS_DB = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def start(writer: DataStreamWriter, output: str, interval: str | None) -> StreamingQuery:
@@ -42,11 +47,21 @@ def release_per_batch(
 
 
 @contextlib.contextmanager
-def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
-    """Give streams first started in this block ``count`` state stores, which they keep for life."""
-    previous = spark.conf.get(_PARTITIONS)
-    spark.conf.set(_PARTITIONS, count)
+def state_on_disk(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Give streams first started in this block RocksDB stores, by default one per core.
+
+    State that is kept for ever must not live on the heap. A stream keeps both choices for life.
+    """
+    count = partitions or spark.sparkContext.defaultParallelism
+    settings = {**_ROCKS_DB, "spark.sql.shuffle.partitions": count}
+    previous = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(_PARTITIONS, previous)
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

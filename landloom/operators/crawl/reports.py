@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from landloom.functions.times import format_duration, hour_start
 from landloom.functions.urls import url_host
+from landloom.operators.copies import drop_copies
 from landloom.operators.crawl.outcomes import Crawl
 from landloom.operators.quantiles import approximate_quantiles
 from landloom.operators.ranking import number_rows
@@ -168,7 +169,7 @@ def retry_queue(outcomes: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFr
 
 def _distinct_fetches(fetches: DataFrame) -> DataFrame:
     facts = fetches.withColumns({"host": url_host("url"), "failed": F.expr("error IS NOT NULL")})
-    return facts.drop("url", "html", "error", "frame_no").dropDuplicates(["fetch_id"])
+    return drop_copies(facts.drop("url", "html", "error", "frame_no"), "fetch_id")
 
 
 def fetch_health(fetches: DataFrame) -> DataFrame:

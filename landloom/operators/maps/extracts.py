@@ -16,7 +16,7 @@ from landloom.model import ELEMENT, Box, MapTables, TagFilter, of_kind
 from landloom.operators.graphs import shortest_distances
 from landloom.operators.maps.elements import way_node_rows
 from landloom.operators.maps.gaps import missing_elements
-from landloom.runtime import materialize, materialize_and_measure, prefilter
+from landloom.runtime import join_lookup, materialize, materialize_and_measure, prefilter
 
 # How an element got into an extract. Of several ways, the first counts.
 STAGES = ("selected", "parent", "child", "backfilled")
@@ -171,10 +171,11 @@ def backfill(source: DataFrame, tables: MapTables, until_complete: bool = False)
 
 def _nested_gaps(source: DataFrame, tables: MapTables, gaps: DataFrame) -> DataFrame:
     """The relations that become gaps only later, with the repetition in which they do."""
+    children = of_kind(_listed(source, "relation", "osm_id AS src"), "relation")
+    loaded = tables.members.selectExpr("rel_id AS osm_id").distinct()
     steps = (
-        of_kind(_listed(source, "relation", "osm_id AS src"), "relation")
+        join_lookup(children, loaded, "osm_id", "left_anti")
         .selectExpr("src", "osm_id AS dst", "1d AS length")
-        .join(tables.members.selectExpr("rel_id AS dst").distinct(), "dst", "left_anti")
         .distinct()
     )
     origins = of_kind(gaps, "relation").selectExpr("osm_id AS vertex")

@@ -12,12 +12,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DoubleType, StructType
 
 from landloom.operators.spatial.segments import Segments, places_within, rank_points
-
-_LINES = ArrayType(ArrayType(StructType().add("x", DoubleType()).add("y", DoubleType())))
+from landloom.runtime import batch_function
+from landloom.sources.schemas import MULTI_LINE, MULTI_POLYGON
 
 # Areas closer than this share are those of one ring, summed in its two directions.
 _SAME_AREA = 1e-9
@@ -174,20 +172,20 @@ def _holes_within_shells(rings: _Lines, area: np.ndarray) -> tuple[np.ndarray, n
     return np.divmod(pair[pieces_inside == np.bincount(pieces.line)[pair // count]], count)
 
 
-@F.arrow_udf(BooleanType())
+@batch_function("boolean")
 def is_valid_ring(rings: pa.Array) -> pa.Array:
     """Whether a closed line without repeated neighbours neither crosses nor touches itself."""
     return pa.array(_are_valid(_Lines.read(rings, np.arange(len(rings)))))
 
 
-@F.arrow_udf(_LINES)
+@batch_function(MULTI_LINE)
 def merge_lines(rows: pa.Array) -> pa.Array:
     """Join lines, reversed if need be, wherever exactly two of their ends meet."""
     lines = _Lines.read_rows(rows)
     return lines.follow(_chains(lines)).to_rows(len(rows))
 
 
-@F.arrow_udf(_LINES)
+@batch_function(MULTI_LINE)
 def enclosed_rings(rows: pa.Array) -> pa.Array:
     """The valid rings that distinct lines, joined at their ends, run around.
 
@@ -198,7 +196,7 @@ def enclosed_rings(rows: pa.Array) -> pa.Array:
     return rings.only(_are_valid(rings)).to_rows(len(rows))
 
 
-@F.arrow_udf(_LINES)
+@batch_function(MULTI_LINE)
 def difference_rings(kept_rings: pa.Array, removed_rings: pa.Array) -> pa.Array:
     """The rings around the ground that the first rings cover and the second do not.
 
@@ -220,7 +218,7 @@ def difference_rings(kept_rings: pa.Array, removed_rings: pa.Array) -> pa.Array:
     return edges.follow(_loops(edges, range(0, 2 * len(rim), 2))).to_rows(len(kept_rings))
 
 
-@F.arrow_udf(ArrayType(_LINES))
+@batch_function(MULTI_POLYGON)
 def nest_rings(rows: pa.Array) -> pa.Array:
     """Polygons from rings: each anticlockwise ring is a shell.
 

@@ -11,8 +11,8 @@ import struct
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
+
+from landloom.runtime import batch_function
 
 # The type codes of the format.
 _LINE_STRING, _POLYGON, _MULTI_LINE_STRING, _MULTI_POLYGON = 2, 3, 5, 6
@@ -38,14 +38,14 @@ def _vertices(lines: pa.ListArray) -> pa.Array:
     return _counted(lines, _packed(lines.flatten().flatten(), ">f8"))
 
 
-@F.arrow_udf(BinaryType())
+@batch_function("binary")
 def multi_line_wkb(rows: pa.Array) -> pa.Array:
     """A MultiLineString."""
     parts = _typed(_LINE_STRING, _vertices(rows.flatten()))
     return _typed(_MULTI_LINE_STRING, _counted(rows, parts))
 
 
-@F.arrow_udf(BinaryType())
+@batch_function("binary")
 def multi_polygon_wkb(rows: pa.Array) -> pa.Array:
     """A MultiPolygon."""
     polygons = rows.flatten()

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landloom.model import union_all
 from landloom.operators.crawl import links, outcomes, proxies, reports, seeds
 from landloom.operators.crawl.outcomes import MIN_RECORD_BYTES
 from landloom.runtime import materialize, tidying_up
@@ -28,15 +29,17 @@ def resume_frontier(
     templates: DataFrame, rules: DataFrame, fetches: DataFrame, output: str
 ) -> Release:
     """After a stopped crawl, write each seed's state, the next frontier and the unknown hosts."""
+
+    def to_do(release: Release) -> dict[str, DataFrame]:
+        states = release.read("states")
+        unknown = states.where("state = 'no_rule'").groupBy("host", F.col("state").alias("error"))
+        return {
+            "next_frontier": states.where("next_load_via IS NOT NULL"),
+            "errors": unknown.agg(F.expr("count(*) AS n_seeds")),
+        }
+
     visits = links.visit_seeds(links.digest_crawl(templates, rules, fetches), rules)
-    states = materialize(links.frontier(visits), "frontier")
-    unknown = states.where("state = 'no_rule'").groupBy("host", F.col("state").alias("error"))
-    tables = {
-        "states": states,
-        "next_frontier": states.where("next_load_via IS NOT NULL"),
-        "errors": unknown.agg(F.expr("count(*) AS n_seeds")),
-    }
-    return publish(output, tables)
+    return publish(output, {"states": links.frontier(visits)}, derived=to_do)
 
 
 @tidying_up()
@@ -113,13 +116,19 @@ def refresh_proxies(
     return publish(output, {"proxies": usable, "errors": errors})
 
 
-@tidying_up()
 def convert_listing_files(listing_files: DataFrame, output: str) -> Release:
     """Gather many small listing files into one table by site, setting corrupt ones aside."""
-    parsed = materialize(archive.parse_listing_files(listing_files), "listing-files")
-    tables = {
-        "listings": parsed.where("status = 'ok'").drop("status"),
-        "files": parsed.drop("html"),
-        "quarantine": parsed.where("status != 'ok'").selectExpr("file_name", "status AS reason"),
-    }
-    return publish(output, tables, {"listings": Layout(folders_by="site")})
+    by_site = Layout(folders_by="site")
+
+    def inventory(release: Release) -> dict[str, DataFrame]:
+        # The corrupt files are those that left no record, so no body is read a second time.
+        good = release.read("listings", layout=by_site)
+        names = archive.split_file_names(listing_files.select("file_name"))
+        corrupt = names.join(good, "file_name", "left_anti").selectExpr("*", "'corrupt' AS status")
+        return {
+            "files": union_all([corrupt, good.selectExpr("* EXCEPT (html)", "'ok' AS status")]),
+            "quarantine": corrupt.selectExpr("file_name", "status AS reason"),
+        }
+
+    tables = {"listings": archive.listing_records(listing_files)}
+    return publish(output, tables, {"listings": by_site}, derived=inventory)

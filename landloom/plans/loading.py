@@ -25,12 +25,15 @@ def take_in(documents: DataFrame, kinds: Sequence[str] = KINDS) -> tuple[DataFra
     return versions.latest_versions(versions.usable(checked)), versions.quarantined(checked)
 
 
-@tidying_up()
 def audit_files(documents: DataFrame, output: str) -> Release:
     """Check each download for well-formed XML and count its elements; quarantine broken ones."""
-    audit = materialize(versions.audit_documents(parse_documents(documents)), "audit")
-    malformed = audit.where("status != 'ok'").selectExpr("file_id", "n_bytes", "status AS reason")
-    return publish(output, {"audit": audit, "quarantine": malformed})
+
+    def quarantine(release: Release) -> dict[str, DataFrame]:
+        malformed = release.read("audit").where("status != 'ok'")
+        return {"quarantine": malformed.selectExpr("file_id", "n_bytes", "status AS reason")}
+
+    audit = versions.audit_documents(parse_documents(documents))
+    return publish(output, {"audit": audit}, derived=quarantine)
 
 
 @tidying_up()

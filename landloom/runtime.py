@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import contextlib
+import functools
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -11,7 +12,7 @@ from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from landloom.sources.paths import SharedPath
@@ -99,6 +100,22 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     return [future.result() for future in futures]
 
 
+def batch_function(return_type: str) -> Callable[[Callable], Callable[..., Column]]:
+    """Turn a function of Arrow arrays into one of columns.
+
+    The UDF is made anew for each use, as one that is kept stays tied to its first session.
+    """
+
+    def decorate(function: Callable) -> Callable[..., Column]:
+        @functools.wraps(function)
+        def on_columns(*columns: Column | str) -> Column:
+            return F.arrow_udf(function, return_type)(*columns)
+
+        return on_columns
+
+    return decorate
+
+
 def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
     """Deal rows out to all cores ahead of heavy parsing, if their ``scan`` is too small to do so.
 
@@ -106,7 +123,8 @@ def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
     parse. A larger scan has splits enough, and its rows are not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_bytes = (scan or rows)._jdf.queryExecution().analyzed().stats().sizeInBytes()
+    plan = (rows if scan is None else scan)._jdf.queryExecution().analyzed()
+    n_bytes = plan.stats().sizeInBytes()
     return rows.repartition(cores) if 2 * n_bytes < cores * _SMALLEST_SPLIT_BYTES else rows
 
 

@@ -46,8 +46,14 @@ def _parse_wrapped(text: Column, fields: str) -> Column:
     return F.from_json(text, schema, _STRICT_JSON)
 
 
-def parse_listing_files(files: DataFrame) -> DataFrame:
-    """One typed row per file; ``status`` is ``corrupt`` unless it holds one whole JSON object."""
+def split_file_names(files: DataFrame) -> DataFrame:
+    """Add the ``site`` and ``page_id`` on either side of the last underscore in ``file_name``."""
+    site, page_id = (F.regexp_extract("file_name", r"(?s)(.*)_(.*)\.json", n) for n in (1, 2))
+    return files.withColumns({"site": site, "page_id": page_id})
+
+
+def listing_records(files: DataFrame) -> DataFrame:
+    """One typed row for each file that holds one whole JSON object; the others are corrupt."""
     # Spark stops reading at the end of the first value. Inside a wrapper, anything that follows
     # the record has to be read too, and shows.
     wrapped = F.concat(F.lit('{"records": ['), "body", F.lit('], "complete": true}'))
@@ -55,33 +61,27 @@ def parse_listing_files(files: DataFrame) -> DataFrame:
     # Spark reports a mistyped field like broken JSON. Reading those few again tells them apart.
     untyped = _parse_wrapped(F.col("typed.unreadable"), "html string")
     parsed = spread(files).select("file_name", typed.alias("typed")).withColumn("untyped", untyped)
-    is_whole = "typed.complete AND size(typed.records) = 1 AND untyped.unreadable IS NULL"
-    name = r"r'(?s)(.*)_(.*)\.json'"
     return (
-        computed_once(parsed)
-        .selectExpr("file_name", f"IF({is_whole}, typed.records[0], NULL) AS record")
+        split_file_names(computed_once(parsed))
+        .where("typed.complete AND size(typed.records) = 1 AND untyped.unreadable IS NULL")
+        .withColumn("record", F.get("typed.records", 0))
+        .where("record IS NOT NULL")
+        .withColumn("saved_at", parse_day_first("record.timestamp"))
         .selectExpr(
             "file_name",
-            f"regexp_extract(file_name, {name}, 1) AS site",
-            f"regexp_extract(file_name, {name}, 2) AS page_id",
-            "nvl2(record, 'ok', 'corrupt') AS status",
+            "site",
+            "page_id",
             "record.url",
             "record.base_url",
             "record.seed_url",
-            "record.timestamp AS saved_at",
+            "saved_at",
             "array_size(record.html) AS n_documents",
             "aggregate(record.html, 0L, (n, text) -> n + nvl(octet_length(text), 0)) AS html_bytes",
             "record.html",
         )
-        .withColumn("saved_at", parse_day_first("saved_at"))
     )
 
 
-def listing_records(files: DataFrame) -> DataFrame:
-    """The typed rows of the listing files that are not corrupt."""
-    return parse_listing_files(files).where("status = 'ok'")
-
-
 def append_listings(
     archive: str,
     saved: DataFrame,

@@ -14,7 +14,7 @@ that a run replaces are read from the latest release; tables that a run adds to,
 from __future__ import annotations
 
 import functools
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +39,9 @@ class Layout:
     folders_by: str | None = None
 
 
+PARQUET = Layout()
+
+
 @dataclass(frozen=True)
 class Release:
     """One complete set of tables. ``label`` tells a restarted stream which batch it holds."""
@@ -51,10 +54,10 @@ class Release:
     def label(self) -> str:
         return self.path.rpartition("/")[2][_DIGITS + 1 :]
 
-    def table_path(self, name: str, layout: Layout = Layout()) -> str:
+    def table_path(self, name: str, layout: Layout = PARQUET) -> str:
         return f"{self.path}/{name}.{layout.file_format}"
 
-    def read(self, name: str, schema: str | None = None, layout: Layout = Layout()) -> DataFrame:
+    def read(self, name: str, schema: str | None = None, layout: Layout = PARQUET) -> DataFrame:
         """Read one table of this release."""
         paths = [self.table_path(name, layout)]
         return _read(self.spark, paths, schema or self._schemas.get(name), layout)
@@ -65,21 +68,31 @@ def publish(
     tables: Mapping[str, DataFrame],
     layouts: Mapping[str, Layout] | None = None,
     label: str = "",
+    derived: Callable[[Release], Mapping[str, DataFrame]] | None = None,
 ) -> Release:
-    """Write ``tables`` as the next release of ``folder``. One job at a time may write there."""
+    """Write ``tables`` as the next release of ``folder``. One job at a time may write there.
+
+    ``derived`` can add further tables that it computes from those just written.
+    """
     spark = next(iter(tables.values())).sparkSession
     started = SharedPath(spark, folder).glob(_ANY_RELEASE)
     number = int(started[-1].rpartition("/")[2][:_DIGITS]) + 1 if started else 1
     path = f"{folder.rstrip('/')}/{number:0{_DIGITS}}" + (f"-{label}" if label else "")
-    release = Release(spark, path, {name: rows.schema.toDDL() for name, rows in tables.items()})
+    schemas: dict[str, str] = {}
+    release = Release(spark, path, schemas)
+
+    def write(name: str, rows: DataFrame) -> None:
+        layout = (layouts or {}).get(name, PARQUET)
+        target = release.table_path(name, layout)
+        rows.write.save(target, layout.file_format, partitionBy=layout.folders_by)
+        schemas[name] = rows.schema.toDDL()
 
-    def write(name: str) -> None:
-        layout = (layouts or {}).get(name, Layout())
-        tables[name].write.save(
-            release.table_path(name, layout), layout.file_format, partitionBy=layout.folders_by
-        )
+    def write_all(named: Mapping[str, DataFrame]) -> None:
+        concurrently(spark, *(functools.partial(write, *table) for table in named.items()))
 
-    concurrently(spark, *(functools.partial(write, name) for name in tables))
+    write_all(tables)
+    if derived:
+        write_all(derived(release))
     SharedPath(spark, f"{path}/{_MARKER}").create_marker()
     return release
 
@@ -99,7 +112,7 @@ def latest_release(spark: SparkSession, folder: str) -> Release:
 
 
 def read_appended(
-    spark: SparkSession, folder: str, name: str, schema: str, layout: Layout = Layout()
+    spark: SparkSession, folder: str, name: str, schema: str, layout: Layout = PARQUET
 ) -> DataFrame:
     """The rows that all releases of ``folder`` have added to the table ``name``."""
     paths = [release.table_path(name, layout) for release in list_releases(spark, folder)]

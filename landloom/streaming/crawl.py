@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from landloom.functions.text import trim_document
 from landloom.functions.times import as_instant
 from landloom.functions.urls import archive_file_name
+from landloom.operators.copies import drop_copies
 from landloom.operators.crawl import outcomes, reports
 from landloom.operators.crawl.links import find_links
 from landloom.operators.crawl.pages import framed_fetches
@@ -79,10 +80,10 @@ def pair_frames(
         documents = documents.withWatermark("at", lateness)
 
     def side(frame_no: int, name: str, slots: str) -> DataFrame:
+        own = documents.where(f"frame_no = {frame_no}")
         # The time slot is part of the join key, which spreads out an endlessly refetched URL.
         return (
-            documents.where(f"frame_no = {frame_no}")
-            .dropDuplicates(["fetch_id", "at"])
+            drop_copies(own.select("fetch_id", "url", "attempt", "at", "html"), "fetch_id", "at")
             .withColumn("slot", F.expr(f"unix_seconds(at) DIV {FRAME_WAIT_MINUTES * 60}"))
             .select(
                 "url",

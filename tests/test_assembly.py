@@ -36,7 +36,7 @@ def anticlockwise(ring):
 
 
 def call(function, *columns):
-    return plain(function.func(*(pa.array(rows, LINES) for rows in columns)).to_pylist())
+    return plain(function.__wrapped__(*(pa.array(rows, LINES) for rows in columns)).to_pylist())
 
 
 def sides(lines):
@@ -46,7 +46,7 @@ def sides(lines):
 @many_examples
 @given(st.lists(closed_lines, max_size=8))
 def test_ring_validity(rings):
-    found = assembly.is_valid_ring.func(pa.array([*rings, None], LINES.value_type))
+    found = assembly.is_valid_ring.__wrapped__(pa.array([*rings, None], LINES.value_type))
     assert found.to_pylist() == [*map(plane.is_valid, rings), False]
 
 

@@ -98,3 +98,16 @@ def test_documents_wait_for_their_partners_across_restarts(spark, feed, lateness
     )
     pairs = crawl.read_frame_pairs(spark, output).select("main_fetch_id", "frame_fetch_id")
     assert_same_rows(pairs, [(1, 2), (1, 5), (7, 3), (8, 5), (8, 6)])
+
+
+def test_a_lateness_limit_frees_the_state(spark, tmp_path):
+    url, rules = "https://www.d.example:8443/x", frame(spark, "site_rules", awkward.RULES)
+    old = [(n, url, "rendered", n, n % 2, "x", None, at(n), 1) for n in range(20)]
+    recent = [(20 + n, url, "rendered", 1, n, "x", None, at(9000), 1) for n in range(2)]
+    write_table(tmp_path / "in" / "0.parquet", "page_fetches", old * 50 + recent)
+    arriving = stream_parquet(spark, f"{tmp_path}/in", "page_fetches")
+    stream = crawl.pair_frames(arriving, rules, f"{tmp_path}/out", "1 day", state_partitions=1)
+    stream.awaitTermination()
+    kept = [operator.numRowsTotal for operator in stream.lastProgress.stateOperators]
+    assert sorted(kept) == [1, 1, 3]
+    assert crawl.read_frame_pairs(spark, f"{tmp_path}/out").count() == 1

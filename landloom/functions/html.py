@@ -21,6 +21,7 @@ _RAW_TEXT = "|".join(
 _MARKUP = rf"<(?:{_COMMENT}|[/!?][^>]*+>?+|{_RAW_TEXT}|[a-z][^\s/>]*+{_TAG_ENDS})"
 
 _NAMED_CHARACTERS = {"&amp;": "&", "&lt;": "<", "&gt;": ">", "&quot;": '"', "&apos;": "'"}
+_REFERENCE = "|".join([r"&#\d+;?", r"&#[xX]\p{XDigit}+;?", *_NAMED_CHARACTERS])
 
 # HTML reads the code points 128 to 159 as the Windows-1252 characters of these bytes.
 _WINDOWS_CHARACTERS = "".join(
@@ -39,44 +40,44 @@ def _contents(html: Column | str, name: str, anchor: str = r"\G") -> Column:
     return F.regexp_extract_all(html, F.lit(pattern), 1)
 
 
-def decode_references(texts: Column) -> Column:
-    """Decode numeric character references and XML's five named ones in each text, once."""
-    named = " ".join(f"WHEN '{name}' THEN {ord(char)}" for name, char in _NAMED_CHARACTERS.items())
-    reference = rf"&#\d+;?|&#[xX]\p{{XDigit}}+;?|{'|'.join(_NAMED_CHARACTERS)}"
-    decode = rf"""
-        text -> IF(NOT contains(text, '&'), text, array_join(zip_with(
-            split(text, r'{reference}'),
-            transform(
-                transform(regexp_extract_all(text, r'{reference}', 0), found -> CASE found {named}
-                    ELSE try_cast(conv(
-                        regexp_extract(found, r'^&#[xX]?0*(\p{{XDigit}}{{1,7}});?$'),
-                        IF(found RLIKE '[xX]', 16, 10), 10) AS int) END),
-                code -> CASE
-                    WHEN code BETWEEN 128 AND 159
-                        THEN substr('{_WINDOWS_CHARACTERS}', code - 127, 1)
-                    WHEN code BETWEEN 1 AND 55295 OR code BETWEEN 57344 AND 1114111
-                        THEN decode(unhex('0000FEFF' || lpad(hex(code), 8, '0')), 'UTF-32')
-                    ELSE '\uFFFD' END),
-            (plain, decoded) -> concat_ws('', plain, decoded)), ''))"""
-    return F.call_function("transform", texts, F.expr(decode))
+def _referenced_character(reference: Column) -> Column:
+    digits = F.regexp_extract(reference, r"^&#[xX]?0*(\p{XDigit}{1,7});?$", 1)
+    code = F.when(reference.rlike("[xX]"), F.conv(digits, 16, 10)).otherwise(digits).try_cast("int")
+    # The byte-order mark keeps the decoder from taking the code point itself for one.
+    utf32 = F.unhex(F.concat(F.lit("0000FEFF"), F.lpad(F.hex(code), 8, "0")))
+    named = F.create_map([F.lit(text) for pair in _NAMED_CHARACTERS.items() for text in pair])
+    return F.coalesce(
+        F.try_element_at(named, reference),
+        F.when(code.between(128, 159), F.substring(F.lit(_WINDOWS_CHARACTERS), code - 127, 1)),
+        F.when(code.between(1, 0xD7FF) | code.between(0xE000, 0x10FFFF), F.decode(utf32, "UTF-32")),
+        F.lit("\N{REPLACEMENT CHARACTER}"),
+    )
+
+
+def decode_references(text: Column) -> Column:
+    """Decode numeric character references and XML's five named ones, once."""
+    references = F.regexp_extract_all(text, F.lit(_REFERENCE), 0)
+    characters = F.transform(references, _referenced_character)
+    pieces = F.zip_with(F.split(text, _REFERENCE), characters, lambda a, b: F.concat_ws("", a, b))
+    return F.when(text.contains("&"), F.array_join(pieces, "")).otherwise(text)
 
 
 def hyperlinks(html: Column | str) -> Column:
     """The decoded ``href`` of every ``a`` start tag that has one, in document order."""
+    # The group keeps its last capture, so of two href attributes the last counts.
     anchor = rf"<a(?:[\s/]++|(href(?=[\s/>=]){_VALUE})|{_ATTRIBUTE})*+>"
     attributes = F.regexp_extract_all(html, F.lit(rf"(?i)\G{_up_to('a')}{anchor}"), 1)
     unquote = r"""(?is)\Ahref\s*+=?+\s*+(["']?+)(.*)\1\z"""
     values = F.transform(
         F.array_remove(attributes, ""), lambda href: F.regexp_extract(href, unquote, 2)
     )
-    return decode_references(values)
+    return F.transform(values, decode_references)
 
 
 def _cell_texts(html: Column, name: str) -> Column:
     cells = _contents(html, name)
-    return decode_references(
-        F.transform(cells, lambda cell: F.regexp_replace(cell, f"(?i){_MARKUP}", ""))
-    )
+    texts = F.transform(cells, lambda cell: F.regexp_replace(cell, f"(?i){_MARKUP}", ""))
+    return F.transform(texts, decode_references)
 
 
 def first_table(html: Column | str) -> Column:

@@ -17,6 +17,8 @@ ELEMENT = ["osm_element", "osm_id"]
 # A feature is one catalogued tag of an element.
 FEATURE = [*ELEMENT, "tag_key", "tag_value"]
 
+BOUNDS = ["min_x", "min_y", "max_x", "max_y"]
+
 DEFAULT_ZONE = 33
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from landloom.functions.utm import zone_srid
 from landloom.functions.wkb import point_wkb
-from landloom.model import ELEMENT, FEATURE, Box, Layers, MapTables
+from landloom.model import BOUNDS, ELEMENT, FEATURE, Box, Layers, MapTables
 from landloom.operators.maps.gaps import mark_loaded
 from landloom.operators.maps.layers import LAYER_ROW, stack_layers
 from landloom.operators.quantiles import approximate_quantiles
@@ -47,7 +47,7 @@ def size_quantiles(layers: Layers) -> DataFrame:
 
 def layer_boxes(layers: Layers) -> DataFrame:
     """Each layer row with its bounding box, which is null if it has no position or polygon."""
-    return stack_layers(layers).select(*LAYER_ROW, "min_x", "min_y", "max_x", "max_y")
+    return stack_layers(layers).select(*LAYER_ROW, *BOUNDS)
 
 
 def in_window(rows: DataFrame, window: Box) -> DataFrame:

@@ -7,8 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landloom.functions.geometry import bounding_box
-from landloom.model import ELEMENT, FEATURE, Layers, MapTables, ids_of, of_kind, union_named
+from landloom.model import BOUNDS, ELEMENT, FEATURE, Layers, MapTables, ids_of, of_kind, union_named
 from landloom.operators.maps import shapes
 from landloom.operators.maps.features import featured_elements
 from landloom.operators.maps.merging import distinct_members
@@ -113,17 +112,17 @@ def point_layer(tables: MapTables, featured: DataFrame) -> DataFrame:
 
 def line_layer(traced: Traced, legacy: bool = False) -> DataFrame:
     """Open way features, and the merged open members of relation features per role."""
-    kept = ["n_parts", "geo_len", "geometry"]
+    kept = ["n_parts", "geo_len", *BOUNDS, "geometry"]
     merged = _with_relation_features(shapes.relation_lines(traced.routed), traced.featured)
     lines = _as_elements(shapes.way_lines(traced.ways), "way", "way_id", _NO_ROLE, *kept).union(
         _as_elements(merged, "relation", "rel_id", _NO_ROLE if legacy else "osm_role", *kept)
     )
-    return _per_feature(lines.withColumns(bounding_box("flatten(geometry)")))
+    return _per_feature(lines)
 
 
 def element_polygons(traced: Traced, legacy: bool = False) -> DataFrame:
     """The rows of the polygon layer, each once with all ``features`` of its element."""
-    kept = ["geo_len", "geo_area", "geom_issue", "geometry"]
+    kept = ["geo_len", "geo_area", "geom_issue", *BOUNDS, "geometry"]
     from_members = shapes.relation_closed_polygons(traced.routed).selectExpr(
         "rel_id", "'members' AS built_from", "osm_role", "0L AS n_roles", *kept
     )
@@ -141,7 +140,7 @@ def element_polygons(traced: Traced, legacy: bool = False) -> DataFrame:
     return (
         _as_elements(shapes.way_polygons(traced.ways), "way", "way_id", *from_way, *kept)
         .union(_as_elements(relations, "relation", "rel_id", "built_from", "osm_role", *kept))
-        .withColumns({"geom_issue": issue, **bounding_box("flatten(flatten(geometry))")})
+        .withColumn("geom_issue", issue)
     )
 
 

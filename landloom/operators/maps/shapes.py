@@ -74,13 +74,14 @@ def route_members(members: DataFrame, ways: DataFrame) -> DataFrame:
 
 
 def measure_polygons(shapes: DataFrame) -> DataFrame:
-    """Add ``n_parts``, the perimeter ``geo_len``, ``geo_area`` and ``geom_issue``."""
+    """Add ``n_parts``, the perimeter ``geo_len``, ``geo_area``, ``geom_issue`` and the bounds."""
     return shapes.withColumns(
         {
             "n_parts": F.size("geometry"),
             "geo_len": geometry.perimeter("geometry"),
             "geo_area": geometry.area("geometry"),
             "geom_issue": F.expr("IF(size(geometry) = 0, 'empty', NULL)"),
+            **geometry.bounding_box("flatten(flatten(geometry))"),
         }
     )
 
@@ -90,7 +91,7 @@ def way_lines(ways: DataFrame) -> DataFrame:
     return (
         ways.where("NOT is_closed")
         .selectExpr("*", "array(line) AS geometry", "1 AS n_parts")
-        .withColumn("geo_len", geometry.length("geometry"))
+        .withColumns({"geo_len": geometry.length("geometry"), **geometry.bounding_box("line")})
     )
 
 
@@ -107,6 +108,7 @@ def way_polygons(ways: DataFrame) -> DataFrame:
                 "geo_len": geometry.rounded(geometry.line_length("ring")),
                 "geo_area": geometry.rounded(F.abs("signed_area")),
                 "geom_issue": F.expr("IF(is_ring, NULL, 'empty')"),
+                **geometry.bounding_box("IF(is_ring, line, NULL)"),
             }
         )
     )
@@ -117,17 +119,19 @@ def _per_role(routed: DataFrame, *aggregates: Column) -> DataFrame:
 
 
 def relation_lines(routed: DataFrame) -> DataFrame:
-    """Per relation and role, the open member ways merged into the longest possible lines."""
-    return (
-        _per_role(
-            routed.where("target = 'line'"),
-            F.expr("count(*) AS n_ways"),
-            F.expr("sort_array(collect_list(line)) AS lines"),
-            geometry.rounded(F.sum(geometry.line_length("line"))).alias("geo_len"),
-        )
-        .withColumn("geometry", assembly.merge_lines("lines"))
-        .selectExpr("rel_id", "osm_role", "n_ways", "size(geometry) n_parts", "geo_len", "geometry")
+    """Per relation and role, the open member ways merged into the longest possible lines.
+
+    Length and bounds are plain aggregates: a query that wants only those gathers no lines.
+    """
+    merged = _per_role(
+        routed.where("target = 'line'").withColumns(geometry.bounding_box("line")),
+        F.expr("count(*) AS n_ways"),
+        geometry.rounded(F.sum(geometry.line_length("line"))).alias("geo_len"),
+        *(F.min(name).alias(name) for name in ("min_x", "min_y")),
+        *(F.max(name).alias(name) for name in ("max_x", "max_y")),
+        assembly.merge_lines(F.expr("sort_array(collect_list(line))")).alias("geometry"),
     )
+    return merged.withColumn("n_parts", F.size("geometry"))
 
 
 def relation_closed_polygons(routed: DataFrame) -> DataFrame:

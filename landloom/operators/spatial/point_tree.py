@@ -53,7 +53,9 @@ def pack(places: DataFrame, fanout: int = FANOUT, per: Sequence[str] = ()) -> Po
     )
     on_curve = spots.withColumn("z", z_order("x", "y"))
     spots, n_spots = number_rows(on_curve, [*per, "z", "x", "y"], "spot_no")
-    largest = spots.groupBy(*per).count().agg(F.max("count")).first()[0] or 0 if per else n_spots
+    largest = n_spots
+    if per and n_spots:
+        [largest] = spots.groupBy(*per).count().agg(F.max("count")).first()
 
     corners = [f"{axis} AS {end}_{axis}" for end in ("min", "max") for axis in "xy"]
     levels = [spots.selectExpr(*per, "spot_no - 1 AS box_no", *corners, "n_places", "place_id")]

@@ -33,7 +33,8 @@ def route_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def relation_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The open member ways of each relation feature, merged per role."""
-    return shapes.relation_lines(_routed(*featured_map(spark, data_dir)))
+    lines = shapes.relation_lines(_routed(*featured_map(spark, data_dir)))
+    return lines.select("rel_id", "osm_role", "n_ways", "n_parts", "geo_len", "geometry")
 
 
 def way_polygons(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,6 +53,7 @@ def test_stays_in_the_jvm_and_joins_by_keys(name, query, plan_of):
 def test_unneeded_work_is_pruned(query, plan_of):
     assert "html" not in plan_of(query("approx_fetch_time_quantiles"))
     assert "collect_list" not in plan_of(query("role_counts"))
+    assert "merge_lines" not in plan_of(query("layer_window_query"))
     assert "Window" not in plan_of(query("member_positions"))
     assert "EqualTo(osm_element,node)" in plan_of(query("points_layer"))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,13 @@ from landloom.operators.maps.layers import build_layers, stack_layers
 from landloom.runtime import concurrently, materialize
 
 
+class Update(NamedTuple):
+    """The ``affected`` elements, and the layer rows they have now."""
+
+    affected: DataFrame
+    rebuilt: Layers
+
+
 def affected_elements(merged: MapTables, changed: DataFrame) -> DataFrame:
     """The changed elements, the ways through changed nodes, and the relations holding either."""
     moved_ways = merged.way_nodes.join(ids_of(changed, "node", "node_id"), "node_id", "left_semi")
@@ -22,25 +30,26 @@ def affected_elements(merged: MapTables, changed: DataFrame) -> DataFrame:
     return direct.union(materialize(holders.distinct(), "affected"))
 
 
-def rebuild(merged: MapTables, catalog: DataFrame, affected: DataFrame) -> Layers:
-    """The layer rows of the ``affected`` elements only; no other geometry is built."""
+def rebuild(merged: MapTables, catalog: DataFrame, changed: DataFrame) -> Update:
+    """Build the layer rows of the elements that ``changed`` ones affect, and no other geometry."""
+    affected = affected_elements(merged, changed)
     their_tags = merged.tags.join(affected, ELEMENT, "left_semi")
     layers = build_layers(merged._replace(tags=their_tags), catalog)
     writes = (functools.partial(materialize, rows, "rebuilt") for rows in layers)
-    return Layers(*concurrently(catalog.sparkSession, *writes))
+    return Update(affected, Layers(*concurrently(catalog.sparkSession, *writes)))
 
 
-def patch(before: Layers, rebuilt: Layers, affected: DataFrame) -> Layers:
-    """The layers with ``rebuilt`` in place of the rows that the affected elements had."""
-    kept = (rows.join(affected, ELEMENT, "left_anti") for rows in before)
-    return Layers(*map(DataFrame.unionByName, kept, rebuilt))
+def patch(before: Layers, update: Update) -> Layers:
+    """The layers with the rebuilt rows in place of those that the affected elements had."""
+    kept = (rows.join(update.affected, ELEMENT, "left_anti") for rows in before)
+    return Layers(*map(DataFrame.unionByName, kept, update.rebuilt))
 
 
-def layer_changes(before: Layers, rebuilt: Layers, affected: DataFrame) -> DataFrame:
+def layer_changes(before: Layers, update: Update) -> DataFrame:
     """Per layer and feature of an affected element: its rows before and after, and its measures."""
-    old = stack_layers(before).join(affected, ELEMENT, "left_semi")
+    old = stack_layers(before).join(update.affected, ELEMENT, "left_semi")
     return (
-        stack_layers(rebuilt)
+        stack_layers(update.rebuilt)
         .selectExpr("layer", *FEATURE, "true AS is_after", "geo_len", "geo_area")
         .union(old.selectExpr("layer", *FEATURE, "false", "NULL", "NULL"))
         .groupBy("layer", *FEATURE)

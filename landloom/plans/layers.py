@@ -61,14 +61,22 @@ def refresh_layers(
     Only affected features are built anew; ``changes`` lists them. The other rows are copied without
     a shuffle. The base tables may be those from before or after the same downloads were merged.
     """
-    spark = documents.sparkSession
+    return apply_update(prepare_update(documents, tables, catalog, zone), output, zone)
+
+
+def prepare_update(
+    documents: DataFrame, tables: MapTables, catalog: DataFrame, zone: int = DEFAULT_ZONE
+) -> refresh.Update:
+    """The first half of :func:`refresh_layers`, which does not need the old layers."""
     current = materialize(loading.take_in(documents)[0], "current")
-    merged = merge_elements(tables, current, zone)
-    affected = refresh.affected_elements(merged, current)
-    rebuilt = refresh.rebuild(merged, catalog, affected)
-    before = read_layers(spark, output)
-    reports = {"changes": refresh.layer_changes(before, rebuilt, affected)}
-    return write_layers(output, refresh.patch(before, rebuilt, affected), zone, reports)
+    return refresh.rebuild(merge_elements(tables, current, zone), catalog, current)
+
+
+def apply_update(update: refresh.Update, output: str, zone: int = DEFAULT_ZONE) -> Release:
+    """The second half of :func:`refresh_layers`."""
+    before = read_layers(update.affected.sparkSession, output)
+    reports = {"changes": refresh.layer_changes(before, update)}
+    return write_layers(output, refresh.patch(before, update), zone, reports)
 
 
 @tidying_up()

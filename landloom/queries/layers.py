@@ -12,7 +12,7 @@ from landloom.operators.spatial import containment
 from landloom.plans import layers as jobs
 from landloom.queries.inputs import featured_map, map_and_catalog, map_documents
 from landloom.queries.tags import FEATURES_SQL
-from landloom.runtime import computed_once, scratch_folder
+from landloom.runtime import computed_once, concurrently, scratch_folder
 from landloom.sources.layers import read_layers
 from landloom.sources.tables import read_table
 
@@ -74,9 +74,12 @@ def refresh_changed_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the stored map's layers with the downloads, and list the features affected."""
     tables, catalog = map_and_catalog(spark, data_dir)
     output = scratch_folder(spark, "layers")
-    jobs.build_layers(tables, catalog, output)
-    release = jobs.refresh_layers(map_documents(spark, data_dir), tables, catalog, output)
-    return release.read("changes")
+    _, update = concurrently(
+        spark,
+        lambda: jobs.build_layers(tables, catalog, output),
+        lambda: jobs.prepare_update(map_documents(spark, data_dir), tables, catalog),
+    )
+    return jobs.apply_update(update, output).read("changes")
 
 
 def export_layers(spark: SparkSession, data_dir: str) -> DataFrame:

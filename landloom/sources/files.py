@@ -25,11 +25,7 @@ def read_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     return files.unionByName(empty, allowMissingColumns=True)
 
 
-def stream_files(
-    spark: SparkSession, folder: str, pattern: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_files(spark: SparkSession, folder: str, pattern: str, files_per_batch: int) -> DataFrame:
     """The non-empty files that arrive below ``folder``. Each must be moved there when complete."""
-    reader = spark.readStream.options(**_options(pattern))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, **_options(pattern))
     return reader.load(folder, "binaryFile", _SCHEMA)

@@ -19,7 +19,7 @@ from landloom.model import KINDS
 from landloom.runtime import spread
 from landloom.sources.files import read_files, stream_files
 from landloom.sources.schemas import MEMBERS
-from landloom.sources.tables import is_table, read_parquet, stream_parquet
+from landloom.sources.tables import FILES_PER_BATCH, is_table, read_parquet, stream_parquet
 
 _XML_FILES = "*.{xml,osm}"
 _ROWS_PER_BATCH = 20_000
@@ -59,7 +59,7 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_documents(
-    spark: SparkSession, path: str, files_per_batch: int | None = None
+    spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Like :func:`read_documents`, as a stream of the files that arrive."""
     if is_table(path):

@@ -12,6 +12,9 @@ from landloom.sources.schemas import INPUT_TABLES, VERSIONS
 # Ends the label of a release that holds only the elements named in its ``versions`` table.
 PATCH = ".patch"
 
+# A stream works off a backlog in batches of this many files, so that a stop costs only one of them.
+FILES_PER_BATCH = 10_000
+
 
 def table_path(folder: str, name: str) -> str:
     """Where a folder of tables keeps the table ``name``, as one file or as a folder of files."""
@@ -61,17 +64,15 @@ def map_releases(spark: SparkSession, folder: str) -> list[Release]:
 
 
 def stream_parquet(
-    spark: SparkSession, path: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession, path: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Follow ``path`` as a stream with the declared schema of the input table ``name``."""
-    reader = spark.readStream.schema(INPUT_TABLES[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if SharedPath(spark, path).is_file():
         # File streams take folders and patterns only, so name the one file by a pattern.
         folder, slash, file_name = path.rpartition("/")
         path = f"{folder}{slash}{{{file_name}}}"
-    return reader.parquet(path)
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    return reader.schema(INPUT_TABLES[name]).parquet(path)
 
 
 def read_catalog(spark: SparkSession, path: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Graph algorithms over edge tables with the bigint columns ``src`` and ``dst``.
 
 Street networks have paths thousands of edges long, so a loop that advances one edge per Spark
-job would not finish. Here a task works through a block of at most ``block_edges`` edges at once,
-and Spark reconciles the blocks. All loops run until nothing changes.
+job would not finish. Here a task works through a block of up to about ``block_edges`` edges at
+once, and Spark reconciles the blocks. All loops run until nothing changes.
 """
 
 from __future__ import annotations
@@ -10,16 +10,17 @@ from __future__ import annotations
 import functools
 import heapq
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landloom.operators.ranking import number_rows
 from landloom.runtime import join_lookup, materialize, materialize_and_measure
 
 BLOCK_EDGES = 1_000_000
+_FEWEST_BLOCK_EDGES = 5_000
 _MAX_UNION_PARTS = 16
 
 
@@ -29,12 +30,11 @@ def both_directions(edges: DataFrame) -> DataFrame:
     return edges.select(*edges.drop("src", "dst").columns, F.expr(f"inline({pair})"))
 
 
-def _in_blocks(edges: DataFrame, n_edges: int, near: str, block_edges: int) -> DataFrame:
-    """Sort the edges by ``near`` and cut them into blocks; a hub's edges may fill several."""
-    if n_edges <= block_edges:
-        return edges.selectExpr("*", "0L AS block")
-    numbered, _ = number_rows(edges, [near, "src", "dst"], "block")
-    return numbered.withColumn("block", F.expr(f"(block - 1) DIV {block_edges}"))
+def _count_blocks(edges: DataFrame, n_edges: int, block_edges: int) -> int:
+    """As many blocks as their size limit calls for, and one per core if there is work for that."""
+    cores = edges.sparkSession.sparkContext.defaultParallelism
+    worthwhile = min(cores, math.ceil(n_edges / _FEWEST_BLOCK_EDGES))
+    return max(math.ceil(n_edges / block_edges), worthwhile, 1)
 
 
 def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
@@ -50,10 +50,11 @@ def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> Da
         )
         if not n_edges:
             break
-        blocks = _in_blocks(both_directions(edges), 2 * n_edges, "src", block_edges)
-        labelled = blocks.groupBy("block").applyInArrow(_label_block, "vertex long, label long")
-        labels = materialize(labelled, "labels")
-        if 2 * n_edges <= block_edges:
+        # Ranges of both ends keep neighbouring ids together, yet split the edges of a hub.
+        n_blocks = _count_blocks(edges, 2 * n_edges, block_edges)
+        blocks = both_directions(edges).repartitionByRange(n_blocks, "src", "dst")
+        labels = materialize(blocks.mapInArrow(_label_block, "vertex long, label long"), "labels")
+        if n_blocks == 1:
             passes.append(labels.toDF("vertex", "component"))
             break
         smallest = labels.groupBy("vertex").agg(F.min("label").alias("component"))
@@ -68,14 +69,17 @@ def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> Da
     return components
 
 
-def _label_block(block: pa.Table) -> pa.Table:
+def _label_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if not (parts := list(batches)):
+        return
+    block = pa.Table.from_batches(parts)
     vertices, (src, dst) = _renumber(block["src"], block["dst"])
     root = np.arange(len(vertices))
     while (root[src] != root[dst]).any():
         np.minimum.at(root, np.maximum(root[src], root[dst]), np.minimum(root[src], root[dst]))
         while (root != root[root]).any():
             root = root[root]
-    return pa.table({"vertex": vertices, "label": vertices[root]})
+    yield pa.record_batch({"vertex": vertices, "label": vertices[root]})
 
 
 def _renumber(*columns: pa.ChunkedArray) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -94,41 +98,45 @@ def shortest_distances(
     *gates*, the vertices they share, and only blocks with an improved gate run again.
     """
     edges, n_edges = materialize_and_measure(edges, "edges", "count(*)")
-    blocks = _in_blocks(edges, n_edges, near, block_edges).select("block", "src", "dst", "length")
-    members = blocks.selectExpr("block AS owner", "explode(array(src, dst)) AS vertex")
-    starts = origins.selectExpr("vertex", "0d AS distance")
-    unsettled = n_edges > block_edges
-    if unsettled:
-        shared = members.groupBy("vertex").agg(F.expr("min(owner) < max(owner) AS is_shared"))
-        starts = starts.union(shared.where("is_shared").selectExpr("vertex", "NULL"))
-    gates = (
-        join_lookup(members, starts.distinct(), "vertex")
-        .groupBy("owner", "vertex")
-        .agg(F.min("distance").alias("distance"), F.expr("count(distance) > 0 AS improved"))
-    )
-    if unsettled:
-        gates = materialize(gates, "gates")
-
-    def search(some_blocks: DataFrame, their_gates: DataFrame, last_pass: bool) -> DataFrame:
-        together = some_blocks.groupBy("block").cogroup(their_gates.groupBy("owner"))
-        found = together.applyInArrow(
-            lambda block, known: _search_block(block, known, last_pass),
-            "vertex long, distance double",
-        )
-        return found.groupBy("vertex").agg(F.min("distance").alias("distance"))
-
-    while unsettled:
-        active = gates.where("improved").select("owner").distinct()
-        offers = search(
-            blocks.join(active.toDF("block"), "block", "left_semi"),
-            gates.join(active, "owner", "left_semi"),
+    n_blocks = _count_blocks(edges, n_edges, block_edges)
+    ranges = edges.repartitionByRange(n_blocks, near, "src", "dst").select("src", "dst", "length")
+    blocks = materialize(ranges.withColumn("block", F.spark_partition_id()), "blocks")
+
+    # At most one number per block, and a filter on them skips the files of all other blocks.
+    waiting = "collect_set(IF(improved, owner, NULL))"
+    gates, active = materialize_and_measure(_gates(blocks, origins), "gates", waiting)
+    while active and n_blocks > 1:
+        offers = _search(
+            blocks.where(F.col("block").isin(active)),
+            gates.where(F.col("owner").isin(active)),
             last_pass=False,
         )
         updated = gates.join(offers.toDF("vertex", "offer"), "vertex", "left").selectExpr(
             "owner", "vertex", "coalesce(offer, distance) AS distance", "offer IS NOT NULL improved"
         )
-        gates, unsettled = materialize_and_measure(updated, "gates", "bool_or(improved)")
-    return search(blocks, gates, last_pass=True)
+        gates, active = materialize_and_measure(updated, "gates", waiting)
+    return _search(blocks, gates, last_pass=True)
+
+
+def _gates(blocks: DataFrame, origins: DataFrame) -> DataFrame:
+    """Each block's origins, at distance 0, and the vertices that it shares with other blocks."""
+    members = blocks.selectExpr("block AS owner", "explode(array(src, dst)) AS vertex")
+    vertices = (
+        members.unionByName(origins.selectExpr("vertex", "0d AS start"), allowMissingColumns=True)
+        .groupBy("vertex")
+        .agg(F.expr("min(start) AS distance"), F.expr("min(owner) < max(owner) AS is_shared"))
+        .where("is_shared OR distance IS NOT NULL")
+    )
+    gates = join_lookup(members, vertices, "vertex")
+    return gates.selectExpr("owner", "vertex", "distance", "distance <=> 0 AS improved").distinct()
+
+
+def _search(blocks: DataFrame, gates: DataFrame, last_pass: bool) -> DataFrame:
+    together = blocks.groupBy("block").cogroup(gates.groupBy("owner"))
+    found = together.applyInArrow(
+        lambda block, known: _search_block(block, known, last_pass), "vertex long, distance double"
+    )
+    return found.groupBy("vertex").agg(F.min("distance").alias("distance"))
 
 
 def _search_block(block: pa.Table, gates: pa.Table, last_pass: bool) -> pa.Table:

@@ -20,9 +20,14 @@ from landloom.sources.paths import SharedPath
 # The most rows of a narrow, counted table that a job broadcasts on its own authority.
 MAX_BROADCAST_ROWS = 2_000_000
 
+# More keys than that are broadcast as a Bloom filter of at most this many 64-bit words.
+BLOOM_WORDS = 4_000_037
+
 # Spark's default for spark.sql.files.openCostInBytes, under which it splits no file.
 _SMALLEST_SPLIT_BYTES = 4 << 20
 
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -91,6 +96,22 @@ def materialize_and_measure(rows: DataFrame, purpose: str, metric: str) -> tuple
     return table, observation.get["metric"]
 
 
+def settle(spark: SparkSession, build: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """Materialize what ``build`` returns, and drop the tables that it made on the way.
+
+    Meanwhile Spark drops a step's shuffle files once its table is written. Left alone it keeps
+    them until a garbage collection, and the steps of a long job add up on the executors' disks.
+    """
+    settings, caller = spark.conf, copy_context()
+    before = settings.get(_DROP_SHUFFLE_FILES)
+    settings.set(_DROP_SHUFFLE_FILES, "true")
+    try:
+        with tidying_up():
+            return caller.run(materialize, build(), purpose)
+    finally:
+        settings.set(_DROP_SHUFFLE_FILES, before)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     # Each thread needs its own copy of the caller's job group and other local properties.
@@ -151,23 +172,46 @@ def join_lookup(
     return left.join(right, [*keys, "key_hash"], how).drop("key_hash")
 
 
+def _key_filter(wanted: DataFrame, n_wanted: int, on: str) -> tuple[DataFrame, Callable]:
+    """A broadcast table of bounded size, and how a key's hash must match one of its rows.
+
+    It holds the hashes themselves or, if they are too many, a Bloom filter in which a key sets
+    three bits of one word.
+    """
+    hashes = wanted.selectExpr(f"xxhash64({on}) AS wanted_hash")
+    if n_wanted <= MAX_BROADCAST_ROWS:
+        return F.broadcast(hashes), lambda own: own == F.col("wanted_hash")
+
+    def word(key_hash: Column) -> Column:
+        return F.pmod(key_hash, F.lit(BLOOM_WORDS))
+
+    def bits(key_hash: Column) -> Column:
+        places = (F.shiftright(key_hash, shift).bitwiseAND(63) for shift in (40, 46, 52))
+        ones = (F.call_function("shiftleft", F.expr("1L"), place) for place in places)
+        return functools.reduce(lambda left, right: left.bitwiseOR(right), ones)
+
+    key = F.col("wanted_hash")
+    words = hashes.groupBy(word(key).alias("wanted_word")).agg(
+        F.bit_or(bits(key)).alias("wanted_bits")
+    )
+    return F.broadcast(words), lambda own: (word(own) == F.col("wanted_word")) & (
+        bits(own).bitwiseAND(F.bitwise_not("wanted_bits")) == 0
+    )
+
+
 def mark_wanted(wide: DataFrame, wanted: DataFrame, n_wanted: int, on: str) -> DataFrame:
     """Add ``may_be_wanted`` without shuffling the wide rows.
 
-    If the ``n_wanted`` keys are too many to broadcast, all rows are marked. The mark only saves
-    work, so an exact join has to follow.
+    All rows with one of the ``n_wanted`` keys are marked, and some others may be. The mark only
+    saves work, so an exact join has to follow.
     """
-    if n_wanted > MAX_BROADCAST_ROWS:
-        return wide.selectExpr("*", "true AS may_be_wanted")
-    hashes = F.broadcast(wanted.selectExpr(f"xxhash64({on}) AS wanted_hash"))
-    matches = hashes.where(F.col("wanted_hash") == F.col("own_hash").outer())
+    keys, matches = _key_filter(wanted, n_wanted, on)
+    found = keys.where(matches(F.col("own_hash").outer())).exists()
     hashed = wide.selectExpr("*", f"xxhash64({on}) AS own_hash")
-    return hashed.withColumn("may_be_wanted", matches.exists()).drop("own_hash")
+    return hashed.withColumn("may_be_wanted", found).drop("own_hash")
 
 
 def prefilter(wide: DataFrame, wanted: DataFrame, n_wanted: int, on: str) -> DataFrame:
     """Drop, at their scan, the wide rows that :func:`mark_wanted` would not mark."""
-    if n_wanted > MAX_BROADCAST_ROWS:
-        return wide
-    hashes = F.broadcast(wanted.selectExpr(f"xxhash64({on}) AS wanted_hash"))
-    return wide.join(hashes, F.expr(f"xxhash64({on}) = wanted_hash"), "left_semi")
+    keys, matches = _key_filter(wanted, n_wanted, on)
+    return wide.join(keys, matches(F.expr(f"xxhash64({on})")), "left_semi")

@@ -13,6 +13,10 @@ class SharedPath:
         self._path = self._new_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The path with its scheme and authority, as libraries other than Spark need it."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 

@@ -20,7 +20,10 @@ from pyspark.sql import functions as F
 from landloom.runtime import join_lookup, materialize, materialize_and_measure
 
 BLOCK_EDGES = 1_000_000
-_FEWEST_BLOCK_EDGES = 5_000
+
+# A block is worth a task of its own from this many edges on. Labelling is far faster per edge.
+_FEWEST_EDGES_TO_SEARCH, _FEWEST_EDGES_TO_LABEL = 5_000, 200_000
+
 _MAX_UNION_PARTS = 16
 
 
@@ -30,10 +33,10 @@ def both_directions(edges: DataFrame) -> DataFrame:
     return edges.select(*edges.drop("src", "dst").columns, F.expr(f"inline({pair})"))
 
 
-def _count_blocks(edges: DataFrame, n_edges: int, block_edges: int) -> int:
+def _count_blocks(edges: DataFrame, n_edges: int, block_edges: int, fewest: int) -> int:
     """As many blocks as their size limit calls for, and one per core if there is work for that."""
     cores = edges.sparkSession.sparkContext.defaultParallelism
-    worthwhile = min(cores, math.ceil(n_edges / _FEWEST_BLOCK_EDGES))
+    worthwhile = min(cores, math.ceil(n_edges / fewest))
     return max(math.ceil(n_edges / block_edges), worthwhile, 1)
 
 
@@ -51,8 +54,9 @@ def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> Da
         if not n_edges:
             break
         # Ranges of both ends keep neighbouring ids together, yet split the edges of a hub.
-        n_blocks = _count_blocks(edges, 2 * n_edges, block_edges)
-        blocks = both_directions(edges).repartitionByRange(n_blocks, "src", "dst")
+        n_blocks = _count_blocks(edges, 2 * n_edges, block_edges, _FEWEST_EDGES_TO_LABEL)
+        ranges = both_directions(edges).repartitionByRange(n_blocks, "src", "dst")
+        blocks = ranges if n_blocks > 1 else edges.coalesce(1)
         labels = materialize(blocks.mapInArrow(_label_block, "vertex long, label long"), "labels")
         if n_blocks == 1:
             passes.append(labels.toDF("vertex", "component"))
@@ -98,7 +102,7 @@ def shortest_distances(
     *gates*, the vertices they share, and only blocks with an improved gate run again.
     """
     edges, n_edges = materialize_and_measure(edges, "edges", "count(*)")
-    n_blocks = _count_blocks(edges, n_edges, block_edges)
+    n_blocks = _count_blocks(edges, n_edges, block_edges, _FEWEST_EDGES_TO_SEARCH)
     ranges = edges.repartitionByRange(n_blocks, near, "src", "dst").select("src", "dst", "length")
     blocks = materialize(ranges.withColumn("block", F.spark_partition_id()), "blocks")
 

@@ -15,7 +15,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from landloom.llm.batches import boundaries, changes, list_array, runs, text_slices
 from landloom.llm.hashing import extend, scramble, shingles, spaced_words
@@ -79,6 +80,33 @@ def explode_shingles(texts: DataFrame, shingle_words: int) -> DataFrame:
     return texts.mapInArrow(explode, f"{texts.drop('text').schema.toDDL()}, shingle long")
 
 
+def parity_bitmaps(texts: DataFrame, shingle_words: int, bits_per_shingle: int) -> DataFrame:
+    """Replace ``text`` by a ``bitmap`` of 2 ** n words, in which each shingle has flipped a bit."""
+
+    def flip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in text_slices(batches):
+            hashes, row = shingle_sets(rows["text"], shingle_words)
+            n_bits = np.bincount(row, minlength=len(rows)) * bits_per_shingle
+            n_words = 2 ** np.frexp(n_bits // 64)[1].astype(np.int64)
+            bounds, (word, bit) = boundaries(n_words), np.divmod(hashes.view(np.int64), 64)
+            words = np.zeros(bounds[-1], np.int64)
+            np.bitwise_xor.at(words, bounds[row] + word % n_words[row], 1 << bit)
+            yield rows.drop_columns("text").append_column("bitmap", list_array(words, bounds))
+
+    return texts.mapInArrow(flip, f"{texts.drop('text').schema.toDDL()}, bitmap array<long>")
+
+
+def fewest_differences(one: str, other: str) -> Column:
+    """A lower bound on the shingles that only one of two sets has, from their parity bitmaps.
+
+    A bitmap of twice the other's length is folded in two. Beyond that the bound is 0.
+    """
+    n_words = f"least(size({one}), size({other}))"
+    folded = " ^ ".join(f"{own}[i] ^ nvl(get({own}, i + {n_words}), 0)" for own in (one, other))
+    n_bits = f"aggregate(sequence(0, {n_words} - 1), 0, (n, i) -> n + bit_count({folded}))"
+    return F.expr(f"IF(size({one}) + size({other}) > 3 * {n_words}, 0, {n_bits})")
+
+
 def shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingle hashes of each text in ascending order, and the row of each."""
     words = spaced_words(texts)

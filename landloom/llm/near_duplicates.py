@@ -4,9 +4,11 @@ Documents with equal shingle sets are collapsed first. In each bucket the smalle
 *centre*, and every other member is compared with it alone, so a bucket of n gives n - 1 pairs.
 
 Two members may be alike without being like their centre. So a bucket stays open while its other
-members lie in different components, and gets further centres until it is settled. Those passes
-are kept small by an exact bound: a link can only use the shingles that also occur in another
-component, and most documents that merely share boilerplate have too few of them.
+members lie in different components, and those outside its largest component become centres in
+turn. Two exact bounds keep these further stars small. A link can only use shingles that also occur
+in another component, which rules out documents that merely share boilerplate. And two sets differ
+in at least as many shingles as their parity bitmaps do in bits, which rules out nearly all other
+pairs before they leave the join.
 """
 
 from __future__ import annotations
@@ -16,19 +18,29 @@ from collections.abc import Iterator
 from fractions import Fraction
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landloom.llm.batches import text_slices
-from landloom.llm.minhash import Banding, explode_shingles, sign_documents
+from landloom.llm.minhash import (
+    Banding,
+    explode_shingles,
+    fewest_differences,
+    parity_bitmaps,
+    sign_documents,
+)
 from landloom.llm.tables import ids_and_texts, one_row_per_id
 from landloom.operators.graphs import connected_components
 from landloom.runtime import join_lookup, materialize, materialize_and_measure, prefilter, settle
 
-_CENTRES_GROWTH = 16
+# An open bucket gets centres for about this many comparisons at first, and then ever more, so that
+# a large bucket of alike members has merged before most of them would become centres.
+_FIRST_COMPARISONS, _GROWTH = 4_000_000, 16
 
-# Spark takes the first rows of a window group on the map side, if no more than these are wanted.
-_MOST_CENTRES = 1000
+# The members of a large bucket meet its centres in tiles of about this many.
+_TILE_MEMBERS = 128
+
+_BITMAP_BITS_PER_SHINGLE = 4
 
 
 def near_duplicate_groups(
@@ -93,22 +105,27 @@ def _components(
     links = links_among(rays.select("centre", "doc_id")).selectExpr("centre src", "doc_id dst")
     labels = materialize(connected_components(links).toDF("doc_id", "component"), "labels")
 
-    waiting, n_centres = rays.select("bucket", "doc_id"), 1
+    waiting, growth = rays.select("bucket", "doc_id"), 1
     while True:
         labelled = waiting.join(labels, "doc_id", "left").selectExpr(
             "bucket", "doc_id", "coalesce(component, doc_id) AS component"
         )
-        waiting, n_waiting = _counted(_in_open_buckets(labelled, F.lit(True)), "waiting")
-        if n_waiting:
-            hopeful = _able_to_link(waiting, texts, shingle_words, threshold)
-            waiting, n_waiting = _counted(hopeful, "hopeful")
+        waiting, n_waiting = _counted(_in_open_buckets(labelled).select(labelled.columns), "open")
         if not n_waiting:
             return labels
-        n_centres = min(n_centres * _CENTRES_GROWTH, _MOST_CENTRES)
-        centres = materialize(_next_centres(waiting, n_centres), "centres")
-        merged = connected_components(links_among(_rays(centres, waiting, threshold)))
+        share = F.expr(f"{growth} * greatest({_FIRST_COMPARISONS} / n_members, 1) / n_strays")
+        hopeful = _able_to_link(waiting, texts, shingle_words, threshold).withColumn("share", share)
+        draw = f"pmod(xxhash64(doc_id, {growth}), {2**32}) / {2**32}"
+        hopeful = hopeful.selectExpr("*", f"component != main AND {draw} < share AS is_centre")
+        hopeful, least_share = materialize_and_measure(hopeful, "hopeful", "min(share)")
+        if least_share is None:
+            return labels
+        merged = connected_components(links_among(_rays(hopeful, threshold)))
         labels = materialize(_relabel(labels, merged), "labels")
-        waiting = waiting.join(centres, ["bucket", "doc_id"], "anti").select("bucket", "doc_id")
+        if least_share >= 1:
+            return labels
+        waiting = hopeful.where("share < 1 AND NOT is_centre").select("bucket", "doc_id")
+        growth *= _GROWTH
 
 
 def _counted(rows: DataFrame, purpose: str) -> tuple[DataFrame, int]:
@@ -144,17 +161,26 @@ def _confirm(
     return both.mapInArrow(confirm, pairs.schema)
 
 
-def _in_open_buckets(members: DataFrame, may_be_smaller: Column) -> DataFrame:
-    """The members of buckets with several components and a possible smaller end of a link."""
-    is_open = (F.min("component") < F.max("component")) & F.bool_or(may_be_smaller)
-    buckets = members.groupBy("bucket").agg(is_open.alias("is_open")).where("is_open")
-    return join_lookup(members, buckets, "bucket", "left_semi")
+def _in_open_buckets(members: DataFrame, may_be_smaller: Column | bool = True) -> DataFrame:
+    """The members of buckets with several components and a possible smaller end of a link.
+
+    Each gets its bucket's ``n_members``, its ``main`` component and the ``n_strays`` outside that.
+    """
+    parts = members.groupBy("bucket", "component").agg(
+        F.count("*").alias("n"), F.bool_or(F.lit(may_be_smaller)).alias("may_link")
+    )
+    buckets = parts.groupBy("bucket").agg(
+        F.expr("sum(n) AS n_members"),
+        F.expr("max(struct(n, component)).component AS main"),
+        F.expr("IF(bool_or(may_link), sum(n) - max(n), 0) AS n_strays"),
+    )
+    return join_lookup(members, buckets.where("n_strays > 0"), "bucket")
 
 
 def _able_to_link(
     waiting: DataFrame, texts: DataFrame, shingle_words: int, threshold: Fraction
 ) -> DataFrame:
-    """The members that may yet link, with their ``size`` and ``n_shared`` with other components."""
+    """The members that may yet link, with ``size``, ``n_shared`` with others, and ``bitmap``."""
     documents = texts.join(waiting.select("doc_id", "component").distinct(), "doc_id")
     shingles = explode_shingles(documents, shingle_words)
     reach = shingles.groupBy("shingle").agg(F.expr("min(component) < max(component) AS is_shared"))
@@ -164,26 +190,29 @@ def _able_to_link(
         .agg(F.count("*").alias("size"), F.count("is_shared").alias("n_shared"))
     )
     size, n_shared = F.col("size"), F.col("n_shared")
-    able = materialize(counts.where(_reaches(n_shared, size + n_shared, threshold)), "able")
+    able = texts.join(counts.where(_reaches(n_shared, size + n_shared, threshold)), "doc_id")
+    able = materialize(parity_bitmaps(able, shingle_words, _BITMAP_BITS_PER_SHINGLE), "able")
     return _in_open_buckets(waiting.join(able, "doc_id"), _reaches(n_shared, 2 * size, threshold))
 
 
-def _next_centres(waiting: DataFrame, n_centres: int) -> DataFrame:
-    """Members of small components come first, since a bucket is settled once only one is left."""
-    weights = waiting.groupBy("component").count()
-    order = Window.partitionBy("bucket").orderBy("count", F.expr("size - n_shared"), "doc_id")
-    ranked = join_lookup(waiting, weights, "component").withColumn("n", F.row_number().over(order))
-    return ranked.where(F.col("n") <= n_centres).select(*waiting.columns)
-
-
-def _rays(centres: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame:
-    """Centres with those members of other components that share enough shingles with some."""
-    centres = centres.selectExpr(
-        "bucket", "doc_id AS centre", "component AS src", "size own_size", "n_shared own_shared"
+def _rays(members: DataFrame, threshold: Fraction) -> DataFrame:
+    """Centres with those members of other components that neither bound rules out."""
+    n_tiles = f"ceil(n_members / {_TILE_MEMBERS})"
+    centres = members.where("is_centre").selectExpr(
+        "bucket",
+        f"explode(sequence(0, {n_tiles} - 1)) AS tile",
+        "struct(doc_id, component, size, n_shared) AS own",
+        "bitmap AS own_bitmap",
+    )
+    tiled = members.selectExpr("*", f"pmod(xxhash64(doc_id), {n_tiles}) AS tile")
+    both_sizes = F.expr("size + own.size")
+    most_in_common = (both_sizes - fewest_differences("bitmap", "own_bitmap")) / 2
+    pairs = tiled.join(centres, ["bucket", "tile"]).where(
+        F.expr("component != own.component AND (NOT is_centre OR own.doc_id < doc_id)")
+        & _reaches(F.least("n_shared", "own.n_shared"), both_sizes, threshold)
+        & _reaches(most_in_common, both_sizes, threshold)
     )
-    may_link = _reaches(F.least("n_shared", "own_shared"), F.expr("size + own_size"), threshold)
-    pairs = members.join(centres, "bucket").where(may_link & F.expr("component != src"))
-    return pairs.selectExpr("centre", "doc_id", "src", "component AS dst")
+    return pairs.selectExpr("own.doc_id AS centre", "doc_id", "own.component src", "component dst")
 
 
 def _relabel(labels: DataFrame, merged: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from landloom import runtime
 from landloom.llm import minhash, near_duplicates, queries
@@ -50,9 +51,12 @@ def tangled_corpus(size):
     return list(zip(draw.sample(range(-50, 5000), len(texts)), texts))
 
 
-@pytest.mark.parametrize("size, broadcast_limit", [(2, 1_000_000), (5, 0)])
-def test_groups_equal_those_of_all_pairs(spark, monkeypatch, size, broadcast_limit):
-    monkeypatch.setattr(runtime, "MAX_BROADCAST_ROWS", broadcast_limit)
+@pytest.mark.parametrize("size, as_if_huge", [(2, False), (5, True)])
+def test_groups_equal_those_of_all_pairs(spark, monkeypatch, size, as_if_huge):
+    if as_if_huge:
+        monkeypatch.setattr(runtime, "MAX_BROADCAST_ROWS", 0)
+        monkeypatch.setattr(near_duplicates, "_FIRST_COMPARISONS", 1)
+        monkeypatch.setattr(near_duplicates, "_TILE_MEMBERS", 4)
     rows = tangled_corpus(size)
     table = documents(spark, [*rows, *rows[::7], (None, "no id")])
     assert_same_rows(near_duplicate_groups(table, size), all_pairs_groups(rows, size))
@@ -91,6 +95,17 @@ def test_densified_bins_agree_as_often_as_the_sets_overlap(n_words):
     assert (values[0::2] == values[1::2]).mean() == pytest.approx(0.6, abs=0.02)
 
 
+def test_parity_bitmaps_never_overstate_a_difference_and_come_close(spark):
+    texts = [edited(prose(0, 100 + 4 * n), 3, random.Random(n)) for n in range(15)]
+    texts.append(prose(0, 900))
+    table = minhash.parity_bitmaps(documents(spark, enumerate(texts))["doc_id", "text"], 2, 4)
+    pairs = table.join(table.toDF("other", "other_bitmap"), F.expr("doc_id < other"))
+    bounds = pairs.select("doc_id", "other", minhash.fewest_differences("bitmap", "other_bitmap"))
+    for one, other, bound in bounds.collect():
+        difference = len(shingle_set(texts[one], 2) ^ shingle_set(texts[other], 2))
+        assert (0.6 * difference if other < 15 else 0) <= bound <= difference
+
+
 @pytest.mark.parametrize("threshold", [0.1, 0.5, 0.8, 0.95, 1.0])
 def test_bands_meet_the_miss_rate(threshold):
     n_bands, n_rows = minhash.Banding.for_threshold(threshold, 1e-5)

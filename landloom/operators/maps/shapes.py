@@ -165,7 +165,7 @@ def subtract_inner(by_role: DataFrame) -> DataFrame:
     """One shape per relation of :func:`role_polygons`: outer minus inner, or its only role."""
     both = "outer IS NOT NULL AND inner IS NOT NULL"
     rings = (F.expr(f"IF({both}, flatten({role}), NULL)") for role in ("outer", "inner"))
-    difference = assembly.nest_rings(assembly.difference_rings(*rings))
+    difference = assembly.difference(*rings)
     paired = by_role.groupBy("rel_id").agg(
         F.expr("count(*) AS n_roles"),
         F.expr("first(geometry) FILTER (WHERE osm_role = 'outer') AS outer"),

@@ -56,7 +56,20 @@ class _Lines(NamedTuple):
     def segments(self) -> Segments:
         line = np.repeat(np.arange(len(self.sizes)), self.sizes)
         at = np.flatnonzero(np.diff(line) == 0)
-        return Segments(self.points[at], self.points[at + 1], line[at], self.row[line[at]])
+        return Segments.between(self.points[at], self.points[at + 1], line[at], self.row[line[at]])
+
+    def laid_flat(self) -> tuple[_Lines, np.ndarray]:
+        """The rows turned so that upright rays cross few segments, and each row's turn, 1 or i."""
+        row, n_rows = np.repeat(self.row, self.sizes), self.row.max(initial=-1) + 1
+        legs = np.diff(self.points, prepend=0) * (places_within(self.sizes) > 0)
+        crossed = []
+        for axis in (np.real, np.imag):
+            low, high = np.full(n_rows, np.inf), np.full(n_rows, -np.inf)
+            np.minimum.at(low, row, axis(self.points))
+            np.maximum.at(high, row, axis(self.points))
+            crossed.append(np.bincount(row, abs(axis(legs)), n_rows) / np.maximum(high - low, 1e-9))
+        turns = np.where(crossed[0] > crossed[1], 1j, 1)
+        return self._replace(points=self.points * turns[row]), turns
 
     def follow(self, walks: Iterable[list[int]]) -> _Lines:
         """One line per walk, with the vertex between two steps once."""
@@ -123,10 +136,11 @@ def _anticlockwise(lines: _Lines, junction: np.ndarray) -> np.ndarray:
     return np.lexsort((parting, heading))
 
 
-def _loops(lines: _Lines, first_steps: range) -> Iterator[list[int]]:
-    """Walks around the face to the left of each first step, cut into loops where they touch."""
-    junction = lines.junctions()
-    fan = _anticlockwise(lines, junction)
+def _loops(junction: np.ndarray, fan: np.ndarray, first_steps: range) -> Iterator[list[int]]:
+    """Walks around the face to the left of each first step, cut into loops where they touch.
+
+    ``fan`` has the steps by their ``junction``, and anticlockwise around each.
+    """
     # To keep a face on the left, leave each junction by the next step clockwise of the way back.
     opens_fan = np.diff(junction[fan], prepend=-1) != 0
     clockwise = np.empty_like(fan)
@@ -153,23 +167,64 @@ def _are_valid(rings: _Lines) -> np.ndarray:
     return ~invalid
 
 
+def _sum_by_pair(blocks: Iterable[tuple[np.ndarray, ...]], count: int) -> tuple[np.ndarray, ...]:
+    """Add up blocks of two ring numbers and a term; only the pairs whose sum is not 0 are held."""
+    pairs, sums = np.empty(0, np.int64), np.empty(0)
+    for first, second, terms in blocks:
+        pairs, which = np.unique(np.r_[pairs, first * count + second], return_inverse=True)
+        sums = np.bincount(which, np.r_[sums, terms])
+        pairs, sums = pairs[sums != 0], sums[sums != 0]
+    return *np.divmod(pairs, count), sums
+
+
 def _holes_within_shells(rings: _Lines, area: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs in which a larger shell winds around the inner side of each piece of a hole."""
-    count = len(area)
-    top = np.maximum.reduceat(rings.points.imag, rings.step_starts()[::2])
-    pieces = rings.segments().split()
-    pairs, windings = [np.empty(0, np.int64)], [np.empty(0)]
-    for piece, other, on_it in pieces.beneath():
-        hole, shell = pieces.line[piece], pieces.line[other]
-        is_larger = area[shell] > -area[hole] * (1 + _SAME_AREA)
-        # A clockwise ring has its inside above the pieces that head west.
-        is_below_inside = ~on_it | (pieces.heading[piece] < 0)
-        counts = (area[hole] < 0) & is_larger & (top[shell] >= top[hole]) & is_below_inside
-        pairs.append(hole[counts] * count + shell[counts])
-        windings.append(pieces.heading[other[counts]])
-    pair, which = np.unique(np.concatenate(pairs), return_inverse=True)
-    pieces_inside = np.bincount(which, np.concatenate(windings))
-    return np.divmod(pair[pieces_inside == np.bincount(pieces.line)[pair // count]], count)
+    """The pairs in which a larger shell winds around the inner side of each stretch of a hole."""
+    pieces = rings.laid_flat()[0].segments().split()
+    probes = np.flatnonzero(pieces.stretch_starts() & (area[pieces.line] < 0))
+    probed = pieces.line[probes]
+    terms = ((probed[number], ring, right) for number, ring, _, right in pieces.windings(probes))
+    hole, shell, n_inside = _sum_by_pair(terms, len(area))
+    is_larger = area[shell] > -area[hole] * (1 + _SAME_AREA)
+    within = is_larger & (n_inside == np.bincount(probed)[hole])
+    return hole[within], shell[within]
+
+
+def _polygons(
+    rings: _Lines, shells: np.ndarray, hole: np.ndarray, shell: np.ndarray, n_rows: int
+) -> pa.ListArray:
+    """A polygon for each of ``shells``. A hole goes to the first shell that it is paired with."""
+    holes, first = np.unique(hole, return_index=True)
+    owner = np.r_[shells, shell[first]]
+    in_order = np.r_[shells, holes][np.argsort(owner, kind="stable")]
+    polygons = _lists(rings.to_rows(n_rows).flatten().take(in_order), np.bincount(owner)[shells])
+    return _lists(polygons, np.bincount(rings.row[shells], minlength=n_rows))
+
+
+def _rim(pieces: Segments, n_kept: int) -> Segments:
+    """The pieces with ground on their left only: what the first rings cover and the rest do not."""
+    starts = pieces.stretch_starts()
+    # How often the kept (0) and the removed (1) rings wind around either side of each stretch.
+    sides = np.zeros((2, 2, starts.sum()), np.int64)
+    for stretch, ring, *terms in pieces.windings(np.flatnonzero(starts)):
+        for side, term in zip(sides, terms):
+            np.add.at(side, ((ring >= n_kept).astype(int), stretch), term)
+    on_left, on_right = ((sides[:, 0] > 0) & (sides[:, 1] <= 0))[:, np.cumsum(starts) - 1]
+    tail, head = np.where(on_left, [pieces.tail, pieces.head], [pieces.head, pieces.tail])
+    distinct = pieces.distinct()
+    return pieces._replace(tail=tail, head=head).take(distinct[(on_left != on_right)[distinct]])
+
+
+def _in_rings(rim: Segments) -> Segments:
+    """The pieces of a rim in order along its rings, with the ring's number as their line."""
+    junction, goal = np.ravel([rim.tail, rim.head], "F"), np.ravel([rim.head, rim.tail], "F")
+    forks = np.flatnonzero(np.bincount(junction)[junction] > 2)
+    steepness = np.zeros(len(junction))
+    steepness[sorted(forks, key=lambda step: rim.slope(step // 2))] = np.arange(len(forks))
+    fan = np.lexsort((steepness, goal < junction, junction))
+    walks = sorted(_loops(junction, fan, range(0, len(junction), 2)))
+    steps = np.fromiter(itertools.chain.from_iterable(walks), np.int64)
+    ring = np.repeat(np.arange(len(walks)), np.fromiter(map(len, walks), np.int64))
+    return rim.take(steps // 2)._replace(line=ring)
 
 
 @batch_function("boolean")
@@ -192,30 +247,33 @@ def enclosed_rings(rows: pa.Array) -> pa.Array:
     Each enclosed face gives an anticlockwise ring, and each outline of faces a clockwise one.
     """
     lines = _Lines.read_rows(rows)
-    rings = lines.follow(_loops(lines, range(2 * len(lines.sizes))))
+    junction = lines.junctions()
+    rings = lines.follow(_loops(junction, _anticlockwise(lines, junction), range(len(junction))))
     return rings.only(_are_valid(rings)).to_rows(len(rows))
 
 
-@batch_function(MULTI_LINE)
-def difference_rings(kept_rings: pa.Array, removed_rings: pa.Array) -> pa.Array:
-    """The rings around the ground that the first rings cover and the second do not.
+@batch_function(MULTI_POLYGON)
+def difference(kept_rings: pa.Array, removed_rings: pa.Array) -> pa.Array:
+    """The polygons of the ground that the first rings cover and the second do not.
 
-    All rings, given and returned, have the ground they cover on their left.
+    All rings, given and returned, have the ground they cover on their left. Rings are traced and
+    nested exactly, and crossings are rounded to doubles only on output.
     """
     kept, removed = _Lines.read_rows(kept_rings), _Lines.read_rows(removed_rings)
-    pieces = _Lines(*map(np.concatenate, zip(kept, removed))).segments().split()
-    origin = (pieces.line >= len(kept.sizes)).astype(int)
-    # How often the kept (0) and the removed (1) rings wind around either side of each piece.
-    below, above = np.zeros((2, 2, len(origin)), np.int64)
-    for piece, other, on_it in pieces.beneath():
-        np.add.at(above, (origin[other], piece), pieces.heading[other])
-        np.add.at(below, (origin[other], piece), pieces.heading[other] * ~on_it)
-    ground_below, ground_above = ((side[0] > 0) & (side[1] <= 0) for side in (below, above))
-    _, distinct = np.unique(pieces.low + 1j * pieces.high, return_index=True)
-    rim = distinct[(ground_below != ground_above)[distinct]]
-    ends = np.where(ground_above, [pieces.west, pieces.east], [pieces.east, pieces.west])
-    edges = _Lines(ends.T[rim].ravel(), np.full(len(rim), 2), pieces.row[rim])
-    return edges.follow(_loops(edges, range(0, 2 * len(rim), 2))).to_rows(len(kept_rings))
+    both, turns = _Lines(*map(np.concatenate, zip(kept, removed))).laid_flat()
+    rim = _in_rings(_rim(both.segments().split(), len(kept.sizes)))
+    firsts = np.flatnonzero(np.diff(rim.line, prepend=-1))
+    # The ground left of a ring belongs to the innermost shell around it, which may be that ring.
+    ring, around, winding = _sum_by_pair((terms[:3] for terms in rim.windings(firsts)), len(firsts))
+    ring, around = ring[winding > 0], around[winding > 0]
+    shells = ring[ring == around]
+    pairs = np.argsort(-np.bincount(ring)[around], kind="stable")
+    pairs = pairs[~np.isin(ring[pairs], shells)]
+
+    sizes, row = np.bincount(rim.line) + 1, rim.row[firsts]
+    points = rim.points[np.insert(rim.head, firsts, rim.tail[firsts])]
+    rings = _Lines(points * np.repeat(turns[row].conj(), sizes) + 0, sizes, row)
+    return _polygons(rings, shells, ring[pairs], around[pairs], len(kept_rings))
 
 
 @batch_function(MULTI_POLYGON)
@@ -227,11 +285,5 @@ def nest_rings(rows: pa.Array) -> pa.Array:
     rings = _Lines.read_rows(rows)
     area = rings.signed_areas()
     hole, shell = _holes_within_shells(rings, area)
-    smallest_first = np.argsort(area[shell], kind="stable")
-    holes, smallest = np.unique(hole[smallest_first], return_index=True)
-
-    shells = np.flatnonzero(area > 0)
-    owner = np.r_[shells, shell[smallest_first][smallest]]
-    by_polygon = rows.flatten().take(np.r_[shells, holes][np.argsort(owner, kind="stable")])
-    polygons = _lists(by_polygon, np.bincount(owner, minlength=len(area))[shells])
-    return _lists(polygons, np.bincount(rings.row[shells], minlength=len(rows)))
+    pairs = np.argsort(area[shell], kind="stable")
+    return _polygons(rings, np.flatnonzero(area > 0), hole[pairs], shell[pairs], len(rows))

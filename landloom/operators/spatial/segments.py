@@ -1,114 +1,187 @@
-"""How the segments within each row of an Arrow batch lie to each other.
+"""How the segments within each row of an Arrow batch lie to each other, decided exactly.
 
-All rows of a batch are handled in one go, with positions as complex numbers. Positions are
-ranked by row, x and y, and two segments are compared only if their spans of ranks overlap. That
-keeps rows apart and treats upright segments like any other.
+All rows of a batch are handled in one go, with positions as complex numbers. Vertices are numbered
+by row, x and y, which keeps rows apart and treats upright segments like any other. Crossings are
+kept as fractions, and a test whose outcome rounding leaves in doubt is repeated in fractions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterator, Sequence
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 
-_PAIRS_PER_BLOCK = 1 << 18
-# Crossings are rounded to doubles, which can, very rarely, make a piece cross something anew.
-_SPLIT_PASSES = 4
+from landloom.operators.spatial.boxes import BoxTree
 
+_ROUNDING = 4 * np.finfo(float).eps
 
-def rank_points(row: np.ndarray, points: np.ndarray) -> np.ndarray:
-    """Number positions by row, x and y; equal positions in one row get the same number."""
-    order = np.lexsort((points.imag, points.real, row))
+Exact = tuple[Fraction, Fraction]
+
+
+def _rank(*keys: np.ndarray) -> np.ndarray:
+    order = np.lexsort(keys[::-1])
     ranks = np.zeros(len(order), np.int64)
-    ranks[order[1:]] = np.cumsum((np.diff(row[order]) != 0) | (np.diff(points[order]) != 0))
+    ranks[order[1:]] = np.cumsum(np.any([np.diff(key[order]) != 0 for key in keys], axis=0))
     return ranks
 
 
+def rank_points(row: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """Number positions by row, x and y; equal positions in one row get the same number."""
+    return _rank(row, points.real, points.imag)
+
+
 def places_within(sizes: np.ndarray) -> np.ndarray:
     """0, 1, ... up to each of ``sizes``, end to end."""
     return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
 
 
-class Segments:
-    """Directed segments from ``a`` to ``b``, each part of a ``line`` in a ``row``."""
+def _exact(point: complex) -> Exact:
+    return Fraction(point.real), Fraction(point.imag)
+
+
+def _rounding_ranks(values: Sequence[Fraction]) -> list[int]:
+    """Integers that compare with each other and with 0 like what rounding takes from the values."""
+    errors = [value - Fraction(float(value)) for value in values]
+    ranks = {error: rank for rank, error in enumerate(sorted({0, *errors}))}
+    return [ranks[error] - ranks[0] for error in errors]
+
 
-    def __init__(self, a: np.ndarray, b: np.ndarray, line: np.ndarray, row: np.ndarray) -> None:
-        self.a, self.b, self.line, self.row = a, b, line, row
-        self.tail, head = np.split(rank_points(np.tile(row, 2), np.concatenate([a, b])), 2)
-        self.heading = np.sign(head - self.tail)
-        self.low, self.high = np.minimum(self.tail, head), np.maximum(self.tail, head)
-        self.west, self.east = np.where(self.heading > 0, [a, b], [b, a])
+class Segments(NamedTuple):
+    """Directed segments from vertex ``tail`` to vertex ``head``, in order along their ``line``.
 
-    def side(self, segment: np.ndarray, points: np.ndarray) -> np.ndarray:
-        """1 for a point above its segment's line, 0 on it, -1 below."""
+    Each lies on the straight through the doubles ``west`` and ``east``. ``points`` has the
+    position of each vertex, which for those in ``crossings`` is rounded.
+    """
+
+    tail: np.ndarray
+    head: np.ndarray
+    line: np.ndarray
+    row: np.ndarray
+    west: np.ndarray
+    east: np.ndarray
+    points: np.ndarray
+    crossings: dict[int, Exact]
+
+    @classmethod
+    def between(cls, a: np.ndarray, b: np.ndarray, line: np.ndarray, row: np.ndarray) -> Segments:
+        tail, head = np.split(rank_points(np.tile(row, 2), np.concatenate([a, b])), 2)
+        points = np.zeros(2 * len(a), complex)
+        points[tail], points[head] = a, b
+        return cls(tail, head, line, row, *np.where(tail < head, [a, b], [b, a]), points, {})
+
+    def take(self, chosen: np.ndarray) -> Segments:
+        return Segments(*(column[chosen] for column in self[:6]), self.points, self.crossings)
+
+    def span(self, segment: np.ndarray | slice = slice(None)) -> tuple[np.ndarray, np.ndarray]:
+        """The lower and the higher vertex."""
+        tail, head = self.tail[segment], self.head[segment]
+        return np.minimum(tail, head), np.maximum(tail, head)
+
+    def slope(self, segment: int) -> Fraction | float:
+        (ax, ay), (bx, by) = _exact(self.west[segment]), _exact(self.east[segment])
+        return (by - ay) / (bx - ax) if ax != bx else math.inf
+
+    def _turn(self, segment: int, point: Exact) -> Fraction:
+        (ax, ay), (bx, by) = _exact(self.west[segment]), _exact(self.east[segment])
+        return (bx - ax) * (point[1] - ay) - (by - ay) * (point[0] - ax)
+
+    def side(self, segment: np.ndarray, vertex: np.ndarray) -> np.ndarray:
+        """1 for a vertex above its segment's straight, 0 on it, -1 below."""
+        points = self.points[vertex]
         along, off = self.east[segment] - self.west[segment], points - self.west[segment]
-        return np.sign(along.real * off.imag - along.imag * off.real)
-
-    def _spanning(self, finished: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, ...]]:
-        """Blocks of pairs in which the first segment spans the west end of the second."""
-        by_low = np.argsort(self.low)
-        at, stop = np.searchsorted(self.low[by_low], [self.low[by_low], self.high[by_low]])
-        first = by_low
-        while len(first):
-            take = np.minimum(stop - at, 1 + _PAIRS_PER_BLOCK // len(first))
-            yield np.repeat(first, take), by_low[np.repeat(at, take) + places_within(take)]
-            more = at + take < stop
-            if finished is not None:
-                more &= ~finished[self.row[first]]
-            first, at, stop = first[more], (at + take)[more], stop[more]
+        up, down = along.real * off.imag, along.imag * off.real
+        moved = np.isin(vertex, list(self.crossings)) * abs(along) * abs(points)
+        is_apart = (vertex != self.tail[segment]) & (vertex != self.head[segment])
+        sides = np.sign(up - down) * is_apart
+        in_doubt = is_apart & (abs(up - down) < _ROUNDING * (abs(up) + abs(down) + moved))
+        for i in np.flatnonzero(in_doubt):
+            turn = self._turn(segment[i], self.crossings.get(vertex[i]) or _exact(points[i]))
+            sides[i] = (turn > 0) - (turn < 0)
+        return sides
+
+    def _tree(self) -> BoxTree:
+        (low, high), ends = self.span(), self.points[[self.tail, self.head]]
+        boxes = np.array([low, ends.imag.min(axis=0), -high, -ends.imag.max(axis=0)])
+        return BoxTree(boxes, self.row, ends.mean(axis=0))
 
     def contacts(self, finished: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, ...]]:
         """Blocks of crossing pairs, and of segments with another's end inside them and those ends.
 
         Rows that the caller marks in ``finished`` along the way are not searched further.
         """
-        bottom, top = np.sort([self.a.imag, self.b.imag], axis=0)
-        for f, s in self._spanning(finished):
-            near = (bottom[f] <= top[s]) & (bottom[s] <= top[f]) & (f != s)
-            f, s = f[near], s[near]
-            s_west, s_east = self.side(f, self.west[s]), self.side(f, self.east[s])
-            f_west, f_east = self.side(s, self.west[f]), self.side(s, self.east[f])
-            cross = (s_west * s_east < 0) & (f_west * f_east < 0)
-            touch = np.r_[
-                (s_west == 0) & (self.low[f] < self.low[s]),
-                (s_east == 0) & (self.high[s] < self.high[f]),
-                (f_east == 0) & (self.high[f] < self.high[s]),
-            ]
-            ends = np.r_[self.west[s], self.east[s], self.east[f]]
-            yield f[cross], s[cross], np.r_[f, f, s][touch], ends[touch]
-
-    def split(self, passes: int = _SPLIT_PASSES) -> Segments:
-        """The same lines, cut so that segments meet at their ends only, or coincide."""
-        whole = np.arange(len(self.a))
-        owners, cuts = [whole, whole], [self.a, self.b]
-        for first, second, touched, ends in self.contacts():
-            crossings = np.fromiter(map(self._crossing, first, second), complex, len(first))
-            owners += [first, second, touched]
-            cuts += [crossings, crossings, ends]
-        owner, cut = np.concatenate(owners), np.concatenate(cuts)
+        low, high = self.span()
+        for f, s in self._tree().pairs(finished):
+            overlap = (low[f] < high[s]) & (low[s] < high[f])
+            f, s = f[overlap], s[overlap]
+            segment, end = np.r_[f, f, s, s], np.r_[low[s], high[s], low[f], high[f]]
+            sides = self.side(segment, end)
+            cross = (sides.reshape(2, 2, -1).prod(axis=1) < 0).all(axis=0)
+            touch = (sides == 0) & (low[segment] < end) & (end < high[segment])
+            yield f[cross], s[cross], segment[touch], end[touch]
+
+    def _crossing(self, first: int, second: int) -> Exact:
+        a, b = _exact(self.west[first]), _exact(self.east[first])
+        share = self._turn(second, a) / (self._turn(second, a) - self._turn(second, b))
+        return a[0] + share * (b[0] - a[0]), a[1] + share * (b[1] - a[1])
+
+    def split(self) -> Segments:
+        """The same lines, cut once, so that segments meet at their ends only, or coincide."""
+        whole = np.arange(len(self.tail))
+        owners, ends, crossed, crossings = [whole, whole], [self.tail, self.head], [], []
+        for first, second, touched, touching in self.contacts():
+            owners.append(touched)
+            ends.append(touching)
+            crossed += [first, second]
+            crossings += list(map(self._crossing, first, second)) * 2
+        owner, ends = np.concatenate(owners + crossed), np.concatenate(ends)
         if len(owner) == 2 * len(whole):
             return self
-        along = np.where(cut == self.b[owner], np.inf, abs(cut - self.a[owner]))
-        order = np.lexsort((along, owner))
-        owner, cut = owner[order], cut[order]
-        at = np.flatnonzero((np.diff(owner) == 0) & (np.diff(cut) != 0))
-        pieces = Segments(cut[at], cut[at + 1], self.line[owner[at]], self.row[owner[at]])
-        return pieces.split(passes - 1) if passes > 1 else pieces
-
-    def _crossing(self, first: int, second: int) -> complex:
-        # Exact arithmetic, so that all segments through one point are cut at the same double.
-        ends = (self.a[first], self.b[first], self.a[second], self.b[second])
-        ax, ay, bx, by, cx, cy, dx, dy = (Fraction(v) for p in ends for v in (p.real, p.imag))
-        share = (cx - ax) * (dy - cy) - (cy - ay) * (dx - cx)
-        share /= (bx - ax) * (dy - cy) - (by - ay) * (dx - cx)
-        return complex(ax + share * (bx - ax), ay + share * (by - ay))
-
-    def beneath(self) -> Iterator[tuple[np.ndarray, ...]]:
-        """Blocks of (segment, a segment below or on it, whether on it); needs split segments.
-
-        The headings of a ring's segments below a spot add up to the ring's winding around it.
+
+        cuts = np.r_[self.points[ends], [complex(*crossing) for crossing in crossings]]
+        x_error, y_error = (
+            np.r_[0 * ends, _rounding_ranks([crossing[axis] for crossing in crossings])]
+            for axis in (0, 1)
+        )
+        vertex = _rank(self.row[owner], cuts.real, x_error, cuts.imag, y_error)
+        points = np.zeros(len(cuts), complex)
+        points[vertex] = cuts
+        exact = dict(zip(vertex[len(ends) :].tolist(), crossings))
+        order = np.lexsort((vertex * np.sign(self.head - self.tail)[owner], owner))
+        owner, vertex = owner[order], vertex[order]
+        at = np.flatnonzero((np.diff(owner) == 0) & (np.diff(vertex) != 0))
+        pieces = self.take(owner[at])
+        return pieces._replace(tail=vertex[at], head=vertex[at + 1], points=points, crossings=exact)
+
+    def distinct(self) -> np.ndarray:
+        """One of each set of segments that coincide."""
+        low, high = self.span()
+        return np.unique(low * len(self.points) + high, return_index=True)[1]
+
+    def stretch_starts(self) -> np.ndarray:
+        """Whether each of these split segments of rings begins its ring, or leaves a junction.
+
+        What lies on either side of a ring stays the same from one such segment to the next.
+        """
+        degree = np.bincount(np.concatenate(self.span(self.distinct())))
+        return (degree[self.tail] > 2) | (np.diff(self.line, prepend=-1) != 0)
+
+    def windings(self, probes: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Blocks of a probe's number, a line, and two terms; needs split segments of rings.
+
+        A ring's terms add up to how often it winds around the ground just left, and just right,
+        of the probed segment. They come from the segments that a ray downwards from there meets.
         """
-        for other, segment in self._spanning():
-            side = 2 * self.side(other, self.west[segment]) + self.side(other, self.east[segment])
-            yield segment[side >= 0], other[side >= 0], side[side >= 0] == 0
+        (low, high), heading = self.span(), np.sign(self.head - self.tail)
+        start, floor = low[probes], np.full(len(probes), self.points.imag.min(initial=0))
+        rays = np.array([start, floor, -start, -self.points[start].imag])
+        for number, other in self._tree().meeting(rays):
+            spans = start[number] < high[other]
+            number, other = number[spans], other[spans]
+            probe = probes[number]
+            side = 2 * self.side(other, low[probe]) + self.side(other, high[probe])
+            above, below = heading[other] * (side >= 0), heading[other] * (side > 0)
+            left, right = np.where(heading[probe] > 0, [above, below], [below, above])
+            yield number, self.line[other], left, right

@@ -3,17 +3,19 @@
 Shapes are drawn on a tiny grid, so that touching, overlapping and collinear cases are the rule.
 """
 
+import cmath
 import random
 from collections import Counter
 from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from landloom.operators.maps import shapes
-from landloom.operators.spatial import assembly, segments
+from landloom.operators.spatial import assembly, boxes
 from landloom.sources.schemas import LINE
 from tests.brute_force import plane
 from tests.support import assert_same_rows, frame, plain
@@ -93,7 +95,7 @@ def test_nesting(rows):
 @given(st.lists(st.tuples(valid_rings, valid_rings), min_size=1, max_size=2))
 def test_difference(rows):
     kept, removed = ([list(map(anticlockwise, row[i])) for row in rows] for i in (0, 1))
-    found = call(assembly.nest_rings, call(assembly.difference_rings, kept, removed))
+    found = call(assembly.difference, kept, removed)
     for polygons, row in zip(found, rows, strict=True):
         boundary = plane.difference_boundary(*([[ring] for ring in rings] for rings in row))
         assert plane.measures(polygons) == pytest.approx(
@@ -101,12 +103,74 @@ def test_difference(rows):
         )
 
 
+def along_a_slanted_edge(rng):
+    """A triangle, and three more with a side on one of its sides as nearly as doubles allow."""
+    origin = complex(400_000 + 999 * rng.random(), 5_200_000 + 999 * rng.random())
+    edge = cmath.rect(rng.uniform(50, 150), rng.uniform(0, 7))
+    corners = [(0, 1, complex(rng.random(), 1))]
+    for _ in range(3):
+        apex = complex(rng.uniform(0.3, 0.7), rng.choice([0.2, 0.2, -0.2]) * rng.random())
+        corners.append((rng.uniform(-0.1, 0.45), rng.uniform(0.55, 1.1), apex))
+    rings = [[origin + edge * corner for corner in (*three, three[0])] for three in corners]
+    return [anticlockwise(tuple((p.real, p.imag) for p in ring)) for ring in rings]
+
+
+def test_nearly_collinear_slanted_edges_subtract_and_nest_as_in_fractions():
+    rows = [along_a_slanted_edge(random.Random(seed)) for seed in range(120)]
+    found = call(assembly.difference, [row[:1] for row in rows], [row[1:] for row in rows])
+    nested = call(assembly.nest_rings, [[*row, *(ring[::-1] for ring in row)] for row in rows])
+    for rings, remaining, polygons in zip(rows, found, nested, strict=True):
+        boundary = plane.difference_boundary([rings[:1]], [[ring] for ring in rings[1:]])
+        expected = plane.boundary_measures(boundary)
+        assert plane.measures(remaining) == pytest.approx(expected, abs=1e-6)
+        expected = plane.measures(plane.polygons_of_rings(rings))
+        assert plane.measures(polygons) == pytest.approx(expected, abs=1e-6)
+
+
+def test_inner_rings_along_a_slanted_side_leave_the_rest_of_the_shell(spark):
+    corners = [
+        (400612.4550691463, 5200001.77557297),
+        (400509.28740735364, 5200049.4634522125),
+        (400540.83454441186, 5199924.714844295),
+        (400621.954851082, 5199997.384425144),
+        (400522.158865147, 5200043.513792074),
+        (400571.6456766182, 5199991.37145636),
+        (400634.07583988446, 5199991.7816593135),
+        (400534.71031789825, 5200037.7120500095),
+        (400573.4846796558, 5199995.349944111),
+    ]
+    roles = {0: "outer", 3: "inner", 6: "inner"}
+    rows = [(1, roles[n], "ring", False, [*corners[n : n + 3], corners[n]]) for n in roles]
+    result = shapes.subtract_inner(shapes.role_polygons(frame(spark, ROUTED, rows)))
+    assert_same_rows(result.select("geo_area", "geom_issue"), [(4253.568285, None)])
+
+
+@pytest.mark.parametrize("heading", [1, 1j, cmath.rect(1, 0.8)], ids=["east", "north", "slanted"])
+def test_a_long_narrow_ring_with_many_holes_takes_linear_work(heading, monkeypatch):
+    compared, meet, n_teeth = [], boxes._meet, 100_000
+    monkeypatch.setattr(boxes, "_meet", lambda a, b: compared.append(a.shape[1]) or meet(a, b))
+
+    def one_row(rings):
+        points = np.concatenate(rings) * heading + complex(400_000, 5_200_000)
+        sizes = np.array([len(ring) for ring in rings])
+        return assembly._Lines(points, sizes, 0 * sizes).to_rows(1)
+
+    bank = np.arange(n_teeth) + 2j * (np.arange(n_teeth) % 2)
+    river = one_row([np.r_[bank, bank[::-1] + 9j, bank[0]]])
+    islands = one_row([np.array([0, 1, 1j, 0]) + 4j + x for x in range(10, n_teeth - 10, 20)])
+    assert assembly.is_valid_ring.__wrapped__(river.flatten()).to_pylist() == [True]
+    faces = assembly.nest_rings.__wrapped__(assembly.enclosed_rings.__wrapped__(river))
+    [[polygon]] = assembly.difference.__wrapped__(faces.flatten(), islands)
+    assert len(polygon) == 1 + len(islands[0])
+    assert sum(compared) < 200 * 2 * n_teeth
+
+
 def test_small_blocks_give_the_same_difference(monkeypatch):
     kept = [[box(0, 0, 100, 9)]]
     removed = [[box(x, y, x + 3, y + 3) for x in range(-1, 100, 5) for y in (1, 7)]]
-    at_once = call(assembly.nest_rings, call(assembly.difference_rings, kept, removed))
-    monkeypatch.setattr(segments, "_PAIRS_PER_BLOCK", 7)
-    assert call(assembly.nest_rings, call(assembly.difference_rings, kept, removed)) == at_once
+    at_once = call(assembly.difference, kept, removed)
+    monkeypatch.setattr(boxes, "_PAIRS_PER_BLOCK", 7)
+    assert call(assembly.difference, kept, removed) == at_once
 
 
 def test_short_and_long_rings_are_checked_alike(spark):

@@ -35,13 +35,15 @@ def fit(training: DataFrame) -> dict[str, float | None]:
     One aggregation yields the means and covariances, however many listings there are.
     """
     values = [F.expr(value) for value in (*TERMS.values(), "ln(price)")]
-    means, covariances = training.select(
+    all_vary, means, covariances = training.select(
+        # Rounding can leave a constant term a tiny variance, so that is no test.
+        F.array_min(F.array([F.min(term) < F.max(term) for term in values[:-1]])),
         F.array([F.avg(value) for value in values]),
         F.array([F.covar_pop(term, value) for term in values[:-1] for value in values]),
     ).first()
     system = np.array(covariances, float).reshape(len(TERMS), -1)
     among_terms, with_price = system[:, :-1], system[:, -1]
-    if not (np.isfinite(system).all() and _are_independent(among_terms)):
+    if not (all_vary and np.isfinite(system).all() and _are_independent(among_terms)):
         return dict.fromkeys([INTERCEPT, *TERMS])
     slopes = np.linalg.solve(among_terms, with_price)
     return {INTERCEPT: float(means[-1] - slopes @ means[:-1]), **dict(zip(TERMS, slopes.tolist()))}

@@ -31,6 +31,7 @@ JOBS = (
     loading.audit_files,
     loading.resolve_versions,
     loading.load_map,
+    loading.copy_map,
     loading.merge_map,
     loading.upsert_nodes,
     loading.upsert_way_nodes,
@@ -38,7 +39,9 @@ JOBS = (
     extracts.extract_region,
     extracts.backfill_map,
     layers.build_layers,
+    layers.build_layers_by_zone,
     layers.files_to_layers,
+    layers.update_map,
     layers.refresh_layers,
     layers.export_layers,
     layers.export_nodes,
@@ -48,12 +51,14 @@ JOBS = (
     crawl.expand_seeds,
     crawl.resume_frontier,
     crawl.archive_listings,
+    crawl.import_listing_files,
     crawl.queue_retries,
     crawl.report_progress,
     crawl.refresh_proxies,
     crawl.convert_listing_files,
     prices.train_price_model,
     prices.estimate_prices,
+    prices.crawl_to_prices,
     map_streams.ingest_map,
     map_streams.track_gaps,
     crawl_streams.archive_new_listings,
@@ -77,14 +82,16 @@ def _table(name: str, reader: Callable[..., Any] = read_parquet) -> Option:
     return Option(f"Parquet table with the columns of {name}", read=read)
 
 
+_ARCHIVES = "archive folders, folders of JSON files, or *.parquet tables of those"
+
 OPTIONS = {
     "documents": Option("folder of map XML files, or a *.parquet table", read=read_documents),
     "document_stream": Option("folder where map XML files arrive", read=stream_documents),
     "tables": Option("folder with the four base tables", read=read_map),
     "stored_layers": Option("output folder of a layer build", read=read_layers),
     "catalog": Option("feature catalogue, as CSV or as a *.parquet table", read=read_catalog),
-    "listing_files": Option("folder of JSON files, or a *.parquet table", read=read_listing_files),
-    "archived": Option("the archive as it was before the crawl", read=read_archived_names),
+    "listing_files": Option(_ARCHIVES, read=read_listing_files, nargs="+"),
+    "archived": Option(f"before the crawl: {_ARCHIVES}", read=read_archived_names, nargs="+"),
     "source": _table("source_elements"),
     "grid_points": _table("grid_points"),
     "templates": _table("search_templates"),
@@ -95,7 +102,7 @@ OPTIONS = {
     "model": Option("output folder of train-price-model"),
     "data_dir": Option("folder with the input tables"),
     "name": Option("a function of landloom.queries"),
-    "zone": Option("UTM zone of the map", lambda text: checked_zone(int(text))),
+    "zone": Option("UTM zone; a stored map's own by default", lambda text: checked_zone(int(text))),
     "box": Option("left,bottom,right,top in degrees", Box.parse),
     "filters": Option("tag filters, each key or key=value", TagFilter.parse, nargs="+"),
     "min_bytes": Option("size under which a listing record is rejected", int),
@@ -107,7 +114,7 @@ OPTIONS = {
     "test_from": Option("first day of the held-out listings", datetime.date.fromisoformat),
     "interval": Option("keep running, with a batch this often, such as '5 minutes'"),
     "state_partitions": Option("state stores of a new stream; by default one per core", int),
-    "lateness": Option("ignore rows later than this, such as '7 days'"),
+    "label": Option("text to end the name of the new release with"),
     "until_complete": Option("repeat until no more gaps can be filled"),
     "legacy": Option("assemble relations per relation instead of per feature"),
     "lenient": Option("accept eastings and northings outside their zone"),

@@ -76,6 +76,12 @@ def bounding_box(points: str) -> dict[str, Column]:
     }
 
 
+def bounds_meet(box: Box) -> Column:
+    """Whether the columns of :func:`bounding_box` overlap or touch ``box``."""
+    across = (F.col("min_x") <= box.right) & (F.col("max_x") >= box.left)
+    return across & (F.col("min_y") <= box.top) & (F.col("max_y") >= box.bottom)
+
+
 def segment_touches_sql(left: str, bottom: str, right: str, top: str) -> str:
     """SQL for whether the segment from ``a`` to ``b`` has a point in or on a box."""
     sides = ", ".join(

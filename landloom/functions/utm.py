@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # The 8-degree latitude bands from 80 degrees south; the last one reaches to 84 degrees north.
 BAND_LETTERS = "CDEFGHJKLMNPQRSTUVWX"
 
+# The EPSG code of a zone's half on WGS 84 is one of these plus the zone's number.
+NORTHERN_SRIDS, SOUTHERN_SRIDS = 32600, 32700
+
 
 def checked_zone(zone: int) -> int:
     """Return ``zone``, or fail if there is no such zone."""
@@ -18,7 +21,12 @@ def checked_zone(zone: int) -> int:
 
 def zone_srid(zone: int) -> int:
     """The EPSG code of a zone's northern half on WGS 84."""
-    return 32600 + checked_zone(zone)
+    return NORTHERN_SRIDS + checked_zone(zone)
+
+
+def own_srid(lat: str, lon: str) -> Column:
+    """The EPSG code of the zone and hemisphere that a valid position lies in."""
+    return F.when(F.col(lat) < 0, SOUTHERN_SRIDS).otherwise(NORTHERN_SRIDS) + zone_number(lat, lon)
 
 
 def zone_number(lat: str, lon: str) -> Column:

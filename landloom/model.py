@@ -8,6 +8,9 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from landloom.functions.utm import zone_srid
 
 KINDS = ("node", "way", "relation")
 
@@ -50,6 +53,21 @@ class MapTables(NamedTuple):
     members: DataFrame
     tags: DataFrame
 
+    @property
+    def notes(self) -> dict[str, str]:
+        """What was recorded with a stored map: its ``zone``, and whether it has ``repeats``."""
+        return self.nodes.schema["node_id"].metadata
+
+    def with_notes(self, notes: Mapping[str, str]) -> MapTables:
+        return self._replace(nodes=self.nodes.withMetadata("node_id", dict(notes)))
+
+    def zone(self, expected: int | None = None) -> int:
+        """The recorded zone, which must be the ``expected`` one; without a record, that or 33."""
+        zone = int(self.notes.get("zone", expected or DEFAULT_ZONE))
+        if expected not in (None, zone):
+            raise ValueError(f"the map is in zone {zone}, not in zone {expected}")
+        return zone
+
     def by_name(self) -> dict[str, DataFrame]:
         """The tables under the names they are stored by."""
         return {f"map_{name}": table for name, table in self._asdict().items()}
@@ -79,6 +97,17 @@ class Layers(NamedTuple):
     lines: DataFrame
     polygons: DataFrame
 
+    def with_srid(self, srid: int | None = None) -> Layers:
+        """The layers with a column ``srid``. Stored ones have it, and must agree with one given."""
+        if "srid" not in self.points.columns:
+            value = F.lit(srid or zone_srid(DEFAULT_ZONE))
+            return Layers(*(rows.withColumn("srid", value) for rows in self))
+        if srid is not None:
+            others = union_all(rows.select("srid") for rows in self).where(F.col("srid") != srid)
+            if other := others.agg(F.min("srid")).first()[0]:
+                raise ValueError(f"the layers have rows in reference system {other}, not {srid}")
+        return self
+
 
 @dataclass(frozen=True)
 class Box:

@@ -9,12 +9,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
-def drop_copies(rows: DataFrame, key: str, event_time: str | None = None) -> DataFrame:
+def drop_copies(rows: DataFrame, key: str) -> DataFrame:
     """Keep one of the equal rows that share a numeric ``key``.
 
     Unlike in batch, Spark does not combine copies before the shuffle on a stream, so a flood of
-    them would all meet in one task. They are therefore thinned out where they are read. Naming a
-    watermarked ``event_time`` lets the stream forget old keys.
+    them would all meet in one task. They are therefore thinned out where they are read.
     """
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -23,4 +22,4 @@ def drop_copies(rows: DataFrame, key: str, event_time: str | None = None) -> Dat
 
     if rows.isStreaming:
         rows = rows.mapInArrow(thin, rows.schema)
-    return rows.dropDuplicates([key, event_time] if event_time else [key])
+    return rows.dropDuplicates([key])

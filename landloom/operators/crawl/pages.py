@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 
 from landloom.functions import html
 from landloom.functions.text import json_escaped_length, trim_document
+from landloom.functions.times import as_instant
 from landloom.functions.urls import url_host
 from landloom.runtime import computed_once, join_lookup, spread
 
 PAGE = ["url", "load_via"]
 
+FRAME_WAIT_MINUTES = 10
+
 # What a browser shows when nothing has loaded.
 _EMPTY_PAGE = "<head></head><body></body></html>"
 _SKELETON = f'<html xmlns="[^"]*+">{_EMPTY_PAGE}'
@@ -28,6 +31,24 @@ def framed_fetches(fetches: DataFrame, rules: DataFrame) -> DataFrame:
     return rendered.join(hosts, url_host("url") == F.col("host"), "left_semi")
 
 
+def frame_pairs(mains: DataFrame, frames: DataFrame) -> DataFrame:
+    """``url, attempt, main, frame``: main fetches with the frames up to ten minutes after them."""
+    # The time slot is part of the join key, which spreads out an endlessly refetched URL.
+    slot = F.floor(F.unix_seconds(as_instant("fetched_at")) / (FRAME_WAIT_MINUTES * 60))
+
+    def side(rows: DataFrame, frame_no: int, name: str, *slots: Column) -> DataFrame:
+        own, keys = F.struct("*").alias(name), F.explode(F.array(*slots)).alias("slot")
+        return rows.where(F.col("frame_no") == frame_no).select("url", "attempt", keys, own)
+
+    latest = f"main.fetched_at + INTERVAL {FRAME_WAIT_MINUTES} MINUTES"
+    return (
+        side(mains, 0, "main", slot)
+        .join(side(frames, 1, "frame", slot, slot - 1), ["url", "attempt", "slot"])
+        .where(f"frame.fetched_at BETWEEN main.fetched_at AND {latest}")
+        .drop("slot")
+    )
+
+
 def last_tries(log: DataFrame, rules: DataFrame) -> DataFrame:
     """Per URL and load method, the last main fetch with its ``main`` and its ``frame`` document.
 

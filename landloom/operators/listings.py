@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from landloom.functions import html
 from landloom.functions.text import PLAIN_DECIMAL, to_number, trim_white_space
 from landloom.functions.utm import degrees_problem
-from landloom.model import MapTables, of_kind
+from landloom.model import ELEMENT, Layers, MapTables, of_kind
 from landloom.operators.maps.features import match_features
-from landloom.operators.spatial import proximity
+from landloom.operators.quantiles import exact_quantiles
+from landloom.operators.spatial import containment, proximity
 from landloom.operators.spatial.projection import project
-from landloom.runtime import computed_once
+from landloom.runtime import computed_once, materialize
 
 WALKING_RADIUS_M = 500.0
+DISTRICT_KEY = "boundary"
 
 # The cells of a listing's facts table, and the columns they become.
 FACT_CELLS = {
@@ -71,3 +73,61 @@ def surroundings(
     kinds = places.selectExpr("node_id AS place_id", "tag_key AS kind", "x", "y")
     within = proximity.places_within(_probes(facts, zone), kinds, radius)
     return within.toDF("file_name", "tag_key", "n_places", "nearest_m")
+
+
+def shape_distances(facts: DataFrame, layers: Layers, zone: int) -> DataFrame:
+    """Per listing and feature key, the metres to the nearest line or polygon, and its element.
+
+    Inside a polygon the distance is 0, and inside a hole it is that to the rim.
+    """
+    probes = materialize(_probes(facts, zone), "probes")
+    named = ["tag_key AS kind", f"struct({', '.join(ELEMENT)}) AS owner"]
+    polygons = materialize(layers.polygons.selectExpr(*named, "geometry"), "polygons")
+    rims = polygons.withColumn("geometry", F.flatten("geometry"))
+    segments = (
+        computed_once(layers.lines.selectExpr(*named, "geometry").union(rims))
+        .selectExpr("kind", "owner", "explode(geometry) AS line")
+        .selectExpr("kind", "owner", "inline(arrays_zip(line, slice(line, 2, size(line)))) (a, b)")
+        .where("b IS NOT NULL")
+    )
+    inside = containment.points_in_polygons(
+        probes.toDF("point_id", "x", "y"), polygons, ["kind", "owner"]
+    )
+    return (
+        proximity.nearest_segments(probes, segments)
+        .union(inside.selectExpr("point_id", "kind", "0d", "owner"))
+        .groupBy(F.col("probe_id").alias("file_name"), F.col("kind").alias("tag_key"))
+        .agg(F.expr("min(struct(distance AS distance_m, owner)) AS hit"))
+        .select("file_name", "tag_key", "hit.distance_m", "hit.owner.*")
+    )
+
+
+def district_rates(facts: DataFrame, districts: DataFrame, tags: DataFrame, zone: int) -> DataFrame:
+    """Quartiles of the price per area of the listings in each district, by month and for ``all``.
+
+    ``districts`` has elements with a ``geometry``, and ``tags`` gives their names. ``month_ratio``
+    compares a median with that of the calendar month before.
+    """
+    priced = materialize(computed_once(facts).where("price > 0 AND area > 0"), "priced")
+    points = _probes(priced, zone).toDF("point_id", "x", "y")
+    month = "trunc(date(saved_at), 'month')"
+    # Null stands for all months.
+    months = f"explode(IF(saved_at IS NULL, array(NULL), array(NULL, {month}))) AS month"
+    rates = priced.selectExpr("file_name AS point_id", "price / area AS rate", months)
+    placed = containment.points_in_polygons(points, districts, ELEMENT).join(rates, "point_id")
+    shares = {"q1_rate": 0.25, "median_rate": 0.5, "q3_rate": 0.75}
+    periods = exact_quantiles(placed, [*ELEMENT, "month"], "rate", "point_id", shares)
+
+    names = tags.where("tag_key = 'name'").groupBy(ELEMENT).agg(F.min("tag_value").alias("name"))
+    by_month = Window.partitionBy(ELEMENT).orderBy("month")
+    follows = F.add_months(F.lag("month").over(by_month), 1) == F.col("month")
+    before = F.when(follows, F.lag("median_rate").over(by_month))
+    compared = periods.withColumn("before", before).join(names, ELEMENT, "left")
+    return compared.selectExpr(
+        *ELEMENT,
+        "name",
+        "coalesce(date_format(month, 'yyyy-MM'), 'all') AS period",
+        "n AS n_listings",
+        *shares,
+        "try_divide(median_rate, before) AS month_ratio",
+    )

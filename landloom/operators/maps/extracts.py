@@ -1,7 +1,7 @@
 """Drawing a region, or the gaps of a stored map, from a much larger table of source elements.
 
-Each step materializes the keys it found. Their size is then known, so the source is filtered at
-its scan whenever they are few, and shuffled only when they are not.
+Each step materializes the keys it found, and the next scan of the source is filtered by them, so
+only rows that are wanted are shuffled. Relations, which are few and needed often, are read once.
 """
 
 from __future__ import annotations
@@ -34,6 +34,12 @@ def fetch(source: DataFrame, wanted: DataFrame, how: str = "inner") -> DataFrame
     return joined.fillna(False, ["in_source"])
 
 
+def _rows_of(source: DataFrame, kind: str, keys: DataFrame) -> DataFrame:
+    """Join the ``keys`` of one kind to the source, which is filtered by them at its scan."""
+    keys, n_keys = materialize_and_measure(of_kind(keys, kind).distinct(), "keys", "count(*)")
+    return prefilter(of_kind(source, kind), keys, n_keys, "osm_id").join(keys, ELEMENT)
+
+
 def _listed(owners: DataFrame, kind: str, *carried: str) -> DataFrame:
     """The elements that the ways or relations among ``owners`` list, with ``carried`` columns."""
     if kind == "way":
@@ -43,15 +49,14 @@ def _listed(owners: DataFrame, kind: str, *carried: str) -> DataFrame:
     return of_kind(owners, kind).selectExpr(*listed, *carried)
 
 
-def children_of(source: DataFrame, owners: DataFrame) -> DataFrame:
+def children_of(source: DataFrame, relations: DataFrame, owners: DataFrame) -> DataFrame:
     """What ``owners`` are made of, each child with its owner's other columns; repeats occur.
 
     That is a way's nodes, and a relation's nodes, ways and those ways' nodes, but no relations.
     """
     carried = owners.drop(*ELEMENT).columns
-    members = _listed(source.join(owners, ELEMENT), "relation", *carried)
-    ways = of_kind(owners.unionByName(members), "way").distinct()
-    nodes = _listed(source.join(ways, ELEMENT), "way", *carried)
+    members = _listed(relations.join(owners, ELEMENT), "relation", *carried)
+    nodes = _listed(_rows_of(source, "way", owners.unionByName(members)), "way", *carried)
     return members.where("osm_element != 'relation'").unionByName(nodes)
 
 
@@ -62,65 +67,79 @@ def _matches(wanted: TagFilter) -> Column:
     return F.array_contains("tags", tag)
 
 
-def _ways_touching(source: DataFrame, candidates: DataFrame, box: Box) -> DataFrame:
-    """The ways among ``candidates`` that touch the box, leaving out nodes without a position."""
-    ways = of_kind(source, "way").join(candidates, ELEMENT, "left_semi")
-    way_nodes = way_node_rows(ways.select(*ELEMENT, "refs").distinct())
-    way_nodes, n_way_nodes = materialize_and_measure(way_nodes, "vertices", "count(*)")
+def _tagged(elements: DataFrame, filters: Sequence[TagFilter]) -> DataFrame:
+    """Each element with its ``members``, and in ``matched`` the filters that it matches."""
+    labels = F.array([F.when(_matches(wanted), str(wanted)) for wanted in filters])
+    matched = F.array_compact(labels.cast("array<string>")).alias("matched")
+    return elements.select(*ELEMENT, "members", matched)
+
+
+def _touching(source: DataFrame, parts: DataFrame, box: Box) -> DataFrame:
+    """The nodes and ways among ``parts`` that touch the box; nodes without a position drop out."""
+    of_ways = way_node_rows(_rows_of(source, "way", parts).select(*ELEMENT, "refs").distinct())
+    of_nodes = of_kind(parts, "node").distinct().selectExpr("*", "1 AS pos", "osm_id AS node_id")
+    vertices = of_nodes.union(of_ways.selectExpr("'way'", "*"))
+    vertices, n_vertices = materialize_and_measure(vertices, "vertices", "count(*)")
     positions = (
         of_kind(source, "node")
         .where("abs(lat) + abs(lon) < double('inf')")
         .selectExpr("osm_id AS node_id", "struct(lon AS x, lat AS y) AS position")
     )
-    positions = prefilter(positions, way_nodes, n_way_nodes, "node_id").distinct()
+    previous = f"lag(position) OVER (PARTITION BY {', '.join(ELEMENT)} ORDER BY pos)"
     return (
-        way_nodes.join(positions, "node_id")
-        .groupBy("way_id")
-        .agg(F.expr("sort_array(collect_list(struct(pos, position))).position AS line"))
-        .where(touches_box("line", box))
-        .selectExpr("'way' AS osm_element", "way_id AS osm_id")
+        vertices.join(prefilter(positions, vertices, n_vertices, "node_id").distinct(), "node_id")
+        .selectExpr(*ELEMENT, f"array(coalesce({previous}, position), position) AS segment")
+        .where(touches_box("segment", box))
+        .select(ELEMENT)
+        .distinct()
     )
 
 
+def _select(source: DataFrame, tagged: DataFrame, box: Box) -> DataFrame:
+    tagged = tagged.withColumn("tag_filter", F.explode("matched"))
+    # A node or a way is its own only part; a relation's parts are its members.
+    whole = "struct(tag_filter, osm_element, osm_id) AS whole"
+    parts = tagged.selectExpr(*ELEMENT, whole).union(_listed(tagged, "relation", whole))
+    inside = _touching(source, parts.select(ELEMENT), box)
+    return parts.join(inside, ELEMENT).select("whole.*").distinct()
+
+
 def select_in_box(source: DataFrame, filters: Sequence[TagFilter], box: Box) -> DataFrame:
     """``tag_filter`` and element, for each element that matches a filter and reaches into ``box``.
 
     A way does so with a node or a segment, and a relation with a direct node or way member.
     """
-    labels = F.array([F.when(_matches(wanted), str(wanted)) for wanted in filters])
-    matching = F.array_compact(labels.cast("array<string>"))
-    tagged = source.withColumn("tag_filter", F.explode(matching))
-    # A node or a way is its own only part; a relation's parts are its members.
-    whole = "struct(tag_filter, osm_element, osm_id) AS whole"
-    parts = tagged.selectExpr(*ELEMENT, whole).union(_listed(tagged, "relation", whole))
-    parts = materialize(parts.where("osm_element != 'relation'").distinct(), "parts")
-
-    in_box = F.col("lon").between(box.left, box.right) & F.col("lat").between(box.bottom, box.top)
-    nodes = of_kind(source, "node").where(in_box).join(parts, ELEMENT, "left_semi")
-    inside = nodes.select(ELEMENT).distinct().union(_ways_touching(source, parts, box))
-    return parts.join(inside, ELEMENT, "left_semi").select("whole.*").distinct()
+    tagged = materialize(_tagged(source, filters).where("size(matched) > 0"), "tagged")
+    return _select(source, tagged, box)
 
 
-def _parents_of(source: DataFrame, selected: DataFrame) -> DataFrame:
-    """The ways that use selected nodes, and the relations that use either or a selected way."""
+def _parents_of(source: DataFrame, relations: DataFrame, selected: DataFrame, n: int) -> DataFrame:
+    """The ways that use the ``n`` selected elements, and the relations that use either."""
 
-    def users(kind: str, used: DataFrame) -> DataFrame:
-        mentions = _listed(source, kind, "osm_id AS user_id").where("osm_element != 'relation'")
+    def users(kind: str, mentions: DataFrame, used: DataFrame) -> DataFrame:
         user = [f"'{kind}' AS osm_element", "user_id AS osm_id"]
-        return mentions.join(used, ELEMENT).selectExpr("tag_filter", *user).distinct()
+        found = mentions.where("osm_element != 'relation'").join(used, ELEMENT)
+        return materialize(found.selectExpr("tag_filter", *user).distinct(), "parents")
 
-    ways = materialize(users("way", selected), "parent-ways")
-    return ways.union(materialize(users("relation", selected.union(ways)), "parent-relations"))
+    by_ways = prefilter(_listed(source, "way", "osm_id AS user_id"), selected, n, "osm_id")
+    ways = users("way", by_ways, selected)
+    by_relations = _listed(relations, "relation", "osm_id AS user_id")
+    return ways.union(users("relation", by_relations, selected.union(ways)))
 
 
-def widen_selection(source: DataFrame, selected: DataFrame, backfill: bool = False) -> DataFrame:
-    """Add to a selection the elements that use it, and all that those are made of.
+def region(
+    source: DataFrame, filters: Sequence[TagFilter], box: Box, backfill: bool = False
+) -> DataFrame:
+    """What :func:`select_in_box` selects, the elements that use it, and all those are made of.
 
     Returns each element once with its ``stage`` and the sorted ``filters`` that reach it. The
     source need not have them all. ``backfill`` also closes the gaps of that set, once.
     """
-    selected = materialize(selected.select("tag_filter", *ELEMENT), "selected")
-    parents = _parents_of(source, selected)
+    tagged = _tagged(source, filters).where("size(matched) > 0 OR osm_element = 'relation'")
+    tagged = materialize(tagged, "tagged")
+    relations = of_kind(tagged, "relation")
+    selected, n = materialize_and_measure(_select(source, tagged, box), "selected", "count(*)")
+    parents = _parents_of(source, relations, selected, n)
 
     def at(stage: int, elements: DataFrame) -> DataFrame:
         reached_by = "string(NULL)" if stage == _BACKFILLED else "tag_filter"
@@ -130,12 +149,12 @@ def widen_selection(source: DataFrame, selected: DataFrame, backfill: bool = Fal
     if backfill:
         # Parents bring their nodes and ways anyway. What is left to fill is the contents of
         # selected elements, and the child relations of both with their contents.
-        listed = _listed(source.join(selected.union(parents), ELEMENT, "left_semi"), "relation")
+        listed = _listed(relations.join(selected.union(parents), ELEMENT, "left_semi"), "relation")
         unfilled = selected.select(ELEMENT).union(of_kind(listed, "relation")).distinct()
         owners = owners.union(materialize(at(_BACKFILLED, unfilled), "unfilled"))
     reached = at(_SELECTED, selected).union(at(_PARENT, parents)).union(owners)
     return (
-        reached.union(children_of(source, owners))
+        reached.union(children_of(source, relations, owners))
         .groupBy(ELEMENT)
         .agg(
             F.expr(f"array{STAGES}[min(stage)] AS stage"),
@@ -160,7 +179,7 @@ def backfill(source: DataFrame, tables: MapTables, until_complete: bool = False)
         owners = materialize(owners.union(_nested_gaps(source, tables, gaps)), "gaps")
     wanted = (
         owners.selectExpr("*", "true AS is_gap")
-        .union(children_of(source, owners).selectExpr("*", "false"))
+        .union(children_of(source, source, owners).selectExpr("*", "false"))
         .groupBy(ELEMENT)
         .agg(F.min("round_no").alias("round_no"), F.bool_or("is_gap").alias("is_gap"))
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landloom.functions.geometry import bounds_meet
 from landloom.functions.utm import zone_srid
 from landloom.functions.wkb import point_wkb
 from landloom.model import BOUNDS, ELEMENT, FEATURE, Box, Layers, MapTables
@@ -55,9 +56,7 @@ def in_window(rows: DataFrame, window: Box) -> DataFrame:
 
     On stored layers the comparisons reach the Parquet scan, which skips row groups by them.
     """
-    across = (F.col("min_x") <= window.right) & (F.col("max_x") >= window.left)
-    upright = (F.col("min_y") <= window.top) & (F.col("max_y") >= window.bottom)
-    return rows.where(across & upright)
+    return rows.where(bounds_meet(window))
 
 
 def features_without_geometry(features: DataFrame, layers: Layers, tables: MapTables) -> DataFrame:
@@ -78,11 +77,11 @@ def features_without_geometry(features: DataFrame, layers: Layers, tables: MapTa
     )
 
 
-def export_layer(name: str, rows: DataFrame, zone: int) -> DataFrame:
+def export_layer(name: str, rows: DataFrame) -> DataFrame:
     """One layer with a gapless ``objectid`` and its geometry as WKB of a single type."""
     geometry_type, encode = _EXPORT_TYPES[name]
     key = [column for column in LAYER_ROW if column in rows.columns]
-    encoded = rows.select(*key, F.expr("min_x IS NULL AS is_empty"), "geometry")
+    encoded = rows.select(*key, F.expr("min_x IS NULL AS is_empty"), "geometry", "srid")
     return number_rows(encoded, key, "objectid").rows.select(
         "objectid",
         *FEATURE,
@@ -90,7 +89,7 @@ def export_layer(name: str, rows: DataFrame, zone: int) -> DataFrame:
         F.lit(geometry_type).alias("geometry_type"),
         "is_empty",
         encode("geometry").alias("wkb"),
-        F.lit(zone_srid(zone)).alias("srid"),
+        "srid",
     )
 
 

@@ -7,7 +7,18 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landloom.model import BOUNDS, ELEMENT, FEATURE, Layers, MapTables, ids_of, of_kind, union_named
+from landloom.functions import geometry
+from landloom.model import (
+    BOUNDS,
+    ELEMENT,
+    FEATURE,
+    Box,
+    Layers,
+    MapTables,
+    ids_of,
+    of_kind,
+    union_named,
+)
 from landloom.operators.maps import shapes
 from landloom.operators.maps.features import featured_elements
 from landloom.operators.maps.merging import distinct_members
@@ -35,12 +46,13 @@ def _ways_among(tables: MapTables, way_ids: DataFrame) -> DataFrame:
     return ways.drop("n_missing", "closed_by_id")
 
 
-def _keyed(featured: DataFrame, kind: str, name: str) -> DataFrame:
+def features_by(featured: DataFrame, kind: str, name: str) -> DataFrame:
+    """The ``features`` of one kind's elements, with their ids in a column called ``name``."""
     return of_kind(featured, kind).selectExpr(f"osm_id AS {name}", "features")
 
 
 def _with_relation_features(rows: DataFrame, featured: DataFrame) -> DataFrame:
-    return join_lookup(rows, _keyed(featured, "relation", "rel_id"), "rel_id")
+    return join_lookup(rows, features_by(featured, "relation", "rel_id"), "rel_id")
 
 
 def _as_elements(rows: DataFrame, kind: str, id_column: str, *kept: str) -> DataFrame:
@@ -54,34 +66,34 @@ def _per_feature(rows: DataFrame) -> DataFrame:
 def routed_members(tables: MapTables, relations: DataFrame) -> DataFrame:
     """The way members of ``relations`` with their lines, building no other ways."""
     members = shapes.way_members(tables.members, relations)
-    return shapes.route_members(members, shapes.with_ring_check(_ways_among(tables, members)))
+    return shapes.route_members(members, _ways_among(tables, members))
 
 
 def featured_ways(tables: MapTables, featured: DataFrame) -> DataFrame:
     """The ways that have features, with their lines, building no other ways."""
-    features = _keyed(featured, "way", "way_id")
-    return shapes.with_ring_check(_ways_among(tables, features).join(features, "way_id"))
+    features = features_by(featured, "way", "way_id")
+    return _ways_among(tables, features).join(features, "way_id")
 
 
 def trace_features(tables: MapTables, catalog: DataFrame) -> Traced:
     """Match the tags, and build the ways of features and of their members, each only once."""
     featured = materialize(featured_elements(tables.tags, catalog), "features")
     members = shapes.way_members(tables.members, ids_of(featured, "relation", "rel_id"))
-    features = _keyed(featured, "way", "way_id")
+    features = features_by(featured, "way", "way_id")
     listed = members.selectExpr("way_id", "true AS is_member").distinct()
     ways = (
         _ways_among(tables, features.select("way_id").union(listed.select("way_id")))
         .join(features, "way_id", "left")
         .join(listed, "way_id", "left")
     )
-    ways = materialize(shapes.with_ring_check(ways), "ways")
+    ways = materialize(ways, "ways")
     routed = shapes.route_members(members, ways.where("is_member").drop("features"))
-    return Traced(featured, ways.where("features IS NOT NULL"), routed)
+    return Traced(featured, ways.where("features IS NOT NULL"), materialize(routed, "routed"))
 
 
 def node_points(featured: DataFrame, nodes: DataFrame) -> DataFrame:
     """A point per node with features; one that is not loaded stays, without position."""
-    placed = _keyed(featured, "node", "node_id").join(nodes, "node_id", "left")
+    placed = features_by(featured, "node", "node_id").join(nodes, "node_id", "left")
     own = [_NO_ROLE, "int(NULL) AS pos", "node_id", "x", "y"]
     return _as_elements(placed, "node", "node_id", *own)
 
@@ -102,6 +114,11 @@ def point_layer(tables: MapTables, featured: DataFrame) -> DataFrame:
     points = node_points(featured, tables.nodes).union(
         relation_points(featured, tables.members, tables.nodes)
     )
+    return measure_points(points)
+
+
+def measure_points(points: DataFrame) -> DataFrame:
+    """The rows of the point layer for points with ``x, y`` and their element's ``features``."""
     return _per_feature(points).selectExpr(
         "* EXCEPT (x, y)",
         *(f"try_cast({axis} AS {COORDINATE}) AS point_{axis}" for axis in "xy"),
@@ -160,6 +177,17 @@ def build_layers(tables: MapTables, catalog: DataFrame, legacy: bool = False) ->
     return Layers(points, line_layer(traced, legacy), polygon_layer(traced, legacy))
 
 
+def build_layers_near(tables: MapTables, catalog: DataFrame, window: Box) -> Layers:
+    """The layers without the ways and relations whose vertices' bounds miss ``window``."""
+    featured, ways, routed = trace_features(tables, catalog)
+    bounds, is_near = geometry.bounding_box("line"), geometry.bounds_meet(window)
+    extremes = (F.expr(f"{name[:3]}({name}) AS {name}") for name in BOUNDS)
+    relations = routed.withColumns(bounds).groupBy("rel_id").agg(*extremes).where(is_near)
+    routed = materialize(join_lookup(routed, relations, "rel_id", "left_semi"), "routed")
+    near = Traced(featured, ways.withColumns(bounds).where(is_near), routed)
+    return Layers(point_layer(tables, featured), line_layer(near), polygon_layer(near))
+
+
 def stack_layers(layers: Layers) -> DataFrame:
     """The rows of all layers without their geometry, named by ``layer``."""
     named = {name: rows.drop("geometry") for name, rows in layers._asdict().items()}

@@ -28,12 +28,16 @@ def build_ways(way_nodes: DataFrame, nodes: DataFrame) -> DataFrame:
     ``is_closed`` compares the end coordinates and is null under two vertices, where a way has no
     geometry. ``closed_by_id`` compares the end ids, loaded or not.
     """
+    return string_vertices(way_nodes.join(nodes, "node_id", "left"))
+
+
+def string_vertices(way_nodes: DataFrame) -> DataFrame:
+    """:func:`build_ways` for way nodes that already have their ``x, y``."""
     place = "struct(pos, node_id)"
     vertices = "collect_list(IF(x IS NULL, NULL, struct(pos, node_id, struct(x, y) AS point)))"
     return (
-        way_nodes.join(nodes, "node_id", "left")
-        # The join scatters each way, so partial lists would hold one node each and save nothing.
-        .repartition("way_id")
+        # A join has scattered each way, so partial lists would hold one node and save nothing.
+        way_nodes.repartition("way_id")
         .groupBy("way_id")
         .agg(
             F.expr(f"sort_array({vertices}).point AS line"),
@@ -49,16 +53,12 @@ def build_ways(way_nodes: DataFrame, nodes: DataFrame) -> DataFrame:
     )
 
 
-def with_ring_check(ways: DataFrame) -> DataFrame:
-    """Add ``is_ring``: the line closes around an area, and neither crosses nor touches itself."""
-    is_long = F.expr(f"size(ring) > {SHORT_RING}")
-    is_ring = (
-        F.when(is_long, assembly.is_valid_ring(F.when(is_long, F.col("ring"))))
-        .when(F.col("is_closed"), geometry.is_valid_short_ring("ring"))
-        .otherwise(False)
-    )
-    closed = ways.withColumn("ring", F.when(F.col("is_closed"), without_repeats("line")))
-    return closed.withColumn("is_ring", is_ring).drop("ring")
+def with_ring_check(closed: DataFrame) -> DataFrame:
+    """Add ``is_ring``: a closed line bounds an area, and neither crosses nor touches itself."""
+    rings, is_long = closed.withColumn("ring", without_repeats("line")), F.size("line") > SHORT_RING
+    short = rings.where(~is_long).withColumn("is_ring", geometry.is_valid_short_ring("ring"))
+    long = rings.where(is_long).withColumn("is_ring", assembly.is_valid_ring("ring"))
+    return short.union(long).drop("ring")
 
 
 def way_members(members: DataFrame, relations: DataFrame) -> DataFrame:
@@ -99,7 +99,7 @@ def way_polygons(ways: DataFrame) -> DataFrame:
     """The closed ways, each as a measured geometry of one polygon, or of none if it is invalid."""
     polygon = "array(IF(signed_area > 0, ring, reverse(ring)))"
     return (
-        ways.where("is_closed")
+        with_ring_check(ways.where("is_closed"))
         .withColumn("ring", without_repeats("IF(is_ring, line, array())"))
         .withColumn("signed_area", geometry.signed_area("ring"))
         .withColumns(
@@ -139,7 +139,8 @@ def relation_closed_polygons(routed: DataFrame) -> DataFrame:
 
     A ring inside others is also a hole of the smallest of them.
     """
-    rings = routed.where("target = 'polygon'").withColumn("ring", without_repeats("line"))
+    closed = with_ring_check(routed.where("target = 'polygon'"))
+    rings = closed.withColumn("ring", without_repeats("line"))
     valid_ring = F.when(F.col("is_ring"), geometry.canonical_ring("ring"))
     shells_and_holes = F.expr("concat(rings, transform(rings, ring -> reverse(ring)))")
     return measure_polygons(

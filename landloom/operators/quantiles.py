@@ -1,12 +1,14 @@
-"""Quantiles from mergeable summaries, so that no group is ever sorted or gathered."""
+"""Approximate and exact quantiles, without ever gathering a group in one task."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from landloom.operators.ranking import number_rows
+
 PERCENTS = (50, 90, 99)
 
 # An estimate's rank is off by at most the size of its group divided by this.
@@ -28,3 +30,28 @@ def approximate_quantiles(
         .where(f"{count_name} > 0")
         .selectExpr(*by, count_name, *named)
     )
+
+
+def exact_quantiles(
+    rows: DataFrame, keys: Sequence[str], value: str, unique: str, shares: Mapping[str, float]
+) -> DataFrame:
+    """Per group its size ``n`` and a column for each share, interpolated between two neighbours.
+
+    The rows are numbered by one distributed sort, in which ``unique`` breaks ties, and only those
+    at the wanted places are aggregated. No task holds a group's values.
+    """
+    numbered = number_rows(rows.select(*keys, value, unique), [*keys, value, unique], "serial").rows
+    groups = numbered.groupBy(*keys).agg(F.min("serial").alias("first"), F.count("*").alias("n"))
+    wanted = [F.struct(F.lit(name), F.lit(float(share))) for name, share in shares.items()]
+    places = groups.select("first", "n", F.inline(F.array(*wanted)).alias("name", "share"))
+    places = places.withColumn("place", F.expr("share * (n - 1)")).withColumn(
+        "serial", F.expr("explode(array(first + floor(place), first + ceil(place)))")
+    )
+
+    def interpolated(name: str) -> Column:
+        own = F.col("name") == name
+        low, high = F.min(F.when(own, F.col(value))), F.max(F.when(own, F.col(value)))
+        return (low + (high - low) * F.min(F.when(own, F.col("place") % 1))).alias(name)
+
+    found = places.join(numbered, "serial").groupBy(*keys, "n")
+    return found.agg(*map(interpolated, shares))

@@ -8,13 +8,14 @@ costs a search little more than open country.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landloom.functions.geometry import z_order
+from landloom.functions.geometry import bounding_box, z_order
+from landloom.model import BOUNDS
 from landloom.operators.ranking import number_rows
 
 FANOUT = 16
@@ -52,16 +53,31 @@ def pack(places: DataFrame, fanout: int = FANOUT, per: Sequence[str] = ()) -> Po
         F.expr("count(*) AS n_places"), F.min("place_id").alias("place_id")
     )
     on_curve = spots.withColumn("z", z_order("x", "y"))
-    spots, n_spots = number_rows(on_curve, [*per, "z", "x", "y"], "spot_no")
-    largest = n_spots
-    if per and n_spots:
-        [largest] = spots.groupBy(*per).count().agg(F.max("count")).first()
-
+    spots, n_spots = number_rows(on_curve, [*per, "z", "x", "y"], "box_no")
     corners = [f"{axis} AS {end}_{axis}" for end in ("min", "max") for axis in "xy"]
-    levels = [spots.selectExpr(*per, "spot_no - 1 AS box_no", *corners, "n_places", "place_id")]
-    merged = [F.expr(f"{how}({name}) AS {name}") for name, how in BOX.items()]
+    leaves = spots.selectExpr(*per, "box_no", *corners, "n_places", "place_id")
+    return _stack(leaves, n_spots, BOX, fanout, per)
+
+
+def pack_segments(segments: DataFrame, per: Sequence[str], fanout: int = FANOUT) -> PointTree:
+    """Like :func:`pack`, for distinct segments from ``a`` to ``b``; the last level holds those."""
+    on_curve = segments.withColumn("z", z_order("(a.x + b.x) / 2", "(a.y + b.y) / 2"))
+    numbered, n_segments = number_rows(on_curve, [*per, "z", "a", "b"], "box_no")
+    leaves = numbered.drop("z").withColumns(bounding_box("array(a, b)"))
+    return _stack(leaves, n_segments, {name: BOX[name] for name in BOUNDS}, fanout, per)
+
+
+def _stack(
+    leaves: DataFrame, n_leaves: int, columns: Mapping[str, str], fanout: int, per: Sequence[str]
+) -> PointTree:
+    """The tree over leaves that are numbered from 1 in ``box_no``."""
+    largest = n_leaves
+    if per and n_leaves:
+        [largest] = leaves.groupBy(*per).count().agg(F.max("count")).first()
+    levels = [leaves.withColumn("box_no", F.col("box_no") - 1)]
+    merged = [F.expr(f"{how}({name}) AS {name}") for name, how in columns.items()]
     while (per_box := fanout ** len(levels)) < largest:
         boxes = levels[0].groupBy(*per, F.expr(f"box_no DIV {per_box} AS box_no"))
         levels.append(boxes.agg(*merged))
     top, *below = (rows.selectExpr("*", f"box_no DIV {fanout} AS parent") for rows in levels[::-1])
-    return PointTree(top, below, max(n_spots - 1, 0) // fanout ** len(below))
+    return PointTree(top, below, max(n_leaves - 1, 0) // fanout ** len(below))

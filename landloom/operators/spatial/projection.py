@@ -74,6 +74,15 @@ def project(points: DataFrame, zone: int | None = None, only: Column | None = No
     """
     zone_number = utm.zone_number("lat", "lon") if zone is None else F.lit(utm.checked_zone(zone))
     wanted = utm.degrees_problem().isNull() if only is None else only
+    return _project(points, zone_number, "lat < 0", wanted)
+
+
+def project_by_srid(points: DataFrame) -> DataFrame:
+    """Add ``x, y`` for valid ``lat, lon``, in the zone and hemisphere of each row's ``srid``."""
+    return _project(points, F.col("srid") % 100, f"srid > {utm.SOUTHERN_SRIDS}", F.lit(True))
+
+
+def _project(points: DataFrame, zone_number: Column, is_southern: str, wanted: Column) -> DataFrame:
     east = _even_series(
         "_A", "1", "(1 - _T + _C) / 6", f"(5 + _T * (_T - 18) + 72 * _C - 58 * {_SECOND_E2}) / 120"
     )
@@ -95,7 +104,7 @@ def project(points: DataFrame, zone: int | None = None, only: Column | None = No
         {
             "x": F.expr(f"{FALSE_EASTING} + {SCALE}d * _N * _A * {east}"),
             "y": F.expr(
-                f"""IF(lat < 0, {FALSE_NORTHING_SOUTH}, 0)
+                f"""IF({is_southern}, {FALSE_NORTHING_SOUTH}, 0)
                     + {SCALE}d * ({arc} + _N * tan(_phi) * {north})"""
             ),
         },

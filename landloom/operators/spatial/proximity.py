@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landloom.operators.spatial.point_tree import BOX, FANOUT, pack
+from landloom.functions.geometry import turn_sql
+from landloom.operators.spatial.point_tree import BOX, FANOUT, pack, pack_segments
+from landloom.runtime import spread
 
 
 def _norm(dx: str, dy: str) -> str:
@@ -40,6 +42,29 @@ def nearest_place(probes: DataFrame, places: DataFrame, fanout: int = FANOUT) ->
     return boxes.groupBy("probe_id").agg(nearest).select("probe_id", "hit.place_id", "hit.distance")
 
 
+def nearest_segments(probes: DataFrame, segments: DataFrame, fanout: int = FANOUT) -> DataFrame:
+    """``probe_id, kind, distance, owner``: each probe's nearest segment of every kind.
+
+    ``segments`` has a ``kind``, of which there are few, an ``owner``, and the points ``a, b``.
+    """
+    undirected = segments.selectExpr("kind", "owner", "least(a, b) AS a", "greatest(a, b) AS b")
+    distinct = undirected.groupBy("kind", "a", "b").agg(F.min("owner").alias("owner"))
+    trees = pack_segments(distinct, ["kind"], fanout)
+    [kinds] = trees.top.agg(F.collect_set("kind")).first()
+    searches = spread(probes).withColumn("kind", F.explode(F.lit(kinds).cast("array<string>")))
+    boxes = searches.selectExpr("*", "double('inf') AS bound").join(trees.top, "kind")
+    for level in trees.below:
+        promising = _tighten_bound(boxes, "probe_id, kind").where(f"{_GAP} <= bound")
+        opened = promising.selectExpr("probe_id", "x", "y", "kind", "bound", "box_no AS parent")
+        boxes = opened.join(level, ["kind", "parent"]).where(f"{_GAP} <= bound")
+    distance = f"""CASE
+        WHEN (x - a.x) * (b.x - a.x) + (y - a.y) * (b.y - a.y) <= 0 THEN hypot(x - a.x, y - a.y)
+        WHEN (x - b.x) * (b.x - a.x) + (y - b.y) * (b.y - a.y) >= 0 THEN hypot(x - b.x, y - b.y)
+        ELSE abs({turn_sql("a", "b", "struct(x, y)")}) / hypot(b.x - a.x, b.y - a.y) END"""
+    nearest = F.expr(f"min(struct({distance} AS distance, owner)) AS hit")
+    return boxes.groupBy("probe_id", "kind").agg(nearest).select("probe_id", "kind", "hit.*")
+
+
 def places_within(
     probes: DataFrame, places: DataFrame, radius: float, fanout: int = FANOUT
 ) -> DataFrame:

@@ -67,6 +67,12 @@ def archive_listings(
     return archive.append_listings(output, saved, with_html, tables)
 
 
+def import_listing_files(listing_files: DataFrame, output: str) -> Release:
+    """Take the listing files that the archive folder does not hold yet into it, unchanged."""
+    known = archive.indexed_names(listing_files.sparkSession, output)
+    return archive.append_files(output, listing_files.join(known, "file_name", "left_anti"))
+
+
 @tidying_up()
 def queue_retries(
     templates: DataFrame,

@@ -26,8 +26,7 @@ def extract_region(
     Beside the base tables, ``elements`` says why each one is there, ``gaps`` what is still
     missing, and ``quarantine`` which nodes could not be projected.
     """
-    selected = extracts.select_in_box(source, filters, box)
-    wanted = extracts.widen_selection(source, selected, backfill=True)
+    wanted = extracts.region(source, filters, box, backfill=True)
     elements = materialize(extracts.fetch(source, wanted).drop("in_source"), "extract")
     placeable, rejected = split_placeable(elements)
     tables = to_base_tables(placeable, zone)
@@ -36,7 +35,7 @@ def extract_region(
         "gaps": missing_elements(tables),
         "quarantine": rejected.select(_QUARANTINED),
     }
-    return publish(output, {**tables.by_name(), **reports})
+    return publish(output, {**tables.by_name(), **reports}, notes={"zone": zone})
 
 
 @tidying_up()
@@ -44,14 +43,16 @@ def backfill_map(
     source: DataFrame,
     tables: MapTables,
     output: str,
-    zone: int = DEFAULT_ZONE,
+    zone: int | None = None,
     until_complete: bool = False,
+    label: str = "",
 ) -> Release:
     """Fill the gaps of a stored map from the source, once or until no more can be filled.
 
     Fetched elements replace stored ones whole, except that a node which cannot be projected goes
     to ``quarantine`` and replaces nothing. ``not_in_source`` lists the gaps that had to stay.
     """
+    zone = tables.zone(zone)
     found = extracts.backfill(source, tables, until_complete)
     if not until_complete:
         found = found.where("is_gap OR in_source")
@@ -64,4 +65,5 @@ def backfill_map(
         "not_in_source": elements.where("NOT in_source AND NOT was_loaded").select(ELEMENT),
         "quarantine": rejected.select(_QUARANTINED),
     }
-    return publish(output, {**merged.by_name(), **reports})
+    notes = {**tables.notes, "zone": zone}
+    return publish(output, {**merged.by_name(), **reports}, label=label, notes=notes)

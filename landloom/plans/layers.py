@@ -6,27 +6,71 @@ import functools
 
 from pyspark.sql import DataFrame
 
-from landloom.model import DEFAULT_ZONE, Layers, MapTables
+from landloom.functions.utm import zone_srid
+from landloom.model import DEFAULT_ZONE, ELEMENT, Layers, MapTables
 from landloom.operators.maps import layer_reports, layers, refresh
+from landloom.operators.maps.elements import split_placeable
 from landloom.operators.maps.gaps import missing_elements
 from landloom.operators.maps.merging import merge_elements
+from landloom.operators.maps.zones import layers_by_zone
 from landloom.plans import loading
+from landloom.plans.extracts import backfill_map
 from landloom.runtime import concurrently, materialize, tidying_up
 from landloom.sources.layers import arranged, read_layers, write_layers
-from landloom.sources.releases import Release, publish
+from landloom.sources.releases import Release, list_releases, publish
 from landloom.sources.tables import read_map
 
 
+def _built(tables: MapTables, catalog: DataFrame, zone: int | None, legacy: bool = False) -> Layers:
+    srid = zone_srid(tables.zone(zone))
+    return arranged(layers.build_layers(tables, catalog, legacy)).with_srid(srid)
+
+
 @tidying_up()
 def build_layers(
     tables: MapTables,
     catalog: DataFrame,
     output: str,
-    zone: int = DEFAULT_ZONE,
+    zone: int | None = None,
     legacy: bool = False,
 ) -> Release:
-    """Build the three layers from base tables whose coordinates are in ``zone``."""
-    return write_layers(output, arranged(layers.build_layers(tables, catalog, legacy)), zone)
+    """Build the three layers from base tables, in the zone of those."""
+    return write_layers(output, _built(tables, catalog, zone, legacy))
+
+
+@tidying_up()
+def build_layers_by_zone(source: DataFrame, catalog: DataFrame, output: str) -> Release:
+    """Build the layers of a worldwide source, in a folder for each UTM zone and hemisphere."""
+    placeable, rejected = split_placeable(materialize(source.dropDuplicates(ELEMENT), "elements"))
+    built = arranged(layers_by_zone(placeable, catalog), "srid")
+    quarantine = rejected.select(*ELEMENT, "lat", "lon", "reason")
+    return write_layers(output, built, {"quarantine": quarantine}, "srid")
+
+
+@tidying_up()
+def update_map(
+    documents: DataFrame,
+    source: DataFrame,
+    catalog: DataFrame,
+    output: str,
+    zone: int | None = None,
+) -> Release:
+    """Update the map in the output folder: merge downloads, fill gaps once, and build ``layers``.
+
+    The releases are labelled by a fingerprint of the downloads. A second run with the same ones
+    skips what is complete, so it neither merges over the backfill nor follows further gaps.
+    """
+    spark = documents.sparkSession
+    zone = read_map(spark, output).zone(zone)
+    [run] = documents.selectExpr("hex(nvl(bit_xor(xxhash64(file_id, fetched_at, xml)), 0))").first()
+    done = {release.label for release in list_releases(spark, output)}
+    if not done & {f"merged-{run}", f"filled-{run}"}:
+        loading.merge_map(documents, read_map(spark, output), output, zone, f"merged-{run}")
+    if f"filled-{run}" not in done:
+        backfill_map(source, read_map(spark, output), output, label=f"filled-{run}")
+    tables = read_map(spark, output)
+    reports = {"gaps": missing_elements(tables)}
+    return write_layers(f"{output}/layers", _built(tables, catalog, zone), reports)
 
 
 @tidying_up()
@@ -44,8 +88,8 @@ def files_to_layers(
         lambda: loading.load_map(documents, f"{output}/map", zone),
     )
     tables = read_map(spark, f"{output}/map")
-    built = arranged(layers.build_layers(tables, stored_catalog.read("map_catalog")))
-    return write_layers(f"{output}/layers", built, zone, {"gaps": missing_elements(tables)})
+    built = _built(tables, stored_catalog.read("map_catalog"), zone)
+    return write_layers(f"{output}/layers", built, {"gaps": missing_elements(tables)})
 
 
 @tidying_up()
@@ -54,13 +98,14 @@ def refresh_layers(
     tables: MapTables,
     catalog: DataFrame,
     output: str,
-    zone: int = DEFAULT_ZONE,
+    zone: int | None = None,
 ) -> Release:
     """Bring the layers in the output folder up to date with new downloads.
 
     Only affected features are built anew; ``changes`` lists them. The other rows are copied without
     a shuffle. The base tables may be those from before or after the same downloads were merged.
     """
+    zone = tables.zone(zone)
     return apply_update(prepare_update(documents, tables, catalog, zone), output, zone)
 
 
@@ -74,24 +119,26 @@ def prepare_update(
 
 def apply_update(update: refresh.Update, output: str, zone: int = DEFAULT_ZONE) -> Release:
     """The second half of :func:`refresh_layers`."""
-    before = read_layers(update.affected.sparkSession, output)
+    before = read_layers(update.affected.sparkSession, output, zone_srid(zone))
+    update = update._replace(rebuilt=update.rebuilt.with_srid(zone_srid(zone)))
     reports = {"changes": refresh.layer_changes(before, update)}
-    return write_layers(output, refresh.patch(before, update), zone, reports)
+    return write_layers(output, refresh.patch(before, update), reports)
 
 
 @tidying_up()
-def export_layers(stored_layers: Layers, output: str, zone: int = DEFAULT_ZONE) -> Release:
-    """Write one table per layer for GIS tools, with serial ids and WKB geometry."""
+def export_layers(stored_layers: Layers, output: str, zone: int | None = None) -> Release:
+    """Write one table per layer for GIS tools, with serial ids, WKB and its reference system."""
+    stored_layers = stored_layers.with_srid(zone and zone_srid(zone))
     exports = concurrently(
         stored_layers.points.sparkSession,
         *(
-            functools.partial(layer_reports.export_layer, name, rows, zone)
+            functools.partial(layer_reports.export_layer, name, rows)
             for name, rows in stored_layers._asdict().items()
         ),
     )
     return publish(output, dict(zip(Layers._fields, exports)))
 
 
-def export_nodes(tables: MapTables, output: str, zone: int = DEFAULT_ZONE) -> Release:
+def export_nodes(tables: MapTables, output: str, zone: int | None = None) -> Release:
     """Write the stored nodes as WKB points for a spatial database."""
-    return publish(output, {"nodes": layer_reports.export_nodes(tables.nodes, zone)})
+    return publish(output, {"nodes": layer_reports.export_nodes(tables.nodes, tables.zone(zone))})

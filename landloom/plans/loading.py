@@ -6,23 +6,36 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from landloom.model import DEFAULT_ZONE, KINDS, MapTables
+from landloom.model import DEFAULT_ZONE, KINDS, MapTables, union_all
 from landloom.operators.maps import merging, versions
 from landloom.operators.maps.elements import to_base_tables
 from landloom.operators.maps.features import distinct_catalog
 from landloom.runtime import materialize, tidying_up
 from landloom.sources.map_xml import parse_documents
 from landloom.sources.releases import Release, publish
+from landloom.sources.tables import publish_one_table
+
+# Noted with a map that has no row twice, which spares later merges a shuffle of all of it.
+_CLEAN = {"repeats": "none"}
 
 
 def _parse_and_check(documents: DataFrame, kinds: Sequence[str] = KINDS) -> DataFrame:
     return materialize(versions.with_reason(parse_documents(documents, kinds)), "parsed")
 
 
-def take_in(documents: DataFrame, kinds: Sequence[str] = KINDS) -> tuple[DataFrame, DataFrame]:
-    """Parse the documents once: the current version of each usable element, and the quarantine."""
+def take_in(
+    documents: DataFrame, kinds: Sequence[str] = KINDS, listed: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Parse the documents once: the current version of each usable element, and the quarantine.
+
+    A ``file_id`` that is ``listed`` but has no document stands for an empty, so malformed, file.
+    """
     checked = _parse_and_check(documents, kinds)
-    return versions.latest_versions(versions.usable(checked)), versions.quarantined(checked)
+    quarantine = versions.quarantined(checked)
+    if listed is not None:
+        empty = listed.join(checked.where("osm_element IS NULL"), "file_id", "left_anti")
+        quarantine = union_all([quarantine, empty.selectExpr("file_id", "'malformed' AS reason")])
+    return versions.latest_versions(versions.usable(checked)), quarantine
 
 
 def audit_files(documents: DataFrame, output: str) -> Release:
@@ -50,37 +63,49 @@ def resolve_versions(documents: DataFrame, output: str) -> Release:
 def load_map(documents: DataFrame, output: str, zone: int = DEFAULT_ZONE) -> Release:
     """Load downloads into the four base tables; quarantine what cannot be loaded."""
     current, quarantine = take_in(documents)
-    return publish(output, {**to_base_tables(current, zone).by_name(), "quarantine": quarantine})
+    tables = to_base_tables(materialize(current, "current"), zone).by_name()
+    return publish(output, {**tables, "quarantine": quarantine}, notes={"zone": zone, **_CLEAN})
+
+
+def copy_map(tables: MapTables, output: str, zone: int | None = None) -> Release:
+    """Store base tables as they are in a folder that later jobs can update, with their zone."""
+    return publish(output, tables.by_name(), notes={**tables.notes, "zone": tables.zone(zone)})
 
 
 @tidying_up()
 def merge_map(
-    documents: DataFrame, tables: MapTables, output: str, zone: int = DEFAULT_ZONE
+    documents: DataFrame, tables: MapTables, output: str, zone: int | None = None, label: str = ""
 ) -> Release:
     """Merge new downloads into stored base tables; a reloaded element replaces its old version."""
+    zone = tables.zone(zone)
     current, quarantine = take_in(documents)
     current = materialize(current, "current")
-    merged = merging.merge_elements(merging.without_repeats(tables), current, zone)
-    actions = merging.merge_actions(tables, current)
-    return publish(output, {**merged.by_name(), "actions": actions, "quarantine": quarantine})
+    clean = tables if _CLEAN.items() <= tables.notes.items() else merging.without_repeats(tables)
+    merged = merging.merge_elements(clean, current, zone).by_name()
+    reports = {"actions": merging.merge_actions(tables, current), "quarantine": quarantine}
+    return publish(output, {**merged, **reports}, label=label, notes={"zone": zone, **_CLEAN})
 
 
 @tidying_up()
 def upsert_nodes(
-    documents: DataFrame, tables: MapTables, output: str, zone: int = DEFAULT_ZONE
+    documents: DataFrame, tables: MapTables, output: str, zone: int | None = None
 ) -> Release:
     """Update only the node table from new downloads, recording where each moved node was."""
+    zone = tables.zone(zone)
     current, quarantine = take_in(documents, ["node"])
     nodes = merging.upsert_nodes(tables.nodes, current, zone)
-    return publish(output, {"map_nodes": nodes, "quarantine": quarantine})
+    return publish_one_table(output, tables, "nodes", nodes, zone, {"quarantine": quarantine})
 
 
 @tidying_up()
-def upsert_way_nodes(documents: DataFrame, tables: MapTables, output: str) -> Release:
+def upsert_way_nodes(
+    documents: DataFrame, tables: MapTables, output: str, zone: int | None = None
+) -> Release:
     """Update only the way-node table from new downloads, leaving no stale node in an edited way."""
+    zone = tables.zone(zone)
     current, quarantine = take_in(documents, ["way"])
-    way_nodes = merging.upsert_way_nodes(tables.way_nodes, current)
-    return publish(output, {"map_way_nodes": way_nodes, "quarantine": quarantine})
+    rows = merging.upsert_way_nodes(tables.way_nodes, current)
+    return publish_one_table(output, tables, "way_nodes", rows, zone, {"quarantine": quarantine})
 
 
 def load_catalog(catalog: DataFrame, output: str) -> Release:

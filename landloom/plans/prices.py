@@ -7,19 +7,38 @@ import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landloom.model import DEFAULT_ZONE, MapTables
+from landloom.model import MapTables
 from landloom.operators import listings, prices
 from landloom.operators.maps.transport import stops
-from landloom.runtime import materialize, tidying_up
-from landloom.sources.archive import listing_records
+from landloom.plans import crawl
+from landloom.runtime import concurrently, materialize, tidying_up
+from landloom.sources.archive import indexed_names, listing_records, read_listing_files
 from landloom.sources.releases import Release, latest_release, publish
 
 
 def _with_distance(
-    listing_files: DataFrame, tables: MapTables, catalog: DataFrame, zone: int
+    files: DataFrame, tables: MapTables, catalog: DataFrame, zone: int | None, how: str = "inner"
 ) -> DataFrame:
-    facts = materialize(listings.listing_facts(listing_records(listing_files)), "facts")
-    return facts.join(listings.nearest_stops(facts, stops(tables, catalog), zone), "file_name")
+    zone = tables.zone(zone)
+    facts = materialize(listings.listing_facts(listing_records(files)), "facts")
+    return facts.join(listings.nearest_stops(facts, stops(tables, catalog), zone), "file_name", how)
+
+
+def _train(located: DataFrame, output: str, test_from: datetime.date) -> Release:
+    usable = materialize(prices.with_split(located, test_from), "priced")
+    coefficients = prices.fit(usable.where("split = 'train'"))
+    scored = prices.predict(usable, coefficients)
+    model = usable.sparkSession.range(1, numPartitions=1).select(
+        *(F.lit(value).cast("double").alias(term) for term, value in coefficients.items())
+    )
+    estimates = scored.select("file_name", "split", "price", "predicted_price")
+    errors = prices.prediction_errors(scored)
+    return publish(output, {"model": model, "estimates": estimates, "errors": errors})
+
+
+def _estimate(located: DataFrame, model: str) -> DataFrame:
+    coefficients = latest_release(located.sparkSession, model).read("model").first().asDict()
+    return prices.predict(located, coefficients)
 
 
 @tidying_up()
@@ -28,20 +47,11 @@ def train_price_model(
     tables: MapTables,
     catalog: DataFrame,
     output: str,
-    zone: int = DEFAULT_ZONE,
+    zone: int | None = None,
     test_from: datetime.date = prices.TEST_FROM,
 ) -> Release:
     """Fit the price model on older listings; write it, its estimates, and its held-out error."""
-    usable = prices.with_split(_with_distance(listing_files, tables, catalog, zone), test_from)
-    usable = materialize(usable, "priced")
-    coefficients = prices.fit(usable.where("split = 'train'"))
-    scored = prices.predict(usable, coefficients)
-    model = usable.sparkSession.range(1, numPartitions=1).select(
-        *(F.lit(value).cast("double").alias(term) for term, value in coefficients.items())
-    )
-    estimates = scored.select("file_name", "split", "price", "predicted_price")
-    errors = prices.prediction_errors(scored)
-    return publish(output, {"model": model, "estimates": estimates, "errors": errors})
+    return _train(_with_distance(listing_files, tables, catalog, zone), output, test_from)
 
 
 @tidying_up()
@@ -51,9 +61,43 @@ def estimate_prices(
     catalog: DataFrame,
     model: str,
     output: str,
-    zone: int = DEFAULT_ZONE,
+    zone: int | None = None,
 ) -> Release:
     """Estimate the prices of new listings with a saved model."""
-    coefficients = latest_release(catalog.sparkSession, model).read("model").first().asDict()
-    scored = prices.predict(_with_distance(listing_files, tables, catalog, zone), coefficients)
+    scored = _estimate(_with_distance(listing_files, tables, catalog, zone), model)
     return publish(output, {"estimates": scored.select("file_name", "price", "predicted_price")})
+
+
+@tidying_up()
+def crawl_to_prices(
+    templates: DataFrame,
+    rules: DataFrame,
+    fetches: DataFrame,
+    listing_files: DataFrame,
+    tables: MapTables,
+    catalog: DataFrame,
+    output: str,
+    zone: int | None = None,
+    test_from: datetime.date = prices.TEST_FROM,
+) -> Release:
+    """Archive a crawl beside the earlier listings, and write all with facts, stop and estimate.
+
+    The output's folders ``archive``, ``retries`` and ``model`` hold the steps between. Only earlier
+    listings train the model. Corrupt files go to ``quarantine``, and are not saved anew.
+    """
+    spark, archive, model = fetches.sparkSession, f"{output}/archive", f"{output}/model"
+    crawl.import_listing_files(listing_files, archive)
+    crawl.archive_listings(templates, rules, fetches, archive)
+    files, names = read_listing_files(spark, archive), indexed_names(spark, archive)
+    located, origins, _ = concurrently(
+        spark,
+        lambda: materialize(_with_distance(files, tables, catalog, zone, "left"), "located"),
+        lambda: materialize(files.select("file_name", "origin"), "origins"),
+        lambda: crawl.queue_retries(templates, rules, fetches, names, f"{output}/retries"),
+    )
+    corrupt = origins.join(located, "file_name", "left_anti")
+    first = ["file_name", "site", "page_id", "origin"]
+    located = located.join(origins, "file_name").select(*first, *located.drop(*first).columns)
+    _train(located.where("origin = 'earlier'"), model, test_from)
+    quarantine = corrupt.selectExpr("file_name", "'corrupt' AS reason")
+    return publish(output, {"listings": _estimate(located, model), "quarantine": quarantine})

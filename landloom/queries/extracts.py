@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from landloom.model import ELEMENT, Box, TagFilter
-from landloom.operators.maps.extracts import fetch, select_in_box, widen_selection
+from landloom.operators.maps.extracts import fetch, region, select_in_box
 from landloom.plans import extracts
 from landloom.runtime import scratch_folder
 from landloom.sources.tables import read_map, read_table
@@ -39,7 +39,7 @@ def select_by_tag_bbox(spark: SparkSession, data_dir: str) -> DataFrame:
 def expand_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The region's public transport elements, those that use them, and what those consist of."""
     source = read_table(spark, data_dir, "source_elements")
-    widened = widen_selection(source, select_in_box(source, [TRANSIT], REGION))
+    widened = region(source, [TRANSIT], REGION)
     return fetch(source, widened.drop("filters")).select(*ELEMENT, "stage")
 
 

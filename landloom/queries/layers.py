@@ -10,6 +10,7 @@ from landloom.operators.maps import layer_reports, layers
 from landloom.operators.maps.features import match_features
 from landloom.operators.spatial import containment
 from landloom.plans import layers as jobs
+from landloom.plans.loading import copy_map
 from landloom.queries.inputs import featured_map, map_and_catalog, map_documents
 from landloom.queries.tags import FEATURES_SQL
 from landloom.runtime import computed_once, concurrently, scratch_folder
@@ -26,6 +27,16 @@ def _built(spark: SparkSession, data_dir: str) -> Layers:
     return layers.build_layers(*map_and_catalog(spark, data_dir))
 
 
+def _written_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored layer rows with coordinates as doubles, which also hold those of ``far_points``."""
+    written = read_layers(spark, folder)
+    doubles = {
+        f"point_{axis}": F.expr(f"coalesce(double(point_{axis}), round(geometry.{axis}, 4))")
+        for axis in "xy"
+    }
+    return layers.stack_layers(written._replace(points=written.points.withColumns(doubles)))
+
+
 def points_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Node features and the node members of relation features, with their coordinates."""
     points = layers.point_layer(*featured_map(spark, data_dir))
@@ -64,10 +75,25 @@ def map_files_to_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     output = scratch_folder(spark, "map-job")
     catalog = read_table(spark, data_dir, "map_catalog")
     jobs.files_to_layers(map_documents(spark, data_dir), catalog, output)
-    written = read_layers(spark, f"{output}/layers")
-    rounded = {f"point_{axis}": F.round(f"geometry.{axis}", 4) for axis in "xy"}
-    written = written._replace(points=written.points.withColumns(rounded))
-    return layers.stack_layers(written).select(_MEASURED_ROW)
+    return _written_rows(spark, f"{output}/layers").select(_MEASURED_ROW)
+
+
+def update_map_in_place(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the downloads into a copy of the stored map, fill gaps once, and list its layers."""
+    output = scratch_folder(spark, "map")
+    tables, catalog = map_and_catalog(spark, data_dir)
+    copy_map(tables, output)
+    source = read_table(spark, data_dir, "source_elements")
+    jobs.update_map(map_documents(spark, data_dir), source, catalog, output)
+    return _written_rows(spark, f"{output}/layers").select(_MEASURED_ROW)
+
+
+def build_layers_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the layers of the worldwide source, each element in its own zone, and list them."""
+    output = scratch_folder(spark, "layers")
+    inputs = (read_table(spark, data_dir, name) for name in ("source_elements", "map_catalog"))
+    jobs.build_layers_by_zone(*inputs, output)
+    return _written_rows(spark, output).select(*_MEASURED_ROW, "srid")
 
 
 def refresh_changed_layers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +126,8 @@ def approx_feature_size_quantiles(spark: SparkSession, data_dir: str) -> DataFra
 
 def layer_window_query(spark: SparkSession, data_dir: str, window: Box = WINDOW) -> DataFrame:
     """The layer rows whose bounding box meets a map window."""
-    boxes = computed_once(layer_reports.layer_boxes(_built(spark, data_dir)))
+    near = layers.build_layers_near(*map_and_catalog(spark, data_dir), window)
+    boxes = computed_once(layer_reports.layer_boxes(near))
     return layer_reports.in_window(boxes, window)
 
 

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landloom.model import DEFAULT_ZONE
 from landloom.operators import listings
+from landloom.operators.maps import layers
 from landloom.operators.maps.transport import stops
 from landloom.plans.crawl import convert_listing_files
-from landloom.plans.prices import train_price_model
-from landloom.queries.inputs import listing_files, map_and_catalog
+from landloom.plans.prices import crawl_to_prices, train_price_model
+from landloom.queries.inputs import crawl_tables, listing_files, map_and_catalog
 from landloom.runtime import scratch_folder
 from landloom.sources.archive import listing_records
 
@@ -27,17 +27,42 @@ def listing_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_nearest_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's nearest public transport stop, as the crow flies."""
-    all_stops = stops(*map_and_catalog(spark, data_dir))
-    return listings.nearest_stops(listing_facts(spark, data_dir), all_stops, DEFAULT_ZONE)
+    tables, catalog = map_and_catalog(spark, data_dir)
+    facts = listing_facts(spark, data_dir)
+    return listings.nearest_stops(facts, stops(tables, catalog), tables.zone())
 
 
 def listing_surroundings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mapped places of each kind within walking distance of each listing."""
-    places = listings.mapped_places(*map_and_catalog(spark, data_dir))
-    return listings.surroundings(listing_facts(spark, data_dir), places, DEFAULT_ZONE)
+    tables, catalog = map_and_catalog(spark, data_dir)
+    places = listings.mapped_places(tables, catalog)
+    return listings.surroundings(listing_facts(spark, data_dir), places, tables.zone())
+
+
+def listing_shape_distances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each listing is from the nearest road, wood and every other kind of shape."""
+    tables, catalog = map_and_catalog(spark, data_dir)
+    built = layers.build_layers(tables, catalog)
+    return listings.shape_distances(listing_facts(spark, data_dir), built, tables.zone())
+
+
+def district_price_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Asking prices per square metre within each boundary of the map, by month and overall."""
+    tables, catalog = map_and_catalog(spark, data_dir)
+    boundaries = catalog.where(catalog["featureclass"] == listings.DISTRICT_KEY)
+    districts = layers.element_polygons(layers.trace_features(tables, boundaries))
+    facts = listing_facts(spark, data_dir)
+    return listings.district_rates(facts, districts, tables.tags, tables.zone())
 
 
 def listing_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's price as estimated from its size and its distance to public transport."""
     inputs = [listing_files(spark, data_dir), *map_and_catalog(spark, data_dir)]
     return train_price_model(*inputs, scratch_folder(spark, "price-model")).read("estimates")
+
+
+def crawl_to_price_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the crawl beside the earlier listings, and list all with facts and estimates."""
+    crawl = [*crawl_tables(spark, data_dir), listing_files(spark, data_dir)]
+    output = scratch_folder(spark, "prices")
+    return crawl_to_prices(*crawl, *map_and_catalog(spark, data_dir), output).read("listings")

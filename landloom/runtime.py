@@ -21,7 +21,7 @@ from landloom.sources.paths import SharedPath
 MAX_BROADCAST_ROWS = 2_000_000
 
 # More keys than that are broadcast as a Bloom filter of at most this many 64-bit words.
-BLOOM_WORDS = 4_000_037
+BLOOM_WORDS = 2_000_003
 
 # Spark's default for spark.sql.files.openCostInBytes, under which it splits no file.
 _SMALLEST_SPLIT_BYTES = 4 << 20
@@ -191,9 +191,8 @@ def _key_filter(wanted: DataFrame, n_wanted: int, on: str) -> tuple[DataFrame, C
         return functools.reduce(lambda left, right: left.bitwiseOR(right), ones)
 
     key = F.col("wanted_hash")
-    words = hashes.groupBy(word(key).alias("wanted_word")).agg(
-        F.bit_or(bits(key)).alias("wanted_bits")
-    )
+    by_word = hashes.withColumn("wanted_word", word(key)).groupBy("wanted_word")
+    words = by_word.agg(F.bit_or(bits(key)).alias("wanted_bits"))
     return F.broadcast(words), lambda own: (word(own) == F.col("wanted_word")) & (
         bits(own).bitwiseAND(F.bitwise_not("wanted_bits")) == 0
     )

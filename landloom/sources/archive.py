@@ -2,27 +2,31 @@
 
 Single-machine crawlers leave *listing files*: one indented JSON file per listing, named
 ``<site>_<page id>.json``. The jobs here keep an *archive folder* instead, where each run adds a
-release with JSON Lines in folders by site and a Parquet index of what they hold.
+release with JSON Lines in folders by site and a Parquet index of what they hold. Listing files can
+be taken into such a folder as they are. The readers accept either form, or several places at once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landloom.functions.times import format_day_first, parse_day_first
 from landloom.functions.urls import archive_file_name
+from landloom.model import union_all
 from landloom.runtime import computed_once, spread
 from landloom.sources.files import read_files
-from landloom.sources.releases import Layout, Release, list_releases, publish, read_appended
-from landloom.sources.schemas import LISTING_RECORD
+from landloom.sources.paths import SharedPath
+from landloom.sources.releases import Index, Layout, Release, list_releases, publish, read_appended
+from landloom.sources.schemas import INPUT_TABLES, LISTING_RECORD
 from landloom.sources.tables import is_table, read_parquet
 
 _RECORDS = Layout("json", folders_by="site")
 _RECORD_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in LISTING_RECORD.items())
-_INDEX_SCHEMA = "site string, page_id string, fetch_id bigint, url string, seed_url string"
+_INDEX = Index("index", "site string, page_id string, fetch_id bigint, url string, seed_url string")
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -32,13 +36,42 @@ _STRICT_JSON = {
 }
 
 
-def read_listing_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read ``file_name, body`` from a folder of listing files, or from a Parquet table of them."""
+def read_listing_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """``file_name, body, origin`` from listing files, tables of them, and archive folders.
+
+    The origin is ``new`` for the records that jobs here saved, else ``earlier``. A listing that
+    several of the places hold is taken from the first.
+    """
+    first, *others = (part for path in _several(paths) for part in _files_at(spark, path))
+    for other in others:
+        first = first.unionByName(other.join(first.select("file_name"), "file_name", "left_anti"))
+    return first
+
+
+def _several(paths: str | Sequence[str]) -> Sequence[str]:
+    return [paths] if isinstance(paths, str) else paths
+
+
+def _loose_files(spark: SparkSession, path: str) -> DataFrame | None:
+    """The listing files at ``path`` that are not part of a release; ``None`` if there are none."""
     if is_table(path):
         return read_parquet(spark, path, "listing_files")
-    return read_files(spark, path, "*.json").selectExpr(
-        "substring_index(path, '/', -1) AS file_name", "CAST(content AS string) AS body"
-    )
+    if list_releases(spark, path) and not SharedPath(spark, path).has_match("*.json"):
+        return None
+    files = read_files(spark, path, "*.json").where("path NOT LIKE '%/listings.json/%'")
+    return files.selectExpr("substring_index(path, '/', -1) AS file_name", "string(content) body")
+
+
+def _files_at(spark: SparkSession, path: str) -> Iterator[DataFrame]:
+    earlier = F.lit("earlier")
+    if loose := _loose_files(spark, path):
+        yield loose.withColumn("origin", earlier)
+    if not is_table(path) and list_releases(spark, path):
+        taken_in = read_appended(spark, path, "files", INPUT_TABLES["listing_files"])
+        saved = read_archive(spark, path).select(
+            archive_file_name("site", "page_id"), F.to_json(F.struct(*LISTING_RECORD)), F.lit("new")
+        )
+        yield taken_in.withColumn("origin", earlier).union(saved)
 
 
 def _parse_wrapped(text: Column, fields: str) -> Column:
@@ -55,15 +88,18 @@ def split_file_names(files: DataFrame) -> DataFrame:
 def listing_records(files: DataFrame) -> DataFrame:
     """One typed row for each file that holds one whole JSON object; the others are corrupt."""
     # Spark stops reading at the end of the first value. Inside a wrapper, anything that follows
-    # the record has to be read too, and shows.
-    wrapped = F.concat(F.lit('{"records": ['), "body", F.lit('], "complete": true}'))
+    # the record has to be read too, and shows. So does a body that closes the list early.
+    last = uuid.uuid4().hex
+    ending = f', {{"url": "{last}"}}], "complete": true}}'
+    wrapped = F.concat(F.lit('{"records": ['), "body", F.lit(ending))
     typed = _parse_wrapped(wrapped, _RECORD_SCHEMA)
     # Spark reports a mistyped field like broken JSON. Reading those few again tells them apart.
     untyped = _parse_wrapped(F.col("typed.unreadable"), "html string")
     parsed = spread(files).select("file_name", typed.alias("typed")).withColumn("untyped", untyped)
     return (
         split_file_names(computed_once(parsed))
-        .where("typed.complete AND size(typed.records) = 1 AND untyped.unreadable IS NULL")
+        .where("typed.complete AND size(typed.records) = 2 AND untyped.unreadable IS NULL")
+        .where(F.get("typed.records", 1)["url"] == last)
         .withColumn("record", F.get("typed.records", 0))
         .where("record IS NOT NULL")
         .withColumn("saved_at", parse_day_first("record.timestamp"))
@@ -100,7 +136,15 @@ def append_listings(
         "listings": records.select("site", *LISTING_RECORD),
         "index": saved.select("site", "page_id", "fetch_id", "url", "seed_url"),
     }
-    return publish(archive, {**tables, **(reports or {})}, {"listings": _RECORDS}, label)
+    tables.update(reports or {})
+    return publish(archive, tables, {"listings": _RECORDS}, label, _INDEX.gathered)
+
+
+def append_files(archive: str, files: DataFrame) -> Release:
+    """Add listing files to an archive folder as they are, even corrupt ones."""
+    index = split_file_names(files).select("site", "page_id")
+    tables = {"files": files.select("file_name", "body"), "index": index}
+    return publish(archive, tables, derived=_INDEX.gathered)
 
 
 def read_archive(spark: SparkSession, archive: str) -> DataFrame:
@@ -110,22 +154,25 @@ def read_archive(spark: SparkSession, archive: str) -> DataFrame:
 
 def read_index(spark: SparkSession, archive: str) -> DataFrame:
     """Which fetch and link each listing of an archive folder came from."""
-    return read_appended(spark, archive, "index", _INDEX_SCHEMA)
+    return _INDEX.read(spark, archive)
+
+
+def indexed_names(spark: SparkSession, archive: str) -> DataFrame:
+    """The ``file_name`` of each listing that an archive folder holds, which it does only once."""
+    file_name = archive_file_name("site", "page_id").alias("file_name")
+    return read_index(spark, archive).select(file_name)
 
 
 def archived_names(
     spark: SparkSession, archive: str, listing_files: DataFrame | None = None
 ) -> DataFrame:
     """The distinct ``file_name`` of each listing in an archive folder or among listing files."""
-    file_name = archive_file_name("site", "page_id").alias("file_name")
-    names = read_index(spark, archive).select(file_name)
-    if listing_files is not None:
-        names = names.union(listing_files.select("file_name"))
-    return names.distinct()
+    names = indexed_names(spark, archive)
+    return names.union(listing_files.select("file_name")).distinct() if listing_files else names
 
 
-def read_archived_names(spark: SparkSession, path: str) -> DataFrame:
-    """The ``file_name`` of each listing at ``path``, whichever form of archive that is."""
-    if list_releases(spark, path):
-        return archived_names(spark, path)
-    return read_listing_files(spark, path).select("file_name").distinct()
+def read_archived_names(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """The distinct ``file_name`` of the listings at some places, without reading any of them."""
+    names = [indexed_names(spark, path) for path in _several(paths) if not is_table(path)]
+    loose = filter(None, (_loose_files(spark, path) for path in _several(paths)))
+    return union_all([*names, *(files.select("file_name") for files in loose)]).distinct()

@@ -1,31 +1,53 @@
-"""Folders of raw files, read whole as ``path, modificationTime, content``."""
+"""Folders of raw files, read whole as ``path, modificationTime, content``.
+
+A scan skips files of zero bytes, which here are failed downloads that have to be reported. Their
+names are recovered from the listing that Spark has made anyway.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 _SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
+# Left alone, a stream ignores files that were modified over a week before the newest it has seen.
+_ANY_AGE = "3650000d"
+
 
 def _options(pattern: str) -> dict[str, str]:
     return {"pathGlobFilter": pattern, "recursiveFileLookup": "true"}
 
 
-def read_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """The files below ``folder`` whose names match ``pattern``.
+def _path_of(uri: str) -> Column:
+    return F.expr(f"url_decode(replace(replace({uri}, ':///', ':/'), '+', '%2B')) AS path")
 
-    A scan skips files of zero bytes, which here are failed downloads that have to be reported.
-    They are recovered from the scan's own listing, without a modification time.
-    """
+
+def read_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """The files below ``folder`` whose names match ``pattern``; empty ones have no time."""
     files = spark.read.load(folder, "binaryFile", _SCHEMA, **_options(pattern)).drop("length")
-    listed = spark.createDataFrame(zip(files.inputFiles()), "uri string").selectExpr(
-        "url_decode(replace(replace(uri, ':///', ':/'), '+', '%2B')) AS path"
-    )
-    empty = listed.join(files, "path", "left_anti").selectExpr("path", "X'' AS content")
-    return files.unionByName(empty, allowMissingColumns=True)
+    # The names stay in the JVM, whose file index holds them already.
+    names = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
+    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    listed = DataFrame(spark._jsparkSession.createDataset(names, as_text).toDF(), spark)
+    empty = listed.select(_path_of("value")).join(files, "path", "left_anti")
+    return files.unionByName(empty.selectExpr("path", "X'' AS content"), allowMissingColumns=True)
+
+
+def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader of arriving files that takes each of them, however old it is."""
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
 
 
 def stream_files(spark: SparkSession, folder: str, pattern: str, files_per_batch: int) -> DataFrame:
     """The non-empty files that arrive below ``folder``. Each must be moved there when complete."""
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, **_options(pattern))
-    return reader.load(folder, "binaryFile", _SCHEMA)
+    reader = file_stream(spark, files_per_batch)
+    return reader.load(folder, "binaryFile", _SCHEMA, **_options(pattern))
+
+
+def files_of_batch(spark: SparkSession, checkpoint: str, batch_id: int) -> DataFrame:
+    """The ``path`` of each file, even an empty one, in a batch of a stateless one-source stream."""
+    log = f"{checkpoint}/sources/0/{{{batch_id},{batch_id}.compact}}"
+    entries = spark.read.json(log, "path string, batchId bigint")
+    return entries.where(F.col("batchId") == batch_id).select(_path_of("path"))

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landloom.functions.geometry import z_order
-from landloom.functions.utm import zone_srid
 from landloom.model import Layers
 from landloom.sources.releases import Layout, Release, latest_release, publish
 from landloom.sources.schemas import LAYER_TABLES, MEASURE
@@ -21,34 +20,43 @@ def _with_measures_as(rows: DataFrame, data_type: str) -> DataFrame:
     return rows.withColumns({name: F.expr(f"try_cast({name} AS {data_type})") for name in measures})
 
 
-def arranged(layers: Layers) -> Layers:
+def arranged(layers: Layers, folders_by: str = "tag_key") -> Layers:
     """Bring the rows into the order in which they are best stored.
 
-    Common keys are split over many files and rare ones gathered into few. Within a file, rows
+    Large folders are split over many files and small ones gathered into few. Within a file, rows
     follow a Z-order curve, so that the statistics of their boxes serve as a spatial index.
     """
     return Layers._make(
         rows.withColumn("z", z_order("min_x", "min_y"))
-        .hint("rebalance", "tag_key")
-        .sortWithinPartitions("tag_key", "z")
+        .hint("rebalance", folders_by)
+        .sortWithinPartitions(folders_by, "z")
         .drop("z")
         for rows in layers
     )
 
 
 def write_layers(
-    folder: str, layers: Layers, zone: int, reports: Mapping[str, DataFrame] | None = None
+    folder: str,
+    layers: Layers,
+    reports: Mapping[str, DataFrame] | None = None,
+    folders_by: str = "tag_key",
 ) -> Release:
-    """Publish the three layers, replacing those in ``folder``."""
-    stored = {
-        name: _with_measures_as(rows, MEASURE).withColumn("srid", F.lit(zone_srid(zone)))
-        for name, rows in layers._asdict().items()
-    }
-    return publish(folder, {**stored, **(reports or {})}, dict.fromkeys(stored, _BY_KEY))
+    """Publish three layers that have their ``srid``, replacing those in ``folder``.
+
+    ``far_points`` lists the points so far outside their zone that only ``geometry`` can hold them.
+    """
+    stored = {name: _with_measures_as(rows, MEASURE) for name, rows in layers._asdict().items()}
+    layouts = dict.fromkeys(stored, Layout(folders_by=folders_by))
+
+    def far_points(release: Release) -> dict[str, DataFrame]:
+        is_far = "geometry IS NOT NULL AND (point_x IS NULL OR point_y IS NULL)"
+        return {"far_points": release.read("points", layout=_BY_KEY).where(is_far)}
+
+    return publish(folder, {**stored, **(reports or {})}, layouts, derived=far_points)
 
 
-def read_layers(spark: SparkSession, folder: str) -> Layers:
-    """The layers that are in force in ``folder``, with the columns they were built with."""
+def read_layers(spark: SparkSession, folder: str, srid: int | None = None) -> Layers:
+    """The layers in force in ``folder``. Given an ``srid``, rows in any other are an error."""
     release = latest_release(spark, folder)
     stored = (release.read(name, schema, _BY_KEY) for name, schema in LAYER_TABLES.items())
-    return Layers(*(_with_measures_as(rows, "double").drop("srid") for rows in stored))
+    return Layers(*(_with_measures_as(rows, "double") for rows in stored)).with_srid(srid)

@@ -3,12 +3,17 @@
 Documents are parsed with the standard library inside Arrow tasks. Spark's own XML support
 cannot tell a broken download from a good one: its file reader returns the rows before a cut, and
 ``from_xml`` accepts a second root and matches element names in any case.
+
+A document is read twice in chunks, first to see that it is well-formed and then for its elements,
+so that a task holds little more than the document itself.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator, Sequence
 from xml.etree import ElementTree
+from xml.etree.ElementTree import Element
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -17,12 +22,13 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from landloom.functions.text import to_number
 from landloom.model import KINDS
 from landloom.runtime import spread
-from landloom.sources.files import read_files, stream_files
+from landloom.sources.files import files_of_batch, read_files, stream_files
 from landloom.sources.schemas import MEMBERS
 from landloom.sources.tables import FILES_PER_BATCH, is_table, read_parquet, stream_parquet
 
 _XML_FILES = "*.{xml,osm}"
 _ROWS_PER_BATCH = 20_000
+_CHUNK_BYTES = 1 << 16
 
 
 def _text_records(*names: str) -> pa.DataType:
@@ -67,6 +73,13 @@ def stream_documents(
     return _as_documents(stream_files(spark, path, _XML_FILES, files_per_batch))
 
 
+def raw_files_of_batch(spark: SparkSession, checkpoint: str, batch_id: int) -> DataFrame:
+    """The ``file_id`` of every raw file in a batch of :func:`stream_documents`, even if empty."""
+    files = files_of_batch(spark, checkpoint, batch_id).where(r"path RLIKE r'\.(xml|osm)$'")
+    unread = files.selectExpr("path", "timestamp(NULL) AS modificationTime", "NULL AS content")
+    return _as_documents(unread).select("file_id")
+
+
 def _as_documents(files: DataFrame) -> DataFrame:
     return files.selectExpr(
         r"""coalesce(try_cast(regexp_extract(path, r'/(\d+)\.\w+$') AS bigint), xxhash64(path))
@@ -83,19 +96,16 @@ def parse_documents(documents: DataFrame, kinds: Sequence[str] = KINDS) -> DataF
     A document's own row has no ``osm_element`` and tells ``well_formed`` and ``n_bytes``; a
     malformed document has no other rows. ``seq`` counts a file's elements of one kind from 1.
     Ids, references and coordinates that are not numbers become null; lists are never null.
+    A namespace that an element shares with the root is ignored.
     """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = []
-        for batch in batches:
-            for document in batch.to_pylist():
-                rows.extend(_document_rows(kinds, **document))
-                if len(rows) >= _ROWS_PER_BATCH:
-                    yield _to_batch(rows)
-                    rows = []
-        yield _to_batch(rows)
-
-    sized = documents.selectExpr("file_id", "fetched_at", "xml", "octet_length(xml) AS n_bytes")
+        files = (fields for batch in batches for fields in zip(*batch.columns))
+        rows = (row for fields in files for row in _document_rows(kinds, *fields))
+        while some := list(itertools.islice(rows, _ROWS_PER_BATCH)):
+            yield pa.RecordBatch.from_struct_array(pa.array(some, pa.struct(_PARSED)))
+
+    sized = documents.selectExpr("xml", "file_id", "fetched_at", "octet_length(xml) AS n_bytes")
     return (
         spread(sized)
         .mapInArrow(parse, from_arrow_schema(_PARSED, prefer_timestamp_ntz=True))
@@ -109,31 +119,55 @@ def parse_documents(documents: DataFrame, kinds: Sequence[str] = KINDS) -> DataF
     )
 
 
-def _document_rows(kinds, file_id, fetched_at, xml, n_bytes) -> Iterator[tuple]:
+def _chunks(data: memoryview) -> Iterator[memoryview]:
+    return (data[start : start + _CHUNK_BYTES] for start in range(0, len(data), _CHUNK_BYTES))
+
+
+def _is_well_formed(data: memoryview, encoding: str | None) -> bool:
+    parser = ElementTree.XMLParser(target=object(), encoding=encoding)
     try:
-        root = ElementTree.fromstring(xml or "")
+        for chunk in _chunks(data):
+            parser.feed(chunk)
+        parser.close()
     except (ElementTree.ParseError, LookupError, ValueError):
-        root = None
-    yield file_id, fetched_at, root is not None, n_bytes, None, None, None, None, None, [], [], []
-    if root is None:
-        return
-    for kind in kinds:
-        for seq, element in enumerate(root.findall(kind), start=1):
-            yield (
-                file_id,
-                fetched_at,
-                True,
-                None,
-                kind,
-                seq,
-                element.get("id"),
-                element.get("lat"),
-                element.get("lon"),
-                [child.attrib for child in element.findall("tag")],
-                [child.attrib for child in element.findall("nd")] if kind == "way" else [],
-                [child.attrib for child in element.findall("member")] if kind == "relation" else [],
+        return False
+    return True
+
+
+def _top_elements(data: memoryview, encoding: str | None) -> Iterator[tuple[str, Element]]:
+    """The children of the root by name, each dropped from the tree once it has been handed out."""
+    builder = ElementTree.TreeBuilder()
+    holder = builder.start("document", {})
+    parser = ElementTree.XMLParser(target=builder, encoding=encoding)
+
+    def finished(n_open: int) -> Iterator[tuple[str, Element]]:
+        for root in holder:
+            namespace, done = root.tag[: root.tag.rfind("}") + 1], root[: len(root) - n_open]
+            del root[: len(done)]
+            yield from ((element.tag.removeprefix(namespace), element) for element in done)
+
+    for chunk in _chunks(data):
+        parser.feed(chunk)
+        yield from finished(n_open=1)
+    parser.close()
+    yield from finished(n_open=0)
+
+
+def _document_rows(kinds: Sequence[str], xml: pa.Scalar, *about: pa.Scalar) -> Iterator[tuple]:
+    file_id, fetched_at, n_bytes = (field.as_py() for field in about)
+    data = memoryview(xml.as_buffer() or b"")
+    # Text has been decoded already, whatever encoding it declares.
+    encoding = "utf-8" if xml.type in (pa.string(), pa.large_string()) else None
+    well_formed = _is_well_formed(data, encoding)
+    yield file_id, fetched_at, well_formed, n_bytes, None, None, None, None, None, [], [], []
+    counters = {kind: itertools.count(1) for kind in kinds}
+    for kind, element in _top_elements(data, encoding) if well_formed else ():
+        if kind in counters:
+            namespace = element.tag.removesuffix(kind)
+            wanted = {"tag": True, "nd": kind == "way", "member": kind == "relation"}
+            lists = (
+                [child.attrib for child in element.findall(namespace + name)] if applies else []
+                for name, applies in wanted.items()
             )
-
-
-def _to_batch(rows: list[tuple]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_PARSED)))
+            attributes = map(element.get, ("id", "lat", "lon"))
+            yield file_id, fetched_at, True, None, kind, next(counters[kind]), *attributes, *lists

@@ -28,6 +28,9 @@ class SharedPath:
         found = self._files.globStatus(self._new_path(self._path, pattern)) or []
         return sorted(status.getPath().toString() for status in found)
 
+    def has_match(self, pattern: str) -> bool:
+        return bool(self._files.globStatus(self._new_path(self._path, pattern)))
+
     def create_marker(self) -> None:
         """Create an empty file here; fails if there is one already."""
         self._files.create(self._path, False).close()

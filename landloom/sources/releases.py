@@ -27,6 +27,9 @@ _DIGITS = 8
 _ANY_RELEASE = "[0-9]" * _DIGITS + "*"
 _MARKER = "_COMPLETE"
 
+# Every 8th release also holds the index rows of the last 8, every 64th of the last 64, and so on.
+_GATHER_EVERY = 8
+
 # One scan may span the folders of several releases, and JSON strings may be of any length.
 _READ_OPTIONS = {"ignoreInvalidPartitionPaths": True, "maxStringLen": 2**31 - 1}
 
@@ -54,6 +57,11 @@ class Release:
     def label(self) -> str:
         return self.path.rpartition("/")[2][_DIGITS + 1 :]
 
+    def notes(self) -> dict[str, str]:
+        """What the job recorded about all tables of this release."""
+        paths = SharedPath(self.spark, self.path).glob("_*=*")
+        return dict(path.rpartition("/_")[2].split("=") for path in paths)
+
     def table_path(self, name: str, layout: Layout = PARQUET) -> str:
         return f"{self.path}/{name}.{layout.file_format}"
 
@@ -69,6 +77,7 @@ def publish(
     layouts: Mapping[str, Layout] | None = None,
     label: str = "",
     derived: Callable[[Release], Mapping[str, DataFrame]] | None = None,
+    notes: Mapping[str, object] | None = None,
 ) -> Release:
     """Write ``tables`` as the next release of ``folder``. One job at a time may write there.
 
@@ -91,8 +100,10 @@ def publish(
         concurrently(spark, *(functools.partial(write, *table) for table in named.items()))
 
     write_all(tables)
-    if derived:
-        write_all(derived(release))
+    if derived and (further := derived(release)):
+        write_all(further)
+    for name, value in (notes or {}).items():
+        SharedPath(spark, f"{path}/_{name}={value}").create_marker()
     SharedPath(spark, f"{path}/{_MARKER}").create_marker()
     return release
 
@@ -115,8 +126,52 @@ def read_appended(
     spark: SparkSession, folder: str, name: str, schema: str, layout: Layout = PARQUET
 ) -> DataFrame:
     """The rows that all releases of ``folder`` have added to the table ``name``."""
-    paths = [release.table_path(name, layout) for release in list_releases(spark, folder)]
-    return _read(spark, paths, schema, layout)
+    written = set(SharedPath(spark, folder).glob(f"{_ANY_RELEASE}/{name}.{layout.file_format}"))
+    paths = (release.table_path(name, layout) for release in list_releases(spark, folder))
+    return _read(spark, [path for path in paths if path in written], schema, layout)
+
+
+@dataclass(frozen=True)
+class Index:
+    """A narrow table that every release adds to and that is read often.
+
+    Some releases also hold the rows of those before them, so that n releases are read from about
+    log n folders. ``thin`` may drop rows that later ones supersede.
+    """
+
+    name: str
+    schema: str
+    thin: Callable[[DataFrame], DataFrame] = lambda rows: rows
+
+    def read(self, spark: SparkSession, folder: str) -> DataFrame:
+        return self._rows(spark, self._paths(list_releases(spark, folder), 0))
+
+    def gathered(self, release: Release) -> dict[str, DataFrame]:
+        """What a release that is being published has to hold besides its own rows."""
+        earlier = list_releases(release.spark, release.path.rpartition("/")[0])
+        if (span := _span(len(earlier) + 1)) == 1:
+            return {}
+        paths = [release.table_path(self.name), *self._paths(earlier, len(earlier) + 1 - span)]
+        return {f"{self.name}_of_{span}": self._rows(release.spark, paths).hint("rebalance")}
+
+    def _paths(self, releases: list[Release], n_skipped: int) -> list[str]:
+        paths, n_left = [], len(releases)
+        while n_left > n_skipped:
+            release, span = releases[n_left - 1], _span(n_left)
+            path = release.table_path(f"{self.name}_of_{span}")
+            if span == 1 or not SharedPath(release.spark, path).exists():
+                path, span = release.table_path(self.name), 1
+            paths.append(path)
+            n_left -= span
+        return paths
+
+    def _rows(self, spark: SparkSession, paths: list[str]) -> DataFrame:
+        return self.thin(_read(spark, paths, self.schema, PARQUET))
+
+
+def _span(place: int) -> int:
+    """How many releases the one at this place, counted from 1, holds the index rows of."""
+    return 1 if place % _GATHER_EVERY else _GATHER_EVERY * _span(place // _GATHER_EVERY)
 
 
 def _read(spark: SparkSession, paths: list[str], schema: str | None, layout: Layout) -> DataFrame:

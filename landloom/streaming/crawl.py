@@ -7,20 +7,38 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from landloom.functions.text import trim_document
-from landloom.functions.times import as_instant
 from landloom.functions.urls import archive_file_name
-from landloom.operators.copies import drop_copies
 from landloom.operators.crawl import outcomes, reports
 from landloom.operators.crawl.links import find_links
-from landloom.operators.crawl.pages import framed_fetches
-from landloom.runtime import materialize
-from landloom.sources.archive import append_listings, archived_names
-from landloom.sources.releases import latest_release, publish
-from landloom.streaming.running import release_per_batch, start, state_on_disk
-
-FRAME_WAIT_MINUTES = 10
+from landloom.operators.crawl.pages import frame_pairs, framed_fetches
+from landloom.runtime import materialize, materialize_and_measure, prefilter
+from landloom.sources.archive import append_listings, archived_names, indexed_names
+from landloom.sources.releases import Index, list_releases, publish, read_appended
+from landloom.streaming.running import batch_label, release_per_batch, start, state_on_disk
 
 _PAIRS = "main_fetch_id bigint, frame_fetch_id bigint, url string, attempt int, html array<string>"
+_DOCUMENTS = "fetch_id bigint, html string"
+
+# The fetches that wait for partners, each with the label of the release that holds its document.
+_WAITING = Index(
+    "waiting",
+    "fetch_id bigint, url string, attempt int, frame_no int, fetched_at timestamp_ntz, held string",
+)
+
+
+def _latest_counts(changes: DataFrame) -> DataFrame:
+    """An hour's counts only grow, so its latest row is that with the most fetches."""
+    hours = changes.groupBy("host", "load_via", "hour_start")
+    latest = F.max_by(F.struct(*changes.columns), "n_fetches").alias("latest")
+    return hours.agg(latest).select("latest.*")
+
+
+_HEALTH = Index(
+    "health",
+    """host string, load_via string, hour_start timestamp_ntz, n_fetches bigint, n_errors bigint,
+    n_retries bigint, total_s double, max_s double""",
+    _latest_counts,
+)
 
 
 def archive_new_listings(
@@ -46,70 +64,65 @@ def archive_new_listings(
     )
     passing = outcomes.passing_tries(fetch_stream, materialize(awaited, "awaited"), min_bytes)
 
-    def archive(batch: DataFrame, label: str) -> None:
+    def archive(batch: DataFrame, batch_id: int) -> None:
         turn = "fetched_at, fetch_id, url, seed_url"
         first_copies = (
             batch.groupBy("site", "page_id", "file_name")
             .agg(F.expr(f"min_by(struct({turn}, host, html), struct({turn})) AS first"))
-            .join(archived_names(spark, output), "file_name", "left_anti")
-            .select("site", "page_id", "first.*")
+            .select("site", "page_id", "file_name", "first.*")
         )
-        new = materialize(first_copies, "new-listings")
-        append_listings(output, new, new, label=label)
+        arrived, n_arrived = materialize_and_measure(first_copies, "listings", "count(*)")
+        known = prefilter(indexed_names(spark, output), arrived, n_arrived, "file_name")
+        new = arrived.join(materialize(known, "known"), "file_name", "left_anti")
+        append_listings(output, new, new, label=batch_label(batch_id))
 
     return start(release_per_batch(passing, output, archive), output, interval)
 
 
 def pair_frames(
-    fetch_stream: DataFrame,
-    rules: DataFrame,
-    output: str,
-    lateness: str | None = None,
-    state_partitions: int | None = None,
-    interval: str | None = None,
+    fetch_stream: DataFrame, rules: DataFrame, output: str, interval: str | None = None
 ) -> StreamingQuery:
     """Pair main documents with the frames fetched up to ten minutes later in the same try.
 
-    Rows wait for partners indefinitely. A ``lateness`` such as ``7 days`` bounds the state
-    instead, at the price of ignoring rows that come later than that.
+    Rows wait for partners indefinitely, as ids and times in an index. A document is written once,
+    and read again only by a batch that brings a partner for it.
     """
-    wait = f"INTERVAL {FRAME_WAIT_MINUTES} MINUTES"
-    loaded = fetch_stream.where("html IS NOT NULL")
-    documents = framed_fetches(loaded, rules).withColumn("at", as_instant("fetched_at"))
-    if lateness:
-        documents = documents.withWatermark("at", lateness)
-
-    def side(frame_no: int, name: str, slots: str) -> DataFrame:
-        own = documents.where(f"frame_no = {frame_no}")
-        # The time slot is part of the join key, which spreads out an endlessly refetched URL.
-        return (
-            drop_copies(own.select("fetch_id", "url", "attempt", "at", "html"), "fetch_id", "at")
-            .withColumn("slot", F.expr(f"unix_seconds(at) DIV {FRAME_WAIT_MINUTES * 60}"))
-            .select(
-                "url",
-                "attempt",
-                F.expr(f"explode(array({slots})) AS slot"),
-                F.col("fetch_id").alias(f"{name}_fetch_id"),
-                F.col("at").alias(f"{name}_at"),
-                trim_document("html").alias(f"{name}_html"),
-            )
-        )
 
-    pairs = (
-        side(0, "main", "slot")
-        .join(side(1, "frame", "slot, slot - 1"), ["url", "attempt", "slot"])
-        .where(f"frame_at >= main_at AND frame_at <= main_at + {wait}")
-        .withColumn("html", F.array("main_html", "frame_html"))
-        .select("main_fetch_id", "frame_fetch_id", "url", "attempt", "html")
+    def pair(batch: DataFrame, batch_id: int) -> None:
+        spark, distinct = batch.sparkSession, batch.dropDuplicates(["fetch_id"])
+        arrived, n_arrived = materialize_and_measure(distinct, "arrived", "count(*)")
+        earlier = prefilter(_WAITING.read(spark, output), arrived, n_arrived, "url, attempt")
+        earlier = materialize(earlier, "earlier")
+        new = arrived.join(earlier.select("fetch_id"), "fetch_id", "left_anti")
+        fresh = new.selectExpr("* EXCEPT (html)", "string(NULL) AS held")
+        found = frame_pairs(fresh, fresh.unionByName(earlier)).union(frame_pairs(earlier, fresh))
+        holders = "collect_set(coalesce(main.held, frame.held))"
+        found, labels = materialize_and_measure(found, "pairs", holders)
+
+        holding = (release for release in list_releases(spark, output) if release.label in labels)
+        paths = [release.table_path("documents") for release in holding]
+        documents = spark.read.schema(_DOCUMENTS).parquet(*paths).union(new["fetch_id", "html"])
+        pairs = found
+        for side in ("main", "frame"):
+            own = documents.toDF(f"{side}_fetch_id", f"{side}_html")
+            pairs = pairs.join(own, F.expr(f"{side}.fetch_id = {side}_fetch_id"))
+        html, label = F.array("main_html", "frame_html").alias("html"), batch_label(batch_id)
+        tables = {
+            "pairs": pairs.select("main_fetch_id", "frame_fetch_id", "url", "attempt", html),
+            "documents": new.select("fetch_id", "html"),
+            "waiting": fresh.withColumn("held", F.lit(label)),
+        }
+        publish(output, tables, label=label, derived=_WAITING.gathered)
+
+    loaded = framed_fetches(fetch_stream.where("html IS NOT NULL"), rules).select(
+        "fetch_id", "url", "attempt", "frame_no", "fetched_at", trim_document("html").alias("html")
     )
-    writer = pairs.writeStream.format("parquet").option("path", f"{output}/pairs")
-    with state_on_disk(fetch_stream.sparkSession, state_partitions):
-        return start(writer, output, interval)
+    return start(release_per_batch(loaded, output, pair), output, interval)
 
 
 def read_frame_pairs(spark: SparkSession, output: str) -> DataFrame:
     """The pairs that :func:`pair_frames` has found so far."""
-    return spark.read.schema(_PAIRS).parquet(f"{output}/pairs")
+    return read_appended(spark, output, "pairs", _PAIRS)
 
 
 def watch_fetch_health(
@@ -118,16 +131,19 @@ def watch_fetch_health(
     state_partitions: int | None = None,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Keep a table of fetches, errors and time spent per host, load method and hour."""
-    writer = release_per_batch(
-        reports.fetch_health(fetch_stream),
-        output,
-        lambda counts, label: publish(output, {"health": counts}, label=label),
-    )
+    """Keep a table of fetches, errors and time spent per host, load method and hour.
+
+    A batch writes only the hours that it changes.
+    """
+
+    def record(changed: DataFrame, batch_id: int) -> None:
+        publish(output, {"health": changed}, label=batch_label(batch_id), derived=_HEALTH.gathered)
+
+    writer = release_per_batch(reports.fetch_health(fetch_stream), output, record)
     with state_on_disk(fetch_stream.sparkSession, state_partitions):
-        return start(writer.outputMode("complete"), output, interval)
+        return start(writer.outputMode("update"), output, interval)
 
 
 def read_fetch_health(spark: SparkSession, output: str) -> DataFrame:
     """The counts that :func:`watch_fetch_health` has reached so far."""
-    return latest_release(spark, output).read("health")
+    return _HEALTH.read(spark, output)

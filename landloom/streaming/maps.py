@@ -20,10 +20,11 @@ from landloom.operators.maps.elements import to_base_tables
 from landloom.operators.maps.versions import VERSION, newer_than
 from landloom.plans.loading import take_in
 from landloom.runtime import materialize
+from landloom.sources.map_xml import raw_files_of_batch
 from landloom.sources.releases import latest_release, list_releases, publish
 from landloom.sources.schemas import VERSIONS
-from landloom.sources.tables import PATCH, map_releases, read_map
-from landloom.streaming.running import release_per_batch, start
+from landloom.sources.tables import ALONE, PATCH, map_releases, read_map
+from landloom.streaming.running import batch_label, checkpoint_of, release_per_batch, start
 
 COMPACT_AFTER = 8
 
@@ -43,7 +44,8 @@ class Ingested(NamedTuple):
 
 def read_ingested(spark: SparkSession, output: str) -> Ingested | None:
     """All that the stream into ``output`` has taken in; ``None`` before its first batch."""
-    parts = [release.read("versions", VERSIONS) for release in map_releases(spark, output)]
+    own = (release for release in map_releases(spark, output) if not release.label.endswith(ALONE))
+    parts = [release.read("versions", VERSIONS) for release in own]
     if not parts:
         return None
     return Ingested(read_map(spark, output), functools.reduce(_superseding, parts))
@@ -56,37 +58,44 @@ def _superseding(older: DataFrame, newer: DataFrame) -> DataFrame:
 class _Batch:
     """The ``patch`` that some arrived downloads make to what was ingested ``before``."""
 
-    def __init__(self, documents: DataFrame, output: str, zone: int) -> None:
-        self.spark, self.output = documents.sparkSession, output
-        self.before = read_ingested(self.spark, output)
-        latest, self.quarantine = take_in(documents)
+    def __init__(self, documents: DataFrame, batch_id: int, output: str, zone: int) -> None:
+        self.spark, self.output, self.zone = documents.sparkSession, output, zone
+        self.label, self.before = batch_label(batch_id), read_ingested(self.spark, output)
+        listed = raw_files_of_batch(self.spark, checkpoint_of(output), batch_id)
+        latest, self.quarantine = take_in(documents, listed=listed)
         if self.before:
             latest = newer_than(latest, self.before.versions)
         new = materialize(latest, "arrived")
         self.patch = Ingested(to_base_tables(new, zone), new.select(*ELEMENT, *VERSION))
 
-    def publish(self, label: str, compact_after: int, reports: Mapping[str, DataFrame]) -> None:
-        tables, versions = self.patch
+    def publish(self, compact_after: int, reports: Mapping[str, DataFrame]) -> None:
+        (tables, versions), label = self.patch, self.label
         if len(map_releases(self.spark, self.output)) > compact_after:
             tables = self.patch.over(self.before.tables)
             versions = _superseding(self.before.versions, versions)
         elif self.before:
             label += PATCH
         others = {"versions": versions, "quarantine": self.quarantine, **reports}
-        publish(self.output, {**tables.by_name(), **others}, label=label)
+        publish(self.output, {**tables.by_name(), **others}, label=label, notes={"zone": self.zone})
+
+
+def _zone_of(spark: SparkSession, output: str, zone: int | None) -> int:
+    ingested = read_ingested(spark, output)
+    return ingested.tables.zone(zone) if ingested else zone or DEFAULT_ZONE
 
 
 def ingest_map(
     document_stream: DataFrame,
     output: str,
-    zone: int = DEFAULT_ZONE,
+    zone: int | None = None,
     compact_after: int = COMPACT_AFTER,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Fold arriving downloads into base tables; a late file never overwrites a newer version."""
+    zone = _zone_of(document_stream.sparkSession, output, zone)
 
-    def ingest(arrived: DataFrame, label: str) -> None:
-        _Batch(arrived, output, zone).publish(label, compact_after, {})
+    def ingest(arrived: DataFrame, batch_id: int) -> None:
+        _Batch(arrived, batch_id, output, zone).publish(compact_after, {})
 
     return start(release_per_batch(document_stream, output, ingest), output, interval)
 
@@ -95,7 +104,7 @@ def track_gaps(
     document_stream: DataFrame,
     tables: MapTables,
     output: str,
-    zone: int = DEFAULT_ZONE,
+    zone: int | None = None,
     compact_after: int = COMPACT_AFTER,
     interval: str | None = None,
 ) -> StreamingQuery:
@@ -105,19 +114,20 @@ def track_gaps(
     stay as they are for the life of the output folder.
     """
     spark, initial = document_stream.sparkSession, f"{output}/initial"
+    zone = _zone_of(spark, output, tables.zone(zone))
     if not list_releases(spark, initial):
         publish(initial, {"gaps": gaps.missing_elements(tables).selectExpr("*", "false AS is_new")})
     old_gaps = read_gaps(spark, initial).select(*ELEMENT, "is_new")
 
-    def update(arrived: DataFrame, label: str) -> None:
-        batch = _Batch(arrived, output, zone)
+    def update(arrived: DataFrame, batch_id: int) -> None:
+        batch = _Batch(arrived, batch_id, output, zone)
         before = batch.before.over(tables) if batch.before else tables
         new_rows, replaced = batch.patch
         touched = materialize(gaps.touched_by(before, replaced, new_rows), "touched")
         rechecked = gaps.missing_elements(batch.patch.over(before), among=touched)
         marked = rechecked.join(old_gaps, ELEMENT, "left").fillna(True, ["is_new"])
         untouched = read_gaps(spark, output).join(touched, ELEMENT, "left_anti")
-        batch.publish(label, compact_after, {"gaps": marked.unionByName(untouched)})
+        batch.publish(compact_after, {"gaps": marked.unionByName(untouched)})
 
     return start(release_per_batch(document_stream, output, update), output, interval)
 

@@ -19,29 +19,37 @@ _ROCKS_DB = {
 }
 
 
+def checkpoint_of(output: str) -> str:
+    return f"{output}/_checkpoint"
+
+
+def batch_label(batch_id: int) -> str:
+    """What the label of a batch's release must be, up to any dot."""
+    return f"batch{batch_id}"
+
+
 def start(writer: DataStreamWriter, output: str, interval: str | None) -> StreamingQuery:
     """Start a stream with its checkpoint in ``output``."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{output}/_checkpoint").trigger(**trigger).start()
+    return writer.option("checkpointLocation", checkpoint_of(output)).trigger(**trigger).start()
 
 
 def release_per_batch(
-    rows: DataFrame, output: str, publish_batch: Callable[[DataFrame, str], object]
+    rows: DataFrame, output: str, publish_batch: Callable[[DataFrame, int], object]
 ) -> DataStreamWriter:
-    """Have ``publish_batch`` turn each batch into one release of ``output``, under a given label.
+    """Have ``publish_batch`` turn each batch into one release of ``output``, labelled by its id.
 
     Spark repeats the last batch after a stop. If its release is complete already, it is skipped.
     """
+    done = {release.label.partition(".")[0] for release in list_releases(rows.sparkSession, output)}
 
     @tidying_up()
     def handle(batch: DataFrame, batch_id: int) -> None:
-        label = f"batch{batch_id}"
-        done = list_releases(batch.sparkSession, output)
-        if any(release.label.partition(".")[0] == label for release in done):
+        if batch_label(batch_id) in done:
             # Stateful operators commit their state only when the batch is read to its end.
             batch.write.format("noop").mode("append").save()
         else:
-            publish_batch(batch, label)
+            publish_batch(batch, batch_id)
 
     return rows.writeStream.foreachBatch(handle)
 

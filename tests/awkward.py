@@ -113,9 +113,9 @@ MAP_FILES = [
 
 SKELETON = '<html xmlns="http://www.w3.org/1999/xhtml"><head></head><body></body></html>'
 RULES = [
-    ("c.example", "c_site", r"-\d{8,10}", "plain", "#unused"),
-    ("www.d.example:8443", "c_site", r"^(?!.*business).*-\d{8,10}", "rendered", "#frame"),
-    ("e.example", "007", r"expose/[0-9a-f]{4}", "rendered", None),
+    ("c.example", "c_site", r"-[0-9]{8,10}", "plain", "#unused"),
+    ("www.d.example:8443", "c_site", r"^(?!.*agency).*-[0-9]{8,10}", "rendered", "#frame"),
+    ("e.example", "007", r"detail/[0-9a-f]{4}", "rendered", None),
 ]
 TEMPLATES = [
     (
@@ -237,7 +237,7 @@ def fetch_log():
         ("https://c.example/c-10000003", "plain", 1, 0, big),
         ("https://c.example/c-10000003", "plain", 4, 0, "<p>short</p>"),
         ("https://c.example/d-10000004", "plain", 1, 0, f" {SKELETON}{SKELETON}\n"),
-        (f"{d_site}/$1/$1?seite=1", "plain", 1, 0, anchors("/business/y-22222222")),
+        (f"{d_site}/$1/$1?seite=1", "plain", 1, 0, anchors("/agency/y-22222222")),
         (
             f"{d_site}/$1/$1?seite=1",
             "rendered",
@@ -251,9 +251,9 @@ def fetch_log():
         *[(f"{d_site}/x-11111111/y-22222222", "rendered", 2, 0, html) for html in ("<p>", big)],
         *[(f"{d_site}/x-11111111/y-22222222", "rendered", n, 1, f" f{n} ") for n in (1, 2, 2, 3)],
         (f"{d_site}/x-11111111/y-22222222", "rendered", 2, 1, None),
-        ("https://e.example/?page=&seite=12345678901", "plain", 1, 0, anchors("/expose/00ab")),
-        ("https://e.example/expose/00ab", "rendered", 1, 0, big),
-        ("https://e.example/expose/00ab", "rendered", 1, 1, "<p>not kept</p>"),
+        ("https://e.example/?page=&seite=12345678901", "plain", 1, 0, anchors("/detail/00ab")),
+        ("https://e.example/detail/00ab", "rendered", 1, 0, big),
+        ("https://e.example/detail/00ab", "rendered", 1, 1, "<p>not kept</p>"),
         ("nowhere", "plain", 1, 0, anchors("/a-10000001")),
     ]
     for body in (
@@ -281,6 +281,7 @@ def listing_files():
     ]
     bodies += [record([table(header, "2,5|on request| 80\xa0|95|1e1")], "30.02.2024 10:00:00")]
     bodies += [record("no list"), record({"a": [1]}), r'{"html": ["\u00"]}', '{"url": "\n"}']
+    bodies += ['{"url": "u"}], "x": [1', '{"url": "u"}, {}], "x": [1']
     for n in range(12):
         lat, lon = to_degrees(EAST + 70 * n, NORTH + 9 * n**3, 33, True)
         cells = f"{1 + n % 3}|{n * 900 + n % 4 * 77}|{40 + n * n}|{lat:.7f}|{lon:.7f}"

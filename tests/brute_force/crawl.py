@@ -11,7 +11,7 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import numpy as np
 
-from tests.brute_force import layers, mercator, pages
+from tests.brute_force import layers, mercator, pages, plane
 from tests.brute_force.common import grouped, rows
 
 Link = namedtuple("Link", "seed href found_via rule url page_id")
@@ -322,9 +322,9 @@ def read_listing_archive(folder):
 
 
 @functools.cache
-def listing_facts(folder):
+def listing_facts(folder, files=_files):
     facts = []
-    for names, record in _files(folder):
+    for names, record in files(folder):
         if record is not None:
             cells, *_ = pages.parsed((record.get("html") or [""])[0]).records + [{}]
             texts = (
@@ -335,18 +335,18 @@ def listing_facts(folder):
     return facts
 
 
-def _distances(folder, key):
+def _distances(folder, key, files=_files):
     """Each placed listing with the ids of all places of one key, and its distance to each."""
     world = layers.built(folder)
     ids = sorted(set(world.ids("node", key)) & world.tables.nodes.keys())
     places = np.array([world.tables.nodes[node] for node in ids]).reshape(-1, 2)
-    for name, *_, lat, lon in listing_facts(folder):
+    for name, *_, lat, lon in listing_facts(folder, files):
         if mercator.is_covered(lat, lon):
             yield name, ids, np.hypot(*(places - mercator.to_metres(lat, lon)).T)
 
 
-def listing_nearest_stop(folder):
-    for name, ids, metres in _distances(folder, "public_transport"):
+def listing_nearest_stop(folder, files=_files):
+    for name, ids, metres in _distances(folder, "public_transport", files):
         yield (name, ids[metres.argmin()], float(metres.min())) if ids else (name, None, None)
 
 
@@ -357,7 +357,7 @@ def listing_surroundings(folder):
                 yield name, key, n_places, float(metres.min())
 
 
-def listing_price_model(folder):
+def _fitted(folder):
     metres = {name: distance for name, _, distance in listing_nearest_stop(folder)}
     usable = []
     for name, _, _, saved_at, price, area, rooms, *_ in listing_facts(folder):
@@ -369,4 +369,71 @@ def listing_price_model(folder):
             )
     train = [(terms, math.log(price)) for _, split, price, terms in usable if split == "train"]
     weights, _, rank, _ = np.linalg.lstsq(*zip(*train)) if train else (None, None, 0, None)
-    return [(*row[:3], math.exp(weights @ row[3]) if rank == 4 else None) for row in usable]
+    return usable, lambda terms: math.exp(weights @ terms) if rank == 4 else None
+
+
+def listing_price_model(folder):
+    usable, estimate = _fitted(folder)
+    return [(*row[:3], estimate(row[3])) for row in usable]
+
+
+def _new_files(folder):
+    for site, page_id, _, html, _, timestamp, _ in crawl_listing_archive(folder):
+        yield (f"{site}_{page_id}.json", site, page_id), {"html": html, "timestamp": timestamp}
+
+
+def estimates_of_all_listings(folder):
+    _, estimate = _fitted(folder)
+    for origin, files in {"earlier": _files, "new": _new_files}.items():
+        stops = {name: rest for name, *rest in listing_nearest_stop(folder, files)}
+        for facts in listing_facts(folder, files):
+            (stop, metres), (area, rooms) = stops.get(facts[0], (None, None)), facts[5:7]
+            is_known = (area or 0) > 0 and None not in (rooms, metres)
+            price = estimate([1, math.log(area), rooms, math.log1p(metres)]) if is_known else None
+            yield *facts[:3], origin, *facts[3:], stop, metres, price
+
+
+def _placed(folder):
+    covered = (facts for facts in listing_facts(folder) if mercator.is_covered(*facts[-2:]))
+    return {facts: mercator.to_metres(*facts[-2:]) for facts in covered}
+
+
+def _is_in(shape, spot):
+    is_near = shape.holds and shape.vertices and min(shape.vertices) <= spot <= max(shape.vertices)
+    return bool(is_near and shape.holds(*plane.exact((spot,))))
+
+
+def shape_distances(folder):
+    """For each listing and feature key, the distance to every element with such a shape."""
+    placed, found = _placed(folder), []
+    spots = np.array([complex(*spot) for spot in placed.values()]).reshape(-1, 1)
+    for (*element, key, _), shape in layers.built(folder).layer_rows():
+        if shape.sides:
+            a, b = np.array([[complex(*end) for end in side] for side in shape.sides]).T
+            along = ((spots - a) / np.where(a == b, 1, b - a)).real.clip(0, 1)
+            metres = abs(spots - a - along * (b - a)).min(axis=1).tolist()
+            for (facts, spot), own in zip(placed.items(), metres):
+                found.append(((facts[0], key), (0.0 if _is_in(shape, spot) else own, *element)))
+    return grouped(found)
+
+
+def district_price_report(folder):
+    world = layers.built(folder)
+    priced = {f: spot for f, spot in _placed(folder).items() if min(f[4] or 0, f[5] or 0) > 0}
+    inside = {
+        (feature[:2], facts)
+        for feature, shape in world.layer_rows("polygons")
+        for facts, spot in priced.items()
+        if feature[2] == "boundary" and _is_in(shape, spot)
+    }
+    rates = grouped(
+        ((*district, period), price / area)
+        for district, (_, _, _, saved_at, price, area, *_) in inside
+        for period in {"all", f"{saved_at:%Y-%m}" if saved_at else "all"}
+    )
+    for (kind, own, period), values in rates.items():
+        names = {tag[3] for tag in world.tables.tags if tag[:3] == (own, kind, "name")} - {None}
+        before = period != "all" and rates.get((kind, own, str(np.datetime64(period) - 1)))
+        ratio = float(np.median(values) / np.median(before)) if before else None
+        quartiles = np.quantile(values, [0.25, 0.5, 0.75]).tolist()
+        yield kind, own, min(names, default=None), period, len(values), *quartiles, ratio

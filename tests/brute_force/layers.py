@@ -5,13 +5,13 @@ import math
 from collections import Counter, namedtuple
 from itertools import pairwise
 
-from tests.brute_force import loading, plane
+from tests.brute_force import loading, mercator, plane
 from tests.brute_force.common import grouped, rows
 
 Shape = namedtuple(
     "Shape",
-    "layer role vertices n_parts geo_len geo_area built_from holds pos node_id",
-    defaults=[None] * 7,
+    "layer role vertices n_parts geo_len geo_area built_from holds pos node_id sides",
+    defaults=[None] * 8,
 )
 
 
@@ -20,7 +20,7 @@ def _polygon_shape(built_from, role, polygons):
     holds = functools.partial(plane.covers, polygons)
     return Shape(
         "polygons", role, vertices, len(polygons), *plane.measures(polygons), built_from, holds
-    )
+    )._replace(sides=[side for rings in polygons for ring in rings for side in pairwise(ring)])
 
 
 def _difference_shape(outer, inner):
@@ -32,12 +32,15 @@ def _difference_shape(outer, inner):
         return inside or any(plane.on_segment(p, *piece) for piece in boundary)
 
     sizes = plane.boundary_measures(boundary)
-    return Shape("polygons", "outer-inner", vertices, None, *sizes, "difference", holds)
+    return Shape("polygons", "outer-inner", vertices, None, *sizes, "difference", holds)._replace(
+        sides=boundary
+    )
 
 
 def _line_shape(role, lines):
     vertices = [point for line in lines for point in line]
-    return Shape("lines", role, vertices, len(plane.merged(lines)), sum(map(plane.length, lines)))
+    sizes = len(plane.merged(lines)), sum(map(plane.length, lines))
+    return Shape("lines", role, vertices, *sizes, sides=[s for ln in lines for s in pairwise(ln)])
 
 
 def issue(shape):
@@ -189,6 +192,34 @@ def map_files_to_layers(folder):
     return build_map_layers(folder, loading.downloaded)
 
 
+def update_map_in_place(folder):
+    return build_map_layers(folder, loading.updated)
+
+
+def build_layers_by_zone(folder):
+    elements = loading.placeable(folder)
+    whole = loading.flattened(elements)
+    zones = {node: zone for node, _, _, zone, *_ in loading.project_to_utm(folder)}
+
+    def nodes_of(kind, own):
+        if not (e := elements.get((kind, own))):
+            return set()
+        parts = [("node", ref) for ref in e.refs] + [m[:2] for m in e.members if m[0] != "relation"]
+        return {own} if kind == "node" else set().union(*(nodes_of(*part) for part in parts))
+
+    def srid_of(nodes):
+        return zones[min(nodes)] + (32700 if elements["node", min(nodes)].lat < 0 else 32600)
+
+    used = {name: nodes for name in elements if (nodes := nodes_of(*name))}
+    tags = grouped((srid_of(used[t[1], t[0]]), t) for t in whole.tags if (t[1], t[0]) in used)
+    for srid, own in tags.items():
+        tables = whole._replace(nodes={}, tags=own)
+        for e in (elements["node", node] for t in own for node in used[t[1], t[0]]):
+            x, y = mercator.to_metres(e.lat, e.lon, srid % 100)
+            tables.nodes[e.id] = x, y + 1e7 * ((srid > 32700) - (e.lat < 0))
+        yield from ((*row, srid) for row in build_map_layers(folder, lambda _, own=tables: own))
+
+
 def refresh_changed_layers(folder):
     after, affected = loading.merged(folder), set(loading.current(folder))
     affected |= {("way", way) for way, _, node in after.way_nodes if ("node", node) in affected}

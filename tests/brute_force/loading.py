@@ -89,10 +89,9 @@ def _position(e):
     return mercator.to_metres(e.lat, e.lon) if placed else (None, None)
 
 
-@functools.cache
-def downloaded(folder):
+def flattened(elements):
     tables = Tables({}, set(), set(), set())
-    for e in current(folder).values():
+    for e in elements.values():
         if e.kind == "node":
             tables.nodes[e.id] = _position(e)
         tables.way_nodes.update((e.id, pos, ref) for pos, ref in enumerate(e.refs, 1))
@@ -104,6 +103,11 @@ def downloaded(folder):
     return tables
 
 
+@functools.cache
+def downloaded(folder):
+    return flattened(current(folder))
+
+
 @functools.cache
 def stored(folder):
     return Tables(
@@ -116,7 +120,20 @@ def stored(folder):
 
 @functools.cache
 def merged(folder):
-    old, new, replaced = stored(folder), downloaded(folder), current(folder)
+    return _replacing(stored(folder), current(folder))
+
+
+def updated(folder):
+    fetched = _with_children(_source(folder), _gaps(merged(folder)))
+    return _replacing(merged(folder), {k: e for k, e in placeable(folder).items() if k in fetched})
+
+
+def placeable(folder):
+    return {k: e for k, e in _source(folder).items() if _problem(e) != "bad_coordinate"}
+
+
+def _replacing(old, replaced):
+    new = flattened(replaced)
     return Tables(
         old.nodes | new.nodes,
         {row for row in old.way_nodes if ("way", row[0]) not in replaced} | new.way_nodes,

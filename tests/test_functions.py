@@ -38,12 +38,12 @@ def test_canonical_url(spark):
 
 def test_listing_id(spark):
     cases = {
-        ("/expose/0123456789abcdef01234567", "expose/[0-9a-f]{24}"): "0123456789abcdef01234567",
-        ("/expose/0123", "expose/[0-9a-f]{24}"): None,
-        ("/flat-1AAAAA/x-2AB3CD", "^(?!.*service).*-[1-9][0-9A-Z]{5}"): "2AB3CD",
-        ("/service/flat-2AB3CD", "^(?!.*service).*-[1-9][0-9A-Z]{5}"): None,
-        ("/x-11111111/y-22222222", r"-\d{8,10}"): "11111111",
-        ("/x-123456789012", r"-\d{8,10}"): "1234567890",
+        ("/detail/0123456789abcdef01234567", "detail/[0-9a-f]{24}"): "0123456789abcdef01234567",
+        ("/detail/0123", "detail/[0-9a-f]{24}"): None,
+        ("/flat-1AAAAA/x-2AB3CD", "^(?!.*advice).*-[1-9][0-9A-Z]{5}"): "2AB3CD",
+        ("/advice/flat-2AB3CD", "^(?!.*advice).*-[1-9][0-9A-Z]{5}"): None,
+        ("/x-11111111/y-22222222", "-[0-9]{8,10}"): "11111111",
+        ("/x-123456789012", "-[0-9]{8,10}"): "1234567890",
         ("/x12", r"\d+"): "12",
         ("/flat/", "flat/"): "",
     }

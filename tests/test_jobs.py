@@ -2,23 +2,28 @@
 
 import json
 import os
+import tracemalloc
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from landloom import cli
+from landloom.operators.listings import listing_facts
 from landloom.operators.maps.gaps import missing_elements
 from landloom.operators.maps.layers import stack_layers
-from landloom.sources.archive import read_archive
+from landloom.sources import map_xml
+from landloom.sources.archive import listing_records, read_archive, read_listing_files
 from landloom.sources.layers import read_layers
 from landloom.sources.paths import SharedPath
 from landloom.sources.releases import latest_release, list_releases, publish
 from landloom.sources.tables import read_map
 from tests import awkward
 from tests.brute_force import loading as slow
-from tests.support import assert_same_map, assert_same_rows, plain
+from tests.brute_force.layers import build_layers_by_zone
+from tests.support import assert_same_map, assert_same_rows, plain, write_table
 
 
 @pytest.fixture
@@ -226,3 +231,89 @@ def test_a_saved_price_model_scores_like_the_fresh_one(run):
     )
     estimates = run(f"estimate-prices {inputs} --model $T/model").read("estimates")
     assert_same_rows(estimates, trained.read("estimates").drop("split"))
+
+
+def test_saved_listings_reach_facts_estimates_and_retries_beside_earlier_ones(spark, run, tmp_path):
+    earlier = "$D/listing_files.parquet"
+    saved = run(f"archive-listings {CRAWL} --listing-files {earlier}", "archive").read("index")
+    (tmp_path / "archive" / "loose_1.json").write_text("{}")
+    facts = listing_facts(listing_records(read_listing_files(spark, f"{tmp_path}/archive")))
+    assert_same_rows(facts["site", "page_id"], [*plain(saved["site", "page_id"]), ("loose", "1")])
+
+    run(f"train-price-model --listing-files {earlier} --tables $D {CATALOG}", "model")
+    for _ in range(2):
+        run(f"import-listing-files --listing-files {earlier}", "imported")
+    inputs = f"--listing-files $T/archive $T/imported {earlier} --tables $D {CATALOG}"
+    assert run(f"estimate-prices {inputs} --model $T/model").read("estimates").count() == 12
+
+    retries = run(f"queue-retries {CRAWL} {ARCHIVED} $T/archive --min-bytes 99999", "retries")
+    failed = {row.page_id for name in ("queue", "given_up") for row in retries.read(name).collect()}
+    assert failed and not failed & {"10000002", *(row.page_id for row in saved.collect())}
+
+
+def test_upserts_in_place_leave_a_whole_map(spark, run, awkward_dir, tmp_path):
+    run("upsert-nodes --documents $D/map_files.parquet --tables $D")
+    for job in ("upsert-way-nodes", "upsert-nodes", "upsert-way-nodes"):
+        release = run(f"{job} --documents $D/map_files.parquet --tables $T/out")
+        assert not (local(release) / "map_tags.parquet").exists()
+    tables, merged = read_map(spark, f"{tmp_path}/out"), slow.merged(awkward_dir)
+    stored = read_map(spark, awkward_dir)
+    assert_same_map(tables, merged._replace(members=stored.members, tags=stored.tags))
+    assert not run(f"build-layers --tables $T/out {CATALOG}", "layers").read("polygons").isEmpty()
+
+
+def test_the_zone_travels_with_a_stored_map(run, tmp_path):
+    xml = "<osm xmlns='urn:made-up'><node id='1' lat='50.7' lon='6.1'><tag k='a'/></node></osm>"
+    (tmp_path / "town.osm").write_text(xml)
+    loaded = run("load-map --documents $T/town.osm --zone 32", "map")
+    assert plain(loaded.read("map_tags")) == ((1, "node", "a", None),)
+    run("merge-map --documents $T/town.osm --tables $T/map", "map")
+    assert plain(run("export-nodes --tables $T/map").read("nodes").select("srid")) == ((32632,),)
+    with pytest.raises(ValueError, match="in zone 32, not in zone 33"):
+        run("merge-map --documents $T/town.osm --tables $T/map --zone 33", "map")
+
+
+def test_layers_by_zone_lie_apart_and_export_in_their_own_systems(spark, run, tmp_path):
+    cafe, path, bus = [("amenity", "cafe")], [("highway", "path")], [("route", "bus")]
+    # A path across both the equator and the edge of a zone, and a route anchored at its far end.
+    spots = {1: (-0.02, 12.02), 2: (0.01, 11.99), 3: (-0.01, 12.01), 4: (89, 0), 5: (1, -170)}
+    source = [(n, "node", *spot, cafe, None, None) for n, spot in spots.items()]
+    members = [("way", 1, ""), ("node", 1, "stop"), ("node", 2, "stop"), ("node", 5, "far")]
+    source += [(1, "way", None, None, path, [4, 3, 2], None)] * 2
+    source += [(1, "relation", None, None, bus, None, members)]
+    write_table(tmp_path / "source_elements.parquet", "source_elements", source)
+    write_table(tmp_path / "map_catalog.parquet", "map_catalog", awkward.CATALOG)
+    release = run(f"build-layers-by-zone --source $T/source_elements.parquet {CATALOG}", "zones")
+
+    lines = read_layers(spark, f"{tmp_path}/zones").lines["osm_element", "geo_len", "srid"]
+    expected = [row for row in build_layers_by_zone(str(tmp_path)) if row[0] == "lines"]
+    assert_same_rows(lines, [(row[1], row[10], row[13]) for row in expected])
+    assert {row.srid for row in lines.collect()} == {32632, 32733}
+    assert plain(release.read("quarantine").select("osm_id")) == ((4,),)
+    assert plain(release.read("far_points")["osm_element", "node_id"]) == (("relation", 5),)
+    srids = {int(path.name[5:]) for path in local(release).glob("points.parquet/srid=*")}
+    exported = run("export-layers --stored-layers $T/zones").read("points").select("srid")
+    assert {row.srid for row in exported.collect()} == srids == {32602, 32632, 32733}
+    with pytest.raises(ValueError, match="not 32607"):
+        run("export-layers --stored-layers $T/zones --zone 7")
+
+
+def test_an_update_that_is_run_again_neither_merges_nor_fills_twice(spark, run, tmp_path):
+    run("copy-map --tables $D")
+    command = f"update-map --documents $D/map_files.parquet {SOURCE} {CATALOG}"
+    assert run(command) == run(command)
+    assert len(list_releases(spark, f"{tmp_path}/out")) == 3
+    gaps = latest_release(spark, f"{tmp_path}/out/layers").read("gaps")
+    assert_same_rows(gaps, missing_elements(read_map(spark, f"{tmp_path}/out")))
+    with pytest.raises(ValueError, match="zone 33"):
+        run(f"{command} --zone 34")
+
+
+def test_a_large_document_is_parsed_in_little_memory():
+    nodes = "".join(f"<node id='{n}' lat='1' lon='2'><tag k='ö'/></node>" for n in range(100_000))
+    document = pa.scalar(f"<osm>{nodes}</osm>")
+    tracemalloc.start()
+    n_rows = sum(1 for _ in map_xml._document_rows(["node"], document, *[pa.scalar(None)] * 3))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert n_rows == 100_001 and peak < len(nodes) / 2

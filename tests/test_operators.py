@@ -4,11 +4,14 @@ import math
 import random
 from itertools import pairwise
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from landloom.operators import graphs, prices
 from landloom.operators.maps.gaps import request_batches
 from landloom.operators.overlaps import count_overlaps
+from landloom.operators.quantiles import exact_quantiles
 from landloom.operators.ranking import number_rows
 from landloom.operators.spatial import containment, proximity
 from landloom.sources.schemas import MULTI_POLYGON
@@ -196,3 +199,23 @@ def test_price_model_recovers_known_effects_on_held_out_listings(spark):
 def test_an_undetermined_price_model_predicts_nothing(spark, rows):
     coefficients = prices.fit(listings(spark, rows))
     assert prices.predict(listings(spark, [(1, 1, 1, 1)]), coefficients).first()[-1] is None
+
+
+@pytest.mark.parametrize("constant", ["area", "rooms", "distance_m"])
+def test_a_constant_term_leaves_the_model_undetermined_on_any_partitions(spark, constant):
+    rng = random.Random(12)
+    homes = listings(spark, [tuple(rng.uniform(1, 200) for _ in range(4)) for _ in range(1000)])
+    for n_partitions in (1, 7, 8, 32):
+        alike = homes.withColumn(constant, F.lit(50.0)).repartition(n_partitions)
+        assert set(prices.fit(alike).values()) == {None}
+
+
+def test_exact_quantiles_interpolate_within_large_and_tiny_groups(spark, many_partitions):
+    rng = random.Random(13)
+    groups = {None: [4.0], "pair": [1.0, 2.0], "hot": [rng.randrange(90) / 7 for _ in range(998)]}
+    rows = [(key, value, n) for key in groups for n, value in enumerate(groups[key])]
+    table, shares = frame(spark, "key string, value double, id int", rows), {"low": 0.1, "top": 1}
+    assert_same_rows(
+        exact_quantiles(table, ["key"], "value", "id", shares),
+        [(key, len(own), *np.quantile(own, [0.1, 1]).tolist()) for key, own in groups.items()],
+    )

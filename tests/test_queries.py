@@ -205,7 +205,25 @@ def check_stream_new_listings(result, folder):
     assert sorted(row[:2] for row in plain(result)) == sorted({row[:2] for row in passing})
 
 
+def check_listing_shape_distances(result, folder):
+    shapes = slow_crawl.shape_distances(folder)
+    expected = [(*key, min(found)[0]) for key, found in shapes.items()]
+    assert_same_rows(result.select(["file_name", "tag_key", "distance_m"]), expected)
+    for name, key, metres, *element in plain(result):
+        assert element in [owner for own, *owner in shapes[name, key] if own <= metres + 1e-6]
+
+
+def check_crawl_to_price_estimates(result, folder):
+    expected = sorted(slow_crawl.estimates_of_all_listings(folder))
+    assert_same_rows(result.drop_columns("predicted_price"), [row[:-1] for row in expected])
+    # Near a stop, a nanometre of rounding in the projection shows in a price's eleventh digit.
+    prices = result.sort_by("file_name")["predicted_price"].to_numpy()
+    np.testing.assert_allclose(prices, np.array([row[-1] for row in expected], float), rtol=1e-9)
+
+
 GUARANTEES = {
+    "crawl_to_price_estimates": check_crawl_to_price_estimates,
+    "listing_shape_distances": check_listing_shape_distances,
     "export_points_wkb": check_export_points_wkb,
     "export_layers": check_export_layers,
     "approx_feature_size_quantiles": check_approx_feature_size_quantiles,

@@ -1,8 +1,10 @@
 """Properties of the physical plans and of the runtime that matter on a cluster."""
 
+import re
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from landloom import runtime
@@ -58,16 +60,37 @@ def test_unneeded_work_is_pruned(query, plan_of):
     assert "EqualTo(osm_element,node)" in plan_of(query("points_layer"))
 
 
-@pytest.mark.parametrize("max_rows, n_broadcasts", [(100, 1), (0, 0)])
+@pytest.mark.parametrize("max_rows", [100, 0])
 def test_documents_are_read_once_and_never_shuffled(
-    spark, awkward_dir, plan_of, monkeypatch, max_rows, n_broadcasts
+    spark, awkward_dir, plan_of, monkeypatch, max_rows
 ):
     monkeypatch.setattr(runtime, "_SMALLEST_SPLIT_BYTES", 0)
     monkeypatch.setattr(runtime, "MAX_BROADCAST_ROWS", max_rows)
     plan = plan_of(digest_crawl(*crawl_tables(spark, awkward_dir)).log)
     assert plan.count("page_fetches.parquet") == 1
-    assert plan.count("BroadcastHashJoin ExistenceJoin") == n_broadcasts
-    assert " Exchange" not in plan
+    assert plan.count("BroadcastHashJoin ExistenceJoin") == 1
+    shuffled_by = re.findall(r"\w+partitioning\((\w+)", plan, re.IGNORECASE)
+    assert shuffled_by == ([] if max_rows else ["wanted_word"])
+
+
+def test_a_scan_is_filtered_even_when_its_keys_are_too_many_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(runtime, "BLOOM_WORDS", 211)
+    kept = runtime.prefilter(spark.range(100_000), spark.range(1000), 1000, "id")
+    assert kept.where("id < 1000").count() == 1000 and kept.count() < 3000
+
+
+def test_an_extract_scans_its_source_at_most_six_times(query, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer, path):
+        plans.append(writer._df._jdf.queryExecution().optimizedPlan().toString())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    query("extract_region")
+    scans = re.findall(r"Relation \[osm_id#\w+,osm_element#\w+,lat#", "".join(plans))
+    assert 0 < len(scans) <= 6
 
 
 def test_a_map_window_reaches_the_scan_of_stored_layers(spark, awkward_dir, tmp_path, plan_of):

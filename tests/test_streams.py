@@ -1,8 +1,12 @@
 """Streams fed in several batches, out of order, with restarts and a batch that is run twice."""
 
+import os
+import time
+
 import pytest
 
 from landloom.queries.inputs import crawl_tables, listing_files
+from landloom.sources import releases
 from landloom.sources.archive import read_archive, read_index
 from landloom.sources.map_xml import stream_documents
 from landloom.sources.releases import list_releases
@@ -13,13 +17,23 @@ from tests.brute_force import loading as slow
 from tests.support import assert_same_map, assert_same_rows, at, frame, plain, write_table
 
 
+def backdate(path, days):
+    os.utime(path, (0, time.time() - days * 86_400))
+
+
+@pytest.fixture(autouse=True)
+def gather_indexes_early(monkeypatch):
+    monkeypatch.setattr(releases, "_GATHER_EVERY", 2)
+
+
 @pytest.fixture
 def feed(spark, tmp_path):
-    """Delivers batches of a table, starting the stream anew for each; returns its output folder."""
+    """Delivers ever older files of a table, starting the stream anew for each; gives its output."""
 
     def deliver(table, batches, start_stream):
         for number, rows in enumerate(batches):
             write_table(tmp_path / "in" / f"{number}.parquet", table, rows)
+            backdate(tmp_path / "in" / f"{number}.parquet", days=30 * number)
             arriving = stream_parquet(spark, f"{tmp_path}/in", table, files_per_batch=1)
             start_stream(arriving, f"{tmp_path}/out").awaitTermination()
             if number == 0:
@@ -54,11 +68,19 @@ def test_gaps_follow_the_downloads_also_through_compaction(spark, feed, awkward_
     assert_same_map(read_map(spark, output), slow.downloaded(awkward_dir))
 
 
-def test_ingest_follows_a_folder_of_xml_files(spark, tmp_path):
+def test_ingest_takes_old_xml_files_and_quarantines_empty_ones(spark, tmp_path):
     (tmp_path / "in").mkdir()
-    (tmp_path / "in" / "7.xml").write_text("<osm><way id='1'><nd ref='2'/></way></osm>")
-    maps.ingest_map(stream_documents(spark, f"{tmp_path}/in"), f"{tmp_path}/out").awaitTermination()
-    assert plain(read_map(spark, f"{tmp_path}/out").way_nodes) == ((1, 1, 2),)
+    output, way = f"{tmp_path}/out", "<osm><way id='{}'><nd ref='2'/></way></osm>"
+    for days, files in {0: {7: way.format(1)}, 30: {8: way.format(3), 9: ""}}.items():
+        for file_id, xml in files.items():
+            (tmp_path / "in" / f"{file_id}.xml").write_text(xml)
+            backdate(tmp_path / "in" / f"{file_id}.xml", days)
+        maps.ingest_map(stream_documents(spark, f"{tmp_path}/in"), output).awaitTermination()
+    assert_same_rows(read_map(spark, output).way_nodes, [(1, 1, 2), (3, 1, 2)])
+    quarantined = [release.read("quarantine") for release in list_releases(spark, output)]
+    assert [plain(rows["file_id", "reason"]) for rows in quarantined] == [(), ((9, "malformed"),)]
+    with pytest.raises(ValueError, match="zone 33"):
+        maps.ingest_map(stream_documents(spark, f"{tmp_path}/in"), output, zone=32)
 
 
 def log_in_batches():
@@ -83,31 +105,25 @@ def test_each_fetch_is_counted_once(spark, feed, result_of):
     assert_same_rows(crawl.read_fetch_health(spark, output), result_of("stream_fetch_health"))
 
 
-@pytest.mark.parametrize("lateness", [None, "2 days"])
-def test_documents_wait_for_their_partners_across_restarts(spark, feed, lateness):
+def test_documents_wait_for_their_partners_across_restarts(spark, feed):
     def fetch(fetch_id, frame_no, minutes):
-        return fetch_id, "https://www.d.example:8443/x", "rendered", 1, frame_no, "x", None, at(
-            minutes
-        ), 1
+        url = "https://www.d.example:8443/x"
+        return fetch_id, url, "rendered", 1, frame_no, f" page {fetch_id}", None, at(minutes), 1
 
     first = [fetch(1, 0, 7), fetch(2, 1, 7), fetch(3, 1, 1000), fetch(4, 1, 6.99)]
     second = [*first, fetch(5, 1, 17), fetch(6, 1, 17.01), fetch(7, 0, 995), fetch(8, 0, 17)]
     rules = frame(spark, "site_rules", awkward.RULES)
-    output = feed(
-        "page_fetches", [first, second], lambda s, out: crawl.pair_frames(s, rules, out, lateness)
-    )
-    pairs = crawl.read_frame_pairs(spark, output).select("main_fetch_id", "frame_fetch_id")
-    assert_same_rows(pairs, [(1, 2), (1, 5), (7, 3), (8, 5), (8, 6)])
-
-
-def test_a_lateness_limit_frees_the_state(spark, tmp_path):
-    url, rules = "https://www.d.example:8443/x", frame(spark, "site_rules", awkward.RULES)
-    old = [(n, url, "rendered", n, n % 2, "x", None, at(n), 1) for n in range(20)]
-    recent = [(20 + n, url, "rendered", 1, n, "x", None, at(9000), 1) for n in range(2)]
-    write_table(tmp_path / "in" / "0.parquet", "page_fetches", old * 50 + recent)
-    arriving = stream_parquet(spark, f"{tmp_path}/in", "page_fetches")
-    stream = crawl.pair_frames(arriving, rules, f"{tmp_path}/out", "1 day", state_partitions=1)
-    stream.awaitTermination()
-    kept = [operator.numRowsTotal for operator in stream.lastProgress.stateOperators]
-    assert sorted(kept) == [1, 1, 3]
-    assert crawl.read_frame_pairs(spark, f"{tmp_path}/out").count() == 1
+    batches = [first, second, [fetch(9, 1, 996)] * 50]
+    output = feed("page_fetches", batches, lambda s, out: crawl.pair_frames(s, rules, out))
+    pairs = crawl.read_frame_pairs(spark, output).drop("url", "attempt")
+    expected = [(1, 2), (1, 5), (7, 3), (7, 9), (8, 5), (8, 6)]
+    assert_same_rows(pairs, [(a, b, (f"page {a}", f"page {b}")) for a, b in expected])
+    assert "html" not in list_releases(spark, output)[0].read("waiting").columns
+
+
+def test_an_index_is_gathered_so_that_few_folders_are_read(spark, tmp_path):
+    index, folder = releases.Index("seen", "id bigint"), str(tmp_path)
+    for n in range(7):
+        releases.publish(folder, {"seen": spark.range(n, n + 1, 1, 1)}, derived=index.gathered)
+    assert_same_rows(index.read(spark, folder), zip(range(7)))
+    assert len({path.rpartition("/")[0] for path in index.read(spark, folder).inputFiles()}) == 3

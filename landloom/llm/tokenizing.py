@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 
 from landloom.llm.batches import binary_array, boundaries, flat_bytes, ranges, text_slices
 
-# A worker forgets its words when their text has grown beyond this.
+# A worker forgets the rarer half of its words when their text has grown beyond this.
 MEMO_BYTES = 16 << 20
 
 _SLICES_PER_LOOKUP = 40
@@ -87,10 +87,8 @@ class Encoder:
         self._tokenizer.no_padding()
         self._with_spans, self._by_word = with_spans, by_word
         self._ends_space, self._ends_letter = _last_byte_tables()
-        self._forget()
-
-    def _forget(self) -> None:
         self._words = pa.array([], pa.binary())
+        self._uses = np.zeros(0, np.int64)
         self._bounds = np.zeros(1, np.int64)
         self._ids = np.zeros(0, "<u4")
         self._spans = np.zeros((0, 2), np.int32)
@@ -120,8 +118,8 @@ class Encoder:
     def encode(self, batches: Iterable[pa.RecordBatch]) -> Iterator[Encoded]:
         pending = text_slices(batches)
         while group := list(itertools.islice(pending, _SLICES_PER_LOOKUP if self._by_word else 1)):
-            if self._words.nbytes > MEMO_BYTES:
-                self._forget()
+            while self._words.nbytes > MEMO_BYTES:
+                self._forget_rarer_half()
             words, word_bounds = zip(*(self._cut(rows["text"]) for rows in group))
             numbers = np.split(self._look_up(words), np.cumsum([len(part) for part in words]))
             if self._with_spans:
@@ -158,7 +156,19 @@ class Encoder:
         if not len(coded):
             return np.zeros(0, np.int32)
         self._remember(coded.chunks[-1].dictionary)
-        return np.concatenate([chunk.indices for chunk in coded.chunks])[n_known:]
+        numbers = np.concatenate([chunk.indices for chunk in coded.chunks])[n_known:]
+        self._uses = np.pad(self._uses, (0, len(self._words) - n_known))
+        np.add.at(self._uses, numbers, 1)
+        return numbers
+
+    def _forget_rarer_half(self) -> None:
+        kept = np.argsort(-self._uses, kind="stable")[: len(self._uses) // 2]
+        n_tokens = np.diff(self._bounds)[kept]
+        tokens = ranges(self._bounds[kept], n_tokens)
+        self._words, self._uses = self._words.take(kept), self._uses[kept] // 2
+        self._bounds, self._ids = boundaries(n_tokens), self._ids[tokens]
+        if self._with_spans:
+            self._spans = self._spans[tokens]
 
     def _remember(self, words: pa.Array) -> None:
         ids, spans, n_tokens = [self._ids], [self._spans], [np.diff(self._bounds)]

@@ -26,7 +26,7 @@ BLOOM_WORDS = 2_000_003
 # Spark's default for spark.sql.files.openCostInBytes, under which it splits no file.
 _SMALLEST_SPLIT_BYTES = 4 << 20
 
-_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -96,20 +96,31 @@ def materialize_and_measure(rows: DataFrame, purpose: str, metric: str) -> tuple
     return table, observation.get["metric"]
 
 
+@contextlib.contextmanager
+def with_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    previous = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def settle(spark: SparkSession, build: Callable[[], DataFrame], purpose: str) -> DataFrame:
     """Materialize what ``build`` returns, and drop the tables that it made on the way.
 
     Meanwhile Spark drops a step's shuffle files once its table is written. Left alone it keeps
     them until a garbage collection, and the steps of a long job add up on the executors' disks.
     """
-    settings, caller = spark.conf, copy_context()
-    before = settings.get(_DROP_SHUFFLE_FILES)
-    settings.set(_DROP_SHUFFLE_FILES, "true")
-    try:
-        with tidying_up():
-            return caller.run(materialize, build(), purpose)
-    finally:
-        settings.set(_DROP_SHUFFLE_FILES, before)
+    caller = copy_context()
+    with with_settings(spark, _DROP_SHUFFLE_FILES), tidying_up():
+        return caller.run(materialize, build(), purpose)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
@@ -158,6 +169,11 @@ def computed_once(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("inline(array(struct(*)))")
 
 
+def broadcast_if_few(rows: DataFrame, n_values: int) -> DataFrame:
+    """Broadcast a narrow table whose values have been counted, unless they are too many."""
+    return F.broadcast(rows) if n_values <= MAX_BROADCAST_ROWS else rows
+
+
 def join_lookup(
     rows: DataFrame, per_key: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import contextlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from landloom.runtime import tidying_up
+from landloom.runtime import tidying_up, with_settings
 from landloom.sources.releases import list_releases
 
 _ROCKS_DB = {
@@ -54,22 +54,10 @@ def release_per_batch(
     return rows.writeStream.foreachBatch(handle)
 
 
-@contextlib.contextmanager
-def state_on_disk(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+def state_on_disk(spark: SparkSession, partitions: int | None) -> AbstractContextManager:
     """Give streams first started in this block RocksDB stores, by default one per core.
 
     State that is kept for ever must not live on the heap. A stream keeps both choices for life.
     """
     count = partitions or spark.sparkContext.defaultParallelism
-    settings = {**_ROCKS_DB, "spark.sql.shuffle.partitions": count}
-    previous = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in previous.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+    return with_settings(spark, {**_ROCKS_DB, "spark.sql.shuffle.partitions": count})

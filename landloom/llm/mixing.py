@@ -11,9 +11,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landloom import runtime
 from landloom.operators.ranking import number_rows
-from landloom.runtime import materialize
+from landloom.runtime import broadcast_if_few, materialize
 
 
 def word_count(text: Column | str) -> Column:
@@ -76,9 +75,7 @@ def repetition_rates(sources: DataFrame, share: float = 1.0, max_rate: float = 3
 
 def join_rates(rows: DataFrame, rates: DataFrame) -> DataFrame:
     """Add the columns of ``rates`` by ``source``, without a shuffle if sources are few enough."""
-    rates = rates.withColumnRenamed("source", "rated_source")
-    if rates.count() <= runtime.MAX_BROADCAST_ROWS:
-        rates = F.broadcast(rates)
+    rates = broadcast_if_few(rates.withColumnRenamed("source", "rated_source"), rates.count())
     return rows.join(rates, F.col("source").eqNullSafe(F.col("rated_source"))).drop("rated_source")
 
 

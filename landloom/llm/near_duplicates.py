@@ -31,7 +31,14 @@ from landloom.llm.minhash import (
 )
 from landloom.llm.tables import ids_and_texts, one_row_per_id
 from landloom.operators.graphs import connected_components
-from landloom.runtime import join_lookup, materialize, materialize_and_measure, prefilter, settle
+from landloom.runtime import (
+    broadcast_if_few,
+    join_lookup,
+    materialize,
+    materialize_and_measure,
+    prefilter,
+    settle,
+)
 
 # An open bucket gets centres for about this many comparisons at first, and then ever more, so that
 # a large bucket of alike members has merged before most of them would become centres.
@@ -81,9 +88,9 @@ def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8
 ) -> DataFrame:
     """The rows, with all their columns, that :func:`near_duplicate_groups` keeps."""
-    kept = near_duplicate_groups(documents, shingle_words, threshold).where("kept")
-    rows = one_row_per_id(documents, "doc_id", "text")
-    return rows.join(kept, rows["doc_id"] == kept["doc_id"], "left_semi")
+    groups = near_duplicate_groups(documents, shingle_words, threshold)
+    gone, rows = groups.where("NOT kept")[["doc_id"]], one_row_per_id(documents, "doc_id", "text")
+    return rows.join(broadcast_if_few(gone, gone.count()), rows["doc_id"] == gone["doc_id"], "anti")
 
 
 def _components(

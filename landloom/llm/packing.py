@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from landloom.llm.batches import binary_array, owners, ranges
 from landloom.llm.tables import ids_and_texts
 from landloom.llm.tokenizing import batch_encoder
-from landloom.runtime import MAX_BROADCAST_ROWS, materialize
+from landloom.runtime import broadcast_if_few, materialize
 
 # The items of one length are ranked in at least this many groups, of at most about this many.
 _FEWEST_SALTS = 64
@@ -89,7 +89,7 @@ def pack(
 
     n_salts = max(_FEWEST_SALTS, math.ceil(max(histogram.values(), default=0) / _ITEMS_PER_SALT))
     placed = _rank_within_length(items, keys, n_salts).join(
-        F.broadcast(plan) if len(runs) <= MAX_BROADCAST_ROWS else plan,
+        broadcast_if_few(plan, len(runs)),
         F.expr("length = run_length AND rank >= first_rank AND rank < first_rank + n_items"),
         "left",
     )

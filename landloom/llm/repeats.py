@@ -27,7 +27,14 @@ from landloom.llm import batches as flat
 from landloom.llm.hashing import RollingHash, extend, scramble
 from landloom.llm.prefix_free import Phrases, Widths, corpus_order, parse
 from landloom.llm.tables import one_row_per_id
-from landloom.runtime import materialize, materialize_and_measure, prefilter, settle, spread
+from landloom.runtime import (
+    broadcast_if_few,
+    materialize,
+    materialize_and_measure,
+    prefilter,
+    settle,
+    spread,
+)
 
 # A trigger with more windows than this is crowded, which bounds what a task sorts at once.
 CROWDED_WINDOWS = 500_000
@@ -75,8 +82,8 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 100) -> DataFrame:
 
     There is one row for each id. Columns of those two names are replaced, all others kept.
     """
-    rows = _with_spans(documents, min_bytes)
-    kept = _rest(F.col("bytes"), F.col("spans"), as_text=False)
+    rows = _cut(documents, min_bytes, as_text=False)
+    kept = F.coalesce("rest", _bytes("row.text"))
     row = F.col("row").withField("removed", F.col("spans")).withField("kept", kept)
     return rows.select(row.alias("row")).select("row.*")
 
@@ -87,12 +94,8 @@ def without_repeats(documents: DataFrame, min_bytes: int = 100) -> DataFrame:
     A character that a span touches goes as a whole. A document that loses all its text is
     dropped, while one that was empty or null before stays as it is.
     """
-    rows = _with_spans(documents, min_bytes)
-    is_cut = F.size("spans") > 0
-    to_cut = F.when(is_cut, F.col("bytes")).otherwise(b"")
-    rows = rows.withColumn("kept", _rest(to_cut, F.col("spans"), as_text=True))
-    text = F.when(is_cut, F.col("kept").cast("string")).otherwise(F.col("row.text"))
-    left = rows.where(~is_cut | (F.length("kept") > 0))
+    left = _cut(documents, min_bytes, as_text=True).where("rest IS NULL OR length(rest) > 0")
+    text = F.coalesce(F.col("rest").cast("string"), "row.text")
     return left.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
@@ -100,12 +103,15 @@ def _bytes(text: str) -> Column:
     return F.coalesce(F.col(text).cast("string"), F.lit("")).cast("binary")
 
 
-def _with_spans(documents: DataFrame, min_bytes: int) -> DataFrame:
-    unique = one_row_per_id(documents, "doc_id", "text")
-    rows = unique.select("doc_id", F.struct("*").alias("row"))
-    joined = rows.join(repeated_spans(documents, min_bytes), "doc_id", "left")
-    spans = F.coalesce("spans", F.array()).alias("spans")
-    return joined.select("row", _bytes("row.text").alias("bytes"), spans)
+def _cut(documents: DataFrame, min_bytes: int, as_text: bool) -> DataFrame:
+    """Each whole ``row`` with its ``spans`` and, if there are any, the ``rest`` of its text."""
+    spans = repeated_spans(documents, min_bytes)
+    spans = broadcast_if_few(spans, spans.select(F.explode("spans")).count())
+    rows = one_row_per_id(documents, "doc_id", "text").select("doc_id", F.struct("*").alias("row"))
+    is_cut, listed = F.col("spans").isNotNull(), F.coalesce("spans", F.array())
+    rest = _rest(F.when(is_cut, _bytes("row.text")).otherwise(b""), listed, as_text)
+    joined = rows.join(spans, "doc_id", "left")
+    return joined.select("row", listed.alias("spans"), F.when(is_cut, rest).alias("rest"))
 
 
 def _rest(text: Column, spans: Column, as_text: bool) -> Column:

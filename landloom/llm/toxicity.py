@@ -17,13 +17,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landloom import runtime
 from landloom.llm import factorization
 from landloom.llm.batches import boundaries, changes, list_array, text_slices
 from landloom.llm.factorization import Examples, FactorizationMachine
 from landloom.llm.hashing import RollingHash, bare_words
 from landloom.llm.tables import ids_and_texts
-from landloom.runtime import materialize_and_measure, tidying_up
+from landloom.runtime import broadcast_if_few, materialize_and_measure, spread, tidying_up
 
 _SLOT_BITS = 22
 _STEM_BYTES = (4, 5, 6, 7)
@@ -66,8 +65,7 @@ def train(
     texts = ids_and_texts(documents)
 
     def texts_of(chosen: DataFrame, n_chosen: int) -> DataFrame:
-        is_small = n_chosen <= runtime.MAX_BROADCAST_ROWS
-        return texts.join(F.broadcast(chosen) if is_small else chosen, "doc_id")
+        return texts.join(broadcast_if_few(chosen, n_chosen), "doc_id")
 
     vocabulary, evidence = _choose_terms(texts_of(known, n_known), max_terms)
 
@@ -120,13 +118,13 @@ def score_documents(
 
     Every row is scored, whatever its id. Columns of those two names are replaced.
     """
-    scored = runtime.spread(documents).withColumn("score", toxicity_score(model, F.col("text")))
+    scored = spread(documents).withColumn("score", toxicity_score(model, F.col("text")))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
     """The rows, unchanged, that score under ``threshold``."""
-    return runtime.spread(documents).where(toxicity_score(model, F.col("text")) < threshold)
+    return spread(documents).where(toxicity_score(model, F.col("text")) < threshold)
 
 
 def _hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

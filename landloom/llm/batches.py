@@ -15,14 +15,22 @@ SLICE_BYTES = 1 << 20
 _ROW_BYTES = 256
 
 
+def return_free_memory() -> None:
+    """Python workers outlive tasks, and their allocators would keep what the largest once took."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def text_slices(
     batches: Iterable[pa.RecordBatch], column: str = "text", n_bytes: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """The same rows in slices of about ``n_bytes`` of ``column``. No row is split."""
     for batch in batches:
+        return_free_memory()
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy() + _ROW_BYTES
         for first, stop in runs(boundaries(sizes)[:-1] // n_bytes):
             yield batch.slice(first, stop - first)
+    return_free_memory()
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -20,7 +20,14 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from landloom.llm.batches import binary_array, boundaries, flat_bytes, ranges, text_slices
+from landloom.llm.batches import (
+    binary_array,
+    boundaries,
+    flat_bytes,
+    ranges,
+    return_free_memory,
+    text_slices,
+)
 
 # A worker forgets the rarer half of its words when their text has grown beyond this.
 MEMO_BYTES = 16 << 20
@@ -88,7 +95,7 @@ class Encoder:
         self._with_spans, self._by_word = with_spans, by_word
         self._ends_space, self._ends_letter = _last_byte_tables()
         self._words = pa.array([], pa.binary())
-        self._uses = np.zeros(0, np.int64)
+        self._uses = np.zeros(0, np.float32)
         self._bounds = np.zeros(1, np.int64)
         self._ids = np.zeros(0, "<u4")
         self._spans = np.zeros((0, 2), np.int32)
@@ -118,21 +125,28 @@ class Encoder:
     def encode(self, batches: Iterable[pa.RecordBatch]) -> Iterator[Encoded]:
         pending = text_slices(batches)
         while group := list(itertools.islice(pending, _SLICES_PER_LOOKUP if self._by_word else 1)):
-            while self._words.nbytes > MEMO_BYTES:
-                self._forget_rarer_half()
-            words, word_bounds = zip(*(self._cut(rows["text"]) for rows in group))
-            numbers = np.split(self._look_up(words), np.cumsum([len(part) for part in words]))
+            yield from self._encode_group(group)
+            group.clear()
+
+    def _encode_group(self, group: list[pa.RecordBatch]) -> Iterator[Encoded]:
+        while self._words.nbytes > MEMO_BYTES:
+            self._forget_rarer_half()
+        words, numbers, word_bounds = self._number_words(group)
+        return_free_memory()
+        self._remember(words)
+        return_free_memory()
+        if self._with_spans:
+            n_chars = pc.utf8_length(words.view(pa.string())).to_numpy()
+        for rows, word, bounds in zip(group, numbers, word_bounds):
+            np.add.at(self._uses, word, np.float32(1))
+            first = self._bounds[word]
+            n_tokens = self._bounds[word + 1] - first
+            tokens, spans = ranges(first, n_tokens), None
             if self._with_spans:
-                n_chars = pc.utf8_length(self._words.view(pa.string())).to_numpy()
-            for rows, word, bounds in zip(group, numbers, word_bounds):
-                first = self._bounds[word]
-                n_tokens = self._bounds[word + 1] - first
-                tokens, spans = ranges(first, n_tokens), None
-                if self._with_spans:
-                    starts = boundaries(n_chars[word])
-                    in_text = starts[:-1] - np.repeat(starts[bounds[:-1]], np.diff(bounds))
-                    spans = self._spans.take(tokens, axis=0) + np.repeat(in_text, n_tokens)[:, None]
-                yield Encoded(rows, self._ids[tokens], boundaries(n_tokens)[bounds], spans)
+                starts = boundaries(n_chars[word])
+                in_text = starts[:-1] - np.repeat(starts[bounds[:-1]], np.diff(bounds))
+                spans = self._spans.take(tokens, axis=0) + np.repeat(in_text, n_tokens)[:, None]
+            yield Encoded(rows, self._ids[tokens], boundaries(n_tokens)[bounds], spans)
 
     def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """All words, each with the white space before it, and the boundaries between the texts."""
@@ -149,17 +163,15 @@ class Encoder:
         cuts = np.flatnonzero(is_cut)
         return binary_array(data, cuts), np.searchsorted(cuts, text_bounds)
 
-    def _look_up(self, parts: Iterable[pa.Array]) -> np.ndarray:
-        """Each word's number among the remembered ones, after encoding those that are new."""
-        n_known = len(self._words)
-        coded = pa.chunked_array([self._words, *parts]).dictionary_encode()
-        if not len(coded):
-            return np.zeros(0, np.int32)
-        self._remember(coded.chunks[-1].dictionary)
-        numbers = np.concatenate([chunk.indices for chunk in coded.chunks])[n_known:]
-        self._uses = np.pad(self._uses, (0, len(self._words) - n_known))
-        np.add.at(self._uses, numbers, 1)
-        return numbers
+    def _number_words(self, group: list[pa.RecordBatch]) -> tuple[pa.Array, list, tuple]:
+        """The known and then the new words; and by slice, its words' numbers and text bounds."""
+        parts, word_bounds = zip(*(self._cut(rows["text"]) for rows in group))
+        every = pa.chunked_array([self._words, *parts, pa.array([b""])])
+        # Arrow's own pool would hold on to the large hash table after this call.
+        coded = pc.dictionary_encode(every, memory_pool=pa.system_memory_pool())
+        numbers = np.concatenate([chunk.indices for chunk in coded.chunks])
+        by_part = np.split(numbers, np.cumsum([len(part) for part in every.chunks[:-1]]))
+        return coded.chunks[-1].dictionary, by_part[1:-1], word_bounds
 
     def _forget_rarer_half(self) -> None:
         kept = np.argsort(-self._uses, kind="stable")[: len(self._uses) // 2]
@@ -181,7 +193,8 @@ class Encoder:
             if self._with_spans:
                 offsets = itertools.chain.from_iterable(found.offsets)
                 spans.append(np.fromiter(offsets, np.int32).reshape(-1, 2))
-        self._words, self._bounds = words, boundaries(np.concatenate(n_tokens))
+        self._uses = np.pad(self._uses, (0, len(words) - len(self._words)))
+        self._words, self._bounds = words, boundaries(np.concatenate(n_tokens)).astype(np.int32)
         self._ids, self._spans = np.concatenate(ids), np.concatenate(spans)
 
 

@@ -66,7 +66,8 @@ def _trace(
     in_zone = F.struct("way_id", "srid")
     wanted = own_ways.select("way_id", "srid").union(listed.select("way_id", "srid")).distinct()
     projected = project_by_srid(join_lookup(vertices.drop("srid"), wanted, "way_id"))
-    ways = materialize(shapes.string_vertices(projected.withColumn("way_id", in_zone)), "ways")
+    ways = shapes.string_vertices(projected.withColumn("way_id", in_zone))
+    ways = materialize(shapes.with_ring_check(ways), "ways")
     routed = shapes.route_members(listed.withColumn("way_id", in_zone), ways)
     own = own_ways.withColumn("way_id", in_zone).join(ways, "way_id")
     own = own.withColumn("way_id", F.col("way_id.way_id"))

@@ -29,7 +29,9 @@ from landloom.llm.batches import (
     text_slices,
 )
 
-# A worker forgets the rarer half of its words when their text has grown beyond this.
+# A worker keeps only its most used words: at most this many, with at most this much text. That
+# leaves room for the new words of a lookup below 2 ** 20, where Arrow's hash table grows fourfold.
+MEMO_WORDS = 750_000
 MEMO_BYTES = 16 << 20
 
 _SLICES_PER_LOOKUP = 40
@@ -129,8 +131,10 @@ class Encoder:
             group.clear()
 
     def _encode_group(self, group: list[pa.RecordBatch]) -> Iterator[Encoded]:
+        if len(self._words) > MEMO_WORDS:
+            self._keep_most_used(MEMO_WORDS)
         while self._words.nbytes > MEMO_BYTES:
-            self._forget_rarer_half()
+            self._keep_most_used(len(self._words) // 2)
         words, numbers, word_bounds = self._number_words(group)
         return_free_memory()
         self._remember(words)
@@ -173,11 +177,13 @@ class Encoder:
         by_part = np.split(numbers, np.cumsum([len(part) for part in every.chunks[:-1]]))
         return coded.chunks[-1].dictionary, by_part[1:-1], word_bounds
 
-    def _forget_rarer_half(self) -> None:
-        kept = np.argsort(-self._uses, kind="stable")[: len(self._uses) // 2]
+    def _keep_most_used(self, count: int) -> None:
+        """Forget all but ``count`` words. Their uses fade too, so that old favourites can go."""
+        kept = np.sort(np.argsort(-self._uses, kind="stable")[:count])
         n_tokens = np.diff(self._bounds)[kept]
         tokens = ranges(self._bounds[kept], n_tokens)
-        self._words, self._uses = self._words.take(kept), self._uses[kept] // 2
+        self._uses = self._uses[kept] * (count / len(self._words))
+        self._words = self._words.take(kept)
         self._bounds, self._ids = boundaries(n_tokens), self._ids[tokens]
         if self._with_spans:
             self._spans = self._spans[tokens]

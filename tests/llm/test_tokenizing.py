@@ -39,8 +39,9 @@ def test_encoding_by_words_equals_encoding_whole_texts(path, texts):
 
 
 @pytest.mark.parametrize("path", [BYTE_BPE, WORD_BPE], ids=["bytes", "words"])
-def test_forgetting_words_changes_nothing(path, monkeypatch):
-    monkeypatch.setattr(tokenizing, "MEMO_BYTES", 100)
+@pytest.mark.parametrize("bound", ["MEMO_BYTES", "MEMO_WORDS"])
+def test_forgetting_words_changes_nothing(path, bound, monkeypatch):
+    monkeypatch.setattr(tokenizing, bound, 100)
     encoder, tokenizer = encoder_and_tokenizer(path)
     assert encoder.agrees_with_whole_texts()
     for texts in ([prose(1, 300)], [""], ODD_TEXTS[1:], [prose(1, 400)]):

@@ -112,10 +112,14 @@ def token_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words that a mix takes from each document, with sources weighing 1, 2, 3 in turn."""
+    """The words that a mix takes from each document, with sources weighing 1, 2, 3 in turn.
+
+    Every row is a document with a result of its own, even if its id is null or repeated.
+    """
     documents = read_corpus_table(spark, data_dir, "documents")
-    size = mixing.word_count("text").alias("size")
-    sized = materialize(spread(documents).select("doc_id", "source", size), "sizes")
+    size, row = mixing.word_count("text").alias("size"), F.monotonically_increasing_id()
+    sized = spread(documents).select(row.alias("row"), "doc_id", "source", size)
+    sized = materialize(sized, "sizes")
     sources = mixing.weigh_in_turn(mixing.source_sizes(sized, F.col("size")), SOURCE_WEIGHTS)
     rates = mixing.repetition_rates(sources)
     copies = mixing.repeat_documents(sized, rates).selectExpr(*sized.columns, "size AS taken")

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from landloom.functions.text import json_escaped_length, trim_document
 from landloom.operators.crawl.links import Digest, digest_crawl, listing_links, visit_seeds
-from landloom.operators.crawl.pages import PAGE, assemble_pages, document_size, last_tries
-from landloom.runtime import computed_once, concurrently, join_lookup, materialize, prefilter
+from landloom.operators.crawl.pages import PAGE, document_size, last_tries
+from landloom.runtime import computed_once, concurrently, join_lookup, materialize
 
 # A smaller record is taken to be an error or consent page, not a listing.
 MIN_RECORD_BYTES = 6200
@@ -104,12 +104,6 @@ def assess_crawl(
     return Crawl(visits, decide_outcomes(gated, archived))
 
 
-def with_pages(links: DataFrame, rules: DataFrame, fetches: DataFrame) -> DataFrame:
-    """Add the ``html`` of their pages to gated links."""
-    pages = assemble_pages(prefilter(fetches, links, links.count(), "url"), rules)
-    return links.join(pages.select(*PAGE, "html"), PAGE)
-
-
 def awaited_links(links: DataFrame) -> DataFrame:
     """One link per page and listing: the one with the largest record, which passes if any does.
 

@@ -13,7 +13,7 @@ from landloom.functions import html
 from landloom.functions.text import json_escaped_length, trim_document
 from landloom.functions.times import as_instant
 from landloom.functions.urls import url_host
-from landloom.runtime import computed_once, join_lookup, spread
+from landloom.runtime import computed_once, join_lookup, prefilter, spread
 
 PAGE = ["url", "load_via"]
 
@@ -23,6 +23,10 @@ FRAME_WAIT_MINUTES = 10
 _EMPTY_PAGE = "<head></head><body></body></html>"
 _SKELETON = f'<html xmlns="[^"]*+">{_EMPTY_PAGE}'
 
+_OF_LOADED_FRAMES = "FILTER (WHERE frame_no = 1 AND document IS NOT NULL)"
+_LAST_FRAME = f"max_by(document, fetch_id) {_OF_LOADED_FRAMES} AS frame"
+_DOCUMENTS = "array_compact(array(coalesce(main, ''), frame)) AS html"
+
 
 def framed_fetches(fetches: DataFrame, rules: DataFrame) -> DataFrame:
     """The rendered fetches from hosts whose pages embed a frame worth keeping."""
@@ -53,26 +57,46 @@ def last_tries(log: DataFrame, rules: DataFrame) -> DataFrame:
     """Per URL and load method, the last main fetch with its ``main`` and its ``frame`` document.
 
     The log's ``document`` column may hold the text or any digest of it; null means a failure.
+    ``fetch_id`` and ``frame_id`` name the two fetches that were chosen.
     """
     mains = log.where("frame_no = 0")
     frames = framed_fetches(log, rules).where("frame_no = 1")
     last_attempts = mains.groupBy(PAGE).agg(F.max("attempt").alias("attempt"))
     last_main = """max_by(struct(fetch_id, attempt, fetched_at, elapsed_s, document AS main),
         struct(attempt, fetch_id)) FILTER (WHERE frame_no = 0)"""
-    last_frame = "max_by(document, fetch_id) FILTER (WHERE frame_no = 1 AND document IS NOT NULL)"
+    frame_id = f"max(fetch_id) {_OF_LOADED_FRAMES} AS frame_id"
     return (
         mains.unionByName(join_lookup(frames, last_attempts, [*PAGE, "attempt"], "left_semi"))
         .groupBy(PAGE)
-        .agg(F.expr(last_main).alias("last"), F.expr(last_frame).alias("frame"))
-        .select(*PAGE, "last.*", "frame")
+        .agg(F.expr(last_main).alias("last"), F.expr(_LAST_FRAME), F.expr(frame_id))
+        .select(*PAGE, "last.*", "frame", "frame_id")
     )
 
 
 def assemble_pages(fetches: DataFrame, rules: DataFrame) -> DataFrame:
     """Per URL and load method, the trimmed ``html`` of its last try: main document, then frame."""
     pages = last_tries(fetches.withColumn("document", trim_document("html")), rules)
-    documents = "array_compact(array(coalesce(main, ''), frame)) AS html"
-    return pages.selectExpr(*PAGE, "fetch_id", "attempt", "fetched_at", documents)
+    return pages.selectExpr(*PAGE, "fetch_id", "attempt", "fetched_at", _DOCUMENTS)
+
+
+def with_documents(chosen: DataFrame, fetches: DataFrame) -> DataFrame:
+    """Add the ``html`` of tries that :func:`last_tries` has chosen, from one scan of the log.
+
+    Other fetches are dropped at the scan. Any that slip through lose to the chosen ones again.
+    """
+    ids = chosen.selectExpr("explode(array_compact(array(fetch_id, frame_id))) AS fetch_id")
+    last_main = "max_by(document, fetch_id) FILTER (WHERE frame_no = 0) AS main"
+    tries = (
+        prefilter(fetches, ids, ids.count(), "fetch_id")
+        .withColumn("document", trim_document("html"))
+        .groupBy(*PAGE, "attempt")
+        .agg(F.expr(last_main), F.expr(_LAST_FRAME))
+    )
+    return (
+        chosen.join(tries, [*PAGE, "attempt"])
+        .withColumn("frame", F.expr("IF(frame_id IS NULL, NULL, frame)"))
+        .selectExpr("* EXCEPT (main, frame)", _DOCUMENTS)
+    )
 
 
 def document_size(document: Column, enough: int | None = None) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landloom.model import union_all
-from landloom.operators.crawl import links, outcomes, proxies, reports, seeds
+from landloom.operators.crawl import links, outcomes, pages, proxies, reports, seeds
 from landloom.operators.crawl.outcomes import MIN_RECORD_BYTES
 from landloom.runtime import materialize, tidying_up
 from landloom.sources import archive
@@ -63,7 +63,7 @@ def archive_listings(
         "rejected_links": reports.rejected_links(crawl.outcomes),
         "seed_statistics": reports.seed_statistics(crawl),
     }
-    with_html = outcomes.with_pages(saved, rules, fetches)
+    with_html = pages.with_documents(saved, fetches)
     return archive.append_listings(output, saved, with_html, tables)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from landloom import runtime
 from landloom.model import Box
+from landloom.operators.crawl import pages
 from landloom.operators.crawl.links import digest_crawl
 from landloom.operators.crawl.seeds import expand_templates
 from landloom.operators.maps.layer_reports import in_window, layer_boxes
@@ -73,6 +74,20 @@ def test_documents_are_read_once_and_never_shuffled(
     assert shuffled_by == ([] if max_rows else ["wanted_word"])
 
 
+@pytest.mark.parametrize("is_filtered", [True, False])
+def test_chosen_documents_come_from_one_scan_whatever_passes_its_filter(
+    spark, awkward_dir, plan_of, monkeypatch, is_filtered
+):
+    _, rules, fetches = crawl_tables(spark, awkward_dir)
+    expected = pages.assemble_pages(fetches, rules)
+    tries = pages.last_tries(fetches.withColumn("document", F.length("html")), rules)
+    if not is_filtered:
+        monkeypatch.setattr(pages, "prefilter", lambda rows, *_: rows)
+    found = pages.with_documents(runtime.materialize(tries.drop("main", "frame"), "tries"), fetches)
+    assert plan_of(found).count("page_fetches.parquet") == 1
+    assert_same_rows(found.select(expected.columns), expected)
+
+
 def test_a_scan_is_filtered_even_when_its_keys_are_too_many_to_broadcast(spark, monkeypatch):
     monkeypatch.setattr(runtime, "MAX_BROADCAST_ROWS", 0)
     monkeypatch.setattr(runtime, "BLOOM_WORDS", 211)

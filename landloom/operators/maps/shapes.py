@@ -146,23 +146,30 @@ def relation_closed_polygons(routed: DataFrame) -> DataFrame:
     rings = routed.where("target = 'polygon'").withColumn("ring", without_repeats("line"))
     valid_ring = F.when(F.col("is_ring"), geometry.canonical_ring("ring"))
     shells_and_holes = F.expr("concat(rings, transform(rings, ring -> reverse(ring)))")
-    return measure_polygons(
-        _per_role(rings, F.sort_array(F.collect_set(valid_ring)).alias("rings")).select(
-            "rel_id", "osm_role", assembly.nest_rings(shells_and_holes).alias("geometry")
-        )
-    )
+    is_single = F.size("rings") == 1
+    nested = assembly.nest_rings(F.when(~is_single, shells_and_holes))
+    polygons = F.when(is_single, F.array("rings")).otherwise(nested)
+    gathered = _per_role(rings, F.sort_array(F.collect_set(valid_ring)).alias("rings"))
+    return measure_polygons(gathered.select("rel_id", "osm_role", polygons.alias("geometry")))
 
 
 def role_polygons(routed: DataFrame) -> DataFrame:
-    """Per relation, the faces that its outer ways enclose, and apart from them its inner ways."""
+    """Per relation, the faces that its outer ways enclose, and apart from them its inner ways.
+
+    Most roles are one valid ring. That is its own face, and its vertices stay in the JVM.
+    """
     lines = routed.where("target = 'ring'").withColumn("line", without_repeats("line"))
     either_direction = "IF(size(line) < 2, NULL, least(line, reverse(line)))"
-    faces = assembly.nest_rings(assembly.enclosed_rings("lines"))
-    return measure_polygons(
-        _per_role(lines, F.expr(f"sort_array(collect_set({either_direction})) AS lines")).select(
-            "rel_id", "osm_role", faces.alias("geometry")
-        )
+    gathered = _per_role(
+        lines,
+        F.expr(f"sort_array(collect_set({either_direction})) AS lines"),
+        F.expr("bool_or(is_ring) AS has_ring"),
     )
+    is_single, ring = F.expr("has_ring AND size(lines) = 1"), F.get("lines", 0)
+    shell = F.when(geometry.signed_area("get(lines, 0)") > 0, ring).otherwise(F.reverse(ring))
+    stitched = assembly.nest_rings(assembly.enclosed_rings(F.when(~is_single, F.col("lines"))))
+    faces = F.when(is_single, F.array(F.array(shell))).otherwise(stitched)
+    return measure_polygons(gathered.select("rel_id", "osm_role", faces.alias("geometry")))
 
 
 def subtract_inner(by_role: DataFrame) -> DataFrame:

@@ -237,3 +237,20 @@ def test_outer_minus_inner_however_the_rings_are_cut_and_turned(spark):
     rng.shuffle(rows)
     result = shapes.subtract_inner(shapes.role_polygons(frame(spark, ROUTED, rows)))
     assert_same_rows(result.select("rel_id", "geo_len", "geo_area", "geom_issue"), expected)
+
+
+def test_a_single_ring_gives_the_face_that_stitching_gives(spark):
+    rng = random.Random(3)
+    corners = [[(rng.random(), rng.random()) for _ in range(rng.randint(3, 6))] for _ in range(200)]
+    rings = [*filter(plane.is_valid, ((*ring, ring[0]) for ring in corners))]
+
+    def faces(is_ring):
+        rows = [
+            (rel_id, "outer", "ring", is_ring and len(line) > 2, line)
+            for rel_id, ring in enumerate(rings)
+            for line in (ring, ring[::-1], ring[:1] * 2)
+        ]
+        return shapes.role_polygons(frame(spark, ROUTED, rows))
+
+    assert faces(True).where("n_parts = 1").count() == len(rings) > 50
+    assert_same_rows(faces(True), faces(False))

@@ -76,9 +76,9 @@ def pack(
     """Give rows with a ``length`` a ``sequence_id`` and their ``offset`` in that sequence.
 
     Sequences are numbered from 0 and filled from offset 0 without gaps. ``keys`` decide among
-    rows of equal length, so reruns agree; repeated rows get a place each. A row whose length is
-    null or not from 1 to ``capacity`` gets none, and nulls. Columns of those two names are
-    replaced, and all others are kept.
+    rows of equal length, so reruns agree. Repeated rows get a place each, in different sequences
+    wherever that many are filled alike. A row whose length is null or not from 1 to ``capacity``
+    gets none, and nulls. Columns of those two names are replaced, and all others are kept.
     """
     spark = items.sparkSession
     items = materialize(items, "items")
@@ -93,8 +93,10 @@ def pack(
         F.expr("length = run_length AND rank >= first_rank AND rank < first_rank + n_items"),
         "left",
     )
-    sequence = F.expr("first_sequence + (rank - first_rank) DIV per_sequence")
-    offset = F.expr("first_offset + (rank - first_rank) % per_sequence * run_length")
+    # Copies have adjacent ranks, so a run is dealt out in turn and not one sequence after another.
+    n_sequences = "(n_items DIV per_sequence)"
+    sequence = F.expr(f"first_sequence + (rank - first_rank) % {n_sequences}")
+    offset = F.expr(f"first_offset + (rank - first_rank) DIV {n_sequences} * run_length")
     item = F.col("item").withField("sequence_id", sequence).withField("offset", offset)
     return placed.select(item.alias("item")).select("item.*")
 

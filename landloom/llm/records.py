@@ -23,7 +23,7 @@ import itertools
 import struct
 import uuid
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import BinaryIO
 
 import numpy as np
@@ -33,7 +33,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from landloom.llm.batches import boundaries, runs
+from landloom.llm.batches import boundaries, flat_bytes, runs, text_slices
 from landloom.llm.tables import ids_and_texts
 from landloom.llm.tokenizing import Encoded, batch_encoder
 from landloom.sources.paths import SharedPath
@@ -94,15 +94,48 @@ def write_records(
     and an empty table gives a folder without records. A file is closed once it has
     ``file_bytes``. The folder must be on storage that PyArrow can reach from the executors.
     """
-    spark = documents.sparkSession
+    encode = batch_encoder(documents.sparkSession, tokenizer_path)
+
+    def ids_of(batches: Iterator[pa.RecordBatch]) -> Iterator[Encoded]:
+        return (encoded.ended_by(end_id) for encoded in encode(batches))
+
+    _write(ids_and_texts(documents), ids_of, folder, file_bytes)
+
+
+def write_sequences(sequences: DataFrame, folder: str, file_bytes: int = FILE_BYTES) -> None:
+    """Like :func:`write_records` for packed ``sequence_id, ids``; the id is read as ``doc_id``.
+
+    ``ids`` holds little-endian 32-bit integers, and any other length fails the job. Null gives a
+    record without tokens. Rows without an id are left out, and repeated rows are a record each.
+    """
+
+    def ids_of(batches: Iterator[pa.RecordBatch]) -> Iterator[Encoded]:
+        for rows in text_slices(batches, "ids"):
+            data, bounds = flat_bytes(rows["ids"])
+            if (bounds % 4).any():
+                raise ValueError("ids must have four bytes for each token")
+            yield Encoded(rows, data.view("<u4"), bounds // 4)
+
+    rows = sequences.selectExpr("bigint(sequence_id) AS doc_id", "coalesce(ids, X'') AS ids")
+    _write(rows, ids_of, folder, file_bytes)
+
+
+def _write(
+    rows: DataFrame,
+    ids_of: Callable[[Iterator[pa.RecordBatch]], Iterator[Encoded]],
+    folder: str,
+    file_bytes: int,
+) -> None:
+    """Write rows of a ``doc_id`` and its content in that order, then the two tables."""
+    spark = rows.sparkSession
     if SharedPath(spark, folder).exists():
         raise FileExistsError(folder)
-    uri, encode = _records_uri(spark, folder), batch_encoder(spark, tokenizer_path)
+    uri = _records_uri(spark, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, path = fs.FileSystem.from_uri(uri)
         storage.create_dir(path)
-        pending = (encoded.ended_by(end_id) for encoded in encode(batches))
+        pending = ids_of(batches)
         for number, first in enumerate(pending):
             name = f"{TaskContext.get().partitionId():08}-{number:05}-{uuid.uuid4().hex[:12]}.rec"
             with storage.open_output_stream(f"{path}/{name}") as stream:
@@ -111,12 +144,13 @@ def write_records(
                     if stream.tell() >= file_bytes:
                         break
 
-    texts = ids_and_texts(documents).where("doc_id IS NOT NULL")
-    ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    named = rows.where("doc_id IS NOT NULL")
+    ordered = named.repartitionByRange("doc_id").sortWithinPartitions(*rows.columns)
     ordered.mapInArrow(write, _INDEX).write.parquet(table_path(folder, "index"))
 
     totals = [F.sum(name).alias(name) for name in ("n_bytes", "n_tokens")]
     files = read_index(spark, folder).groupBy("file").agg(F.count("*").alias("n_records"), *totals)
+    # This window sees one short row for each file, however many records the file has.
     first_token = F.sum("n_tokens").over(Window.orderBy("file")) - F.col("n_tokens")
     files.withColumn("first_token", first_token).write.parquet(table_path(folder, "files"))
 

@@ -6,10 +6,11 @@ import numpy as np
 import pytest
 from pyspark.errors import PythonException
 
-from landloom.llm import queries, records
+from landloom.llm import packing, queries, records
 from tests.llm.corpora import BYTE_BPE, ODD_TEXTS, documents, encoded, prose
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, frame
 
+SEQUENCES = "sequence_id long, ids binary"
 ROWS = [(-3, "before zero"), *enumerate(ODD_TEXTS), (40, "a"), (40, "b"), (40, "b")]
 ROWS += [(2**40 + seed, prose(seed % 2, 70_000)) for seed in range(12)]
 
@@ -51,6 +52,21 @@ def test_shuffled_reads_give_all_records_in_the_order_of_the_seed(spark, folder)
     assert [row[0] for row in one] == [row[0] for row in again] != [row[0] for row in other]
 
 
+def test_packed_sequences_are_read_back_as_they_were_written(spark, tmp_path):
+    pieces = packing.cut_pieces(documents(spark, enumerate(ODD_TEXTS)), BYTE_BPE, 64)
+    packed = packing.assemble_sequences(packing.pack(pieces, 64)).select("sequence_id", "ids")
+    wide = struct.pack("<2I", 70_000, 1)
+    odd = frame(spark, SEQUENCES, [(-2, None), (-1, wide), (-1, wide), (None, wide)])
+    records.write_sequences(packed.union(odd), f"{tmp_path}/out")
+    found = records.read_shuffled(spark, f"{tmp_path}/out", 0).select("doc_id", "ids")
+    assert_same_rows(found, [*packed.collect(), (-2, b""), (-1, wide), (-1, wide)])
+
+
+def test_a_sequence_that_ends_within_a_token_is_refused(spark, tmp_path):
+    with pytest.raises(Exception, match="four bytes"):
+        records.write_sequences(frame(spark, SEQUENCES, [(1, b"12345")]), f"{tmp_path}/out")
+
+
 def test_every_damaged_or_missing_byte_is_noticed():
     record = records.frame_record(7, np.array([1, 70_000, 0]))
     assert records.read_record(io.BytesIO(record), "file")[1].tolist() == [1, 70_000, 0]

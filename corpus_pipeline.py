@@ -3,7 +3,7 @@
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All
 but the last return the columns of the documents. Run it as::
 
-    python corpus_pipeline.py DATA_DIR OUTPUT_DIR
+    python corpus_pipeline.py DATA_DIR OUTPUT_DIR [--records RECORDS_DIR]
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landloom.llm import mixing, near_duplicates, packing, repeats, toxicity
+from landloom.llm import mixing, near_duplicates, packing, records, repeats, toxicity
 from landloom.llm.queries import IS_HELD_OUT, SEQUENCE_TOKENS, SOURCE_WEIGHTS, WORD_TOKENIZER
 from landloom.llm.tables import read_corpus_table
 from landloom.llm.tokenizing import tokenizer_file
@@ -22,31 +22,54 @@ from landloom.sources.releases import publish
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn toxicity from the labels that are not held out, and drop what scores 0.7 or more."""
+    """Learn toxicity from the labels that are not held out, and drop what scores 0.7 or more.
+
+    Each row is judged by its whole text alone, null like empty, and is kept as it is. So null and
+    repeated ids and further columns pass through, and an empty table stays empty.
+    """
     labels = read_corpus_table(spark, sf_dir, "labels").where(f"NOT {IS_HELD_OUT}")
     return toxicity.drop_toxic(docs, toxicity.train(docs, labels))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group linked by a similarity of 0.8 or more on five-word shingles."""
+    """Keep the first of each group linked by a similarity of 0.8 or more on five-word shingles.
+
+    Texts are compared whole, and those without words, or null, are all kept. Rows without an id
+    go, and of rows that share an id the one with the greatest text stays. Further columns pass
+    through, and an empty table stays empty.
+    """
     return near_duplicates.drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages of 100 bytes or more that have occurred before, and count what is left."""
+    """Cut out passages of 100 bytes or more that have occurred before, and count what is left.
+
+    A document that loses all its text goes, while an empty or null text stays, with ``n_chars``
+    0 or null. Ids and further columns are treated as by :func:`drop_near_duplicates`, and an
+    empty table stays empty.
+    """
     shorter = repeats.without_repeats(docs, min_bytes=100)
     return shorter.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and sample documents until the sources' words weigh 1, 2, 3 in turn."""
+    """Repeat and sample documents until the sources' words weigh 1, 2, 3 in turn.
+
+    Null is the last source, and a null text has no words. A source without words gives nothing.
+    Rows that agree in id and source, null or not, get equally many copies, at most three each.
+    Further columns pass through, and an empty table stays empty.
+    """
     sizes = mixing.source_sizes(docs, mixing.word_count("text"))
     rates = mixing.repetition_rates(mixing.weigh_in_turn(sizes, SOURCE_WEIGHTS))
     return mixing.repeat_documents(docs, rates)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give the token ids of every copy of every document their place in a sequence."""
+    """Give the token ids of every copy of every document their place in a sequence.
+
+    Every row is packed, whatever its id. A null or empty text is one piece that holds the end id,
+    and a long one is cut. Further columns are dropped, and an empty table gives no pieces.
+    """
     pieces = packing.cut_pieces(docs, tokenizer_file(WORD_TOKENIZER), SEQUENCE_TOKENS)
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")), SEQUENCE_TOKENS)
 
@@ -76,9 +99,13 @@ def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="folder with documents.parquet and labels.parquet")
     parser.add_argument("output_dir", help="folder that gets a release with the table sequences")
+    parser.add_argument("--records", help="new folder that gets them as binary records too")
     given = parser.parse_args()
     sequences = packing.assemble_sequences(run(build_session(), given.data_dir))
-    print(publish(given.output_dir, {"sequences": sequences}).path)
+    release = publish(given.output_dir, {"sequences": sequences})
+    if given.records:
+        records.write_sequences(release.read("sequences"), given.records)
+    print(release.path)
 
 
 if __name__ == "__main__":

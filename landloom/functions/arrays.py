@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,3 +25,9 @@ def without_repeats(values: str) -> Column:
 def sorted_distinct(values: str) -> Column:
     """The distinct entries, ascending. On structs, ``array_distinct`` compares all pairs."""
     return without_repeats(f"sort_array({values})")
+
+
+def is_one_of(value: str, numbers: Iterable[int]) -> str:
+    """SQL for ``value`` being one of some integers, of which there may be thousands or none."""
+    listed = ", ".join(map(str, sorted(set(map(int, numbers)))))
+    return f"{value} IN ({listed})" if listed else "false"

@@ -29,14 +29,16 @@ def digest_crawl(
 ) -> Digest:
     """Read each document once, where it lies, for all that is needed to assess the crawl.
 
-    ``document`` is its ``pages.document_size``, and a seed's ``hrefs`` are its listing links.
+    ``document`` is its ``pages.document_size``, with its ``place`` if the log has that column.
+    A seed's ``hrefs`` are its listing links.
     """
     seeds, n_seeds = materialize_and_measure(expand_templates(templates), "seeds", "count(*)")
     marked = mark_wanted(fetches, seeds.selectExpr("seed_url AS url"), n_seeds, "url")
+    place = F.col("place") if "place" in fetches.columns else None
     facts = {
         "host": urls.url_host("url"),
         "failed": F.expr("html IS NULL"),
-        "document": document_size(trim_document("html"), enough),
+        "document": document_size(trim_document("html"), enough, place),
         "hrefs": html.hyperlinks(F.expr("IF(may_be_wanted AND frame_no = 0, html, NULL)")),
     }
     matching = F.expr(f"filter(array_distinct(hrefs), href -> regexp_like(href, {_PATTERN}))")
@@ -45,7 +47,7 @@ def digest_crawl(
         .withColumns(facts)
         .join(rules.select("host", "link_pattern"), "host", "left")
         .withColumn("hrefs", matching)
-        .drop("html", "error", "host", "link_pattern")
+        .drop("html", "error", "host", "link_pattern", "place")
     )
     return Digest(seeds, log)
 

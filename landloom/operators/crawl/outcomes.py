@@ -98,8 +98,13 @@ def assess_crawl(
     archived: DataFrame,
     min_bytes: int = MIN_RECORD_BYTES,
 ) -> Crawl:
-    """Assess a fetch log against ``archived``, the distinct file names of earlier listings."""
+    """Assess a fetch log against ``archived``, the distinct file names of earlier listings.
+
+    If the log has a ``place`` column, each outcome lists the ``places`` of its page's documents.
+    """
     visits, sizes = _visit_and_measure(templates, rules, fetches, enough=min_bytes)
+    if "place" in fetches.columns:
+        sizes = sizes.withColumn("places", F.expr("array_compact(array(main.place, frame.place))"))
     gated = gate_links(listing_links(visits), sizes, min_bytes).drop("record_bytes")
     return Crawl(visits, decide_outcomes(gated, archived))
 

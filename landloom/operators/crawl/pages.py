@@ -13,7 +13,8 @@ from landloom.functions import html
 from landloom.functions.text import json_escaped_length, trim_document
 from landloom.functions.times import as_instant
 from landloom.functions.urls import url_host
-from landloom.runtime import computed_once, join_lookup, prefilter, spread
+from landloom.runtime import computed_once, join_lookup, spread
+from landloom.sources.positions import rows_at
 
 PAGE = ["url", "load_via"]
 
@@ -82,27 +83,31 @@ def assemble_pages(fetches: DataFrame, rules: DataFrame) -> DataFrame:
 def with_documents(chosen: DataFrame, fetches: DataFrame) -> DataFrame:
     """Add the ``html`` of tries that :func:`last_tries` has chosen, from one scan of the log.
 
-    Other fetches are dropped at the scan. Any that slip through lose to the chosen ones again.
+    The log has its ``place`` column, and ``places`` lists those of a try's documents. Only these
+    rows leave the scan, so the HTML that is shuffled is that of the chosen pages, once.
     """
-    ids = chosen.selectExpr("explode(array_compact(array(fetch_id, frame_id))) AS fetch_id")
+    places = chosen.selectExpr("explode(places) AS place")
     last_main = "max_by(document, fetch_id) FILTER (WHERE frame_no = 0) AS main"
     tries = (
-        prefilter(fetches, ids, ids.count(), "fetch_id")
+        rows_at(fetches.select("place", *PAGE, "attempt", "fetch_id", "frame_no", "html"), places)
         .withColumn("document", trim_document("html"))
         .groupBy(*PAGE, "attempt")
         .agg(F.expr(last_main), F.expr(_LAST_FRAME))
     )
     return (
-        chosen.join(tries, [*PAGE, "attempt"])
+        chosen.join(tries, [*PAGE, "attempt"], "left")
         .withColumn("frame", F.expr("IF(frame_id IS NULL, NULL, frame)"))
-        .selectExpr("* EXCEPT (main, frame)", _DOCUMENTS)
+        .selectExpr("* EXCEPT (main, frame, places)", _DOCUMENTS)
     )
 
 
-def document_size(document: Column, enough: int | None = None) -> Column:
+def document_size(
+    document: Column, enough: int | None = None, place: Column | None = None
+) -> Column:
     """``struct<is_blank, n_bytes>`` of a trimmed document as the archive would hold it.
 
-    Escapes only add to a size. Where it is ``enough`` without them, they are not counted.
+    Escapes only add to a size. Where it is ``enough`` without them, they are not counted. A given
+    ``place`` becomes a third field.
     """
 
     def measure(text: Column) -> Column:
@@ -111,8 +116,8 @@ def document_size(document: Column, enough: int | None = None) -> Column:
         if enough is not None:
             unescaped = F.octet_length(text)
             n_bytes = F.when(unescaped >= enough, unescaped).otherwise(n_bytes)
-        size = F.struct(((text == "") | is_skeleton).alias("is_blank"), n_bytes.alias("n_bytes"))
-        return F.when(text.isNotNull(), size)
+        fields = [((text == "") | is_skeleton).alias("is_blank"), n_bytes.alias("n_bytes")]
+        return F.when(text.isNotNull(), F.struct(fields if place is None else [*fields, place]))
 
     return F.get(F.transform(F.array(document), measure), 0)
 

@@ -12,6 +12,7 @@ from landloom.operators.crawl import links, outcomes, pages, proxies, reports, s
 from landloom.operators.crawl.outcomes import MIN_RECORD_BYTES
 from landloom.runtime import materialize, tidying_up
 from landloom.sources import archive
+from landloom.sources.positions import with_places
 from landloom.sources.releases import Layout, Release, publish
 
 
@@ -56,6 +57,7 @@ def archive_listings(
     A listing that the folder or the earlier listing files hold is neither saved nor refreshed.
     """
     known = archive.archived_names(fetches.sparkSession, output, listing_files)
+    fetches = with_places(fetches)
     crawl = outcomes.assess_crawl(templates, rules, fetches, known, min_bytes)
     crawl = crawl._replace(outcomes=materialize(crawl.outcomes, "outcomes"))
     saved = crawl.outcomes.where("outcome = 'saved'")

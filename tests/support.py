@@ -1,8 +1,10 @@
 """Building small tables and comparing results."""
 
+import contextlib
 import math
 from datetime import datetime, timedelta
 from decimal import Decimal
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -75,3 +77,36 @@ def assert_same_map(tables, expected):
     assert_same_rows(tables.nodes, [(node, *spot) for node, spot in expected.nodes.items()])
     for table, rows in zip(tables[1:], expected[1:]):
         assert_same_rows(table, rows)
+
+
+def measured(rows, node, metric):
+    """Compute ``rows``, and give one metric of each step of the plan whose name starts so."""
+    execution = rows._jdf.queryExecution()
+    execution.toRdd().count()
+
+    def steps(plan):
+        if plan.nodeName() == "AdaptiveSparkPlan":
+            return steps(plan.executedPlan())
+        if plan.nodeName().endswith("QueryStage"):
+            return steps(plan.plan())
+        below = (plan.children().apply(n) for n in range(plan.children().size()))
+        return [plan, *(step for child in below for step in steps(child))]
+
+    chosen = (step for step in steps(execution.executedPlan()) if step.nodeName().startswith(node))
+    return [step.metrics().apply(metric).value() for step in chosen]
+
+
+@contextlib.contextmanager
+def unreadable(files):
+    """Fill files with zeros for the length of a block, so that any attempt to read them fails."""
+    contents = {file: file.read_bytes() for file in files}
+    assert contents
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    yield
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+
+def local(release):
+    return Path(release.path.removeprefix("file:"))

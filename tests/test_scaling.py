@@ -17,6 +17,7 @@ from landloom.plans.layers import build_layers
 from landloom.queries.by_name import all_queries
 from landloom.queries.inputs import crawl_tables, map_and_catalog
 from landloom.sources.layers import read_layers
+from landloom.sources.positions import with_places
 from tests.support import assert_same_rows, frame
 
 
@@ -79,11 +80,12 @@ def test_chosen_documents_come_from_one_scan_whatever_passes_its_filter(
     spark, awkward_dir, plan_of, monkeypatch, is_filtered
 ):
     _, rules, fetches = crawl_tables(spark, awkward_dir)
-    expected = pages.assemble_pages(fetches, rules)
-    tries = pages.last_tries(fetches.withColumn("document", F.length("html")), rules)
+    expected, placed = pages.assemble_pages(fetches, rules), with_places(fetches)
+    tries = pages.last_tries(placed.selectExpr("*", "nvl2(html, place, NULL) AS document"), rules)
+    tries = tries.selectExpr("* EXCEPT (main, frame)", "array_compact(array(main, frame)) places")
     if not is_filtered:
-        monkeypatch.setattr(pages, "prefilter", lambda rows, *_: rows)
-    found = pages.with_documents(runtime.materialize(tries.drop("main", "frame"), "tries"), fetches)
+        monkeypatch.setattr(pages, "rows_at", lambda rows, _: rows)
+    found = pages.with_documents(runtime.materialize(tries, "tries"), placed)
     assert plan_of(found).count("page_fetches.parquet") == 1
     assert_same_rows(found.select(expected.columns), expected)
 

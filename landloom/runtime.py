@@ -26,6 +26,9 @@ BLOOM_WORDS = 2_000_003
 # Spark's default for spark.sql.files.openCostInBytes, under which it splits no file.
 _SMALLEST_SPLIT_BYTES = 4 << 20
 
+# Spark's default for spark.sql.defaultSizeInBytes, which it reports when it has no estimate.
+_UNKNOWN_BYTES = 2**63 - 1
+
 _DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 SESSION_DEFAULTS = {
@@ -152,14 +155,26 @@ def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
     """Deal rows out to all cores ahead of heavy parsing, if their ``scan`` is too small to do so.
 
     Markup compresses so well that a few megabytes, which Spark reads in one task, take seconds to
-    parse. A larger scan has splits enough, and its rows are not shuffled.
+    parse. A larger scan has splits enough, and its rows are not shuffled. Nor are rows that have
+    been dealt out already, such as files read by their names, of which Spark knows no size.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
     plan = (rows if scan is None else scan)._jdf.queryExecution().analyzed()
+    patterns = getattr(spark._jvm, "org.apache.spark.sql.catalyst.trees.TreePattern")
+    if plan.containsPattern(patterns.REPARTITION_OPERATION()):
+        return rows
     n_bytes = plan.stats().sizeInBytes()
     return rows.repartition(cores) if 2 * n_bytes < cores * _SMALLEST_SPLIT_BYTES else rows
 
 
+def scanned_bytes(rows: DataFrame) -> int:
+    """The size of the tables that ``rows`` are computed from, as far as Spark knows it."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (leaves.apply(n).stats().sizeInBytes() for n in range(leaves.size()))
+    return sum(n_bytes for n_bytes in sizes if n_bytes < _UNKNOWN_BYTES)
+
+
 def computed_once(rows: DataFrame) -> DataFrame:
     """Keep later filters above these columns.
 

@@ -58,7 +58,7 @@ def _loose_files(spark: SparkSession, path: str) -> DataFrame | None:
         return read_parquet(spark, path, "listing_files")
     if list_releases(spark, path) and not SharedPath(spark, path).has_match("*.json"):
         return None
-    files = read_files(spark, path, "*.json").where("path NOT LIKE '%/listings.json/%'")
+    files = read_files(spark, path, (".json",)).where("path NOT LIKE '%/listings.json/%'")
     return files.selectExpr("substring_index(path, '/', -1) AS file_name", "string(content) body")
 
 

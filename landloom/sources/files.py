@@ -1,38 +1,146 @@
 """Folders of raw files, read whole as ``path, modificationTime, content``.
 
-A scan skips files of zero bytes, which here are failed downloads that have to be reported. Their
-names are recovered from the listing that Spark has made anyway.
+An archive has a file per listing, far more names than Spark's driver should hold, and Spark's own
+scan skips files of zero bytes, which here are failed downloads that have to be reported. So tasks
+list the folders, level by level, into a manifest, and other tasks read the files that it names.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import math
+import re
+from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
-# Left alone, a stream ignores files that were modified over a week before the newest it has seen.
-_ANY_AGE = "3650000d"
+from landloom.model import union_all
+from landloom.runtime import materialize_and_measure
+from landloom.sources.paths import SharedPath
 
+_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_ENTRY = pa.schema(
+    {"path": pa.string(), "is_folder": pa.bool_(), "length": pa.int64(), "nanos": pa.int64()}
+)
 
-def _options(pattern: str) -> dict[str, str]:
-    return {"pathGlobFilter": pattern, "recursiveFileLookup": "true"}
+# The files and folders that Spark's readers pass over.
+_HIDDEN = re.compile(r"/(\.|_[^/=]*(/|$))")
 
+_BYTES_PER_TASK, _FILES_PER_TASK, _FOLDERS_PER_TASK = 32 << 20, 10_000, 100
 
-def _path_of(uri: str) -> Column:
-    return F.expr(f"url_decode(replace(replace({uri}, ':///', ':/'), '+', '%2B')) AS path")
+# Left alone, a stream ignores files that were modified over a week before the newest it has seen.
+_ANY_AGE = "3650000d"
 
 
-def read_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """The files below ``folder`` whose names match ``pattern``; empty ones have no time."""
-    files = spark.read.load(folder, "binaryFile", _SCHEMA, **_options(pattern)).drop("length")
-    # The names stay in the JVM, whose file index holds them already.
-    names = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
-    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
-    listed = DataFrame(spark._jsparkSession.createDataset(names, as_text).toDF(), spark)
-    empty = listed.select(_path_of("value")).join(files, "path", "left_anti")
-    return files.unionByName(empty.selectExpr("path", "X'' AS content"), allowMissingColumns=True)
+class _Storage(NamedTuple):
+    """The root of a file system, as Spark writes it and as a URI."""
+
+    root: str
+    uri: str
+
+    def connect(self) -> tuple[fs.FileSystem, Callable[[str], str]]:
+        """The file system for use in a task, and what it calls one of Spark's paths."""
+        files, base = fs.FileSystem.from_uri(self.uri)
+        return files, lambda path: f"{base.rstrip('/')}/{path.removeprefix(self.root)}"
+
+    def reaches(self, path: str) -> bool:
+        try:
+            files, located = self.connect()
+            return files.get_file_info(located(path)).type != fs.FileType.NotFound
+        except (pa.ArrowException, OSError):
+            return False
+
+
+def _options(endings: Sequence[str]) -> dict[str, str]:
+    return {"pathGlobFilter": f"*{{{','.join(endings)}}}", "recursiveFileLookup": "true"}
+
+
+def read_files(spark: SparkSession, folder: str, endings: tuple[str, ...]) -> DataFrame:
+    """The files below ``folder`` that have one of the ``endings``, even empty ones.
+
+    A file is opened only if its ``content`` is used.
+    """
+    place = SharedPath(spark, folder)
+    if not (starts := place.matches()):
+        raise FileNotFoundError(f"{folder} does not exist")
+    storage = _Storage(str(place.root()), place.root().uri())
+    if not storage.reaches(starts[0]):
+        return _read_through_hadoop(spark, folder, starts, endings)
+
+    def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        files, located = storage.connect()
+
+        def content(path: str) -> bytes:
+            with files.open_input_stream(located(path), compression=None) as file:
+                return file.read()
+
+        for paths in batches:
+            yield pa.array(map(content, paths.to_pylist()), pa.binary(), size=len(paths))
+
+    manifest, n_files, n_bytes = _list_files(spark, storage, starts, endings)
+    n_tasks = max(_tasks(spark, n_files, _FILES_PER_TASK), math.ceil(n_bytes / _BYTES_PER_TASK))
+    return manifest.repartition(n_tasks, "path").select(
+        "path",
+        F.expr("timestamp_millis(nanos DIV 1000000) AS modificationTime"),
+        F.arrow_udf(read, "binary")("path").alias("content"),
+    )
+
+
+def _tasks(spark: SparkSession, n_items: int, most_per_task: int) -> int:
+    cores = spark.sparkContext.defaultParallelism
+    return max(min(n_items, cores), math.ceil(n_items / most_per_task), 1)
+
+
+def _list_files(
+    spark: SparkSession, storage: _Storage, starts: Sequence[str], endings: tuple[str, ...]
+) -> tuple[DataFrame, int, int]:
+    """The manifest of the files at and below ``starts``, their number and their size."""
+
+    def look_into(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, located = storage.connect()
+        for path in (path for batch in batches for path in batch["path"].to_pylist()):
+            found = [(path, files.get_file_info(located(path)))]
+            if not found[0][1].is_file:
+                inside = files.get_file_info(fs.FileSelector(located(path)))
+                shown = (info for info in inside if not _HIDDEN.match(f"/{info.base_name}"))
+                found = ((f"{path}/{info.base_name}", info) for info in shown)
+            entries = [
+                (own, not info.is_file, info.size, info.mtime_ns)
+                for own, info in found
+                if info.type == fs.FileType.Directory or (info.is_file and own.endswith(endings))
+            ]
+            table = pa.Table.from_struct_array(pa.array(entries, pa.struct(_ENTRY)))
+            yield from table.to_batches(_FILES_PER_TASK)
+
+    schema = "path string, is_folder boolean, length bigint, nanos bigint"
+    totals = "array(count_if(is_folder), count_if(NOT is_folder), nvl(sum(length), 0))"
+    waiting, n_waiting = spark.createDataFrame(pa.table({"path": starts})), len(starts)
+    levels, n_files, n_bytes = [], 0, 0
+    while n_waiting:
+        dealt = waiting.repartition(_tasks(spark, n_waiting, _FOLDERS_PER_TASK))
+        entries, found = materialize_and_measure(dealt.mapInArrow(look_into, schema), "files", totals)
+        n_waiting, n_files, n_bytes = found[0], n_files + found[1], n_bytes + found[2]
+        waiting = entries.where("is_folder").select("path")
+        levels.append(entries.where("NOT is_folder"))
+    return union_all(levels), n_files, n_bytes
+
+
+def _read_through_hadoop(
+    spark: SparkSession, folder: str, starts: Sequence[str], endings: tuple[str, ...]
+) -> DataFrame:
+    """For storage that only Spark can open. Its driver then lists the files, and the empty ones."""
+    files = spark.read.load(folder, "binaryFile", _SCHEMA, **_options(endings)).drop("length")
+    empty = [
+        (path, b"")
+        for start in starts
+        for path in SharedPath(spark, start).empty_files()
+        if path.endswith(endings) and not _HIDDEN.search(path.removeprefix(start))
+    ]
+    return union_all([files, spark.createDataFrame(empty, "path string, content binary")])
 
 
 def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
@@ -40,14 +148,16 @@ def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
     return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
 
 
-def stream_files(spark: SparkSession, folder: str, pattern: str, files_per_batch: int) -> DataFrame:
+def stream_files(
+    spark: SparkSession, folder: str, endings: Sequence[str], files_per_batch: int
+) -> DataFrame:
     """The non-empty files that arrive below ``folder``. Each must be moved there when complete."""
     reader = file_stream(spark, files_per_batch)
-    return reader.load(folder, "binaryFile", _SCHEMA, **_options(pattern))
+    return reader.load(folder, "binaryFile", _SCHEMA, **_options(endings))
 
 
 def files_of_batch(spark: SparkSession, checkpoint: str, batch_id: int) -> DataFrame:
     """The ``path`` of each file, even an empty one, in a batch of a stateless one-source stream."""
     log = f"{checkpoint}/sources/0/{{{batch_id},{batch_id}.compact}}"
-    entries = spark.read.json(log, "path string, batchId bigint")
-    return entries.where(F.col("batchId") == batch_id).select(_path_of("path"))
+    entries = spark.read.json(log, "path string, batchId bigint").where(F.col("batchId") == batch_id)
+    return entries.selectExpr("url_decode(replace(replace(path, ':///', ':/'), '+', '%2B')) AS path")

@@ -26,7 +26,7 @@ from landloom.sources.files import files_of_batch, read_files, stream_files
 from landloom.sources.schemas import MEMBERS
 from landloom.sources.tables import FILES_PER_BATCH, is_table, read_parquet, stream_parquet
 
-_XML_FILES = "*.{xml,osm}"
+_XML_FILES = (".xml", ".osm")
 _ROWS_PER_BATCH = 20_000
 _CHUNK_BYTES = 1 << 16
 

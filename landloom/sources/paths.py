@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -9,10 +12,29 @@ class SharedPath:
     """A path resolved through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._new_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def __str__(self) -> str:
+        return self._files.makeQualified(self._path).toString()
+
+    def root(self) -> SharedPath:
+        """The top folder of this path's file system."""
+        return SharedPath(self._spark, self._files.makeQualified(self._new_path("/")).toString())
+
+    def matches(self) -> list[str]:
+        """What this path names: itself if it exists, or all that it matches as a pattern."""
+        return [status.getPath().toString() for status in self._files.globStatus(self._path) or []]
+
+    def empty_files(self) -> Iterator[str]:
+        """The files of zero bytes at or below this path."""
+        found = self._files.listFiles(self._path, True)
+        while found.hasNext():
+            if not (status := found.next()).getLen():
+                yield status.getPath().toString()
+
     def uri(self) -> str:
         """The path with its scheme and authority, as libraries other than Spark need it."""
         return self._files.makeQualified(self._path).toUri().toASCIIString()
@@ -28,6 +50,24 @@ class SharedPath:
         found = self._files.globStatus(self._new_path(self._path, pattern)) or []
         return sorted(status.getPath().toString() for status in found)
 
+    def glob_backwards(self, pattern: str) -> Iterator[str]:
+        """Like :meth:`glob`, last first, fetching only as many names from the JVM as are used."""
+        found = self._files.globStatus(self._new_path(self._path, pattern)) or []
+        return (found[n].getPath().toString() for n in reversed(range(len(found))))
+
+    def n_bytes(self) -> int:
+        """The size of this file, or of all files below this folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
+    def read_text(self) -> str:
+        with closing(self._files.open(self._path)) as stream:
+            return stream.readAllBytes().decode()
+
+    def write_text(self, text: str) -> None:
+        """Create a small file here; fails if there is one already."""
+        with closing(self._files.create(self._path, False)) as stream:
+            stream.write(text.encode())
+
     def has_match(self, pattern: str) -> bool:
         return bool(self._files.globStatus(self._new_path(self._path, pattern)))
 

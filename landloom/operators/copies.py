@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 
 def drop_copies(rows: DataFrame, key: str) -> DataFrame:
-    """Keep one of the equal rows that share a numeric ``key``.
+    """Keep one of the equal rows that share a ``key``, which is never null.
 
     Unlike in batch, Spark does not combine copies before the shuffle on a stream, so a flood of
     them would all meet in one task. They are therefore thinned out where they are read.
@@ -18,7 +18,8 @@ def drop_copies(rows: DataFrame, key: str) -> DataFrame:
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.take(np.unique(batch[key], return_index=True)[1])
+            numbers = batch[key].dictionary_encode().indices
+            yield batch.take(np.unique(numbers, return_index=True)[1])
 
     if rows.isStreaming:
         rows = rows.mapInArrow(thin, rows.schema)

@@ -8,6 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from landloom.functions.text import trim_document
 from landloom.functions.urls import archive_file_name
+from landloom.model import union_all
+from landloom.operators.copies import drop_copies
 from landloom.operators.crawl import outcomes, reports
 from landloom.operators.crawl.links import find_links
 from landloom.operators.crawl.pages import frame_pairs, framed_fetches
@@ -49,12 +51,14 @@ def archive_new_listings(
     output: str,
     listing_files: DataFrame | None = None,
     min_bytes: int = outcomes.MIN_RECORD_BYTES,
+    state_partitions: int | None = None,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Archive each listing that the fetched result pages link to, once, as its page arrives.
 
-    The archive's own index is the memory of what has been seen, so there is no state store to
-    outgrow, nothing is ever forgotten, and the batch job can take turns on the same folder.
+    The archive is read once, at the start, so the batch job can take turns on the same folder. From
+    then on a listing's name is looked up in the stream's keyed state on the executors' disks, so
+    telling what is new takes a batch no longer as the archive grows. No name is ever forgotten.
     """
     spark = fetch_stream.sparkSession
     awaited = (
@@ -63,20 +67,23 @@ def archive_new_listings(
         .join(archived_names(spark, output, listing_files), "file_name", "left_anti")
     )
     passing = outcomes.passing_tries(fetch_stream, materialize(awaited, "awaited"), min_bytes)
+    # Only names go through the state. Which copy is saved is left to an aggregate, which combines
+    # the copies where they are read and chooses the same one when a batch is run again.
+    unseen = drop_copies(passing.select("file_name"), "file_name")
 
     def archive(batch: DataFrame, batch_id: int) -> None:
         turn = "fetched_at, fetch_id, url, seed_url"
-        first_copies = (
-            batch.groupBy("site", "page_id", "file_name")
-            .agg(F.expr(f"min_by(struct({turn}, host, html), struct({turn})) AS first"))
-            .select("site", "page_id", "file_name", "first.*")
+        copy = f"struct({turn}, site, page_id, host, html)"
+        listings = batch.groupBy("file_name").agg(
+            F.expr(f"min_by({copy}, struct({turn})) FILTER (WHERE html IS NOT NULL) AS first"),
+            F.expr("bool_or(html IS NULL) AS is_unseen"),
         )
-        arrived, n_arrived = materialize_and_measure(first_copies, "listings", "count(*)")
-        known = prefilter(indexed_names(spark, output), arrived, n_arrived, "file_name")
-        new = arrived.join(materialize(known, "known"), "file_name", "left_anti")
+        new = materialize(listings.where("is_unseen").select("first.*"), "listings")
         append_listings(output, new, new, label=batch_label(batch_id))
 
-    return start(release_per_batch(passing, output, archive), output, interval)
+    writer = release_per_batch(union_all([passing, unseen]), output, archive)
+    with state_on_disk(spark, state_partitions):
+        return start(writer, output, interval)
 
 
 def pair_frames(

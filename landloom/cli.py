@@ -17,12 +17,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from landloom.functions.utm import checked_zone
 from landloom.model import Box, TagFilter
-from landloom.plans import coordinates, crawl, extracts, layers, loading, prices
+from landloom.plans import coordinates, crawl, extracts, history, layers, loading, prices
 from landloom.queries.by_name import run_query
 from landloom.runtime import build_session
 from landloom.sources.archive import read_archived_names, read_listing_files
 from landloom.sources.layers import read_layers
 from landloom.sources.map_xml import read_documents, stream_documents
+from landloom.sources.source_index import read_source, read_tiles
 from landloom.sources.tables import read_catalog, read_map, read_parquet, stream_parquet
 from landloom.streaming import crawl as crawl_streams
 from landloom.streaming import maps as map_streams
@@ -36,6 +37,11 @@ JOBS = (
     loading.upsert_nodes,
     loading.upsert_way_nodes,
     loading.load_catalog,
+    history.record_changes,
+    extracts.index_source,
+    extracts.split_source,
+    extracts.fetch_box,
+    extracts.fetch_ids,
     extracts.extract_region,
     extracts.backfill_map,
     layers.build_layers,
@@ -60,6 +66,7 @@ JOBS = (
     prices.estimate_prices,
     prices.crawl_to_prices,
     map_streams.ingest_map,
+    map_streams.follow_changes,
     map_streams.track_gaps,
     crawl_streams.archive_new_listings,
     crawl_streams.pair_frames,
@@ -88,6 +95,7 @@ OPTIONS = {
     "documents": Option("folder of map XML files, or a *.parquet table", read=read_documents),
     "document_stream": Option("folder where map XML files arrive", read=stream_documents),
     "tables": Option("folder with the four base tables", read=read_map),
+    "tiles": Option("output folder of split-source", read=read_tiles),
     "stored_layers": Option("output folder of a layer build", read=read_layers),
     "catalog": Option("feature catalogue, as CSV or as a *.parquet table", read=read_catalog),
     "listing_files": Option(_ARCHIVES, read=read_listing_files, nargs="+"),
@@ -107,7 +115,8 @@ OPTIONS = {
     "filters": Option("tag filters, each key or key=value", TagFilter.parse, nargs="+"),
     "min_bytes": Option("size under which a listing record is rejected", int),
     "max_attempts": Option("tries after which a page is given up", int),
-    "compact_after": Option("patches after which the whole map is written again", int),
+    "kind": Option("node, way or relation"),
+    "ids": Option("ids of elements of that kind", int, nargs="+"),
     "codes": Option("countries whose proxies may be used", nargs="+"),
     "tiers": Option("anonymity tiers, best first", nargs="+"),
     "salt": Option("text that decides the order of the seeds"),
@@ -121,6 +130,16 @@ OPTIONS = {
     "fail_on_invalid": Option("stop at an invalid row instead of setting it aside"),
 }
 
+# These types of parameter accept more than their names otherwise do.
+OPTIONS_BY_TYPE = {
+    "Source": Option("*.parquet table of source elements, or its index or tiles", read=read_source),
+    "MapTables | None": Option("folder with base tables; by default the output", read=read_map),
+}
+
+
+def _option(parameter: inspect.Parameter) -> Option:
+    return OPTIONS_BY_TYPE.get(parameter.annotation) or OPTIONS[parameter.name]
+
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="landloom")
@@ -131,11 +150,12 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(_dashed(job.__name__), help=summary, description=about)
         command.set_defaults(job=job)
         for name, parameter in inspect.signature(job).parameters.items():
-            option, flag = OPTIONS[name], f"--{_dashed(name)}"
+            option, flag = _option(parameter), f"--{_dashed(name)}"
             if parameter.default is False:
                 command.add_argument(flag, action="store_true", help=option.help)
             else:
-                required = parameter.default is parameter.empty
+                may_be_none = parameter.annotation.endswith("| None")
+                required = parameter.default is parameter.empty and not may_be_none
                 command.add_argument(
                     flag, type=option.parse, nargs=option.nargs, required=required, help=option.help
                 )
@@ -150,11 +170,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     given = vars(build_parser().parse_args(argv))
     job = given.pop("job")
     spark = SparkSession.getActiveSession() or build_session()
-    arguments = {
-        name: read(spark, value) if (read := OPTIONS[name].read) else value
-        for name, value in given.items()
-        if value is not None
-    }
+    arguments = {}
+    for name, parameter in inspect.signature(job).parameters.items():
+        value, read = given[name], _option(parameter).read
+        if value is not None:
+            arguments[name] = read(spark, value) if read else value
+        elif parameter.default is parameter.empty:
+            arguments[name] = None
     result = job(**arguments)
     if isinstance(result, StreamingQuery):
         result.awaitTermination()

@@ -94,13 +94,9 @@ def segment_touches_sql(left: str, bottom: str, right: str, top: str) -> str:
         AND least({sides}) <= 0 AND greatest({sides}) >= 0"""
 
 
-def touches_box(line: str, box: Box) -> Column:
-    """Whether a vertex or a segment of the line lies in or on the box."""
-    segment_touches = segment_touches_sql(*(f"{float(edge)!r}d" for edge in astuple(box)))
-    # The last vertex is paired with itself, which also covers a line of one vertex.
-    following = "concat(slice(v, 2, size(v)), slice(v, -1, 1))"
-    touching = f"array_contains(zip_with(v, {following}, (a, b) -> {segment_touches}), true)"
-    return F.expr(bound("v", line, touching))
+def segment_touches(box: Box) -> Column:
+    """Whether the segment from the column ``a`` to the column ``b`` has a point in or on the box."""
+    return F.expr(segment_touches_sql(*(f"double('{float(edge)!r}')" for edge in astuple(box))))
 
 
 def z_order(x: str, y: str) -> Column:

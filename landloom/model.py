@@ -22,9 +22,19 @@ FEATURE = [*ELEMENT, "tag_key", "tag_value"]
 
 BOUNDS = ["min_x", "min_y", "max_x", "max_y"]
 
+TILE = ["tile_x", "tile_y"]
+
 DEFAULT_ZONE = 33
 
 
+def recorded_zone(notes: Mapping[str, str], expected: int | None = None) -> int:
+    """The zone in a map's notes, which must be the ``expected`` one; without one, that or 33."""
+    zone = int(notes.get("zone", expected or DEFAULT_ZONE))
+    if expected not in (None, zone):
+        raise ValueError(f"the map is in zone {zone}, not in zone {expected}")
+    return zone
+
+
 def of_kind(rows: DataFrame, kind: str) -> DataFrame:
     """The rows whose ``osm_element`` is ``kind``."""
     return rows.where(f"osm_element = '{kind}'")
@@ -62,15 +72,7 @@ class MapTables(NamedTuple):
         return self._replace(nodes=self.nodes.withMetadata("node_id", dict(notes)))
 
     def zone(self, expected: int | None = None) -> int:
-        """The recorded zone, which must be the ``expected`` one; without a record, that or 33."""
-        zone = int(self.notes.get("zone", expected or DEFAULT_ZONE))
-        if expected not in (None, zone):
-            raise ValueError(f"the map is in zone {zone}, not in zone {expected}")
-        return zone
-
-    def by_name(self) -> dict[str, DataFrame]:
-        """The tables under the names they are stored by."""
-        return {f"map_{name}": table for name, table in self._asdict().items()}
+        return recorded_zone(self.notes, expected)
 
     def only(self, elements: DataFrame) -> MapTables:
         """The rows that belong to ``elements``."""
@@ -90,6 +92,22 @@ class MapTables(NamedTuple):
         )
 
 
+class SourceIndex(NamedTuple):
+    """The map source with two tables that spare extracts a scan; see ``sources.source_index``."""
+
+    elements: DataFrame
+    parents: DataFrame
+    tags: DataFrame
+
+
+# What extracts and backfills draw from: a table of source elements, or its index.
+Source = DataFrame | SourceIndex
+
+
+def source_elements(source: Source) -> DataFrame:
+    return source.elements if isinstance(source, SourceIndex) else source
+
+
 class Layers(NamedTuple):
     """Features with their geometry, bounding box and measures, by type of geometry."""
 

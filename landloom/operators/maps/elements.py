@@ -39,7 +39,7 @@ def way_node_rows(elements: DataFrame, *carried: str) -> DataFrame:
     )
 
 
-def member_rows(elements: DataFrame) -> DataFrame:
+def member_rows(elements: DataFrame, *carried: str) -> DataFrame:
     """One row per member: ``member_no`` counts in the relation, ``pos`` in its kind and role.
 
     The members are sorted and cut into runs inside their row, so numbering needs no shuffle.
@@ -50,11 +50,12 @@ def member_rows(elements: DataFrame) -> DataFrame:
         i = 0 OR m[i].kind != m[i - 1].kind OR m[i].role != m[i - 1].role)"""
     runs = """transform(starts, (start, n) ->
         slice(m, start + 1, coalesce(get(starts, n + 1), size(m)) - start))"""
+    each_run = f"explode({bound('m', entries, bound('starts', starts, runs))}) AS run"
     return (
         of_kind(elements, "relation")
         .where("size(members) > 0")
-        .selectExpr("osm_id", f"explode({bound('m', entries, bound('starts', starts, runs))}) run")
-        .selectExpr("osm_id", "posexplode(run) AS (place, member)")
+        .selectExpr("osm_id", each_run, *carried)
+        .selectExpr("osm_id", "posexplode(run) AS (place, member)", *carried)
         .selectExpr(
             "osm_id AS rel_id",
             "member.member_no",
@@ -62,29 +63,36 @@ def member_rows(elements: DataFrame) -> DataFrame:
             "member.ref AS osm_id",
             "member.role AS osm_role",
             "place + 1 AS pos",
+            *carried,
         )
     )
 
 
-def tag_rows(elements: DataFrame) -> DataFrame:
+def tag_rows(elements: DataFrame, *carried: str) -> DataFrame:
     """One row per distinct tag of each element."""
     pairs = F.inline(sorted_distinct("tags")).alias("tag_key", "tag_value")
-    return elements.select("osm_id", "osm_element", pairs)
+    return elements.select("osm_id", "osm_element", pairs, *carried)
 
 
-def to_base_tables(elements: DataFrame, zone: int) -> MapTables:
-    """The base tables of usable elements that occur once each."""
+def to_base_tables(elements: DataFrame, zone: int, *carried: str) -> MapTables:
+    """The base tables of usable elements that occur once each, or once per ``carried`` value."""
+    members = member_rows(elements, *carried)
     return MapTables(
-        node_rows(elements, zone),
-        way_node_rows(elements),
-        member_rows(elements).select("rel_id", "osm_id", "osm_element", "pos", "osm_role"),
-        tag_rows(elements),
+        node_rows(elements, zone, *carried),
+        way_node_rows(elements, *carried),
+        members.select("rel_id", "osm_id", "osm_element", "pos", "osm_role", *carried),
+        tag_rows(elements, *carried),
     )
 
 
+def with_counts(elements: DataFrame) -> DataFrame:
+    """Add the length ``n_refs`` of the node or member list, and the ``n_tags`` that differ."""
+    n_refs = F.expr("greatest(array_size(refs), array_size(members), 0L)")
+    n_tags = F.greatest(F.array_size(sorted_distinct("tags")), F.expr("0L"))
+    return elements.withColumns({"n_refs": n_refs, "n_tags": n_tags})
+
+
 def describe(elements: DataFrame, zone: int) -> DataFrame:
-    """Add a node's ``x, y``, the length ``n_refs`` of the node or member list, and ``n_tags``."""
+    """Add a node's ``x, y``, and the columns of :func:`with_counts`."""
     placed = F.expr("osm_element = 'node'") & degrees_problem().isNull()
-    n_refs = "greatest(array_size(refs), array_size(members), 0L)"
-    n_tags = F.greatest(F.array_size(sorted_distinct("tags")), F.expr("0L"))
-    return project(elements, zone, placed).withColumns({"n_refs": F.expr(n_refs), "n_tags": n_tags})
+    return with_counts(project(elements, zone, placed))

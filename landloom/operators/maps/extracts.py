@@ -1,45 +1,54 @@
-"""Drawing a region, or the gaps of a stored map, from a much larger table of source elements.
+"""Drawing a region, or the gaps of a stored map, from a much larger source of elements.
 
-Each step materializes the keys it found, and the next scan of the source is filtered by them, so
-only rows that are wanted are shuffled. Relations, which are few and needed often, are read once.
+Each step writes down the elements that it found, and the next one looks them up as
+``lookup.Wanted`` describes. A plain source table is still scanned for its tags and once for the
+node lists of its ways. An indexed source has tables for both, and nothing of it is read whole.
 """
 
 from __future__ import annotations
 
+import functools
+import operator
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landloom.functions.geometry import touches_box
-from landloom.model import ELEMENT, Box, MapTables, TagFilter, of_kind
+from landloom.functions.geometry import bounds_meet, segment_touches
+from landloom.model import (
+    ELEMENT,
+    Box,
+    MapTables,
+    Source,
+    SourceIndex,
+    TagFilter,
+    of_kind,
+    source_elements,
+)
 from landloom.operators.graphs import shortest_distances
-from landloom.operators.maps.elements import way_node_rows
+from landloom.operators.lookup import Wanted
 from landloom.operators.maps.gaps import missing_elements
-from landloom.runtime import join_lookup, materialize, materialize_and_measure, prefilter
+from landloom.operators.maps.indexing import AS_ELEMENT, listed_by, node_positions, parent_rows
+from landloom.runtime import join_lookup, materialize
+from landloom.sources.source_index import with_tag_key
 
 # How an element got into an extract. Of several ways, the first counts.
 STAGES = ("selected", "parent", "child", "backfilled")
 _SELECTED, _PARENT, _CHILD, _BACKFILLED = range(len(STAGES))
 
 
-def fetch(source: DataFrame, wanted: DataFrame, how: str = "inner") -> DataFrame:
+def fetch(source: Source, wanted: DataFrame, how: str = "inner") -> DataFrame:
     """Join distinct ``wanted`` elements to their source rows, whose copies count once.
 
     With ``how="left"``, those that the source lacks stay, and ``in_source`` is false.
     """
-    wanted, n_wanted = materialize_and_measure(wanted, "wanted", "count(*)")
-    found = prefilter(source, wanted, n_wanted, ", ".join(ELEMENT)).dropDuplicates(ELEMENT)
-    joined = wanted.join(found.selectExpr("*", "true AS in_source"), ELEMENT, how)
+    keys = Wanted(wanted)
+    found = keys.found_in(source_elements(source)).dropDuplicates(ELEMENT)
+    joined = keys.rows.join(found.selectExpr("*", "true AS in_source"), ELEMENT, how)
     return joined.fillna(False, ["in_source"])
 
 
-def _rows_of(source: DataFrame, kind: str, keys: DataFrame) -> DataFrame:
-    """Join the ``keys`` of one kind to the source, which is filtered by them at its scan."""
-    keys, n_keys = materialize_and_measure(of_kind(keys, kind).distinct(), "keys", "count(*)")
-    return prefilter(of_kind(source, kind), keys, n_keys, "osm_id").join(keys, ELEMENT)
-
-
 def _listed(owners: DataFrame, kind: str, *carried: str) -> DataFrame:
     """The elements that the ways or relations among ``owners`` list, with ``carried`` columns."""
     if kind == "way":
@@ -49,15 +58,30 @@ def _listed(owners: DataFrame, kind: str, *carried: str) -> DataFrame:
     return of_kind(owners, kind).selectExpr(*listed, *carried)
 
 
-def children_of(source: DataFrame, relations: DataFrame, owners: DataFrame) -> DataFrame:
-    """What ``owners`` are made of, each child with its owner's other columns; repeats occur.
+def _children(table: DataFrame, owners: Wanted, kind: str, *carried: str) -> DataFrame:
+    """The nodes and ways that the ``owners`` of one kind list in ``table``; repeats occur."""
+    lists = owners.joined(owners.narrowed(table, [kind]))
+    return _listed(lists, kind, *carried).where("osm_element != 'relation'")
+
+
+def with_children(source: Source, owners: DataFrame) -> DataFrame:
+    """``owners`` and what they are made of, with the owner's other columns and ``is_child``.
 
     That is a way's nodes, and a relation's nodes, ways and those ways' nodes, but no relations.
+    Repeats occur, and the source need not have the children.
     """
     carried = owners.drop(*ELEMENT).columns
-    members = _listed(relations.join(owners, ELEMENT), "relation", *carried)
-    nodes = _listed(_rows_of(source, "way", owners.unionByName(members)), "way", *carried)
-    return members.where("osm_element != 'relation'").unionByName(nodes)
+    reached = owners.selectExpr(*ELEMENT, *carried, "false AS is_child")
+    for kind in ("relation", "way"):
+        known = Wanted(reached if kind == "relation" else reached.distinct())
+        reached = known.rows.union(_children(source_elements(source), known, kind, *carried, "true"))
+    return reached
+
+
+def fetch_with_children(source: Source, requested: DataFrame) -> DataFrame:
+    """The source rows of the ``requested`` elements and of their children, marked ``is_child``."""
+    reached = with_children(source, requested.select(ELEMENT)).groupBy(ELEMENT)
+    return fetch(source, reached.agg(F.bool_and("is_child").alias("is_child"))).drop("in_source")
 
 
 def _matches(wanted: TagFilter) -> Column:
@@ -67,94 +91,132 @@ def _matches(wanted: TagFilter) -> Column:
     return F.array_contains("tags", tag)
 
 
-def _tagged(elements: DataFrame, filters: Sequence[TagFilter]) -> DataFrame:
-    """Each element with its ``members``, and in ``matched`` the filters that it matches."""
+def _tagged(elements: DataFrame, filters: Sequence[TagFilter], box: Box) -> DataFrame:
+    """Each element with its lists, and the filters it has ``matched``; no node outside the box."""
     labels = F.array([F.when(_matches(wanted), str(wanted)) for wanted in filters])
     matched = F.array_compact(labels.cast("array<string>")).alias("matched")
-    return elements.select(*ELEMENT, "members", matched)
-
-
-def _touching(source: DataFrame, parts: DataFrame, box: Box) -> DataFrame:
-    """The nodes and ways among ``parts`` that touch the box; nodes without a position drop out."""
-    of_ways = way_node_rows(_rows_of(source, "way", parts).select(*ELEMENT, "refs").distinct())
-    of_nodes = of_kind(parts, "node").distinct().selectExpr("*", "1 AS pos", "osm_id AS node_id")
-    vertices = of_nodes.union(of_ways.selectExpr("'way'", "*"))
-    vertices, n_vertices = materialize_and_measure(vertices, "vertices", "count(*)")
-    positions = (
-        of_kind(source, "node")
-        .where("abs(lat) + abs(lon) < double('inf')")
-        .selectExpr("osm_id AS node_id", "struct(lon AS x, lat AS y) AS position")
-    )
-    previous = f"lag(position) OVER (PARTITION BY {', '.join(ELEMENT)} ORDER BY pos)"
-    return (
-        vertices.join(prefilter(positions, vertices, n_vertices, "node_id").distinct(), "node_id")
-        .selectExpr(*ELEMENT, f"array(coalesce({previous}, position), position) AS segment")
-        .where(touches_box("segment", box))
-        .select(ELEMENT)
-        .distinct()
-    )
+    in_box = F.col("lon").between(box.left, box.right) & F.col("lat").between(box.bottom, box.top)
+    near = elements.where(F.expr("osm_element != 'node'") | in_box)
+    return near.select(*ELEMENT, "refs", "members", matched)
+
+
+def _candidates(source: Source, filters: Sequence[TagFilter], box: Box) -> DataFrame:
+    """The source rows that a selection has to look at. An index rules out all but a few."""
+    if not isinstance(source, SourceIndex):
+        return source
+
+    def is_match(wanted: TagFilter) -> Column:
+        has_value = wanted.value is None or F.col("tag_value") == wanted.value
+        return with_tag_key(source.tags, wanted.key) & has_value
+
+    matching = source.tags.where(functools.reduce(operator.or_, map(is_match, filters), F.lit(False)))
+    return Wanted(matching.where(bounds_meet(box)).select(ELEMENT)).found_in(source.elements)
+
 
+def way_segments(vertices: DataFrame, positions: DataFrame) -> DataFrame:
+    """Each owner of ``vertices`` with its segments from ``a`` to ``b``; the first has no length.
 
-def _select(source: DataFrame, tagged: DataFrame, box: Box) -> DataFrame:
-    tagged = tagged.withColumn("tag_filter", F.explode("matched"))
-    # A node or a way is its own only part; a relation's parts are its members.
+    Vertices are nodes with their ``owner`` and ``pos``. Those without a position drop out.
+    """
+    previous = "lag(b) OVER (PARTITION BY owner ORDER BY pos)"
+    placed = vertices.join(positions, ELEMENT).selectExpr("owner", "pos", "struct(x, y) AS b")
+    return placed.selectExpr("owner.*", f"coalesce({previous}, b) AS a", "b")
+
+
+def way_vertices(ways: DataFrame) -> DataFrame:
+    """The nodes of ways as :func:`way_segments` takes them."""
+    listed = ["'node' AS osm_element", "posexplode(refs) AS (pos, osm_id)"]
+    return of_kind(ways, "way").selectExpr("struct(osm_element, osm_id) AS owner", *listed)
+
+
+def _select(elements: DataFrame, tagged: DataFrame, box: Box) -> DataFrame:
+    """The ``tagged`` nodes, which lie in the box, and the ways and relations that touch it."""
+    matching = tagged.where("size(matched) > 0")
+    members = Wanted(_listed(matching, "relation"))
+    lists = [*ELEMENT, "refs"]
+    ways = of_kind(matching, "way")[lists].union(members.found_in(elements, ["way"])[lists])
+    # A member node is judged like a way of one vertex.
+    alone = of_kind(members.rows, "node").selectExpr("struct(*)", "osm_element", "0", "osm_id")
+    vertices = Wanted(way_vertices(ways.dropDuplicates(ELEMENT)).union(alone))
+    positions = node_positions(vertices.found_in(elements, ["node"])).dropDuplicates(ELEMENT)
+    inside = way_segments(vertices.rows, positions).where(segment_touches(box))
+
+    per_filter = matching.withColumn("tag_filter", F.explode("matched"))
     whole = "struct(tag_filter, osm_element, osm_id) AS whole"
-    parts = tagged.selectExpr(*ELEMENT, whole).union(_listed(tagged, "relation", whole))
-    inside = _touching(source, parts.select(ELEMENT), box)
-    return parts.join(inside, ELEMENT).select("whole.*").distinct()
+    parts = of_kind(per_filter, "way").selectExpr(*ELEMENT, whole)
+    parts = parts.union(_listed(per_filter, "relation", whole))
+    touching = parts.join(inside, ELEMENT, "left_semi").select("whole.*")
+    return touching.union(of_kind(per_filter, "node").select("tag_filter", *ELEMENT)).distinct()
 
 
-def select_in_box(source: DataFrame, filters: Sequence[TagFilter], box: Box) -> DataFrame:
+def select_in_box(source: Source, filters: Sequence[TagFilter], box: Box) -> DataFrame:
     """``tag_filter`` and element, for each element that matches a filter and reaches into ``box``.
 
     A way does so with a node or a segment, and a relation with a direct node or way member.
     """
-    tagged = materialize(_tagged(source, filters).where("size(matched) > 0"), "tagged")
-    return _select(source, tagged, box)
+    tagged = _tagged(_candidates(source, filters, box), filters, box).where("size(matched) > 0")
+    return _select(source_elements(source), materialize(tagged, "tagged"), box)
+
 
+class _Lists(NamedTuple):
+    """Where an extract finds the members of relations, and the parents of elements."""
 
-def _parents_of(source: DataFrame, relations: DataFrame, selected: DataFrame, n: int) -> DataFrame:
-    """The ways that use the ``n`` selected elements, and the relations that use either."""
+    relations: DataFrame
+    parents: DataFrame
+    is_indexed: bool
 
-    def users(kind: str, mentions: DataFrame, used: DataFrame) -> DataFrame:
-        user = [f"'{kind}' AS osm_element", "user_id AS osm_id"]
-        found = mentions.where("osm_element != 'relation'").join(used, ELEMENT)
-        return materialize(found.selectExpr("tag_filter", *user).distinct(), "parents")
+    def members_of(self, owners: Wanted, *carried: str) -> DataFrame:
+        relations = self._for(owners, self.relations, ["relation"])
+        return _listed(owners.joined(relations), "relation", *carried)
 
-    by_ways = prefilter(_listed(source, "way", "osm_id AS user_id"), selected, n, "osm_id")
-    ways = users("way", by_ways, selected)
-    by_relations = _listed(relations, "relation", "osm_id AS user_id")
-    return ways.union(users("relation", by_relations, selected.union(ways)))
+    def users_of(self, used: Wanted, kind: str) -> DataFrame:
+        """The ways or the relations that list a used node or way, each with its ``tag_filter``."""
+        mentions = listed_by(self.parents, kind)
+        mentions = self._for(used, mentions, ["node"] if kind == "way" else ["node", "way"])
+        return used.joined(mentions).selectExpr(*AS_ELEMENT, "tag_filter").distinct()
+
+    def _for(self, wanted: Wanted, table: DataFrame, kinds: Sequence[str]) -> DataFrame:
+        return wanted.narrowed(table, kinds) if self.is_indexed else table
 
 
 def region(
-    source: DataFrame, filters: Sequence[TagFilter], box: Box, backfill: bool = False
+    source: Source, filters: Sequence[TagFilter], box: Box, backfill: bool = False
 ) -> DataFrame:
     """What :func:`select_in_box` selects, the elements that use it, and all those are made of.
 
     Returns each element once with its ``stage`` and the sorted ``filters`` that reach it. The
     source need not have them all. ``backfill`` also closes the gaps of that set, once.
     """
-    tagged = _tagged(source, filters).where("size(matched) > 0 OR osm_element = 'relation'")
-    tagged = materialize(tagged, "tagged")
-    relations = of_kind(tagged, "relation")
-    selected, n = materialize_and_measure(_select(source, tagged, box), "selected", "count(*)")
-    parents = _parents_of(source, relations, selected, n)
-
-    def at(stage: int, elements: DataFrame) -> DataFrame:
-        reached_by = "string(NULL)" if stage == _BACKFILLED else "tag_filter"
-        return elements.selectExpr(*ELEMENT, f"{reached_by} AS tag_filter", f"{stage} AS stage")
-
-    owners = at(_CHILD, parents)
+    tagged = _tagged(_candidates(source, filters, box), filters, box)
+    tagged = materialize(tagged.where("size(matched) > 0 OR osm_element = 'relation'"), "tagged")
+    if isinstance(source, SourceIndex):
+        lists = _Lists(source.elements, source.parents, is_indexed=True)
+    else:
+        # Relations are few and needed often, so the scan for tags has kept them all.
+        lists = _Lists(tagged, parent_rows(source, tagged), is_indexed=False)
+
+    selected = _select(source_elements(source), tagged, box)
+    found = Wanted(selected.selectExpr(*ELEMENT, "tag_filter", f"{_SELECTED} AS stage"))
+    for kind in ("way", "relation"):
+        found = Wanted(found.rows.union(lists.users_of(found, kind).selectExpr("*", f"{_PARENT}")))
+
+    # A parent's nodes and ways are its children. All else that is listed is a gap.
+    is_child = f"stage = {_PARENT} AND osm_element != 'relation'"
+    listed = lists.members_of(found, "tag_filter", "stage").union(of_kind(found.rows, "way"))
+    listed = listed.where(F.expr(is_child) | backfill).selectExpr(
+        *ELEMENT,
+        f"IF({is_child}, tag_filter, NULL) AS tag_filter",
+        f"IF({is_child}, {_CHILD}, {_BACKFILLED}) AS stage",
+    )
     if backfill:
-        # Parents bring their nodes and ways anyway. What is left to fill is the contents of
-        # selected elements, and the child relations of both with their contents.
-        listed = _listed(relations.join(selected.union(parents), ELEMENT, "left_semi"), "relation")
-        unfilled = selected.select(ELEMENT).union(of_kind(listed, "relation")).distinct()
-        owners = owners.union(materialize(at(_BACKFILLED, unfilled), "unfilled"))
-    reached = at(_SELECTED, selected).union(at(_PARENT, parents)).union(owners)
+        gaps = Wanted(listed)
+        members = lists.members_of(gaps, "tag_filter", "stage")
+        listed = gaps.rows.union(members.where("osm_element != 'relation'"))
+    owners = Wanted(listed.distinct())
+    nodes = _children(source_elements(source), owners, "way", "tag_filter", "stage")
     return (
-        reached.union(children_of(source, relations, owners))
+        found.rows.union(owners.rows)
+        .union(nodes)
         .groupBy(ELEMENT)
         .agg(
             F.expr(f"array{STAGES}[min(stage)] AS stage"),
@@ -163,7 +225,7 @@ def region(
     )
 
 
-def backfill(source: DataFrame, tables: MapTables, until_complete: bool = False) -> DataFrame:
+def backfill(source: Source, tables: MapTables, until_complete: bool = False) -> DataFrame:
     """The gaps of ``tables`` and the children they bring, each with its source row if it has one.
 
     ``is_gap`` tells gaps from mere children, and ``in_source`` what could be fetched. With
@@ -173,19 +235,18 @@ def backfill(source: DataFrame, tables: MapTables, until_complete: bool = False)
     Only a child relation can lead to yet more elements. The repetitions are therefore worked out
     on the small graph of relations, and ways and nodes are read once, however deep it is.
     """
-    gaps = materialize(missing_elements(tables).select(ELEMENT), "gaps")
-    owners = gaps.selectExpr("*", "1 AS round_no")
+    gaps = missing_elements(tables).selectExpr(*ELEMENT, "1 AS round_no")
     if until_complete:
-        owners = materialize(owners.union(_nested_gaps(source, tables, gaps)), "gaps")
+        gaps = materialize(gaps, "gaps")
+        gaps = gaps.union(_nested_gaps(source_elements(source), tables, gaps))
     wanted = (
-        owners.selectExpr("*", "true AS is_gap")
-        .union(children_of(source, source, owners).selectExpr("*", "false"))
+        with_children(source, gaps)
         .groupBy(ELEMENT)
-        .agg(F.min("round_no").alias("round_no"), F.bool_or("is_gap").alias("is_gap"))
+        .agg(F.min("round_no").alias("round_no"), F.expr("bool_or(NOT is_child) AS is_gap"))
     )
     # A child that the source lacks comes up as a gap one repetition after its owner.
     round_no = F.expr("round_no + int(NOT is_gap AND NOT in_source)")
-    return materialize(fetch(source, wanted, "left").withColumn("round_no", round_no), "fetched")
+    return fetch(source, wanted, "left").withColumn("round_no", round_no)
 
 
 def _nested_gaps(source: DataFrame, tables: MapTables, gaps: DataFrame) -> DataFrame:
@@ -203,3 +264,20 @@ def _nested_gaps(source: DataFrame, tables: MapTables, gaps: DataFrame) -> DataF
         .where("distance > 0")
         .selectExpr("'relation' osm_element", "vertex AS osm_id", "int(distance) + 1 AS round_no")
     )
+
+
+def gaps_of(elements: DataFrame) -> DataFrame:
+    """``gaps.missing_elements`` of the base tables that ``elements`` give, in one shuffle."""
+    is_loaded = "osm_element = 'node' OR size(refs) > 0 OR size(members) > 0"
+    loaded = elements.where(is_loaded).selectExpr(*ELEMENT, "string(NULL) AS parent_element")
+    return (
+        loaded.unionByName(parent_rows(elements, elements).drop("parent_id"))
+        .groupBy(ELEMENT)
+        .agg(
+            F.expr("bool_or(parent_element IS NULL) AS is_loaded"),
+            F.expr("count_if(parent_element = 'way') AS n_ways"),
+            F.expr("count_if(parent_element = 'relation') AS n_relations"),
+        )
+        .where("NOT is_loaded")
+        .drop("is_loaded")
+    )

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landloom.model import ELEMENT, MapTables, ids_of, union_named
-from landloom.operators.maps.elements import node_rows, to_base_tables, way_node_rows
+from landloom.model import ELEMENT, MapTables, union_named
+from landloom.operators.maps.elements import node_rows, to_base_tables
 
 
 def distinct_members(members: DataFrame) -> DataFrame:
@@ -25,16 +25,19 @@ def without_repeats(tables: MapTables) -> MapTables:
     return MapTables(nodes, way_nodes.distinct(), distinct_members(members), tags.distinct())
 
 
-def stack_tables(tables: MapTables) -> DataFrame:
+def stack_tables(tables: MapTables, *carried: str) -> DataFrame:
     """All rows of the four tables in one, named by ``base_table`` and the owning element."""
     named = {
-        "nodes": tables.nodes.selectExpr("'node' AS osm_element", "node_id AS osm_id", "x", "y"),
+        "nodes": tables.nodes.selectExpr(
+            "'node' AS osm_element", "node_id AS osm_id", "x", "y", *carried
+        ),
         "way_nodes": tables.way_nodes.selectExpr(
             "'way' AS osm_element",
             "way_id AS osm_id",
             "pos",
             "'node' AS ref_element",
             "node_id AS ref_id",
+            *carried,
         ),
         "members": tables.members.selectExpr(
             "'relation' AS osm_element",
@@ -43,6 +46,7 @@ def stack_tables(tables: MapTables) -> DataFrame:
             "osm_element AS ref_element",
             "osm_id AS ref_id",
             "osm_role",
+            *carried,
         ),
         "tags": tables.tags,
     }
@@ -72,17 +76,15 @@ def summarize_elements(tables: MapTables, notes: DataFrame) -> DataFrame:
     return notes.join(counts, ELEMENT, "full").fillna(0, ["n_refs", "n_tags"])
 
 
-def upsert_nodes(stored: DataFrame, incoming: DataFrame, zone: int) -> DataFrame:
-    """One row per node with its winning position, the ``action``, its file and its old position."""
+def node_changes(stored: DataFrame, incoming: DataFrame, zone: int) -> DataFrame:
+    """Each incoming node with its position, the ``action``, its file and its old position."""
     new = node_rows(incoming, zone, "file_id")
-    old = stored.selectExpr("node_id", "x AS old_x", "y AS old_y")
-    kept = stored.join(new, "node_id", "left_anti").selectExpr("*", "'kept' AS action")
-    loaded = new.join(old.join(new, "node_id", "left_semi"), "node_id", "left")
-    action = F.expr("IF(old_x IS NULL, 'inserted', 'updated')")
-    return kept.unionByName(loaded.withColumn("action", action), allowMissingColumns=True)
+    old = stored.selectExpr("node_id", "x AS old_x", "y AS old_y").join(new, "node_id", "left_semi")
+    action = "IF(old_x IS NULL, 'inserted', 'updated') AS action"
+    changed = new.join(old, "node_id", "left")
+    return changed.selectExpr("node_id", "x", "y", action, "file_id", "old_x", "old_y")
 
 
-def upsert_way_nodes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The way nodes with each incoming way's whole list replaced, and the file it came from."""
-    kept = stored.join(ids_of(incoming, "way", "way_id"), "way_id", "left_anti").distinct()
-    return kept.unionByName(way_node_rows(incoming, "file_id"), allowMissingColumns=True)
+def upsert(stored: DataFrame, new_rows: DataFrame, key: str) -> DataFrame:
+    """``stored`` with ``new_rows`` in place of all rows that share a ``key`` with one of them."""
+    return stored.join(new_rows, key, "left_anti").unionByName(new_rows.select(stored.columns))

@@ -6,7 +6,7 @@ import itertools
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from landloom.runtime import join_lookup, materialize
@@ -36,6 +36,23 @@ def number_rows(rows: DataFrame, order_by: Sequence[Column | str], name: str) ->
     return Numbered(placed.withColumn(name, serial), sum(sizes.values()))
 
 
+def with_next(
+    rows: DataFrame, per: Sequence[str], order_by: Sequence[str], stretch: Column
+) -> DataFrame:
+    """Add ``next``: the ``order_by`` values of the following row of the same group, if any.
+
+    ``stretch`` is never null and cuts that order into parts, such as hours. Each part of a group
+    is sorted on its own, and only its first row meets those of the other parts.
+    """
+    own, part = F.struct(*order_by), [*per, "stretch"]
+    cut = rows.withColumn("stretch", stretch)
+    firsts = cut.groupBy(part).agg(F.min(own).alias("first"))
+    beyond = F.lead("first").over(Window.partitionBy(*per).orderBy("stretch"))
+    within = F.lead(own).over(Window.partitionBy(part).orderBy(*order_by))
+    joined = cut.join(firsts.select(*part, beyond.alias("beyond")), part)
+    return joined.select(*rows.columns, F.coalesce(within, F.col("beyond")).alias("next"))
+
+
 def keep_best_tier(rows: DataFrame, per: str, tier: str, preference: Sequence[str]) -> DataFrame:
     """For each value of ``per``, keep the rows of the most preferred tier that has any."""
     tiers = F.lit(list(preference)).cast("array<string>")

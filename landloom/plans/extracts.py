@@ -1,25 +1,73 @@
-"""Jobs that draw elements from the map source into base tables."""
+"""Jobs that prepare the map source for requests, and draw elements from it into base tables."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from landloom.model import DEFAULT_ZONE, ELEMENT, Box, MapTables, TagFilter
-from landloom.operators.maps import extracts, merging
+from landloom.model import DEFAULT_ZONE, ELEMENT, KINDS, Box, MapTables, Source, TagFilter
+from landloom.operators.maps import extracts, indexing, merging
 from landloom.operators.maps.elements import describe, split_placeable, to_base_tables
-from landloom.operators.maps.gaps import mark_loaded, missing_elements
+from landloom.operators.maps.gaps import mark_loaded
+from landloom.operators.maps.tiles import deal_into_tiles, tiles_meeting
 from landloom.operators.maps.versions import CONTENT
 from landloom.runtime import materialize, tidying_up
 from landloom.sources.releases import Release, publish
+from landloom.sources.shards import materialize_touching
+from landloom.sources.source_index import in_tiles, publish_source
+from landloom.sources.stored_map import NO_REPEATS, MapUpdate, publish_map
 
 _QUARANTINED = [*ELEMENT, "lat", "lon", "reason"]
 
 
+@tidying_up()
+def index_source(source: DataFrame, output: str) -> Release:
+    """Store the source so that extracts and backfills read only what they need of it.
+
+    ``elements`` holds each element once, and ``parents`` the ways and relations that list it, both
+    in folders by kind and id range. ``tags`` holds each tag with its element's bounding box, by
+    key and place. The output folder can stand in for the source in later jobs.
+    """
+    elements = materialize(source.dropDuplicates(ELEMENT), "elements")
+    parents = indexing.parent_rows(elements, elements)
+    tags = materialize(indexing.placed_tags(elements, parents), "tags")
+    return publish_source(output, {"elements": elements, "parents": parents, "tags": tags})
+
+
+@tidying_up()
+def split_source(source: DataFrame, output: str) -> Release:
+    """Cut the source into self-contained tiles of a quarter degree.
+
+    ``tiles`` holds the elements whole, with null for the tile of those that lie in none.
+    ``elements`` holds each once by kind and id range, so the folder can stand in for the source.
+    """
+    elements = materialize(source.dropDuplicates(ELEMENT), "elements")
+    tiles = materialize(deal_into_tiles(elements), "tiles")
+    return publish_source(output, {"elements": elements, "tiles": tiles})
+
+
+@tidying_up()
+def fetch_box(tiles: DataFrame, box: Box, filters: Sequence[TagFilter], output: str) -> Release:
+    """From the tiles that a box meets, write what matches a filter there, with its relatives."""
+    near = in_tiles(tiles, *tiles_meeting(box))
+    found = extracts.fetch(near, extracts.region(near, filters, box))
+    return publish(output, {"source_elements": found.drop("in_source")})
+
+
+@tidying_up()
+def fetch_ids(source: Source, kind: str, ids: Sequence[int], output: str) -> Release:
+    """Write the elements of one kind with these ids, and their children, as the source has them."""
+    if kind not in KINDS:
+        raise ValueError(f"kind must be one of {', '.join(KINDS)}, not {kind!r}")
+    rows, schema = [(kind, osm_id) for osm_id in ids], "osm_element string, osm_id bigint"
+    requested = SparkSession.active().createDataFrame(rows, schema)
+    return publish(output, {"source_elements": extracts.fetch_with_children(source, requested)})
+
+
 @tidying_up()
 def extract_region(
-    source: DataFrame, box: Box, filters: Sequence[TagFilter], output: str, zone: int = DEFAULT_ZONE
+    source: Source, box: Box, filters: Sequence[TagFilter], output: str, zone: int = DEFAULT_ZONE
 ) -> Release:
     """Store the elements that match a filter in a box, with their relatives and one backfill.
 
@@ -29,19 +77,19 @@ def extract_region(
     wanted = extracts.region(source, filters, box, backfill=True)
     elements = materialize(extracts.fetch(source, wanted).drop("in_source"), "extract")
     placeable, rejected = split_placeable(elements)
-    tables = to_base_tables(placeable, zone)
     reports = {
         "elements": describe(elements, zone).drop(*CONTENT),
-        "gaps": missing_elements(tables),
+        "gaps": extracts.gaps_of(placeable),
         "quarantine": rejected.select(_QUARANTINED),
     }
-    return publish(output, {**tables.by_name(), **reports}, notes={"zone": zone})
+    notes = {"zone": zone, **NO_REPEATS}
+    return publish_map(output, to_base_tables(placeable, zone), reports, notes)
 
 
 @tidying_up()
 def backfill_map(
-    source: DataFrame,
-    tables: MapTables,
+    source: Source,
+    tables: MapTables | None,
     output: str,
     zone: int | None = None,
     until_complete: bool = False,
@@ -52,18 +100,19 @@ def backfill_map(
     Fetched elements replace stored ones whole, except that a node which cannot be projected goes
     to ``quarantine`` and replaces nothing. ``not_in_source`` lists the gaps that had to stay.
     """
-    zone = tables.zone(zone)
-    found = extracts.backfill(source, tables, until_complete)
+    update = MapUpdate.begin(SparkSession.active(), tables, output, zone)
+    found = extracts.backfill(source, tables or update.stored, until_complete)
     if not until_complete:
         found = found.where("is_gap OR in_source")
+    found, touched = materialize_touching(found, "fetched")
+    update = update.around(touched)
     placeable, rejected = split_placeable(found.where("in_source"))
-    merged = merging.merge_elements(tables, placeable, zone)
-    elements = mark_loaded(describe(found, zone).drop(*CONTENT), tables, "was_loaded")
+    elements = mark_loaded(describe(found, update.zone).drop(*CONTENT), update.stored, "was_loaded")
     elements = materialize(elements, "backfilled")
     reports = {
         "elements": elements,
         "not_in_source": elements.where("NOT in_source AND NOT was_loaded").select(ELEMENT),
         "quarantine": rejected.select(_QUARANTINED),
     }
-    notes = {**tables.notes, "zone": zone}
-    return publish(output, {**merged.by_name(), **reports}, label=label, notes=notes)
+    merged = merging.merge_elements(update.stored, placeable, update.zone)
+    return update.publish(merged, reports, label)

@@ -7,7 +7,7 @@ import functools
 from pyspark.sql import DataFrame
 
 from landloom.functions.utm import zone_srid
-from landloom.model import DEFAULT_ZONE, ELEMENT, Layers, MapTables
+from landloom.model import DEFAULT_ZONE, ELEMENT, Layers, MapTables, Source, source_elements
 from landloom.operators.maps import layer_reports, layers, refresh
 from landloom.operators.maps.elements import split_placeable
 from landloom.operators.maps.gaps import missing_elements
@@ -17,7 +17,9 @@ from landloom.plans import loading
 from landloom.plans.extracts import backfill_map
 from landloom.runtime import concurrently, materialize, tidying_up
 from landloom.sources.layers import arranged, read_layers, write_layers
-from landloom.sources.releases import Release, list_releases, publish
+from landloom.sources.positions import fingerprints
+from landloom.sources.releases import Release, publish, release_in_force
+from landloom.sources.stored_map import MapUpdate
 from landloom.sources.tables import read_map
 
 
@@ -50,24 +52,27 @@ def build_layers_by_zone(source: DataFrame, catalog: DataFrame, output: str) ->
 @tidying_up()
 def update_map(
     documents: DataFrame,
-    source: DataFrame,
+    source: Source,
     catalog: DataFrame,
     output: str,
     zone: int | None = None,
 ) -> Release:
     """Update the map in the output folder: merge downloads, fill gaps once, and build ``layers``.
 
-    The releases are labelled by a fingerprint of the downloads. A second run with the same ones
-    skips what is complete, so it neither merges over the backfill nor follows further gaps.
+    The releases are labelled by a fingerprint of the distinct downloads and of the source. A run
+    that finds its own label on the release in force continues from there, so it neither merges
+    over its backfill nor follows further gaps. Any other run is a whole update.
     """
     spark = documents.sparkSession
-    zone = read_map(spark, output).zone(zone)
-    [run] = documents.selectExpr("hex(nvl(bit_xor(xxhash64(file_id, fetched_at, xml)), 0))").first()
-    done = {release.label for release in list_releases(spark, output)}
-    if not done & {f"merged-{run}", f"filled-{run}"}:
-        loading.merge_map(documents, read_map(spark, output), output, zone, f"merged-{run}")
-    if f"filled-{run}" not in done:
-        backfill_map(source, read_map(spark, output), output, label=f"filled-{run}")
+    zone = MapUpdate.begin(spark, None, output, zone).zone
+    downloads = documents.selectExpr("xxhash64(file_id, fetched_at, xml) AS part").distinct()
+    parts = downloads.union(fingerprints(source_elements(source)))
+    [run] = parts.selectExpr("hex(nvl(bit_xor(part), 0))").first()
+    reached = getattr(release_in_force(spark, output), "label", None)
+    if reached not in (f"merged-{run}", f"filled-{run}"):
+        loading.merge_map(documents, None, output, zone, f"merged-{run}")
+    if reached != f"filled-{run}":
+        backfill_map(source, None, output, label=f"filled-{run}")
     tables = read_map(spark, output)
     reports = {"gaps": missing_elements(tables)}
     return write_layers(f"{output}/layers", _built(tables, catalog, zone), reports)

@@ -8,25 +8,23 @@ from pyspark.sql import DataFrame
 
 from landloom.model import DEFAULT_ZONE, KINDS, MapTables, union_all
 from landloom.operators.maps import merging, versions
-from landloom.operators.maps.elements import to_base_tables
+from landloom.operators.maps.elements import to_base_tables, way_node_rows
 from landloom.operators.maps.features import distinct_catalog
 from landloom.runtime import materialize, tidying_up
 from landloom.sources.map_xml import parse_documents
 from landloom.sources.releases import Release, publish
-from landloom.sources.tables import publish_one_table
-
-# Noted with a map that has no row twice, which spares later merges a shuffle of all of it.
-_CLEAN = {"repeats": "none"}
+from landloom.sources.shards import materialize_touching
+from landloom.sources.stored_map import NO_REPEATS, MapUpdate, publish_map
 
 
 def _parse_and_check(documents: DataFrame, kinds: Sequence[str] = KINDS) -> DataFrame:
     return materialize(versions.with_reason(parse_documents(documents, kinds)), "parsed")
 
 
-def take_in(
+def check_documents(
     documents: DataFrame, kinds: Sequence[str] = KINDS, listed: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """Parse the documents once: the current version of each usable element, and the quarantine.
+    """Parse the documents once: the usable occurrences of elements, and the quarantine.
 
     A ``file_id`` that is ``listed`` but has no document stands for an empty, so malformed, file.
     """
@@ -35,7 +33,15 @@ def take_in(
     if listed is not None:
         empty = listed.join(checked.where("osm_element IS NULL"), "file_id", "left_anti")
         quarantine = union_all([quarantine, empty.selectExpr("file_id", "'malformed' AS reason")])
-    return versions.latest_versions(versions.usable(checked)), quarantine
+    return versions.usable(checked), quarantine
+
+
+def take_in(
+    documents: DataFrame, kinds: Sequence[str] = KINDS, listed: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Like :func:`check_documents`, with only the current version of each element."""
+    usable, quarantine = check_documents(documents, kinds, listed)
+    return versions.latest_versions(usable), quarantine
 
 
 def audit_files(documents: DataFrame, output: str) -> Release:
@@ -63,49 +69,77 @@ def resolve_versions(documents: DataFrame, output: str) -> Release:
 def load_map(documents: DataFrame, output: str, zone: int = DEFAULT_ZONE) -> Release:
     """Load downloads into the four base tables; quarantine what cannot be loaded."""
     current, quarantine = take_in(documents)
-    tables = to_base_tables(materialize(current, "current"), zone).by_name()
-    return publish(output, {**tables, "quarantine": quarantine}, notes={"zone": zone, **_CLEAN})
+    tables = to_base_tables(materialize(current, "current"), zone)
+    return publish_map(output, tables, {"quarantine": quarantine}, {"zone": zone, **NO_REPEATS})
 
 
 def copy_map(tables: MapTables, output: str, zone: int | None = None) -> Release:
-    """Store base tables as they are in a folder that later jobs can update, with their zone."""
-    return publish(output, tables.by_name(), notes={**tables.notes, "zone": tables.zone(zone)})
+    """Store base tables, each row once, in a folder that later jobs can update, with their zone."""
+    notes = {**tables.notes, "zone": tables.zone(zone), **NO_REPEATS}
+    return publish_map(output, merging.without_repeats(tables), {}, notes)
 
 
 @tidying_up()
 def merge_map(
-    documents: DataFrame, tables: MapTables, output: str, zone: int | None = None, label: str = ""
+    documents: DataFrame,
+    tables: MapTables | None,
+    output: str,
+    zone: int | None = None,
+    label: str = "",
 ) -> Release:
-    """Merge new downloads into stored base tables; a reloaded element replaces its old version."""
-    zone = tables.zone(zone)
+    """Merge new downloads into stored base tables; a reloaded element replaces its old version.
+
+    In its own folder, only the shards of the downloaded elements are read and written again. A map
+    that may hold repeated rows loses them in its first merge, which therefore writes all of it.
+    """
+    update = MapUpdate.begin(documents.sparkSession, tables, output, zone)
     current, quarantine = take_in(documents)
-    current = materialize(current, "current")
-    clean = tables if _CLEAN.items() <= tables.notes.items() else merging.without_repeats(tables)
-    merged = merging.merge_elements(clean, current, zone).by_name()
-    reports = {"actions": merging.merge_actions(tables, current), "quarantine": quarantine}
-    return publish(output, {**merged, **reports}, label=label, notes={"zone": zone, **_CLEAN})
+    current, touched = materialize_touching(current, "current")
+    if update.may_have_repeats:
+        update = update.noting(NO_REPEATS)
+        clean = merging.without_repeats(update.stored)
+    else:
+        update = update.around(touched)
+        clean = update.stored
+    reports = {"actions": merging.merge_actions(update.stored, current), "quarantine": quarantine}
+    return update.publish(merging.merge_elements(clean, current, update.zone), reports, label)
 
 
 @tidying_up()
 def upsert_nodes(
-    documents: DataFrame, tables: MapTables, output: str, zone: int | None = None
+    documents: DataFrame, tables: MapTables | None, output: str, zone: int | None = None
 ) -> Release:
-    """Update only the node table from new downloads, recording where each moved node was."""
-    zone = tables.zone(zone)
+    """Update only the node table from new downloads; ``changes`` tells where each node was.
+
+    In its own folder, only the shards of the downloaded nodes are read and written again.
+    """
+    update = MapUpdate.begin(documents.sparkSession, tables, output, zone)
     current, quarantine = take_in(documents, ["node"])
-    nodes = merging.upsert_nodes(tables.nodes, current, zone)
-    return publish_one_table(output, tables, "nodes", nodes, zone, {"quarantine": quarantine})
+    current, touched = materialize_touching(current, "current")
+    update = update.around(touched)
+    stored = update.stored
+    changes = materialize(merging.node_changes(stored.nodes, current, update.zone), "changes")
+    upserted = stored._replace(nodes=merging.upsert(stored.nodes, changes, "node_id"))
+    return update.publish(upserted, {"changes": changes, "quarantine": quarantine})
 
 
 @tidying_up()
 def upsert_way_nodes(
-    documents: DataFrame, tables: MapTables, output: str, zone: int | None = None
+    documents: DataFrame, tables: MapTables | None, output: str, zone: int | None = None
 ) -> Release:
-    """Update only the way-node table from new downloads, leaving no stale node in an edited way."""
-    zone = tables.zone(zone)
+    """Update only the way-node table from new downloads, leaving no stale node in an edited way.
+
+    ``changes`` holds the new rows with their files. In its own folder, only the shards of the
+    downloaded ways are read and written again. What is written holds no row twice.
+    """
+    update = MapUpdate.begin(documents.sparkSession, tables, output, zone)
     current, quarantine = take_in(documents, ["way"])
-    rows = merging.upsert_way_nodes(tables.way_nodes, current)
-    return publish_one_table(output, tables, "way_nodes", rows, zone, {"quarantine": quarantine})
+    current, touched = materialize_touching(current, "current")
+    update = update.around(touched)
+    stored, changes = update.stored, way_node_rows(current, "file_id")
+    old_rows = stored.way_nodes.distinct() if update.may_have_repeats else stored.way_nodes
+    upserted = stored._replace(way_nodes=merging.upsert(old_rows, changes, "way_id"))
+    return update.publish(upserted, {"changes": changes, "quarantine": quarantine})
 
 
 def load_catalog(catalog: DataFrame, output: str) -> Release:

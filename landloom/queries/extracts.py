@@ -6,10 +6,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landloom.model import ELEMENT, Box, TagFilter
+from landloom.model import ELEMENT, TILE, Box, TagFilter
+from landloom.operators.maps.elements import with_counts
 from landloom.operators.maps.extracts import fetch, region, select_in_box
+from landloom.operators.maps.indexing import PARENT
 from landloom.plans import extracts
+from landloom.queries.inputs import map_source, source_index
 from landloom.runtime import scratch_folder
+from landloom.sources.source_index import read_tiles
 from landloom.sources.tables import read_map, read_table
 
 # The study region in degrees, and the tag keys that describe its transport and amenities.
@@ -32,19 +36,19 @@ TRANSIT = TagFilter("public_transport")
 
 def select_by_tag_bbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """The public transport elements and the plain buildings that reach into the region."""
-    source = read_table(spark, data_dir, "source_elements")
+    source = map_source(spark, data_dir)
     return select_in_box(source, [TRANSIT, TagFilter("building", "yes")], REGION)
 
 
 def expand_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The region's public transport elements, those that use them, and what those consist of."""
-    source = read_table(spark, data_dir, "source_elements")
+    source = map_source(spark, data_dir)
     widened = region(source, [TRANSIT], REGION)
     return fetch(source, widened.drop("filters")).select(*ELEMENT, "stage")
 
 
 def _extract(spark: SparkSession, data_dir: str, filters: Sequence[TagFilter]) -> DataFrame:
-    source, output = read_table(spark, data_dir, "source_elements"), scratch_folder(spark, "map")
+    source, output = map_source(spark, data_dir), scratch_folder(spark, "map")
     return extracts.extract_region(source, REGION, filters, output).read("elements")
 
 
@@ -61,7 +65,7 @@ def multi_filter_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _backfill(spark: SparkSession, data_dir: str, until_complete: bool) -> DataFrame:
-    source, stored = read_table(spark, data_dir, "source_elements"), read_map(spark, data_dir)
+    source, stored = map_source(spark, data_dir), read_map(spark, data_dir)
     output = scratch_folder(spark, "map")
     release = extracts.backfill_map(source, stored, output, until_complete=until_complete)
     return release.read("elements")
@@ -80,3 +84,49 @@ def backfill_until_complete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill gaps until the map lacks only what the source lacks, and list all that was asked for."""
     elements = _backfill(spark, data_dir, until_complete=True).where("NOT was_loaded")
     return elements.select(*ELEMENT, "round_no", "in_source")
+
+
+def element_parents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index the source, and list each element with every way and relation that lists it."""
+    return source_index(spark, data_dir).parents.select(*ELEMENT, *PARENT)
+
+
+def tag_extents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index the source, and list each tag with the box in degrees that its element covers."""
+    return source_index(spark, data_dir).tags.drop("shard")
+
+
+def split_source_into_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut the source into self-contained tiles, and list what each of them holds."""
+    output = scratch_folder(spark, "tiles")
+    extracts.split_source(read_table(spark, data_dir, "source_elements"), output)
+    counted = with_counts(read_tiles(spark, output))
+    return counted.select(*TILE, *ELEMENT, "is_inside", "n_refs", "n_tags")
+
+
+ELEMENT_PARENTS_SQL = """
+SELECT 'node' AS osm_element, unnest(refs) AS osm_id, 'way' AS parent_element, s.osm_id AS parent_id
+FROM source_elements s WHERE s.osm_element = 'way'
+UNION
+SELECT member.kind, member.ref, 'relation', osm_id
+FROM (SELECT osm_id, unnest(members) AS member FROM source_elements WHERE osm_element = 'relation')
+"""
+
+TAG_EXTENTS_SQL = f"""
+WITH parents AS ({ELEMENT_PARENTS_SQL}), nodes AS (
+    SELECT osm_element, osm_id, lon, lat FROM source_elements
+    WHERE osm_element = 'node' AND isfinite(lon) AND isfinite(lat)
+), parts AS (
+    FROM nodes UNION
+    SELECT parent_element, parent_id, lon, lat FROM parents JOIN nodes USING (osm_element, osm_id)
+    WHERE parent_element = 'way'
+), spots AS (
+    FROM parts UNION
+    SELECT parent_element, parent_id, lon, lat FROM parents JOIN parts USING (osm_element, osm_id)
+    WHERE parent_element = 'relation'
+)
+SELECT osm_element, osm_id, tag.k AS tag_key, tag.v AS tag_value,
+    min(lon) AS min_x, min(lat) AS min_y, max(lon) AS max_x, max(lat) AS max_y
+FROM (SELECT osm_element, osm_id, unnest(tags) AS tag FROM source_elements)
+JOIN spots USING (osm_element, osm_id) GROUP BY ALL
+"""

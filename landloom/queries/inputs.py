@@ -4,13 +4,31 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landloom.model import MapTables
+from landloom.model import MapTables, Source, SourceIndex
 from landloom.operators.maps.features import featured_elements
+from landloom.plans.extracts import index_source
+from landloom.runtime import scratch_folder
 from landloom.sources.archive import read_listing_files
 from landloom.sources.map_xml import read_documents
+from landloom.sources.source_index import read_source
 from landloom.sources.tables import raw_or_table_path, read_map, read_table
 
 
+def map_source(spark: SparkSession, data_dir: str) -> Source:
+    """The source: its index in the folder ``source_elements`` if there is one, else that table."""
+    return read_source(spark, raw_or_table_path(spark, data_dir, "source_elements"))
+
+
+def source_index(spark: SparkSession, data_dir: str) -> SourceIndex:
+    """The index of the source, which is built now unless the data folder has it."""
+    source = map_source(spark, data_dir)
+    if isinstance(source, SourceIndex):
+        return source
+    output = scratch_folder(spark, "source-index")
+    index_source(source, output)
+    return read_source(spark, output)
+
+
 def map_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The downloads: the XML files in the folder ``map_files`` if there is one, else that table."""
     return read_documents(spark, raw_or_table_path(spark, data_dir, "map_files"))

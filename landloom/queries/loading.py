@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from landloom.model import of_kind
 from landloom.operators.maps.elements import way_kind
 from landloom.operators.maps.merging import stack_tables, summarize_elements
-from landloom.plans import loading
+from landloom.plans import history, loading
 from landloom.queries.inputs import map_documents
 from landloom.runtime import scratch_folder
 from landloom.sources.map_xml import parse_documents
@@ -65,12 +65,22 @@ def merge_map_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored nodes after the downloads' positions have been applied, with the old ones."""
-    documents, stored = map_documents(spark, data_dir), read_map(spark, data_dir)
-    return loading.upsert_nodes(documents, stored, scratch_folder(spark, "nodes")).read("map_nodes")
+    documents, output = map_documents(spark, data_dir), scratch_folder(spark, "nodes")
+    changes = loading.upsert_nodes(documents, read_map(spark, data_dir), output).read("changes")
+    nodes = read_map(spark, output).nodes.join(changes.drop("x", "y"), "node_id", "left")
+    return nodes.fillna("kept", ["action"])
 
 
 def upsert_way_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored way nodes after each downloaded way has replaced its whole list."""
-    documents, stored = map_documents(spark, data_dir), read_map(spark, data_dir)
-    release = loading.upsert_way_nodes(documents, stored, scratch_folder(spark, "way-nodes"))
-    return release.read("map_way_nodes")
+    documents, output = map_documents(spark, data_dir), scratch_folder(spark, "way-nodes")
+    changes = loading.upsert_way_nodes(documents, read_map(spark, data_dir), output).read("changes")
+    way_nodes = read_map(spark, output).way_nodes
+    return way_nodes.join(changes, way_nodes.columns, "left")
+
+
+def map_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the downloads to a copy of the stored map, and list what each changed, and when."""
+    output = scratch_folder(spark, "history")
+    history.record_changes(map_documents(spark, data_dir), output, read_map(spark, data_dir))
+    return history.read_history(spark, output)

@@ -36,10 +36,10 @@ _READ_OPTIONS = {"ignoreInvalidPartitionPaths": True, "maxStringLen": 2**31 - 1}
 
 @dataclass(frozen=True)
 class Layout:
-    """How a table is stored. ``folders_by`` names a text column that is never null."""
+    """How a table is stored. ``folders_by`` names one column, or several, that is never null."""
 
     file_format: str = "parquet"
-    folders_by: str | None = None
+    folders_by: str | tuple[str, ...] | None = None
 
 
 PARQUET = Layout()
@@ -53,9 +53,13 @@ class Release:
     path: str
     _schemas: Mapping[str, str] = field(default_factory=dict, repr=False, compare=False)
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
     @property
     def label(self) -> str:
-        return self.path.rpartition("/")[2][_DIGITS + 1 :]
+        return self.name[_DIGITS + 1 :]
 
     def notes(self) -> dict[str, str]:
         """What the job recorded about all tables of this release."""
@@ -84,8 +88,8 @@ def publish(
     ``derived`` can add further tables that it computes from those just written.
     """
     spark = next(iter(tables.values())).sparkSession
-    started = SharedPath(spark, folder).glob(_ANY_RELEASE)
-    number = int(started[-1].rpartition("/")[2][:_DIGITS]) + 1 if started else 1
+    last = next(SharedPath(spark, folder).glob_backwards(_ANY_RELEASE), None)
+    number = int(last.rpartition("/")[2][:_DIGITS]) + 1 if last else 1
     path = f"{folder.rstrip('/')}/{number:0{_DIGITS}}" + (f"-{label}" if label else "")
     schemas: dict[str, str] = {}
     release = Release(spark, path, schemas)
@@ -114,12 +118,18 @@ def list_releases(spark: SparkSession, folder: str) -> list[Release]:
     return [Release(spark, marker.rpartition("/")[0]) for marker in markers]
 
 
+def release_in_force(spark: SparkSession, folder: str) -> Release | None:
+    """The last complete release of ``folder``, if any; the ones before it are not looked into."""
+    started = SharedPath(spark, folder).glob_backwards(_ANY_RELEASE)
+    complete = (path for path in started if SharedPath(spark, f"{path}/{_MARKER}").exists())
+    return next((Release(spark, path) for path in complete), None)
+
+
 def latest_release(spark: SparkSession, folder: str) -> Release:
-    """The release of ``folder`` that is in force."""
-    releases = list_releases(spark, folder)
-    if not releases:
+    """Like :func:`release_in_force`, for a folder that has to hold one."""
+    if not (release := release_in_force(spark, folder)):
         raise FileNotFoundError(f"nothing has been published in {folder}")
-    return releases[-1]
+    return release
 
 
 def read_appended(

@@ -44,6 +44,19 @@ INPUT_TABLES = {
 # Which occurrence in which file a streamed element's rows come from.
 VERSIONS = "osm_element string, osm_id bigint, fetched_at timestamp_ntz, file_id bigint, seq int"
 
+# The base-table rows that an element has had in each file; see ``operators.maps.history``.
+STATES = (
+    "osm_element string, osm_id bigint, fetched_at timestamp_ntz, file_id bigint, "
+    "base_table string, x double, y double, pos int, ref_element string, ref_id bigint, "
+    "osm_role string, tag_key string, tag_value string"
+)
+
+HISTORY = (
+    "osm_element string, osm_id bigint, file_id bigint, valid_from timestamp_ntz, "
+    "valid_to timestamp_ntz, x double, y double, old_x double, old_y double, refs_added bigint, "
+    "refs_removed bigint, tags_added bigint, tags_removed bigint"
+)
+
 _LAYER_ROW = (
     "osm_element string, osm_id bigint, tag_key string, tag_value string, osm_role string, "
     "min_x double, min_y double, max_x double, max_y double, srid int"

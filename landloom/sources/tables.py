@@ -2,21 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 
 from landloom.model import MapTables
 from landloom.sources.files import file_stream
 from landloom.sources.paths import SharedPath
-from landloom.sources.releases import Release, list_releases, publish
-from landloom.sources.schemas import INPUT_TABLES, VERSIONS
-
-# Ends the label of a release that holds only the elements named in its ``versions`` table.
-PATCH = ".patch"
-
-# Ends the label of a release that holds only the base table that the label begins with.
-ALONE = ".alone"
+from landloom.sources.schemas import INPUT_TABLES
+from landloom.sources.stored_map import base_tables, existing_map
 
 # A stream works off a backlog in batches of this many files, so that a stop costs only one of them.
 FILES_PER_BATCH = 10_000
@@ -50,45 +42,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def read_map(spark: SparkSession, folder: str) -> MapTables:
     """Read the base tables from a map job's output folder, or from a plain folder of tables."""
-
-    def tables_in(holder: str) -> MapTables:
-        return MapTables(*(read_table(spark, holder, f"map_{name}") for name in MapTables._fields))
-
-    releases = map_releases(spark, folder)
-    has_whole = releases and not releases[0].label.endswith(ALONE)
-    tables = tables_in(releases[0].path if has_whole else folder)
-    for release in releases:
-        if release.label.endswith(PATCH):
-            tables = tables.replacing(release.read("versions", VERSIONS), tables_in(release.path))
-        elif release.label.endswith(ALONE):
-            name = release.label.removesuffix(ALONE)
-            tables = tables._replace(**{name: read_table(spark, release.path, f"map_{name}")})
-    return tables.with_notes(releases[-1].notes()) if releases else tables
-
-
-def publish_one_table(
-    folder: str,
-    stored: MapTables,
-    name: str,
-    rows: DataFrame,
-    zone: int,
-    reports: Mapping[str, DataFrame],
-) -> Release:
-    """Publish ``stored`` with other rows in one table; the rest is copied unless it is there."""
-    spark, tables = rows.sparkSession, {f"map_{name}": rows, **reports}
-    has_map = list_releases(spark, folder) or SharedPath(spark, folder).glob("map_nodes.parquet")
-    notes = {**stored.notes, "zone": zone}
-    if has_map and all(a.sameSemantics(b) for a, b in zip(stored, read_map(spark, folder))):
-        return publish(folder, tables, label=name + ALONE, notes=notes)
-    return publish(folder, {**stored.by_name(), **tables}, notes=notes)
-
-
-def map_releases(spark: SparkSession, folder: str) -> list[Release]:
-    """The last release of ``folder`` that holds a whole map, and the partial ones after it."""
-    in_force: list[Release] = []
-    for release in list_releases(spark, folder):
-        in_force = [*in_force, release] if release.label.endswith((PATCH, ALONE)) else [release]
-    return in_force
+    return base_tables(existing_map(spark, folder))
 
 
 def stream_parquet(

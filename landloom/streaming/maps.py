@@ -1,32 +1,33 @@
 """Streams of map downloads.
 
-A batch publishes a patch: the base-table rows of just the elements that it brings in a newer
-version. After ``compact_after`` patches they are folded into a whole map again, and
-``sources.tables.read_map`` gives the current tables at any time.
+The version in force of each element is a fifth table beside the base tables, sharded by id like
+them. A batch looks up, and writes again, only the shards of the elements that it brings, so its
+cost does not grow with the map. ``sources.tables.read_map`` gives the current tables at any time.
 """
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from landloom.model import DEFAULT_ZONE, ELEMENT, MapTables
+from landloom.model import ELEMENT, MapTables
 from landloom.operators.maps import gaps
 from landloom.operators.maps.elements import to_base_tables
 from landloom.operators.maps.versions import VERSION, newer_than
+from landloom.plans.history import extend_history, start_map
 from landloom.plans.loading import take_in
 from landloom.runtime import materialize
 from landloom.sources.map_xml import raw_files_of_batch
-from landloom.sources.releases import latest_release, list_releases, publish
+from landloom.sources.releases import latest_release, publish, release_in_force
 from landloom.sources.schemas import VERSIONS
-from landloom.sources.tables import ALONE, PATCH, map_releases, read_map
+from landloom.sources.shards import ShardedTable, materialize_touching
+from landloom.sources.stored_map import MapUpdate, base_tables, holds_map, open_map
 from landloom.streaming.running import batch_label, checkpoint_of, release_per_batch, start
 
-COMPACT_AFTER = 8
+_VERSIONS = ShardedTable("versions", VERSIONS)
 
 _GAPS = "osm_element string, osm_id bigint, n_ways bigint, n_relations bigint, is_new boolean"
 
@@ -44,60 +45,67 @@ class Ingested(NamedTuple):
 
 def read_ingested(spark: SparkSession, output: str) -> Ingested | None:
     """All that the stream into ``output`` has taken in; ``None`` before its first batch."""
-    own = (release for release in map_releases(spark, output) if not release.label.endswith(ALONE))
-    parts = [release.read("versions", VERSIONS) for release in own]
-    if not parts:
-        return None
-    return Ingested(read_map(spark, output), functools.reduce(_superseding, parts))
-
-
-def _superseding(older: DataFrame, newer: DataFrame) -> DataFrame:
-    return older.join(newer, ELEMENT, "left_anti").unionByName(newer)
+    folder = open_map(spark, output)
+    return Ingested(base_tables(folder), folder.read(_VERSIONS)) if holds_map(folder) else None
 
 
 class _Batch:
-    """The ``patch`` that some arrived downloads make to what was ingested ``before``."""
+    """The ``patch`` that some arrived downloads make to what was ingested before."""
 
     def __init__(self, documents: DataFrame, batch_id: int, output: str, zone: int) -> None:
-        self.spark, self.output, self.zone = documents.sparkSession, output, zone
-        self.label, self.before = batch_label(batch_id), read_ingested(self.spark, output)
-        listed = raw_files_of_batch(self.spark, checkpoint_of(output), batch_id)
-        latest, self.quarantine = take_in(documents, listed=listed)
-        if self.before:
-            latest = newer_than(latest, self.before.versions)
-        new = materialize(latest, "arrived")
+        spark, self._label = documents.sparkSession, batch_label(batch_id)
+        folder = open_map(spark, output)
+        listed = raw_files_of_batch(spark, checkpoint_of(output), batch_id)
+        latest, self._quarantine = take_in(documents, listed=listed)
+        new, touched = materialize_touching(latest, "arrived")
+        if folder.holds(_VERSIONS):
+            rivals = folder.around(touched).read(_VERSIONS)
+            new, touched = materialize_touching(newer_than(new, rivals), "newer")
+        self._update = MapUpdate.in_place(folder.around(touched), zone)
         self.patch = Ingested(to_base_tables(new, zone), new.select(*ELEMENT, *VERSION))
 
-    def publish(self, compact_after: int, reports: Mapping[str, DataFrame]) -> None:
-        (tables, versions), label = self.patch, self.label
-        if len(map_releases(self.spark, self.output)) > compact_after:
-            tables = self.patch.over(self.before.tables)
-            versions = _superseding(self.before.versions, versions)
-        elif self.before:
-            label += PATCH
-        others = {"versions": versions, "quarantine": self.quarantine, **reports}
-        publish(self.output, {**tables.by_name(), **others}, label=label, notes={"zone": self.zone})
+    def publish(self, reports: Mapping[str, DataFrame]) -> None:
+        update, applied = self._update, self.patch.versions
+        kept = update.folder.read(_VERSIONS).join(applied, ELEMENT, "left_anti")
+        reports = {"applied": applied, "quarantine": self._quarantine, **reports}
+        versions = {_VERSIONS: kept.unionByName(applied)}
+        update.publish(self.patch.over(update.stored), reports, self._label, versions)
 
 
 def _zone_of(spark: SparkSession, output: str, zone: int | None) -> int:
-    ingested = read_ingested(spark, output)
-    return ingested.tables.zone(zone) if ingested else zone or DEFAULT_ZONE
+    return MapUpdate.in_place(open_map(spark, output), zone).zone
 
 
 def ingest_map(
+    document_stream: DataFrame, output: str, zone: int | None = None, interval: str | None = None
+) -> StreamingQuery:
+    """Fold arriving downloads into base tables; a late file never overwrites a newer version.
+
+    Each batch's release lists in ``applied`` the versions that it put in force.
+    """
+    zone = _zone_of(document_stream.sparkSession, output, zone)
+
+    def ingest(arrived: DataFrame, batch_id: int) -> None:
+        _Batch(arrived, batch_id, output, zone).publish({})
+
+    return start(release_per_batch(document_stream, output, ingest), output, interval)
+
+
+def follow_changes(
     document_stream: DataFrame,
     output: str,
+    tables: MapTables | None = None,
     zone: int | None = None,
-    compact_after: int = COMPACT_AFTER,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Fold arriving downloads into base tables; a late file never overwrites a newer version."""
-    zone = _zone_of(document_stream.sparkSession, output, zone)
+    """Keep a map and its dated history up to date while downloads arrive, as record-changes does."""
+    start_map(document_stream.sparkSession, output, tables, zone)
 
-    def ingest(arrived: DataFrame, batch_id: int) -> None:
-        _Batch(arrived, batch_id, output, zone).publish(compact_after, {})
+    def record(arrived: DataFrame, batch_id: int) -> None:
+        listed = raw_files_of_batch(arrived.sparkSession, checkpoint_of(output), batch_id)
+        extend_history(arrived, output, zone, batch_label(batch_id), listed)
 
-    return start(release_per_batch(document_stream, output, ingest), output, interval)
+    return start(release_per_batch(document_stream, output, record), output, interval)
 
 
 def track_gaps(
@@ -105,7 +113,6 @@ def track_gaps(
     tables: MapTables,
     output: str,
     zone: int | None = None,
-    compact_after: int = COMPACT_AFTER,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Keep the gaps of a stored map up to date while downloads arrive.
@@ -115,24 +122,24 @@ def track_gaps(
     """
     spark, initial = document_stream.sparkSession, f"{output}/initial"
     zone = _zone_of(spark, output, tables.zone(zone))
-    if not list_releases(spark, initial):
+    if not release_in_force(spark, initial):
         publish(initial, {"gaps": gaps.missing_elements(tables).selectExpr("*", "false AS is_new")})
     old_gaps = read_gaps(spark, initial).select(*ELEMENT, "is_new")
 
     def update(arrived: DataFrame, batch_id: int) -> None:
-        batch = _Batch(arrived, batch_id, output, zone)
-        before = batch.before.over(tables) if batch.before else tables
+        batch, ingested = _Batch(arrived, batch_id, output, zone), read_ingested(spark, output)
+        before = ingested.over(tables) if ingested else tables
         new_rows, replaced = batch.patch
         touched = materialize(gaps.touched_by(before, replaced, new_rows), "touched")
         rechecked = gaps.missing_elements(batch.patch.over(before), among=touched)
         marked = rechecked.join(old_gaps, ELEMENT, "left").fillna(True, ["is_new"])
         untouched = read_gaps(spark, output).join(touched, ELEMENT, "left_anti")
-        batch.publish(compact_after, {"gaps": marked.unionByName(untouched)})
+        batch.publish({"gaps": marked.unionByName(untouched)})
 
     return start(release_per_batch(document_stream, output, update), output, interval)
 
 
 def read_gaps(spark: SparkSession, output: str) -> DataFrame:
     """The open gaps of :func:`track_gaps`; ``is_new`` marks those the stored map did not have."""
-    releases = list_releases(spark, output) or [latest_release(spark, f"{output}/initial")]
-    return releases[-1].read("gaps", _GAPS)
+    release = release_in_force(spark, output) or latest_release(spark, f"{output}/initial")
+    return release.read("gaps", _GAPS)

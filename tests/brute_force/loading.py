@@ -2,6 +2,7 @@
 
 import functools
 import itertools
+import math
 import re
 from collections import Counter, namedtuple
 from xml.dom import minidom
@@ -11,7 +12,7 @@ from tests.brute_force import mercator, plane
 from tests.brute_force.common import grouped, rows
 
 KINDS = ("node", "way", "relation")
-LEFT, BOTTOM, RIGHT, TOP = 12.0791287135, 46.9442948152, 13.993706353, 48.0379534738
+REGION = 12.0791287135, 46.9442948152, 13.993706353, 48.0379534738
 
 Element = namedtuple("Element", "kind id lat lon tags refs members version", defaults=[None])
 Tables = namedtuple("Tables", "nodes way_nodes members tags")
@@ -231,6 +232,30 @@ def stream_map_ingest(folder):
         yield *name, e.version[1], *_position(e), len(_listed(e)), len(set(e.tags))
 
 
+def map_change_history(folder):
+    def by_owner(tables):
+        refs = [(("way", row[0]), row) for row in tables.way_nodes]
+        refs += [(("relation", row[0]), row) for row in tables.members]
+        positions = {("node", node): spot for node, spot in tables.nodes.items()}
+        return positions, grouped(refs), grouped(((row[1], row[0]), row) for row in tables.tags)
+
+    def state(name, positions, refs, tags):
+        return positions.get(name, (None, None)), set(refs.get(name, [])), set(tags.get(name, []))
+
+    usable = sorted((e for e in _occurrences(folder) if not _problem(e)), key=lambda e: e.version)
+    first_states = by_owner(stored(folder))
+    for name, occurrences in grouped(((e.kind, e.id), e) for e in usable).items():
+        old, entries = state(name, *first_states), []
+        for (time, file_id), e in {e.version[:2]: e for e in occurrences}.items():
+            new = state(name, *by_owner(flattened({name: e})))
+            if new != old:
+                counts = [len(a[n] - b[n]) for n in (1, 2) for a, b in ((new, old), (old, new))]
+                entries.append((file_id, time, *new[0], *old[0], *counts))
+            old = new
+        for entry, until in zip(entries, [*(later[1] for later in entries[1:]), None]):
+            yield *name, *entry[:2], until, *entry[2:]
+
+
 def stream_missing_elements(folder):
     before = _gaps(stored(folder))
     for gap, users in _gaps(merged(folder)).items():
@@ -250,23 +275,70 @@ def _source(folder):
     }
 
 
-def _in_box(source, e):
+def _lines(source, e):
+    """The positions that an element reaches a box with, as one line per node or way."""
     parts = [source[name] for name in _listed(e) if name in source and name[0] != "relation"]
     if e.kind == "relation":
-        return any(_in_box(source, part) for part in parts)
-    nodes = parts if e.kind == "way" else [e]
-    line = plane.exact(tuple((n.lon, n.lat) for n in nodes if None not in (n.lat, n.lon)))
-    frame = plane.exact(
-        ((LEFT, BOTTOM), (RIGHT, BOTTOM), (RIGHT, TOP), (LEFT, TOP), (LEFT, BOTTOM))
-    )
-    sides = itertools.product(itertools.pairwise(line), itertools.pairwise(frame))
-    has_node = any(LEFT <= x <= RIGHT and BOTTOM <= y <= TOP for x, y in line)
-    return has_node or any(plane.meeting_points(*a, *b) for a, b in sides)
+        return [line for part in parts for line in _lines(source, part)]
+    spots = [(n.lon, n.lat) for n in (parts if e.kind == "way" else [e])]
+    return [tuple(spot for spot in spots if None not in spot and math.isfinite(sum(spot)))]
 
 
-def _selected(source, *tag):
+def _touches(line, left, bottom, right, top):
+    if any(left <= x <= right and bottom <= y <= top for x, y in line):
+        return True
+    frame = ((left, bottom), (right, bottom), (right, top), (left, top), (left, bottom))
+    sides = itertools.product(*(itertools.pairwise(plane.exact(own)) for own in (line, frame)))
+    return any(plane.meeting_points(*a, *b) for a, b in sides)
+
+
+def _selected(source, *tag, box=REGION):
     tagged = (e for e in source.values() if any(own[: len(tag)] == tag for own in e.tags))
-    return {(e.kind, e.id) for e in tagged if _in_box(source, e)}
+    return {(e.kind, e.id) for e in tagged if any(_touches(own, *box) for own in _lines(source, e))}
+
+
+@functools.cache
+def _tiles_of(line):
+    def within(left, bottom, right, top):
+        """Halves a rectangle of tiles for as long as the line touches it."""
+        if not _touches(line, left / 4, bottom / 4, right / 4, top / 4):
+            return set()
+        if right - left > 1:
+            middle = (left + right) // 2
+            return within(left, bottom, middle, top) | within(middle, bottom, right, top)
+        if top - bottom > 1:
+            middle = (bottom + top) // 2
+            return within(left, bottom, right, middle) | within(left, middle, right, top)
+        return {(left, bottom)}
+
+    lows = [max(math.floor(4 * min(own)) - 1, -n) for own, n in zip(zip(*line), (720, 360))]
+    highs = [min(math.floor(4 * max(own)) + 1, n) for own, n in zip(zip(*line), (720, 360))]
+    return within(*lows, *highs) if line and lows[0] < highs[0] and lows[1] < highs[1] else set()
+
+
+def split_source_into_tiles(folder):
+    source = _source(folder)
+    inside = grouped(
+        (tile, name)
+        for name, e in source.items()
+        for tile in set().union(*map(_tiles_of, _lines(source, e)))
+    )
+    holders = grouped(
+        (name, (tile, name in own))
+        for tile, own in zip(inside, map(set, inside.values()))
+        for name in _with_children(source, own)
+    )
+    for name, e in source.items():
+        for tile, is_inside in holders.get(name, [((None, None), False)]):
+            yield *tile, *name, is_inside, len(_listed(e)), len(set(e.tags))
+
+
+def stages_in_box(folder, key, box):
+    return [(*name, stage) for name, stage in _widened(_source(folder), key, box).items()]
+
+
+def fetched_with_children(folder, names):
+    return [(*name, name not in names) for name in _with_children(_source(folder), names)]
 
 
 def _with_children(source, names):
@@ -277,8 +349,8 @@ def _with_children(source, names):
     return found
 
 
-def _widened(source, key):
-    selected = _selected(source, key)
+def _widened(source, key, box=REGION):
+    selected = _selected(source, key, box=box)
     used, parents = {name for name in selected if name[0] != "relation"}, set()
     for kind in ("way", "relation"):
         parents |= {

@@ -1,11 +1,14 @@
+import contextlib
 import functools
 import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from landloom import cli
 from landloom.queries.by_name import all_queries
-from landloom.runtime import build_session
+from landloom.runtime import build_session, with_settings
+from landloom.sources.releases import list_releases
 from tests import awkward, scrambled
 
 
@@ -82,12 +85,17 @@ def result_of(request, spark, folder_of):
 @pytest.fixture
 def configure(spark):
     """Sets session options for one test."""
-    previous = {}
+    with contextlib.ExitStack() as changes:
+        yield lambda settings: changes.enter_context(with_settings(spark, settings))
 
-    def apply(settings):
-        for key, value in settings.items():
-            previous.setdefault(key, spark.conf.get(key))
-            spark.conf.set(key, value)
 
-    yield apply
-    apply(dict(previous))
+@pytest.fixture
+def run(spark, awkward_dir, tmp_path):
+    """Runs a command line, in which ``$D`` is the data and ``$T`` a new folder."""
+
+    def run_command(command, output="out"):
+        line = command.replace("$D", awkward_dir).replace("$T", str(tmp_path))
+        cli.main([*line.split(), "--output", str(tmp_path / output)])
+        return (list_releases(spark, str(tmp_path / output)) or [None])[-1]
+
+    return run_command

@@ -143,4 +143,6 @@ def test_touches_box(spark):
     touching = [((1, 1),), ((-1, 1), (3, 1)), ((-1, 1), (1, 3)), ((-5, 2), (5, 2))]
     apart = [((3, 1),), ((-1, 1.5), (0.5, 3)), ((-1, -1), (3, -1), (3, 3), (-1, 3), (-1, -1))]
     cases = {**dict.fromkeys(touching, True), **dict.fromkeys(apart, False)}
-    check(spark, LINE, geometry.touches_box("v", Box(0, 0, 2, 2)), cases)
+    for line, expected in cases.items():
+        segments, touches = zip((line[0], *line), line), geometry.segment_touches(Box(0, 0, 2, 2))
+        assert any(evaluate(spark, f"a {POINT}, b {POINT}", segments, touches)) == expected

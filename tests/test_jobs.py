@@ -4,13 +4,11 @@ import json
 import os
 import tracemalloc
 from decimal import Decimal
-from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from landloom import cli
 from landloom.operators.listings import listing_facts
 from landloom.operators.maps.gaps import missing_elements
 from landloom.operators.maps.layers import stack_layers
@@ -23,20 +21,7 @@ from landloom.sources.tables import read_map
 from tests import awkward
 from tests.brute_force import loading as slow
 from tests.brute_force.layers import build_layers_by_zone
-from tests.support import assert_same_map, assert_same_rows, plain, write_table
-
-
-@pytest.fixture
-def run(spark, awkward_dir, tmp_path):
-    """Runs a command line, in which ``$D`` is the data and ``$T`` a new folder."""
-
-    def run_command(command, output="out"):
-        line = command.replace("$D", awkward_dir).replace("$T", str(tmp_path))
-        cli.main([*line.split(), "--output", str(tmp_path / output)])
-        return (list_releases(spark, str(tmp_path / output)) or [None])[-1]
-
-    return run_command
-
+from tests.support import assert_same_map, assert_same_rows, local, plain, write_table
 
 CRAWL = """--templates $D/search_templates.parquet --rules $D/site_rules.parquet
            --fetches $D/page_fetches.parquet"""
@@ -45,10 +30,6 @@ SOURCE = "--source $D/source_elements.parquet"
 ARCHIVED = "--archived $D/listing_files.parquet"
 
 
-def local(release):
-    return Path(release.path.removeprefix("file:"))
-
-
 def test_a_failed_run_leaves_the_previous_release_in_force(spark, tmp_path):
     folder = str(tmp_path)
     publish(folder, {"a": spark.range(1), "b": spark.range(1)})

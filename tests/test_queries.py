@@ -9,7 +9,7 @@ import duckdb
 import numpy as np
 import pytest
 
-from landloom.queries import coordinates, crawl, gaps, layers, shapes, streams, tags
+from landloom.queries import coordinates, crawl, extracts, gaps, layers, shapes, streams, tags
 from landloom.queries.by_name import all_queries
 from landloom.sources.schemas import INPUT_TABLES
 from tests.brute_force import crawl as slow_crawl
@@ -30,6 +30,8 @@ SQL = {
     "feature_attributes": tags.FEATURE_ATTRIBUTES_SQL,
     "catalog_coverage": tags.CATALOG_COVERAGE_SQL,
     "assign_row_ids": tags.TAG_IDS_SQL,
+    "element_parents": extracts.ELEMENT_PARENTS_SQL,
+    "tag_extents": extracts.TAG_EXTENTS_SQL,
     "missing_elements": gaps.MISSING_ELEMENTS_SQL,
     "batch_missing_ids": gaps.REQUEST_BATCHES_SQL,
     "relation_completeness": gaps.RELATION_COMPLETENESS_SQL,

@@ -5,11 +5,14 @@ import time
 
 import pytest
 
+from landloom.plans.crawl import import_listing_files
+from landloom.plans.history import read_history
 from landloom.queries.inputs import crawl_tables, listing_files
 from landloom.sources import releases
 from landloom.sources.archive import read_archive, read_index
 from landloom.sources.map_xml import stream_documents
 from landloom.sources.releases import list_releases
+from landloom.sources.shards import SHARD_BYTES_SETTING
 from landloom.sources.tables import read_map, stream_parquet
 from landloom.streaming import crawl, maps
 from tests import awkward
@@ -53,21 +56,27 @@ def test_ingest_ends_in_the_tables_of_a_batch_load(spark, feed, awkward_dir):
     output = feed("map_files", DOWNLOADS, maps.ingest_map)
     assert_same_map(read_map(spark, output), slow.downloaded(awkward_dir))
     releases = list_releases(spark, output)
-    assert [release.label for release in releases] == ["batch0", "batch1.patch", "batch2.patch"]
-    assert plain(releases[2].read("versions").select("osm_id", "file_id")) == ((99, 10),)
+    assert [release.label for release in releases] == ["batch0", "batch1", "batch2"]
+    assert plain(releases[2].read("applied").select("osm_id", "file_id")) == ((99, 10),)
     assert releases[1].read("quarantine").where("reason = 'malformed'").count() == 6
 
 
-def test_gaps_follow_the_downloads_also_through_compaction(spark, feed, awkward_dir):
+def test_gaps_follow_the_downloads_also_in_many_shards(spark, feed, awkward_dir, configure):
+    configure({SHARD_BYTES_SETTING: 500})
     stored = read_map(spark, awkward_dir)
-    output = feed(
-        "map_files", DOWNLOADS, lambda s, out: maps.track_gaps(s, stored, out, compact_after=1)
-    )
+    output = feed("map_files", DOWNLOADS, lambda s, out: maps.track_gaps(s, stored, out))
     assert list_releases(spark, output)[-1].label == "batch2"
     assert_same_rows(maps.read_gaps(spark, output), slow.stream_missing_elements(awkward_dir))
     assert_same_map(read_map(spark, output), slow.downloaded(awkward_dir))
 
 
+def test_the_history_follows_late_downloads_through_restarts(spark, feed, awkward_dir):
+    stored = read_map(spark, awkward_dir)
+    output = feed("map_files", DOWNLOADS, lambda s, out: maps.follow_changes(s, out, stored))
+    assert_same_rows(read_history(spark, output), slow.map_change_history(awkward_dir))
+    assert_same_map(read_map(spark, output), slow.merged(awkward_dir))
+
+
 def test_ingest_takes_old_xml_files_and_quarantines_empty_ones(spark, tmp_path):
     (tmp_path / "in").mkdir()
     output, way = f"{tmp_path}/out", "<osm><way id='{}'><nd ref='2'/></way></osm>"
@@ -100,6 +109,27 @@ def test_each_listing_is_archived_once(spark, feed, awkward_dir, result_of):
     assert_same_rows(records, read_index(spark, output).drop("fetch_id"))
 
 
+def test_a_running_stream_knows_its_listings_without_reading_the_archive(
+    spark, awkward_dir, result_of, tmp_path
+):
+    output, inputs = f"{tmp_path}/out", crawl_tables(spark, awkward_dir)
+    import_listing_files(listing_files(spark, awkward_dir), output)
+    (tmp_path / "in").mkdir()
+    arriving = stream_parquet(spark, f"{tmp_path}/in", "page_fetches")
+    stream = crawl.archive_new_listings(arriving, *inputs, output, interval="100 milliseconds")
+    try:
+        for number, rows in enumerate([*log_in_batches(), awkward.fetch_log()]):
+            with unreadable((tmp_path / "out").glob("0*/*.parquet/*.parquet")):
+                write_table(tmp_path / "next.parquet", "page_fetches", rows)
+                (tmp_path / "next.parquet").rename(tmp_path / "in" / f"{number}.parquet")
+                stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert len(list_releases(spark, output)) == 4
+    saved = read_index(spark, output).where("fetch_id IS NOT NULL")
+    assert_same_rows(saved, result_of("stream_new_listings"))
+
+
 def test_each_fetch_is_counted_once(spark, feed, result_of):
     output = feed("page_fetches", log_in_batches(), crawl.watch_fetch_health)
     assert_same_rows(crawl.read_fetch_health(spark, output), result_of("stream_fetch_health"))

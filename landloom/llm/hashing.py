@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+import hashlib
+import re
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from landloom.llm.batches import flat_bytes, owners
+from landloom.llm.batches import SLICE_BYTES, binary_array, changes, flat_bytes, owners, runs
 
 # The increment and the two multipliers of the SplitMix64 generator.
 _GOLDEN = 0x9E3779B97F4A7C15
 _MIXERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 
+_SPACE = re.compile(rb"\s")
+
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one map of 64-bit integers in which every bit depends on every bit."""
@@ -42,7 +47,10 @@ def _powers(base: int, count: int) -> np.ndarray:
 
 
 class RollingHash:
-    """Karp-Rabin hashes of any ranges of ``data``, from prefix sums modulo 2 ** 64."""
+    """Karp-Rabin hashes of any ranges of ``data``, from prefix sums modulo 2 ** 64.
+
+    Texts that collide are easy to make, so these may place things but never prove them equal.
+    """
 
     def __init__(self, data: np.ndarray) -> None:
         self._sums = np.zeros(len(data) + 1, np.uint64)
@@ -68,8 +76,30 @@ class Words(NamedTuple):
     row: np.ndarray
     per_row: np.ndarray
 
-    def hashes(self) -> np.ndarray:
-        return RollingHash(self.data).of_ranges(self.starts, self.ends)
+    def hashes(self, key: bytes = b"") -> np.ndarray:
+        """64 bits of each word's BLAKE2 hash after ``key``, worked out once per distinct word."""
+        if not len(self.starts):
+            return np.zeros(0, np.uint64)
+        with_gaps = binary_array(self.data, np.stack([self.starts, self.ends], axis=1).ravel())
+        numbered = with_gaps.take(np.arange(0, len(with_gaps), 2)).dictionary_encode()
+        distinct = numbered.dictionary.to_numpy(zero_copy_only=False)
+        digests = b"".join([hashlib.blake2s(key + word).digest() for word in distinct])
+        return np.frombuffer(digests, np.uint64)[::4][numbered.indices.to_numpy()]
+
+
+def in_steps(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
+    """Consecutive parts of some texts, each with the row of its first one, without a copy.
+
+    A long text is cut after white space and goes on in the next part, so no word is split.
+    """
+    (data, bounds), start = flat_bytes(texts), 0
+    while start < len(data):
+        space = _SPACE.search(data, start + SLICE_BYTES + SLICE_BYTES // 4)
+        stop = space.end() if space else len(data)
+        first = int(np.searchsorted(bounds, start, "right")) - 1
+        own = bounds[first : np.searchsorted(bounds, stop) + 1].clip(start, stop)
+        yield first, binary_array(data[start:stop], own - start).view(pa.string())
+        start = stop
 
 
 def spaced_words(texts: pa.Array) -> Words:
@@ -116,3 +146,33 @@ def shingles(hashes: np.ndarray, row: np.ndarray, size: int) -> tuple[np.ndarray
         combined = combined * np.uint64(_GOLDEN) + np.roll(hashes, -step) * is_whole
     first_word = np.flatnonzero(is_whole | (np.diff(row, prepend=-1) != 0))
     return first_word, scramble(combined[first_word])
+
+
+def shingle_sets(texts: pa.Array, size: int, key: bytes = b"") -> tuple[np.ndarray, np.ndarray]:
+    """The distinct shingle hashes of each text in ascending order, and the row of each.
+
+    Words are those of :func:`spaced_words`. Beyond one step, only 12 bytes are held per word.
+    """
+    words, word_rows = np.zeros(0, np.uint64), np.zeros(0, np.int32)
+    found, found_rows = [words], [word_rows]
+
+    def settle(n_words: int) -> None:
+        first_word, hashes = shingles(words, word_rows, size)
+        found.append(hashes[first_word < n_words])
+        found_rows.append(word_rows[first_word[first_word < n_words]])
+
+    for first_row, part in in_steps(texts):
+        # The last words wait for the next part. As they are a whole shingle if their text is that
+        # long, they are never taken for a short text.
+        n_settled = max(len(words) - size, np.searchsorted(word_rows, first_row))
+        settle(n_settled)
+        own = spaced_words(part)
+        words = np.concatenate([words[n_settled:], own.hashes(key)])
+        word_rows = np.concatenate([word_rows[n_settled:], own.row + first_row], dtype=np.int32)
+    settle(len(words))
+    hashes, row = np.concatenate(found), np.concatenate(found_rows)
+    del found[:], found_rows[:]
+    for first, stop in runs(row):
+        hashes[first:stop].sort()
+    is_new = changes(row, hashes)
+    return hashes[is_new], row[is_new]

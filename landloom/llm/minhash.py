@@ -8,18 +8,18 @@ Minwise Hashing" (2017).
 
 from __future__ import annotations
 
+import hashlib
 import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landloom.llm.batches import boundaries, changes, list_array, runs, text_slices
-from landloom.llm.hashing import extend, scramble, shingles, spaced_words
+from landloom.llm.batches import changes, list_array, text_slices
+from landloom.llm.hashing import extend, scramble, shingle_sets
 
 _MOST_ROWS = 16
 
@@ -41,7 +41,7 @@ class Banding(NamedTuple):
 
 
 def sign_documents(texts: DataFrame, shingle_words: int, banding: Banding) -> DataFrame:
-    """``doc_id, n_shingles, digest, buckets``: the set's size and hash, and a key for each band."""
+    """``doc_id, n_shingles, digest, buckets``: the set's size, the text's SHA-256, the band keys."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         probes = probe_orders(banding.n_bands * banding.n_rows)
@@ -52,12 +52,11 @@ def sign_documents(texts: DataFrame, shingle_words: int, banding: Banding) -> Da
             buckets = scramble(np.tile(np.arange(banding.n_bands), len(rows)))
             for column in bands.T:
                 buckets = extend(buckets, column)
-            sets = np.split(hashes, boundaries(sizes)[1:-1])
             yield pa.record_batch(
                 {
                     "doc_id": rows["doc_id"],
                     "n_shingles": sizes,
-                    "digest": [xxhash.xxh3_128_digest(own) for own in sets],
+                    "digest": [hashlib.sha256(text.as_buffer()).digest() for text in rows["text"]],
                     "buckets": list_array(
                         buckets.view(np.int64), np.arange(len(rows) + 1) * banding.n_bands
                     ),
@@ -107,17 +106,6 @@ def fewest_differences(one: str, other: str) -> Column:
     return F.expr(f"IF(size({one}) + size({other}) > 3 * {n_words}, 0, {n_bits})")
 
 
-def shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct shingle hashes of each text in ascending order, and the row of each."""
-    words = spaced_words(texts)
-    first_word, hashes = shingles(words.hashes(), words.row, shingle_words)
-    row = words.row[first_word]
-    for first, stop in runs(row):
-        hashes[first:stop].sort()
-    is_new = changes(row, hashes)
-    return hashes[is_new], row[is_new]
-
-
 def probe_orders(n_bins: int) -> np.ndarray:
     """For each bin, all bins in the order of a hash of the two numbers."""
     return scramble(np.arange(n_bins * n_bins)).reshape(n_bins, n_bins).argsort(axis=1)

@@ -1,6 +1,6 @@
 """Groups of near-duplicate documents, from MinHash buckets and star-shaped candidate edges.
 
-Documents with equal shingle sets are collapsed first. In each bucket the smallest id is then the
+Documents with the very same text are collapsed first. In each bucket the smallest id is then the
 *centre*, and every other member is compared with it alone, so a bucket of n gives n - 1 pairs.
 
 Two members may be alike without being like their centre. So a bucket stays open while its other
@@ -61,8 +61,9 @@ def near_duplicate_groups(
     ``threshold``; a pair right at it shares no bucket with a chance of about ``miss_rate``. A
     component is named by its smallest id, and that document is ``kept``.
 
-    A null text, or one without words, is linked with nothing. Rows without an id are left out,
-    and of rows that share an id the greatest text counts. Other columns are ignored.
+    A null text, or one without words, is linked with nothing, and a very long one is hashed in
+    steps. Rows without an id are left out, and of rows that share an id the greatest text counts.
+    Other columns are ignored, and an empty table gives no rows.
     """
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("threshold must be in (0, 1] and shingle_words at least 1")

@@ -24,9 +24,13 @@ ODD_TEXTS = [
     "z" * 3000,
 ]
 
+# Two words that have the same polynomial hash modulo 2 ** 64.
+COLLIDING_WORDS = ["aaafgdaacadabaaaaa", "cegaaaacaaaaabacfc"]
+
 # Names that the operators use for columns of their own, and one that needs quoting.
 CLASHING = """bucket bytes context count digest draw item length n_shingles offset rank rate row
-    salt score size spans start weight kept removed is_query block cell a.b""".split()
+    salt score size spans start weight kept removed is_query block cell a.b
+    leaf tree position serial gram component class_id whitened deviation""".split()
 
 
 def prose(seed, n_words):

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landloom.llm import mixing, multi_index, packing, records, segment_search, toxicity
+from landloom.llm import mixing, multi_index, packing, records, segment_search, toxicity, whitening
+from landloom.llm.jaccard import jaccard_components
 from landloom.llm.licenses import scan_licenses
 from landloom.llm.near_duplicates import near_duplicate_groups
 from landloom.llm.repeats import remove_repeats
@@ -39,6 +40,34 @@ FROM scored
 QUALIFY rank <= 5
 """
 
+# DuckDB SQL that states the result of ngram_components.
+NGRAM_COMPONENTS_SQL = r"""
+WITH RECURSIVE split AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+'
+    ) AS words
+    FROM documents
+), grams AS (
+    SELECT DISTINCT doc_id, unnest(list_transform(
+        range(greatest(len(words) - 3, 1)), lambda i: array_to_string(words[i + 1 : i + 4], ' ')
+    )) AS gram
+    FROM split WHERE len(words) > 0
+), sizes AS (
+    SELECT doc_id, count(gram) AS n FROM documents LEFT JOIN grams USING (doc_id) GROUP BY doc_id
+), sized AS (
+    FROM grams JOIN sizes USING (doc_id)
+), links AS (
+    SELECT a.doc_id AS src, b.doc_id AS dst FROM sized a JOIN sized b USING (gram)
+    GROUP BY a.doc_id, b.doc_id, a.n, b.n HAVING 100 * count(*) >= 85 * (a.n + b.n - count(*))
+), reached(doc_id, other) AS (
+    SELECT doc_id, doc_id FROM documents
+    UNION SELECT doc_id, dst FROM reached JOIN links ON other = src
+)
+SELECT doc_id, n AS n_shingles, min(other) AS component_id
+FROM reached JOIN sizes USING (doc_id) GROUP BY ALL
+"""
+
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with its ids' CRC-32."""
@@ -127,3 +156,29 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     taken = copies.union(offered).groupBy(*sized.columns).agg(F.sum("taken").alias("taken"))
     rated = mixing.join_rates(taken, rates)
     return rated.select("doc_id", "size", "source_size", "target", "taken")
+
+
+def ngram_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where links are an exact similarity of 0.85 or more on 4-grams."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return jaccard_components(documents, shingle_words=4, threshold=0.85)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector, in steps of 1/256, on its four leading components with unit variance.
+
+    ``deviation`` is null where it does not fit a long; ``wide_deviation`` has it in 38 digits.
+    """
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    model = whitening.fit(embeddings, n_components=4, scale=256)
+    rows = whitening.whiten(embeddings, model).selectExpr("*", "posexplode(whitened) AS (i, value)")
+    return rows.select(
+        "vec_id",
+        F.expr("i + 1 AS component"),
+        F.lit(model.n).cast("long").alias("n"),
+        F.expr("try_cast(deviation AS long) AS deviation"),
+        F.col("value").alias("whitened"),
+        F.lit(model.explained.tolist()).cast("array<double>")[F.col("i")].alias("explained"),
+        F.lit(whitening.identity_error(model)).alias("identity_error"),
+        rows["deviation"].alias("wide_deviation"),
+    )

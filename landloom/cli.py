@@ -46,6 +46,7 @@ JOBS = (
     extracts.backfill_map,
     layers.build_layers,
     layers.build_layers_by_zone,
+    layers.build_grid,
     layers.files_to_layers,
     layers.update_map,
     layers.refresh_layers,
@@ -115,6 +116,7 @@ OPTIONS = {
     "filters": Option("tag filters, each key or key=value", TagFilter.parse, nargs="+"),
     "min_bytes": Option("size under which a listing record is rejected", int),
     "max_attempts": Option("tries after which a page is given up", int),
+    "cell_size": Option("edge of a cell in metres", float),
     "kind": Option("node, way or relation"),
     "ids": Option("ids of elements of that kind", int, nargs="+"),
     "codes": Option("countries whose proxies may be used", nargs="+"),

@@ -9,7 +9,9 @@ from landloom.functions import html
 from landloom.functions.text import PLAIN_DECIMAL, to_number, trim_white_space
 from landloom.functions.utm import degrees_problem
 from landloom.model import ELEMENT, Layers, MapTables, of_kind
+from landloom.operators.comparables import comparable_prices
 from landloom.operators.maps.features import match_features
+from landloom.operators.maps.reach import reach_by_rides
 from landloom.operators.quantiles import exact_quantiles
 from landloom.operators.spatial import containment, proximity
 from landloom.operators.spatial.projection import project
@@ -59,6 +61,20 @@ def nearest_stops(facts: DataFrame, stops: DataFrame, zone: int) -> DataFrame:
     return nearest.toDF("file_name", "stop_id", "distance_m")
 
 
+def transit_reach(
+    facts: DataFrame, served: DataFrame, zone: int, radius: float = WALKING_RADIUS_M
+) -> DataFrame:
+    """Per listing and number of rides, the stops first reached so and the metres to the farthest."""
+    reach = reach_by_rides(_probes(facts, zone), served, radius)
+    return reach.withColumnRenamed("probe_id", "file_name")
+
+
+def prices_from_comparables(facts: DataFrame, zone: int) -> DataFrame:
+    """Value each listing with an area and a valid position from its nearest earlier offers."""
+    usable = computed_once(facts).where(degrees_problem().isNull() & (F.col("area") > 0))
+    return comparable_prices(project(usable, zone))
+
+
 def mapped_places(tables: MapTables, catalog: DataFrame) -> DataFrame:
     """``node_id, tag_key, x, y`` for each loaded node and each key under which it is a feature."""
     features = of_kind(match_features(tables.tags, catalog), "node")

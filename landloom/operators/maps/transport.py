@@ -85,14 +85,20 @@ def route_summary(tables: MapTables, catalog: DataFrame) -> DataFrame:
     return union_all([routes, *tallies]).groupBy("rel_id").agg(*totals)
 
 
+def route_stops(tables: MapTables, catalog: DataFrame) -> DataFrame:
+    """``rel_id, node_id, x, y`` for each route and each of its loaded stops, once."""
+    routes = ids_with_feature(tables.tags, catalog, "relation", "rel_id", ROUTE_KEY)
+    return _stop_members(tables, routes).join(tables.nodes, "node_id")
+
+
+def _stop_members(tables: MapTables, routes: DataFrame) -> DataFrame:
+    members = of_kind(tables.members, "node").where("osm_role = 'stop'")
+    listed = members.selectExpr("rel_id", "osm_id AS node_id")
+    return join_lookup(listed, routes, "rel_id", "left_semi").distinct()
+
+
 def _stop_tallies(tables: MapTables, routes: DataFrame) -> DataFrame:
-    served = (
-        of_kind(tables.members, "node")
-        .where("osm_role = 'stop'")
-        .selectExpr("rel_id", "osm_id AS node_id")
-        .join(tables.nodes, "node_id", "left_semi")
-    )
-    served = join_lookup(served, routes, "rel_id", "left_semi").distinct()
+    served = _stop_members(tables, routes).join(tables.nodes, "node_id", "left_semi")
     served = materialize(served.selectExpr("rel_id AS set_id", "node_id AS item"), "route-stops")
     connections = count_overlaps(served).toDF("rel_id", "n_connections")
     return union_all([served.selectExpr("set_id AS rel_id", "1 AS n_stops"), connections])

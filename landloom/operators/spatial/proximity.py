@@ -19,10 +19,10 @@ _OUTSIDE = [f"greatest(min_{axis} - {axis}, {axis} - max_{axis}, 0)" for axis in
 _NEAR_SIDE = [f"least(abs({axis} - min_{axis}), abs({axis} - max_{axis}))" for axis in "xy"]
 _FAR_SIDE = [f"greatest({axis} - min_{axis}, max_{axis} - {axis})" for axis in "xy"]
 
-# No place in a box is nearer than _GAP or farther than _SPAN. Some place lies on each of its
+# No place in a box is nearer than GAP or farther than SPAN. Some place lies on each of its
 # sides, so at least one is within _REACH.
-_GAP = _norm(*_OUTSIDE)
-_SPAN = _norm(*_FAR_SIDE)
+GAP = _norm(*_OUTSIDE)
+SPAN = _norm(*_FAR_SIDE)
 _REACH = f"least({_norm(_NEAR_SIDE[0], _FAR_SIDE[1])}, {_norm(_FAR_SIDE[0], _NEAR_SIDE[1])})"
 
 
@@ -35,10 +35,10 @@ def nearest_place(probes: DataFrame, places: DataFrame, fanout: int = FANOUT) ->
     tree = pack(places, fanout)
     boxes = tree.enter(probes.selectExpr("probe_id", "x", "y", "double('inf') AS bound"), "left")
     for level in tree.below:
-        promising = _tighten_bound(boxes, "probe_id").where(f"{_GAP} <= bound")
+        promising = _tighten_bound(boxes, "probe_id").where(f"{GAP} <= bound")
         opened = promising.selectExpr("probe_id", "x", "y", "bound", "box_no AS parent")
-        boxes = opened.join(level, "parent").where(f"{_GAP} <= bound")
-    nearest = F.expr(f"min(struct(nvl2(place_id, {_GAP}, NULL) AS distance, place_id)) AS hit")
+        boxes = opened.join(level, "parent").where(f"{GAP} <= bound")
+    nearest = F.expr(f"min(struct(nvl2(place_id, {GAP}, NULL) AS distance, place_id)) AS hit")
     return boxes.groupBy("probe_id").agg(nearest).select("probe_id", "hit.place_id", "hit.distance")
 
 
@@ -54,9 +54,9 @@ def nearest_segments(probes: DataFrame, segments: DataFrame, fanout: int = FANOU
     searches = spread(probes).withColumn("kind", F.explode(F.lit(kinds).cast("array<string>")))
     boxes = searches.selectExpr("*", "double('inf') AS bound").join(trees.top, "kind")
     for level in trees.below:
-        promising = _tighten_bound(boxes, "probe_id, kind").where(f"{_GAP} <= bound")
+        promising = _tighten_bound(boxes, "probe_id, kind").where(f"{GAP} <= bound")
         opened = promising.selectExpr("probe_id", "x", "y", "kind", "bound", "box_no AS parent")
-        boxes = opened.join(level, ["kind", "parent"]).where(f"{_GAP} <= bound")
+        boxes = opened.join(level, ["kind", "parent"]).where(f"{GAP} <= bound")
     distance = f"""CASE
         WHEN (x - a.x) * (b.x - a.x) + (y - a.y) * (b.y - a.y) <= 0 THEN hypot(x - a.x, y - a.y)
         WHEN (x - b.x) * (b.x - a.x) + (y - b.y) * (b.y - a.y) >= 0 THEN hypot(x - b.x, y - b.y)
@@ -86,19 +86,19 @@ def places_within(
     searches = probes.selectExpr("probe_id", "x", "y", f"{limit} AS bound", *tiles)
     boxes = searches.join(trees.top, ["tile_x", "tile_y"])
     is_child = " AND ".join(["child.parent = box_no", *(f"child.{key} = {key}" for key in per)])
-    opens = F.expr(f"{is_child} AND ({_GAP} <= bound OR {_SPAN} > {limit})")
+    opens = F.expr(f"{is_child} AND ({GAP} <= bound OR {SPAN} > {limit})")
     child_or_self = {name: F.coalesce(f"child.{name}", name) for name in ("box_no", *BOX)}
     for level in trees.below:
         boxes = (
-            _tighten_bound(boxes.where(f"{_GAP} <= {limit}"), "probe_id, kind")
+            _tighten_bound(boxes.where(f"{GAP} <= {limit}"), "probe_id, kind")
             .join(level.selectExpr("struct(*) AS child"), opens, "left")
             .withColumns(child_or_self)
             .drop("child")
         )
     return (
-        boxes.where(f"{_GAP} <= {limit}")
+        boxes.where(f"{GAP} <= {limit}")
         .groupBy("probe_id", "kind")
-        .agg(F.expr("sum(n_places) AS n_places"), F.expr(f"min({_GAP}) AS distance"))
+        .agg(F.expr("sum(n_places) AS n_places"), F.expr(f"min({GAP}) AS distance"))
     )
 
 

@@ -5,12 +5,14 @@ from __future__ import annotations
 import functools
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from landloom.functions.utm import zone_srid
 from landloom.model import DEFAULT_ZONE, ELEMENT, Layers, MapTables, Source, source_elements
 from landloom.operators.maps import layer_reports, layers, refresh
 from landloom.operators.maps.elements import split_placeable
 from landloom.operators.maps.gaps import missing_elements
+from landloom.operators.maps.land_cover import CELL_METRES, land_cover
 from landloom.operators.maps.merging import merge_elements
 from landloom.operators.maps.zones import layers_by_zone
 from landloom.plans import loading
@@ -49,6 +51,21 @@ def build_layers_by_zone(source: DataFrame, catalog: DataFrame, output: str) ->
     return write_layers(output, built, {"quarantine": quarantine}, "srid")
 
 
+@tidying_up()
+def build_grid(
+    tables: MapTables,
+    catalog: DataFrame,
+    output: str,
+    zone: int | None = None,
+    cell_size: float = CELL_METRES,
+) -> Release:
+    """Write places, line length and ground covered per square cell and feature key."""
+    about = {"cell_size": float(cell_size), "srid": zone_srid(tables.zone(zone))}
+    columns = {name: F.lit(value) for name, value in about.items()}
+    grid = land_cover(tables, catalog, cell_size).withColumns(columns)
+    return publish(output, {"grid": grid}, notes=about)
+
+
 @tidying_up()
 def update_map(
     documents: DataFrame,

@@ -138,6 +138,12 @@ def features_without_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
     return layer_reports.features_without_geometry(features, built, tables)
 
 
+def land_cover_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places, line length and ground covered for each feature key in cells of 250 metres."""
+    release = jobs.build_grid(*map_and_catalog(spark, data_dir), scratch_folder(spark, "grid"))
+    return release.read("grid").drop("cell_size", "srid")
+
+
 def points_in_polygons(spark: SparkSession, data_dir: str) -> DataFrame:
     """The buildings, areas and boundaries that each node with a feature lies in or on."""
     tables, catalog = map_and_catalog(spark, data_dir)

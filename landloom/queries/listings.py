@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from landloom.model import DEFAULT_ZONE
 from landloom.operators import listings
 from landloom.operators.maps import layers
-from landloom.operators.maps.transport import stops
+from landloom.operators.maps.transport import route_stops, stops
 from landloom.plans.crawl import convert_listing_files
 from landloom.plans.prices import crawl_to_prices, train_price_model
 from landloom.queries.inputs import crawl_tables, listing_files, map_and_catalog
@@ -39,6 +40,18 @@ def listing_surroundings(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.surroundings(listing_facts(spark, data_dir), places, tables.zone())
 
 
+def listing_transit_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many stops, and how distant ones, each further ride brings within a listing's reach."""
+    tables, catalog = map_and_catalog(spark, data_dir)
+    facts = listing_facts(spark, data_dir)
+    return listings.transit_reach(facts, route_stops(tables, catalog), tables.zone())
+
+
+def comparable_listing_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listing's value by the ten nearest earlier offers of similar size, against its price."""
+    return listings.prices_from_comparables(listing_facts(spark, data_dir), DEFAULT_ZONE)
+
+
 def listing_shape_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each listing is from the nearest road, wood and every other kind of shape."""
     tables, catalog = map_and_catalog(spark, data_dir)

@@ -393,7 +393,7 @@ def estimates_of_all_listings(folder):
             yield *facts[:3], origin, *facts[3:], stop, metres, price
 
 
-def _placed(folder):
+def placed_listings(folder):
     covered = (facts for facts in listing_facts(folder) if mercator.is_covered(*facts[-2:]))
     return {facts: mercator.to_metres(*facts[-2:]) for facts in covered}
 
@@ -405,7 +405,7 @@ def _is_in(shape, spot):
 
 def shape_distances(folder):
     """For each listing and feature key, the distance to every element with such a shape."""
-    placed, found = _placed(folder), []
+    placed, found = placed_listings(folder), []
     spots = np.array([complex(*spot) for spot in placed.values()]).reshape(-1, 1)
     for (*element, key, _), shape in layers.built(folder).layer_rows():
         if shape.sides:
@@ -419,7 +419,7 @@ def shape_distances(folder):
 
 def district_price_report(folder):
     world = layers.built(folder)
-    priced = {f: spot for f, spot in _placed(folder).items() if min(f[4] or 0, f[5] or 0) > 0}
+    priced = {f: spot for f, spot in placed_listings(folder).items() if min(f[4] or 0, f[5] or 0) > 0}
     inside = {
         (feature[:2], facts)
         for feature, shape in world.layer_rows("polygons")

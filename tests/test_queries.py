@@ -15,7 +15,7 @@ from landloom.sources.schemas import INPUT_TABLES
 from tests.brute_force import crawl as slow_crawl
 from tests.brute_force import layers as slow_layers
 from tests.brute_force import loading as slow_loading
-from tests.brute_force import plane
+from tests.brute_force import places, plane
 from tests.brute_force.common import grouped, rows
 from tests.support import assert_same_rows, plain
 
@@ -46,7 +46,7 @@ SQL = {
 }
 BRUTE_FORCE = {
     name: getattr(module, name)
-    for module in (slow_loading, slow_layers, slow_crawl)
+    for module in (slow_loading, slow_layers, slow_crawl, places)
     for name in all_queries()
     if hasattr(module, name)
 }
@@ -223,7 +223,16 @@ def check_crawl_to_price_estimates(result, folder):
     np.testing.assert_allclose(prices, np.array([row[-1] for row in expected], float), rtol=1e-9)
 
 
+def check_land_cover_grid(result, folder):
+    found, expected = sorted(plain(result)), sorted(places.land_cover(folder))
+    assert [row[:4] for row in found] == [row[:4] for row in expected]
+    # The plain version works on raw northings, which costs it the sixth decimal of an area.
+    measures = ([row[4:] for row in own] for own in (found, expected))
+    np.testing.assert_allclose(*measures, rtol=1e-9, atol=1e-5)
+
+
 GUARANTEES = {
+    "land_cover_grid": check_land_cover_grid,
     "crawl_to_price_estimates": check_crawl_to_price_estimates,
     "listing_shape_distances": check_listing_shape_distances,
     "export_points_wkb": check_export_points_wkb,

@@ -95,7 +95,7 @@ def segment_touches_sql(left: str, bottom: str, right: str, top: str) -> str:
 
 
 def segment_touches(box: Box) -> Column:
-    """Whether the segment from the column ``a`` to the column ``b`` has a point in or on the box."""
+    """Whether the segment between the columns ``a`` and ``b`` has a point in or on the box."""
     return F.expr(segment_touches_sql(*(f"double('{float(edge)!r}')" for edge in astuple(box))))
 
 

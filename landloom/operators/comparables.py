@@ -27,7 +27,9 @@ def _size_class(area: str) -> str:
     return f"int(floor(least(greatest(log2({area}), -64), 64)))"
 
 
-def comparable_prices(listings: DataFrame, k: int = N_COMPARABLES, fanout: int = FANOUT) -> DataFrame:
+def comparable_prices(
+    listings: DataFrame, k: int = N_COMPARABLES, fanout: int = FANOUT
+) -> DataFrame:
     """Each listing with its ``k`` comparables, their reach, and the price that they suggest.
 
     ``listings`` has ``file_name, saved_at, price, x, y`` and a positive ``area``. Comparables are

@@ -64,7 +64,7 @@ def nearest_stops(facts: DataFrame, stops: DataFrame, zone: int) -> DataFrame:
 def transit_reach(
     facts: DataFrame, served: DataFrame, zone: int, radius: float = WALKING_RADIUS_M
 ) -> DataFrame:
-    """Per listing and number of rides, the stops first reached so and the metres to the farthest."""
+    """Per listing and number of rides, the stops first reached so and how far they lie."""
     reach = reach_by_rides(_probes(facts, zone), served, radius)
     return reach.withColumnRenamed("probe_id", "file_name")
 

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Sequence
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from landloom import runtime
 from landloom.functions.arrays import is_one_of
 from landloom.model import ELEMENT, KINDS
-from landloom.runtime import materialize_and_measure, prefilter
+from landloom.runtime import join_lookup, materialize_and_measure, prefilter
 from landloom.sources.shards import RANGE_BITS, shard_sql
 
 # A longer predicate would make the generated code of a scan too large for the JVM to compile.
@@ -61,11 +61,12 @@ class Wanted:
         return table.drop("shard")
 
     def joined(self, table: DataFrame, how: str = "inner") -> DataFrame:
-        """Join ``table`` to the wanted rows on their element, shuffling only rows that may match."""
+        """Join ``table`` to the wanted rows by element, shuffling only rows that may match."""
         keys = self.rows if how == "inner" else self.rows.select(ELEMENT)
         if self.count * len(keys.columns) <= runtime.MAX_BROADCAST_ROWS:
             return table.join(F.broadcast(keys), ELEMENT, how)
-        return prefilter(table, keys, self.count, _KEY).join(keys, ELEMENT, how)
+        near = prefilter(table, keys, self.count, _KEY)
+        return join_lookup(near, keys if how == "inner" else keys.distinct(), ELEMENT, how)
 
     def found_in(self, table: DataFrame, kinds: Sequence[str] = KINDS) -> DataFrame:
         """The rows of ``table`` that belong to wanted elements of ``kinds``."""
@@ -94,7 +95,7 @@ def covering_ranges(firsts: np.ndarray, lasts: np.ndarray, most: int) -> list[tu
     gaps = firsts[1:].view(np.uint64) - lasts[:-1].view(np.uint64)
     widest = np.argsort(gaps, kind="stable")[::-1][: most - 1]
     starts = [0, *(np.sort(widest[gaps[widest] > 1]) + 1), len(firsts)]
-    return [(int(firsts[start]), int(lasts[stop - 1])) for start, stop in itertools.pairwise(starts)]
+    return [(int(firsts[start]), int(lasts[stop - 1])) for start, stop in pairwise(starts)]
 
 
 def in_ranges_sql(column: str, ranges: Sequence[tuple[int, int]]) -> str:

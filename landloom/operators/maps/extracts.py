@@ -70,11 +70,11 @@ def with_children(source: Source, owners: DataFrame) -> DataFrame:
     That is a way's nodes, and a relation's nodes, ways and those ways' nodes, but no relations.
     Repeats occur, and the source need not have the children.
     """
-    carried = owners.drop(*ELEMENT).columns
+    elements, carried = source_elements(source), owners.drop(*ELEMENT).columns
     reached = owners.selectExpr(*ELEMENT, *carried, "false AS is_child")
     for kind in ("relation", "way"):
         known = Wanted(reached if kind == "relation" else reached.distinct())
-        reached = known.rows.union(_children(source_elements(source), known, kind, *carried, "true"))
+        reached = known.rows.union(_children(elements, known, kind, *carried, "true"))
     return reached
 
 
@@ -109,8 +109,9 @@ def _candidates(source: Source, filters: Sequence[TagFilter], box: Box) -> DataF
         has_value = wanted.value is None or F.col("tag_value") == wanted.value
         return with_tag_key(source.tags, wanted.key) & has_value
 
-    matching = source.tags.where(functools.reduce(operator.or_, map(is_match, filters), F.lit(False)))
-    return Wanted(matching.where(bounds_meet(box)).select(ELEMENT)).found_in(source.elements)
+    any_match = functools.reduce(operator.or_, map(is_match, filters), F.lit(False))
+    near = source.tags.where(any_match & bounds_meet(box))
+    return Wanted(near.select(ELEMENT)).found_in(source.elements)
 
 
 def way_segments(vertices: DataFrame, positions: DataFrame) -> DataFrame:
@@ -145,7 +146,7 @@ def _select(elements: DataFrame, tagged: DataFrame, box: Box) -> DataFrame:
     whole = "struct(tag_filter, osm_element, osm_id) AS whole"
     parts = of_kind(per_filter, "way").selectExpr(*ELEMENT, whole)
     parts = parts.union(_listed(per_filter, "relation", whole))
-    touching = parts.join(inside, ELEMENT, "left_semi").select("whole.*")
+    touching = parts.join(inside.select(ELEMENT).distinct(), ELEMENT).select("whole.*")
     return touching.union(of_kind(per_filter, "node").select("tag_filter", *ELEMENT)).distinct()
 
 

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from landloom.model import ELEMENT, MapTables, union_all
 from landloom.operators.maps.elements import to_base_tables
 from landloom.operators.maps.merging import stack_tables, without_repeats
-from landloom.operators.maps.versions import CONTENT
 from landloom.operators.ranking import with_next
 from landloom.runtime import join_lookup
 
@@ -27,14 +26,8 @@ _IS_MARK = "base_table = 'states'"
 _HOUR = f"nvl(timestampdiff(HOUR, timestamp_ntz'1970-01-01', fetched_at), {-(2**62)})"
 
 
-def versions_by_file(occurrences: DataFrame) -> DataFrame:
-    """The last of each element's usable occurrences within each file."""
-    last = (F.expr(f"max_by({name}, seq) AS {name}") for name in CONTENT)
-    return occurrences.groupBy(*ELEMENT, *FILE).agg(*last)
-
-
 def states_of_versions(versions: DataFrame, zone: int) -> DataFrame:
-    """The state that each of :func:`versions_by_file` gives its element."""
+    """The states of usable elements that occur once per file."""
     rows = stack_tables(to_base_tables(versions, zone, *FILE), *FILE)
     return union_all([rows, versions.selectExpr(*ELEMENT, *FILE, _MARK)])
 

@@ -20,7 +20,7 @@ def land_cover(tables: MapTables, catalog: DataFrame, size: float = CELL_METRES)
     """
     if not size > 0:
         raise ValueError("the size of a cell must be positive")
-    one_per_key = F.expr("transform(array_distinct(features.tag_key), key -> struct(key AS tag_key))")
+    one_per_key = F.expr("transform(array_distinct(features.tag_key), tag_key -> struct(tag_key))")
     featured, ways, routed = layers.trace_features(tables, catalog)
     featured, ways = (rows.withColumn("features", one_per_key) for rows in (featured, ways))
     traced = layers.Traced(featured, ways, routed)

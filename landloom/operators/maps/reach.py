@@ -16,6 +16,10 @@ from landloom.runtime import join_lookup, materialize, materialize_and_measure
 _SPOT = ["x", "y"]
 _METRES = "hypot(stop_x - x, stop_y - y)"
 
+# Tells sets of routes apart, by their size and 128 bits of hashes, without gathering them.
+_SAME_ROUTES = """struct(
+    count(*), sum(CAST(xxhash64(rel_id) AS decimal(20))), bit_xor(xxhash64(1, rel_id)))"""
+
 
 def reach_by_rides(probes: DataFrame, served: DataFrame, radius: float) -> DataFrame:
     """``probe_id, rides, n_stops, farthest_m`` of the stops that take that many rides at least.
@@ -29,10 +33,10 @@ def reach_by_rides(probes: DataFrame, served: DataFrame, radius: float) -> DataF
     on_foot = walks.groupBy(_SPOT).agg(F.expr("count(*) AS n_walked"), F.max("metres").alias("far"))
 
     boarded = materialize(walks.join(served, "node_id")[[*_SPOT, "rel_id"]].distinct(), "boarded")
-    same_routes = "count(*), sum(CAST(xxhash64(rel_id) AS decimal(20))), bit_xor(xxhash64(1, rel_id))"
-    spots = boarded.groupBy(_SPOT).agg(F.expr(f"struct({same_routes}) AS routes"))
+    spots = boarded.groupBy(_SPOT).agg(F.expr(f"{_SAME_ROUTES} AS routes"))
     searches = spots.groupBy("routes").agg(F.min(F.struct(_SPOT)).alias("start"))
-    searches = materialize(searches.withColumn("search", F.monotonically_increasing_id()), "searches")
+    searches = searches.withColumn("search", F.monotonically_increasing_id())
+    searches = materialize(searches, "searches")
     first_routes = boarded.join(searches.select("search", "start.*"), _SPOT)["search", "rel_id"]
 
     ridden = (
@@ -55,12 +59,12 @@ def reach_by_rides(probes: DataFrame, served: DataFrame, radius: float) -> DataF
 def _walks(spots: DataFrame, served: DataFrame, radius: float) -> DataFrame:
     """Each spot with the stops within ``radius``, found in the four tiles around it."""
     tile = f"{radius * 2.000001!r}d"
-    stops = served.drop("rel_id").distinct()
-    stops = stops.selectExpr("*", *(f"floor(stop_{axis} / {tile}) AS tile_{axis}" for axis in _SPOT))
+    own_tile = (f"floor(stop_{axis} / {tile}) AS tile_{axis}" for axis in _SPOT)
+    stops = served.drop("rel_id").distinct().selectExpr("*", *own_tile)
     firsts = {axis: f"floor({axis} / {tile} - 0.5)" for axis in _SPOT}
     tiles = (f"explode(array({n}, {n} + 1)) AS tile_{axis}" for axis, n in firsts.items())
     near = spots.selectExpr("*", *tiles).join(stops, ["tile_x", "tile_y"])
-    return near.selectExpr(*_SPOT, "node_id", f"{_METRES} AS metres").where(F.col("metres") <= radius)
+    return near.where(F.expr(_METRES) <= radius).selectExpr(*_SPOT, "node_id", f"{_METRES} metres")
 
 
 def _ride(first_routes: DataFrame, served: DataFrame) -> DataFrame:

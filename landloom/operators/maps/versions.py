@@ -47,15 +47,23 @@ def quarantined(checked: DataFrame) -> DataFrame:
     return checked.where("reason IS NOT NULL").select("file_id", "seq", *ELEMENT, "reason")
 
 
-def latest_versions(occurrences: DataFrame) -> DataFrame:
-    """The latest of each element's occurrences, whole."""
+def latest_versions(occurrences: DataFrame, *apart: str) -> DataFrame:
+    """The latest of each element's occurrences, whole, for each value of the columns ``apart``."""
     version = f"struct({', '.join(VERSION)})"
-    others = [name for name in occurrences.columns if name not in ELEMENT]
-    return occurrences.groupBy(ELEMENT).agg(
+    others = occurrences.drop(*ELEMENT, *apart).columns
+    return occurrences.groupBy(*ELEMENT, *apart).agg(
         *(F.expr(f"max_by({name}, {version}) AS {name}") for name in others)
     )
 
 
+def without_superseded(checked: DataFrame, per_file: bool = False) -> DataFrame:
+    """Drop the usable occurrences that have a later one, anywhere or in the same file."""
+    rivals = f"array({'file_id' if per_file else ''})"
+    apart = f"IF(osm_element IS NULL OR reason IS NOT NULL, array(file_id, seq), {rivals}) AS apart"
+    narrowed = checked.selectExpr(*ELEMENT, *VERSION, *CONTENT, "reason", apart)
+    return latest_versions(narrowed, "apart").drop("apart")
+
+
 def newer_than(elements: DataFrame, known: DataFrame) -> DataFrame:
     """The elements whose version is later than their ``known`` one, or that have none there."""
     version = f"struct({', '.join(VERSION)})"

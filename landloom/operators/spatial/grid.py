@@ -1,9 +1,9 @@
 """Lines and polygons cut at the edges of a square grid, and measured per cell.
 
-No polygon is ever sent to the cells that it covers. Its sides are cut into *pieces*, each within one
-cell and weighted +1 if the polygon lies above it and -1 if below. A point is then covered by as many
-polygons as the weights beneath it add up to. Within a cell that takes the cell's own pieces and its
-*floor*, the sum of all further down, which a running total along the column provides.
+No polygon is ever sent to the cells that it covers. Its sides are cut into *pieces*, each within
+one cell and weighted +1 if the polygon lies above it and -1 if below. A point is then covered by as
+many polygons as the weights beneath it add up to. Within a cell that takes the cell's own pieces
+and its *floor*, the sum of all further down, which a running total along the column provides.
 """
 
 from __future__ import annotations
@@ -88,18 +88,19 @@ def _pieces(lines: DataFrame, key: str, size: float) -> DataFrame:
 
     start, end = (f"array(struct({t}d AS t, {own}.x, {own}.y))" for t, own in enumerate("ab"))
     points = f"concat({start}, sort_array(concat({cuts('x')}, {cuts('y')})), {end})"
+    cells = (f"floor((p.{axis} + q.{axis}) / 2 / {step}) AS cell_{axis}" for axis in "xy")
+    ends = (
+        f"{point}.{axis} - cell_{axis} * {step} AS {axis}{n}"
+        for n, point in enumerate("pq")
+        for axis in "xy"
+    )
     return (
         computed_once(lines)
         .selectExpr(key, "weight", pairs("line"))
         .selectExpr(key, "IF(p < q, weight, -weight) weight", "least(p, q) a", "greatest(p, q) b")
         .selectExpr(key, "weight", pairs(points))
-        .selectExpr("*", *(f"floor((p.{own} + q.{own}) / 2 / {step}) AS cell_{own}" for own in "xy"))
-        .selectExpr(
-            *CELL,
-            key,
-            *(f"{e}.{own} - cell_{own} * {step} {own}{n}" for n, e in enumerate("pq") for own in "xy"),
-            "weight",
-        )
+        .selectExpr("*", *cells)
+        .selectExpr(*CELL, key, *ends, "weight")
     )
 
 
@@ -142,7 +143,7 @@ def _sweep(
     weight: np.ndarray,
     height: float,
 ) -> np.ndarray:
-    """Cut the strips into slabs in which no piece ends or crosses another, and add up trapezoids."""
+    """Cut the strips into slabs in which no pieces end or cross, and add up trapezoids."""
     edges, ends = np.unique(np.tile(strip, 2) + 1j * np.append(left, right), return_inverse=True)
     first, counts = ends[: len(strip)], ends[len(strip) :] - ends[: len(strip)]
     piece = np.repeat(np.arange(len(strip)), counts)

@@ -4,9 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-
-from landloom.model import DEFAULT_ZONE, ELEMENT, KINDS, Box, MapTables, Source, TagFilter
+from pyspark.sql import DataFrame
+
+from landloom.model import (
+    DEFAULT_ZONE,
+    ELEMENT,
+    KINDS,
+    Box,
+    MapTables,
+    Source,
+    TagFilter,
+    source_elements,
+)
 from landloom.operators.maps import extracts, indexing, merging
 from landloom.operators.maps.elements import describe, split_placeable, to_base_tables
 from landloom.operators.maps.gaps import mark_loaded
@@ -61,7 +70,7 @@ def fetch_ids(source: Source, kind: str, ids: Sequence[int], output: str) -> Rel
     if kind not in KINDS:
         raise ValueError(f"kind must be one of {', '.join(KINDS)}, not {kind!r}")
     rows, schema = [(kind, osm_id) for osm_id in ids], "osm_element string, osm_id bigint"
-    requested = SparkSession.active().createDataFrame(rows, schema)
+    requested = source_elements(source).sparkSession.createDataFrame(rows, schema)
     return publish(output, {"source_elements": extracts.fetch_with_children(source, requested)})
 
 
@@ -100,7 +109,7 @@ def backfill_map(
     Fetched elements replace stored ones whole, except that a node which cannot be projected goes
     to ``quarantine`` and replaces nothing. ``not_in_source`` lists the gaps that had to stay.
     """
-    update = MapUpdate.begin(SparkSession.active(), tables, output, zone)
+    update = MapUpdate.begin(source_elements(source).sparkSession, tables, output, zone)
     found = extracts.backfill(source, tables or update.stored, until_complete)
     if not until_complete:
         found = found.where("is_gap OR in_source")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from landloom.model import ELEMENT, MapTables, union_all
 from landloom.operators.maps import history
 from landloom.operators.maps.merging import merge_elements
-from landloom.plans.loading import check_documents, copy_map
+from landloom.plans.loading import copy_map, take_in
 from landloom.runtime import materialize, tidying_up
 from landloom.sources.releases import Release
 from landloom.sources.schemas import HISTORY, STATES
@@ -48,10 +48,9 @@ def extend_history(
     label: str = "",
     listed: DataFrame | None = None,
 ) -> Release:
-    """One step of :func:`record_changes`; ``listed`` is as in ``loading.check_documents``."""
+    """One step of :func:`record_changes`; ``listed`` is as in ``loading.take_in``."""
     update = MapUpdate.in_place(open_map(documents.sparkSession, output), zone)
-    usable, quarantine = check_documents(documents, listed=listed)
-    arrived, touched = materialize_touching(history.versions_by_file(usable), "versions")
+    arrived, touched, quarantine = take_in(documents, listed=listed, per_file=True)
     update = update.around(touched)
 
     elements = materialize(arrived.select(ELEMENT).distinct(), "elements")

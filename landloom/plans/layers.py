@@ -135,7 +135,7 @@ def prepare_update(
     documents: DataFrame, tables: MapTables, catalog: DataFrame, zone: int = DEFAULT_ZONE
 ) -> refresh.Update:
     """The first half of :func:`refresh_layers`, which does not need the old layers."""
-    current = materialize(loading.take_in(documents)[0], "current")
+    current = loading.take_in(documents).elements
     return refresh.rebuild(merge_elements(tables, current, zone), catalog, current)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -13,35 +14,36 @@ from landloom.operators.maps.features import distinct_catalog
 from landloom.runtime import materialize, tidying_up
 from landloom.sources.map_xml import parse_documents
 from landloom.sources.releases import Release, publish
-from landloom.sources.shards import materialize_touching
+from landloom.sources.shards import Touched, materialize_touching
 from landloom.sources.stored_map import NO_REPEATS, MapUpdate, publish_map
 
 
-def _parse_and_check(documents: DataFrame, kinds: Sequence[str] = KINDS) -> DataFrame:
-    return materialize(versions.with_reason(parse_documents(documents, kinds)), "parsed")
+class Arrivals(NamedTuple):
+    """What some downloads bring: ``elements``, the shards those have ``touched``, and rejects."""
 
+    elements: DataFrame
+    touched: Touched
+    quarantine: DataFrame
 
-def check_documents(
-    documents: DataFrame, kinds: Sequence[str] = KINDS, listed: DataFrame | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """Parse the documents once: the usable occurrences of elements, and the quarantine.
+
+def take_in(
+    documents: DataFrame,
+    kinds: Sequence[str] = KINDS,
+    listed: DataFrame | None = None,
+    per_file: bool = False,
+) -> Arrivals:
+    """Parse the documents for the latest version of each usable element, or that in each file.
 
     A ``file_id`` that is ``listed`` but has no document stands for an empty, so malformed, file.
     """
-    checked = _parse_and_check(documents, kinds)
-    quarantine = versions.quarantined(checked)
+    checked = versions.with_reason(parse_documents(documents, kinds))
+    kept = versions.without_superseded(checked, per_file)
+    kept, touched = materialize_touching(kept, "arrived", counts="reason IS NULL")
+    quarantine = versions.quarantined(kept)
     if listed is not None:
-        empty = listed.join(checked.where("osm_element IS NULL"), "file_id", "left_anti")
+        empty = listed.join(kept.where("osm_element IS NULL"), "file_id", "left_anti")
         quarantine = union_all([quarantine, empty.selectExpr("file_id", "'malformed' AS reason")])
-    return versions.usable(checked), quarantine
-
-
-def take_in(
-    documents: DataFrame, kinds: Sequence[str] = KINDS, listed: DataFrame | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """Like :func:`check_documents`, with only the current version of each element."""
-    usable, quarantine = check_documents(documents, kinds, listed)
-    return versions.latest_versions(usable), quarantine
+    return Arrivals(versions.usable(kept), touched, quarantine)
 
 
 def audit_files(documents: DataFrame, output: str) -> Release:
@@ -58,7 +60,7 @@ def audit_files(documents: DataFrame, output: str) -> Release:
 @tidying_up()
 def resolve_versions(documents: DataFrame, output: str) -> Release:
     """Tell for every element in the downloads whether it is current, superseded or unusable."""
-    checked = _parse_and_check(documents)
+    checked = materialize(versions.with_reason(parse_documents(documents)), "parsed")
     tables = {
         "status": versions.version_status(checked), "quarantine": versions.quarantined(checked)
     }
@@ -68,8 +70,8 @@ def resolve_versions(documents: DataFrame, output: str) -> Release:
 @tidying_up()
 def load_map(documents: DataFrame, output: str, zone: int = DEFAULT_ZONE) -> Release:
     """Load downloads into the four base tables; quarantine what cannot be loaded."""
-    current, quarantine = take_in(documents)
-    tables = to_base_tables(materialize(current, "current"), zone)
+    current, _, quarantine = take_in(documents)
+    tables = to_base_tables(current, zone)
     return publish_map(output, tables, {"quarantine": quarantine}, {"zone": zone, **NO_REPEATS})
 
 
@@ -93,8 +95,7 @@ def merge_map(
     that may hold repeated rows loses them in its first merge, which therefore writes all of it.
     """
     update = MapUpdate.begin(documents.sparkSession, tables, output, zone)
-    current, quarantine = take_in(documents)
-    current, touched = materialize_touching(current, "current")
+    current, touched, quarantine = take_in(documents)
     if update.may_have_repeats:
         update = update.noting(NO_REPEATS)
         clean = merging.without_repeats(update.stored)
@@ -114,8 +115,7 @@ def upsert_nodes(
     In its own folder, only the shards of the downloaded nodes are read and written again.
     """
     update = MapUpdate.begin(documents.sparkSession, tables, output, zone)
-    current, quarantine = take_in(documents, ["node"])
-    current, touched = materialize_touching(current, "current")
+    current, touched, quarantine = take_in(documents, ["node"])
     update = update.around(touched)
     stored = update.stored
     changes = materialize(merging.node_changes(stored.nodes, current, update.zone), "changes")
@@ -133,8 +133,7 @@ def upsert_way_nodes(
     downloaded ways are read and written again. What is written holds no row twice.
     """
     update = MapUpdate.begin(documents.sparkSession, tables, output, zone)
-    current, quarantine = take_in(documents, ["way"])
-    current, touched = materialize_touching(current, "current")
+    current, touched, quarantine = take_in(documents, ["way"])
     update = update.around(touched)
     stored, changes = update.stored, way_node_rows(current, "file_id")
     old_rows = stored.way_nodes.distinct() if update.may_have_repeats else stored.way_nodes

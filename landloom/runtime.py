@@ -26,9 +26,6 @@ BLOOM_WORDS = 2_000_003
 # Spark's default for spark.sql.files.openCostInBytes, under which it splits no file.
 _SMALLEST_SPLIT_BYTES = 4 << 20
 
-# Spark's default for spark.sql.defaultSizeInBytes, which it reports when it has no estimate.
-_UNKNOWN_BYTES = 2**63 - 1
-
 _DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 SESSION_DEFAULTS = {
@@ -169,10 +166,9 @@ def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
 
 
 def scanned_bytes(rows: DataFrame) -> int:
-    """The size of the tables that ``rows`` are computed from, as far as Spark knows it."""
+    """The size of the tables that ``rows`` are computed from; huge if Spark does not know it."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (leaves.apply(n).stats().sizeInBytes() for n in range(leaves.size()))
-    return sum(n_bytes for n_bytes in sizes if n_bytes < _UNKNOWN_BYTES)
+    return sum(leaves.apply(n).stats().sizeInBytes() for n in range(leaves.size()))
 
 
 def computed_once(rows: DataFrame) -> DataFrame:

@@ -122,7 +122,8 @@ def _list_files(
     levels, n_files, n_bytes = [], 0, 0
     while n_waiting:
         dealt = waiting.repartition(_tasks(spark, n_waiting, _FOLDERS_PER_TASK))
-        entries, found = materialize_and_measure(dealt.mapInArrow(look_into, schema), "files", totals)
+        entries = dealt.mapInArrow(look_into, schema)
+        entries, found = materialize_and_measure(entries, "files", totals)
         n_waiting, n_files, n_bytes = found[0], n_files + found[1], n_bytes + found[2]
         waiting = entries.where("is_folder").select("path")
         levels.append(entries.where("NOT is_folder"))
@@ -159,5 +160,6 @@ def stream_files(
 def files_of_batch(spark: SparkSession, checkpoint: str, batch_id: int) -> DataFrame:
     """The ``path`` of each file, even an empty one, in a batch of a stateless one-source stream."""
     log = f"{checkpoint}/sources/0/{{{batch_id},{batch_id}.compact}}"
-    entries = spark.read.json(log, "path string, batchId bigint").where(F.col("batchId") == batch_id)
-    return entries.selectExpr("url_decode(replace(replace(path, ':///', ':/'), '+', '%2B')) AS path")
+    entries = spark.read.json(log, "path string, batchId bigint")
+    path = "url_decode(replace(replace(path, ':///', ':/'), '+', '%2B')) AS path"
+    return entries.where(F.col("batchId") == batch_id).selectExpr(path)

@@ -4,14 +4,14 @@ Documents are parsed with the standard library inside Arrow tasks. Spark's own X
 cannot tell a broken download from a good one: its file reader returns the rows before a cut, and
 ``from_xml`` accepts a second root and matches element names in any case.
 
-A document is read twice in chunks, first to see that it is well-formed and then for its elements,
-so that a task holds little more than the document itself.
+A small document is parsed in one go. A large one is read twice in chunks, first to see that it is
+well-formed and then for its elements, so that a task holds little more than the document itself.
 """
 
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
@@ -29,6 +29,7 @@ from landloom.sources.tables import FILES_PER_BATCH, is_table, read_parquet, str
 _XML_FILES = (".xml", ".osm")
 _ROWS_PER_BATCH = 20_000
 _CHUNK_BYTES = 1 << 16
+_SMALL_DOCUMENT_BYTES = 1 << 20
 
 
 def _text_records(*names: str) -> pa.DataType:
@@ -123,15 +124,18 @@ def _chunks(data: memoryview) -> Iterator[memoryview]:
     return (data[start : start + _CHUNK_BYTES] for start in range(0, len(data), _CHUNK_BYTES))
 
 
-def _is_well_formed(data: memoryview, encoding: str | None) -> bool:
-    parser = ElementTree.XMLParser(target=object(), encoding=encoding)
+def _checked_elements(data: memoryview, encoding: str | None) -> Iterable[tuple] | None:
+    """The :func:`_top_elements` of a well-formed document; ``None`` for any other."""
     try:
+        if len(data) <= _SMALL_DOCUMENT_BYTES:
+            return list(_top_elements(data, encoding))
+        parser = ElementTree.XMLParser(target=object(), encoding=encoding)
         for chunk in _chunks(data):
             parser.feed(chunk)
         parser.close()
     except (ElementTree.ParseError, LookupError, ValueError):
-        return False
-    return True
+        return None
+    return _top_elements(data, encoding)
 
 
 def _top_elements(data: memoryview, encoding: str | None) -> Iterator[tuple[str, Element]]:
@@ -158,10 +162,11 @@ def _document_rows(kinds: Sequence[str], xml: pa.Scalar, *about: pa.Scalar) -> I
     data = memoryview(xml.as_buffer() or b"")
     # Text has been decoded already, whatever encoding it declares.
     encoding = "utf-8" if xml.type in (pa.string(), pa.large_string()) else None
-    well_formed = _is_well_formed(data, encoding)
+    elements = _checked_elements(data, encoding)
+    well_formed = elements is not None
     yield file_id, fetched_at, well_formed, n_bytes, None, None, None, None, None, [], [], []
     counters = {kind: itertools.count(1) for kind in kinds}
-    for kind, element in _top_elements(data, encoding) if well_formed else ():
+    for kind, element in elements or ():
         if kind in counters:
             namespace = element.tag.removesuffix(kind)
             wanted = {"tag": True, "nd": kind == "way", "member": kind == "relation"}

@@ -55,10 +55,6 @@ class SharedPath:
         found = self._files.globStatus(self._new_path(self._path, pattern)) or []
         return (found[n].getPath().toString() for n in reversed(range(len(found))))
 
-    def n_bytes(self) -> int:
-        """The size of this file, or of all files below this folder."""
-        return self._files.getContentSummary(self._path).getLength()
-
     def read_text(self) -> str:
         with closing(self._files.open(self._path)) as stream:
             return stream.readAllBytes().decode()

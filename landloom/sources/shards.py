@@ -23,8 +23,11 @@ from landloom.runtime import materialize_and_measure, scanned_bytes
 from landloom.sources.paths import SharedPath
 from landloom.sources.releases import Layout, Release, publish, release_in_force
 
-# The session setting for the size in bytes that a shard should have, and its default.
-SHARD_BYTES_SETTING, _SHARD_BYTES = "spark.landloom.shardBytes", 32 << 20
+# The session setting for the rows that a shard should have, and its default.
+SHARD_ROWS_SETTING, _SHARD_ROWS = "spark.landloom.shardRows", 2_000_000
+
+# Rows are not even counted if their inputs are too small to fill a shard at this many bytes each.
+_FEWEST_BYTES_PER_ROW = 4
 
 RANGE_BITS = 12
 MAX_SHARDS = 1 << 16
@@ -42,15 +45,20 @@ def shard_sql(id_column: str, n_shards: int = MAX_SHARDS) -> str:
     return f"int(pmod(xxhash64(shiftright({id_column}, {RANGE_BITS})), {n_shards}))"
 
 
-def count_shards(spark: SparkSession, n_bytes: int, fewest: int = 1) -> int:
-    """How many shards a table of this size gets."""
-    needed = -(-n_bytes // int(spark.conf.get(SHARD_BYTES_SETTING, str(_SHARD_BYTES))))
-    return min(1 << (max(needed, fewest) - 1).bit_length(), MAX_SHARDS)
+def count_shards(rows: DataFrame, n_rows: int | None = None, fewest: int = 1) -> int:
+    """How many shards a table gets; its ``rows`` are counted unless their number is given."""
+    per_shard = int(rows.sparkSession.conf.get(SHARD_ROWS_SETTING, str(_SHARD_ROWS)))
+    if n_rows is None:
+        is_small = scanned_bytes(rows) <= fewest * per_shard * _FEWEST_BYTES_PER_ROW
+        n_rows = 0 if is_small else rows.count()
+    return min(1 << (max(-(-n_rows // per_shard), fewest) - 1).bit_length(), MAX_SHARDS)
 
 
-def materialize_touching(elements: DataFrame, purpose: str) -> tuple[DataFrame, Touched]:
-    """Materialize some elements, and note in the same pass which shards they touch."""
-    shard = shard_sql("osm_id")
+def materialize_touching(
+    elements: DataFrame, purpose: str, counts: str = "true"
+) -> tuple[DataFrame, Touched]:
+    """Materialize some elements, and note in the same pass the shards of each that ``counts``."""
+    shard = f"IF({counts}, {shard_sql('osm_id')}, NULL)"
     per_kind = (f"collect_set(IF(osm_element = '{kind}', {shard}, NULL))" for kind in KINDS)
     table, shards = materialize_and_measure(elements, purpose, f"array({', '.join(per_kind)})")
     return table, dict(zip(KINDS, shards))
@@ -66,10 +74,10 @@ class ShardedTable(NamedTuple):
 
 
 class _Shard(NamedTuple):
-    """Where the files lie within the output folder; nowhere if the shard has no rows."""
+    """Where the rows lie within the output folder, if any. A sole shard's are not counted."""
 
     path: str | None = None
-    n_bytes: int | None = 0
+    n_rows: int = 0
 
 
 @dataclass(frozen=True)
@@ -97,7 +105,7 @@ class ShardedFolder:
         else:
             plain = ((table.name, f"{holder}{table.name}.parquet") for table in tables)
             shards = {
-                name: [_Shard(own, None)]
+                name: [_Shard(own)]
                 for name, own in plain
                 if SharedPath(spark, f"{path}/{own}").exists()
             }
@@ -161,19 +169,14 @@ class ShardedFolder:
     def _plan(self, table: ShardedTable, rows: DataFrame) -> tuple[DataFrame, list[_Shard]]:
         """The rows to write, and for each shard of the new table what stays of it."""
         shards, in_view = self._of(table), self._in_view(table)
-        n_bytes = sum(map(self._size, shards)) if self.holds(table) else scanned_bytes(rows)
-        n_wanted = count_shards(self.spark, n_bytes)
-        if self.holds(table) and n_wanted < min(_OUTGROWN * len(shards), MAX_SHARDS + 1):
+        n_rows = sum(shard.n_rows for shard in shards) if len(shards) > 1 else None
+        n_wanted = count_shards(rows, n_rows)
+        if self.holds(table) and n_wanted < _OUTGROWN * len(shards):
             return rows, [_Shard() if n in in_view else shard for n, shard in enumerate(shards)]
         if others := set(range(len(shards))) - in_view:
             rows = rows.unionByName(self._rows(table, others))
         return rows, [_Shard()] * n_wanted
 
-    def _size(self, shard: _Shard) -> int:
-        if shard.n_bytes is None:
-            return SharedPath(self.spark, f"{self.path}/{shard.path}").n_bytes()
-        return shard.n_bytes
-
 
 def _dealt(rows: DataFrame, key: str, n_shards: int) -> DataFrame:
     """The rows with their ``shard``, each shard in as few files as its size allows."""
@@ -184,9 +187,8 @@ def _dealt(rows: DataFrame, key: str, n_shards: int) -> DataFrame:
 
 
 def _written_shards(release: Release, table: ShardedTable, n_shards: int) -> dict[int, _Shard]:
-    path, own = release.table_path(table.name), f"{release.name}/{table.name}.parquet"
+    own = f"{release.name}/{table.name}.parquet"
     if n_shards == 1:
-        return {0: _Shard(own, SharedPath(release.spark, path).n_bytes())}
-    number = F.regexp_extract("path", r"/shard=(\d+)/[^/]+$", 1).cast("int")
-    sizes = release.spark.read.load(path, "binaryFile").groupBy(number).sum("length").collect()
-    return {n: _Shard(f"{own}/shard={n}", n_bytes) for n, n_bytes in sizes}
+        return {0: _Shard(own)}
+    sizes = release.read(table.name, f"{table.schema}, shard int").groupBy("shard").count()
+    return {n: _Shard(f"{own}/shard={n}", n_rows) for n, n_rows in sizes.collect()}

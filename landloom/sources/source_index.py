@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from landloom.functions.arrays import is_one_of
 from landloom.functions.geometry import z_order
 from landloom.model import ELEMENT, TILE, Source, SourceIndex
-from landloom.runtime import scanned_bytes
 from landloom.sources.paths import SharedPath
 from landloom.sources.releases import Layout, Release, latest_release, publish
 from landloom.sources.schemas import INPUT_TABLES
@@ -68,8 +67,7 @@ def _arranged(name: str, rows: DataFrame, n_shards: int) -> tuple[DataFrame, Lay
 
 def publish_source(output: str, tables: Mapping[str, DataFrame]) -> Release:
     """Write ``elements`` together with ``parents`` and ``tags``, or with ``tiles``."""
-    elements = tables["elements"]
-    n_shards = count_shards(elements.sparkSession, scanned_bytes(elements), _FEWEST_SHARDS)
+    n_shards = count_shards(tables["elements"], fewest=_FEWEST_SHARDS)
     rows, layouts = {}, {}
     for name, table in tables.items():
         rows[name], layouts[name] = _arranged(name, table, n_shards)

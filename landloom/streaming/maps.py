@@ -56,8 +56,7 @@ class _Batch:
         spark, self._label = documents.sparkSession, batch_label(batch_id)
         folder = open_map(spark, output)
         listed = raw_files_of_batch(spark, checkpoint_of(output), batch_id)
-        latest, self._quarantine = take_in(documents, listed=listed)
-        new, touched = materialize_touching(latest, "arrived")
+        new, touched, self._quarantine = take_in(documents, listed=listed)
         if folder.holds(_VERSIONS):
             rivals = folder.around(touched).read(_VERSIONS)
             new, touched = materialize_touching(newer_than(new, rivals), "newer")
@@ -98,7 +97,7 @@ def follow_changes(
     zone: int | None = None,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Keep a map and its dated history up to date while downloads arrive, as record-changes does."""
+    """Keep a map and its dated history up to date as downloads arrive, like record-changes."""
     start_map(document_stream.sparkSession, output, tables, zone)
 
     def record(arrived: DataFrame, batch_id: int) -> None:

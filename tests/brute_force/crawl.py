@@ -419,7 +419,8 @@ def shape_distances(folder):
 
 def district_price_report(folder):
     world = layers.built(folder)
-    priced = {f: spot for f, spot in placed_listings(folder).items() if min(f[4] or 0, f[5] or 0) > 0}
+    placed = placed_listings(folder).items()
+    priced = {f: spot for f, spot in placed if min(f[4] or 0, f[5] or 0) > 0}
     inside = {
         (feature[:2], facts)
         for feature, shape in world.layer_rows("polygons")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from landloom.functions import geometry, html, text, times, urls, wkb
 from landloom.model import Box
-from landloom.sources.schemas import LINE, MULTI_POLYGON, POINT
+from landloom.sources.schemas import MULTI_POLYGON, POINT
 from tests.brute_force import pages
 from tests.support import frame, plain
 

@@ -22,6 +22,7 @@ from landloom.sources.source_index import in_tiles, read_source, read_tiles
 from tests.brute_force import loading as slow
 from tests.support import arrow_table, assert_same_rows, frame, measured, write_table
 
+ANY_ID = st.integers(-(2**63), 2**63 - 1)
 KEYS = "osm_element string, osm_id long"
 STOP, STREET = [("public_transport", "stop")], [("highway", "path")]
 N_TOWNS, STREETS_PER_TOWN = 60, 50
@@ -74,7 +75,7 @@ def scans(monkeypatch):
     return recorded
 
 
-@given(st.sets(st.integers(-(2**63), 2**63 - 1) | st.integers(0, 30), min_size=1), st.integers(1, 9))
+@given(st.sets(ANY_ID | st.integers(0, 30), min_size=1), st.integers(1, 9))
 def test_ranges_cover_all_ids_and_leave_out_the_widest_gaps(ids, most):
     ids = sorted(ids)
     ranges = covering_ranges(np.array(ids), np.array(ids), most)
@@ -136,7 +137,8 @@ def indexed_awkward_dir(spark, awkward_dir, tmp_path_factory):
 
 
 @pytest.mark.parametrize(
-    "name", ["select_by_tag_bbox", "extract_region", "multi_filter_extract", "backfill_until_complete"]
+    "name",
+    ["select_by_tag_bbox", "extract_region", "multi_filter_extract", "backfill_until_complete"],
 )
 def test_the_index_stands_in_for_the_source(spark, awkward_dir, indexed_awkward_dir, name):
     found = all_queries()[name](spark, indexed_awkward_dir)
@@ -168,7 +170,8 @@ def test_tiles_answer_a_box_and_ids_as_the_whole_source_would(run, awkward_dir):
         found = run(f"fetch-box --tiles $T/tiles --box {','.join(map(str, box))} --filters highway")
         stages = found.read("source_elements").select(*ELEMENT, "stage")
         assert_same_rows(stages, slow.stages_in_box(awkward_dir, "highway", box))
-    found = run("fetch-ids --source $T/tiles --kind relation --ids 1 2 2 999").read("source_elements")
+    release = run("fetch-ids --source $T/tiles --kind relation --ids 1 2 2 999")
+    found = release.read("source_elements")
     expected = slow.fetched_with_children(awkward_dir, {("relation", 1), ("relation", 2)})
     assert_same_rows(found.select(*ELEMENT, "is_child"), expected)
     with pytest.raises(ValueError, match="no tiles cover"):

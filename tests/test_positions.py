@@ -38,7 +38,9 @@ def test_only_chosen_pages_are_shuffled_however_few_keys_may_be_broadcast(
     monkeypatch.setattr(runtime, "BLOOM_WORDS", 1)
     fetches = with_places(spark.read.parquet(str(log)))
     wanted = fetches.where("fetch_id % 20 = 3")
-    chosen = wanted.selectExpr("* EXCEPT (html, place)", "bigint(NULL) frame_id", "array(place) places")
+    chosen = wanted.selectExpr(
+        "* EXCEPT (html, place)", "bigint(NULL) AS frame_id", "array(place) AS places"
+    )
     found = pages.with_documents(runtime.materialize(chosen, "chosen"), fetches)
     assert sum(measured(found, "Exchange", "dataSize")) < 1.2 * 200 * PAGE_BYTES
     assert_same_rows(found["fetch_id", "html"], wanted.select("fetch_id", F.array("html")))

@@ -11,7 +11,7 @@ from landloom.plans.layers import update_map
 from landloom.sources.map_xml import stream_documents
 from landloom.sources.paths import SharedPath
 from landloom.sources.releases import latest_release, list_releases
-from landloom.sources.shards import SHARD_BYTES_SETTING, shard_sql
+from landloom.sources.shards import SHARD_ROWS_SETTING, shard_sql
 from landloom.sources.stored_map import open_map
 from landloom.sources.tables import read_map, read_table
 from landloom.streaming.maps import ingest_map, read_ingested
@@ -70,9 +70,8 @@ def stored(spark, tmp_path):
 @pytest.fixture
 def sharded(spark, stored, tmp_path, configure):
     """That map in its own folder, in a few shards per table."""
-    configure({SHARD_BYTES_SETTING: 300})
+    configure({SHARD_ROWS_SETTING: 10})
     loading.copy_map(read_map(spark, stored), f"{tmp_path}/map")
-    configure({SHARD_BYTES_SETTING: 1 << 20})
     return tmp_path / "map"
 
 
@@ -113,17 +112,19 @@ def test_a_merge_can_empty_shards_and_an_empty_one_writes_none(spark, sharded):
     tables = read_map(spark, str(sharded))
     assert plain(tables.tags) == ((0, "node", "name", "0"),)
     assert [table.count() for table in tables[:3]] == [N_ELEMENTS, 3 * N_ELEMENTS, 1]
+    loading.merge_map(downloads(spark, download(3, node(0))), None, str(sharded))
+    assert read_map(spark, str(sharded)).tags.isEmpty()
 
 
 def test_a_table_that_has_outgrown_its_shards_is_dealt_anew_once(spark, stored, configure):
-    configure({SHARD_BYTES_SETTING: 300})
-    first = loading.upsert_nodes(downloads(spark, download(1, node(-1))), None, stored)
-    configure({SHARD_BYTES_SETTING: 100})
-    second = loading.upsert_nodes(downloads(spark, download(2, node(-2))), None, stored)
-    configure({SHARD_BYTES_SETTING: 1000})
-    third = loading.upsert_nodes(downloads(spark, download(3, node(-3))), None, stored)
-    assert len(written(second)) > len(written(first)) > len(written(third)) == 1
-    assert [table.count() for table in read_map(spark, stored)[:2]] == [N_ELEMENTS + 3, 192]
+    def n_written(*ids):
+        arrived = downloads(spark, download(1, *map(node, ids)))
+        return len(written(loading.upsert_nodes(arrived, None, stored)))
+
+    configure({SHARD_ROWS_SETTING: 20})
+    assert [n_written(-1), n_written(*range(-200, -1))] == [4, 1]
+    assert n_written(-300) > 8 and n_written(-301) == 1
+    assert [table.count() for table in read_map(spark, stored)[:2]] == [N_ELEMENTS + 202, 192]
 
 
 def test_an_update_needs_a_map(spark, tmp_path):
@@ -131,14 +132,14 @@ def test_an_update_needs_a_map(spark, tmp_path):
         loading.merge_map(downloads(spark), None, str(tmp_path))
 
 
-def test_a_small_batch_of_a_stream_touches_one_shard_of_map_and_versions(spark, tmp_path, configure):
+def test_a_small_batch_touches_one_shard_of_map_and_versions(spark, tmp_path, configure):
     def ingest(file):
         write_table(tmp_path / "in.parquet" / f"{file[0]}.parquet", "map_files", [file])
         arriving = stream_documents(spark, f"{tmp_path}/in.parquet")
         ingest_map(arriving, f"{tmp_path}/map").awaitTermination()
         return latest_release(spark, f"{tmp_path}/map")
 
-    configure({SHARD_BYTES_SETTING: 1500})
+    configure({SHARD_ROWS_SETTING: 10})
     ingest(download(5, *(node(n * STEP, 0, "<tag k='a'/>") for n in range(N_ELEMENTS))))
     with unreadable(shards_without(spark, tmp_path / "map", STEP)):
         newer, late = (ingest(download(n, node(STEP, n, "<tag k='b'/>"))) for n in (6, 4))
@@ -149,20 +150,19 @@ def test_a_small_batch_of_a_stream_touches_one_shard_of_map_and_versions(spark,
 
 
 def test_a_late_file_rewrites_one_shard_of_the_history_and_survives_a_stop(
-    spark, sharded, configure, monkeypatch
+    spark, sharded, monkeypatch
 ):
     output, tag = str(sharded), "<tag k='name' v='late'/>"
-    configure({SHARD_BYTES_SETTING: 2000})
     everything = download(5, *(node(n * STEP) for n in range(N_ELEMENTS)))
     record_changes(downloads(spark, everything, download(9, node(STEP))), output)
-    configure({SHARD_BYTES_SETTING: 1 << 20})
     late = downloads(spark, download(7, node(STEP, 0, tag)))
     with unreadable(shards_without(spark, sharded, STEP)):
         with monkeypatch.context() as patch:
             patch.setattr(SharedPath, "create_marker", lambda self: None)
             record_changes(late, output)
         release = record_changes(late, output)
-        own = read_history(spark, output, frame(spark, "osm_element string, osm_id long", [("node", STEP)]))
+        wanted = frame(spark, "osm_element string, osm_id long", [("node", STEP)])
+        own = read_history(spark, output, wanted)
         entries = plain(own["file_id", "valid_to", "old_x", "tags_added", "tags_removed"])
     # File 9 changed nothing until the late one came between it and file 5.
     assert sorted(entries) == [(5, at(7), 1, 0, 1), (7, at(9), 5e5, 1, 0), (9, None, 5e5, 0, 1)]
@@ -172,7 +172,7 @@ def test_a_late_file_rewrites_one_shard_of_the_history_and_survives_a_stop(
 
 
 def test_history_and_map_do_not_depend_on_how_the_files_arrive(spark, tmp_path, configure):
-    configure({SHARD_BYTES_SETTING: 8000})
+    configure({SHARD_ROWS_SETTING: 500})
     folder = f"{os.environ['TEST_DATA_DIR']}/sf0.001"
     files = read_table(spark, folder, "map_files")
     for part in ("file_id % 3 = 2", "file_id % 3 != 1", "file_id % 3 = 1"):
@@ -186,9 +186,11 @@ def test_no_real_update_is_taken_for_a_rerun(spark, stored, monkeypatch):
     monkeypatch.setattr("landloom.plans.layers.write_layers", lambda *_: None)
 
     def update(file, *source_ids):
-        source = [(n, "node", 1, 15, None, None, None) for n in source_ids]
-        update_map(downloads(spark, file, file), frame(spark, "source_elements", source), None, stored)
-        return plain(read_map(spark, stored).nodes.where("abs(node_id) IN (1, 2)")[["node_id", "y"]])
+        rows = [(n, "node", 1, 15, None, None, None) for n in source_ids]
+        source = frame(spark, "source_elements", rows)
+        update_map(downloads(spark, file, file), source, None, stored)
+        nodes = read_map(spark, stored).nodes.where("abs(node_id) IN (1, 2)")
+        return plain(nodes["node_id", "y"])
 
     first, second = download(1, node(-1)), download(2, node(-1, 1), node(-2))
     assert dict(update(first, 1)).keys() == {-1, 1}

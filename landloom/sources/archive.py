@@ -124,10 +124,12 @@ def append_listings(
     with_html: DataFrame,
     reports: Mapping[str, DataFrame] | None = None,
     label: str = "",
+    gather: bool = True,
 ) -> Release:
     """Add listings to an archive folder, in one release with any ``reports``.
 
     ``saved`` holds the links that save them, for the index; ``with_html`` the same with pages.
+    Without ``gather``, the index rows of earlier releases are never read to be kept together.
     """
     records = with_html.withColumns(
         {"base_url": F.col("host"), "timestamp": format_day_first("fetched_at")}
@@ -137,7 +139,8 @@ def append_listings(
         "index": saved.select("site", "page_id", "fetch_id", "url", "seed_url"),
     }
     tables.update(reports or {})
-    return publish(archive, tables, {"listings": _RECORDS}, label, _INDEX.gathered)
+    gathered = _INDEX.gathered if gather else None
+    return publish(archive, tables, {"listings": _RECORDS}, label, gathered)
 
 
 def append_files(archive: str, files: DataFrame) -> Release:
@@ -163,6 +166,13 @@ def indexed_names(spark: SparkSession, archive: str) -> DataFrame:
     return read_index(spark, archive).select(file_name)
 
 
+def names_added_by(spark: SparkSession, releases: Sequence[Release]) -> DataFrame:
+    """The ``file_name`` of each listing that one of these releases has added."""
+    paths = [release.table_path(_INDEX.name) for release in releases]
+    index = spark.read.schema(_INDEX.schema).parquet(*paths)
+    return index.select(archive_file_name("site", "page_id").alias("file_name"))
+
+
 def archived_names(
     spark: SparkSession, archive: str, listing_files: DataFrame | None = None
 ) -> DataFrame:

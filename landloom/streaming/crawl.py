@@ -2,21 +2,35 @@
 
 from __future__ import annotations
 
+from itertools import takewhile
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from landloom.functions.text import trim_document
 from landloom.functions.urls import archive_file_name
-from landloom.model import union_all
+from landloom.model import union_named
 from landloom.operators.copies import drop_copies
 from landloom.operators.crawl import outcomes, reports
 from landloom.operators.crawl.links import find_links
 from landloom.operators.crawl.pages import frame_pairs, framed_fetches
 from landloom.runtime import materialize, materialize_and_measure, prefilter
-from landloom.sources.archive import append_listings, archived_names, indexed_names
+from landloom.sources.archive import append_listings, names_added_by
+from landloom.sources.files import file_stream
+from landloom.sources.paths import SharedPath
 from landloom.sources.releases import Index, list_releases, publish, read_appended
-from landloom.streaming.running import batch_label, release_per_batch, start, state_on_disk
+from landloom.streaming.running import (
+    batch_label,
+    checkpoint_of,
+    is_batch,
+    release_per_batch,
+    start,
+    state_on_disk,
+)
+
+# The archived names must all be in the state before any page is judged by it.
+_ALL_FILES = 2**31 - 1
 
 _PAIRS = "main_fetch_id bigint, frame_fetch_id bigint, url string, attempt int, html array<string>"
 _DOCUMENTS = "fetch_id bigint, html string"
@@ -56,34 +70,45 @@ def archive_new_listings(
 ) -> StreamingQuery:
     """Archive each listing that the fetched result pages link to, once, as its page arrives.
 
-    The archive is read once, at the start, so the batch job can take turns on the same folder. From
-    then on a listing's name is looked up in the stream's keyed state on the executors' disks, so
-    telling what is new takes a batch no longer as the archive grows. No name is ever forgotten.
+    A listing's name is looked up in the stream's keyed state, which lies on the executors' disks
+    and forgets nothing. What other jobs have added to the folder enters that state once, at the
+    next start. So neither a batch nor a restart reads more as the archive grows.
     """
     spark = fetch_stream.sparkSession
+    added, told = _added_by_others(spark, output)
+    known = added.union(listing_files.select("file_name")) if listing_files else added
     awaited = (
         outcomes.awaited_links(find_links(templates, rules, fetches))
         .withColumn("file_name", archive_file_name("site", "page_id"))
-        .join(archived_names(spark, output, listing_files), "file_name", "left_anti")
+        .join(known, "file_name", "left_anti")
     )
     passing = outcomes.passing_tries(fetch_stream, materialize(awaited, "awaited"), min_bytes)
     # Only names go through the state. Which copy is saved is left to an aggregate, which combines
     # the copies where they are read and chooses the same one when a batch is run again.
-    unseen = drop_copies(passing.select("file_name"), "file_name")
+    unseen = drop_copies(passing.select("file_name").union(told), "file_name")
+    events = union_named({"copy": passing, "unseen": unseen, "archived": told}, "event")
 
     def archive(batch: DataFrame, batch_id: int) -> None:
         turn = "fetched_at, fetch_id, url, seed_url"
         copy = f"struct({turn}, site, page_id, host, html)"
         listings = batch.groupBy("file_name").agg(
-            F.expr(f"min_by({copy}, struct({turn})) FILTER (WHERE html IS NOT NULL) AS first"),
-            F.expr("bool_or(html IS NULL) AS is_unseen"),
+            F.expr(f"min_by({copy}, struct({turn})) FILTER (WHERE event = 'copy') AS first"),
+            F.expr("bool_or(event = 'unseen') AND bool_and(event != 'archived') AS is_new"),
         )
-        new = materialize(listings.where("is_unseen").select("first.*"), "listings")
-        append_listings(output, new, new, label=batch_label(batch_id))
+        new = materialize(listings.where("is_new").select("first.*"), "listings")
+        append_listings(output, new, new, label=batch_label(batch_id), gather=False)
 
-    writer = release_per_batch(union_all([passing, unseen]), output, archive)
     with state_on_disk(spark, state_partitions):
-        return start(writer, output, interval)
+        return start(release_per_batch(events, output, archive), output, interval)
+
+
+def _added_by_others(spark: SparkSession, output: str) -> tuple[DataFrame, DataFrame]:
+    """The names archived since the stream's last batch, and a stream of all such names ever."""
+    inbox, latest_first = f"{checkpoint_of(output)}/archived", list_releases(spark, output)[::-1]
+    added = names_added_by(spark, list(takewhile(lambda own: not is_batch(own), latest_first)))
+    if not (SharedPath(spark, inbox).exists() and added.isEmpty()):
+        added.write.mode("append").parquet(inbox)
+    return added, file_stream(spark, _ALL_FILES).schema(added.schema).parquet(inbox)
 
 
 def pair_frames(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from contextlib import AbstractContextManager
 
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from landloom.runtime import tidying_up, with_settings
-from landloom.sources.releases import list_releases
+from landloom.sources.releases import Release, list_releases
 
 _ROCKS_DB = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -24,10 +25,15 @@ def checkpoint_of(output: str) -> str:
 
 
 def batch_label(batch_id: int) -> str:
-    """What the label of a batch's release must be, up to any dot."""
+    """What the label of a batch's release must be."""
     return f"batch{batch_id}"
 
 
+def is_batch(release: Release) -> bool:
+    """Whether a stream has published the release."""
+    return bool(re.fullmatch(r"batch\d+", release.label))
+
+
 def start(writer: DataStreamWriter, output: str, interval: str | None) -> StreamingQuery:
     """Start a stream with its checkpoint in ``output``."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
@@ -41,7 +47,7 @@ def release_per_batch(
 
     Spark repeats the last batch after a stop. If its release is complete already, it is skipped.
     """
-    done = {release.label.partition(".")[0] for release in list_releases(rows.sparkSession, output)}
+    done = {release.label for release in list_releases(rows.sparkSession, output)}
 
     @tidying_up()
     def handle(batch: DataFrame, batch_id: int) -> None:

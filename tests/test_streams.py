@@ -12,12 +12,20 @@ from landloom.sources import releases
 from landloom.sources.archive import read_archive, read_index
 from landloom.sources.map_xml import stream_documents
 from landloom.sources.releases import list_releases
-from landloom.sources.shards import SHARD_BYTES_SETTING
+from landloom.sources.shards import SHARD_ROWS_SETTING
 from landloom.sources.tables import read_map, stream_parquet
 from landloom.streaming import crawl, maps
 from tests import awkward
 from tests.brute_force import loading as slow
-from tests.support import assert_same_map, assert_same_rows, at, frame, plain, write_table
+from tests.support import (
+    assert_same_map,
+    assert_same_rows,
+    at,
+    frame,
+    plain,
+    unreadable,
+    write_table,
+)
 
 
 def backdate(path, days):
@@ -62,7 +70,7 @@ def test_ingest_ends_in_the_tables_of_a_batch_load(spark, feed, awkward_dir):
 
 
 def test_gaps_follow_the_downloads_also_in_many_shards(spark, feed, awkward_dir, configure):
-    configure({SHARD_BYTES_SETTING: 500})
+    configure({SHARD_ROWS_SETTING: 1})
     stored = read_map(spark, awkward_dir)
     output = feed("map_files", DOWNLOADS, lambda s, out: maps.track_gaps(s, stored, out))
     assert list_releases(spark, output)[-1].label == "batch2"
@@ -109,25 +117,26 @@ def test_each_listing_is_archived_once(spark, feed, awkward_dir, result_of):
     assert_same_rows(records, read_index(spark, output).drop("fetch_id"))
 
 
-def test_a_running_stream_knows_its_listings_without_reading_the_archive(
+def test_neither_a_batch_nor_a_restart_reads_what_the_archive_held_before(
     spark, awkward_dir, result_of, tmp_path
 ):
     output, inputs = f"{tmp_path}/out", crawl_tables(spark, awkward_dir)
+
+    def deliver(name, rows):
+        write_table(tmp_path / "in" / f"{name}.parquet", "page_fetches", rows)
+        arriving = stream_parquet(spark, f"{tmp_path}/in", "page_fetches")
+        crawl.archive_new_listings(arriving, *inputs, output).awaitTermination()
+
     import_listing_files(listing_files(spark, awkward_dir), output)
-    (tmp_path / "in").mkdir()
-    arriving = stream_parquet(spark, f"{tmp_path}/in", "page_fetches")
-    stream = crawl.archive_new_listings(arriving, *inputs, output, interval="100 milliseconds")
-    try:
-        for number, rows in enumerate([*log_in_batches(), awkward.fetch_log()]):
-            with unreadable((tmp_path / "out").glob("0*/*.parquet/*.parquet")):
-                write_table(tmp_path / "next.parquet", "page_fetches", rows)
-                (tmp_path / "next.parquet").rename(tmp_path / "in" / f"{number}.parquet")
-                stream.processAllAvailable()
-    finally:
-        stream.stop()
-    assert len(list_releases(spark, output)) == 4
-    saved = read_index(spark, output).where("fetch_id IS NOT NULL")
-    assert_same_rows(saved, result_of("stream_new_listings"))
+    deliver("nothing", [])
+    held = list((tmp_path / "out").glob("0*/*.parquet/*.parquet"))
+    (site, page_id, *_), *expected = sorted(plain(result_of("stream_new_listings")))
+    import_listing_files(frame(spark, "listing_files", [(f"{site}_{page_id}.json", "{}")]), output)
+    with unreadable(held):
+        deliver("all", awkward.fetch_log())
+    with unreadable((tmp_path / "out").glob("0*/*.parquet/*.parquet")):
+        deliver("again", awkward.fetch_log())
+    assert_same_rows(read_index(spark, output).where("fetch_id IS NOT NULL"), expected)
 
 
 def test_each_fetch_is_counted_once(spark, feed, result_of):

@@ -25,9 +25,6 @@ from landloom.llm.batches import boundaries, changes, list_array, owners, ranges
 from landloom.llm.vectors import BLOCK_VALUES, Hits, matrix, pair_products
 from landloom.runtime import materialize
 
-# Per half, which bounds the table of cells that every task gets at about a million rows.
-MAX_CENTROIDS = 1024
-
 _ENTRIES_PER_CELL = 8
 _KMEANS_PASSES = 10
 _ROWS_AT_ONCE = 4096
@@ -61,16 +58,21 @@ class MultiIndex(NamedTuple):
     cell_sizes: np.ndarray
 
 
-def build_index(rows: DataFrame, sample_rows: int = 32_768) -> MultiIndex:
+def build_index(
+    rows: DataFrame, sample_rows: int = 32_768, max_centroids: int = 1024
+) -> MultiIndex:
     """Index every row, with codebooks fitted on at most ``sample_rows`` chosen by a hash of the id.
 
+    Each half gets at most ``max_centroids``. Their square bounds the table of cells that goes to
+    every task; beyond eight times as many rows the cells get fuller instead of more numerous.
+
     Rows with a null id, a null or zero vector or a component that is null or not finite take no
     part, here and as queries. Of rows that share an id the greatest vector counts. Shorter
     vectors are continued by zeros, and other columns are ignored.
     """
     rows = _directed(rows)
     n_rows, width = vectors.count_and_width(rows)
-    n_centroids = min(max(math.isqrt(n_rows // _ENTRIES_PER_CELL), 1), MAX_CENTROIDS)
+    n_centroids = min(max(math.isqrt(n_rows // _ENTRIES_PER_CELL), 1), max_centroids)
     sample = _sample(rows, sample_rows).toArrow()["embedding"].combine_chunks()
     halves = _unit_halves(sample, max(math.ceil(width / 2), 1))
     codebooks = Codebooks(*(_fit_centroids(half, n_centroids) for half in halves))
@@ -171,11 +173,14 @@ def candidates_for_recall(
     k: int = 5,
     sample_queries: int = 512,
 ) -> int:
-    """How many candidates a search needs, by brute force for at most ``sample_queries``."""
+    """How many candidates a search needs, by brute force for at most ``sample_queries``.
+
+    These should be other rows than those searched for later. Without any, all entries are needed.
+    """
     sample = _sample(_directed(queries), sample_queries).toArrow()
     true = brute_force(index, queries.sparkSession.createDataFrame(sample), k).toArrow()
     asking, true_cells = true["query_id"].to_numpy(), true["cell"].to_numpy()
-    needed = [k + 1]
+    needed = [k + 1 if len(true) else index.cell_sizes.sum()]
     all_distances = index.codebooks.distances(sample["embedding"].combine_chunks())
     for query_id, distances in zip(sample["vec_id"].to_numpy(), all_distances):
         to_cell = np.add.outer(*distances).ravel()

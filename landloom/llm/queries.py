@@ -85,18 +85,18 @@ def section_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five near neighbours by cosine for each vector whose id is a multiple of 50.
 
-    The search goes as deep as a brute-force trial shows to be needed for a recall of 0.96.
+    The search goes as deep as a brute-force trial on other rows needs for a recall of 0.96.
     """
     embeddings = read_corpus_table(spark, data_dir, "embeddings")
     index = multi_index.build_index(embeddings)
-    queries = index.entries.where(IS_QUERY)
-    return multi_index.search(index, queries, multi_index.candidates_for_recall(index, queries))
+    n_candidates = multi_index.candidates_for_recall(index, index.entries.where(f"NOT {IS_QUERY}"))
+    return multi_index.search(index, index.entries.where(IS_QUERY), n_candidates)
 
 
 def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five highest inner products, in steps of 1/256, for ids that are multiples of 50."""
     quantized = segment_search.quantize(read_corpus_table(spark, data_dir, "embeddings"), 256)
-    return segment_search.exact_top_k(quantized, quantized.where(IS_QUERY))
+    return segment_search.exact_top_k(quantized, quantized.where(IS_QUERY), whole_numbers=True)
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,12 +13,14 @@ at which it cannot reach the query's k-th best so far, and only survivors are sc
 from __future__ import annotations
 
 import functools
+import itertools
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -35,13 +37,18 @@ _DENSE_SHARE = 1 / 32
 # Each bound is widened by the square of this, times both norms, which outweighs all rounding.
 _SLACK = 1e-5
 
+# An integer score of this magnitude stands for any that is as large or larger.
+_TOO_LARGE = 2**63 - 1
+
 
 def quantize(rows: DataFrame, scale: float) -> DataFrame:
-    """``vec_id, embedding`` with floor(scale * x) for each x, if all are finite 64-bit integers."""
-    limit = 2.0**63 / scale
-    fitting = vectors.finite_vectors(rows).where(F.forall("embedding", lambda x: F.abs(x) < limit))
-    floors = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale))
-    return fitting.withColumn("embedding", floors)
+    """The finite vectors with floor(scale * x) for each x, as doubles, which hold any size."""
+
+    def floored(value: Column) -> Column:
+        return F.when(F.abs(value) < 2.0**53, F.floor(value).cast("double")).otherwise(value)
+
+    floors = F.transform("embedding", lambda x: floored(x.cast("double") * scale))
+    return vectors.finite_vectors(rows).withColumn("embedding", floors)
 
 
 def exact_top_k(
@@ -51,13 +58,15 @@ def exact_top_k(
     metric: str = "inner_product",
     segment_sizes: Sequence[int] = (16, 4, 2),
     block_values: int = BLOCK_VALUES,
+    whole_numbers: bool = False,
 ) -> DataFrame:
     """``query_id, rank, vec_id, score`` of each query's ``k`` best entries but that of its own id.
 
     The best have the highest inner product or the lowest squared distance, and ties go to the
-    smaller id. If both tables hold integers the scores are exact longs, and vectors so long that
-    a score could overflow take no part. Neither do rows with a null id, a null vector or a
-    component that is null or not finite. Of rows that share an id the greatest vector counts.
+    smaller id. If both tables hold integers, or doubles that are said to be ``whole_numbers``,
+    the scores are exact longs. Vectors of any magnitude take part, and only a score that is
+    returned has to fit a long, or is an error. Rows with a null id, a null vector or a component
+    that is null or not finite take no part. Of rows that share an id the greatest vector counts.
     Shorter vectors are continued by zeros. With fewer than ``k`` entries a query gets all, so an
     empty table gives no rows. Other columns are ignored.
     """
@@ -66,22 +75,25 @@ def exact_top_k(
     by_distance = metric == "squared_distance"
     kinds = (table.schema["embedding"].dataType.elementType for table in (entries, queries))
     kind = "long" if all(isinstance(kind, IntegralType) for kind in kinds) else "double"
+    is_exact = whole_numbers or kind == "long"
 
     def prepared(rows: DataFrame) -> DataFrame:
-        largest = 2.0 ** (1000 if kind == "double" else 61 if by_distance else 63)
-        squares = F.expr("aggregate(embedding, 0d, (total, x) -> total + double(x) * x)")
-        fitting = vectors.usable_vectors(rows).where(squares < largest)
-        return fitting.withColumn("embedding", F.col("embedding").cast(f"array<{kind}>"))
+        widened = F.col("embedding").cast(f"array<{kind}>")
+        return vectors.usable_vectors(rows).withColumn("embedding", widened)
 
     entries, queries = prepared(entries), prepared(queries)
     n_entries, width = vectors.count_and_width(entries)
     block_rows = vectors.rows_per_block(entries, n_entries, width, block_values)
     hits = vectors.search_blocks(
         *vectors.against_all_blocks(entries, queries, math.ceil(n_entries / block_rows)),
-        functools.partial(_Block, k=k, by_distance=by_distance, segment_sizes=segment_sizes),
-        f"query_id long, vec_id long, score {kind}",
+        functools.partial(_Block, k, by_distance, is_exact, segment_sizes),
+        f"query_id long, vec_id long, score {'long' if is_exact else 'double'}",
     )
     ranked = vectors.rank_hits(hits, k)
+    if is_exact:
+        error = "raise_error('the score of ' || query_id || ' and ' || vec_id || ' exceeds a long')"
+        checked = F.expr(f"IF(abs(score) < {_TOO_LARGE}, score, {error})")
+        ranked = ranked.withColumn("score", checked)
     return ranked.withColumn("score", F.abs("score")) if by_distance else ranked
 
 
@@ -115,35 +127,50 @@ def survivors(
     return query, entry
 
 
+class _Rows(NamedTuple):
+    """Vectors as ``given``, as ``values`` of the scores' type, and their squared lengths.
+
+    As longs, values and ``squares`` are right only where the ``rough`` squares show that they fit.
+    """
+
+    given: np.ndarray
+    values: np.ndarray
+    squares: np.ndarray
+    rough: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pa.RecordBatch, width: int, is_exact: bool) -> _Rows:
+        given = matrix(rows["embedding"], width)
+        values = given.clip(-(2**62), 2**62).astype(np.int64) if is_exact else given
+        squares = (np.einsum("ij,ij->i", own, own) for own in (values, given.astype(np.float64)))
+        return cls(given, values, *squares)
+
+
 class _Block:
     """Answers queries from some entries. Distances are negated, so that higher is always better."""
 
     def __init__(
-        self, entries: pa.RecordBatch, k: int, by_distance: bool, segment_sizes: Sequence[int]
+        self, k: int, by_distance: bool, is_exact: bool, sizes: Sequence[int], rows: pa.RecordBatch
     ) -> None:
-        self._k, self._by_distance, self._sizes = k, by_distance, segment_sizes
-        self._ids, self._rows = entries["vec_id"].to_numpy(), matrix(entries["embedding"], 1)
-        self._squares = np.einsum("ij,ij->i", self._rows, self._rows)
-        self._levels = [segment_statistics(self._rows, size) for size in segment_sizes]
+        self._k, self._by_distance, self._is_exact, self._sizes = k, by_distance, is_exact, sizes
+        self._ids, self._entries = rows["vec_id"].to_numpy(), _Rows.of(rows, 1, is_exact)
+        self._levels = [segment_statistics(self._entries.given, size) for size in sizes]
 
     def __call__(self, queries: pa.RecordBatch) -> pa.RecordBatch:
-        width = self._rows.shape[1]
-        ids, whole = queries["vec_id"].to_numpy(), matrix(queries["embedding"], width)
-        rows, squares = whole[:, :width], np.einsum("ij,ij->i", whole, whole)
-        levels = [segment_statistics(rows, size) for size in self._sizes]
-        best = Hits(np.zeros(0, np.intp), np.zeros(0, np.intp), np.zeros(0, rows.dtype))
+        width = self._entries.given.shape[1]
+        ids, asking = queries["vec_id"].to_numpy(), _Rows.of(queries, width, self._is_exact)
+        levels = [segment_statistics(asking.given[:, :width], size) for size in self._sizes]
+        best = Hits(np.zeros(0, np.intp), np.zeros(0, np.intp), np.zeros(0, asking.values.dtype))
         to_beat = np.full(len(ids), -np.inf)
 
         # Tiles double in size, so that most pairs meet a k-th best that is nearly final.
         first = 0
         while first < len(self._ids):
             tile = slice(first, first + min(max(first, _FIRST_TILE), _LARGEST_TILE))
-            needed = self._needed_products(to_beat, squares, self._squares[tile])
+            needed = self._needed_products(to_beat, asking.rough, self._entries.rough[tile])
             query, entry = survivors(levels, [level[tile] for level in self._levels], needed)
             entry = entry + first
-            score = pair_products(rows, self._rows, query, entry)
-            if self._by_distance:
-                score = np.minimum(2 * score - squares[query] - self._squares[entry], 0)
+            score = self._scores(asking, query, entry)
             kept = (score >= to_beat[query]) & (ids[query] != self._ids[entry])
             found = Hits(query[kept], entry[kept], score[kept])
             best = Hits(*map(np.concatenate, zip(best, found))).best(self._k, self._ids)
@@ -155,6 +182,19 @@ class _Block:
             {"query_id": ids[best.query], "vec_id": self._ids[best.entry], "score": best.score}
         )
 
+    def _scores(self, asking: _Rows, query: np.ndarray, entry: np.ndarray) -> np.ndarray:
+        own = self._entries
+        score = pair_products(asking.values[:, : own.values.shape[1]], own.values, query, entry)
+        if self._by_distance:
+            score = np.minimum(2 * score - asking.squares[query] - own.squares[entry], 0)
+        may_overflow = self._is_exact & (asking.rough[query] + own.rough[entry] >= 2.0**61)
+        for pair in np.flatnonzero(may_overflow):
+            both = (map(int, row) for row in (asking.given[query[pair]], own.given[entry[pair]]))
+            terms = itertools.zip_longest(*both, fillvalue=0)
+            wide = sum(-((x - y) ** 2) if self._by_distance else x * y for x, y in terms)
+            score[pair] = max(-_TOO_LARGE, min(wide, _TOO_LARGE))
+        return score
+
     def _needed_products(
         self, to_beat: np.ndarray, query_squares: np.ndarray, entry_squares: np.ndarray
     ) -> np.ndarray:

@@ -59,16 +59,23 @@ def test_exact_search_equals_all_pairs(spark, metric, measure, kind):
     assert_same_rows(found, all_pairs_top_k(rows, measure))
 
 
-def test_integer_scores_are_exact_beyond_doubles_and_overflow_takes_no_part(spark):
+def test_integer_scores_are_exact_beyond_doubles_and_only_returned_ones_must_fit(spark):
     rows = [(0, [2**30, 1]), (1, [2**30, 1]), (2, [2**30, 2]), (3, [-(2**30), 0])]
-    table = embeddings(spark, [*rows, (10, [2**40, 0])], "long")
+    rows += [(4, [2**32, -1]), (5, [-(2**62), 0]), (10, [0, 2**40])]
+    table = embeddings(spark, rows, "long")
     found = exact_top_k(table, table.where("vec_id % 10 = 0"))
     assert sorted(plain(found)) == list(all_pairs_top_k(rows, product))
+    with pytest.raises(Exception, match="score of 0 and 5 exceeds a long"):
+        exact_top_k(table, table.where("vec_id = 0"), k=6).collect()
 
 
-def test_quantizing_floors_and_skips_what_has_no_integer(spark):
-    table = embeddings(spark, [(1, [0.5, -0.001, 0.0]), (2, [3e38]), *UNUSABLE[:4]])
-    assert plain(quantize(table, 256)) == ((1, (128, -1, 0)),)
+def test_quantized_vectors_take_part_however_large_they_are(spark):
+    rows = [(0, [1, 0]), (1, [2e7, 0]), (2, [0.5, -0.001]), (50, [0, 2e7]), (3, [0, 0, 2.0**100])]
+    quantized = quantize(embeddings(spark, [*rows, *UNUSABLE[:4]]), 256)
+    floors = [(vec_id, tuple(math.floor(256 * x) for x in vector)) for vec_id, vector in rows]
+    assert sorted(plain(quantized)) == sorted(floors)
+    found = exact_top_k(quantized, quantized.where("vec_id % 50 = 0"), whole_numbers=True)
+    assert sorted(plain(found)) == list(all_pairs_top_k(floors, product))
 
 
 def test_bounds_hold_tighten_and_prune():

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -35,6 +35,12 @@ def extend(hashes: np.ndarray, following: np.ndarray) -> np.ndarray:
     return scramble(hashes * np.uint64(_GOLDEN) + following)
 
 
+def strong_hashes(values: Iterable[bytes], key: bytes = b"") -> np.ndarray:
+    """64 bits of the BLAKE2 hash of ``key`` and each value. A secret key leaves only chance."""
+    digests = b"".join([hashlib.blake2s(key + value).digest() for value in values])
+    return np.frombuffer(digests, np.uint64)[::4].copy()
+
+
 def _powers(base: int, count: int) -> np.ndarray:
     """``base ** 1`` to ``base ** count`` modulo 2 ** 64."""
     powers = np.full(count, base, np.uint64)
@@ -77,14 +83,13 @@ class Words(NamedTuple):
     per_row: np.ndarray
 
     def hashes(self, key: bytes = b"") -> np.ndarray:
-        """64 bits of each word's BLAKE2 hash after ``key``, worked out once per distinct word."""
+        """The words' :func:`strong_hashes`, worked out once per distinct word."""
         if not len(self.starts):
             return np.zeros(0, np.uint64)
         with_gaps = binary_array(self.data, np.stack([self.starts, self.ends], axis=1).ravel())
         numbered = with_gaps.take(np.arange(0, len(with_gaps), 2)).dictionary_encode()
         distinct = numbered.dictionary.to_numpy(zero_copy_only=False)
-        digests = b"".join([hashlib.blake2s(key + word).digest() for word in distinct])
-        return np.frombuffer(digests, np.uint64)[::4][numbered.indices.to_numpy()]
+        return strong_hashes(distinct, key)[numbered.indices.to_numpy()]
 
 
 def in_steps(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
@@ -108,11 +113,16 @@ def spaced_words(texts: pa.Array) -> Words:
     return _words(data, bounds, (data != 0x20) & (data - np.uint8(0x09) > 4))
 
 
-def bare_words(texts: pa.Array) -> Words:
-    """What stands between white space and punctuation, all in lower case."""
+def bare_words(texts: pa.Array, keep_decimals: bool = False) -> Words:
+    """What stands between white space and punctuation, all in lower case.
+
+    With ``keep_decimals``, a dot between two digits is part of its word.
+    """
     data, bounds = _terminated(pc.utf8_lower(texts))
     is_letter, is_digit = data - np.uint8(ord("a")) < 26, data - np.uint8(ord("0")) < 10
     in_word = is_letter | is_digit | (data >= 0x80)
+    if keep_decimals:
+        in_word[1:-1] |= (data[1:-1] == ord(".")) & is_digit[:-2] & is_digit[2:]
     # UTF-8 begins the signs of Latin-1 with C2, and general and CJK punctuation with E2 80, E3 80.
     latin = np.flatnonzero(data == 0xC2)
     wide = np.flatnonzero((data[:-1] | 1 == 0xE3) & (data[1:] == 0x80))

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landloom.llm.batches import changes, list_array, text_slices
+from landloom.llm.batches import boundaries, changes, list_array, text_slices
 from landloom.llm.hashing import extend, scramble, shingle_sets
 
 _MOST_ROWS = 16
@@ -41,7 +41,7 @@ class Banding(NamedTuple):
 
 
 def sign_documents(texts: DataFrame, shingle_words: int, banding: Banding) -> DataFrame:
-    """``doc_id, n_shingles, digest, buckets``: the set's size, the text's SHA-256, the band keys."""
+    """``doc_id, n_shingles, digest, buckets``: the set's size, the text's hash, the band keys."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         probes = probe_orders(banding.n_bands * banding.n_rows)

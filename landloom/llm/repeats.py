@@ -10,12 +10,16 @@
 
 A task drops what it has seen itself before either shuffle, so copies do not pile up on a key. A
 trigger with very many different contexts is *crowded*, and its windows are sharded one by one.
+
+The rolling hash only chooses triggers and shards. A context's fingerprint is a BLAKE2 hash under a
+secret key that is drawn for each run, so no text can be made to pass for another.
 """
 
 from __future__ import annotations
 
 import functools
 import itertools
+import secrets
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -24,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from landloom.llm import batches as flat
-from landloom.llm.hashing import RollingHash, extend, scramble
+from landloom.llm.hashing import RollingHash, extend, scramble, strong_hashes
 from landloom.llm.prefix_free import Phrases, Widths, corpus_order, parse
 from landloom.llm.tables import one_row_per_id
 from landloom.runtime import (
@@ -59,6 +63,7 @@ def repeated_spans(
     document with a smaller id or in its own, even overlapping. Strings do not cross documents.
     Spans are the maximal runs of such bytes, in order. A null text is empty, rows without an id
     are left out, of rows that share an id the greatest text counts, and other columns are ignored.
+    A very long text is parsed in steps, and an empty table gives no rows.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be at least 1")
@@ -136,7 +141,7 @@ def _rest(text: Column, spans: Column, as_text: bool) -> Column:
 
 
 def _parsed(texts: DataFrame, widths: Widths) -> DataFrame:
-    parser = functools.partial(_parse_texts, widths=widths)
+    parser = functools.partial(_parse_texts, widths=widths, key=secrets.token_bytes(16))
     return texts.sortWithinPartitions("doc_id").mapInArrow(parser, _PHRASES.format("long"))
 
 
@@ -175,9 +180,8 @@ def _sort_windows(phrases: DataFrame, texts: DataFrame, widths: Widths) -> DataF
     wanted = phrases.groupBy("doc_id").agg(listed.alias("phrases"))
     wanted, n_wanted = materialize_and_measure(wanted, "rivals", "count(*)")
     fetching = prefilter(texts, wanted, n_wanted, "doc_id").join(wanted, "doc_id")
-    contexts = fetching.sortWithinPartitions("doc_id").mapInArrow(
-        functools.partial(_fetch_contexts, widths=widths), _PHRASES.format("binary")
-    )
+    fetch = functools.partial(_fetch_contexts, widths=widths, key=secrets.token_bytes(16))
+    contexts = fetching.sortWithinPartitions("doc_id").mapInArrow(fetch, _PHRASES.format("binary"))
     shards = contexts.repartition("shard_key").sortWithinPartitions("shard_key")
     return shards.mapInArrow(functools.partial(_search_shards, widths=widths), _WINDOW_RUNS)
 
@@ -236,7 +240,14 @@ def _phrase_rows(
     yield pa.record_batch([*runs.columns, *rest], list(columns))
 
 
-def _parse_texts(batches: Iterable[pa.RecordBatch], widths: Widths) -> Iterator[pa.RecordBatch]:
+def _fingerprints(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, key: bytes) -> np.ndarray:
+    text, limits = data.tobytes(), zip(starts.tolist(), ends.tolist())
+    return strong_hashes((text[start:end] for start, end in limits), key)
+
+
+def _parse_texts(
+    batches: Iterable[pa.RecordBatch], widths: Widths, key: bytes
+) -> Iterator[pa.RecordBatch]:
     seen, step = _Seen(), 2 * flat.SLICE_BYTES
     for rows in flat.text_slices(batches):
         data, bounds = flat.flat_bytes(rows["text"])
@@ -245,7 +256,7 @@ def _parse_texts(batches: Iterable[pa.RecordBatch], widths: Widths) -> Iterator[
             hashes, own_bounds = RollingHash(part), (bounds - origin).clip(0, len(part))
             start, n_windows, lead = parse(hashes.of_windows(widths.trigger), own_bounds, widths)
             triggers = hashes.of_ranges(start + lead, start + lead + widths.trigger)
-            contexts = hashes.of_ranges(start, start + n_windows + widths.window - 1)
+            contexts = _fingerprints(part, start, start + n_windows + widths.window - 1, key)
             row = bounds.searchsorted(start + origin, "right") - 1
             yield from _phrase_rows(
                 rows["doc_id"].to_numpy()[row],
@@ -256,7 +267,9 @@ def _parse_texts(batches: Iterable[pa.RecordBatch], widths: Widths) -> Iterator[
             )
 
 
-def _fetch_contexts(batches: Iterable[pa.RecordBatch], widths: Widths) -> Iterator[pa.RecordBatch]:
+def _fetch_contexts(
+    batches: Iterable[pa.RecordBatch], widths: Widths, key: bytes
+) -> Iterator[pa.RecordBatch]:
     seen = _Seen()
     for rows in flat.text_slices(batches):
         data, bounds = flat.flat_bytes(rows["text"])
@@ -270,7 +283,8 @@ def _fetch_contexts(batches: Iterable[pa.RecordBatch], widths: Widths) -> Iterat
             sizes = phrases.n_windows + widths.window - 1
             fetched = data[flat.ranges(bounds[row[of]] + phrases.start, sizes)]
             hashes, cuts = RollingHash(fetched), flat.boundaries(sizes)
-            contexts, trigger = hashes.of_ranges(cuts[:-1], cuts[1:]), cuts[:-1] + phrases.lead
+            contexts = _fingerprints(fetched, cuts[:-1], cuts[1:], key)
+            trigger = cuts[:-1] + phrases.lead
             triggers = hashes.of_ranges(trigger, trigger + widths.trigger)
             yield from _phrase_rows(
                 rows["doc_id"].to_numpy()[row[of]],

@@ -1,7 +1,6 @@
 import itertools
 import random
 
-import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F

@@ -12,7 +12,7 @@ from landloom.llm.batches import flat_bytes
 from landloom.llm.hashing import RollingHash
 from landloom.llm.prefix_free import Widths, corpus_order, parse
 from landloom.llm.repeats import remove_repeats, repeated_spans, without_repeats
-from tests.llm.corpora import ODD_TEXTS, documents, prose
+from tests.llm.corpora import COLLIDING_WORDS, ODD_TEXTS, documents, prose
 from tests.support import assert_same_rows, plain
 
 
@@ -95,6 +95,12 @@ def test_cut_texts_stay_valid_and_keep_their_other_columns(spark):
     assert sorted(plain(without_repeats(table.union(table)))) == sorted(plain(expected))
 
 
+def test_texts_with_the_same_rolling_hash_are_not_repeats(spark):
+    start = "the quick brown fox jumps over the lazy dog and then runs far away into the woods "
+    rows = [(n, start + word) for n, word in enumerate(COLLIDING_WORDS)]
+    assert repeated_spans(documents(spark, rows).coalesce(1)).isEmpty()
+
+
 def test_an_empty_table_has_no_repeats(spark):
     assert remove_repeats(documents(spark, [])).count() == 0
 

@@ -1,53 +1,85 @@
 """Standard notices of common public licenses, which the scan uses unless it is given others."""
 
+# The conditions of the Creative Commons licenses, short and spelled out.
+_CC_TERMS = {
+    "BY": "Attribution",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-SA": "Attribution-ShareAlike",
+}
+
+# The GNU licenses by their titles and the ways in which their versions are written.
+_GNU_LICENSES = {
+    "AGPL-3.0": ("Affero General", "3", "3.0"),
+    "GPL-2.0": ("General", "2", "2.0"),
+    "GPL-3.0": ("General", "3", "3.0"),
+    "LGPL-2.1": ("Lesser General", "2.1"),
+    "LGPL-3.0": ("Lesser General", "3", "3.0"),
+}
+
+# The two conditions that all BSD licenses share, and the third that most add.
+_BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or without
+    modification, are permitted provided that the following conditions are met: Redistributions of
+    source code must retain the above copyright notice, this list of conditions and the following
+    disclaimer. Redistributions in binary form must reproduce the above copyright notice, this list
+    of conditions and the following disclaimer in the documentation and/or other materials provided
+    with the distribution."""
+_NO_ENDORSEMENT = """Neither the name of the copyright holder nor the names of its contributors may
+    be used to {endorse or promote products} derived from this software without specific prior
+    written permission."""
+
 # Pairs of a license's name and a wording that applies it: a short statement or the usual header.
+# Braces enclose the words that tell the license from its relatives.
 NOTICES = (
     ("All-Rights-Reserved", "All rights reserved."),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
+    *(
+        (f"Apache-{version}", f"Licensed under the {{Apache License, Version {version}}}.")
+        for version in ("1.0", "1.1", "2.0")
+    ),
+    ("Apache-2.0", "Licensed under the {Apache License 2.0}."),
     (
         "Apache-2.0",
-        """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this
+        """Licensed under the {Apache License, Version 2.0} (the "License"); you may not use this
         file except in compliance with the License. You may obtain a copy of the License at
         http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to
         in writing, software distributed under the License is distributed on an "AS IS" BASIS,
         WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License
         for the specific language governing permissions and limitations under the License.""",
     ),
-    (
-        "BSD",
-        """Redistribution and use in source and binary forms, with or without modification, are
-        permitted provided that the following conditions are met: Redistributions of source code
-        must retain the above copyright notice, this list of conditions and the following
-        disclaimer. Redistributions in binary form must reproduce the above copyright notice, this
-        list of conditions and the following disclaimer in the documentation and/or other
-        materials provided with the distribution.""",
+    ("BSD", _BSD_CONDITIONS),
+    ("BSD-3-Clause", f"{_BSD_CONDITIONS} {_NO_ENDORSEMENT}"),
+    *(
+        (f"CC-{terms}-{version}", wording)
+        for terms, spelled in _CC_TERMS.items()
+        for version, scope in (("3.0", "Unported"), ("4.0", "International"))
+        for wording in (
+            f"Licensed under {{CC {terms} {version}}}.",
+            f"Creative Commons {{{spelled} {version}}} {scope} License",
+        )
     ),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-4.0", "Creative Commons Attribution 4.0 International License"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-SA-4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"),
-    ("CC0-1.0", "CC0 1.0 Universal Public Domain Dedication"),
-    ("GPL-2.0", "Licensed under the GNU General Public License, version 2."),
-    ("GPL-3.0", "Licensed under the GNU General Public License, version 3."),
+    ("CC0-1.0", "{CC0 1.0} Universal Public Domain Dedication"),
     *(
-        (
-            f"GPL-{version}.0",
+        (name, wording)
+        for name, (title, *versions) in _GNU_LICENSES.items()
+        for version in versions
+        for wording in (
+            f"Licensed under the {{GNU {title} Public License, version {version}}}.",
             f"""This program is free software: you can redistribute it and/or modify it under the
-            terms of the GNU General Public License as published by the Free Software Foundation,
-            either version {version} of the License, or (at your option) any later version.""",
+            terms of the {{GNU {title} Public License}} as published by the Free Software
+            Foundation, either {{version {version}}} of the License, or (at your option) any later
+            version.""",
         )
-        for version in (2, 3)
     ),
     (
         "ISC",
         """Permission to use, copy, modify, and/or distribute this software for any purpose with
-        or without fee is hereby granted, provided that the above copyright notice and this
+        or without fee is hereby granted, provided that the above {copyright notice} and this
         permission notice appear in all copies.""",
     ),
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Licensed under the MIT License."),
+    ("MIT", "Released under the {MIT License}."),
+    ("MIT", "Licensed under the {MIT License}."),
     (
         "MIT",
         """Permission is hereby granted, free of charge, to any person obtaining a copy of this
@@ -60,7 +92,7 @@ NOTICES = (
     ),
     (
         "MPL-2.0",
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "This Source Code Form is subject to the terms of the {Mozilla Public License, v. 2.0}.",
     ),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
 )

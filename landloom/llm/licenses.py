@@ -5,10 +5,14 @@ word shingles in a row, a template keeps the one with the smallest hash in an in
 (Schleimer and others, "Winnowing", 2003). All shingles of a document are looked up there, so any
 shared run of ``shingle_words + window - 1`` words is found, as is a whole shorter template. Each
 hit names a diagonal, along which the template is aligned with the document within a band.
+
+One word can turn a license into another, so a template marks its name and version in {braces}.
+Those words must occur within the alignment exactly as they are, with nothing between them.
 """
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
@@ -20,7 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from landloom.llm.batches import boundaries, runs, text_slices
-from landloom.llm.hashing import bare_words, shingles
+from landloom.llm.hashing import bare_words, in_steps, shingles
 from landloom.llm.license_notices import NOTICES
 from landloom.llm.tables import ids_and_texts
 
@@ -28,8 +32,14 @@ from landloom.llm.tables import ids_and_texts
 MAX_TEMPLATE_WORDS = 5_000_000
 
 _MATCH, _MISMATCH, _GAP = 2, -1, -1
+
+# A template with no more shingles keeps them all, as one edit could destroy its few fingerprints.
+_FEW_SHINGLES = 16
+
 _FILTER_BITS = 22
-_MATCHES = "array<struct<license string, template int, coverage double, start long, end long>>"
+_WORDS_AT_ONCE = 1 << 18
+_MATCHES = """array<struct<
+    license string, template int, coverage double, purity double, start long, end long>>"""
 
 
 class Alignment(NamedTuple):
@@ -52,11 +62,13 @@ def scan_licenses(
     """``doc_id, licenses, matches`` for each row, given pairs of a license and one of its wordings.
 
     A match has the ``license``, the ``template``'s place in the list, its ``coverage``, which is
-    the share of its words that were aligned, and the ``start`` and exclusive ``end`` in characters
-    from 0. Words may be changed, added or left out while the texts stay within ``band`` words of
+    the share of its words that were aligned, its ``purity``, which is the same share of the
+    document's words there, and the ``start`` and exclusive ``end`` in characters from 0. Words
+    outside braces may be changed, added or left out while the texts stay within ``band`` words of
     each other. Of overlapping matches the best aligned counts, and in a tie the earlier template.
-    ``licenses`` has the distinct names in order. A null or empty text has empty lists, null and
-    repeated ids pass through, and other columns are ignored.
+    ``licenses`` has the distinct names in order. A null or empty text has empty lists, and a very
+    long one is read in steps. Null and repeated ids pass through, other columns are ignored, and
+    an empty table gives no rows.
     """
     index = TemplateIndex([text for _, text in templates], shingle_words, window)
     names, match_type = [name for name, _ in templates], to_arrow_type(DataType.fromDDL(_MATCHES))
@@ -108,46 +120,82 @@ def align(template: np.ndarray, words: np.ndarray, diagonal: int, band: int) ->
     return Alignment(score, n_matched, i + k + shift, stop)
 
 
+class _Texts(NamedTuple):
+    """The hashed ``words`` of some texts end to end, and the ``spans`` of characters they take."""
+
+    words: np.ndarray
+    spans: np.ndarray
+    bounds: np.ndarray
+
+    @classmethod
+    def read(cls, texts: pa.Array) -> _Texts:
+        hashes, spans = [np.zeros(0, np.uint64)], [np.zeros((0, 2), np.int32)]
+        n_words, n_characters = np.zeros((2, len(texts)), np.int64)
+        for first_row, part in in_steps(texts):
+            words = bare_words(part, keep_decimals=True)
+            rows = slice(first_row, first_row + len(part))
+            continuing = np.flatnonzero(words.data >> 6 == 2)
+            ends, bounds = np.column_stack([words.starts, words.ends]), words.text_bounds
+            ends, bounds = (places - continuing.searchsorted(places) for places in (ends, bounds))
+            origins = bounds[:-1] - n_characters[rows]
+            hashes.append(words.hashes())
+            spans.append((ends - origins[words.row, None]).astype(np.int32))
+            n_words[rows] += words.per_row
+            n_characters[rows] += np.diff(bounds) - 1
+        return cls(np.concatenate(hashes), np.concatenate(spans), boundaries(n_words))
+
+
+def hashed_words(texts: Sequence[str]) -> list[np.ndarray]:
+    """The words of each text as the scan compares them."""
+    words, _, bounds = _Texts.read(pa.array(texts, pa.string()).fill_null(""))
+    return np.split(words, bounds)[1:-1]
+
+
 class TemplateIndex:
     """The templates' words, and for each fingerprint the templates and places that have it."""
 
     def __init__(self, texts: Sequence[str], shingle_words: int, window: int) -> None:
-        words = bare_words(pa.array(texts, pa.string()).fill_null(""))
-        if len(words.starts) > MAX_TEMPLATE_WORDS:
+        self._shingle_words, self._templates = shingle_words, hashed_words(texts)
+        if sum(map(len, self._templates)) > MAX_TEMPLATE_WORDS:
             raise ValueError(f"the templates have more than {MAX_TEMPLATE_WORDS} words")
-        if (words.per_row < shingle_words).any():
+        if any(len(template) < shingle_words for template in self._templates):
             raise ValueError(f"every template needs at least {shingle_words} words")
-        hashes = words.hashes()
-        self._shingle_words = shingle_words
-        self._templates = [hashes[first:stop] for first, stop in runs(words.row)]
+        self._fixed = [hashed_words(re.findall(r"\{([^{}]*)\}", text)) for text in texts]
         self._postings: dict[int, list[tuple[int, int]]] = defaultdict(list)
         for number, template in enumerate(self._templates):
             _, own = shingles(template, np.zeros(len(template), np.intp), shingle_words)
-            for place in winnow(own, window).tolist():
+            for place in winnow(own, window if len(own) > _FEW_SHINGLES else 1).tolist():
                 self._postings[int(own[place])].append((number, place))
         self._may_hold: np.ndarray | None = None
 
     def matches(
         self, texts: pa.Array, min_coverage: float, band: int
-    ) -> Iterator[tuple[int, int, float, int, int]]:
-        """The row, template, coverage, first character and end of each match, in text order."""
-        words = bare_words(texts)
-        hashes, word_bounds = words.hashes(), boundaries(words.per_row)
-        first_word, fingerprints = shingles(hashes, words.row, self._shingle_words)
-        is_hit = self._filter()[fingerprints >> np.uint64(64 - _FILTER_BITS)]
-        first_word, fingerprints = first_word[is_hit], fingerprints[is_hit]
-        for first, stop in runs(words.row[first_word]):
-            row = words.row[first_word[first]]
-            own = slice(*word_bounds[row : row + 2])
+    ) -> Iterator[tuple[int, int, float, float, int, int]]:
+        """The row, template, coverage, purity, first character and end of each match, in order."""
+        words, spans, bounds = _Texts.read(texts)
+        first_word, fingerprints = self._hits(words)
+        rows = bounds.searchsorted(first_word, "right") - 1
+        is_within = first_word + self._shingle_words <= bounds[rows + 1]
+        rows, first_word = rows[is_within], first_word[is_within]
+        fingerprints = fingerprints[is_within]
+        for first, stop in runs(rows):
+            own = slice(*bounds[rows[first] : rows[first] + 2])
             hits = zip((first_word[first:stop] - own.start).tolist(), fingerprints[first:stop])
-            found = self._align_hits(hits, hashes[own], min_coverage, band)
-            origin, end = words.text_bounds[row : row + 2]
-            continuing = np.flatnonzero(words.data[origin:end] >> 6 == 2)
-            for template, alignment in _best_apart(found):
-                span = words.starts[own][alignment.first], words.ends[own][alignment.stop - 1]
-                span = np.array(span) - origin
-                coverage = alignment.n_matched / len(self._templates[template])
-                yield row, template, coverage, *(span - continuing.searchsorted(span)).tolist()
+            found = self._align_hits(hits, words[own], min_coverage, band)
+            for template, (_, n_matched, start, end) in _best_apart(found):
+                shares = n_matched / len(self._templates[template]), n_matched / (end - start)
+                yield rows[first], template, *shares, spans[own][start, 0], spans[own][end - 1, 1]
+
+    def _hits(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first word and the hash of each shingle that may be a fingerprint."""
+        places, hashes = [np.zeros(0, np.intp)], [np.zeros(0, np.uint64)]
+        for start in range(0, len(words), _WORDS_AT_ONCE):
+            part = words[start : start + _WORDS_AT_ONCE + self._shingle_words - 1]
+            first_word, own = shingles(part, np.zeros(len(part), bool), self._shingle_words)
+            is_hit = self._filter()[own >> np.uint64(64 - _FILTER_BITS)]
+            places.append(first_word[is_hit] + start)
+            hashes.append(own[is_hit])
+        return np.concatenate(places), np.concatenate(hashes)
 
     def _filter(self) -> np.ndarray:
         """By the high bits of a hash, whether some fingerprint begins so. Built in each task."""
@@ -159,29 +207,41 @@ class TemplateIndex:
     def _align_hits(
         self, hits: Iterable[tuple[int, int]], words: np.ndarray, min_coverage: float, band: int
     ) -> Iterator[tuple[int, Alignment]]:
-        candidates = {
-            (template, word - place)
-            for word, fingerprint in hits
-            for template, place in self._postings.get(int(fingerprint), ())
-        }
-        for number, diagonal in sorted(candidates):
-            found = _occurrences(self._templates[number], words, diagonal, min_coverage, band)
-            yield from ((number, alignment) for alignment in found)
+        diagonals = defaultdict(set)
+        for word, fingerprint in hits:
+            for number, place in self._postings.get(int(fingerprint), ()):
+                diagonals[number].add(word - place)
+        for number, own in diagonals.items():
+            template = self._templates[number]
+            for found in _occurrences(template, words, sorted(own), min_coverage, band):
+                aligned = words[found.first : found.stop].tobytes()
+                if all(phrase.tobytes() in aligned for phrase in self._fixed[number]):
+                    yield number, found
 
 
 def _occurrences(
-    template: np.ndarray, words: np.ndarray, diagonal: int, min_coverage: float, band: int
+    template: np.ndarray, words: np.ndarray, diagonals: list[int], min_coverage: float, band: int
 ) -> Iterator[Alignment]:
-    """The alignments near a diagonal that cover enough; each is blanked out to find the next."""
-    origin = max(diagonal - band, 0)
-    nearby = words[origin : diagonal + len(template) + band].copy()
-    # Most candidates share a stock phrase only, and lack the template's words in any order.
-    while np.isin(template, nearby).mean() >= min_coverage:
-        score, n_matched, first, stop = align(template, nearby, diagonal - origin, band)
-        if not n_matched or n_matched / len(template) < min_coverage:
-            return
-        yield Alignment(score, n_matched, origin + first, origin + stop)
-        nearby[first:stop] = 0
+    """The alignments near the diagonals that cover enough; each is blanked out to find the next.
+
+    Word-for-word copies come first, as no alignment can be better and they need no table.
+    """
+    left, size, inexact = words.copy(), len(template), []
+    for diagonal in diagonals:
+        if diagonal >= 0 and left[diagonal : diagonal + size].tobytes() == template.tobytes():
+            yield Alignment(_MATCH * size, size, diagonal, diagonal + size)
+            left[diagonal : diagonal + size] = 0
+        else:
+            inexact.append(diagonal)
+    for diagonal in inexact:
+        nearby = left[max(diagonal - band, 0) : diagonal + size + band]
+        # Most candidates share a stock phrase only, and lack the template's words in any order.
+        while np.isin(template, nearby).mean() >= min_coverage:
+            found = align(template, left, diagonal, band)
+            if not found.n_matched or found.n_matched / size < min_coverage:
+                break
+            yield found
+            left[found.first : found.stop] = 0
 
 
 def _best_apart(found: Iterable[tuple[int, Alignment]]) -> list[tuple[int, Alignment]]:

@@ -75,7 +75,8 @@ def fit(
     """Fit by AdaGrad on small batches, with both classes weighing the same. Reruns agree.
 
     ``penalties`` holds each term's lasso penalty, on its weight and on the length of its factors,
-    so a term stays out of the model unless it earns its place.
+    so a term stays out of the model unless it earns its place. Factors move slowly, as they overfit
+    easily, except those of a term without a penalty, which is known to matter.
     """
     random = np.random.default_rng(0)
     n_rows, n_terms = len(labels), len(penalties)
@@ -87,6 +88,7 @@ def fit(
     factors = random.normal(0, _INITIAL_FACTORS, (n_factors, n_terms))
     model = FactorizationMachine(0.0, np.zeros(n_terms), factors)
     bias_history, weight_history, factor_history = 1e-2, 1e-3, 1e-3
+    factor_steps = np.where(penalties > 0, _FACTOR_STEP, _WEIGHT_STEP)
     for _ in range(max(_FEWEST_STEPS, _EPOCHS * n_rows // _BATCH_ROWS)):
         rows = random.choice(n_rows, min(_BATCH_ROWS, n_rows), replace=False)
         slope = model.gradients(examples.take(rows), labels[rows], importance[rows])
@@ -94,7 +96,7 @@ def fit(
         weight_history = weight_history + slope.weights**2
         factor_history = factor_history + (slope.factors**2).sum(axis=0)
         weight_step = _WEIGHT_STEP / np.sqrt(weight_history)
-        factor_step = _FACTOR_STEP / np.sqrt(factor_history)
+        factor_step = factor_steps / np.sqrt(factor_history)
         weights = model.weights - weight_step * slope.weights
         model = FactorizationMachine(
             model.bias - _WEIGHT_STEP * slope.bias / math.sqrt(bias_history),
@@ -104,6 +106,12 @@ def fit(
     return model
 
 
+def errors(machine: FactorizationMachine, examples: Examples, labels: np.ndarray) -> np.ndarray:
+    """By how much each label exceeds its probability."""
+    batches = np.array_split(np.arange(len(labels)), len(labels) // _BATCH_ROWS + 1)
+    return labels - np.concatenate([machine.probabilities(examples.take(own)) for own in batches])
+
+
 def _shrink(columns: np.ndarray, amounts: np.ndarray) -> np.ndarray:
     """Shorten each column by its amount, to zero at the most."""
     lengths = np.linalg.norm(columns, axis=0)

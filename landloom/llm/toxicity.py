@@ -2,14 +2,17 @@
 
 A text's terms are its words and their first few bytes, which stand for stems, hashed into a fixed
 number of slots. The machine learns pairs of terms as well as single ones, so an insult next to
-the mention of a group can count although neither does alone. Spark counts the terms of all
-labelled documents to choose the vocabulary, the machine is fitted on a bounded sample, and every
-text is scored whole where it lies.
+the mention of a group can count although neither does alone.
+
+The machine is sparse, and any slot can earn a place in it in two ways. Spark counts the terms of
+all labelled documents for those that tell alone. Then, among the examples that a first fit gets
+wrong, it tests every pair of words for those that tell only together, and the machine is fitted
+again with them. Fits see a bounded sample; every text is scored whole where it lies.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -20,9 +23,16 @@ from pyspark.sql import functions as F
 from landloom.llm import factorization
 from landloom.llm.batches import boundaries, changes, list_array, text_slices
 from landloom.llm.factorization import Examples, FactorizationMachine
-from landloom.llm.hashing import RollingHash, bare_words
+from landloom.llm.hashing import RollingHash, bare_words, in_steps
+from landloom.llm.interactions import FEWEST_EXAMPLES, telling_pairs
 from landloom.llm.tables import ids_and_texts
-from landloom.runtime import broadcast_if_few, materialize_and_measure, spread, tidying_up
+from landloom.runtime import (
+    broadcast_if_few,
+    materialize,
+    materialize_and_measure,
+    spread,
+    tidying_up,
+)
 
 _SLOT_BITS = 22
 _STEM_BYTES = (4, 5, 6, 7)
@@ -35,6 +45,9 @@ _SIGNIFICANT = 10.8
 _N_FREQUENT_TERMS = 256
 _PENALTY = 0.05
 
+# An example whose label is this far from its score counts as wrong.
+_WRONG_BY = 0.2
+
 
 class ToxicityModel(NamedTuple):
     """The slots of the terms that count, and the machine, which numbers them in this order."""
@@ -45,18 +58,14 @@ class ToxicityModel(NamedTuple):
 
 @tidying_up()
 def train(
-    documents: DataFrame,
-    labels: DataFrame,
-    max_examples: int = 20_000,
-    max_terms: int = 8192,
-    n_factors: int = 4,
+    documents: DataFrame, labels: DataFrame, max_examples: int = 20_000, n_factors: int = 4
 ) -> ToxicityModel:
     """Fit a model on the texts that ``labels`` marks as ``toxic`` 0 or 1; only texts are inputs.
 
-    The vocabulary is the ``max_terms`` terms that say most about the label, and the most frequent
-    ones, which may tell only in pairs. The machine sees at most ``max_examples`` documents, half
-    of them of each class, chosen by a hash of the id. Other labels and null ids are ignored, and
-    an id with both labels is toxic. Without examples of both classes all texts score the same.
+    The machine sees at most ``max_examples`` documents, half of them of each class, chosen by a
+    hash of the id. Other labels and null ids are ignored, an id with both labels is toxic, and
+    of its texts the greatest is the example. Very long texts are read in steps. Without examples
+    of both classes, as from an empty table, all texts score the same.
     """
     known = labels.where("doc_id IS NOT NULL AND int(toxic) IN (0, 1)").groupBy("doc_id")
     known = known.agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
@@ -67,33 +76,59 @@ def train(
     def texts_of(chosen: DataFrame, n_chosen: int) -> DataFrame:
         return texts.join(broadcast_if_few(chosen, n_chosen), "doc_id")
 
-    vocabulary, evidence = _choose_terms(texts_of(known, n_known), max_terms)
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = _term_numbers(vocabulary)
-        for rows in text_slices(batches):
-            bounds, terms, values = _examples(rows["text"], numbers)
-            terms, values = terms.astype(np.int32), values.astype(np.float32)
-            lists = {"terms": list_array(terms, bounds), "values": list_array(values, bounds)}
-            yield pa.record_batch({"doc_id": rows["doc_id"], "toxic": rows["toxic"], **lists})
-
     order = [F.xxhash64("doc_id"), F.col("doc_id")]
     clean, toxic = (
         known.where(F.col("toxic") == label).orderBy(*order).limit(max_examples // 2)
         for label in (0, 1)
     )
-    schema = "doc_id long, toxic int, terms array<int>, values array<float>"
-    encoded = texts_of(clean.union(toxic), max_examples).mapInArrow(encode, schema)
-    per_id = encoded.groupBy("doc_id").agg(F.max(F.struct("toxic", "terms", "values")).alias("row"))
-    sample = per_id.select("doc_id", "row.*").toArrow().sort_by("doc_id")
-    terms, values = (sample[name].combine_chunks() for name in ("terms", "values"))
-    bounds = boundaries(terms.value_lengths().to_numpy())
-    examples = Examples(bounds, terms.flatten().to_numpy(), values.flatten().to_numpy())
-    penalties = _penalties(evidence, len(sample))
-    machine = factorization.fit(examples, sample["toxic"].to_numpy(), penalties, n_factors)
+    sample = texts_of(clean.union(toxic), max_examples).groupBy("doc_id", "toxic")
+    sample = spread(materialize(sample.agg(F.max("text").alias("text")), "examples"))
+    alone = _telling_terms(texts_of(known, n_known))
+    model, wrong = _fit(sample, alone, set(), n_factors)
+    if n_factors and len(wrong) >= FEWEST_EXAMPLES:
+        misjudged = sample.join(F.broadcast(sample.sparkSession.createDataFrame(wrong)), "doc_id")
+        rows, words = _encoded(misjudged.drop("toxic"), None)
+        if in_pairs := telling_pairs(sample.sparkSession, words, rows["error"].to_numpy()):
+            # Terms that are merely frequent have now been tested too, and would only add noise.
+            alone = {slot: evidence for slot, evidence in alone.items() if evidence >= _SIGNIFICANT}
+            model, _ = _fit(sample, alone, in_pairs, n_factors)
+    return model
+
+
+def _fit(
+    sample: DataFrame, alone: Mapping[int, float], in_pairs: set[int], n_factors: int
+) -> tuple[ToxicityModel, pa.Table]:
+    """The model on these slots, and the ``doc_id`` and ``error`` of the examples it gets wrong."""
+    vocabulary = np.array(sorted({*alone, *in_pairs}), np.int64)
+    evidence = np.array([np.inf if slot in in_pairs else alone[slot] for slot in vocabulary])
+    rows, examples = _encoded(sample, vocabulary)
+    labels = rows["toxic"].to_numpy()
+    machine = factorization.fit(examples, labels, _penalties(evidence, len(rows)), n_factors)
+    errors = factorization.errors(machine, examples, labels)
+    wrong = pa.table({"doc_id": rows["doc_id"], "error": errors}).filter(abs(errors) > _WRONG_BY)
     used = (machine.weights != 0) | machine.factors.any(axis=0)
     machine = FactorizationMachine(machine.bias, machine.weights[used], machine.factors[:, used])
-    return ToxicityModel(vocabulary[used], machine)
+    return ToxicityModel(vocabulary[used], machine), wrong
+
+
+def _encoded(sample: DataFrame, vocabulary: np.ndarray | None) -> tuple[pa.Table, Examples]:
+    """The sample by id, and its texts by their terms of the vocabulary or else all their words."""
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = None if vocabulary is None else _term_numbers(vocabulary)
+        for rows in text_slices(batches):
+            bounds, terms, values = _examples(rows["text"], numbers, vocabulary is not None)
+            lists = (list_array(own, bounds) for own in (terms.astype("i4"), values.astype("f4")))
+            yield pa.record_batch([*rows.drop_columns("text").columns, *lists], columns)
+
+    others = sample.drop("text")
+    columns = [*others.columns, "terms", "values"]
+    schema = f"{others.schema.toDDL()}, terms array<int>, values array<float>"
+    rows = sample.mapInArrow(encode, schema).toArrow().sort_by("doc_id")
+    terms, values = (rows[name].combine_chunks() for name in ("terms", "values"))
+    bounds = boundaries(terms.value_lengths().to_numpy())
+    examples = Examples(bounds, terms.flatten().to_numpy(), values.flatten().to_numpy())
+    return rows.select(others.columns), examples
 
 
 def toxicity_score(model: ToxicityModel, text: Column) -> Column:
@@ -127,12 +162,12 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.
     return spread(documents).where(toxicity_score(model, F.col("text")) < threshold)
 
 
-def _hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _hashed_terms(texts: pa.Array, with_stems: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The row and the slot of every term of the texts, and the number of words of each text."""
     words = bare_words(texts)
     rolling, sizes = RollingHash(words.data), words.ends - words.starts
     rows, hashes = [words.row], [rolling.of_ranges(words.starts, words.ends)]
-    for n_bytes in _STEM_BYTES:
+    for n_bytes in _STEM_BYTES if with_stems else ():
         longer = np.flatnonzero(sizes > n_bytes)
         rows.append(words.row[longer])
         hashes.append(~rolling.of_ranges(words.starts[longer], words.starts[longer] + n_bytes))
@@ -140,37 +175,41 @@ def _hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.concatenate(rows), slots.view(np.int64), words.per_row
 
 
-def _count_pairs(rows: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct pairs of a row and a term, in order, and how often each occurs."""
-    pairs = np.sort(rows << _SLOT_BITS | terms)
-    first = np.flatnonzero(changes(pairs))
-    return *np.divmod(pairs[first], 1 << _SLOT_BITS), np.diff(first, append=len(pairs))
-
-
 def _term_numbers(vocabulary: np.ndarray) -> np.ndarray:
     numbers = np.full(1 << _SLOT_BITS, -1, np.int32)
     numbers[vocabulary] = np.arange(len(vocabulary))
     return numbers
 
 
-def _examples(texts: pa.Array, term_numbers: np.ndarray) -> Examples:
-    rows, slots, n_words = _hashed_terms(texts)
-    terms = term_numbers[slots]
-    rows, terms, counts = _count_pairs(rows[terms >= 0], terms[terms >= 0])
+def _examples(texts: pa.Array, numbers: np.ndarray | None, with_stems: bool = True) -> Examples:
+    """The distinct terms of each text that have one of the ``numbers``, or all by their slots."""
+    pairs, counts, n_words = np.zeros(0, np.int64), np.zeros(0), np.zeros(len(texts))
+    for first_row, part in in_steps(texts):
+        rows, terms, per_row = _hashed_terms(part, with_stems)
+        n_words[first_row : first_row + len(part)] += per_row
+        terms = terms if numbers is None else numbers[terms]
+        own = np.sort(((rows + first_row) << _SLOT_BITS | terms)[terms >= 0])
+        first = np.flatnonzero(changes(own))
+        own, own_counts = own[first], np.diff(first, append=len(own))
+        if len(pairs):
+            own, places = np.unique(np.append(pairs, own), return_inverse=True)
+            own_counts = np.bincount(places, np.append(counts, own_counts))
+        pairs, counts = own, own_counts
+    rows, terms = np.divmod(pairs, 1 << _SLOT_BITS)
     values = np.sqrt(counts / (1 + n_words / _EXTRA_WORDS)[rows])
     return Examples(boundaries(np.bincount(rows, minlength=len(texts))), terms, values)
 
 
-def _choose_terms(labelled: DataFrame, max_terms: int) -> tuple[np.ndarray, np.ndarray]:
-    """The slots of the vocabulary, and for each the G statistic of its tie to the label."""
+def _telling_terms(labelled: DataFrame) -> dict[int, float]:
+    """The G statistic of each slot that is tied to the label beyond chance or is most frequent."""
     every_text = 1 << _SLOT_BITS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((every_text + 1, 2), np.int32)
         for part in text_slices(batches):
-            rows, slots, _ = _count_pairs(*_hashed_terms(part["text"])[:2])
+            bounds, slots, _ = _examples(part["text"], None)
             toxic = part["toxic"].to_numpy()
-            np.add.at(counts.reshape(-1), 2 * slots + toxic[rows], np.int32(1))
+            np.add.at(counts.reshape(-1), 2 * slots + toxic.repeat(np.diff(bounds)), np.int32(1))
             counts[every_text] += np.bincount(toxic, minlength=2)
         slots = np.flatnonzero(counts[:, 0] | counts[:, 1])
         yield pa.record_batch({"slot": slots, "clean": counts[slots, 0], "toxic": counts[slots, 1]})
@@ -188,11 +227,10 @@ def _choose_terms(labelled: DataFrame, max_terms: int) -> tuple[np.ndarray, np.n
     given_term = entropy(clean, toxic) + entropy(n_clean - clean, n_toxic - toxic)
     evidence = 2 * (entropy(F.lit(n_clean), F.lit(n_toxic)) - given_term)
     terms = counts.where(F.col("slot") < every_text).withColumn("evidence", evidence)
-    telling = terms.where(F.col("evidence") >= _SIGNIFICANT).orderBy(F.desc("evidence"), "slot")
     frequent = terms.orderBy(F.desc(clean + toxic), "slot").limit(_N_FREQUENT_TERMS)
-    chosen = telling.limit(max_terms).union(frequent).toArrow()
-    slots, first = np.unique(chosen["slot"].to_numpy(), return_index=True)
-    return slots, chosen["evidence"].to_numpy()[first]
+    # There are no more of these than slots.
+    chosen = terms.where(F.col("evidence") >= _SIGNIFICANT).union(frequent).toArrow()
+    return dict(zip(chosen["slot"].to_pylist(), chosen["evidence"].to_pylist()))
 
 
 def _penalties(evidence: np.ndarray, n_examples: int) -> np.ndarray:

@@ -1,14 +1,19 @@
 """The insults and groups in these tests are words made up for them."""
 
+import itertools
 import os
 import random
+import re
+from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from landloom.llm import queries, toxicity
 from landloom.llm.factorization import Examples, FactorizationMachine
+from landloom.llm.hashing import RollingHash
 from landloom.llm.tables import read_corpus_table
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 from tests.support import frame, plain
@@ -58,6 +63,43 @@ def test_pairs_are_learned_that_linear_weights_cannot_express(spark):
     assert held_out_accuracy(spark, texts, labels, n_factors=0) <= 0.76
 
 
+def test_pairs_are_found_among_all_the_words_of_long_prose(spark):
+    folder, draw = f"{os.environ['TEST_DATA_DIR']}/sf0.1", random.Random(0)
+    prose_texts = pq.read_table(f"{folder}/documents.parquet")["text"].to_pylist()[:8000]
+    choices = [(draw.randrange(10), draw.randrange(2), draw.randrange(2)) for _ in prose_texts]
+    texts = [
+        f"{'zy'[group]}{topic}g {text} {'wq'[word]}{topic}b"
+        for text, (topic, group, word) in zip(prose_texts, choices)
+    ]
+    labels = [int(group == word) for _, group, word in choices]
+    assert held_out_accuracy(spark, texts, labels) >= 0.9
+
+
+def test_scores_equal_a_plain_sum_over_terms_and_pairs(spark):
+    def slot(term, is_stem):
+        data = np.frombuffer(term, np.uint8)
+        [own] = RollingHash(data).of_ranges(np.array([0]), np.array([len(data)]))
+        return int(~own if is_stem else own) >> 42
+
+    def terms_of(text):
+        words = [word.encode() for word in re.findall(r"[^\W_]+", text.lower())]
+        stems = [slot(word[:n], True) for word in words for n in (4, 5, 6, 7) if len(word) > n]
+        counts = Counter([*(slot(word, False) for word in words), *stems])
+        return {term: (n / (1 + len(words) / 100)) ** 0.5 for term, n in counts.items()}
+
+    texts = [f"{prose(n, n)}, {prose(n, 2).upper()}!".replace("SS", "") for n in range(30)]
+    draw, slots = np.random.default_rng(0), sorted(set().union(*map(terms_of, texts)))[::2]
+    weights, factors = draw.normal(0, 0.2, len(slots)), draw.normal(0, 0.1, (3, len(slots)))
+    model = toxicity.ToxicityModel(np.array(slots), FactorizationMachine(-0.5, weights, factors))
+    scored = toxicity.score_documents(documents(spark, enumerate(texts)), model)
+    for text, score in scored.select("text", "score").collect():
+        known = [(slots.index(term), x) for term, x in terms_of(text).items() if term in slots]
+        margin = -0.5 + sum(weights[i] * x for i, x in known)
+        for (i, x), (j, y) in itertools.combinations(known, 2):
+            margin += factors[:, i] @ factors[:, j] * x * y
+        assert score == pytest.approx(1 / (1 + np.exp(-margin)))
+
+
 def test_stems_are_learned_from_a_bounded_sample(spark):
     labels = [int(n % 9 == 0) for n in range(2000)]
     texts = [sprinkled(n, [f"Grumb{n}!", f"“grumb{n}x”"] * labels[n]) for n in range(2000)]

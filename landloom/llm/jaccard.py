@@ -99,7 +99,7 @@ def jaccard_join(
 def jaccard_components(
     documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8
 ) -> DataFrame:
-    """``doc_id, n_shingles, component_id``: the smallest id that links of :func:`jaccard_join` reach.
+    """``doc_id, n_shingles, component_id``: the smallest id that :func:`jaccard_join` leads to.
 
     Odd rows are treated as there. Pairs that are connected already are not compared, so a large
     group of near copies costs about one comparison per member.
@@ -159,7 +159,8 @@ def _partition(
     hopeful = _hopeful(sliced.where("n_shingles > 0").join(copies, "doc_id", "left_anti"), least)
     hopeful, n_hopeful = _counted(hopeful, "hopeful")
 
-    sets = _hash_sets(prefilter(texts, hopeful, n_hopeful, "doc_id"), shingle_words, key, Fraction(1))
+    texts = prefilter(texts, hopeful, n_hopeful, "doc_id")
+    sets = _hash_sets(texts, shingle_words, key, Fraction(1))
     sets = materialize(sets.drop("digest").join(hopeful, "doc_id", "left_semi"), "sets")
     onward = "PARTITION BY doc_id ORDER BY frequency DESC, gram DESC ROWS UNBOUNDED PRECEDING"
     runs = _shared_runs(sets).selectExpr(
@@ -267,7 +268,7 @@ def _pairs(holders: DataFrame, least: Fraction) -> DataFrame:
 
 
 def partial_overlaps(pairs: DataFrame, segments: DataFrame) -> DataFrame:
-    """Each pair once per ``fragment`` in which both have a segment, with their ``overlap`` there."""
+    """Each pair once per ``fragment`` in which both have a segment, with its ``overlap``."""
     of_centres = _join_salted(pairs, segments.toDF("centre", "fragment", "own_segment"), "centre")
     common = "map_zip_with(own_segment, segment, (gram, own, other) -> nvl2(own, nvl(other, 0), 0))"
     overlap = f"aggregate(map_values({common}), 0L, (total, weight) -> total + weight) AS overlap"

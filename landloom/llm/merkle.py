@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import functools
 import hashlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -22,7 +22,13 @@ from pyspark.sql import functions as F
 
 from landloom.model import union_all
 from landloom.operators.ranking import number_rows
-from landloom.runtime import batch_function, join_lookup, materialize, materialize_and_measure, spread
+from landloom.runtime import (
+    batch_function,
+    join_lookup,
+    materialize,
+    materialize_and_measure,
+    spread,
+)
 from landloom.sources.releases import Release, latest_release, publish
 
 FAN_OUT = 16
@@ -94,7 +100,7 @@ def build_manifest(documents: DataFrame, fields: Sequence[str] = FIELDS) -> Mani
     """
     hashed = materialize(_hashed(documents, fields), "hashed")
     numbered, _ = number_rows(hashed, ["source", "doc_id", "leaf"], "serial")
-    numbered = numbered.selectExpr("*", "struct(source) AS own", f"serial DIV {_STRETCH} AS stretch")
+    numbered = numbered.selectExpr("*", "struct(source) own", f"serial DIV {_STRETCH} stretch")
     stretches = numbered.groupBy("own", "stretch").agg(F.min("serial").alias("first"))
     stretches = materialize(stretches, "stretches")
     firsts = stretches.groupBy("own").agg(F.min("first").alias("first"))
@@ -123,7 +129,8 @@ def write_manifest(manifest: Manifest, output: str) -> Release:
 
 def read_manifest(spark: SparkSession, folder: str) -> Manifest:
     """The manifest that is in force in a folder."""
-    leaves, parents, summary = map(latest_release(spark, folder).read, ("leaves", "parents", "summary"))
+    release = latest_release(spark, folder)
+    leaves, parents, summary = map(release.read, ("leaves", "parents", "summary"))
     return Manifest(leaves, parents, *summary.first())
 
 
@@ -176,7 +183,9 @@ def _height(n_nodes: int) -> int:
 
 def _address_above(level: int, source_height: int, prefix: str = "") -> list[Column]:
     """The address of a node's parent on ``level``. A subroot lies in the top tree already."""
-    own = (f"{_TOP_TREE}L", "tree") if level == source_height else ("tree", f"position DIV {FAN_OUT}")
+    own = "tree", f"position DIV {FAN_OUT}"
+    if level == source_height:
+        own = f"{_TOP_TREE}L", "tree"
     return [F.expr(value).alias(prefix + name) for value, name in zip(own, _ADDRESS)]
 
 

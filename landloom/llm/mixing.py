@@ -84,7 +84,8 @@ def repeat_documents(documents: DataFrame, rates: DataFrame, seed: int = 0) -> D
 
     The draw is a hash of ``seed``, ``doc_id`` and ``source``, so reruns and retried tasks agree,
     and so do repeated rows. The copies have the columns of their row, whatever is null among
-    them. A source that has no rate gives nothing.
+    them and however long its text is. A source that has no rate gives nothing, as does an empty
+    table.
     """
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "source"), 11) / float(2**53)
     rows = documents.select(F.struct("*").alias("document"), "source", draw.alias("draw"))

@@ -46,7 +46,7 @@ def cut_pieces(
 
     Only documents longer than ``capacity`` are cut, into full pieces and a rest. A null or empty
     text is one piece that holds ``end_id``. Every row is a document, even if its id is null or
-    repeated. Other columns are ignored.
+    repeated. Other columns are ignored, and an empty table gives no pieces.
     """
     encode = batch_encoder(documents.sparkSession, tokenizer_path)
 

@@ -92,7 +92,8 @@ def write_records(
     A null or empty text is a record that holds ``end_id``. A row without an id is left out. Rows
     that share an id are a record each, in the order of their texts. Other columns are ignored,
     and an empty table gives a folder without records. A file is closed once it has
-    ``file_bytes``. The folder must be on storage that PyArrow can reach from the executors.
+    ``file_bytes``, and a very long text is one record still. The folder must be on storage that
+    PyArrow can reach from the executors.
     """
     encode = batch_encoder(documents.sparkSession, tokenizer_path)
 

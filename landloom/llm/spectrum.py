@@ -143,7 +143,7 @@ def _taylor_coefficients(polynomial: Sequence[int], point: Fraction) -> Iterator
 
 
 def null_vector(scatter: np.ndarray, root: Fraction, seed: int) -> np.ndarray:
-    """A unit vector that ``scatter`` less ``root``, which is nearly an eigenvalue, nearly annuls."""
+    """A unit eigenvector for the eigenvalue that ``root`` is very close to."""
     order, spread_bits = len(scatter), math.ceil(scatter.trace() / root).bit_length()
     to_decimals = np.frompyfunc(decimal.Decimal, 1, 1)
     with decimal.localcontext(decimal.Context(prec=(2 * ROOT_BITS + spread_bits) // 3)):

@@ -1,8 +1,10 @@
 """Token counts of documents, attributed to their fields or sections by character offsets.
 
-Encoding each part alone would give other tokens than the model sees. So a document is encoded
-once, whole, and its tokens' character spans are interval-joined to the spans of its parts. Both
-are in text order, so the join is a binary search inside the task and no token is shuffled.
+Encoding each part alone would give other tokens than the model sees. So a document gets the tokens
+of its whole text, which ``tokenizing`` puts together from those of its words, and their character
+spans are interval-joined to the spans of its parts. Both are in text order, so the join is a binary
+search inside the task and no token is shuffled. A very long text counts whole, and an empty table
+gives no rows.
 
 A token that touches several parts counts for one of them, by ``rule``:
 

@@ -63,7 +63,7 @@ def test_components_equal_those_of_all_pairs_without_any_broadcast(spark, monkey
 def test_the_join_finds_every_link_between_classes(spark, size, threshold):
     words = [f"w{n}" for n in range(19 + size)]
     # The first two are linked right at 0.85.
-    texts = {**hard_corpus(), 600: " ".join(words), 601: " ".join(words[3:]), 602: " ".join(words[4:])}
+    texts = hard_corpus() | {600 + start: " ".join(words[start:]) for start in (0, 3, 4)}
     sets = {doc_id: gram_set(text, size) for doc_id, text in texts.items()}
     first = {own: doc_id for doc_id, own in sorted(sets.items(), reverse=True) if own}
     members, links = jaccard.jaccard_join(documents(spark, texts.items()), size, threshold)
@@ -72,7 +72,8 @@ def test_the_join_finds_every_link_between_classes(spark, size, threshold):
 
 
 def test_overlaps_are_counted_fragment_by_fragment(spark):
-    rows = [(1, 1, {7: 2, 8: 3}), (2, 1, {8: 3, 9: 1}), (1, 2, {5: 4}), (2, 2, {5: 4}), (1, 3, {6: 1})]
+    rows = [(1, 1, {7: 2, 8: 3}), (2, 1, {8: 3, 9: 1})]
+    rows += [(1, 2, {5: 4}), (2, 2, {5: 4}), (1, 3, {6: 1})]
     segments = spark.createDataFrame(rows, "doc_id long, fragment int, segment map<long, int>")
     parts = jaccard.partial_overlaps(frame(spark, "centre long, doc_id long", [(1, 2)]), segments)
     assert_same_rows(parts, [(1, 2, 1, 3), (1, 2, 2, 4)])

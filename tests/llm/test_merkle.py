@@ -95,7 +95,8 @@ def test_a_parent_resumes_its_hash_at_any_slot():
     children, other = [sha(str(n)) for n in range(16)], sha("other")
     parent = merkle.Parent("".join(children))
     for slot in (15, 0, 7, 7):
-        assert parent.digest_with(slot, other) == sha(*children[:slot], other, *children[slot + 1 :])
+        expected = sha(*children[:slot], other, *children[slot + 1 :])
+        assert parent.digest_with(slot, other) == expected
 
 
 def test_an_empty_table_has_no_root_and_verifies_nothing(spark):

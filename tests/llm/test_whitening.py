@@ -25,9 +25,9 @@ def by_traces(matrix):
 
 
 @settings(deadline=None)
-@given(st.integers(1, 6).flatmap(lambda n: st.lists(st.integers(-2, 2), min_size=n * n, max_size=n * n)))
-def test_the_polynomial_modulo_a_prime_is_right_whatever_pivots_vanish(entries):
-    matrix = np.array(entries, object).reshape(math.isqrt(len(entries)), -1)
+@given(st.lists(st.integers(-2, 2), min_size=36, max_size=36), st.integers(1, 6))
+def test_the_polynomial_modulo_a_prime_is_right_whatever_pivots_vanish(entries, order):
+    matrix = np.array(entries, object).reshape(6, 6)[:order, :order]
     for prime in (2, 3, 1_000_003):
         expected = [value % prime for value in by_traces(matrix)]
         assert spectrum.polynomial_modulo(matrix, prime).tolist() == expected

@@ -20,6 +20,17 @@ from landloom.llm.tokenizing import tokenizer_file
 from landloom.runtime import build_session, settle
 from landloom.sources.releases import publish
 
+_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    """Hand texts to Python a few megabytes at a time, unless the session has its own limit.
+
+    Spark's default of 64 MB is held several times over per task, and all of it outside the heap.
+    """
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES)
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn toxicity from the labels that are not held out, and drop what scores 0.7 or more.
@@ -27,6 +38,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Each row is judged by its whole text alone, null like empty, and is kept as it is. So null and
     repeated ids and further columns pass through, and an empty table stays empty.
     """
+    _limit_batches(spark)
     labels = read_corpus_table(spark, sf_dir, "labels").where(f"NOT {IS_HELD_OUT}")
     return toxicity.drop_toxic(docs, toxicity.train(docs, labels))
 
@@ -38,6 +50,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     go, and of rows that share an id the one with the greatest text stays. Further columns pass
     through, and an empty table stays empty.
     """
+    _limit_batches(spark)
     return near_duplicates.drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
@@ -48,6 +61,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     0 or null. Ids and further columns are treated as by :func:`drop_near_duplicates`, and an
     empty table stays empty.
     """
+    _limit_batches(spark)
     shorter = repeats.without_repeats(docs, min_bytes=100)
     return shorter.withColumn("n_chars", F.length("text").cast("long"))
 
@@ -70,6 +84,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     Every row is packed, whatever its id. A null or empty text is one piece that holds the end id,
     and a long one is cut. Further columns are dropped, and an empty table gives no pieces.
     """
+    _limit_batches(spark)
     pieces = packing.cut_pieces(docs, tokenizer_file(WORD_TOKENIZER), SEQUENCE_TOKENS)
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")), SEQUENCE_TOKENS)
 

@@ -9,6 +9,9 @@ turn. Two exact bounds keep these further stars small. A link can only use shing
 in another component, which rules out documents that merely share boilerplate. And two sets differ
 in at least as many shingles as their parity bitmaps do in bits, which rules out nearly all other
 pairs before they leave the join.
+
+A cloud of documents just under the threshold fills the same buckets in every band and never
+merges. Its members are regrouped by their rarest shingles, one of which any link has to share.
 """
 
 from __future__ import annotations
@@ -49,6 +52,12 @@ _TILE_MEMBERS = 128
 
 _BITMAP_BITS_PER_SHINGLE = 4
 
+# A bucket with more strays than this is regrouped, if that saves comparisons. Taking a document
+# to one more group costs about this many of them.
+_FEW_STRAYS, _COMPARISONS_PER_MOVE = 32, 8
+
+_MEMBER = ["bucket", "doc_id", "component", "size", "n_shared", "bitmap"]
+
 
 def near_duplicate_groups(
     documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8, miss_rate: float = 1e-5
@@ -121,12 +130,12 @@ def _components(
         waiting, n_waiting = _counted(_in_open_buckets(labelled).select(labelled.columns), "open")
         if not n_waiting:
             return labels
-        share = F.expr(f"{growth} * greatest({_FIRST_COMPARISONS} / n_members, 1) / n_strays")
-        hopeful = _able_to_link(waiting, texts, shingle_words, threshold).withColumn("share", share)
-        draw = f"pmod(xxhash64(doc_id, {growth}), {2**32}) / {2**32}"
-        hopeful = hopeful.selectExpr("*", f"component != main AND {draw} < share AS is_centre")
-        hopeful, least_share = materialize_and_measure(hopeful, "hopeful", "min(share)")
-        if least_share is None:
+        able = _able_to_link(waiting, texts, shingle_words, threshold)
+        hopeful, (least_share, most_strays) = _with_centres(able, growth)
+        if growth == 1 and most_strays > _FEW_STRAYS:
+            regrouped = _regrouped(hopeful, texts, shingle_words, threshold)
+            hopeful, (least_share, most_strays) = _with_centres(regrouped, growth)
+        if not most_strays:
             return labels
         merged = connected_components(links_among(_rays(hopeful, threshold)))
         labels = materialize(_relabel(labels, merged), "labels")
@@ -203,6 +212,67 @@ def _able_to_link(
     return _in_open_buckets(waiting.join(able, "doc_id"), _reaches(n_shared, 2 * size, threshold))
 
 
+def _with_centres(members: DataFrame, growth: int) -> tuple[DataFrame, list[float]]:
+    """Draw a ``share`` of each bucket's strays; also gives the least share and the most strays."""
+    share = f"{growth} * greatest({_FIRST_COMPARISONS} / n_members, 1) / n_strays AS share"
+    draw = f"pmod(xxhash64(doc_id, {growth}), {2**32}) / {2**32}"
+    drawn = members.selectExpr("*", share, f"component != main AND {draw} < share AS is_centre")
+    extremes = "array(nvl(min(share), 1), nvl(max(n_strays), 0))"
+    return materialize_and_measure(drawn, "hopeful", extremes)
+
+
+def _regrouped(
+    members: DataFrame, texts: DataFrame, shingle_words: int, threshold: Fraction
+) -> DataFrame:
+    """Replace crowded buckets by the :func:`_rare_groups` of their members, where those cost less.
+
+    A document is regrouped once for all its bands, so each bucket answers for a part of its cost.
+    """
+    crowded = members.where(f"n_strays > {_FEW_STRAYS}")
+    documents = crowded.groupBy("doc_id", "component", "size").agg(
+        F.first("bitmap").alias("bitmap"), F.expr("count(*) AS n_buckets")
+    )
+    documents = materialize(documents, "crowded")
+    sized = texts.join(documents.select("doc_id", "component", "size"), "doc_id")
+    groups = materialize(_rare_groups(explode_shingles(sized, shingle_words), threshold), "rare")
+
+    costs = groups.groupBy("doc_id").agg(F.expr(f"sum(n_strays + {_COMPARISONS_PER_MOVE}) cost"))
+    costs = costs.join(documents, "doc_id").selectExpr("doc_id", "cost / n_buckets AS cost")
+    priced = crowded.join(costs, "doc_id", "left").groupBy("bucket")
+    verdicts = priced.agg(F.expr("nvl(sum(cost), 0) < sum(n_strays) AS is_replaced"))
+    judged = join_lookup(members, materialize(verdicts, "verdicts"), "bucket", "left")
+    moved = groups.join(judged.where("is_replaced"), "doc_id", "left_semi")
+    moved = moved.join(documents.select("doc_id", "bitmap"), "doc_id")
+    both = judged.where("is_replaced IS NOT TRUE").select(_MEMBER).union(moved.select(_MEMBER))
+    return _in_open_buckets(materialize(both, "regrouped"))
+
+
+def _rare_groups(shingles: DataFrame, threshold: Fraction) -> DataFrame:
+    """Buckets of the documents that hold a shingle which may be the rarest that a link shares.
+
+    The overlap of a link lies wholly from that shingle on, in an order by frequency, so
+    ``n_shared`` counts just those. Shingles with the same holders make a single bucket.
+    """
+    spread = shingles.groupBy("shingle").agg(
+        F.expr("count(*) AS frequency"), F.expr("min(component) < max(component) AS is_shared")
+    )
+    onward = "row_number() OVER (PARTITION BY doc_id ORDER BY frequency DESC, shingle DESC)"
+    ranked = join_lookup(shingles, spread.where("is_shared"), "shingle")
+    ranked = ranked.selectExpr(*shingles.columns, f"bigint({onward}) AS n_shared")
+    size, n_shared = F.col("size"), F.col("n_shared")
+    early = materialize(ranked.where(_reaches(n_shared, size + n_shared, threshold)), "early")
+
+    # Unlike holders that get the same name by chance merely share a bucket, which loses no link.
+    holders = early.groupBy("shingle").agg(
+        F.expr("bit_xor(xxhash64(doc_id)) AS bucket"),
+        F.min(F.when(_reaches(n_shared, 2 * size, threshold), size)).alias("smaller_end"),
+    )
+    named = join_lookup(early, holders, "shingle")
+    named = named.where(_reaches(n_shared, size + F.col("smaller_end"), threshold))
+    members = named.groupBy(_MEMBER[:4]).agg(F.max("n_shared").alias("n_shared"))
+    return _in_open_buckets(members)
+
+
 def _rays(members: DataFrame, threshold: Fraction) -> DataFrame:
     """Centres with those members of other components that neither bound rules out."""
     n_tiles = f"ceil(n_members / {_TILE_MEMBERS})"

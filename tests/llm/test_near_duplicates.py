@@ -1,6 +1,8 @@
 import itertools
 import random
+from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -56,6 +58,8 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch, size, as_if_huge):
         monkeypatch.setattr(runtime, "MAX_BROADCAST_ROWS", 0)
         monkeypatch.setattr(near_duplicates, "_FIRST_COMPARISONS", 1)
         monkeypatch.setattr(near_duplicates, "_TILE_MEMBERS", 4)
+        monkeypatch.setattr(near_duplicates, "_FEW_STRAYS", 2)
+        monkeypatch.setattr(near_duplicates, "_COMPARISONS_PER_MOVE", 0)
     rows = tangled_corpus(size)
     table = documents(spark, [*rows, *rows[::7], (None, "no id")])
     assert_same_rows(near_duplicate_groups(table, size), all_pairs_groups(rows, size))
@@ -72,6 +76,45 @@ def test_members_that_differ_from_their_centre_still_find_each_other(spark, monk
     assert_same_rows(near_duplicate_groups(documents(spark, rows), 2), all_pairs_groups(rows, 2))
 
 
+def filled_forms(n_documents):
+    """One form with eight blanks, 0.72 to 0.78 alike unless three blanks agree, as a few do."""
+    draw, form = random.Random(n_documents), [f"word{n}" for n in range(100)]
+    fillings = [draw.choices(range(n_documents // 8), k=8) for _ in range(n_documents)]
+    for n in range(1, n_documents, 20):
+        fillings[n][:3] = draw.choice(fillings)[:3]
+    for doc_id, filling in enumerate(fillings):
+        form[10:90:10] = (f"name{n}" for n in filling)
+        yield doc_id, " ".join(form)
+
+
+def groups_by_overlap_matrix(rows):
+    """Like ``all_pairs_groups``, for many sets of 99 word pairs under the ids from 0."""
+    holders, overlaps = defaultdict(list), np.zeros((len(rows), len(rows)), np.uint8)
+    for doc_id, text in rows:
+        for shingle in shingle_set(text, 2):
+            holders[shingle].append(doc_id)
+    for ids, n_shingles in Counter(map(tuple, holders.values())).items():
+        overlaps[np.ix_(ids, ids)] += n_shingles
+    groups = np.arange(len(rows))
+    for link in np.argwhere(np.triu(overlaps >= 88, 1)):
+        groups[groups == groups[link].max()] = groups[link].min()
+    return [(n, 99, first, n == first) for n, first in enumerate(groups.tolist())]
+
+
+@pytest.mark.parametrize("n_documents", [2000, 4000, 8000])
+def test_a_cloud_under_the_threshold_costs_few_comparisons_each(spark, monkeypatch, n_documents):
+    def counting(members, threshold):
+        comparisons.append(members.selectExpr("sum(int(is_centre) * n_members)").first()[0])
+        return rays(members, threshold)
+
+    comparisons, rays, rows = [], near_duplicates._rays, list(filled_forms(n_documents))
+    monkeypatch.setattr(near_duplicates, "_rays", counting)
+    found = near_duplicate_groups(documents(spark, rows), 2)
+    print(f"{n_documents} documents: {sum(comparisons)} comparisons")
+    assert_same_rows(found, groups_by_overlap_matrix(rows))
+    assert 0 < sum(comparisons) < 100 * n_documents
+
+
 def test_a_pair_exactly_at_the_threshold_is_linked_and_all_columns_stay(spark):
     table = documents(spark, enumerate(["a b c d e", "a b c d e f", "p q r s", "p q r s t"], 1))
     kept = drop_near_duplicates(table.union(table), shingle_words=2)

@@ -20,6 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from landloom.llm.batches import binary_array, boundaries, flat_bytes, owners, ranges
+from landloom.llm.hashing import RollingHash
 
 # One string in this many is a trigger, in the first parse and in those that follow.
 _MODULI = (128, 64, 32, 16, 8, 4, 2, 1)
@@ -78,18 +79,48 @@ def corpus_order(
     context, shift = owners(n_windows), ranges(0, n_windows)
 
     in_dictionary = _dictionary_ranks(halves[0::2], n_windows, context, shift)
-    parse_ranks, common = _parse_ranks(halves[1::2])
+    onward = _strings(data, phrase_ends - widths.trigger, bounds[1:])
+    parse_ranks, common = _parse_ranks(onward, widths)
     order = np.argsort(in_dictionary * len(contexts) + parse_ranks[context])
 
     tied = np.flatnonzero(np.diff(in_dictionary[order]) == 0)
     earlier, later = order[tied], order[tied + 1]
-    beyond_phrase = widths.window - widths.trigger - lead[context[later]] + shift[later]
+    from_trigger = widths.window - lead[context[later]] + shift[later]
     agreed = _range_minima(common, parse_ranks[context[earlier]], parse_ranks[context[later]])
     differs = np.ones(len(order), bool)
-    differs[tied + 1] = agreed < beyond_phrase
+    differs[tied + 1] = agreed < from_trigger
     return order, differs
 
 
+def dictionary_and_parse(texts: pa.Array, trigger_width: int) -> tuple[pa.Array, np.ndarray]:
+    """The distinct phrases of some texts in order, and each text as a row of its phrases' ranks.
+
+    A phrase begins with the trigger that ends the one before. Ranks count from 1 and rows are
+    filled up with 0. As only a last phrase can be a prefix of another, rows sort like their texts.
+    """
+    data, bounds = flat_bytes(texts)
+    rolling = RollingHash(data).of_windows(trigger_width)
+    triggers = np.flatnonzero(rolling < np.uint64(2**64 // _MODULI[0]))
+    is_inner = triggers + trigger_width < bounds[bounds.searchsorted(triggers, "right")]
+    starts = np.union1d(bounds[:-1], triggers[is_inner])
+    row = bounds.searchsorted(starts, "right") - 1
+    ends = np.minimum(np.append(starts[1:], len(data)) + trigger_width, bounds[row + 1])
+
+    coded = _strings(data, starts, ends).dictionary_encode()
+    in_order = pc.sort_indices(coded.dictionary).to_numpy()
+    n_phrases = np.bincount(row)
+    ranks = np.zeros((len(texts), n_phrases.max()), np.int32)
+    ranks[row, ranges(0, n_phrases)] = np.argsort(in_order)[coded.indices.to_numpy()] + 1
+    return coded.dictionary.take(in_order), ranks
+
+
+def _strings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """Copies of some short ranges, which may overlap."""
+    sizes = ends - starts
+    rows = np.lib.stride_tricks.sliding_window_view(np.pad(data, (0, sizes.max())), sizes.max())
+    return binary_array(rows[starts][np.arange(sizes.max()) < sizes[:, None]], boundaries(sizes))
+
+
 def _dictionary_ranks(
     phrases: pa.Array, n_windows: np.ndarray, context: np.ndarray, shift: np.ndarray
 ) -> np.ndarray:
@@ -109,16 +140,17 @@ def _dictionary_ranks(
     return ranks[firsts[shift] + np.argsort(longest_first)[phrase][context]]
 
 
-def _parse_ranks(suffixes: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _parse_ranks(suffixes: pa.Array, widths: Widths) -> tuple[np.ndarray, np.ndarray]:
     """The ranks in the suffix array of the parse, and the bytes that each shares with the next."""
-    suffix_array = pc.sort_indices(suffixes)
+    _, phrase_ranks = dictionary_and_parse(suffixes, widths.trigger)
+    suffix_array = np.lexsort(phrase_ranks.T[::-1])
     data, bounds = flat_bytes(suffixes.take(suffix_array))
     sizes = np.diff(bounds)
     inside = np.arange(sizes.max() + 1) < sizes[:, None]
     padded = np.zeros(inside.shape, np.uint8)
     padded[inside] = data
     agree = (padded[1:] == padded[:-1]) & inside[1:] & inside[:-1]
-    return np.argsort(suffix_array.to_numpy()), agree.argmin(axis=1)
+    return np.argsort(suffix_array), agree.argmin(axis=1)
 
 
 def _range_minima(values: np.ndarray, firsts: np.ndarray, stops: np.ndarray) -> np.ndarray:

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from landloom.llm import queries
 from landloom.llm.batches import flat_bytes
 from landloom.llm.hashing import RollingHash
-from landloom.llm.prefix_free import Widths, corpus_order, parse
+from landloom.llm.prefix_free import Widths, corpus_order, dictionary_and_parse, parse
 from landloom.llm.repeats import remove_repeats, repeated_spans, without_repeats
 from tests.llm.corpora import COLLIDING_WORDS, ODD_TEXTS, documents, prose
 from tests.support import assert_same_rows, plain
@@ -72,6 +72,17 @@ def test_dictionary_and_parse_combine_into_the_order_of_the_windows():
     assert windows == sorted(text[first : first + 9] for first in range(len(text) - 8))
 
 
+def test_a_parse_of_ranks_restores_and_sorts_its_texts_from_a_small_dictionary():
+    source, width = prose(0, 600).encode(), 8
+    texts = [source[start:stop] for start in (0, 5, 900) for stop in range(1000, len(source), 7)]
+    dictionary, ranks = dictionary_and_parse(pa.array(texts), width)
+    phrases = [b"", *dictionary.to_pylist()]
+    assert phrases == sorted(set(phrases))
+    assert sum(map(len, phrases)) < sum(map(len, texts)) / 10
+    assert [phrases[a] + b"".join(phrases[n][width:] for n in rest) for a, *rest in ranks] == texts
+    assert [texts[n] for n in np.lexsort(ranks.T[::-1])] == sorted(texts)
+
+
 @pytest.mark.parametrize("min_bytes, crowded", [(100, 500_000), (100, 300), (100, 0), (7, 1000)])
 def test_spans_equal_those_of_remembering_all_windows(spark, min_bytes, crowded):
     rows = repetitive_corpus()

@@ -33,6 +33,7 @@ JOBS = (
     loading.resolve_versions,
     loading.load_map,
     loading.copy_map,
+    loading.index_gaps,
     loading.merge_map,
     loading.upsert_nodes,
     loading.upsert_way_nodes,

@@ -226,17 +226,20 @@ def region(
     )
 
 
-def backfill(source: Source, tables: MapTables, until_complete: bool = False) -> DataFrame:
+def backfill(
+    source: Source, tables: MapTables, until_complete: bool = False, gaps: DataFrame | None = None
+) -> DataFrame:
     """The gaps of ``tables`` and the children they bring, each with its source row if it has one.
 
     ``is_gap`` tells gaps from mere children, and ``in_source`` what could be fetched. With
     ``until_complete``, the gaps that fetched elements open are filled in turn, and ``round_no``
-    tells in which repetition an element comes up.
+    tells in which repetition an element comes up. Known ``gaps`` spare the search for them.
 
     Only a child relation can lead to yet more elements. The repetitions are therefore worked out
     on the small graph of relations, and ways and nodes are read once, however deep it is.
     """
-    gaps = missing_elements(tables).selectExpr(*ELEMENT, "1 AS round_no")
+    gaps = missing_elements(tables) if gaps is None else gaps
+    gaps = gaps.selectExpr(*ELEMENT, "1 AS round_no")
     if until_complete:
         gaps = materialize(gaps, "gaps")
         gaps = gaps.union(_nested_gaps(source_elements(source), tables, gaps))

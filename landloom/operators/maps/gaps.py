@@ -12,6 +12,8 @@ from landloom.runtime import join_lookup
 
 IDS_PER_REQUEST = 1000
 
+_TALLIES = ("n_ways", "n_relations", "n_loaded")
+
 
 def _loaded_ids(tables: MapTables) -> dict[str, DataFrame]:
     return {
@@ -38,14 +40,9 @@ def stored_references(tables: MapTables) -> DataFrame:
     return by_ways.unionByName(tables.members.select(*ELEMENT, "rel_id"), allowMissingColumns=True)
 
 
-def missing_elements(tables: MapTables, among: DataFrame | None = None) -> DataFrame:
-    """The gaps, with the numbers of distinct ways and relations that refer to each.
-
-    ``among`` limits the check to some elements.
-    """
+def missing_elements(tables: MapTables) -> DataFrame:
+    """The gaps, with the numbers of distinct ways and relations that refer to each."""
     references = stored_references(tables)
-    if among is not None:
-        references, tables = references.join(among, ELEMENT, "left_semi"), tables.only(among)
     unmet = (
         join_lookup(of_kind(references, kind), ids, "osm_id", "left_anti")
         for kind, ids in _loaded_ids(tables).items()
@@ -58,10 +55,44 @@ def missing_elements(tables: MapTables, among: DataFrame | None = None) -> DataF
     )
 
 
-def touched_by(before: MapTables, replaced: DataFrame, new_rows: MapTables) -> DataFrame:
-    """The elements whose gaps a load can change: those it replaces, and all they list or listed."""
-    listed = stored_references(before.only(replaced)).union(stored_references(new_rows))
-    return listed.select(ELEMENT).union(replaced.select(ELEMENT)).distinct()
+def reference_counts(tables: MapTables) -> DataFrame:
+    """Each element that ``is_loaded`` or listed, and how many ways and relations list it."""
+    return _as_counts(_summed(_tallies(tables, 1)))
+
+
+def not_loaded(counts: DataFrame) -> DataFrame:
+    """The gaps among some :func:`reference_counts`, as :func:`missing_elements` gives them."""
+    return counts.where("NOT is_loaded").drop("is_loaded")
+
+
+def count_changes(before: MapTables, after: MapTables) -> DataFrame:
+    """What elements gain or lose in ``n_ways``, ``n_relations`` and ``n_loaded``, if anything."""
+    changes = _summed(_tallies(before, -1).union(_tallies(after, 1)))
+    return changes.where(" OR ".join(f"{name} != 0" for name in _TALLIES))
+
+
+def changed_counts(counts: DataFrame, changes: DataFrame) -> DataFrame:
+    """The new :func:`reference_counts` of the elements that have :func:`count_changes`."""
+    old = counts.join(changes, ELEMENT, "left_semi")
+    old = old.withColumn("n_loaded", F.col("is_loaded").cast("long")).drop("is_loaded")
+    return _as_counts(_summed(old.unionByName(changes)))
+
+
+def _tallies(tables: MapTables, sign: int) -> DataFrame:
+    """A row that counts ``sign`` for each distinct reference, and one for each loaded element."""
+    references = stored_references(tables).distinct()
+    by_parent = (f"nvl2({parent}, {sign}, 0)" for parent in ("way_id", "rel_id"))
+    loaded = loaded_elements(tables).selectExpr(*ELEMENT, "0", "0", str(sign))
+    return references.selectExpr(*ELEMENT, *by_parent, "0").union(loaded).toDF(*ELEMENT, *_TALLIES)
+
+
+def _summed(tallies: DataFrame) -> DataFrame:
+    return tallies.groupBy(ELEMENT).agg(*(F.sum(name).alias(name) for name in _TALLIES))
+
+
+def _as_counts(totals: DataFrame) -> DataFrame:
+    known = totals.where(f"{' + '.join(_TALLIES)} > 0")
+    return known.withColumn("is_loaded", F.expr("n_loaded > 0")).drop("n_loaded")
 
 
 def request_batches(gaps: DataFrame, size: int = IDS_PER_REQUEST) -> DataFrame:

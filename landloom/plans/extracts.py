@@ -22,6 +22,7 @@ from landloom.operators.maps.gaps import mark_loaded
 from landloom.operators.maps.tiles import deal_into_tiles, tiles_meeting
 from landloom.operators.maps.versions import CONTENT
 from landloom.runtime import materialize, tidying_up
+from landloom.sources.gap_index import open_gaps
 from landloom.sources.releases import Release, publish
 from landloom.sources.shards import materialize_touching
 from landloom.sources.source_index import in_tiles, publish_source
@@ -108,9 +109,11 @@ def backfill_map(
 
     Fetched elements replace stored ones whole, except that a node which cannot be projected goes
     to ``quarantine`` and replaces nothing. ``not_in_source`` lists the gaps that had to stay.
+    After index-gaps, a single round reads only the map's shards that it fills.
     """
     update = MapUpdate.begin(source_elements(source).sparkSession, tables, output, zone)
-    found = extracts.backfill(source, tables or update.stored, until_complete)
+    gaps = open_gaps(update.folder, update.stored)
+    found = extracts.backfill(source, update.stored, until_complete, gaps)
     if not until_complete:
         found = found.where("is_gap OR in_source")
     found, touched = materialize_touching(found, "fetched")

@@ -18,10 +18,11 @@ from landloom.operators.maps.zones import layers_by_zone
 from landloom.plans import loading
 from landloom.plans.extracts import backfill_map
 from landloom.runtime import concurrently, materialize, tidying_up
+from landloom.sources.gap_index import open_gaps
 from landloom.sources.layers import arranged, read_layers, write_layers
 from landloom.sources.positions import fingerprints
 from landloom.sources.releases import Release, publish, release_in_force
-from landloom.sources.stored_map import MapUpdate
+from landloom.sources.stored_map import MapUpdate, open_map
 from landloom.sources.tables import read_map
 
 
@@ -91,7 +92,7 @@ def update_map(
     if reached != f"filled-{run}":
         backfill_map(source, None, output, label=f"filled-{run}")
     tables = read_map(spark, output)
-    reports = {"gaps": missing_elements(tables)}
+    reports = {"gaps": open_gaps(open_map(spark, output), tables)}
     return write_layers(f"{output}/layers", _built(tables, catalog, zone), reports)
 
 

@@ -12,6 +12,7 @@ from landloom.operators.maps import merging, versions
 from landloom.operators.maps.elements import to_base_tables, way_node_rows
 from landloom.operators.maps.features import distinct_catalog
 from landloom.runtime import materialize, tidying_up
+from landloom.sources.gap_index import whole_index
 from landloom.sources.map_xml import parse_documents
 from landloom.sources.releases import Release, publish
 from landloom.sources.shards import Touched, materialize_touching
@@ -81,6 +82,17 @@ def copy_map(tables: MapTables, output: str, zone: int | None = None) -> Release
     return publish_map(output, merging.without_repeats(tables), {}, notes)
 
 
+@tidying_up()
+def index_gaps(tables: MapTables, output: str, zone: int | None = None) -> Release:
+    """Count the references of a stored map once, so that no later job scans it to find its gaps.
+
+    Every update in the output folder keeps ``reference_counts`` and ``open_gaps`` right from then
+    on. A map from elsewhere is copied there; one that lies there already is not written again.
+    """
+    update = MapUpdate.begin(tables.nodes.sparkSession, tables, output, zone)
+    return update.publish(update.stored, {}, further=whole_index(update.stored))
+
+
 @tidying_up()
 def merge_map(
     documents: DataFrame,

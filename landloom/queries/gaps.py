@@ -13,6 +13,11 @@ def missing_elements(spark: SparkSession, data_dir: str) -> DataFrame:
     return gaps.missing_elements(read_map(spark, data_dir))
 
 
+def reference_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many ways and relations list each element, and whether it is loaded: the gap index."""
+    return gaps.reference_counts(read_map(spark, data_dir))
+
+
 def batch_missing_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing ids in requests of a thousand per kind, with a running total."""
     return gaps.request_batches(missing_elements(spark, data_dir))
@@ -43,6 +48,16 @@ ANTI JOIN ({LOADED_ELEMENTS_SQL}) USING (osm_element, osm_id)
 GROUP BY ALL
 """
 
+REFERENCE_COUNTS_SQL = f"""
+SELECT osm_element, osm_id, count(DISTINCT way_id) AS n_ways, count(DISTINCT rel_id) AS n_relations,
+    count(found) > 0 AS is_loaded
+FROM (
+    SELECT 'node' AS osm_element, node_id AS osm_id, way_id FROM map_way_nodes
+    UNION ALL BY NAME SELECT osm_element, osm_id, rel_id FROM map_members
+    UNION ALL BY NAME SELECT *, true AS found FROM ({LOADED_ELEMENTS_SQL}))
+GROUP BY ALL
+"""
+
 REQUEST_BATCHES_SQL = f"""
 SELECT osm_element, (n - 1) // 1000 AS batch_no, list(osm_id ORDER BY osm_id) AS ids,
     max(n) AS done, max(total) AS total

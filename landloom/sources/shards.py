@@ -92,6 +92,7 @@ class ShardedFolder:
     notes: Mapping[str, str] = field(default_factory=dict)
     _shards: Mapping[str, Sequence[_Shard]] = field(default_factory=dict)
     _touched: Touched | None = None
+    _touched_in: Mapping[ShardedTable, Touched] = field(default_factory=dict)
 
     @classmethod
     def open(cls, spark: SparkSession, path: str, tables: Iterable[ShardedTable]) -> ShardedFolder:
@@ -114,8 +115,10 @@ class ShardedFolder:
     def holds(self, table: ShardedTable) -> bool:
         return table.name in self._shards
 
-    def around(self, touched: Touched) -> ShardedFolder:
-        """The same folder, of which only the touched shards are read and replaced."""
+    def around(self, touched: Touched, *tables: ShardedTable) -> ShardedFolder:
+        """The same folder, with only the touched shards of ``tables``, or of all, in its view."""
+        if tables:
+            return replace(self, _touched_in={**self._touched_in, **dict.fromkeys(tables, touched)})
         return replace(self, _touched=touched)
 
     def read(self, table: ShardedTable) -> DataFrame:
@@ -156,10 +159,10 @@ class ShardedFolder:
         return self._shards.get(table.name, [_Shard()])
 
     def _in_view(self, table: ShardedTable) -> set[int]:
-        n_shards = len(self._of(table))
-        if self._touched is None or not self.holds(table):
+        n_shards, touched = len(self._of(table)), self._touched_in.get(table, self._touched)
+        if touched is None or not self.holds(table):
             return set(range(n_shards))
-        return {shard % n_shards for kind in table.kinds for shard in self._touched[kind]}
+        return {shard % n_shards for kind in table.kinds for shard in touched[kind]}
 
     def _rows(self, table: ShardedTable, numbers: Iterable[int]) -> DataFrame:
         shards = self._of(table)

@@ -9,6 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from landloom.model import MapTables, recorded_zone
+from landloom.sources.gap_index import OPEN_GAPS, changed_index
 from landloom.sources.releases import Release
 from landloom.sources.schemas import INPUT_TABLES
 from landloom.sources.shards import ShardedFolder, ShardedTable, Touched
@@ -110,11 +111,19 @@ class MapUpdate:
         reports: Mapping[str, DataFrame],
         label: str = "",
         further: Mapping[ShardedTable, DataFrame] | None = None,
+        net_change: tuple[MapTables, MapTables] | None = None,
     ) -> Release:
-        """Put ``tables`` in place of :attr:`stored`. One that is still the same is not written."""
+        """Put ``tables`` in place of :attr:`stored`. One that is still the same is not written.
+
+        A gap index in the folder follows that change, or the ``net_change`` from some rows to
+        others if it describes a larger map than the folder's own.
+        """
         changed = {
             table: new
             for table, new, old in zip(BASE_TABLES, tables, self.stored)
             if new is not old or not self.folder.holds(table)
         }
-        return self.folder.publish({**changed, **(further or {})}, reports, self.notes, label)
+        folder, index = self.folder, {}
+        if changed and folder.holds(OPEN_GAPS):
+            folder, index = changed_index(folder, *(net_change or (self.stored, tables)))
+        return folder.publish({**changed, **index, **(further or {})}, reports, self.notes, label)

@@ -7,30 +7,26 @@ cost does not grow with the map. ``sources.tables.read_map`` gives the current t
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from landloom.model import ELEMENT, MapTables
-from landloom.operators.maps import gaps
 from landloom.operators.maps.elements import to_base_tables
 from landloom.operators.maps.versions import VERSION, newer_than
 from landloom.plans.history import extend_history, start_map
 from landloom.plans.loading import take_in
-from landloom.runtime import materialize
+from landloom.runtime import tidying_up
+from landloom.sources.gap_index import OPEN_GAPS, whole_index
 from landloom.sources.map_xml import raw_files_of_batch
-from landloom.sources.releases import latest_release, publish, release_in_force
 from landloom.sources.schemas import VERSIONS
-from landloom.sources.shards import ShardedTable, materialize_touching
-from landloom.sources.stored_map import MapUpdate, base_tables, holds_map, open_map
+from landloom.sources.shards import ShardedFolder, ShardedTable, materialize_touching
+from landloom.sources.stored_map import BASE_TABLES, MapUpdate, base_tables, holds_map, open_map
 from landloom.streaming.running import batch_label, checkpoint_of, release_per_batch, start
 
 _VERSIONS = ShardedTable("versions", VERSIONS)
 
-_GAPS = "osm_element string, osm_id bigint, n_ways bigint, n_relations bigint, is_new boolean"
-
 
 class Ingested(NamedTuple):
     """Base-table rows, and for each of their elements the occurrence they come from."""
@@ -60,15 +56,20 @@ class _Batch:
         if folder.holds(_VERSIONS):
             rivals = folder.around(touched).read(_VERSIONS)
             new, touched = materialize_touching(newer_than(new, rivals), "newer")
-        self._update = MapUpdate.in_place(folder.around(touched), zone)
+        self._update, self._touched = MapUpdate.in_place(folder.around(touched), zone), touched
         self.patch = Ingested(to_base_tables(new, zone), new.select(*ELEMENT, *VERSION))
 
-    def publish(self, reports: Mapping[str, DataFrame]) -> None:
+    def replaced_rows(self, older: ShardedFolder) -> MapTables:
+        """The rows that the patch replaces: those ingested earlier, or else those of ``older``."""
+        ingested = Ingested(self._update.stored, self._update.folder.read(_VERSIONS))
+        return ingested.over(base_tables(older.around(self._touched))).only(self.patch.versions)
+
+    def publish(self, net_change: tuple[MapTables, MapTables] | None = None) -> None:
         update, applied = self._update, self.patch.versions
         kept = update.folder.read(_VERSIONS).join(applied, ELEMENT, "left_anti")
-        reports = {"applied": applied, "quarantine": self._quarantine, **reports}
+        reports = {"applied": applied, "quarantine": self._quarantine}
         versions = {_VERSIONS: kept.unionByName(applied)}
-        update.publish(self.patch.over(update.stored), reports, self._label, versions)
+        update.publish(self.patch.over(update.stored), reports, self._label, versions, net_change)
 
 
 def _zone_of(spark: SparkSession, output: str, zone: int | None) -> int:
@@ -85,7 +86,7 @@ def ingest_map(
     zone = _zone_of(document_stream.sparkSession, output, zone)
 
     def ingest(arrived: DataFrame, batch_id: int) -> None:
-        _Batch(arrived, batch_id, output, zone).publish({})
+        _Batch(arrived, batch_id, output, zone).publish()
 
     return start(release_per_batch(document_stream, output, ingest), output, interval)
 
@@ -116,29 +117,39 @@ def track_gaps(
 ) -> StreamingQuery:
     """Keep the gaps of a stored map up to date while downloads arrive.
 
-    A batch rechecks only the elements that it touches. The stored tables are just read, and must
-    stay as they are for the life of the output folder.
+    The first start copies the stored map's nodes and lists into shards and counts their references.
+    A batch then reads only the shards of the elements that it brings, and adds the references that
+    those gain or lose to the counts. Later starts do not read ``tables`` again.
     """
     spark, initial = document_stream.sparkSession, f"{output}/initial"
     zone = _zone_of(spark, output, tables.zone(zone))
-    if not release_in_force(spark, initial):
-        publish(initial, {"gaps": gaps.missing_elements(tables).selectExpr("*", "false AS is_new")})
-    old_gaps = read_gaps(spark, initial).select(*ELEMENT, "is_new")
+    if not open_map(spark, output).holds(OPEN_GAPS):
+        _start_counting(tables, initial, output)
+    stored = open_map(spark, initial)
 
     def update(arrived: DataFrame, batch_id: int) -> None:
-        batch, ingested = _Batch(arrived, batch_id, output, zone), read_ingested(spark, output)
-        before = ingested.over(tables) if ingested else tables
-        new_rows, replaced = batch.patch
-        touched = materialize(gaps.touched_by(before, replaced, new_rows), "touched")
-        rechecked = gaps.missing_elements(batch.patch.over(before), among=touched)
-        marked = rechecked.join(old_gaps, ELEMENT, "left").fillna(True, ["is_new"])
-        untouched = read_gaps(spark, output).join(touched, ELEMENT, "left_anti")
-        batch.publish({"gaps": marked.unionByName(untouched)})
+        batch = _Batch(arrived, batch_id, output, zone)
+        batch.publish(net_change=(batch.replaced_rows(stored), batch.patch.tables))
 
     return start(release_per_batch(document_stream, output, update), output, interval)
 
 
+@tidying_up()
+def _start_counting(tables: MapTables, initial: str, output: str) -> None:
+    """Keep the stored map and its gaps in ``initial``, and give ``output`` its gap index."""
+    spark, index = tables.nodes.sparkSession, whole_index(tables)
+    without_tags = dict(zip(BASE_TABLES, (tables.nodes, tables.way_nodes, tables.members)))
+    ShardedFolder(spark, initial).publish({**without_tags, OPEN_GAPS: index[OPEN_GAPS]}, {}, {})
+    if ingested := read_ingested(spark, output):
+        index = whole_index(ingested.over(tables))
+    folder = open_map(spark, output)
+    folder.publish(index, {}, folder.notes)
+
+
 def read_gaps(spark: SparkSession, output: str) -> DataFrame:
     """The open gaps of :func:`track_gaps`; ``is_new`` marks those the stored map did not have."""
-    release = release_in_force(spark, output) or latest_release(spark, f"{output}/initial")
-    return release.read("gaps", _GAPS)
+    folder = open_map(spark, output)
+    if not folder.holds(OPEN_GAPS):
+        raise FileNotFoundError(f"no gaps are tracked in {output}")
+    old = open_map(spark, f"{output}/initial").read(OPEN_GAPS).selectExpr(*ELEMENT, "false is_new")
+    return folder.read(OPEN_GAPS).join(old, ELEMENT, "left").fillna(True, ["is_new"])

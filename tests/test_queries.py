@@ -33,6 +33,7 @@ SQL = {
     "element_parents": extracts.ELEMENT_PARENTS_SQL,
     "tag_extents": extracts.TAG_EXTENTS_SQL,
     "missing_elements": gaps.MISSING_ELEMENTS_SQL,
+    "reference_counts": gaps.REFERENCE_COUNTS_SQL,
     "batch_missing_ids": gaps.REQUEST_BATCHES_SQL,
     "relation_completeness": gaps.RELATION_COMPLETENESS_SQL,
     "relation_descendants": gaps.RELATION_DESCENDANTS_SQL,

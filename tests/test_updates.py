@@ -5,16 +5,19 @@ import os
 import pytest
 
 from landloom.model import MapTables
+from landloom.operators.maps.gaps import missing_elements, reference_counts
 from landloom.plans import loading
+from landloom.plans.extracts import backfill_map
 from landloom.plans.history import read_history, record_changes
 from landloom.plans.layers import update_map
+from landloom.sources.gap_index import OPEN_GAPS, REFERENCE_COUNTS
 from landloom.sources.map_xml import stream_documents
 from landloom.sources.paths import SharedPath
 from landloom.sources.releases import latest_release, list_releases
 from landloom.sources.shards import SHARD_ROWS_SETTING, shard_sql
 from landloom.sources.stored_map import open_map
 from landloom.sources.tables import read_map, read_table
-from landloom.streaming.maps import ingest_map, read_ingested
+from landloom.streaming.maps import ingest_map, read_gaps, read_ingested, track_gaps
 from tests.brute_force import loading as slow
 from tests.support import (
     assert_same_map,
@@ -149,6 +152,47 @@ def test_a_small_batch_touches_one_shard_of_map_and_versions(spark, tmp_path, co
     assert_same_rows(tables.tags.groupBy("tag_key").count(), [("a", N_ELEMENTS - 1), ("b", 1)])
 
 
+def test_a_batch_opens_and_closes_gaps_from_its_own_shards(spark, stored, tmp_path, configure):
+    def track(file):
+        write_table(tmp_path / "in.parquet" / f"{file[0]}.parquet", "map_files", [file])
+        arriving = stream_documents(spark, f"{tmp_path}/in.parquet")
+        track_gaps(arriving, tables, str(output)).awaitTermination()
+
+    configure({SHARD_ROWS_SETTING: 40})
+    tables, output = read_map(spark, stored), tmp_path / "gaps"
+    track(download(1, way(STEP, STEP + 1, STEP + 2, STEP + 7, STEP + 1)))
+    others = *shards_without(spark, output, STEP), *shards_without(spark, output / "initial", STEP)
+    with unreadable([*others, *(tmp_path / "plain").glob("*.parquet")]):
+        track(download(2, way(STEP, STEP + 1, STEP + 2, STEP + 8), node(STEP + 1)))
+    assert written(latest_release(spark, str(output))) == ["open_gaps", "reference_counts"]
+    gaps = read_gaps(spark, str(output))
+    near = gaps.where(f"osm_id DIV {STEP} = 1")
+    assert_same_rows(near, [("node", STEP + 2, 1, 0, False), ("node", STEP + 8, 1, 0, True)])
+    assert gaps.count() == 3 * N_ELEMENTS - 1
+
+
+def test_updates_keep_the_gap_index_and_a_backfill_reads_just_its_shards(spark, sharded, configure):
+    # The nodes grow fourfold here, which with smaller shards would have them all dealt anew.
+    configure({SHARD_ROWS_SETTING: 40})
+    output = str(sharded)
+    indexed = loading.index_gaps(read_map(spark, output), output)
+    assert set(written(indexed)) == {"open_gaps", "reference_counts"}
+    elsewhere = (node(n * STEP + pos) for n in range(N_ELEMENTS) if n != 1 for pos in (1, 2, 3))
+    nested = f"<relation id='1'><member type='relation' ref='{STEP}' role=''/></relation>"
+    loading.merge_map(downloads(spark, download(1, nested, *elsewhere)), None, output)
+
+    source = frame(spark, "source_elements", [(STEP + 1, "node", 1, 15, None, None, None)])
+    with unreadable(shards_without(spark, sharded, STEP)):
+        shortened = downloads(spark, download(2, way(STEP, STEP + 1, STEP + 2)))
+        loading.upsert_way_nodes(shortened, None, output)
+        filled = backfill_map(source, None, output)
+    assert written(filled).count("reference_counts") == 1
+    folder, tables = open_map(spark, output), read_map(spark, output)
+    for gaps in (folder.read(OPEN_GAPS), missing_elements(tables)):
+        assert_same_rows(gaps, [("node", STEP + 2, 1, 0), ("relation", STEP, 0, 1)])
+    assert_same_rows(folder.read(REFERENCE_COUNTS), reference_counts(tables))
+
+
 def test_a_late_file_rewrites_one_shard_of_the_history_and_survives_a_stop(
     spark, sharded, monkeypatch
 ):

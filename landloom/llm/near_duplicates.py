@@ -56,7 +56,7 @@ _BITMAP_BITS_PER_SHINGLE = 4
 # to one more group costs about this many of them.
 _FEW_STRAYS, _COMPARISONS_PER_MOVE = 32, 8
 
-_MEMBER = ["bucket", "doc_id", "component", "size", "n_shared", "bitmap"]
+_MEMBER = ["bucket", "doc_id", "component", "size", "n_shared"]
 
 
 def near_duplicate_groups(
@@ -127,7 +127,9 @@ def _components(
         labelled = waiting.join(labels, "doc_id", "left").selectExpr(
             "bucket", "doc_id", "coalesce(component, doc_id) AS component"
         )
-        waiting, n_waiting = _counted(_in_open_buckets(labelled).select(labelled.columns), "open")
+        mixed = labelled.groupBy("bucket").agg(F.expr("min(component) < max(component) AS is_open"))
+        waiting = join_lookup(labelled, mixed.where("is_open"), "bucket", "left_semi")
+        waiting, n_waiting = _counted(waiting, "open")
         if not n_waiting:
             return labels
         able = _able_to_link(waiting, texts, shingle_words, threshold)
@@ -240,11 +242,11 @@ def _regrouped(
     costs = costs.join(documents, "doc_id").selectExpr("doc_id", "cost / n_buckets AS cost")
     priced = crowded.join(costs, "doc_id", "left").groupBy("bucket")
     verdicts = priced.agg(F.expr("nvl(sum(cost), 0) < sum(n_strays) AS is_replaced"))
-    judged = join_lookup(members, materialize(verdicts, "verdicts"), "bucket", "left")
-    moved = groups.join(judged.where("is_replaced"), "doc_id", "left_semi")
+    replaced = materialize(verdicts.where("is_replaced"), "replaced")
+    leaving = crowded.join(replaced, "bucket", "left_semi")
+    moved = _in_open_buckets(groups.join(leaving, "doc_id", "left_semi").select(_MEMBER))
     moved = moved.join(documents.select("doc_id", "bitmap"), "doc_id")
-    both = judged.where("is_replaced IS NOT TRUE").select(_MEMBER).union(moved.select(_MEMBER))
-    return _in_open_buckets(materialize(both, "regrouped"))
+    return moved.union(members.join(replaced, "bucket", "left_anti").select(moved.columns))
 
 
 def _rare_groups(shingles: DataFrame, threshold: Fraction) -> DataFrame:

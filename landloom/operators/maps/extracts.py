@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import functools
 import operator
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -31,12 +31,17 @@ from landloom.operators.lookup import Wanted
 from landloom.operators.maps.gaps import missing_elements
 from landloom.operators.maps.indexing import AS_ELEMENT, listed_by, node_positions, parent_rows
 from landloom.runtime import join_lookup, materialize
+from landloom.sources.shards import Touched, materialize_touching
 from landloom.sources.source_index import with_tag_key
 
 # How an element got into an extract. Of several ways, the first counts.
 STAGES = ("selected", "parent", "child", "backfilled")
 _SELECTED, _PARENT, _CHILD, _BACKFILLED = range(len(STAGES))
 
+# Nested relations are looked up level by level to this depth. If they go deeper, the graph of all
+# relations is searched instead, which takes one scan however long a chain is.
+_LEVELS_BY_LOOKUP = 6
+
 
 def fetch(source: Source, wanted: DataFrame, how: str = "inner") -> DataFrame:
     """Join distinct ``wanted`` elements to their source rows, whose copies count once.
@@ -227,7 +232,11 @@ def region(
 
 
 def backfill(
-    source: Source, tables: MapTables, until_complete: bool = False, gaps: DataFrame | None = None
+    source: Source,
+    tables: MapTables,
+    until_complete: bool = False,
+    gaps: DataFrame | None = None,
+    tables_around: Callable[[Touched], MapTables] | None = None,
 ) -> DataFrame:
     """The gaps of ``tables`` and the children they bring, each with its source row if it has one.
 
@@ -236,13 +245,17 @@ def backfill(
     tells in which repetition an element comes up. Known ``gaps`` spare the search for them.
 
     Only a child relation can lead to yet more elements. The repetitions are therefore worked out
-    on the small graph of relations, and ways and nodes are read once, however deep it is.
+    on the small graph of relations, and ways and nodes are read once, however deep it is. Of a
+    source in shards only the relations on the way are read, and ``tables_around`` can narrow the
+    map to the shards that would hold them.
     """
     gaps = missing_elements(tables) if gaps is None else gaps
     gaps = gaps.selectExpr(*ELEMENT, "1 AS round_no")
     if until_complete:
-        gaps = materialize(gaps, "gaps")
-        gaps = gaps.union(_nested_gaps(source_elements(source), tables, gaps))
+        gaps, elements, nested = materialize(gaps, "gaps"), source_elements(source), None
+        if "shard" in elements.columns:
+            nested = _nested_gaps_by_level(elements, tables_around or (lambda _: tables), gaps)
+        gaps = gaps.union(_nested_gaps(elements, tables, gaps) if nested is None else nested)
     wanted = (
         with_children(source, gaps)
         .groupBy(ELEMENT)
@@ -253,6 +266,25 @@ def backfill(
     return fetch(source, wanted, "left").withColumn("round_no", round_no)
 
 
+def _nested_gaps_by_level(
+    source: DataFrame, tables_around: Callable[[Touched], MapTables], gaps: DataFrame
+) -> DataFrame | None:
+    """:func:`_nested_gaps` by one lookup per level, or ``None`` if there are too many levels."""
+    latest = Wanted(of_kind(gaps, "relation"))
+    known = latest.rows
+    for round_no in range(2, 2 + _LEVELS_BY_LOOKUP):
+        children = of_kind(_listed(latest.found_in(source, ["relation"]), "relation"), "relation")
+        unknown = children.distinct().join(known, ELEMENT, "left_anti")
+        unknown, touched = materialize_touching(unknown, "nested")
+        if not touched["relation"]:
+            return known.where("round_no > 1")
+        loaded = tables_around(touched).members.selectExpr("rel_id AS osm_id").distinct()
+        opened = unknown.join(loaded, "osm_id", "left_anti")
+        latest = Wanted(opened.selectExpr(*ELEMENT, f"{round_no} AS round_no"))
+        known = known.union(latest.rows)
+    return None
+
+
 def _nested_gaps(source: DataFrame, tables: MapTables, gaps: DataFrame) -> DataFrame:
     """The relations that become gaps only later, with the repetition in which they do."""
     children = of_kind(_listed(source, "relation", "osm_id AS src"), "relation")

@@ -109,11 +109,14 @@ def backfill_map(
 
     Fetched elements replace stored ones whole, except that a node which cannot be projected goes
     to ``quarantine`` and replaces nothing. ``not_in_source`` lists the gaps that had to stay.
-    After index-gaps, a single round reads only the map's shards that it fills.
+    After index-gaps, a single round reads only the map's shards that it fills. A complete backfill
+    from an index or from tiles also reads those of the nested relations that it comes across.
     """
     update = MapUpdate.begin(source_elements(source).sparkSession, tables, output, zone)
     gaps = open_gaps(update.folder, update.stored)
-    found = extracts.backfill(source, update.stored, until_complete, gaps)
+    found = extracts.backfill(
+        source, update.stored, until_complete, gaps, lambda shards: update.around(shards).stored
+    )
     if not until_complete:
         found = found.where("is_gap OR in_source")
     found, touched = materialize_touching(found, "fetched")

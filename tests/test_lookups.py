@@ -145,6 +145,15 @@ def test_the_index_stands_in_for_the_source(spark, awkward_dir, indexed_awkward_
     assert_same_rows(found, getattr(slow, name)(awkward_dir))
 
 
+def test_relations_nested_too_deep_for_lookups_are_all_found(
+    spark, awkward_dir, indexed_awkward_dir, monkeypatch
+):
+    monkeypatch.setattr(extracts, "_LEVELS_BY_LOOKUP", 1)
+    expected = list(slow.backfill_until_complete(awkward_dir))
+    assert max(round_no for _, _, round_no, _ in expected) > 1
+    assert_same_rows(all_queries()["backfill_until_complete"](spark, indexed_awkward_dir), expected)
+
+
 def test_the_gaps_of_elements_are_those_of_their_base_tables(spark, awkward_dir):
     source = read_source(spark, f"{awkward_dir}/source_elements.parquet").dropDuplicates(ELEMENT)
     elements = source.where("osm_element != 'node' OR lat BETWEEN 0 AND 80")

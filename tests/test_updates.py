@@ -7,7 +7,7 @@ import pytest
 from landloom.model import MapTables
 from landloom.operators.maps.gaps import missing_elements, reference_counts
 from landloom.plans import loading
-from landloom.plans.extracts import backfill_map
+from landloom.plans.extracts import backfill_map, index_source
 from landloom.plans.history import read_history, record_changes
 from landloom.plans.layers import update_map
 from landloom.sources.gap_index import OPEN_GAPS, REFERENCE_COUNTS
@@ -15,6 +15,7 @@ from landloom.sources.map_xml import stream_documents
 from landloom.sources.paths import SharedPath
 from landloom.sources.releases import latest_release, list_releases
 from landloom.sources.shards import SHARD_ROWS_SETTING, shard_sql
+from landloom.sources.source_index import read_source
 from landloom.sources.stored_map import open_map
 from landloom.sources.tables import read_map, read_table
 from landloom.streaming.maps import ingest_map, read_gaps, read_ingested, track_gaps
@@ -193,6 +194,38 @@ def test_updates_keep_the_gap_index_and_a_backfill_reads_just_its_shards(spark,
     assert_same_rows(folder.read(REFERENCE_COUNTS), reference_counts(tables))
 
 
+def test_a_complete_backfill_reads_only_the_shards_on_its_way(spark, tmp_path, configure):
+    def relation(osm_id, *members):
+        return osm_id, "relation", None, None, None, None, [(*member, "") for member in members]
+
+    configure({SHARD_ROWS_SETTING: 10})
+    ids, output = [n * STEP for n in range(N_ELEMENTS)], f"{tmp_path}/map"
+    members = [*((n, n, "node", 1, "") for n in ids), (STEP, STEP + 1, "relation", 1, "")]
+    rows = MapTables([(n, 1.0, 2.0) for n in ids], [], members, [])
+    for name, own in rows._asdict().items():
+        write_table(tmp_path / "plain" / f"map_{name}.parquet", f"map_{name}", own)
+    loading.index_gaps(read_map(spark, f"{tmp_path}/plain"), output)
+    # A cycle, a relation that the source lacks, and a loaded one that must not be followed.
+    source = [
+        relation(STEP + 1, ("relation", STEP + 2), ("relation", STEP)),
+        relation(STEP + 2, ("relation", STEP + 1), ("relation", STEP + 3), ("node", STEP + 1)),
+        relation(STEP, ("relation", 9 * STEP + 1)),
+        (STEP + 1, "node", 1, 15, None, None, None),
+        *(relation(n + 1, ("relation", n + 2)) for n in ids if n != STEP),
+    ]
+    index = index_source(frame(spark, "source_elements", source), f"{tmp_path}/index")
+    [own] = spark.sql(f"SELECT {shard_sql(f'{STEP}L', int(index.notes()['shards']))}").first()
+    files = local(index).glob("*/*/shard=*/*.parquet")
+    elsewhere = [file for file in files if file.parent.name != f"shard={own}"]
+    with unreadable(elsewhere), unreadable(shards_without(spark, tmp_path / "map", STEP)):
+        indexed = read_source(spark, f"{tmp_path}/index")
+        filled = backfill_map(indexed, None, output, until_complete=True)
+    expected = [("relation", STEP + n, n, n < 3) for n in (1, 2, 3)] + [("node", STEP + 1, 2, True)]
+    found = filled.read("elements")["osm_element", "osm_id", "round_no", "in_source"]
+    assert_same_rows(found, expected)
+    assert_same_rows(open_map(spark, output).read(OPEN_GAPS), [("relation", STEP + 3, 0, 1)])
+
+
 def test_a_late_file_rewrites_one_shard_of_the_history_and_survives_a_stop(
     spark, sharded, monkeypatch
 ):

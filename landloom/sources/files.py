@@ -7,7 +7,9 @@ list the folders, level by level, into a manifest, and other tasks read the file
 
 from __future__ import annotations
 
+import itertools
 import math
+import os
 import re
 from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
@@ -95,6 +97,15 @@ def _tasks(spark: SparkSession, n_items: int, most_per_task: int) -> int:
     return max(min(n_items, cores), math.ceil(n_items / most_per_task), 1)
 
 
+def _contents(files: fs.FileSystem, folder: str) -> Iterator[fs.FileInfo]:
+    """What a folder holds. A mounted one is read as it is used, and any other in one piece."""
+    if isinstance(files, fs.LocalFileSystem):
+        with os.scandir(folder) as entries:
+            yield from (files.get_file_info(entry.path) for entry in entries)
+    else:
+        yield from files.get_file_info(fs.FileSelector(folder))
+
+
 def _list_files(
     spark: SparkSession, storage: _Storage, starts: Sequence[str], endings: tuple[str, ...]
 ) -> tuple[DataFrame, int, int]:
@@ -105,16 +116,16 @@ def _list_files(
         for path in (path for batch in batches for path in batch["path"].to_pylist()):
             found = [(path, files.get_file_info(located(path)))]
             if not found[0][1].is_file:
-                inside = files.get_file_info(fs.FileSelector(located(path)))
+                inside = _contents(files, located(path))
                 shown = (info for info in inside if not _HIDDEN.match(f"/{info.base_name}"))
                 found = ((f"{path}/{info.base_name}", info) for info in shown)
-            entries = [
+            entries = (
                 (own, not info.is_file, info.size, info.mtime_ns)
                 for own, info in found
                 if info.type == fs.FileType.Directory or (info.is_file and own.endswith(endings))
-            ]
-            table = pa.Table.from_struct_array(pa.array(entries, pa.struct(_ENTRY)))
-            yield from table.to_batches(_FILES_PER_TASK)
+            )
+            while some := list(itertools.islice(entries, _FILES_PER_TASK)):
+                yield pa.RecordBatch.from_struct_array(pa.array(some, pa.struct(_ENTRY)))
 
     schema = "path string, is_folder boolean, length bigint, nanos bigint"
     totals = "array(count_if(is_folder), count_if(NOT is_folder), nvl(sum(length), 0))"

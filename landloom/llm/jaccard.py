@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from landloom.llm.batches import boundaries, list_array, text_slices
 from landloom.llm.hashing import shingle_sets
 from landloom.llm.tables import ids_and_texts, one_row_per_id
-from landloom.operators.graphs import connected_components
+from landloom.operators.graphs import both_directions, connected_components
 from landloom.runtime import (
     broadcast_if_few,
     join_lookup,
@@ -96,6 +96,20 @@ def jaccard_join(
     return JaccardJoin(members, links)
 
 
+def link_counts(join: JaccardJoin) -> DataFrame:
+    """The members of a join, each with ``n_links``, the number of documents linked with it.
+
+    Copies are counted without being paired. A document without words has no link, not even with
+    another such, and an empty join gives no rows.
+    """
+    sizes = join.members.groupBy(F.expr("class_id AS dst")).agg(F.expr("count(*) AS n"))
+    edges = both_directions(join.links.selectExpr("class_id AS src", "other_class_id AS dst"))
+    in_other_classes = join_lookup(edges, sizes, "dst").selectExpr("src AS class_id", "n")
+    partners = in_other_classes.union(sizes.selectExpr("dst", "n - 1")).groupBy("class_id")
+    counted = _join_salted(join.members, partners.agg(F.sum("n").alias("n_links")), "class_id")
+    return counted.select(*join.members.columns, "n_links")
+
+
 def jaccard_components(
     documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8
 ) -> DataFrame:

@@ -1,5 +1,6 @@
 import itertools
 import random
+from collections import Counter
 from fractions import Fraction
 
 import duckdb
@@ -69,6 +70,9 @@ def test_the_join_finds_every_link_between_classes(spark, size, threshold):
     members, links = jaccard.jaccard_join(documents(spark, texts.items()), size, threshold)
     assert_same_rows(members, [(n, len(own), first.get(own, n)) for n, own in sets.items()])
     assert_same_rows(links, all_links({n: sets[n] for n in first.values()}, threshold))
+    n_links = Counter(doc_id for link in all_links(sets, threshold) for doc_id in link[:2])
+    counted = jaccard.link_counts(jaccard.JaccardJoin(members, links))
+    assert_same_rows(counted["doc_id", "n_links"], [(n, n_links[n]) for n in sets])
 
 
 def test_overlaps_are_counted_fragment_by_fragment(spark):

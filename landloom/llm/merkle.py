@@ -98,7 +98,30 @@ def build_manifest(documents: DataFrame, fields: Sequence[str] = FIELDS) -> Mani
     differently, and a text counts whole, however long. Columns outside ``fields`` are ignored.
     An empty table has no leaves, and ``None`` for its root.
     """
-    hashed = materialize(_hashed(documents, fields), "hashed")
+    return _manifest_of(_hashed(documents, fields), fields)
+
+
+def update_manifest(
+    manifest: Manifest, changed: DataFrame, removed: DataFrame | None = None
+) -> Manifest:
+    """The manifest after an edit of the corpus, without reading the documents that stay.
+
+    The leaves under each ``doc_id`` of ``removed`` or ``changed`` go, null being an id like any
+    other, and each row of ``changed`` becomes a leaf. The result is what :func:`build_manifest`
+    gives for the edited corpus, odd rows included, so an empty edit leaves the root as it is.
+    As an added leaf shifts all that follow, the parents are hashed anew from the leaves.
+    """
+    new = materialize(_hashed(changed, manifest.fields), "edited")
+    gone = new.selectExpr("doc_id AS gone")
+    if removed is not None:
+        gone = gone.union(removed.select(F.col("doc_id").cast("long")))
+    is_gone = F.col("doc_id").eqNullSafe(F.col("gone"))
+    staying = manifest.leaves.select(new.columns).join(gone.distinct(), is_gone, "left_anti")
+    return _manifest_of(staying.union(new), manifest.fields)
+
+
+def _manifest_of(hashed: DataFrame, fields: Sequence[str]) -> Manifest:
+    hashed = materialize(hashed, "hashed")
     numbered, _ = number_rows(hashed, ["source", "doc_id", "leaf"], "serial")
     numbered = numbered.selectExpr("*", "struct(source) own", f"serial DIV {_STRETCH} stretch")
     stretches = numbered.groupBy("own", "stretch").agg(F.min("serial").alias("first"))

@@ -91,6 +91,17 @@ def test_a_stored_manifest_tells_changed_missing_and_added_rows(spark, tmp_path)
     assert len(found) == 42
 
 
+def test_an_update_equals_the_manifest_of_the_edited_corpus(spark):
+    rows = [(n or None, f"s{n % 2}", "en", 1, f"Text {n}") for n in range(32)]
+    manifest = merkle.build_manifest(table(spark, [*rows, rows[3], (50, "lone", "en", 1, "")]))
+    edited = [(*rows[0][:4], "other"), (1, None, *rows[1][2:])]
+    added = [(-n, "s0", None, None, None) for n in (1, 2, 2)]
+    removed = frame(spark, "doc_id long", zip([2, 3, 3, 50, 999]))
+    updated = merkle.update_manifest(manifest, table(spark, [*edited, *added]), removed)
+    assert updated.root == plain_manifest([*edited, *rows[4:], *added])[0]
+    assert merkle.update_manifest(updated, table(spark, [])).root == updated.root
+
+
 def test_a_parent_resumes_its_hash_at_any_slot():
     children, other = [sha(str(n)) for n in range(16)], sha("other")
     parent = merkle.Parent("".join(children))

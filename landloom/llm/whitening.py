@@ -13,13 +13,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landloom.llm.batches import list_array
 from landloom.llm.spectrum import leading_eigenpairs
 from landloom.llm.vectors import finite_vectors, matrix
 from landloom.runtime import materialize_and_measure
+from landloom.sources.releases import Release, latest_release, publish
 
 # Products of digits of this many bits, summed over a block of rows, are still exact as doubles.
 _DIGIT_BITS, _ROWS_AT_ONCE = 16, 4096
@@ -94,6 +95,26 @@ def identity_error(model: Whitening) -> float:
     return cells.selectExpr("nvl(max(abs(covariance - int(i = j))), 0d)").first()[0]
 
 
+def write_whitening(model: Whitening, output: str) -> Release:
+    """Publish a fit with its vectors, so that later jobs whiten onto the very same components."""
+    schema = """scale double, n long, sums array<string>, components array<double>,
+        variances array<double>, explained array<double>"""
+    doubles = (own.ravel().tolist() for own in (model.components, model.variances, model.explained))
+    about = float(model.scale), model.n, list(map(str, model.sums)), *doubles
+    summary = model.vectors.sparkSession.createDataFrame([about], schema)
+    return publish(output, {"vectors": model.vectors, "summary": summary})
+
+
+def read_whitening(spark: SparkSession, folder: str) -> Whitening:
+    """The fit that is in force in a folder."""
+    release = latest_release(spark, folder)
+    scale, n, digits, *doubles = release.read("summary").first()
+    sums = np.array(list(map(int, digits)), object)
+    components, variances, explained = map(np.array, doubles)
+    components = components.reshape(len(variances), len(sums))
+    return Whitening(scale, release.read("vectors"), n, sums, components, variances, explained)
+
+
 def _quantized(embeddings: DataFrame, scale: float) -> DataFrame:
     floors = F.transform("embedding", lambda entry: F.floor(entry.cast("double") * scale))
     return finite_vectors(embeddings).withColumn("embedding", floors)

@@ -98,6 +98,19 @@ def test_without_two_distinct_vectors_there_are_no_components(spark, rows):
     assert sorted(plain(whitening.whiten(embeddings(spark, rows), model))) == expected
 
 
+@pytest.mark.parametrize(
+    "vectors", [[], [[2.0**54, n, n * n] for n in range(5)]], ids=["empty", "sums beyond a long"]
+)
+def test_a_stored_fit_whitens_later_vectors_exactly_alike(spark, tmp_path, vectors):
+    model = whitening.fit(embeddings(spark, enumerate(vectors), "double"), n_components=2)
+    whitening.write_whitening(model, str(tmp_path))
+    stored = whitening.read_whitening(spark, str(tmp_path))
+    later = embeddings(spark, [(1, [2.0**54, 0.5, -3]), (2, [2.0**54]), *UNUSABLE], "double")
+    before, after = (sorted(whitening.whiten(later, fit).collect()) for fit in (model, stored))
+    assert len(after) == 2 and after == before
+    assert stored.sums.tolist() == model.sums.tolist() and stored.vectors.count() == len(vectors)
+
+
 def test_too_many_dimensions_are_refused(spark):
     with pytest.raises(ValueError, match="3 dimensions"):
         whitening.fit(embeddings(spark, [(1, [1, 2, 3])]), 1, max_dimensions=2)

@@ -4,6 +4,9 @@ The offers of each doubling of floor area are packed into a tree of boxes as in
 ``spatial.point_tree``. A box also lists the time and area of its few earliest offers, which tells a
 search how many comparables it is sure to hold. So a search knows on every level how far it has to
 look at most, however few offers came before it and however many share one spot.
+
+The boxes are broadcast to the searches, which so stay in their tasks all the way down. They move
+only to meet the offers of the few boxes that are still open at the end.
 """
 
 from __future__ import annotations
@@ -15,10 +18,13 @@ from landloom.functions.geometry import z_order
 from landloom.operators.ranking import number_rows
 from landloom.operators.spatial.point_tree import FANOUT
 from landloom.operators.spatial.proximity import GAP, SPAN
-from landloom.runtime import materialize
+from landloom.runtime import broadcast_if_few, count_tasks, materialize, materialize_and_measure
 
 N_COMPARABLES = 10
 
+# A task sorts about a hundred open boxes for each of its searches, and should do so in memory.
+_SEARCHES_PER_TASK = 5_000
+
 # A box has the least and the greatest of each of these.
 _RANGED = ("x", "y", "area", "name")
 
@@ -36,9 +42,12 @@ def comparable_prices(
     priced, saved strictly earlier and from half to twice as large, the nearest first and then by
     name. The estimate is the area times the median of their prices per area.
     """
-    listings = materialize(listings["file_name", "saved_at", "price", "area", "x", "y"], "listings")
+    listings, n_listings = materialize_and_measure(
+        listings["file_name", "saved_at", "price", "area", "x", "y"], "listings", "count(*)"
+    )
+    n_tasks = count_tasks(listings.sparkSession, n_listings, _SEARCHES_PER_TASK)
     offers = listings.where("price > 0 AND saved_at IS NOT NULL")
-    found = _nearest(listings, _levels(offers, k, fanout), k).groupBy("file_name")
+    found = _nearest(listings, _levels(offers, k, fanout), k, n_tasks).groupBy("file_name")
     lists = found.agg(
         F.expr("sort_array(collect_list(near)).name AS comparables"),
         F.expr("max(near.distance) AS radius_m"),
@@ -75,38 +84,44 @@ def _levels(offers: DataFrame, k: int, fanout: int) -> list[DataFrame]:
             F.expr(f"slice(sort_array(flatten(collect_list(earliest))), 1, {k}) AS earliest"),
         )
         levels.append(materialize(merged, "boxes"))
-    return [boxes.selectExpr("*", f"box_no DIV {fanout} AS parent") for boxes in reversed(levels)]
+    leaves, *above = (own.selectExpr("*", f"box_no DIV {fanout} AS parent") for own in levels)
+    above = [broadcast_if_few(own, 2 * k * n_offers // fanout**n) for n, own in enumerate(above, 1)]
+    return [*reversed(above), leaves.hint("shuffle_hash" if above else "broadcast")]
 
 
-def _nearest(listings: DataFrame, levels: list[DataFrame], k: int) -> DataFrame:
+def _nearest(listings: DataFrame, levels: list[DataFrame], k: int, n_tasks: int) -> DataFrame:
     """Each listing's comparables, ``near`` holding the distance and the name of each."""
     search = ["file_name", "saved_at", "area", "x", "y"]
     classes = f"explode(sequence({_size_class('area / 2')}, {_size_class('area * 2')}))"
     no_bound = "named_struct('distance', double('nan'), 'name', '') AS bound"
-    opened = listings.selectExpr(*search, no_bound, f"{classes} AS size_class")
+    searches = listings.repartition(n_tasks, "file_name")
+    opened = searches.selectExpr(*search, no_bound, f"{classes} AS size_class")
 
     fits = "offer.saved_at < saved_at AND offer.area BETWEEN area / 2 AND area * 2"
+    far = f"named_struct('distance', {SPAN}, 'name', max_name) AS far"
     so_far = "sum(n_sure) OVER (PARTITION BY file_name ORDER BY far)"
     tighter = f"least(bound, min(IF(n_so_far >= {k}, far, NULL)) OVER (PARTITION BY file_name))"
-    for level in levels:
-        # The top level has a box or two per class of size, and fewer than a fanout more.
-        if level is levels[0]:
-            boxes = opened.join(F.broadcast(level), "size_class")
-        else:
-            boxes = opened.join(level, ["size_class", "parent"])
-        boxes = (
-            boxes.where("earliest[0].saved_at < saved_at")
-            .where("min_area <= area * 2 AND max_area >= area / 2")
-            .selectExpr(
-                "*",
-                f"named_struct('distance', {GAP}, 'name', min_name) AS near",
-                f"named_struct('distance', {SPAN}, 'name', max_name) AS far",
-                f"size(filter(earliest, offer -> {fits})) AS n_sure",
-            )
-            .where("near <= bound")
+    # The top level has a box or two per class of size, and fewer than a fanout more.
+    boxes = _promising(opened.join(levels[0], "size_class"))
+    for level in levels[1:]:
+        opened = (
+            boxes.selectExpr("*", far, f"size(filter(earliest, offer -> {fits})) AS n_sure")
             .withColumn("n_so_far", F.expr(so_far))
             .withColumn("bound", F.expr(tighter))
             .where("near <= bound")
+            .selectExpr(*search, "bound", "size_class", "box_no AS parent")
         )
-        opened = boxes.selectExpr(*search, "bound", "size_class", "box_no AS parent")
-    return boxes.select("file_name", "near", "rate")
+        boxes = _promising(opened.join(level, ["size_class", "parent"]))
+    offers = boxes.select("file_name", "near", "rate").repartition(n_tasks, "file_name")
+    ranked = offers.selectExpr("*", "rank() OVER (PARTITION BY file_name ORDER BY near) AS place")
+    return ranked.where(F.col("place") <= k).drop("place")
+
+
+def _promising(boxes: DataFrame) -> DataFrame:
+    """The boxes that may hold a comparable within the search's bound, and how ``near`` at best."""
+    return (
+        boxes.where("earliest[0].saved_at < saved_at")
+        .where("min_area <= area * 2 AND max_area >= area / 2")
+        .selectExpr("*", f"named_struct('distance', {GAP}, 'name', min_name) AS near")
+        .where("near <= bound")
+    )

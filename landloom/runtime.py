@@ -165,6 +165,11 @@ def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
     return rows.repartition(cores) if 2 * n_bytes < cores * _SMALLEST_SPLIT_BYTES else rows
 
 
+def count_tasks(spark: SparkSession, n_rows: int, per_task: int) -> int:
+    """Tasks enough for none to get more than ``per_task`` rows, and one per core at least."""
+    return max(-(-n_rows // per_task), spark.sparkContext.defaultParallelism)
+
+
 def scanned_bytes(rows: DataFrame) -> int:
     """The size of the tables that ``rows`` are computed from; huge if Spark does not know it."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()

@@ -1,18 +1,44 @@
 """How far public transport takes one from each of many places, ride by ride.
 
-Places that can walk to the same routes share one search of the network. Of the stops that a search
-reaches with some number of rides, only the few on the outline can be the farthest from anywhere,
-so no place ever meets all the stops that it reaches.
+Routes that share stops form a *network*, which no ride leaves. Places are dealt to copies of the
+networks near them, where a task follows the rides of 64 places at once, one bit for each. Only the
+counts and distances come back, so the pairs of a place and a stop are never shuffled.
+
+A network that is too large for a task is searched by joins, one pass per ride.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landloom.model import union_all
-from landloom.runtime import join_lookup, materialize, materialize_and_measure
-
+from landloom.functions.geometry import z_order
+from landloom.model import TILE, union_all
+from landloom.operators.graphs import connected_components
+from landloom.runtime import (
+    count_tasks,
+    in_lanes,
+    join_lookup,
+    materialize,
+    materialize_and_measure,
+)
+
+# A task holds a network of up to this many pairs of a route and a stop.
+MAX_NETWORK_ROWS = 2_000_000
+
+# Each copy of a network serves about this many places, and one more for every 64 of its rows. So
+# the copies grow with the number of places alone.
+_SPOTS_PER_COPY = 1024
+_SPOTS_PER_TASK = 10_000
+
+_BITS = np.uint64(1) << np.arange(64, dtype=np.uint64)
+_STOPS_AT_ONCE = 2048
+
+_REACHED = "x double, y double, rides int, n_stops long, farthest_m double"
 _SPOT = ["x", "y"]
 _METRES = "hypot(stop_x - x, stop_y - y)"
 
@@ -29,7 +55,99 @@ def reach_by_rides(probes: DataFrame, served: DataFrame, radius: float) -> DataF
     """
     probes = materialize(probes, "probes")
     served = materialize(served.selectExpr("rel_id", "node_id", "x stop_x", "y stop_y"), "served")
-    walks = materialize(_walks(probes.select(_SPOT).distinct(), served, radius), "walks")
+    served = materialize(_with_networks(served), "networks")
+    sizes = served.groupBy("network").agg(F.expr("count(*) AS n_rows"))
+    sizes, largest = materialize_and_measure(sizes, "network-sizes", "nvl(max(n_rows), 0)")
+
+    spots, fits = probes.select(_SPOT).distinct(), F.col("n_rows") <= MAX_NETWORK_ROWS
+    reached = _search_in_tasks(spots, served, sizes.where(fits), radius)
+    if largest > MAX_NETWORK_ROWS:
+        vast = join_lookup(served, sizes.where(~fits), "network", "left_semi").drop("network")
+        reached = reached.union(_search_by_joins(spots, materialize(vast, "vast"), radius))
+    per_spot = reached.groupBy(*_SPOT, "rides").agg(
+        F.sum("n_stops").alias("n_stops"), F.max("farthest_m").alias("farthest_m")
+    )
+    return probes.join(per_spot, _SPOT, "left").drop(*_SPOT).fillna(0, ["rides", "n_stops"])
+
+
+def _with_networks(served: DataFrame) -> DataFrame:
+    """Add ``network``, the smallest route that any number of changes leads to."""
+    smallest = served.groupBy("node_id").agg(F.min("rel_id").alias("dst"))
+    changes = join_lookup(served, smallest, "node_id").selectExpr("rel_id AS src", "dst")
+    networks = connected_components(changes).toDF("rel_id", "network")
+    labelled = join_lookup(served, networks, "rel_id", "left")
+    return labelled.withColumn("network", F.coalesce("network", "rel_id"))
+
+
+def _search_in_tasks(
+    spots: DataFrame, served: DataFrame, sizes: DataFrame, radius: float
+) -> DataFrame:
+    """What each spot reaches with each number of rides, apart for each network in ``sizes``."""
+    tiles = _with_own_tile(served, radius).select("network", *TILE).distinct()
+    near = _with_near_tiles(spots, radius).join(tiles, TILE).select("network", *_SPOT)
+    near, n_near = materialize_and_measure(near.distinct(), "near-networks", "count(*)")
+    n_lanes = f"ceil(count / ({_SPOTS_PER_COPY} + n_rows / {len(_BITS)})) AS n_lanes"
+    lanes = near.groupBy("network").count().join(sizes, "network").selectExpr("network", n_lanes)
+    dealt = in_lanes(near.withColumn("z", z_order(*_SPOT)), served, lanes, _SPOT)
+
+    def search(own: pa.Table, network: pa.Table) -> pa.Table:
+        found = _search_network(own.sort_by("z"), network, radius)
+        x, y, rides, n_stops, farthest = np.hstack([np.empty((5, 0)), *found])
+        counts = {"rides": rides.astype(np.int32), "n_stops": n_stops.astype(np.int64)}
+        metres = pa.array(farthest, from_pandas=True)
+        return pa.table({"x": x, "y": y, **counts, "farthest_m": metres})
+
+    # Few bytes make much work here, so Spark must not merge the tasks by their size.
+    key, n_tasks = ["network", "lane"], count_tasks(spots.sparkSession, n_near, _SPOTS_PER_TASK)
+    own, networks = (rows.repartition(n_tasks, *key).groupBy(key) for rows in dealt)
+    return own.cogroup(networks).applyInArrow(search, _REACHED)
+
+
+def _search_network(spots: pa.Table, served: pa.Table, radius: float) -> Iterator[np.ndarray]:
+    """Blocks of the ``_REACHED`` columns. A stop's word has a bit for each spot that reaches it."""
+    route = np.unique(served["rel_id"], return_inverse=True)[1]
+    _, first, stop = np.unique(served["node_id"], return_index=True, return_inverse=True)
+    board, alight = _passing_on(stop, route), _passing_on(route, stop)
+    stops = np.stack([served[f"stop_{axis}"].to_numpy()[first, None] for axis in _SPOT])
+
+    for some in _slices(np.stack([spots[axis].to_numpy() for axis in _SPOT]), len(_BITS)):
+        bits, here = _BITS[: some.shape[1]], some[:, None]
+        inside = stops.clip(here.min(axis=2, keepdims=True), here.max(axis=2, keepdims=True))
+        close = np.flatnonzero(abs(stops - inside).max(axis=0) <= radius)
+        new = np.zeros(len(first), np.uint64)
+        for at in _slices(close, _STOPS_AT_ONCE):
+            new[at] = (np.hypot(*(stops[:, at] - here)) <= radius) @ bits
+        seen, rides = new, 0
+        while new.any():
+            n_stops, square = np.zeros(len(bits)), np.full(len(bits), np.nan)
+            for at in _slices(np.flatnonzero(new), _STOPS_AT_ONCE):
+                is_new = (new[at, None] & bits) != 0
+                squares = np.where(is_new, ((stops[:, at] - here) ** 2).sum(axis=0), np.nan)
+                n_stops += is_new.sum(axis=0)
+                square = np.fmax(square, np.fmax.reduce(squares))
+            yield np.vstack([some, np.full(len(bits), rides), n_stops, square**0.5])[:, n_stops > 0]
+            new = alight(board(new)) & ~seen
+            seen, rides = seen | new, rides + 1
+
+
+def _passing_on(source: np.ndarray, target: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """From the words of the sources to those of the targets, both numbered from 0 without gaps."""
+    order = np.argsort(target)
+    sources, starts = source[order], np.flatnonzero(np.diff(target[order], prepend=-1))
+    return lambda words: np.bitwise_or.reduceat(words[sources], starts)
+
+
+def _slices(values: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    return (values[..., first : first + size] for first in range(0, values.shape[-1], size))
+
+
+def _search_by_joins(spots: DataFrame, served: DataFrame, radius: float) -> DataFrame:
+    """What each spot reaches with each number of rides, in networks of any size.
+
+    Spots that can walk to the same routes share one search. Of the stops that a search reaches with
+    some number of rides, only the few on the outline can be the farthest from anywhere.
+    """
+    walks = materialize(_walks(spots, served, radius), "walks")
     on_foot = walks.groupBy(_SPOT).agg(F.expr("count(*) AS n_walked"), F.max("metres").alias("far"))
 
     boarded = materialize(walks.join(served, "node_id")[[*_SPOT, "rel_id"]].distinct(), "boarded")
@@ -52,18 +170,29 @@ def reach_by_rides(probes: DataFrame, served: DataFrame, radius: float) -> DataF
         )
         .where("n_stops > 0")
     )
-    per_spot = ridden.union(on_foot.selectExpr(*_SPOT, "0", "n_walked", "far"))
-    return probes.join(per_spot, _SPOT, "left").drop(*_SPOT).fillna(0, ["rides", "n_stops"])
+    return ridden.union(on_foot.selectExpr(*_SPOT, "0", "n_walked", "far"))
+
+
+def _tile_size(radius: float) -> str:
+    """Just over a diameter, so that the four tiles nearest to a spot cover its circle."""
+    return f"{radius * 2.000001!r}d"
+
+
+def _with_own_tile(stops: DataFrame, radius: float) -> DataFrame:
+    own_tile = (f"floor(stop_{axis} / {_tile_size(radius)}) AS tile_{axis}" for axis in _SPOT)
+    return stops.selectExpr("*", *own_tile)
+
+
+def _with_near_tiles(spots: DataFrame, radius: float) -> DataFrame:
+    firsts = {axis: f"floor({axis} / {_tile_size(radius)} - 0.5)" for axis in _SPOT}
+    tiles = (f"explode(array({n}, {n} + 1)) AS tile_{axis}" for axis, n in firsts.items())
+    return spots.selectExpr("*", *tiles)
 
 
 def _walks(spots: DataFrame, served: DataFrame, radius: float) -> DataFrame:
     """Each spot with the stops within ``radius``, found in the four tiles around it."""
-    tile = f"{radius * 2.000001!r}d"
-    own_tile = (f"floor(stop_{axis} / {tile}) AS tile_{axis}" for axis in _SPOT)
-    stops = served.drop("rel_id").distinct().selectExpr("*", *own_tile)
-    firsts = {axis: f"floor({axis} / {tile} - 0.5)" for axis in _SPOT}
-    tiles = (f"explode(array({n}, {n} + 1)) AS tile_{axis}" for axis, n in firsts.items())
-    near = spots.selectExpr("*", *tiles).join(stops, ["tile_x", "tile_y"])
+    stops = _with_own_tile(served.drop("rel_id").distinct(), radius)
+    near = _with_near_tiles(spots, radius).join(stops, TILE)
     return near.where(F.expr(_METRES) <= radius).selectExpr(*_SPOT, "node_id", f"{_METRES} metres")
 
 

@@ -204,6 +204,24 @@ def join_lookup(
     return left.join(right, [*keys, "key_hash"], how).drop("key_hash")
 
 
+def in_lanes(
+    many: DataFrame, shared: DataFrame, lanes: DataFrame, by: Sequence[str], how: str = "inner"
+) -> tuple[DataFrame, DataFrame]:
+    """Add a ``lane`` to two tables, so that they can meet on a busy key in several tasks.
+
+    ``lanes`` has the key's columns and ``n_lanes``. A row of ``many`` takes one lane, by a hash of
+    its columns ``by``; a ``shared`` row is copied to all. Keys that ``lanes`` lacks are dropped, or
+    have a single lane with ``how="left"``.
+    """
+    key, n_lanes = lanes.drop("n_lanes").columns, "nvl(n_lanes, 1L)"
+
+    def laned(rows: DataFrame, lane: str) -> DataFrame:
+        return join_lookup(rows, lanes, key, how).selectExpr("* EXCEPT (n_lanes)", f"{lane} lane")
+
+    own, each = f"pmod(xxhash64({', '.join(by)}), {n_lanes})", f"sequence(0L, {n_lanes} - 1)"
+    return laned(many, own), laned(shared, f"explode({each})")
+
+
 def _key_filter(wanted: DataFrame, n_wanted: int, on: str) -> tuple[DataFrame, Callable]:
     """A broadcast table of bounded size, and how a key's hash must match one of its rows.
 

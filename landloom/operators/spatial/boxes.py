@@ -1,4 +1,4 @@
-"""Finding the boxes that meet among those of an Arrow batch, by descending a binary tree.
+"""Finding the boxes of an Arrow batch that meet or lie nearest, by descending a binary tree.
 
 A box is a column ``left, bottom, -right, -top``, so that the minimum of two boxes bounds both.
 """
@@ -72,3 +72,24 @@ class BoxTree:
                 pending += _blocks(depth - 1, asked.repeat(2), halves)
             else:
                 yield asked, self._order[own]
+
+    def nearest(self, points: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Blocks of the pairs of a point, a column ``x, y``, and a box that may hold its nearest.
+
+        What a box holds touches each of its sides, so it is no farther than any side's far end.
+        """
+        bound = np.full(points.shape[1], np.inf)
+        pending = list(_blocks(len(self._levels) - 1, *np.divmod(np.arange(2 * len(bound)), 2)))
+        while pending:
+            depth, asked, own = pending.pop()
+            box, at = self._levels[depth].take(own, axis=1), points.take(asked, axis=1)
+            sides = box[:2] - at, at + box[2:]
+            near, far = np.maximum(*sides), np.minimum(*sides)
+            np.minimum.at(bound, asked, (near**2 + far[::-1] ** 2).min(axis=0))
+            is_open = (np.maximum(near, 0) ** 2).sum(axis=0) <= bound[asked]
+            asked, own = asked[is_open], own[is_open]
+            if depth:
+                halves = np.add.outer(2 * own, [0, 1]).ravel()
+                pending += _blocks(depth - 1, asked.repeat(2), halves)
+            else:
+                yield asked, self._order[own]

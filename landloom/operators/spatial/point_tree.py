@@ -20,6 +20,9 @@ from landloom.operators.ranking import number_rows
 
 FANOUT = 16
 
+# The directory of packed segments has about this many boxes at most, however many those are.
+MAX_DIRECTORY_BOXES = 1 << 18
+
 # The columns of a box, and how each follows from the places inside it.
 BOX = {
     "min_x": "min",
@@ -59,12 +62,22 @@ def pack(places: DataFrame, fanout: int = FANOUT, per: Sequence[str] = ()) -> Po
     return _stack(leaves, n_spots, BOX, fanout, per)
 
 
-def pack_segments(segments: DataFrame, per: Sequence[str], fanout: int = FANOUT) -> PointTree:
-    """Like :func:`pack`, for distinct segments from ``a`` to ``b``; the last level holds those."""
+def pack_segments(
+    segments: DataFrame, per: Sequence[str], fanout: int = FANOUT
+) -> tuple[DataFrame, DataFrame]:
+    """Distinct segments from ``a`` to ``b`` with their ``block``, and a directory of the blocks.
+
+    A block is about ``fanout ** 3`` neighbours on the curve. The directory covers each with several
+    boxes, apart for each value of the ``per`` columns.
+    """
     on_curve = segments.withColumn("z", z_order("(a.x + b.x) / 2", "(a.y + b.y) / 2"))
-    numbered, n_segments = number_rows(on_curve, [*per, "z", "a", "b"], "box_no")
-    leaves = numbered.drop("z").withColumns(bounding_box("array(a, b)"))
-    return _stack(leaves, n_segments, {name: BOX[name] for name in BOUNDS}, fanout, per)
+    numbered, n_segments = number_rows(on_curve, [*per, "z", "a", "b"], "place")
+    per_box = max(-(-n_segments // MAX_DIRECTORY_BOXES), fanout)
+    box_no = f"(place - 1) DIV {per_box}"
+    packed = numbered.withColumn("block", F.expr(f"{box_no} DIV {-(-(fanout**3) // per_box)}"))
+    boxes = packed.withColumns(bounding_box("array(a, b)")).groupBy(*per, "block", F.expr(box_no))
+    directory = boxes.agg(*(F.expr(f"{BOX[name]}({name}) AS {name}") for name in BOUNDS))
+    return packed.drop("z", "place"), directory.select(*per, "block", *BOUNDS)
 
 
 def _stack(

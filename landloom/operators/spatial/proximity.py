@@ -2,12 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from landloom.functions.geometry import turn_sql
+from landloom.model import BOUNDS
+from landloom.operators.spatial.boxes import BoxTree
 from landloom.operators.spatial.point_tree import BOX, FANOUT, pack, pack_segments
-from landloom.runtime import spread
+from landloom.runtime import in_lanes, materialize, spread
+
+# A block of segments that more searches visit is copied, so that several tasks share them.
+_SEARCHES_PER_COPY = 20_000
 
 
 def _norm(dx: str, dy: str) -> str:
@@ -46,23 +56,73 @@ def nearest_segments(probes: DataFrame, segments: DataFrame, fanout: int = FANOU
     """``probe_id, kind, distance, owner``: each probe's nearest segment of every kind.
 
     ``segments`` has a ``kind``, of which there are few, an ``owner``, and the points ``a, b``.
+    A search is sent once, to just the blocks of segments that may hold its answer, and each of
+    those answers with one row.
     """
     undirected = segments.selectExpr("kind", "owner", "least(a, b) AS a", "greatest(a, b) AS b")
     distinct = undirected.groupBy("kind", "a", "b").agg(F.min("owner").alias("owner"))
-    trees = pack_segments(distinct, ["kind"], fanout)
-    [kinds] = trees.top.agg(F.collect_set("kind")).first()
-    searches = spread(probes).withColumn("kind", F.explode(F.lit(kinds).cast("array<string>")))
-    boxes = searches.selectExpr("*", "double('inf') AS bound").join(trees.top, "kind")
-    for level in trees.below:
-        promising = _tighten_bound(boxes, "probe_id, kind").where(f"{GAP} <= bound")
-        opened = promising.selectExpr("probe_id", "x", "y", "kind", "bound", "box_no AS parent")
-        boxes = opened.join(level, ["kind", "parent"]).where(f"{GAP} <= bound")
-    distance = f"""CASE
-        WHEN (x - a.x) * (b.x - a.x) + (y - a.y) * (b.y - a.y) <= 0 THEN hypot(x - a.x, y - a.y)
-        WHEN (x - b.x) * (b.x - a.x) + (y - b.y) * (b.y - a.y) >= 0 THEN hypot(x - b.x, y - b.y)
-        ELSE abs({turn_sql("a", "b", "struct(x, y)")}) / hypot(b.x - a.x, b.y - a.y) END"""
-    nearest = F.expr(f"min(struct({distance} AS distance, owner)) AS hit")
-    return boxes.groupBy("probe_id", "kind").agg(nearest).select("probe_id", "kind", "hit.*")
+    packed, directory = pack_segments(distinct, ["kind"], fanout)
+    visits, key = _visits(probes.select("probe_id", "x", "y"), directory), ["kind", "block"]
+    lanes = visits.groupBy(key).agg(F.expr(f"ceil(count(*) / {_SEARCHES_PER_COPY}) AS n_lanes"))
+    dealt = in_lanes(visits, packed, F.broadcast(lanes), ["probe_id"])
+    searches, blocks = (rows.groupBy(*key, "lane") for rows in dealt)
+    schema = StructType([*visits["probe_id", "kind"].schema, packed.schema["owner"]])
+    hits = searches.cogroup(blocks).applyInArrow(_search_block, schema.add("distance", "double"))
+    nearest = F.expr("min(struct(distance, owner)) AS hit")
+    return hits.groupBy("probe_id", "kind").agg(nearest).select("probe_id", "kind", "hit.*")
+
+
+def _visits(probes: DataFrame, directory: DataFrame) -> DataFrame:
+    """Each probe with every ``kind``, and each ``block`` that may hold its nearest of that kind."""
+    shared = probes.sparkSession.sparkContext.broadcast(directory.toArrow())
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kinds = shared.value["kind"]
+        parts = [shared.value.filter(pc.equal(kinds, kind)) for kind in kinds.unique().drop_null()]
+        trees = [_tree(*np.split(_numbers(part, *BOUNDS), 2)) for part in parts]
+        for batch in filter(len, batches):
+            for part, tree in zip(parts, trees):
+                block, found = part["block"].to_numpy(), tree.nearest(_numbers(batch, "x", "y"))
+                pairs = [np.unique(block[box] * len(batch) + asked) for asked, box in found]
+                visited, asked = np.divmod(np.unique(np.concatenate(pairs)), len(batch))
+                kind = pa.repeat(part["kind"][0], len(asked))
+                columns = [*batch.take(asked).columns, kind, pa.array(visited)]
+                yield pa.record_batch(columns, [*batch.column_names, "kind", "block"])
+
+    schema = StructType([*probes.schema, *directory["kind", "block"].schema])
+    visits = materialize(spread(probes).mapInArrow(look_up, schema), "visits")
+    shared.destroy()
+    return visits
+
+
+def _search_block(searches: pa.Table, segments: pa.Table) -> pa.Table:
+    """Each search with the nearest of ``segments``; the smallest owner wins a tie."""
+    segments = segments.sort_by("owner")
+    a, b = np.split(_numbers(segments.flatten(), "a.x", "a.y", "b.x", "b.y"), 2)
+    points, best = _numbers(searches, "x", "y"), np.full(len(searches), complex(np.inf))
+    for asked, own in _tree(np.minimum(a, b), np.maximum(a, b)).nearest(points):
+        # Complex numbers are ordered by their real part first.
+        np.minimum.at(best, asked, _distances(points[:, asked], a[:, own], b[:, own]) + 1j * own)
+    owners = segments["owner"].take(best.imag.astype(np.int64))
+    hits = searches.select(["probe_id", "kind"]).append_column("owner", owners)
+    return hits.append_column("distance", pa.array(best.real))
+
+
+def _distances(points: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    along, from_a, from_b = b - a, points - a, points - b
+    with np.errstate(invalid="ignore"):
+        across = abs(along[0] * from_a[1] - along[1] * from_a[0]) / np.hypot(*along)
+    beyond = [(from_a * along).sum(axis=0) <= 0, (from_b * along).sum(axis=0) >= 0]
+    return np.select(beyond, [np.hypot(*from_a), np.hypot(*from_b)], across)
+
+
+def _numbers(rows: pa.Table | pa.RecordBatch, *names: str) -> np.ndarray:
+    return np.stack([np.asarray(rows[name], dtype=float) for name in names])
+
+
+def _tree(low: np.ndarray, high: np.ndarray) -> BoxTree:
+    x, y = (low + high) / 2
+    return BoxTree(np.vstack([low, -high]), np.zeros(len(x), int), x + 1j * y)
 
 
 def places_within(

@@ -123,8 +123,12 @@ def awaited_links(links: DataFrame) -> DataFrame:
 
 
 def passing_tries(fetches: DataFrame, awaited: DataFrame, min_bytes: int) -> DataFrame:
-    """The main fetches that pass the page checks on their own, each with its link and ``html``."""
-    tries = fetches.where("frame_no = 0 AND html IS NOT NULL").join(awaited, PAGE)
+    """The main fetches that pass the page checks on their own, each with its link and ``html``.
+
+    If both tables have a ``lane``, as ``runtime.in_lanes`` gives them, they meet within each.
+    """
+    on = [*PAGE, "lane"] if "lane" in awaited.columns else PAGE
+    tries = fetches.where("frame_no = 0 AND html IS NOT NULL").join(awaited, on)
     sized = tries.withColumn("html", trim_document("html")).withColumn(
         "main", document_size(F.col("html"), enough=min_bytes)
     )

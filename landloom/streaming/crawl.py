@@ -14,8 +14,15 @@ from landloom.model import union_named
 from landloom.operators.copies import drop_copies
 from landloom.operators.crawl import outcomes, reports
 from landloom.operators.crawl.links import find_links
-from landloom.operators.crawl.pages import frame_pairs, framed_fetches
-from landloom.runtime import materialize, materialize_and_measure, prefilter
+from landloom.operators.crawl.pages import PAGE, frame_pairs, framed_fetches
+from landloom.runtime import (
+    count_tasks,
+    in_lanes,
+    materialize,
+    materialize_and_measure,
+    prefilter,
+    with_settings,
+)
 from landloom.sources.archive import append_listings, names_added_by
 from landloom.sources.files import file_stream
 from landloom.sources.paths import SharedPath
@@ -32,6 +39,10 @@ from landloom.streaming.running import (
 # The archived names must all be in the state before any page is judged by it.
 _ALL_FILES = 2**31 - 1
 
+# Pages are shuffled in lots of about this many, however few partitions the stream's state has.
+_PAGES_PER_TASK = 20_000
+_LANES_PER_TASK = 10
+
 _PAIRS = "main_fetch_id bigint, frame_fetch_id bigint, url string, attempt int, html array<string>"
 _DOCUMENTS = "fetch_id bigint, html string"
 
@@ -82,7 +93,13 @@ def archive_new_listings(
         .withColumn("file_name", archive_file_name("site", "page_id"))
         .join(known, "file_name", "left_anti")
     )
-    passing = outcomes.passing_tries(fetch_stream, materialize(awaited, "awaited"), min_bytes)
+    awaited, n_awaited = materialize_and_measure(awaited, "awaited", "count(*)")
+    n_tasks = count_tasks(spark, max(n_awaited, fetches.count()), _PAGES_PER_TASK)
+    if n_awaited <= _PAGES_PER_TASK:
+        awaited = F.broadcast(awaited)
+    else:
+        fetch_stream, awaited = _dealt_by_page(fetch_stream, awaited, fetches, n_tasks)
+    passing = outcomes.passing_tries(fetch_stream, awaited, min_bytes)
     # Only names go through the state. Which copy is saved is left to an aggregate, which combines
     # the copies where they are read and chooses the same one when a batch is run again.
     unseen = drop_copies(passing.select("file_name").union(told), "file_name")
@@ -95,13 +112,25 @@ def archive_new_listings(
             F.expr(f"min_by({copy}, struct({turn})) FILTER (WHERE event = 'copy') AS first"),
             F.expr("bool_or(event = 'unseen') AND bool_and(event != 'archived') AS is_new"),
         )
-        new = materialize(listings.where("is_new").select("first.*"), "listings")
+        with with_settings(batch.sparkSession, {"spark.sql.shuffle.partitions": n_tasks}):
+            new = materialize(listings.where("is_new").select("first.*"), "listings")
         append_listings(output, new, new, label=batch_label(batch_id), gather=False)
 
     with state_on_disk(spark, state_partitions):
         return start(release_per_batch(events, output, archive), output, interval)
 
 
+def _dealt_by_page(
+    fetch_stream: DataFrame, awaited: DataFrame, fetches: DataFrame, n_tasks: int
+) -> tuple[DataFrame, DataFrame]:
+    """Arriving pages and their links in the same tasks; a much fetched page gets several."""
+    n_lanes = F.expr(f"ceil(count(*) * {_LANES_PER_TASK} / {_PAGES_PER_TASK}) AS n_lanes")
+    busy = materialize(fetches.groupBy(PAGE).agg(n_lanes).where("n_lanes > 1"), "busy-pages")
+    dealt = in_lanes(fetch_stream, awaited, F.broadcast(busy), ["fetch_id"], "left")
+    pages, links = (rows.repartition(n_tasks, *PAGE, "lane") for rows in dealt)
+    return pages, links.hint("shuffle_hash")
+
+
 def _added_by_others(spark: SparkSession, output: str) -> tuple[DataFrame, DataFrame]:
     """The names archived since the stream's last batch, and a stream of all such names ever."""
     inbox, latest_first = f"{checkpoint_of(output)}/archived", list_releases(spark, output)[::-1]

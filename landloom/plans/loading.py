@@ -13,7 +13,7 @@ from landloom.operators.maps.elements import to_base_tables, way_node_rows
 from landloom.operators.maps.features import distinct_catalog
 from landloom.runtime import materialize, tidying_up
 from landloom.sources.gap_index import whole_index
-from landloom.sources.map_xml import parse_documents
+from landloom.sources.map_xml import in_small_batches, parse_documents
 from landloom.sources.releases import Release, publish
 from landloom.sources.shards import Touched, materialize_touching
 from landloom.sources.stored_map import NO_REPEATS, MapUpdate, publish_map
@@ -39,7 +39,8 @@ def take_in(
     """
     checked = versions.with_reason(parse_documents(documents, kinds))
     kept = versions.without_superseded(checked, per_file)
-    kept, touched = materialize_touching(kept, "arrived", counts="reason IS NULL")
+    with in_small_batches(documents):
+        kept, touched = materialize_touching(kept, "arrived", counts="reason IS NULL")
     quarantine = versions.quarantined(kept)
     if listed is not None:
         empty = listed.join(kept.where("osm_element IS NULL"), "file_id", "left_anti")
@@ -55,13 +56,15 @@ def audit_files(documents: DataFrame, output: str) -> Release:
         return {"quarantine": malformed.selectExpr("file_id", "n_bytes", "status AS reason")}
 
     audit = versions.audit_documents(parse_documents(documents))
-    return publish(output, {"audit": audit}, derived=quarantine)
+    with in_small_batches(documents):
+        return publish(output, {"audit": audit}, derived=quarantine)
 
 
 @tidying_up()
 def resolve_versions(documents: DataFrame, output: str) -> Release:
     """Tell for every element in the downloads whether it is current, superseded or unusable."""
-    checked = materialize(versions.with_reason(parse_documents(documents)), "parsed")
+    with in_small_batches(documents):
+        checked = materialize(versions.with_reason(parse_documents(documents)), "parsed")
     tables = {
         "status": versions.version_status(checked), "quarantine": versions.quarantined(checked)
     }

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
@@ -21,16 +22,20 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from landloom.functions.text import to_number
 from landloom.model import KINDS
-from landloom.runtime import spread
+from landloom.runtime import spread, with_settings
 from landloom.sources.files import files_of_batch, read_files, stream_files
 from landloom.sources.schemas import MEMBERS
 from landloom.sources.tables import FILES_PER_BATCH, is_table, read_parquet, stream_parquet
 
 _XML_FILES = (".xml", ".osm")
-_ROWS_PER_BATCH = 20_000
 _CHUNK_BYTES = 1 << 16
 _SMALL_DOCUMENT_BYTES = 1 << 20
 
+# Parsed elements are handed back once they, their tags, nodes and members number this many.
+_RECORDS_PER_BATCH = 20_000
+
+_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
 
 def _text_records(*names: str) -> pa.DataType:
     return pa.list_(pa.struct([(name, pa.string()) for name in names]))
@@ -103,7 +108,7 @@ def parse_documents(documents: DataFrame, kinds: Sequence[str] = KINDS) -> DataF
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files = (fields for batch in batches for fields in zip(*batch.columns))
         rows = (row for fields in files for row in _document_rows(kinds, *fields))
-        while some := list(itertools.islice(rows, _ROWS_PER_BATCH)):
+        for some in _in_lots(rows):
             yield pa.RecordBatch.from_struct_array(pa.array(some, pa.struct(_PARSED)))
 
     sized = documents.selectExpr("xml", "file_id", "fetched_at", "octet_length(xml) AS n_bytes")
@@ -120,6 +125,29 @@ def parse_documents(documents: DataFrame, kinds: Sequence[str] = KINDS) -> DataF
     )
 
 
+def in_small_batches(documents: DataFrame) -> AbstractContextManager:
+    """Have documents parsed a few megabytes at a time, unless their session has its own limit.
+
+    Spark's default of 64 MB is held several times over by each Python worker.
+    """
+    spark = documents.sparkSession
+    has_limit = spark.conf.get(_ARROW_BATCH_SETTING, None) is not None
+    return with_settings(spark, {} if has_limit else {_ARROW_BATCH_SETTING: _ARROW_BATCH_BYTES})
+
+
+def _in_lots(rows: Iterable[tuple]) -> Iterator[list[tuple]]:
+    lot, n_records = [], 0
+    for row in rows:
+        lot.append(row)
+        tags, nds, members = row[-3:]
+        n_records += 1 + len(tags) + len(nds) + len(members)
+        if n_records >= _RECORDS_PER_BATCH:
+            yield lot
+            lot, n_records = [], 0
+    if lot:
+        yield lot
+
+
 def _chunks(data: memoryview) -> Iterator[memoryview]:
     return (data[start : start + _CHUNK_BYTES] for start in range(0, len(data), _CHUNK_BYTES))
 

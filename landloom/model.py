@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landloom.bitmaps import IdBitmap
 from landloom.functions.utm import zone_srid
 
 KINDS = ("node", "way", "relation")
@@ -45,6 +46,11 @@ def ids_of(elements: DataFrame, kind: str, name: str) -> DataFrame:
     return of_kind(elements, kind).selectExpr(f"osm_id AS {name}")
 
 
+def bitmap_of(elements: DataFrame) -> IdBitmap:
+    """The set of the elements that some rows name."""
+    return IdBitmap(elements, *ELEMENT, KINDS)
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """The rows of all tables; a column that a table lacks is null in its rows."""
     return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
@@ -84,11 +90,12 @@ class MapTables(NamedTuple):
         return MapTables(*map(DataFrame.unionByName, kept, new_rows))
 
     def _join_owners(self, elements: DataFrame, how: str) -> MapTables:
+        owners = bitmap_of(elements)
         return MapTables(
-            self.nodes.join(ids_of(elements, "node", "node_id"), "node_id", how),
-            self.way_nodes.join(ids_of(elements, "way", "way_id"), "way_id", how),
-            self.members.join(ids_of(elements, "relation", "rel_id"), "rel_id", how),
-            self.tags.join(elements, ["osm_id", "osm_element"], how),
+            owners.filter(self.nodes, "node", "node_id", how),
+            owners.filter(self.way_nodes, "way", "way_id", how),
+            owners.filter(self.members, "relation", "rel_id", how),
+            owners.filter(self.tags, F.col("osm_element"), "osm_id", how),
         )
 
 

@@ -82,7 +82,7 @@ def load_map(documents: DataFrame, output: str, zone: int = DEFAULT_ZONE) -> Rel
 def copy_map(tables: MapTables, output: str, zone: int | None = None) -> Release:
     """Store base tables, each row once, in a folder that later jobs can update, with their zone."""
     notes = {**tables.notes, "zone": tables.zone(zone), **NO_REPEATS}
-    return publish_map(output, merging.without_repeats(tables), {}, notes)
+    return publish_map(output, merging.without_repeats(tables), {}, notes, sized_like=tables)
 
 
 @tidying_up()

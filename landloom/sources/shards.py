@@ -121,6 +121,11 @@ class ShardedFolder:
             return replace(self, _touched_in={**self._touched_in, **dict.fromkeys(tables, touched)})
         return replace(self, _touched=touched)
 
+    def sized_for(self, tables: Mapping[ShardedTable, DataFrame]) -> ShardedFolder:
+        """The folder with nothing but empty ``tables``, each in shards enough for those rows."""
+        shards = {table.name: [_Shard()] * count_shards(rows) for table, rows in tables.items()}
+        return replace(self, _shards=shards)
+
     def read(self, table: ShardedTable) -> DataFrame:
         """The rows in force; none if the table has never been written."""
         return self._rows(table, self._in_view(table))

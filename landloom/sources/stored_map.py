@@ -48,10 +48,20 @@ def existing_map(spark: SparkSession, folder: str) -> ShardedFolder:
 
 
 def publish_map(
-    output: str, tables: MapTables, reports: Mapping[str, DataFrame], notes: Mapping[str, object]
+    output: str,
+    tables: MapTables,
+    reports: Mapping[str, DataFrame],
+    notes: Mapping[str, object],
+    sized_like: MapTables | None = None,
 ) -> Release:
-    """Write a whole map in place of whatever the output folder holds."""
+    """Write a whole map in place of whatever the output folder holds.
+
+    Large tables are computed twice, first to be counted, unless stored ones that they are
+    ``sized_like`` can be counted instead.
+    """
     folder = ShardedFolder(tables.nodes.sparkSession, output)
+    if sized_like:
+        folder = folder.sized_for(dict(zip(BASE_TABLES, sized_like)))
     return folder.publish(dict(zip(BASE_TABLES, tables)), reports, notes)
 
 

@@ -276,3 +276,29 @@ def test_no_real_update_is_taken_for_a_rerun(spark, stored, monkeypatch):
     assert dict(update(first, 1, 2))[-1] == 0
     update(first, 2, 1, 1)
     assert len(list_releases(spark, stored)) == 8
+
+
+def test_a_copy_drops_repeats_once_and_not_also_to_count_its_rows(
+    spark, configure, monkeypatch, tmp_path
+):
+    configure({SHARD_ROWS_SETTING: "16"})
+    ids = [n * STEP for n in range(N_ELEMENTS)]
+    rows = {
+        "map_nodes": [(n, 1.0, 2.0) for n in ids],
+        "map_way_nodes": [(n, 1, n) for n in ids] * 2,
+        "map_members": [(n, n, "way", 1, "") for n in ids] * 2,
+        "map_tags": [(n, "way", "k", "v") for n in ids] * 2,
+    }
+    tables = MapTables(*(frame(spark, name, own) for name, own in rows.items()))
+    counted, count = [], type(tables.nodes).count
+
+    def record(table):
+        counted.append(table._jdf.queryExecution().analyzed().toString())
+        return count(table)
+
+    monkeypatch.setattr(type(tables.nodes), "count", record)
+    release = loading.copy_map(tables, str(tmp_path))
+    assert counted and not any("Deduplicate" in plan for plan in counted)
+    assert set(written(release)) == set(rows)
+    for table, own in zip(read_map(spark, str(tmp_path)), rows.values()):
+        assert_same_rows(table, set(own))

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landloom import runtime
+from landloom.bitmaps import IdBitmap
 from landloom.functions.arrays import is_one_of
-from landloom.model import ELEMENT, KINDS
+from landloom.model import ELEMENT, KINDS, bitmap_of
 from landloom.runtime import join_lookup, materialize_and_measure, prefilter
 from landloom.sources.shards import RANGE_BITS, shard_sql
 
@@ -28,6 +29,9 @@ _CELL_BITS = (0, RANGE_BITS, 20, 28, 36, 44, 52)
 # This many keys are surveyed by one task, which saves a shuffle.
 _KEYS_FOR_ONE_TASK = 500_000
 
+# More values than this go to a scan as a bitmap, which costs a job but is many times smaller.
+_MOST_PLAIN_VALUES = 200_000
+
 _KEY = ", ".join(ELEMENT)
 
 
@@ -63,15 +67,24 @@ class Wanted:
     def joined(self, table: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``table`` to the wanted rows by element, shuffling only rows that may match."""
         keys = self.rows if how == "inner" else self.rows.select(ELEMENT)
-        if self.count * len(keys.columns) <= runtime.MAX_BROADCAST_ROWS:
+        if self.count * len(keys.columns) <= min(_MOST_PLAIN_VALUES, runtime.MAX_BROADCAST_ROWS):
             return table.join(F.broadcast(keys), ELEMENT, how)
-        near = prefilter(table, keys, self.count, _KEY)
+        if self._bitmap.is_small:
+            near = self._bitmap.filter(table, F.col("osm_element"), "osm_id", "left_semi")
+            if how == "left_semi":
+                return near.select(*ELEMENT, *near.drop(*ELEMENT).columns)
+        else:
+            near = prefilter(table, keys, self.count, _KEY)
         return join_lookup(near, keys if how == "inner" else keys.distinct(), ELEMENT, how)
 
     def found_in(self, table: DataFrame, kinds: Sequence[str] = KINDS) -> DataFrame:
         """The rows of ``table`` that belong to wanted elements of ``kinds``."""
         return self.joined(self.narrowed(table, kinds), "left_semi")
 
+    @cached_property
+    def _bitmap(self) -> IdBitmap:
+        return bitmap_of(self.rows)
+
     @cached_property
     def _cells(self) -> pa.Table:
         """Kind, ``first`` and ``last`` id of each cell, and its ``shard`` if it has only one."""

@@ -195,3 +195,14 @@ def test_a_box_reads_only_the_tiles_that_it_meets(spark, towns, tmp_path):
     found = extracts.fetch(near, extracts.region(near, [TagFilter("public_transport")], BOX))
     expected = slow.stages_in_box(str(towns), "public_transport", astuple(BOX))
     assert_same_rows(found.select(*ELEMENT, "stage"), expected)
+
+
+@pytest.mark.parametrize("how", ["inner", "left_semi"])
+def test_many_wanted_ids_are_broadcast_as_a_bitmap(spark, configure, how):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    table = spark.range(400_000).selectExpr("id AS osm_id", "IF(id % 4 > 0, 'node', 'way') AS kind")
+    table = table.withColumnRenamed("kind", "osm_element")
+    keys = spark.range(0, 300_000, 2).selectExpr("'node' AS osm_element", "id AS osm_id")
+    found = Wanted(keys).joined(table, how)
+    assert sum(measured(found, "BroadcastExchange", "numOutputRows")) < 5000
+    assert_same_rows(found, [("node", osm_id) for osm_id in range(2, 300_000, 4)])

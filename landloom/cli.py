@@ -130,6 +130,7 @@ OPTIONS = {
     "until_complete": Option("repeat until no more gaps can be filled"),
     "legacy": Option("assemble relations per relation instead of per feature"),
     "lenient": Option("accept eastings and northings outside their zone"),
+    "compress": Option("write the records as gzipped JSON Lines"),
     "fail_on_invalid": Option("stop at an invalid row instead of setting it aside"),
 }
 

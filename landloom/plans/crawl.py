@@ -51,10 +51,12 @@ def archive_listings(
     output: str,
     listing_files: DataFrame | None = None,
     min_bytes: int = MIN_RECORD_BYTES,
+    compress: bool = False,
 ) -> Release:
     """Add a crawl's new listings to the archive folder, with rejected links and seed statistics.
 
     A listing that the folder or the earlier listing files hold is neither saved nor refreshed.
+    The records are plain JSON Lines, or gzipped ones with ``compress``.
     """
     known = archive.archived_names(fetches.sparkSession, output, listing_files)
     fetches = with_places(fetches)
@@ -66,7 +68,7 @@ def archive_listings(
         "seed_statistics": reports.seed_statistics(crawl),
     }
     with_html = pages.with_documents(saved, fetches)
-    return archive.append_listings(output, saved, with_html, tables)
+    return archive.append_listings(output, saved, with_html, tables, compress=compress)
 
 
 def import_listing_files(listing_files: DataFrame, output: str) -> Release:

@@ -87,7 +87,7 @@ def crawl_to_prices(
     """
     spark, archive, model = fetches.sparkSession, f"{output}/archive", f"{output}/model"
     crawl.import_listing_files(listing_files, archive)
-    crawl.archive_listings(templates, rules, fetches, archive)
+    crawl.archive_listings(templates, rules, fetches, archive, compress=True)
     files, names = read_listing_files(spark, archive), indexed_names(spark, archive)
     located, origins, _ = concurrently(
         spark,

@@ -25,6 +25,8 @@ from landloom.sources.schemas import INPUT_TABLES, LISTING_RECORD
 from landloom.sources.tables import is_table, read_parquet
 
 _RECORDS = Layout("json", folders_by="site")
+_COMPRESSED_RECORDS = Layout("json", folders_by="site", compression="gzip")
+_FILES = Layout(compression="zstd")
 _RECORD_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in LISTING_RECORD.items())
 _INDEX = Index("index", "site string, page_id string, fetch_id bigint, url string, seed_url string")
 
@@ -125,11 +127,13 @@ def append_listings(
     reports: Mapping[str, DataFrame] | None = None,
     label: str = "",
     gather: bool = True,
+    compress: bool = True,
 ) -> Release:
     """Add listings to an archive folder, in one release with any ``reports``.
 
     ``saved`` holds the links that save them, for the index; ``with_html`` the same with pages.
     Without ``gather``, the index rows of earlier releases are never read to be kept together.
+    ``compress`` gzips the JSON Lines; an archive may hold releases of both sorts.
     """
     records = with_html.withColumns(
         {"base_url": F.col("host"), "timestamp": format_day_first("fetched_at")}
@@ -140,14 +144,15 @@ def append_listings(
     }
     tables.update(reports or {})
     gathered = _INDEX.gathered if gather else None
-    return publish(archive, tables, {"listings": _RECORDS}, label, gathered)
+    layout = _COMPRESSED_RECORDS if compress else _RECORDS
+    return publish(archive, tables, {"listings": layout}, label, gathered)
 
 
 def append_files(archive: str, files: DataFrame) -> Release:
     """Add listing files to an archive folder as they are, even corrupt ones."""
     index = split_file_names(files).select("site", "page_id")
     tables = {"files": files.select("file_name", "body"), "index": index}
-    return publish(archive, tables, derived=_INDEX.gathered)
+    return publish(archive, tables, {"files": _FILES}, derived=_INDEX.gathered)
 
 
 def read_archive(spark: SparkSession, archive: str) -> DataFrame:

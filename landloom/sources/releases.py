@@ -40,6 +40,7 @@ class Layout:
 
     file_format: str = "parquet"
     folders_by: str | tuple[str, ...] | None = None
+    compression: str | None = None
 
 
 PARQUET = Layout()
@@ -97,7 +98,8 @@ def publish(
     def write(name: str, rows: DataFrame) -> None:
         layout = (layouts or {}).get(name, PARQUET)
         target = release.table_path(name, layout)
-        rows.write.save(target, layout.file_format, partitionBy=layout.folders_by)
+        options = {"compression": layout.compression} if layout.compression else {}
+        rows.write.save(target, layout.file_format, partitionBy=layout.folders_by, **options)
         schemas[name] = rows.schema.toDDL()
 
     def write_all(named: Mapping[str, DataFrame]) -> None:

@@ -9,13 +9,15 @@ from landloom.operators.maps.elements import way_kind
 from landloom.operators.maps.merging import stack_tables, summarize_elements
 from landloom.plans import history, loading
 from landloom.queries.inputs import map_documents
-from landloom.runtime import scratch_folder
-from landloom.sources.map_xml import parse_documents
+from landloom.runtime import materialize, scratch_folder
+from landloom.sources.map_xml import in_small_batches, parse_documents
 from landloom.sources.tables import read_map
 
 
 def _scan(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    return of_kind(parse_documents(map_documents(spark, data_dir), [kind]), kind)
+    documents = map_documents(spark, data_dir)
+    with in_small_batches(documents):
+        return materialize(of_kind(parse_documents(documents, [kind]), kind), "parsed")
 
 
 def scan_nodes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -106,10 +106,11 @@ def parse_documents(documents: DataFrame, kinds: Sequence[str] = KINDS) -> DataF
     """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files = (fields for batch in batches for fields in zip(*batch.columns))
-        rows = (row for fields in files for row in _document_rows(kinds, *fields))
-        for some in _in_lots(rows):
-            yield pa.RecordBatch.from_struct_array(pa.array(some, pa.struct(_PARSED)))
+        # A lot ends with its batch of documents, which bounds its bytes however long its texts are.
+        for batch in batches:
+            rows = (row for fields in zip(*batch.columns) for row in _document_rows(kinds, *fields))
+            for some in _in_lots(rows):
+                yield pa.RecordBatch.from_struct_array(pa.array(some, pa.struct(_PARSED)))
 
     sized = documents.selectExpr("xml", "file_id", "fetched_at", "octet_length(xml) AS n_bytes")
     return (

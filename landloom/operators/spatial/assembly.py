@@ -6,8 +6,9 @@ Following lines from end to end is the part that built-in functions cannot expre
 
 from __future__ import annotations
 
+import functools
 import itertools
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +21,9 @@ from landloom.sources.schemas import MULTI_LINE, MULTI_POLYGON
 # Areas closer than this share are those of one ring, summed in its two directions.
 _SAME_AREA = 1e-9
 
+# Working on vertices takes some 30 times their own bytes, so a batch is taken in lots of this many.
+_VERTICES_AT_ONCE = 20_000
+
 
 class _Lines(NamedTuple):
     """The lines of a batch, end to end.
@@ -101,6 +105,25 @@ def _lists(values: pa.Array, sizes: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.r_[0, np.cumsum(sizes)], values)
 
 
+def _vertices_before(lists: pa.ListArray) -> np.ndarray:
+    """How many vertices, however deeply nested, precede each list, and last how many there are."""
+    offsets, items = np.r_[0, np.cumsum(_sizes(lists))], lists.flatten()
+    return offsets if pa.types.is_struct(items.type) else _vertices_before(items)[offsets]
+
+
+def _in_lots(function: Callable[..., pa.Array]) -> Callable[..., pa.Array]:
+    """Apply a function of rows to a few at a time; only a lot's last row may overfill it."""
+
+    @functools.wraps(function)
+    def lot_by_lot(*columns: pa.Array) -> pa.Array:
+        lot = sum(map(_vertices_before, columns))[:-1] // _VERTICES_AT_ONCE
+        cuts = [0, *(np.flatnonzero(np.diff(lot)) + 1), len(lot)]
+        lots = ([rows[first:stop] for rows in columns] for first, stop in itertools.pairwise(cuts))
+        return pa.concat_arrays([function(*some) for some in lots])
+
+    return lot_by_lot
+
+
 def _chains(lines: _Lines) -> Iterator[list[int]]:
     """Walks that go on wherever exactly two line ends meet: open ones first, then cycles."""
     junction = lines.junctions()
@@ -228,12 +251,14 @@ def _in_rings(rim: Segments) -> Segments:
 
 
 @batch_function("boolean")
+@_in_lots
 def is_valid_ring(rings: pa.Array) -> pa.Array:
     """Whether a closed line without repeated neighbours neither crosses nor touches itself."""
     return pa.array(_are_valid(_Lines.read(rings, np.arange(len(rings)))))
 
 
 @batch_function(MULTI_LINE)
+@_in_lots
 def merge_lines(rows: pa.Array) -> pa.Array:
     """Join lines, reversed if need be, wherever exactly two of their ends meet."""
     lines = _Lines.read_rows(rows)
@@ -241,6 +266,7 @@ def merge_lines(rows: pa.Array) -> pa.Array:
 
 
 @batch_function(MULTI_LINE)
+@_in_lots
 def enclosed_rings(rows: pa.Array) -> pa.Array:
     """The valid rings that distinct lines, joined at their ends, run around.
 
@@ -253,6 +279,7 @@ def enclosed_rings(rows: pa.Array) -> pa.Array:
 
 
 @batch_function(MULTI_POLYGON)
+@_in_lots
 def difference(kept_rings: pa.Array, removed_rings: pa.Array) -> pa.Array:
     """The polygons of the ground that the first rings cover and the second do not.
 
@@ -277,6 +304,7 @@ def difference(kept_rings: pa.Array, removed_rings: pa.Array) -> pa.Array:
 
 
 @batch_function(MULTI_POLYGON)
+@_in_lots
 def nest_rings(rows: pa.Array) -> pa.Array:
     """Polygons from rings: each anticlockwise ring is a shell.
 
